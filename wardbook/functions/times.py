@@ -24,6 +24,11 @@ def is_after_hours(time: Column, opens: int = OPENS, closes: int = CLOSES) -> Co
     return ~time.between(opens, closes)
 
 
+def nearest_open_time(time: Column) -> Column:
+    """The time itself within the opening hours, and otherwise the nearer of their bounds."""
+    return F.when(time < OPENS, OPENS).when(time > CLOSES, CLOSES).otherwise(time)
+
+
 def taken_quarters(time: Column) -> Column:
     """Aggregate times into one number with a bit for each bookable quarter hour among them.
 

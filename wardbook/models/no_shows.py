@@ -2,16 +2,14 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.dates import AGE_BANDS, age_in_years
+from wardbook.functions.dates import AGE_BANDS, age_in_years, in_age_band
 from wardbook.functions.labels import COMPLETED, NO_SHOW
-from wardbook.functions.times import CLOSES, OPENS
+from wardbook.functions.times import CLOSES, OPENS, nearest_open_time
 from wardbook.operators.bookings import dated, labelled, with_birth_date
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
@@ -21,6 +19,7 @@ PRIOR_BOOKINGS = {"patient_id": 5, "doctor_id": 200}
 REGULARIZATION = 0.005
 
 _CATEGORIES = ["weekday", "hour", "age_band"]
+_ODDS = [f"{person}_odds" for person in PRIOR_BOOKINGS]
 
 
 def predict_no_shows(tables: ClinicTables, cutoff: date) -> DataFrame:
@@ -30,45 +29,49 @@ def predict_no_shows(tables: ClinicTables, cutoff: date) -> DataFrame:
     the weekday, the hour, the patient's age band, and how often the patient and the doctor had
     no-shows. No later status is read. Without examples of both outcomes, all get the overall rate.
     """
-    missed = (F.col("status_name") == NO_SHOW).cast("int")
-    history = labelled(
-        tables.appointments.where(F.col("appointment_date") < cutoff),
-        tables.statuses,
-        COMPLETED,
-        NO_SHOW,
-    ).withColumn("missed", missed)
-    upcoming = tables.appointments.where(dated(cutoff)).withColumn("missed", F.lit(None).cast("int"))
+    earlier = tables.appointments.where(F.col("appointment_date") < cutoff)
+    history = labelled(earlier, tables.statuses, COMPLETED, NO_SHOW).withColumn(
+        "missed", (F.col("status_name") == NO_SHOW).cast("int")
+    )
+    later = tables.appointments.where(dated(cutoff)).withColumn("missed", F.lit(None).cast("int"))
 
     bookings, misses = history.agg(F.count("*"), F.zeroifnull(F.sum("missed"))).first()
     overall_rate = (misses + 1) / (bookings + 2)
     if misses in (0, bookings):
-        return upcoming.select("appointment_id", F.lit(overall_rate).alias("no_show_probability"))
+        return later.select("appointment_id", F.lit(overall_rate).alias("no_show_probability"))
 
     records = {person: materialize(_record(history, person)) for person in PRIOR_BOOKINGS}
-    odds = [f"{person}_odds" for person in records]
-    # Bookings with equal features become one weighted example, so the optimizer's many passes
-    # run over a table whose size does not depend on the number of bookings.
-    examples = materialize(
-        _with_features(history, tables, records, overall_rate)
-        .groupBy(*_CATEGORIES, *[F.round(name, 1).alias(name) for name in odds], "missed")
-        .count()
+    probability = _fit(_with_features(history, tables, records, overall_rate))
+    return _with_features(later, tables, records, overall_rate).select(
+        "appointment_id", probability.alias("no_show_probability")
     )
-    encoded = [f"{name}_encoded" for name in _CATEGORIES]
-    model = Pipeline(
-        stages=[
-            OneHotEncoder(inputCols=_CATEGORIES, outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(inputCols=[*encoded, *odds], outputCol="features"),
-            LogisticRegression(labelCol="missed", weightCol="count", regParam=REGULARIZATION),
-        ]
-    ).fit(examples)
-    return model.transform(_with_features(upcoming, tables, records, overall_rate)).select(
-        "appointment_id", vector_to_array("probability")[1].alias("no_show_probability")
+
+
+def _fit(history: DataFrame) -> Column:
+    """Fit the regression and return it as an expression, which scores without building vectors.
+
+    Bookings with equal features become one weighted example, so the optimizer's many passes run
+    over a table whose size does not depend on the number of bookings.
+    """
+    indicators = [
+        *[F.col("weekday") == weekday for weekday in range(7)],
+        *[F.col("hour") == hour for hour in range(OPENS // 3600, CLOSES // 3600 + 1)],
+        *[F.col("age_band") == youngest for youngest, _ in AGE_BANDS],
+    ]
+    terms = [*[F.when(holds, 1.0).otherwise(0.0) for holds in indicators], *map(F.col, _ODDS)]
+    rounded_odds = [F.round(name, 1).alias(name) for name in _ODDS]
+    examples = materialize(history.groupBy(*_CATEGORIES, *rounded_odds, "missed").count())
+    model = LogisticRegression(labelCol="missed", weightCol="count", regParam=REGULARIZATION).fit(
+        examples.withColumn("features", array_to_vector(F.array(*terms)))
     )
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(weight * term for weight, term in zip(weights, terms))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _record(history: DataFrame, person: str) -> DataFrame:
     return history.groupBy(person).agg(
-        F.count("*").alias("bookings"), F.sum("missed").alias("misses")
+        F.sum("missed").alias("misses"), F.sum(1 - F.col("missed")).alias("shows")
     )
 
 
@@ -76,22 +79,17 @@ def _with_features(
     bookings: DataFrame, tables: ClinicTables, records: dict[str, DataFrame], overall_rate: float
 ) -> DataFrame:
     for person, record in records.items():
-        odds = _log_odds(PRIOR_BOOKINGS[person], overall_rate)
-        bookings = bookings.join(record, person, "left").select(
-            *bookings.columns, odds.alias(f"{person}_odds")
-        )
-    time = F.col("appointment_time")
-    open_time = F.when(time < OPENS, OPENS).when(time > CLOSES, CLOSES).otherwise(time)
-    age = age_in_years("date_of_birth", "appointment_date")
-    bands_reached = sum((F.col("age") >= youngest).cast("int") for youngest, _ in AGE_BANDS)
+        odds = _log_odds(PRIOR_BOOKINGS[person], overall_rate).alias(f"{person}_odds")
+        bookings = bookings.join(record, person, "left").select(*bookings.columns, odds)
+    band = F.coalesce(*[F.when(in_age_band(F.col("age"), *band), band[0]) for band in AGE_BANDS])
     return (
         with_birth_date(bookings, tables.patients, "left")
-        .withColumn("age", age)
+        .withColumn("age", age_in_years("date_of_birth", "appointment_date"))
         .withColumns(
             {
                 "weekday": F.weekday("appointment_date"),
-                "hour": F.zeroifnull(F.floor(open_time / 3600)),
-                "age_band": F.zeroifnull(bands_reached),
+                "hour": F.floor(nearest_open_time(F.col("appointment_time")) / 3600),
+                "age_band": band,
             }
         )
     )
@@ -100,7 +98,7 @@ def _with_features(
 def _log_odds(prior_bookings: int, overall_rate: float) -> Column:
     """A person's smoothed odds of a no-show. A booking's own outcome is left out of its record."""
     misses = F.zeroifnull(F.col("misses") - F.zeroifnull("missed"))
-    shows = F.zeroifnull(F.col("bookings") - F.col("misses") - F.zeroifnull(1 - F.col("missed")))
+    shows = F.zeroifnull(F.col("shows") - F.zeroifnull(1 - F.col("missed")))
     return F.log(
         (misses + prior_bookings * overall_rate) / (shows + prior_bookings * (1 - overall_rate))
     )

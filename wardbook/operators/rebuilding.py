@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from wardbook.functions.dates import working_day, working_day_number
 from wardbook.functions.labels import COMPLETED, INACTIVE
 from wardbook.functions.times import (
-    CLOSES,
-    OPENS,
     QUARTERS_PER_DAY,
     free_times,
+    nearest_open_time,
     nearest_position,
     taken_quarters,
 )
@@ -82,7 +81,7 @@ def _nearest_valid_slots(tables: ClinicTables) -> DataFrame:
     day, time, label = F.col("appointment_date"), F.col("appointment_time"), F.col("status_name")
     born_day = F.when(is_before_birth(), F.col("date_of_birth")).otherwise(day)
     valid_day = working_day(working_day_number(born_day))
-    valid_time = F.when(time < OPENS, OPENS).when(time > CLOSES, CLOSES).otherwise(time)
+    valid_time = nearest_open_time(time)
     status_rank = F.when(label == COMPLETED, 0).when(label.isin(*INACTIVE), 2).otherwise(1)
     in_place = valid_day.eqNullSafe(day) & valid_time.eqNullSafe(time)
     bookings = with_label(tables.appointments, tables.statuses, "left")

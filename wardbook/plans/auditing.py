@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.concurrency import run_together
@@ -38,6 +38,11 @@ class Repair:
     # An exhaustive repair affects exactly the violations, and must leave none.
     exhaustive: bool = True
 
+    @property
+    def writes(self) -> tuple[str, ...]:
+        """The tables that the repair writes. Deleted rows are kept in one of their own."""
+        return (self.table, f"deleted_{self.table}") if self.deletes else (self.table,)
+
 
 DELETE_INACTIVE_DIAGNOSES = Repair(
     "delete_inactive_diagnoses",
@@ -123,7 +128,8 @@ def _attempt(
         raise RuntimeError(f"{repair.name} left {after} violations and was not committed")
     accepted = not cautious or (after <= tolerated and not conflicts)
     if not accepted:
-        draft.copy(repair.table, run.warehouse, repair.table)
+        for name in repair.writes:
+            draft.copy(name, run.warehouse, name)
     entry = {
         "step_no": len(audit) + 1,
         "step": repair.name,
@@ -137,14 +143,18 @@ def _attempt(
     return entry
 
 
-def _write_and_verify(repair: Repair, tables: ClinicTables, draft: Transaction) -> tuple[int, int]:
-    """Write the repaired table. Return the rows affected, and the violations in the written files."""
-    observation = Observation()
-    rows = repair.mark(tables).observe(observation, F.count_if(AFFECTED).alias(AFFECTED))
-    if repair.deletes:
-        rows = rows.where(~F.col(AFFECTED))
+def _write_and_verify(repair: Repair, tables: ClinicTables, draft: Transaction) -> list[int]:
+    """Write the repaired table, then count in the written files the affected rows and violations."""
+    marked = repair.mark(tables)
     if repair.table == "appointments":
-        rows = with_month_start(rows)
-    written = draft.replace(repair.table, rows.drop(AFFECTED))
-    remaining = repair.count_violations(tables.replace(**{repair.table: written}))
-    return observation.get[AFFECTED], remaining
+        marked = with_month_start(marked)
+    shown = marked.drop(AFFECTED).columns
+    if repair.deletes:
+        kept, deleted = repair.writes
+        destination = F.when(F.col(AFFECTED), deleted).otherwise(kept)
+        draft.distribute(marked, destination, {kept: shown, deleted: shown})
+        affected = draft.read(deleted)
+    else:
+        affected = draft.replace(repair.table, marked, shown).where(AFFECTED)
+    trial = tables.replace(**{repair.table: draft.read(repair.table)})
+    return run_together(draft.spark, [affected.count, lambda: repair.count_violations(trial)])

@@ -1,4 +1,5 @@
 -- What the load does with each row of the seven core tables.
+-- uses: recode_values
 WITH clinic_faults AS (
     SELECT clinic_id AS id, phone_number AS unique_value, CASE
         WHEN clinic_name || street_address || city || zip_code || phone_number IS NULL THEN 'null'
@@ -38,7 +39,7 @@ WITH clinic_faults AS (
         SELECT 'patients', * FROM patient_faults
         UNION ALL
         SELECT 'statuses', status_id, status_name, if(length(status_name) > 50, 'length', NULL)
-        FROM statuses
+        FROM recode_values
     )
     WINDOW rivals AS (PARTITION BY table_name, fault, lower(rtrim(unique_value, ' ')))
 ), parents AS (

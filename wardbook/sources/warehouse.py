@@ -74,10 +74,14 @@ class Snapshot:
 class Transaction(Snapshot):
     """The next version of an output folder. It reads its own writes; nobody else sees them yet."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table, and return them as written."""
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), [self._write(name, rows)])
-        return self.read(name)
+    def replace(self, name: str, rows: DataFrame, shown: Sequence[str] = ("*",)) -> DataFrame:
+        """Make these rows the whole table, and return them as written.
+
+        Columns that are not among `shown` are written and returned, but are no part of the table.
+        """
+        folders = [self._write(name, rows)]
+        self.tables[name] = StoredTable(rows.select(*shown).schema.jsonValue(), folders)
+        return self._scan(StoredTable(rows.schema.jsonValue(), folders), folders)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if needed, and return the added rows as written."""
