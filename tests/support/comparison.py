@@ -25,7 +25,9 @@ def defined_rows(name: str, folder: str | Path) -> list[dict]:
     return connect(folder).sql(sql_definition(name)).to_arrow_table().to_pylist()
 
 
-def assert_matches_definition(result: pa.Table, name: str, folder: str | Path) -> None:
+def assert_matches_definition(
+    result: pa.Table, name: str, folder: str | Path, in_order: bool = True
+) -> None:
     """Require equal column names, types and rows, and equal order if the definition sorts."""
     database = connect(folder)
     expected = database.sql(sql_definition(name)).to_arrow_table()
@@ -35,5 +37,5 @@ def assert_matches_definition(result: pa.Table, name: str, folder: str | Path) -
     surplus = database.sql("FROM got EXCEPT ALL FROM wanted LIMIT 3").fetchall()
     missing = database.sql("FROM wanted EXCEPT ALL FROM got LIMIT 3").fetchall()
     assert not surplus and not missing, f"surplus rows {surplus}, missing rows {missing}"
-    if is_sorted(name):
+    if in_order and is_sorted(name):
         assert got.to_arrow_table().equals(wanted.to_arrow_table()), "the rows are out of order"

@@ -78,9 +78,15 @@ def match_similar_patients(patients: DataFrame) -> DataFrame:
     from 0 to 1, is the weighted similarity of the fields that both registrations have.
     """
     profiles = materialize(_profiles(patients))
-    keys = [_match_keys(*fields).alias(rule) for rule, fields in MATCH_RULES.items()]
-    keyed = profiles.unpivot("patient_id", keys, "rule", "keys").select(
-        "patient_id", "rule", F.explode("keys").alias("key")
+    blocks = [_block(*fields).alias(rule) for rule, fields in MATCH_RULES.items()]
+    members = profiles.unpivot("patient_id", blocks, "rule", "entry").select(
+        "patient_id", "rule", "entry.*"
+    )
+    # Most registrations are alone in their block, and need not have their variants spelt out.
+    keyed = (
+        materialize(_sharing_a_key(members).select(*members.columns))
+        .withColumn("variant", F.explode(slip_variants(F.col("text"))))
+        .select("patient_id", "rule", F.xxhash64("key", "variant").alias("key"))
     )
     pairs = (
         _link_to_first(keyed)
@@ -96,16 +102,19 @@ def match_similar_patients(patients: DataFrame) -> DataFrame:
     return pairs.select("patient_id_a", "patient_id_b", score.alias("score"), "matched_on")
 
 
-def _link_to_first(keyed: DataFrame) -> DataFrame:
-    """Each `patient_id` that shares a `rule`'s `key` with lower ids, and the `first_id` of those."""
+def _sharing_a_key(keyed: DataFrame) -> DataFrame:
+    """The rows whose `rule` and `key` several patients have, with the `first_id` of those."""
     keyed = keyed.dropna(subset="key")
-    firsts = (
+    shared = (
         keyed.groupBy("rule", "key")
         .agg(F.min("patient_id").alias("first_id"), F.max("patient_id").alias("last_id"))
         .where(F.col("first_id") < F.col("last_id"))
     )
-    linked = join_summary(keyed, firsts, ["rule", "key"], "inner")
-    return linked.where(F.col("patient_id") != F.col("first_id"))
+    return join_summary(keyed, shared, ["rule", "key"], "inner")
+
+
+def _link_to_first(keyed: DataFrame) -> DataFrame:
+    return _sharing_a_key(keyed).where(F.col("patient_id") != F.col("first_id"))
 
 
 def _profiles(patients: DataFrame) -> DataFrame:
@@ -128,11 +137,11 @@ def _profiles(patients: DataFrame) -> DataFrame:
     )
 
 
-def _match_keys(equal: tuple[str, ...], nearly_equal: str | None) -> Column:
-    """Hashes of which two registrations share one if they satisfy the rule."""
-    variants = slip_variants(F.col(nearly_equal)) if nearly_equal else F.array(F.lit(""))
-    keys = F.transform(variants, lambda variant: F.xxhash64(*equal, variant))
-    return F.when(~any_null(equal), keys)
+def _block(equal: tuple[str, ...], nearly_equal: str | None) -> Column:
+    """A `key` for the fields that a rule wants equal, and the `text` that may have a slip."""
+    text = F.col(nearly_equal) if nearly_equal else F.lit("")
+    key = F.when(~any_null(equal) & text.isNotNull(), F.xxhash64(*equal))
+    return F.struct(key.alias("key"), text.alias("text"))
 
 
 def _score(a: Column, b: Column) -> Column:

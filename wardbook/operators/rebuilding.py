@@ -21,11 +21,13 @@ from wardbook.operators.bookings import is_before_birth, with_birth_date, with_l
 from wardbook.operators.numbering import number_rows
 from wardbook.operators.relational import join_summary
 from wardbook.operators.slots import (
+    CLAIM,
     DOCTOR_SLOT,
     PEOPLE,
     PERSON,
     PERSON_DAY,
     claims,
+    clashes,
     first_in_line,
     front_of_queue,
     seat,
@@ -61,9 +63,9 @@ def rebuild_schedule(tables: ClinicTables, allow_other_doctor: bool = True) -> D
     The stored values are returned as `old_doctor_id`, `old_date` and `old_time`.
     """
     wishes = materialize(_nearest_valid_slots(tables))
-    placed = materialize(first_in_line(wishes, ["priority"]))
-    schedule = placed.withColumn("remedy", F.lit("nearest_valid"))
-    waiting = materialize(wishes.join(placed, "appointment_id", "anti"))
+    waiting = materialize(_outranked(wishes))
+    schedule = materialize(wishes.join(waiting, "appointment_id", "anti"))
+    schedule = schedule.withColumn("remedy", F.lit("nearest_valid"))
     for name, remedy in _remedies(tables.staff, allow_other_doctor):
         if waiting.isEmpty():
             break
@@ -98,6 +100,14 @@ def _nearest_valid_slots(tables: ClinicTables) -> DataFrame:
     )
 
 
+def _outranked(wishes: DataFrame) -> DataFrame:
+    """The bookings that must give way. Most clash with nothing, and are not ranked at all."""
+    wanted = claims(wishes, "appointment_id")
+    disputed = join_summary(wanted, clashes(wanted, CLAIM), CLAIM, "semi")
+    rivals = materialize(wishes.join(disputed, "appointment_id", "semi"))
+    return rivals.join(first_in_line(rivals, ["priority"]), "appointment_id", "anti")
+
+
 def _remedies(staff: DataFrame, allow_other_doctor: bool) -> Iterator[tuple[str, _Remedy]]:
     yield "same_day", lambda waiting, _: waiting
     if allow_other_doctor:
@@ -139,7 +149,14 @@ def _on_later_day(skip: int, waiting: DataFrame, schedule: DataFrame) -> DataFra
     A booking queues for whichever of its doctor and its patient has more bookings. Callers double
     `skip` each time, to leave behind quickly a stretch in which the other one is never free.
     """
-    loads = claims(schedule).unionByName(claims(waiting)).groupBy(*PERSON).count()
+    backlogs = claims(waiting).groupBy(*PERSON).count()
+    calendars = materialize(_calendars(schedule, backlogs, PERSON))
+    loads = (
+        calendars.select(*PERSON, F.bit_count("taken").alias("count"))
+        .unionByName(backlogs)
+        .groupBy(*PERSON)
+        .agg(F.sum("count").alias("count"))
+    )
     queued = (
         _with_busier_person(waiting, loads, [])
         .withColumn("day", working_day_number("appointment_date") + skip)
@@ -149,23 +166,19 @@ def _on_later_day(skip: int, waiting: DataFrame, schedule: DataFrame) -> DataFra
     queued = number_rows(queued, "ticket", ["day", "priority", "appointment_id"], PERSON)
     return (
         queued.drop("appointment_date")
-        .join(_ticket_days(queued, schedule), [*PERSON, "ticket"])
+        .join(_ticket_days(queued, calendars), [*PERSON, "ticket"])
         .select(*_BOOKING)
     )
 
 
-def _ticket_days(queued: DataFrame, schedule: DataFrame) -> DataFrame:
+def _ticket_days(queued: DataFrame, calendars: DataFrame) -> DataFrame:
     """The day on which each `ticket` of each person's queue is served.
 
     By any day a queue has served as many as there was room for, less the room that went unused
     while nobody was waiting. Both are running totals over one row per day, not one per booking.
     """
     arrivals = queued.groupBy(*PERSON, "day").agg(F.count("*").alias("arrivals"))
-    booked = (
-        _calendars(schedule)
-        .join(arrivals.select(*PERSON).distinct(), PERSON, "semi")
-        .select(*PERSON, working_day_number("appointment_date").alias("day"), "taken")
-    )
+    booked = calendars.select(*PERSON, working_day_number("appointment_date").alias("day"), "taken")
     known_days = arrivals.join(booked, [*PERSON, "day"], "full")
     emptied_by = F.max("day") + F.ceil(F.sum("arrivals") / QUARTERS_PER_DAY).cast("int")
     last_day = F.least(emptied_by, working_day_number(F.lit(date.max)))
@@ -198,12 +211,8 @@ def _place(candidates: DataFrame, schedule: DataFrame) -> DataFrame:
     Times are shared out on the day of whichever of the two has more candidates. A booking is left
     for the next remedy if that time does not suit the other.
     """
-    days = (
-        claims(candidates)
-        .groupBy(*PERSON_DAY)
-        .count()
-        .join(_calendars(schedule), PERSON_DAY, "left")
-    )
+    demand = claims(candidates).groupBy(*PERSON_DAY).count()
+    days = materialize(demand.join(_calendars(schedule, demand, PERSON_DAY), PERSON_DAY, "left"))
     doctor_taken, patient_taken = (F.zeroifnull(f"{kind}.taken") for kind in PEOPLE)
     both_free = free_times(doctor_taken.bitwiseOR(patient_taken))
     nearest = F.element_at(both_free, nearest_position(both_free, F.col("appointment_time")))
@@ -222,9 +231,10 @@ def _place(candidates: DataFrame, schedule: DataFrame) -> DataFrame:
     return first_in_line(proposals.select(*_BOOKING), ["priority"])
 
 
-def _calendars(schedule: DataFrame) -> DataFrame:
-    taken = taken_quarters(F.col("appointment_time"))
-    return claims(schedule).groupBy(*PERSON_DAY).agg(taken.alias("taken"))
+def _calendars(schedule: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The `taken` quarter hours per person and day, for the people or days that are wanted."""
+    relevant = claims(schedule).join(wanted, keys, "semi")
+    return relevant.groupBy(*PERSON_DAY).agg(taken_quarters(F.col("appointment_time")).alias("taken"))
 
 
 def _with_busier_person(bookings: DataFrame, facts: DataFrame, also_by: list[str]) -> DataFrame:

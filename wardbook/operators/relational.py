@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,15 @@ def shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return right.select(*keys).distinct().join(left.select(*keys).distinct(), list(keys), "semi")
 
 
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether `column` lies between its lowest and its highest value in `rows`.
+
+    New rows mostly concern recent ids, so this lets Parquet skip most of a table joined to them.
+    """
+    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(lowest), F.lit(highest))
+
+
 def count_rows(frames: Mapping[str, DataFrame], name_column: str, count_column: str) -> DataFrame:
     """One row per named frame with its number of rows, 0 included."""
     return union_all(

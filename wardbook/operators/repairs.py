@@ -150,8 +150,12 @@ def shift_weekend_appointments(appointments: DataFrame) -> DataFrame:
 def weekend_shift_conflicts(appointments: DataFrame) -> DataFrame:
     """The ids of the weekend bookings whose doctor or patient is not free two days later."""
     shifted = mark_weekend_shift(appointments).where(AFFECTED)
-    on_target_day = is_weekend(F.date_sub("appointment_date", WEEKEND_SHIFT_DAYS))
-    return blocked(shifted, appointments.where(on_target_day), ["appointment_id"])
+    return blocked(shifted, on_shift_target_days(appointments), ["appointment_id"])
+
+
+def on_shift_target_days(appointments: DataFrame) -> DataFrame:
+    """The bookings on the days to which weekends are shifted, Mondays and Tuesdays."""
+    return appointments.where(is_weekend(F.date_sub("appointment_date", WEEKEND_SHIFT_DAYS)))
 
 
 def _assign(rows: DataFrame, columns: list[str], target: str, new_value: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """Show a doctor's day, and move bookings to slots that are free."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from wardbook.functions.dates import is_weekend, working_day, working_day_number
 from wardbook.functions.times import free_times, taken_quarters
 from wardbook.operators.checks import after_hours_appointments, weekend_appointments
-from wardbook.operators.relational import join_summary, union_all
-from wardbook.operators.repairs import WEEKEND_SHIFT_DAYS
+from wardbook.operators.relational import join_summary
+from wardbook.operators.repairs import WEEKEND_SHIFT_DAYS, on_shift_target_days
 from wardbook.operators.slots import (
     DOCTOR_DAY,
     DOCTOR_SLOT,
@@ -72,28 +73,25 @@ def plan_weekend_moves(
     day, and so on. Where tries clash the lowest id goes first. `round_no` is the number of the
     try that succeeded; it and the date are null for a booking that never found room.
 
-    The weekday bookings are consulted once, for all tries together. After that only tries and
-    placed bookings are compared, and most bookings drop out with the first try.
+    Most bookings are placed by their first try, so only the rest have their other tries spelt out.
+    Those are held against the weekday bookings all at once, and from then on only against each
+    other.
     """
     weekend = weekend_appointments(appointments)
-    first_day = working_day_number(F.date_add("appointment_date", WEEKEND_SHIFT_DAYS))
-    tries = (
-        weekend.select("appointment_id", "patient_id", *DOCTOR_SLOT)
-        .withColumn("round_no", F.explode(F.sequence(F.lit(1), F.lit(days_to_try))))
-        .withColumn("appointment_date", working_day(first_day + F.col("round_no") - 1))
-    )
-    try_key = ["appointment_id", "round_no"]
-    weekdays = appointments.where(~is_weekend("appointment_date"))
-    tries = materialize(tries.join(blocked(tries, weekdays, try_key), try_key, "anti"))
+    first_tries = materialize(_open_tries(weekend, on_shift_target_days(appointments), [1]))
+    placed_first = materialize(first_in_line(first_tries))
 
-    placed_first = materialize(first_in_line(tries.where(F.col("round_no") == 1)))
-    tries = materialize(_still_open(tries.where(F.col("round_no") > 1), placed_first))
-    placed_later = [placed_first.limit(0)]
-    for number in range(2, days_to_try + 1):
-        eligible = _still_open(tries.where(F.col("round_no") == number), union_all(placed_later))
-        placed_later.append(materialize(first_in_line(eligible)))
-
-    placed = union_all([placed_first, *placed_later]).select(
+    later_numbers = range(2, days_to_try + 1)
+    unplaced = weekend.join(placed_first, "appointment_id", "anti")
+    weekdays = appointments.where(~is_weekend("appointment_date"))
+    obstacles = weekdays.unionByName(placed_first, allowMissingColumns=True)
+    later_tries = materialize(_open_tries(unplaced, obstacles, later_numbers))
+    placed_later = placed_first.limit(0)
+    for number in later_numbers:
+        eligible = _still_open(later_tries.where(F.col("round_no") == number), placed_later)
+        placed_later = materialize(placed_later.unionByName(first_in_line(eligible)))
+
+    placed = placed_first.unionByName(placed_later).select(
         "appointment_id", F.col("appointment_date").alias("new_date"), "round_no"
     )
     stored = weekend.select("appointment_id", F.col("appointment_date").alias("old_date"))
@@ -128,6 +126,18 @@ def _plan_same_day_moves(to_move: DataFrame, appointments: DataFrame) -> DataFra
     )
 
 
+def _open_tries(weekend: DataFrame, obstacles: DataFrame, numbers: Iterable[int]) -> DataFrame:
+    """Each weekend booking on the date of each numbered try that clashes with no obstacle."""
+    first_day = working_day_number(F.date_add("appointment_date", WEEKEND_SHIFT_DAYS))
+    tries = (
+        weekend.select("appointment_id", "patient_id", *DOCTOR_SLOT)
+        .withColumn("round_no", F.explode(F.lit(list(numbers)).cast("array<int>")))
+        .withColumn("appointment_date", working_day(first_day + F.col("round_no") - 1))
+    )
+    key = ["appointment_id", "round_no"]
+    return tries.join(blocked(tries, obstacles, key), key, "anti")
+
+
 def _still_open(tries: DataFrame, placed: DataFrame) -> DataFrame:
     """The tries of unplaced bookings that clash with no placed one."""
     for key in (["appointment_id"], DOCTOR_SLOT, PATIENT_SLOT):

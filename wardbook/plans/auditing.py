@@ -148,13 +148,13 @@ def _write_and_verify(repair: Repair, tables: ClinicTables, draft: Transaction)
     marked = repair.mark(tables)
     if repair.table == "appointments":
         marked = with_month_start(marked)
-    shown = marked.drop(AFFECTED).columns
     if repair.deletes:
         kept, deleted = repair.writes
-        destination = F.when(F.col(AFFECTED), deleted).otherwise(kept)
-        draft.distribute(marked, destination, {kept: shown, deleted: shown})
+        judged = marked.withColumn("reason", F.when(F.col(AFFECTED), repair.name))
+        draft.split(kept, deleted, judged.drop(AFFECTED), "reason")
         affected = draft.read(deleted)
     else:
-        affected = draft.replace(repair.table, marked, shown).where(AFFECTED)
+        written = draft.replace(repair.table, marked, shown=marked.drop(AFFECTED).columns)
+        affected = written.where(AFFECTED)
     trial = tables.replace(**{repair.table: draft.read(repair.table)})
     return run_together(draft.spark, [affected.count, lambda: repair.count_violations(trial)])

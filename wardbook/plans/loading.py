@@ -185,9 +185,7 @@ def _load_together(raw: ClinicTables, names: list[str], draft: Transaction) -> N
 
 def _load_table(raw: ClinicTables, spec: TableSpec, draft: Transaction) -> None:
     judged = with_rejection(standardize(raw[spec.name], spec), spec, ClinicTables(draft.read))
-    quarantine = f"{spec.name}_quarantine"
-    destination = F.when(F.isnull("reason"), spec.name).otherwise(quarantine)
-    draft.distribute(judged, destination, {spec.name: [*spec.columns], quarantine: judged.columns})
+    draft.split(spec.name, f"{spec.name}_quarantine", judged, "reason")
 
 
 def _confirm_counts(raw: ClinicTables, draft: Transaction) -> None:

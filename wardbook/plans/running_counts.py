@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.logic import any_of
 from wardbook.operators import changes
+from wardbook.operators.relational import within_range_of
 from wardbook.sources.schema import APPOINTMENT_CHANGES
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables, DataDir, describe_inputs, open_tables
@@ -58,12 +59,8 @@ class RunningCounts:
     def apply(self, tables: ClinicTables, feed: DataFrame, draft: Transaction) -> None:
         """Rewrite the rows whose counts the feed alters. Changes already applied do nothing."""
         applied = _applied_changes(draft)
-        news = materialize(changes.unapplied_changes(feed, applied))
-        lowest, highest = news.agg(F.min("appointment_id"), F.max("appointment_id")).first()
-        if lowest is None:
-            return
-        # Changes cluster on recent ids, so this lets Parquet skip most of the stored bookings.
-        in_reach = F.col("appointment_id").between(lowest, highest)
+        news = materialize(changes.unapplied_changes(feed, applied), draft.spark)
+        in_reach = within_range_of(news, "appointment_id")
         before = changes.apply_latest_changes(
             tables.appointments.where(in_reach), applied.where(in_reach)
         )

@@ -9,14 +9,14 @@ that nothing refers to. Nothing is ever deleted. One job at a time may write to
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,20 +111,18 @@ class Transaction(Snapshot):
         table.keys = list(keys)
         table.updates = [*self._merge_small_folders(name, table.updates, versioned=True), folder]
 
-    def distribute(
-        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
-    ) -> None:
-        """Replace several tables in one pass. `destination` names each row's table.
+    def split(self, name: str, aside: str, rows: DataFrame, reason: str) -> None:
+        """Replace two tables in one pass over the rows.
 
-        `columns` lists, by table, the columns of `rows` that it shows.
+        Those whose column `reason` is null become `name`, without it. The others become `aside`.
         """
-        folder = self._new_folder(next(iter(columns)))
-        writer = rows.withColumn("table", destination).write.partitionBy("table")
-        writer.parquet(f"{self.root}/{folder}")
-        for name, shown in columns.items():
-            part = f"{folder}/table={name}"
+        folder = self._new_folder(name)
+        sorted_out = rows.withColumn("set_aside", F.isnotnull(reason))
+        sorted_out.write.partitionBy("set_aside").parquet(f"{self.root}/{folder}")
+        for table, shape, flag in ((name, rows.drop(reason), "false"), (aside, rows, "true")):
+            part = f"{folder}/set_aside={flag}"
             parts = [part] if StoragePath(self.spark, f"{self.root}/{part}").exists() else []
-            self.tables[name] = StoredTable(rows.select(*shown).schema.jsonValue(), parts)
+            self.tables[table] = StoredTable(shape.schema.jsonValue(), parts)
 
     def copy(self, name: str, source: Snapshot, source_name: str) -> None:
         """Make a table what `source_name` is in a snapshot of this folder. No rows are moved."""

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.labels import INACTIVE
 from wardbook.operators import intake, volume
-from wardbook.operators.bookings import labelled
+from wardbook.operators.bookings import with_label
+from wardbook.operators.relational import within_range_of
 from wardbook.operators.slots import CLAIM, SLOT, claims, clashes
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
+from wardbook.sources.schema import CASES
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import DataDir, open_tables, read_table, stream_table
 from wardbook.sources.warehouse import Transaction, open_output
@@ -73,35 +75,45 @@ def stream_double_booking_alerts(
 
 
 def stream_inactive_diagnoses(
-    spark: SparkSession,
-    data_dir: DataDir,
-    *,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    salts: int = 4,
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append to `flagged_cases` each case on a canceled or no-show booking, whichever comes first.
 
-    Adaptive execution does not reach a join of two streams, so one booking's cases are spread by
-    hand over `salts` keys. That number must stay the same for the life of an output folder.
+    A join of the two streams would keep every case in its state for ever, and could not split a
+    booking with very many cases. So the job keeps the label of each booking in `seen_bookings`,
+    and a case in `waiting_cases` only until its booking has come.
     """
+
+    def match(arrivals: DataFrame, draft: Transaction) -> None:
+        arrivals = materialize(arrivals.dropna(subset="appointment_id"), spark)
+        labels = with_label(arrivals.where(F.isnull("case_id")), statuses, "left")
+        new_bookings = labels.select("appointment_id", "status_name")
+        _match_cases(arrivals.dropna(subset="case_id").select(*CASES.columns), new_bookings, draft)
+
+    statuses = read_table(spark, data_dir, "statuses")
     cases = stream_table(spark, data_dir, "cases", pace.files_per_batch)
     bookings = stream_table(spark, data_dir, "appointments", pace.files_per_batch)
-    inactive = labelled(bookings, read_table(spark, data_dir, "statuses"), *INACTIVE).select(
-        "appointment_id", "status_name", F.explode(F.lit(list(range(salts)))).alias("salt")
-    )
-    flagged = (
-        cases.withColumn("salt", F.pmod(F.hash("case_id"), F.lit(salts)))
-        .join(inactive, ["appointment_id", "salt"])
-        .select("case_id", "appointment_id", "status_name", "diagnosis_code")
-    )
+    both = cases.unionByName(bookings.select("appointment_id", "status_id"), allowMissingColumns=True)
     warehouse = open_output(spark, output_dir, "stream_inactive_diagnoses")
-    run_stream(
-        flagged, warehouse, lambda rows, draft: draft.append("flagged_cases", rows), pace, "append"
-    )
+    run_stream(both, warehouse, match, pace)
     return warehouse.read("flagged_cases")
 
 
+def _match_cases(new_cases: DataFrame, new_bookings: DataFrame, draft: Transaction) -> None:
+    """Look for the new cases' bookings among all seen, and for the waiting cases' among the new."""
+    new_bookings = draft.append("seen_bookings", new_bookings)
+    in_reach = within_range_of(new_cases, "appointment_id")
+    matched = new_cases.join(draft.read("seen_bookings").where(in_reach), "appointment_id")
+    open_cases = new_cases
+    if "waiting_cases" in draft.tables:
+        waiting = draft.read("waiting_cases")
+        matched = matched.unionByName(waiting.join(new_bookings, "appointment_id"))
+        open_cases = open_cases.unionByName(waiting)
+    matched = materialize(matched.select("case_id", "appointment_id", "status_name", "diagnosis_code"))
+    draft.append("flagged_cases", matched.where(F.col("status_name").isin(*INACTIVE)))
+    draft.replace("waiting_cases", open_cases.join(matched, "case_id", "anti"))
+
+
 def _keep_current(
     groups: DataFrame, name: str, keys: list[str], output_dir: str | None, pace: Pace
 ) -> DataFrame:

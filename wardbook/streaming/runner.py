@@ -40,10 +40,11 @@ def run_stream(
     warehouse: Warehouse,
     write: Callable[[DataFrame, Transaction], object],
     pace: Pace,
-    output_mode: str = "update",
 ) -> None:
     """Pass each micro-batch of `rows` to `write`, and commit what that wrote with the batch's id.
 
+    Of an aggregation, a micro-batch holds the groups that it altered.
+
     Spark repeats a batch if it stopped before noting it as done. The id tells whether the first
     attempt was committed, and so whether the repeat has anything left to do.
     """
@@ -58,7 +59,7 @@ def run_stream(
             draft.notes["micro_batch"] = batch_id
 
     writer = (
-        rows.writeStream.outputMode(output_mode)
+        rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_checkpoint")
         .foreachBatch(commit_batch)
     )
