@@ -39,6 +39,11 @@ def slip_variants(text: Column) -> Column:
     return F.transform(positions, lambda position: F.overlay(text, F.lit(""), position, 1))
 
 
+def equality(one: Column, other: Column) -> Column:
+    """1 for equal values, and 0 for others."""
+    return (one == other).cast("double")
+
+
 def name_similarity(one: Column, other: Column) -> Column:
     """1 for equal names, falling to 0 as the edits between them reach the longer one's length."""
     return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other))

@@ -30,7 +30,7 @@ def patient_segments(
     """
     patients = materialize(_measures(tables, period))
     points = materialize(patients.groupBy(*_MEASURES).agg(F.count("*").alias("weight")))
-    if points.isEmpty():
+    if points.count() < 2:
         return patients.withColumn("segment", F.lit(0))
 
     features = _standardized_features(points)
@@ -67,7 +67,7 @@ def _measures(tables: ClinicTables, period: ReportingPeriod) -> DataFrame:
 
 def _standardized_features(points: DataFrame) -> Column:
     """The vector of a row's measures, scaled to mean 0 and variance 1 over all patients."""
-    values = [F.col("age").cast("double"), F.log1p("appointments_count"), F.log1p("diagnosis_count")]
+    values = [F.col("age"), F.log1p("appointments_count"), F.log1p("diagnosis_count")]
 
     def weighted_means(columns: list[Column]) -> list[float]:
         means = [F.sum(column * F.col("weight")) / F.sum("weight") for column in columns]

@@ -4,6 +4,7 @@ Registrations that share a key are each linked to the first of them, never to on
 held by n registrations thus gives n - 1 links, which connect exactly what all pairs would.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from wardbook.functions.labels import GENDERS
 from wardbook.functions.logic import any_null
 from wardbook.functions.similarity import (
     date_similarity,
+    equality,
     folded_name,
     name_similarity,
     phone_digits,
@@ -38,8 +40,15 @@ MATCH_RULES = {
     "phone_names_and_birth_year": (("phone", "birth_year", "first_name"), "last_name"),
 }
 
-# How much each field counts towards a pair's score. People change the last three most readily.
-FIELD_WEIGHTS = {"born": 6, "first_name": 5, "gender": 1, "last_name": 3, "email": 3, "phone": 2}
+# How much each field counts towards a pair's score, and how it is compared.
+SCORED_FIELDS = {
+    "born": (6, date_similarity),
+    "first_name": (5, name_similarity),
+    "last_name": (3, name_similarity),
+    "email": (3, equality),
+    "phone": (2, equality),
+    "gender": (1, equality),
+}
 
 
 def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
@@ -52,11 +61,11 @@ def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
         F.nullif(comparable(name), F.lit("")) for name in ("email", "first_name", "last_name")
     )
     # The length keeps a first name from running into the last. A null part makes the key null.
-    person = F.concat(F.col("date_of_birth").cast("string"), F.lit("/"), F.length(first), F.lit("/"), first, last)
-    keyed = patients.unpivot("patient_id", [email.alias("email"), person.alias("person")], "rule", "key")
-    links = _link_to_first(keyed).select(
-        F.col("patient_id").alias("node"), F.col("first_id").alias("neighbour")
-    )
+    born = F.col("date_of_birth").cast("string")
+    person = F.concat(born, F.lit("/"), F.length(first), F.lit("/"), first, last)
+    keys = [email.alias("email"), person.alias("person")]
+    keyed = patients.unpivot("patient_id", keys, "rule", "key")
+    links = _link_to_first(keyed).select("patient_id", "first_id").toDF("node", "neighbour")
     members = materialize(connected_components(links))
     groups = members.groupBy("component").agg(
         F.min("node").alias("master_patient_id"), F.count("*").alias("group_size")
@@ -95,10 +104,11 @@ def match_similar_patients(patients: DataFrame) -> DataFrame:
     )
     for side in ("a", "b"):
         own_fields = profiles.select(
-            F.col("patient_id").alias(f"patient_id_{side}"), F.struct(*FIELD_WEIGHTS).alias(side)
+            F.col("patient_id").alias(f"patient_id_{side}"), F.struct(*SCORED_FIELDS).alias(side)
         )
         pairs = pairs.join(own_fields, f"patient_id_{side}")
-    score = _score(F.col("a"), F.col("b"))
+    swapped = {"first_name": "last_name", "last_name": "first_name"}
+    score = F.round(F.greatest(_similarity({}), _similarity(swapped)), 4)
     return pairs.select("patient_id_a", "patient_id_b", score.alias("score"), "matched_on")
 
 
@@ -144,12 +154,12 @@ def _block(equal: tuple[str, ...], nearly_equal: str | None) -> Column:
     return F.struct(key.alias("key"), text.alias("text"))
 
 
-def _score(a: Column, b: Column) -> Column:
-    measures = {"born": date_similarity, "first_name": name_similarity, "last_name": name_similarity}
+def _similarity(counterparts: Mapping[str, str]) -> Column:
+    """Compare each field of the struct `a` with the same field of `b`, or with its counterpart."""
     earned, possible = F.lit(0), F.lit(0)
-    for name, weight in FIELD_WEIGHTS.items():
-        measure = measures.get(name, lambda one, other: (one == other).cast("double"))
-        known = a[name].isNotNull() & b[name].isNotNull()
-        earned += F.when(known, weight * measure(a[name], b[name])).otherwise(0)
+    for name, (weight, measure) in SCORED_FIELDS.items():
+        one, other = F.col(f"a.{name}"), F.col(f"b.{counterparts.get(name, name)}")
+        known = one.isNotNull() & other.isNotNull()
+        earned += F.when(known, weight * measure(one, other)).otherwise(0)
         possible += F.when(known, weight).otherwise(0)
-    return F.round(earned / possible, 4)
+    return earned / possible

@@ -11,7 +11,7 @@ from wardbook.operators import changes
 from wardbook.operators.relational import within_range_of
 from wardbook.sources.schema import APPOINTMENT_CHANGES
 from wardbook.sources.scratch import materialize
-from wardbook.sources.tables import ClinicTables, DataDir, describe_inputs, open_tables
+from wardbook.sources.tables import ClinicTables, DataDir, describe_inputs, empty_table, open_tables
 from wardbook.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # The table that holds, for each changed booking, the latest change that has been counted.
@@ -90,5 +90,4 @@ def add_counts(draft: Transaction, name: str, increments: DataFrame, keys: Seque
 def _applied_changes(snapshot: Snapshot) -> DataFrame:
     if APPLIED in snapshot.tables:
         return snapshot.read(APPLIED)
-    none = snapshot.spark.createDataFrame([], APPOINTMENT_CHANGES.schema).limit(0)
-    return changes.latest_changes(none)
+    return changes.latest_changes(empty_table(snapshot.spark, APPOINTMENT_CHANGES.schema))

@@ -10,7 +10,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        self._location = location
+        self.location = location
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,11 +40,11 @@ class StoragePath:
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if it already exists."""
-        draft = StoragePath(self._spark, f"{self._location}.{uuid4().hex}.draft")._path
+        draft = StoragePath(self._spark, f"{self.location}.{uuid4().hex}.draft")._path
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(self._location)
+            raise FileExistsError(self.location)

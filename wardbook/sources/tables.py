@@ -5,6 +5,7 @@ from functools import cache, partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardbook.sources.files import StoragePath
 from wardbook.sources.schema import SPECS
@@ -85,6 +86,11 @@ def stream_table(
     return reader.parquet(source)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows. The limit tells the planner so, and it then drops joins to it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def describe_inputs(
     spark: SparkSession, data_dir: DataDir, names: Iterable[str], **parameters: object
 ) -> dict[str, str]:

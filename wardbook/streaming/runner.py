@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.sources.tables import empty_table
 from wardbook.sources.warehouse import Transaction, Warehouse
 
 # No input is ever too late to count, so no watermark trims the state. It is kept on the
@@ -73,11 +74,15 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if "micro_batch" not in warehouse.notes:
+        # No file has come yet. An empty batch gives readers the tables all the same.
+        with warehouse.transaction() as draft:
+            write(empty_table(rows.sparkSession, rows.schema), draft)
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session those `STATE_SETTINGS` that it leaves open. A starting stream copies them."""
+    """Lend the session the `STATE_SETTINGS` that it leaves open. A starting stream copies them."""
     unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, STATE_SETTINGS[name])
