@@ -4,9 +4,10 @@ from datetime import date
 
 from tests.support import brute_force
 from tests.support.comparison import defined_rows
-from tests.support.rows import bag, frame, listed, patient
+from tests.support.rows import bag, booking, case, dicts, frame, listed, patient, write_tables
+from wardbook import Warehouse
 from wardbook.operators import duplicates
-from wardbook.plans.patient_reports import match_similar_patients
+from wardbook.plans import deduplication
 
 BORN = date(1984, 3, 12)
 
@@ -70,7 +71,8 @@ def test_many_copies_give_one_pair_each(spark):
 
 
 def test_matching_finds_the_exact_duplicates_and_more(spark, medium_dir):
-    pairs = listed(match_similar_patients(spark, medium_dir), "patient_id_a", "patient_id_b")
+    scored = deduplication.match_similar_patients(spark, medium_dir)
+    pairs = listed(scored, "patient_id_a", "patient_id_b")
     matched = {key: group for group in brute_force.components(pairs) for key in group}
     exact = [
         (row["patient_id"], row["master_patient_id"])
@@ -79,3 +81,32 @@ def test_matching_finds_the_exact_duplicates_and_more(spark, medium_dir):
     ]
     recall = sum(master in matched.get(key, ()) for key, master in exact) / len(exact)
     assert recall >= 0.95 and len(pairs) > len(exact)
+
+
+def test_a_merged_patient_has_the_latest_values_and_all_bookings(spark, input_dir, output_dir):
+    write_tables(
+        input_dir,
+        patients=[
+            person(1, "Ilka", "Verne", phone="555-0101", email="ilka@home.example"),
+            person(2, "Ilka", "Brandt", None, phone=" ", email="ILKA@home.example"),
+        ],
+        appointments=[booking(1), booking(2, patient=2), booking(3, patient=None)],
+    )
+    deduplication.merge_duplicate_patients(spark, input_dir, output_dir=output_dir)
+    read = Warehouse(spark, output_dir).read
+    merged = person(1, "Ilka", "Brandt", phone="555-0101", email="ILKA@home.example")
+    assert dicts(read("patients")) == [merged]
+    assert bag(read("appointments"), "patient_id") == {1: 2, None: 1}
+
+
+def test_the_cases_of_a_repeated_booking_pass_to_the_first(spark, input_dir, output_dir):
+    write_tables(
+        input_dir,
+        appointments=[booking(1), booking(2), booking(3, None), booking(4, None)],
+        cases=[case(1, 2, "A"), case(2, 1, "a "), case(3, 2, "B")],
+    )
+    removed = deduplication.remove_repeated_entries(spark, input_dir, output_dir=output_dir)
+    assert sorted(listed(removed)) == [("appointments", 2, 1), ("cases", 2, 1)]
+    read = Warehouse(spark, output_dir).read
+    assert sorted(listed(read("appointments"), "appointment_id")) == [1, 3, 4]
+    assert sorted(listed(read("cases"))) == [(1, "A", 1), (3, "B", 1)]

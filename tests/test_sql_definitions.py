@@ -6,7 +6,7 @@ from tests.support.comparison import assert_matches_definition
 from wardbook.catalog import JOBS
 from wardbook.definitions import has_sql_definition
 
-DEFINED = [name for name, job in JOBS.items() if has_sql_definition(job)]
+DEFINED = [name for name in JOBS if has_sql_definition(name)]
 UNDEFINED = [name for name in JOBS if name not in DEFINED]
 
 

@@ -2,6 +2,7 @@
 
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
 from wardbook.session import build_session
+from wardbook.sources.scratch import scratch_scope
 from wardbook.sources.tables import ClinicTables, open_tables
 from wardbook.sources.warehouse import Warehouse
 
@@ -12,4 +13,5 @@ __all__ = [
     "Warehouse",
     "build_session",
     "open_tables",
+    "scratch_scope",
 ]

@@ -9,6 +9,7 @@ from wardbook.plans import (
     change_feed,
     cleaning,
     dashboards,
+    deduplication,
     diagnosis_reports,
     integrity,
     loading,
@@ -27,6 +28,7 @@ _MODULES = (
     validation,
     cleaning,
     scheduling,
+    deduplication,
     volume_reports,
     patient_reports,
     diagnosis_reports,

@@ -9,18 +9,20 @@ from typing import Any, get_args
 from wardbook.catalog import JOBS
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
 from wardbook.session import build_session
+from wardbook.sources.scratch import scratch_scope
 from wardbook.streaming.runner import Pace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show its result or save it."""
     options = _parser().parse_args(arguments)
-    job = JOBS[options.job]
-    result = job(build_session(options.master), options.data_dir, **_job_arguments(job, options))
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.show)
+    job, spark = JOBS[options.job], build_session(options.master)
+    with scratch_scope():
+        result = job(spark, options.data_dir, **_job_arguments(job, options))
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(options.show)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -5,7 +5,7 @@ tests hold each job against its statement. A file's `-- uses:` lines name others
 from.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from importlib.resources import files
 
 _USES = "-- uses:"
@@ -17,9 +17,9 @@ _STATEMENTS = {
 }
 
 
-def has_sql_definition(job: Callable) -> bool:
-    """Whether SQL can state the job's result. It cannot for estimates or open-ended searches."""
-    return job.__name__ in _STATEMENTS
+def has_sql_definition(name: str) -> bool:
+    """Whether SQL can state a job's result. It cannot for estimates or open-ended searches."""
+    return name in _STATEMENTS
 
 
 def sql_definition(name: str) -> str:

@@ -18,6 +18,12 @@ def any_null(columns: Iterable[str]) -> Column:
     return any_of(F.isnull(column) for column in columns)
 
 
+def all_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """An array with the names of the conditions that are true."""
+    names = [F.when(condition, name) for name, condition in conditions.items()]
+    return F.array_compact(F.array(*names))
+
+
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that is true, or null if none is."""
     return F.coalesce(*[F.when(condition, name) for name, condition in conditions.items()])

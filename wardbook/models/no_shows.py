@@ -17,6 +17,7 @@ from wardbook.sources.tables import ClinicTables
 # A person's no-show rate starts as if they had this many bookings at the overall rate.
 PRIOR_BOOKINGS = {"patient_id": 5, "doctor_id": 200}
 REGULARIZATION = 0.005
+TOLERANCE = 1e-4
 
 _CATEGORIES = ["weekday", "hour", "age_band"]
 _ODDS = [f"{person}_odds" for person in PRIOR_BOOKINGS]
@@ -61,9 +62,10 @@ def _fit(history: DataFrame) -> Column:
     terms = [*[F.when(holds, 1.0).otherwise(0.0) for holds in indicators], *map(F.col, _ODDS)]
     rounded_odds = [F.round(name, 1).alias(name) for name in _ODDS]
     examples = materialize(history.groupBy(*_CATEGORIES, *rounded_odds, "missed").count())
-    model = LogisticRegression(labelCol="missed", weightCol="count", regParam=REGULARIZATION).fit(
-        examples.withColumn("features", array_to_vector(F.array(*terms)))
+    regression = LogisticRegression(
+        labelCol="missed", weightCol="count", regParam=REGULARIZATION, tol=TOLERANCE
     )
+    model = regression.fit(examples.withColumn("features", array_to_vector(F.array(*terms))))
     weights = model.coefficients.toArray().tolist()
     log_odds = model.intercept + sum(weight * term for weight, term in zip(weights, terms))
     return 1 / (1 + F.exp(-log_odds))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.labels import COMPLETED
-from wardbook.operators.bookings import dated, labelled, with_doctor
+from wardbook.operators.bookings import dated, labelled, with_doctor, with_has_case
 from wardbook.operators.diagnoses import catalogued, coded_cases
 from wardbook.operators.relational import join_summary
 from wardbook.sources.scratch import materialize
@@ -49,10 +49,9 @@ def suggest_diagnoses(tables: ClinicTables, cutoff: date) -> DataFrame:
     )
     usual = priors.groupBy("specialization").agg(_best(F.col("prior")).alias("usual"))
 
-    diagnosed = tables.cases.groupBy("appointment_id").agg(F.lit(True).alias("has_case"))
     wanted = (
-        visits.join(diagnosed, "appointment_id", "left")
-        .withColumn("is_missing", F.isnull("has_case"))
+        with_has_case(visits, tables.cases)
+        .withColumn("is_missing", ~F.col("has_case"))
         .where(F.col("is_missing") | dated(cutoff))
     )
     setting = ["patient_id", "specialization"]

@@ -71,6 +71,12 @@ def with_birth_date(rows: DataFrame, patients: DataFrame, how: str = "inner") ->
     return rows.join(patients.select("patient_id", "date_of_birth"), "patient_id", how)
 
 
+def with_has_case(bookings: DataFrame, cases: DataFrame) -> DataFrame:
+    """Add `has_case`: whether any case, whatever its code, refers to the booking."""
+    diagnosed = cases.groupBy("appointment_id").agg(F.lit(True).alias("has_case"))
+    return bookings.join(diagnosed, "appointment_id", "left").fillna(False, "has_case")
+
+
 def with_month_start(bookings: DataFrame) -> DataFrame:
     """Add `month_start`, the first day of the booking's month, or bring it up to date."""
     return bookings.withColumn("month_start", month_start("appointment_date"))

@@ -4,15 +4,20 @@ A change carries the whole booking as it is afterwards. Changes are ordered by `
 by `change_id`, so neither the order in which they arrive nor repeated deliveries matter.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.functions.measures import percentage
+from wardbook.operators.bookings import with_label
 from wardbook.operators.numbering import number_rows
 from wardbook.sources.schema import APPOINTMENTS
+from wardbook.sources.tables import ClinicTables
 
 BOOKING = list(APPOINTMENTS.columns)
 CHANGE_ORDER = ["changed_at", "change_id"]
 
+_VERSION = ["appointment_id", "version_no"]
+
 
 def is_deletion() -> Column:
     """Whether a change removes its booking. Any other type of change inserts or replaces it."""
@@ -68,22 +73,53 @@ def appointment_history(appointments: DataFrame, changes: DataFrame) -> DataFram
     """Every version of every booking, valid from its change until the booking's next one.
 
     A stored booking is version 0. A deletion takes a number and ends a version but is none itself.
-    Each version finds its end by a join on the next number, so no task sees a whole history.
     """
-    distinct = changes.select(*BOOKING, "change_type", *CHANGE_ORDER).distinct()
-    numbered = number_rows(distinct, "version_no", CHANGE_ORDER, ["appointment_id"])
-    versions = (
-        numbered.where(~is_deletion())
-        .select(*BOOKING, "version_no", F.col("changed_at").alias("valid_from"))
-        .unionByName(
-            appointments.select(*BOOKING, F.lit(0).alias("version_no")), allowMissingColumns=True
-        )
+    stored, changed = _versions(appointments, changes)
+    versions = stored.unionByName(changed.where(~is_deletion()), allowMissingColumns=True)
+    endings = _under_previous_version(changed, F.col("changed_at").alias("valid_to"))
+    return versions.join(endings, _VERSION, "left").select(
+        *_VERSION, *BOOKING[1:], F.col("changed_at").alias("valid_from"), "valid_to"
     )
-    endings = numbered.select(
-        "appointment_id",
-        (F.col("version_no") - 1).alias("version_no"),
-        F.col("changed_at").alias("valid_to"),
+
+
+def status_transitions(tables: ClinicTables) -> DataFrame:
+    """How many changes took a booking from one label to another, and their share of all from it.
+
+    `(new)`, `(deleted)` and `(unknown)` stand for a booking that is not there yet, is gone, or has
+    no known status. A change that leaves the label as it was is not counted.
+    """
+    stored, changed = (
+        with_label(rows, tables.statuses, "left").fillna("(unknown)", "status_name")
+        for rows in _versions(tables.appointments, tables.appointment_changes)
+    )
+    label = F.when(is_deletion(), "(deleted)").otherwise(F.col("status_name"))
+    before = stored.unionByName(changed, allowMissingColumns=True)
+    count = F.col("change_count")
+    share = percentage(count, F.sum(count).over(Window.partitionBy("from_status")))
+    return (
+        _under_previous_version(changed, label.alias("to_status"))
+        .join(before.select(*_VERSION, label.alias("from_status")), _VERSION, "left")
+        .fillna("(new)", "from_status")
+        .where(F.col("from_status") != F.col("to_status"))
+        .groupBy("from_status", "to_status")
+        .agg(F.count("*").alias("change_count"))
+        .withColumn("pct_of_from_status", share)
     )
-    return versions.join(endings, ["appointment_id", "version_no"], "left").select(
-        "appointment_id", F.col("version_no").cast("int"), *BOOKING[1:], "valid_from", "valid_to"
+
+
+def _versions(appointments: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored bookings with `version_no` 0, and each booking's distinct changes from 1."""
+    distinct = changes.select(*BOOKING, "change_type", *CHANGE_ORDER).distinct()
+    numbered = number_rows(distinct, "version_no", CHANGE_ORDER, ["appointment_id"])
+    return (
+        appointments.withColumn("version_no", F.lit(0)),
+        numbered.withColumn("version_no", F.col("version_no").cast("int")),
     )
+
+
+def _under_previous_version(changed: DataFrame, value: Column) -> DataFrame:
+    """File a value of each change under the version that the change ends.
+
+    Joining on that key does the work of a window, without any task seeing a whole history.
+    """
+    return changed.select("appointment_id", (F.col("version_no") - 1).alias("version_no"), value)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.dates import is_weekend
 from wardbook.functions.labels import COMPLETED, INACTIVE
-from wardbook.functions.logic import any_of
+from wardbook.functions.logic import all_that_hold, any_of
 from wardbook.functions.times import CLOSES, OPENS, QUARTER_HOUR, is_after_hours
 from wardbook.operators.bookings import (
     is_before_birth,
     labelled,
     with_birth_date,
     with_doctor,
+    with_has_case,
     with_label,
 )
 from wardbook.operators.relational import join_summary
@@ -156,6 +157,28 @@ def overlapping_appointments(appointments: DataFrame, duration: int = QUARTER_HO
     )
 
 
+def questionable_prescriptions(tables: ClinicTables) -> DataFrame:
+    """One row per prescription and `problem` that its booking shows up.
+
+    The problems are `inactive_booking`, `issued_before_visit`, and `no_diagnosis` for an active
+    booking without a case. A prescription without a known booking breaks a constraint instead.
+    """
+    bookings = with_has_case(with_label(tables.appointments, tables.statuses, "left"), tables.cases)
+    inactive = F.col("status_name").isin(*INACTIVE)
+    problems = {
+        "inactive_booking": inactive,
+        "issued_before_visit": F.col("issue_date") < F.col("appointment_date"),
+        "no_diagnosis": ~inactive & ~F.col("has_case"),
+    }
+    return join_summary(tables.prescriptions, bookings, ["appointment_id"], "inner").select(
+        "prescription_id",
+        "appointment_id",
+        "issue_date",
+        "appointment_date",
+        F.explode(all_that_hold(problems)).alias("problem"),
+    )
+
+
 def clinic_quality_scorecard(tables: ClinicTables) -> DataFrame:
     """For every clinic, how many of its bookings break each rule and how many break any."""
     bookings = with_label(tables.appointments, tables.statuses, "left")
@@ -164,8 +187,7 @@ def clinic_quality_scorecard(tables: ClinicTables) -> DataFrame:
         slots = clashes(tables.appointments, [person, *SLOT])
         flagged = slots.select(person, *SLOT, F.lit(True).alias(f"{kind}_clash"))
         bookings = join_summary(bookings, flagged, [person, *SLOT], "left")
-    diagnosed = tables.cases.groupBy("appointment_id").agg(F.lit(True).alias("has_case"))
-    bookings = bookings.join(diagnosed, "appointment_id", "left")
+    bookings = with_has_case(bookings, tables.cases)
 
     label = F.col("status_name")
     problems = {
@@ -176,7 +198,7 @@ def clinic_quality_scorecard(tables: ClinicTables) -> DataFrame:
         "doctor_clash": F.col("doctor_clash"),
         "patient_clash": F.col("patient_clash"),
         "inactive_with_case": label.isin(*INACTIVE) & F.col("has_case"),
-        "completed_without_case": (label == COMPLETED) & F.isnull("has_case"),
+        "completed_without_case": (label == COMPLETED) & ~F.col("has_case"),
     }
     counted = {
         "total_appointments": F.lit(True),

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.logic import any_null, any_of, first_that_holds
+from wardbook.functions.logic import all_that_hold, any_null, any_of, first_that_holds
 from wardbook.functions.text import comparable, standard_code, standard_spelling
 from wardbook.operators.bookings import standard_statuses
 from wardbook.operators.relational import join_summary, union_all
@@ -24,10 +24,10 @@ REJECTIONS = (
 
 def missing_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per null value: `table_name`, `column_name` and the row's key as `row_key`."""
-    null_columns = F.array(*[F.when(F.isnull(name), name) for name in spec.columns])
+    null_columns = all_that_hold({name: F.isnull(name) for name in spec.columns})
     return rows.where(any_null(spec.columns)).select(
         F.lit(spec.name).alias("table_name"),
-        F.explode(F.array_compact(null_columns)).alias("column_name"),
+        F.explode(null_columns).alias("column_name"),
         _row_key(spec),
     )
 

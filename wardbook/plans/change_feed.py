@@ -31,6 +31,11 @@ def appointment_history(
     return write_table(history, "appointment_history", output_dir)
 
 
+def status_transitions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Count how bookings pass from status to status, to show at which stage they are lost."""
+    return changes.status_transitions(open_tables(spark, data_dir))
+
+
 def refresh_monthly_volume(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Jobs that report on patients: their ages, their use of care and their repeated registrations."""
+"""Jobs that report on patients: their ages and genders, and their use of care."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators import duplicates, patients
+from wardbook.operators import patients
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
 from wardbook.sources.tables import DataDir, open_tables, read_table
 
@@ -31,13 +31,3 @@ def patient_visit_summary(
 ) -> DataFrame:
     """Summarise each patient's visits, no-shows, clinics, longest gap and next booking."""
     return patients.patient_visit_summary(open_tables(spark, data_dir), period.today)
-
-
-def duplicate_patient_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Group registrations along chains of equal emails, or of equal names and birth dates."""
-    return duplicates.duplicate_patient_groups(read_table(spark, data_dir, "patients"))
-
-
-def match_similar_patients(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Score pairs of registrations that are probably one person despite slips and changes."""
-    return duplicates.match_similar_patients(read_table(spark, data_dir, "patients"))

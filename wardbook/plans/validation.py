@@ -96,6 +96,11 @@ def overlapping_appointments(
     return checks.overlapping_appointments(read_table(spark, data_dir, "appointments"), duration)
 
 
+def questionable_prescriptions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List prescriptions from visits that did not take place, came later or have no diagnosis."""
+    return checks.questionable_prescriptions(open_tables(spark, data_dir))
+
+
 def clinic_quality_scorecard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare the clinics by how many of their bookings break each business rule."""
     return checks.clinic_quality_scorecard(open_tables(spark, data_dir))

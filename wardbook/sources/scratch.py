@@ -1,10 +1,17 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.sources.files import StoragePath
+
+_written_in_scope: ContextVar[list[StoragePath]] = ContextVar("written_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir, or else the context's checkpoint folder.
@@ -36,5 +43,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    if (written := _written_in_scope.get(None)) is not None:
+        written.append(StoragePath(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving the block, the folders that `materialize` created inside it.
+
+    A DataFrame made in the block may depend on them, so write or collect it before leaving.
+    """
+    written: list[StoragePath] = []
+    outer = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer)
+        for folder in written:
+            folder.remove()

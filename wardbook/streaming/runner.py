@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.sources.scratch import scratch_scope
 from wardbook.sources.tables import empty_table
 from wardbook.sources.warehouse import Transaction, Warehouse
 
@@ -55,7 +56,7 @@ def run_stream(
             # The batch must still run, because running it is what saves the stream's own state.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.transaction() as draft:
+        with scratch_scope(), warehouse.transaction() as draft:
             write(batch, draft)
             draft.notes["micro_batch"] = batch_id
 
