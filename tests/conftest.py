@@ -1,5 +1,13 @@
+"""Shared fixtures, and the running of tests side by side.
+
+A Spark job on a tiny table mostly waits. So every test that needs nothing but the session, the
+shared tables and folders of its own is started in a thread pool at once, and reports its outcome
+when pytest reaches it. Set TEST_THREADS=0 to run one test at a time, as for a debugger.
+"""
+
+import inspect
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -8,10 +16,18 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_tables
+from tests.support.failures import create_text_or_stop
 from tests.support.rows import write_tables
 from wardbook import build_session
+from wardbook.sources.files import StoragePath
 from wardbook.sources.schema import SPECS
 
+TEST_THREADS = int(os.environ.get("TEST_THREADS", "8"))
+OUTCOME = pytest.StashKey[Future]()
+
+# The tests run thousands of tiny plans, which gain nothing from the optimizing compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 settings.register_profile(
     "spark",
     max_examples=6,
@@ -29,12 +45,11 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
-            # The tests run thousands of tiny plans, which gain nothing from the slower compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -42,68 +57,58 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
-    """Change settings of the session for one test."""
-    previous = {}
+@pytest.fixture(scope="session")
+def folders(tmp_path_factory) -> dict[str, str]:
+    """Input folders that tests may read but not change."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "small": str(samples / "sf0.001"),
+        "medium": str(samples / "sf0.01"),
+        "large": str(samples / "sf0.1"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SPECS}),
+    }
 
-    def change(values: dict) -> None:
-        for name, value in values.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
 
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+@pytest.fixture
+def input_dir(tmp_path: Path) -> str:
+    return str(tmp_path / "input")
 
 
 @pytest.fixture
-def many_partitions(configure) -> None:
-    """Keep Spark from merging a small table's partitions, so that work really is divided."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def output_dir(tmp_path: Path) -> str:
+    return str(tmp_path / "output")
 
 
-@pytest.fixture(scope="module")
-def in_background() -> Iterator[Callable[..., Future]]:
-    """Start a call in another thread. Jobs on tiny tables mostly wait, so several fit at once."""
-    pool = ThreadPoolExecutor(6)
-    yield pool.submit
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoragePath, "create_text", create_text_or_stop)
+        yield
+
+
+@pytest.fixture(scope="session", autouse=True)
+def side_by_side(request, spark, folders, stoppable_commits, tmp_path_factory) -> Iterator[None]:
+    pool = ThreadPoolExecutor(TEST_THREADS or 1)
+    for test in request.session.items if TEST_THREADS else []:
+        own = tmp_path_factory.mktemp("test")
+        available = {
+            "spark": spark,
+            "folders": folders,
+            "input_dir": str(own / "input"),
+            "output_dir": str(own / "output"),
+            **(test.callspec.params if hasattr(test, "callspec") else {}),
+        }
+        needed = inspect.signature(test.obj).parameters.keys()
+        if "spark" in needed and needed <= available.keys():
+            arguments = {name: available[name] for name in needed}
+            test.stash[OUTCOME] = pool.submit(test.obj, **arguments)
+    yield
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
-
-
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SPECS})
-
-
-@pytest.fixture
-def input_dir(tmp_path: Path) -> Path:
-    return tmp_path / "input"
-
-
-@pytest.fixture
-def output_dir(tmp_path: Path) -> str:
-    return str(tmp_path / "output")
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

@@ -39,7 +39,15 @@ BIRTHS = [
 NAMES = ["Ann", "ann ", " Ann", "Zoë", "Zoë", "Юна", "O'Hara,\nJr", "", "😀" * 100, "n" * 101]
 GENDERS = ["Female", "Male", "Other", "MALE", "female ", "Other" + " " * 9]
 BAD_GENDERS = [" Male", "", "F", "not stated at all", "Male\t"]
-BAD_DAYS = ["2025-02-29", "2025-3-01", "2025-03-03\n", " 2025-03-03", "0000-01-01", "２０２５-03-03", ""]
+BAD_DAYS = [
+    "2025-02-29",
+    "2025-3-01",
+    "2025-03-03\n",
+    " 2025-03-03",
+    "0000-01-01",
+    "２０２５-03-03",
+    "",
+]
 BAD_TIMES = ["24:00", "9:00", "09:60", "09:00:60", "09:00\n", "09:00:00.5", "noon", ""]
 
 

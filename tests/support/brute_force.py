@@ -6,7 +6,13 @@ from datetime import date, timedelta
 from itertools import combinations
 
 QUARTER_HOURS = set(range(8 * 3600, 17 * 3600 + 1, 900))
-PATIENT_WIDTHS = {"first_name": 100, "last_name": 100, "gender": 10, "contact_number": 20, "email": 255}
+PATIENT_WIDTHS = {
+    "first_name": 100,
+    "last_name": 100,
+    "gender": 10,
+    "contact_number": 20,
+    "email": 255,
+}
 
 
 def folded(text: str) -> str:
@@ -14,8 +20,10 @@ def folded(text: str) -> str:
 
 
 def real_day(text: str) -> date | None:
+    if not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
     try:
-        return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.ASCII) else None
+        return date.fromisoformat(text)
     except ValueError:
         return None
 
@@ -63,7 +71,8 @@ def _is_sound_patient(line: dict) -> bool:
 def place_weekends(bookings: list[dict]) -> set[tuple]:
     dated = [row for row in bookings if row["appointment_date"]]
     weekend = {row["appointment_id"]: row for row in dated if row["appointment_date"].weekday() > 4}
-    taken = {claim for row in dated if row["appointment_id"] not in weekend for claim in claims_of(row)}
+    weekday = [row for row in dated if row["appointment_id"] not in weekend]
+    taken = {claim for row in weekday for claim in claims_of(row)}
     tries = {key: row["appointment_date"] + timedelta(2) for key, row in sorted(weekend.items())}
     placed = {}
     for number in range(1, 11):
@@ -77,7 +86,8 @@ def place_weekends(bookings: list[dict]) -> set[tuple]:
             asked_for |= wanted[key]
         tries = {key: day + timedelta(3 if day.weekday() == 4 else 1) for key, day in tries.items()}
     return {
-        (key, row["appointment_date"], *placed.get(key, (None, None))) for key, row in weekend.items()
+        (key, row["appointment_date"], *placed.get(key, (None, None)))
+        for key, row in weekend.items()
     }
 
 
@@ -100,4 +110,5 @@ def components(links: list[tuple[int, int]]) -> set[frozenset]:
         small, large = sorted((groups.setdefault(n, {n}) for n in (one, other)), key=len)
         large |= small
         groups.update(dict.fromkeys(small, large))
-    return {frozenset(group) for group in {id(g): g for g in groups.values()}.values() if len(group) > 1}
+    distinct = {id(group): group for group in groups.values()}
+    return {frozenset(group) for group in distinct.values() if len(group) > 1}

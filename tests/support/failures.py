@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,22 +10,30 @@ from wardbook.sources.files import StoragePath
 
 MESSAGE = "stopped on purpose"
 
+_create_text = StoragePath.create_text
+_fates: dict[str, Iterator[str]] = {}
+
+
+def create_text_or_stop(path: StoragePath, text: str) -> None:
+    """Stands in for `StoragePath.create_text`, with which every commit is made."""
+    doomed = [folder for folder in map(str, Path(path.location).parents) if folder in _fates]
+    fate = next(_fates[doomed[0]]) if doomed else "go on"
+    if fate != "stop before":
+        _create_text(path, text)
+    if fate != "go on":
+        raise RuntimeError(MESSAGE)
+
 
 @contextmanager
-def stopped_at_commit(number: int, committed: bool = False) -> Iterator[None]:
-    """Expect the block to fail at its nth commit: just before it, or just after if `committed`."""
-    create_text, commits = StoragePath.create_text, count(1)
-
-    def failing(path: StoragePath, text: str) -> None:
-        fatal = next(commits) == number
-        if committed or not fatal:
-            create_text(path, text)
-        if fatal:
-            raise RuntimeError(MESSAGE)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
-        patch.setattr(StoragePath, "create_text", failing)
-        yield
+def stopped_at_commit(output_dir: str, number: int, committed: bool = False) -> Iterator[None]:
+    """Expect the block to fail just before its nth commit to a folder, or just after it."""
+    last = "stop after" if committed else "stop before"
+    _fates[output_dir] = iter([*["go on"] * (number - 1), last])
+    try:
+        with pytest.raises(Exception, match=MESSAGE):
+            yield
+    finally:
+        del _fates[output_dir]
 
 
 def data_files(folder: str | Path) -> set[Path]:

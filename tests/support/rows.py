@@ -26,7 +26,7 @@ LABELS = (
     "Rescheduled",
     "Waitlisted",
 )
-SCHEDULED, CONFIRMED, CHECKED_IN, COMPLETED, CANCELED, NO_SHOW, RESCHEDULED, WAITLISTED = range(1, 9)
+SCHEDULED, CHECKED_IN, COMPLETED, CANCELED, NO_SHOW, WAITLISTED = 1, 3, 4, 5, 6, 8
 STATUSES = [{"status_id": key, "status_name": label} for key, label in enumerate(LABELS, 1)]
 
 
@@ -102,7 +102,8 @@ def patient_line(batch: int, line: int, email: str | None, born="1980-01-01", **
 
 def change(key: int, minute: int, after: dict, kind: str = "update") -> dict:
     moment = datetime(2025, 11, 1, 8, minute)
-    return {"change_id": key, "change_type": kind, "changed_at": moment, "received_at": moment} | after
+    times = {"changed_at": moment, "received_at": moment}
+    return {"change_id": key, "change_type": kind} | times | after
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
@@ -130,15 +131,16 @@ def tables_of(spark: SparkSession, **rows: list[dict]) -> ClinicTables:
     return ClinicTables(lambda name: frame(spark, name, complete[name]))
 
 
-def add_file(folder: Path, name: str, rows: Iterable[dict]) -> None:
-    """Let one more Parquet file arrive in a table's directory."""
+def add_file(folder: str | Path, name: str, rows: Iterable[dict]) -> None:
+    """Let one more Parquet file arrive, whole, in a table's directory."""
     directory = Path(folder) / f"{name}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     number = len(list(directory.iterdir()))
-    pq.write_table(arrow_table(name, rows), directory / f"part-{number:03d}.parquet")
+    pq.write_table(arrow_table(name, rows), directory / "_arriving")
+    (directory / "_arriving").rename(directory / f"part-{number:03d}.parquet")
 
 
-def write_tables(folder: Path, **rows: list[dict]) -> str:
+def write_tables(folder: str | Path, **rows: list[dict]) -> str:
     for name, table_rows in with_defaults(rows).items():
         add_file(folder, name, table_rows)
     return str(folder)

@@ -60,9 +60,10 @@ def test_a_deletion_takes_a_number_and_ends_a_version(spark):
     ]
 
 
-def test_merging_a_feed_into_its_own_result_changes_nothing(spark, awkward_dir, output_dir):
-    once = change_feed.merge_appointment_changes(spark, awkward_dir, output_dir=output_dir)
-    twice = change_feed.merge_appointment_changes(spark, [awkward_dir, output_dir], output_dir=output_dir)
+def test_merging_a_feed_into_its_own_result_changes_nothing(spark, folders, output_dir):
+    folder, merge = folders["awkward"], change_feed.merge_appointment_changes
+    once = merge(spark, folder, output_dir=output_dir)
+    twice = merge(spark, [folder, output_dir], output_dir=output_dir)
     assert bag(twice) == bag(once)
 
 
@@ -91,7 +92,7 @@ def test_refreshes_equal_a_recount_despite_a_stop_and_a_new_doctor(spark, input_
     write_tables(input_dir, **tables, appointment_changes=feed[:300])
     refresh()
     add_file(input_dir, "appointment_changes", feed[300:600])
-    with stopped_at_commit(1):
+    with stopped_at_commit(output_dir, 1):
         refresh()
     refresh()
     add_file(input_dir, "appointment_changes", feed[600:])

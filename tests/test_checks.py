@@ -26,7 +26,8 @@ def test_opening_and_closing_time_are_both_valid(spark):
     times = [at(7, 59, 59), at(8), at(17), at(17, 0, 1), None]
     bookings = frame(spark, "appointments", [booking(n, time=time) for n, time in enumerate(times)])
     assert listed(checks.after_hours_appointments(bookings), "appointment_id") == [0, 3]
-    assert listed(checks.after_hours_appointments(bookings, at(7), at(16)), "appointment_id") == [2, 3]
+    earlier_hours = checks.after_hours_appointments(bookings, opens=at(7), closes=at(16))
+    assert listed(earlier_hours, "appointment_id") == [2, 3]
 
 
 def test_a_null_date_clashes_for_a_patient_but_not_for_a_doctor(spark):
@@ -47,9 +48,10 @@ def test_the_day_of_birth_is_valid_for_a_booking_and_today_for_a_birth(spark):
 
 
 def test_a_case_without_a_code_counts_but_is_not_listed(spark):
+    inactive = [booking(1, status=CANCELED), booking(2, status=NO_SHOW)]
     tables = tables_of(
         spark,
-        appointments=[booking(1, status=CANCELED), booking(2, status=NO_SHOW), booking(3), booking(4)],
+        appointments=[*inactive, booking(3), booking(4)],
         cases=[case(1, 1), case(2, 1), case(3, 2, None), case(4, 3, None), case(5, None)],
     )
     assert bag(checks.inactive_diagnoses(tables)) == {(1, "Canceled", "A"): 2}
@@ -57,8 +59,8 @@ def test_a_case_without_a_code_counts_but_is_not_listed(spark):
     assert listed(checks.completed_without_diagnosis(tables), "appointment_id") == [4]
 
 
-def test_overlaps_equal_a_comparison_of_all_pairs(spark, awkward_dir):
-    rows = stored_rows(awkward_dir, "appointments")
+def test_overlaps_equal_a_comparison_of_all_pairs(spark, folders):
+    rows = stored_rows(folders["awkward"], "appointments")
     timed = [row for row in rows if None not in (row["appointment_date"], row["appointment_time"])]
     counts = {row["appointment_id"]: [0, 0] for row in timed}
     for one, other in permutations(timed, 2):
@@ -72,13 +74,14 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark, awkward_dir):
     }
 
 
-def test_validation_keeps_each_checks_findings_and_leaves_its_input(spark, awkward_dir, output_dir):
-    inputs = {path: path.read_bytes() for path in data_files(awkward_dir)}
-    counts = dict(listed(validate_clinic_data(spark, awkward_dir, output_dir=output_dir)))
+def test_validation_keeps_each_checks_findings_and_leaves_its_input(spark, folders, output_dir):
+    folder = folders["awkward"]
+    inputs = {path: path.read_bytes() for path in data_files(folder)}
+    counts = dict(listed(validate_clinic_data(spark, folder, output_dir=output_dir)))
     written = Warehouse(spark, output_dir)
     assert len(counts) == 9
     for name, count in counts.items():
         findings = written.read(name).toArrow()
         assert findings.num_rows == count > 0
-        assert_matches_definition(findings, name, awkward_dir, in_order=False)
-    assert {path: path.read_bytes() for path in data_files(awkward_dir)} == inputs
+        assert_matches_definition(findings, name, folder, in_order=False)
+    assert {path: path.read_bytes() for path in data_files(folder)} == inputs

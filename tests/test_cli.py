@@ -10,15 +10,15 @@ from wardbook.catalog import JOBS
 from wardbook.streaming.runner import Pace
 
 
-def test_a_report_is_saved_for_the_period_asked_for(spark, small_dir, output_dir):
+def test_a_report_is_saved_for_the_period_asked_for(spark, folders, output_dir):
     options = ["--today", "2024-09-15", "--start", "2024-11-01", "--save", output_dir]
-    cli.main(["monthly_volume_by_clinic", small_dir, *options])
+    cli.main(["monthly_volume_by_clinic", folders["small"], *options])
     months = set(listed(spark.read.parquet(output_dir), "month_start"))
     assert months == {None, date(2024, 11, 1), date(2024, 12, 1)}
 
 
-def test_a_result_is_printed_by_default(spark, small_dir, capsys):
-    cli.main(["preview_table", small_dir, "--table", "statuses", "--rows", "1"])
+def test_a_result_is_printed_by_default(spark, folders, capsys):
+    cli.main(["preview_table", folders["small"], "--table", "statuses", "--rows", "1"])
     printed = capsys.readouterr().out
     assert "Scheduled" in printed and "Confirmed" not in printed
 
@@ -29,19 +29,27 @@ def test_a_result_is_printed_by_default(spark, small_dir, capsys):
         (
             "stream_outcomes_by_clinic",
             "--output-dir out --files-per-batch 3 --today 2024-02-29",
-            {"output_dir": "out", "pace": Pace(3), "period": ReportingPeriod.year_of(date(2024, 2, 29))},
+            {
+                "output_dir": "out",
+                "pace": Pace(files_per_batch=3),
+                "period": ReportingPeriod.year_of(date(2024, 2, 29)),
+            },
         ),
         (
             "rebuild_conflict_free_schedule",
             "--no-allow-other-doctor",
             {"output_dir": None, "allow_other_doctor": False},
         ),
-        ("forecast_daily_volume", "--first-day 2025-01-06", {"first_day": date(2025, 1, 6), "days": 28}),
+        (
+            "forecast_daily_volume",
+            "--first-day 2025-01-06",
+            {"first_day": date(2025, 1, 6), "days": 28},
+        ),
     ],
 )
 def test_options_reach_the_job_as_typed_arguments(spark, monkeypatch, name, options, expected):
     job = update_wrapper(Mock(), JOBS[name])
-    monkeypatch.setitem(JOBS, name, job)
+    monkeypatch.setattr(cli, "JOBS", {name: job})
     cli.main([name, "raw", "cleaned", *options.split()])
     job.assert_called_once_with(spark, ["raw", "cleaned"], **expected)
 

@@ -17,7 +17,10 @@ def person(key, first, last, born=BORN, phone=None, email=None):
 
 
 def test_a_chain_of_alternating_links_is_one_group(spark):
-    chain = [person(500 - n, "Ann", f"L{n // 2}", email=f"e{(n + 1) // 2}@x.example") for n in range(400)]
+    chain = [
+        person(500 - n, "Ann", f"Name {n // 2}", email=f"mail{(n + 1) // 2}@home.example")
+        for n in range(400)
+    ]
     groups = duplicates.duplicate_patient_groups(frame(spark, "patients", chain))
     assert bag(groups, "master_patient_id", "group_size") == {(101, 400): 400}
 
@@ -58,7 +61,7 @@ def test_slips_and_changes_match_but_relatives_do_not(spark):
         person(26, None, None, None),
     ]
     pairs = duplicates.match_similar_patients(frame(spark, "patients", people))
-    scores = {(a, b): score for a, b, score in listed(pairs, "patient_id_a", "patient_id_b", "score")}
+    scores = {(a, b): score for a, b, score in listed(pairs.drop("matched_on"))}
     assert set(scores) == {(1, 2), (3, 4), (5, 6), (7, 8), (9, 10)}
     assert 1 == scores[1, 2] > scores[3, 4] > scores[5, 6]
     assert min(scores.values()) > 0.5
@@ -70,13 +73,14 @@ def test_many_copies_give_one_pair_each(spark):
     assert sorted(listed(pairs, "patient_id_a", "patient_id_b")) == [(0, n) for n in range(1, 200)]
 
 
-def test_matching_finds_the_exact_duplicates_and_more(spark, medium_dir):
-    scored = deduplication.match_similar_patients(spark, medium_dir)
+def test_matching_finds_the_exact_duplicates_and_more(spark, folders):
+    folder = folders["medium"]
+    scored = deduplication.match_similar_patients(spark, folder)
     pairs = listed(scored, "patient_id_a", "patient_id_b")
     matched = {key: group for group in brute_force.components(pairs) for key in group}
     exact = [
         (row["patient_id"], row["master_patient_id"])
-        for row in defined_rows("duplicate_patient_groups", medium_dir)
+        for row in defined_rows("duplicate_patient_groups", folder)
         if row["patient_id"] != row["master_patient_id"]
     ]
     recall = sum(master in matched.get(key, ()) for key, master in exact) / len(exact)

@@ -10,20 +10,19 @@ from wardbook import DEFAULT_PERIOD, Warehouse, open_tables
 from wardbook.operators import estimates
 from wardbook.plans import dashboards
 
+on_sample_and_awkward_tables = pytest.mark.parametrize("tables", ["large", "awkward"])
 
-@pytest.fixture(scope="module", params=["large_dir", "awkward_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
 
-
-@pytest.fixture(scope="module")
-def active(folder):
+def active_bookings(folder):
     rows = defined_rows("clinic_bookings", folder)
     return [row for row in rows if row["is_active"] and row["appointment_date"]]
 
 
-def test_monthly_patients_are_close_to_the_exact_counts(spark, folder):
-    estimated = {row[:2]: row[2] for row in listed(dashboards.approx_monthly_unique_patients(spark, folder))}
+@on_sample_and_awkward_tables
+def test_monthly_patients_are_close_to_the_exact_counts(spark, folders, tables):
+    folder = folders[tables]
+    rows = listed(dashboards.approx_monthly_unique_patients(spark, folder))
+    estimated = {(name, month): estimate for name, month, estimate in rows}
     exact = {
         (row["clinic_name"], row["month_start"]): row["unique_patients"]
         for row in defined_rows("monthly_unique_patients", folder)
@@ -34,16 +33,18 @@ def test_monthly_patients_are_close_to_the_exact_counts(spark, folder):
     assert sum(error <= max(0.05 * count, 2) for error, count in errors) >= 0.95 * len(errors)
 
 
-def test_entering_bookings_twice_changes_no_monthly_estimate(spark, medium_dir):
-    tables = open_tables(spark, medium_dir)
-    doubled = tables.replace(appointments=tables.appointments.union(tables.appointments).repartition(3))
+def test_entering_bookings_twice_changes_no_monthly_estimate(spark, folders):
+    tables = open_tables(spark, folders["medium"])
+    bookings = tables.appointments
+    doubled = tables.replace(appointments=bookings.union(bookings).repartition(3))
     once, twice = (estimates.monthly_unique_patients(t, DEFAULT_PERIOD) for t in (tables, doubled))
     assert bag(once) == bag(twice)
 
 
-def test_the_rollup_is_close_and_reads_only_the_sketches(spark, folder, active, output_dir):
-    patients = defaultdict(list)
-    for row in active:
+@on_sample_and_awkward_tables
+def test_the_rollup_is_close_and_reads_only_the_sketches(spark, folders, tables, output_dir):
+    folder, patients = folders[tables], defaultdict(list)
+    for row in active_bookings(folder):
         if row["appointment_date"] <= DEFAULT_PERIOD.yesterday:
             for name in (row["clinic_name"], None):
                 for year in (row["appointment_date"].year, None):
@@ -59,10 +60,12 @@ def test_the_rollup_is_close_and_reads_only_the_sketches(spark, folder, active,
     assert max(map(len, listed(sketches, "patient_sketch"))) < 17_000
 
 
-def test_age_percentiles_are_within_one_percent_in_rank(spark, folder, active):
+@on_sample_and_awkward_tables
+def test_age_percentiles_are_within_one_percent_in_rank(spark, folders, tables):
+    folder = folders[tables]
     births = {row["patient_id"]: row["date_of_birth"] for row in stored_rows(folder, "patients")}
     ages = defaultdict(list)
-    for row in active:
+    for row in active_bookings(folder):
         day, born = row["appointment_date"], births.get(row["patient_id"])
         if day.year == 2025 and born and born <= day:
             ages[row["clinic_name"]].append((day - born).days)
@@ -76,9 +79,12 @@ def test_age_percentiles_are_within_one_percent_in_rank(spark, folder, active):
             assert 100 * sum(other <= age for other in ages[name]) >= (percent - 1) * count
 
 
-def test_frequent_diagnoses_are_all_found_with_their_shares(spark, folder):
-    estimated = dict(listed(dashboards.approx_frequent_diagnoses(spark, folder)))
-    counts = {r["diagnosis_code"]: r["diagnosis_count"] for r in defined_rows("diagnosis_share", folder)}
-    shares = {code: 100 * count / sum(counts.values()) for code, count in counts.items()}
+@on_sample_and_awkward_tables
+def test_frequent_diagnoses_are_all_found_with_their_shares(spark, folders, tables):
+    estimated = dict(listed(dashboards.approx_frequent_diagnoses(spark, folders[tables])))
+    exact = defined_rows("diagnosis_share", folders[tables])
+    total = sum(row["diagnosis_count"] for row in exact)
+    shares = {row["diagnosis_code"]: 100 * row["diagnosis_count"] / total for row in exact}
     assert {code for code, share in shares.items() if share >= 1} <= estimated.keys()
-    assert all(shares[code] >= 0.5 and abs(pct - shares[code]) <= 0.25 for code, pct in estimated.items())
+    for code, estimate in estimated.items():
+        assert shares[code] >= 0.5 and abs(estimate - shares[code]) <= 0.25

@@ -23,6 +23,7 @@ from tests.support.rows import (
     stored_rows,
     write_tables,
 )
+from tests.support.sessions import MANY_PARTITIONS, configured
 from wardbook import Warehouse
 from wardbook.plans import integrity, loading
 
@@ -64,18 +65,19 @@ def test_rows_are_respelt_or_quarantined_and_rejections_cascade(spark, input_dir
         assert bag(read(f"{name}_quarantine"), "reason") == {"rejected_reference": 2}
 
 
-def test_a_stopped_load_resumes_and_a_finished_one_does_nothing(spark, awkward_dir, output_dir):
-    with stopped_at_commit(3):
-        loading.load_clinic_database(spark, awkward_dir, output_dir=output_dir)
+def test_a_stopped_load_resumes_and_a_finished_one_does_nothing(spark, folders, output_dir):
+    folder = folders["awkward"]
+    with stopped_at_commit(output_dir, 3):
+        loading.load_clinic_database(spark, folder, output_dir=output_dir)
     stopped = Warehouse(spark, output_dir)
     assert "staff" in stopped.tables and "appointments" not in stopped.tables
 
-    loading.load_clinic_database(spark, awkward_dir, output_dir=output_dir)
+    loading.load_clinic_database(spark, folder, output_dir=output_dir)
     assert Warehouse(spark, output_dir).tables["staff"] == stopped.tables["staff"]
     files = data_files(output_dir)
-    summary = loading.load_clinic_database(spark, awkward_dir, output_dir=output_dir)
+    summary = loading.load_clinic_database(spark, folder, output_dir=output_dir)
     assert data_files(output_dir) == files
-    assert_matches_definition(summary.toArrow(), "load_clinic_database", awkward_dir)
+    assert_matches_definition(summary.toArrow(), "load_clinic_database", folder)
 
 
 def test_a_repeated_primary_key_is_found(spark, input_dir):
@@ -84,9 +86,10 @@ def test_a_repeated_primary_key_is_found(spark, input_dir):
     assert listed(integrity.check_unique(spark, folder)) == expected
 
 
-def test_any_table_can_be_previewed_whole(spark, small_dir):
-    preview = loading.preview_table(spark, small_dir, table="cases", rows=None)
-    stored = sorted(row["case_id"] for row in stored_rows(small_dir, "cases"))
+def test_any_table_can_be_previewed_whole(spark, folders):
+    folder = folders["small"]
+    preview = loading.preview_table(spark, folder, table="cases", rows=None)
+    stored = sorted(row["case_id"] for row in stored_rows(folder, "cases"))
     assert listed(preview, "case_id") == stored
 
 
@@ -102,7 +105,7 @@ def test_booking_batches_are_appended_once_and_keep_their_ids(spark, input_dir,
     good = [booking_line(5, 2), booking_line(5, 1, time="10:30:15"), booking_line(5, 2)]
     bad = [booking_line(2, 1), booking_line(2, 2, time="9:00"), booking_line(3, 1, patient=2)]
     write_tables(input_dir, appointments=[booking(70, None)], appointment_batches=good + bad)
-    with stopped_at_commit(1):
+    with stopped_at_commit(output_dir, 1):
         load()
     assert load() == load() == [(71, 5, 1), (72, 5, 2)]
     still_bad = [(2, 1, "09:00", "other_line_in_batch"), (2, 2, "9:00", "bad_time")]
@@ -126,17 +129,19 @@ def test_the_first_booking_gets_id_10000(spark, input_dir):
     assert listed(loading.load_appointment_batches(spark, folder), "appointment_id") == [10000]
 
 
-@pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
-def test_patient_batches_are_decided_in_order(request, spark, folder):
-    assert_registers_like_one_batch_at_a_time(spark, request.getfixturevalue(folder))
+@pytest.mark.parametrize("tables", ["large", "awkward"])
+def test_patient_batches_are_decided_in_order(spark, folders, tables):
+    assert_registers_like_one_batch_at_a_time(spark, folders[tables])
 
 
-def test_chains_of_patient_batches_are_decided_across_tasks(spark, input_dir, many_partitions):
+def test_chains_of_patient_batches_are_decided_across_tasks(spark, input_dir):
+    spark = configured(spark, MANY_PARTITIONS)
     dice = Random(5)
     wanted = {batch: [f"chain{batch}", f"chain{batch + 1}"] for batch in range(300)}
     wanted |= {batch: ["popular", f"own{batch}"] for batch in range(300, 600)}
     wanted |= {600: [f"pool{number}" for number in range(700)]}
-    wanted |= {batch: [f"pool{n}" for n in dice.sample(range(1400), 2)] for batch in range(601, 1100)}
+    for batch in range(601, 1100):
+        wanted[batch] = [f"pool{number}" for number in dice.sample(range(1400), 2)]
     lines = [
         patient_line(batch, number, f"{name}@home.example")
         for batch, names in wanted.items()

@@ -30,16 +30,16 @@ from wardbook.models.suggestions import suggest_diagnoses
 from wardbook.plans import predictions
 
 CUTOFF, FIRST_DAY = date(2025, 7, 1), date(2025, 9, 1)
-SIZES = ["medium_dir", "large_dir"]
+SIZES = ["medium", "large"]
 
 
 def from_cutoff(bookings):
     return [row for row in bookings if (row["appointment_date"] or date.min) >= CUTOFF]
 
 
-@pytest.mark.parametrize("folder", SIZES)
-def test_no_show_probabilities_rank_later_outcomes_and_match_their_rate(request, spark, folder):
-    folder = request.getfixturevalue(folder)
+@pytest.mark.parametrize("tables", SIZES)
+def test_no_show_probabilities_rank_later_outcomes_and_match_their_rate(spark, folders, tables):
+    folder = folders[tables]
     probabilities = dict(listed(predictions.predict_no_shows(spark, folder)))
     judged = pd.DataFrame(
         [
@@ -56,12 +56,13 @@ def test_no_show_probabilities_rank_later_outcomes_and_match_their_rate(request,
     assert judged.probability.mean() == pytest.approx(judged.missed.mean(), abs=0.03)
 
 
-def test_every_later_booking_is_scored_without_its_status_being_read(spark, awkward_dir):
-    tables = open_tables(spark, awkward_dir)
+def test_every_later_booking_is_scored_without_its_status_being_read(spark, folders):
+    folder = folders["awkward"]
+    tables = open_tables(spark, folder)
     status = F.when(F.col("appointment_date") >= CUTOFF, NO_SHOW).otherwise(F.col("status_id"))
     altered = tables.replace(appointments=tables.appointments.withColumn("status_id", status))
     scored = listed(predict_no_shows(tables, CUTOFF))
-    later = from_cutoff(stored_rows(awkward_dir, "appointments"))
+    later = from_cutoff(stored_rows(folder, "appointments"))
     assert sorted(key for key, _ in scored) == sorted(row["appointment_id"] for row in later)
     assert all(0 < probability < 1 for _, probability in scored)
     assert dict(listed(predict_no_shows(altered, CUTOFF))) == pytest.approx(dict(scored))
@@ -72,16 +73,18 @@ def test_without_any_no_show_to_learn_from_all_get_the_same_low_probability(spar
     assert listed(predict_no_shows(tables, CUTOFF)) == [(8, 0.1)]
 
 
-@pytest.mark.parametrize("folder", SIZES)
-def test_the_forecast_beats_repeating_the_last_week(request, spark, folder):
-    folder = request.getfixturevalue(folder)
-    days = defined_rows("daily_volume_by_clinic", folder)
-    actual = Counter({(r["clinic_name"], r["appointment_date"]): r["total_appointments"] for r in days})
+@pytest.mark.parametrize("tables", SIZES)
+def test_the_forecast_beats_repeating_the_last_week(spark, folders, tables):
+    folder = folders[tables]
+    actual = Counter()
+    for row in defined_rows("daily_volume_by_clinic", folder):
+        actual[row["clinic_name"], row["appointment_date"]] = row["total_appointments"]
+    last_week = {day.weekday(): day for day in (FIRST_DAY - timedelta(n) for n in range(1, 8))}
     forecast = listed(predictions.forecast_daily_volume(spark, folder))
     assert len(forecast) == 28 * len({row["clinic_name"] for row in stored_rows(folder, "clinics")})
     predicted, happened, repeated = np.array(
         [
-            (value, actual[name, day], actual[name, FIRST_DAY + timedelta((day - FIRST_DAY).days % 7 - 7)])
+            (value, actual[name, day], actual[name, last_week[day.weekday()]])
             for name, day, value in forecast
         ]
     ).T
@@ -97,25 +100,28 @@ def test_a_steady_week_is_forecast_as_it_is_whatever_comes_later(spark):
         staff=[doctor(1, 1), doctor(2, 2)],
         appointments=[*map(booking, range(6), mondays), booking(6, FIRST_DAY, doctor=2)],
     )
-    forecast = forecast_daily_volume(tables, FIRST_DAY, days=8).orderBy("clinic_name", "forecast_date")
-    assert listed(forecast, "predicted_appointments") == pytest.approx([0] * 8 + [2, *[0] * 6, 2])
+    forecast = sorted(listed(forecast_daily_volume(tables, FIRST_DAY, days=8)))
+    assert [value for _, _, value in forecast] == pytest.approx([0] * 8 + [2, *[0] * 6, 2])
 
 
-@pytest.mark.parametrize("folder", SIZES)
-def test_suggestions_beat_always_naming_the_commonest_code(request, spark, folder):
-    folder = request.getfixturevalue(folder)
+@pytest.mark.parametrize("tables", SIZES)
+def test_suggestions_beat_always_naming_the_commonest_code(spark, folders, tables):
+    folder = folders[tables]
     catalogue = {row["diagnosis_code"] for row in stored_rows(folder, "diagnosis_types")}
     codes = defaultdict(list)
     for row in stored_rows(folder, "cases"):
-        codes[row["appointment_id"]] += {(row["diagnosis_code"] or "").rstrip(" ").upper()} & catalogue
-    completed = [r for r in defined_rows("labelled_bookings", folder) if r["status_name"] == "Completed"]
+        standard = (row["diagnosis_code"] or "").rstrip(" ").upper()
+        codes[row["appointment_id"]] += {standard} & catalogue
+    bookings = defined_rows("labelled_bookings", folder)
+    completed = [row for row in bookings if row["status_name"] == "Completed"]
     missing = {row["appointment_id"] for row in completed} - codes.keys()
     later = {row["appointment_id"] for row in from_cutoff(completed)}
     earlier = [r["appointment_id"] for r in completed if (r["appointment_date"] or CUTOFF) < CUTOFF]
     [(commonest, _)] = Counter(name for key in earlier for name in codes[key]).most_common(1)
 
     suggested = listed(predictions.suggest_missing_diagnoses(spark, folder))
-    assert sorted(row[:2] for row in suggested) == [(key, key in missing) for key in sorted(missing | later)]
+    expected = [(key, key in missing) for key in sorted(missing | later)]
+    assert sorted(row[:2] for row in suggested) == expected
     assert {name for _, _, name in suggested} <= catalogue
     hits = sum(name in codes[key] for key, _, name in suggested)
     assert hits >= 1.8 * sum(commonest in codes[key] for key in later)
@@ -142,9 +148,9 @@ def test_suggestions_follow_the_patient_then_the_specialization_then_everyone(sp
     assert bag(suggest_diagnoses(tables, date(2020, 1, 1)), "suggested_code") == {None: 5}
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "large_dir"])
-def test_segments_are_tight_and_patients_lie_nearest_their_own(request, spark, folder):
-    rows = np.array(listed(predictions.patient_segments(spark, request.getfixturevalue(folder))))
+@pytest.mark.parametrize("tables", ["small", "large"])
+def test_segments_are_tight_and_patients_lie_nearest_their_own(spark, folders, tables):
+    rows = np.array(listed(predictions.patient_segments(spark, folders[tables])))
     points, segments = np.column_stack([rows[:, 1], np.log1p(rows[:, 2:4])]), rows[:, 4]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segments) == set(range(5))
@@ -154,15 +160,16 @@ def test_segments_are_tight_and_patients_lie_nearest_their_own(request, spark, f
     assert ((points - means[segments]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
-def test_segmented_patients_come_with_their_exact_measures(spark, awkward_dir):
+def test_segmented_patients_come_with_their_exact_measures(spark, folders):
+    folder = folders["awkward"]
     bookings = Counter(
         row["patient_id"]
-        for row in defined_rows("labelled_bookings", awkward_dir)
+        for row in defined_rows("labelled_bookings", folder)
         if row["is_active"] and (row["appointment_date"] or date.min).year == 2025
     )
-    conditions = Counter(row["patient_id"] for row in defined_rows("patient_codes", awkward_dir))
-    births = {row["patient_id"]: row["date_of_birth"] for row in stored_rows(awkward_dir, "patients")}
-    assert sorted(listed(predictions.patient_segments(spark, awkward_dir).drop("segment"))) == [
+    conditions = Counter(row["patient_id"] for row in defined_rows("patient_codes", folder))
+    births = {row["patient_id"]: row["date_of_birth"] for row in stored_rows(folder, "patients")}
+    assert sorted(listed(predictions.patient_segments(spark, folder).drop("segment"))) == [
         (key, 2025 - born.year, bookings[key], conditions[key])
         for key, born in sorted(births.items())
         if born and born.year <= 2025 and bookings[key]

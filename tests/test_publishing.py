@@ -7,41 +7,45 @@ import pyarrow.parquet as pq
 from tests.support.comparison import assert_matches_definition
 from tests.support.failures import data_files, stopped_at_commit
 from tests.support.rows import listed
+from tests.support.sessions import MANY_PARTITIONS, configured
 from wardbook import ReportingPeriod, Warehouse
 from wardbook.plans.publishing import publish_reports, run_end_to_end
 
 REPAIRED = ("inactive_diagnoses", "appointments_before_birth", "weekend_appointments")
 
 
-def test_reports_are_written_in_order_and_replaced_together(spark, awkward_dir, output_dir, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
-    counts = dict(listed(publish_reports(spark, awkward_dir, output_dir=output_dir)))
+def test_reports_are_written_in_order_and_replaced_together(spark, folders, output_dir):
+    folder = folders["awkward"]
+    spark = configured(spark, MANY_PARTITIONS)
+    counts = dict(listed(publish_reports(spark, folder, output_dir=output_dir)))
     published = Warehouse(spark, output_dir)
     for name, count in counts.items():
         files = sorted(data_files(Path(output_dir, name)))
         report = pa.concat_tables(pq.read_table(file) for file in files)
         assert report.num_rows == count
-        assert_matches_definition(report, name, awkward_dir)
+        assert_matches_definition(report, name, folder)
 
     long_ago = ReportingPeriod.year_of(date(1960, 6, 1))
-    with stopped_at_commit(1):
-        publish_reports(spark, awkward_dir, output_dir=output_dir, period=long_ago)
+    with stopped_at_commit(output_dir, 1):
+        publish_reports(spark, folder, output_dir=output_dir, period=long_ago)
     assert Warehouse(spark, output_dir).tables == published.tables
-    counts = dict(listed(publish_reports(spark, awkward_dir, output_dir=output_dir, period=long_ago)))
-    assert counts["diagnosis_share"] == Warehouse(spark, output_dir).read("diagnosis_share").count() == 0
+    counts = dict(listed(publish_reports(spark, folder, output_dir=output_dir, period=long_ago)))
+    replaced = Warehouse(spark, output_dir).read("diagnosis_share")
+    assert counts["diagnosis_share"] == replaced.count() == 0
 
 
-def test_a_stopped_run_resumes_at_its_first_unfinished_step(spark, awkward_dir, output_dir):
+def test_a_stopped_run_resumes_at_its_first_unfinished_step(spark, folders, output_dir):
+    folder = folders["awkward"]
     def stage(name):
         return Warehouse(spark, f"{output_dir}/{name}")
 
-    with stopped_at_commit(8):
-        run_end_to_end(spark, awkward_dir, output_dir=output_dir)
+    with stopped_at_commit(output_dir, 8):
+        run_end_to_end(spark, folder, output_dir=output_dir)
     assert set(stage("checks").tables) == {"before_cleaning"} and not stage("reports").tables
     loaded, first_repair = data_files(stage("loaded").root), stage("cleaned").tables["cases"]
 
-    mix = run_end_to_end(spark, awkward_dir, output_dir=output_dir)
-    assert_matches_definition(mix.toArrow(), "run_end_to_end", awkward_dir)
+    mix = run_end_to_end(spark, folder, output_dir=output_dir)
+    assert_matches_definition(mix.toArrow(), "run_end_to_end", folder)
     assert data_files(stage("loaded").root) == loaded
     assert stage("cleaned").tables["cases"] == first_repair
     assert listed(stage("cleaned").read("repair_audit"), "step_no") == [1, 2, 3, 4]

@@ -33,7 +33,11 @@ from wardbook.plans import auditing, cleaning
 from wardbook.plans.steps import Run
 
 BORN = date(2025, 7, 7)
-UNBORN = [booking(3, date(2025, 2, 26)), booking(1, date(2025, 4, 17)), booking(2, date(2025, 6, 20))]
+UNBORN = [
+    booking(3, date(2025, 2, 26)),
+    booking(1, date(2025, 4, 17)),
+    booking(2, date(2025, 6, 20)),
+]
 
 days = st.none() | st.dates(SATURDAY - timedelta(3), SATURDAY + timedelta(9))
 people = st.none() | st.integers(1, 3)
@@ -109,28 +113,31 @@ def test_a_conflict_through_doctor_or_patient_is_listed_once(spark):
 
 @given(schedules, days, days)
 def test_date_repairs_keep_every_booking_and_leave_nothing_to_repair(spark, stored, born, born_too):
-    tables = tables_of(spark, patients=[patient(1, born), patient(2, born_too)], appointments=stored)
+    patients = [patient(1, born), patient(2, born_too)]
+    tables = tables_of(spark, patients=patients, appointments=stored)
     fixed = repairs.fix_prebirth_dates(tables.appointments, tables.patients)
     repaired = frame(spark, "appointments", dicts(repairs.shift_weekend_appointments(fixed)))
-    assert bag(repaired.drop("appointment_date")) == bag(tables.appointments.drop("appointment_date"))
+    untouched = repaired.drop("appointment_date").columns
+    assert bag(repaired, *untouched) == bag(tables.appointments, *untouched)
     assert checks.weekend_appointments(repaired).isEmpty()
     assert checks.appointments_before_birth(repaired, tables.patients).isEmpty()
 
 
-def test_stopped_cleaning_resumes_and_cleaning_again_changes_nothing(spark, awkward_dir, output_dir):
-    with stopped_at_commit(3):
-        cleaning.clean_clinic_data(spark, awkward_dir, output_dir=output_dir)
+def test_stopped_cleaning_resumes_and_cleaning_again_changes_nothing(spark, folders, output_dir):
+    folder = folders["awkward"]
+    with stopped_at_commit(output_dir, 3):
+        cleaning.clean_clinic_data(spark, folder, output_dir=output_dir)
     stopped = Warehouse(spark, output_dir)
     assert listed(stopped.read("repair_audit"), "step_no") == [1, 2]
     halfway = stopped.read("appointments").drop("month_start")
-    assert_matches_definition(halfway.toArrow(), "reschedule_time", awkward_dir)
+    assert_matches_definition(halfway.toArrow(), "reschedule_time", folder)
 
-    cleaned = cleaning.clean_clinic_data(spark, awkward_dir, output_dir=output_dir)
+    cleaned = cleaning.clean_clinic_data(spark, folder, output_dir=output_dir)
     resumed = Warehouse(spark, output_dir)
-    assert_matches_definition(cleaned.toArrow(), "clean_clinic_data", awkward_dir)
+    assert_matches_definition(cleaned.toArrow(), "clean_clinic_data", folder)
     assert listed(resumed.read("repair_audit"), "step_no") == [1, 2, 3, 4]
     assert resumed.tables["cases"] == stopped.tables["cases"]
-    assert bag(cleaning.clean_clinic_data(spark, [awkward_dir, output_dir])) == bag(cleaned)
+    assert bag(cleaning.clean_clinic_data(spark, [folder, output_dir])) == bag(cleaned)
 
 
 def test_a_refused_step_changes_nothing_and_later_steps_still_run(spark, input_dir, output_dir):
@@ -163,7 +170,7 @@ def test_an_accepted_step_can_clear_the_way_for_a_later_one(spark, input_dir):
         reschedule_requests=[request(1, at(10), patient=2), request(2, at(9))],
     )
     audit = cleaning.audited_repair(spark, input_dir)
-    assert listed(audit, "rows_affected", "accepted") == [(0, True), (2, True), (0, True), (1, True)]
+    assert listed(audit, "rows_affected") == [0, 2, 0, 1] and all(listed(audit, "accepted"))
 
 
 def test_a_repair_that_fails_its_verification_is_not_committed(spark, output_dir):

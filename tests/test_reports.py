@@ -49,7 +49,8 @@ def network(spark):
 
 
 def test_completed_counts_cover_all_time_and_keep_namesakes_apart(network):
-    assert listed(volume.completed_by_clinic(network)) == [(3, "Empty", 0), (1, "North", 2), (2, "North", 0)]
+    completed = volume.completed_by_clinic(network)
+    assert listed(completed) == [(3, "Empty", 0), (1, "North", 2), (2, "North", 0)]
 
 
 def test_monthly_volume_shows_idle_doctors_and_months_without_active_bookings(network):
@@ -66,7 +67,8 @@ def test_outcomes_include_today_and_count_other_labels_only_in_the_total(network
 
 
 def test_patient_counts_stop_at_yesterday_and_merge_namesakes(network):
-    assert listed(volume.patient_volume_by_clinic(network, PERIOD)) == [("North", 2, 1), ("Empty", 0, 0)]
+    volumes = volume.patient_volume_by_clinic(network, PERIOD)
+    assert listed(volumes) == [("North", 2, 1), ("Empty", 0, 0)]
     assert listed(volume.monthly_unique_patients(network, PERIOD)) == [("North", MARCH, 1)]
 
 
@@ -133,7 +135,8 @@ def test_shares_count_case_rows_of_catalogued_codes(spark):
         appointments=[booking(1)],
         cases=[case(key, 1, name) for key, name in enumerate(codes)],
     )
-    assert listed(diagnoses.diagnosis_share(diagnoses.period_diagnoses(tables, PERIOD), tables)) == [
+    shares = diagnoses.diagnosis_share(diagnoses.period_diagnoses(tables, PERIOD), tables)
+    assert listed(shares) == [
         ("A", "A condition", 63, Decimal("98.438")),
         ("B", None, 1, Decimal("1.563")),
     ]
@@ -153,4 +156,5 @@ def test_conditions_are_distinct_codes_listed_in_code_order(spark):
     spelt_out = diagnoses.multi_condition_patients(made, tables)
     assert listed(spelt_out, "patient_id", "diagnoses_list") == [(2, "A - zeta; A 1 - ")]
     with_age = diagnoses.multi_condition_patients_with_age(made, tables, PERIOD)
-    assert listed(with_age, "patient_id", "patient_age", "diagnoses_count") == [(2, 24, 2), (3, 24, 2)]
+    assert listed(with_age, "patient_id", "diagnoses_count") == [(2, 2), (3, 2)]
+    assert listed(with_age, "patient_age") == [24, 24]

@@ -1,52 +1,36 @@
 """The plans have the shapes that let them run on large and lopsided tables."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.brute_force import QUARTER_HOURS
+from tests.support.failures import data_files
 from tests.support.rows import MONDAY, STATUSES, at, frame, listed
-from wardbook import ClinicTables
+from tests.support.sessions import CLUSTER_SCALE, configured
+from wardbook import ClinicTables, Warehouse, session
 from wardbook.catalog import JOBS
 from wardbook.operators import checks, repairs, scheduling
 from wardbook.operators.numbering import number_rows
 from wardbook.operators.relational import join_summary
 from wardbook.sources.scratch import materialize
+from wardbook.sources.tables import stream_table
+from wardbook.streaming.runner import CATCH_UP, run_stream
 
 ROWS = 60_000
 REPORT_MODULES = ("integrity", "validation", "volume_reports", "diagnosis_reports", "dashboards")
 REPORTS = [name for name, job in JOBS.items() if job.__module__.endswith(REPORT_MODULES)]
 
 
-def plan_of(rows, mode="simple"):
-    with redirect_stdout(StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
-@pytest.fixture
-def cluster_scale(configure):
-    """Shrink Spark's size limits until it treats the test tables as it would very large ones."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "24",
-            "spark.sql.autoBroadcastJoinThreshold": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        }
-    )
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture(scope="module")
 def lopsided(spark):
     """A third of the bookings are copies of one, and a third of the cases belong to one booking."""
+    spark = configured(spark, CLUSTER_SCALE)
 
     def hot(value, spread):
         return F.when(F.col("id") % 3 == 0, value).otherwise(spread)
@@ -61,7 +45,9 @@ def lopsided(spark):
         hot(5, F.col("id") % 8 + 1).alias("status_id"),
     )
     cases = rows.select(
-        key.alias("case_id"), F.lit("A").alias("diagnosis_code"), hot(0, key).alias("appointment_id")
+        key.alias("case_id"),
+        F.lit("A").alias("diagnosis_code"),
+        hot(0, key).alias("appointment_id"),
     )
     requests = appointments.sample(0.1, seed=1).select(
         F.col("appointment_id").alias("request_id"),
@@ -77,36 +63,32 @@ def lopsided(spark):
     )
 
 
-@pytest.fixture(scope="module")
-def reports(spark, small_dir, in_background):
-    return {name: in_background(JOBS[name], spark, small_dir) for name in REPORTS}
-
-
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_leaves_the_jvm(reports, name):
-    plan = plan_of(reports[name].result())
+def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, folders, name):
+    plan = plan_of(JOBS[name](spark, folders["small"]))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
 
-def test_the_period_and_the_needed_columns_reach_the_scan(spark, small_dir):
-    plan = plan_of(JOBS["busiest_doctors"](spark, small_dir), "formatted")
+def test_the_period_and_the_needed_columns_reach_the_scan(spark, folders):
+    spark = configured(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(JOBS["busiest_doctors"](spark, folders["small"]))
     assert "GreaterThanOrEqual(appointment_date,2025-01-01)" in plan
     assert "LessThanOrEqual(appointment_date,2025-12-31)" in plan
     assert "struct<doctor_id:bigint,appointment_date:date,status_id:bigint>" in plan
 
 
-def test_no_table_is_broadcast_regardless_of_its_size(spark, small_dir, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_no_table_is_broadcast_regardless_of_its_size(spark, folders):
+    spark = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for name in ("diagnosis_share_by_clinic", "clinic_quality_scorecard", "check_foreign_keys"):
-        assert "Broadcast" not in plan_of(JOBS[name](spark, small_dir))
+        assert "Broadcast" not in plan_of(JOBS[name](spark, folders["small"]))
 
 
-def test_a_hot_key_is_spread_over_tasks_only_by_the_summary_join(lopsided, cluster_scale):
+def test_a_hot_key_is_spread_over_tasks_only_by_the_summary_join(spark):
     def largest_share(joined):
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
         return max(rows for _, rows, _ in listed(tasks)) / ROWS
 
-    bookings = lopsided.appointments
+    bookings = lopsided(spark).appointments
     workloads = bookings.groupBy("doctor_id").count()
     assert largest_share(bookings.join(workloads, "doctor_id")) > 1 / 3
     assert largest_share(join_summary(bookings, workloads, ["doctor_id"], "inner")) < 1 / 10
@@ -123,21 +105,42 @@ def test_a_hot_key_is_spread_over_tasks_only_by_the_summary_join(lopsided, clust
     ],
     ids=["double bookings", "overlaps", "day schedules", "requested times", "inactive diagnoses"],
 )
-def test_joins_on_a_hot_key_are_split(lopsided, cluster_scale, operator):
-    result = operator(lopsided)
+def test_joins_on_a_hot_key_are_split(spark, operator):
+    result = operator(lopsided(spark))
     assert result.toArrow().num_rows >= ROWS / 3
     assert "skew=true" in plan_of(result)
 
 
-def test_a_hot_group_is_numbered_in_many_pieces(lopsided, cluster_scale):
-    numbered = number_rows(lopsided.appointments, "n", ["appointment_id"], ["patient_id"])
+def test_a_hot_group_is_numbered_in_many_pieces(spark):
+    numbered = number_rows(lopsided(spark).appointments, "n", ["appointment_id"], ["patient_id"])
     pieces = [pq.read_metadata(file).num_rows for file in numbered.inputFiles()]
     assert sum(pieces) == ROWS and max(pieces) < ROWS / 10
 
 
-def test_a_crowded_days_queue_is_cut_before_the_shuffle_but_fully_reported(lopsided):
-    moves = scheduling.plan_after_hours_moves(lopsided.appointments)
+def test_a_crowded_days_queue_is_cut_before_the_shuffle_but_fully_reported(spark):
+    bookings = lopsided(spark).appointments
+    moves = scheduling.plan_after_hours_moves(bookings)
     assert re.search(r"WindowGroupLimit.*37, Partial", plan_of(moves))
-    day = scheduling.doctor_day_schedule(lopsided.appointments, 1, MONDAY)
+    day = scheduling.doctor_day_schedule(bookings, 1, MONDAY)
     free = QUARTER_HOURS - set(listed(day, "appointment_time"))
     assert listed(moves.agg(F.count("*"), F.count("new_time"))) == [(ROWS / 3, len(free))]
+
+
+def test_a_stream_without_state_keeps_adaptive_execution(spark, folders, output_dir):
+    def note_setting(batch, draft):
+        draft.notes["adaptive"] = batch.sparkSession.conf.get("spark.sql.adaptive.enabled")
+
+    warehouse = Warehouse(spark, output_dir)
+    run_stream(stream_table(spark, folders["small"], "cases"), warehouse, note_setting, CATCH_UP)
+    assert warehouse.notes["adaptive"] == "true"
+
+
+def test_shuffles_are_sized_by_the_input_unless_the_user_has_chosen(spark, folders, monkeypatch):
+    spark, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    stored = sum(path.stat().st_size for path in data_files(folders["awkward"]))
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 100)
+    session.size_shuffles(spark, [folders["awkward"]])
+    assert spark.conf.get(setting) == "8"
+    spark.conf.unset(setting)
+    session.size_shuffles(spark, [folders["awkward"]])
+    assert int(spark.conf.get(setting)) == stored // 100

@@ -28,7 +28,7 @@ from wardbook.operators import scheduling
 from wardbook.operators.rebuilding import rebuild_schedule
 from wardbook.plans import scheduling as jobs
 
-FOLDERS = ["medium_dir", "awkward_dir"]
+FOLDERS = ["medium", "awkward"]
 
 
 def by_id(rows):
@@ -60,13 +60,14 @@ def assert_free_times_are_shared_out(moves, stored, written):
         free[doctor_day(row)].discard(row["appointment_time"])
     expected = dict(stored)
     for key, move in moves.items():
-        assert (*doctor_day(move), move["old_time"]) == (*doctor_day(stored[key]), stored[key]["appointment_time"])
+        assert doctor_day(move) == doctor_day(stored[key])
+        assert move["old_time"] == stored[key]["appointment_time"]
         if move["new_time"] is not None:
             assert None not in doctor_day(move)
             free[doctor_day(move)].remove(move["new_time"])
             expected[key] = stored[key] | {"appointment_time": move["new_time"]}
-    for move in moves.values():
-        assert move["new_time"] is not None or None in doctor_day(move) or not free[doctor_day(move)]
+    overflowing = {doctor_day(move) for move in moves.values() if move["new_time"] is None}
+    assert all(None in day or not free[day] for day in overflowing)
     assert by_id(dicts(written.read("appointments"))) == expected
     return expected
 
@@ -85,9 +86,9 @@ def test_one_doctors_day_can_be_looked_up(spark):
     assert listed(day, "appointment_id") == [1, 2]
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_surplus_bookings_get_the_days_free_times(request, spark, folder, output_dir):
-    folder = request.getfixturevalue(folder)
+@pytest.mark.parametrize("tables", FOLDERS)
+def test_surplus_bookings_get_the_days_free_times(spark, folders, tables, output_dir):
+    folder = folders[tables]
     stored = by_id(stored_rows(folder, "appointments"))
     moves = by_id(dicts(jobs.resolve_double_bookings(spark, folder, output_dir=output_dir)))
     written = Warehouse(spark, output_dir)
@@ -97,9 +98,9 @@ def test_surplus_bookings_get_the_days_free_times(request, spark, folder, output
     assert listed(written.read("remaining_findings")) == [("doctor_double_bookings", remaining)]
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_after_hours_bookings_get_the_days_free_times(request, spark, folder, output_dir):
-    folder = request.getfixturevalue(folder)
+@pytest.mark.parametrize("tables", FOLDERS)
+def test_after_hours_bookings_get_the_days_free_times(spark, folders, tables, output_dir):
+    folder = folders[tables]
     stored = by_id(stored_rows(folder, "appointments"))
     moves = by_id(dicts(jobs.move_after_hours_appointments(spark, folder, output_dir=output_dir)))
     written = Warehouse(spark, output_dir)
@@ -121,27 +122,30 @@ def test_a_day_that_overflows_gives_out_every_free_time(spark):
     assert new_times == {None: 13, **dict.fromkeys(QUARTER_HOURS, 1)}
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_weekend_bookings_are_placed_like_one_try_at_a_time(request, spark, folder, output_dir):
-    folder = request.getfixturevalue(folder)
+@pytest.mark.parametrize("tables", FOLDERS)
+def test_weekend_bookings_are_placed_like_one_try_at_a_time(spark, folders, tables, output_dir):
+    folder = folders[tables]
     stored = by_id(stored_rows(folder, "appointments"))
     expected = brute_force.place_weekends(list(stored.values()))
-    assert bag(jobs.place_weekend_appointments(spark, folder, output_dir=output_dir)) == Counter(expected)
+    moves = jobs.place_weekend_appointments(spark, folder, output_dir=output_dir)
+    assert bag(moves) == Counter(expected)
     moved = {key: stored[key] | {"appointment_date": day} for key, _, day, _ in expected if day}
     assert by_id(dicts(Warehouse(spark, output_dir).read("appointments"))) == stored | moved
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_the_rebuilt_schedule_is_valid_and_spares_sound_bookings(request, spark, folder, output_dir):
-    folder = request.getfixturevalue(folder)
+@pytest.mark.parametrize("tables", FOLDERS)
+def test_rebuilding_clears_all_faults_and_spares_the_rest(spark, folders, tables, output_dir):
+    folder = folders[tables]
     stored = by_id(stored_rows(folder, "appointments"))
     births = {row["patient_id"]: row["date_of_birth"] for row in stored_rows(folder, "patients")}
-    teams = {r["staff_id"]: (r["clinic_id"], r["specialization"]) for r in stored_rows(folder, "staff")}
-    schedule = by_id(dicts(jobs.rebuild_conflict_free_schedule(spark, folder, output_dir=output_dir)))
+    staff = stored_rows(folder, "staff")
+    teams = {row["staff_id"]: (row["clinic_id"], row["specialization"]) for row in staff}
+    rebuilt = jobs.rebuild_conflict_free_schedule(spark, folder, output_dir=output_dir)
+    schedule, written = by_id(dicts(rebuilt)), Warehouse(spark, output_dir)
 
     assert schedule.keys() == stored.keys()
     assert_conflict_free(schedule, births)
-    assert set(listed(Warehouse(spark, output_dir).read("remaining_findings"), "finding_count")) == {0}
+    assert set(listed(written.read("remaining_findings"), "finding_count")) == {0}
     demand = Counter(claim for row in stored.values() for claim in claims_of(row))
     late = after_hours(stored)
     for key, old in stored.items():

@@ -6,35 +6,15 @@ from tests.support.comparison import assert_matches_definition
 from wardbook.catalog import JOBS
 from wardbook.definitions import has_sql_definition
 
-DEFINED = [name for name in JOBS if has_sql_definition(name)]
-UNDEFINED = [name for name in JOBS if name not in DEFINED]
 
+@pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if has_sql_definition(name)])
+def test_job_matches_its_definition(spark, folders, name, tables):
+    result = JOBS[name](spark, folders[tables]).toArrow()
+    assert_matches_definition(result, name, folders[tables])
+    assert result.num_rows > 0 or tables == "empty"
 
-@pytest.fixture(scope="module")
-def results(request, spark, in_background):
-    """The coming result of each job and folder that a selected test asks for."""
 
-    def run(name, folder):
-        return JOBS[name](spark, folder).toArrow()
-
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
-    return {
-        (test["name"], test["folder"]): in_background(
-            run, test["name"], request.getfixturevalue(test["folder"])
-        )
-        for test in selected
-    }
-
-
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(request, results, name, folder):
-    result = results[name, folder].result()
-    assert_matches_definition(result, name, request.getfixturevalue(folder))
-    assert result.num_rows > 0 or folder == "empty_dir"
-
-
-@pytest.mark.parametrize("folder", ["empty_dir"])
-@pytest.mark.parametrize("name", UNDEFINED)
-def test_job_without_a_definition_gives_no_rows_for_empty_tables(results, name, folder):
-    assert results[name, folder].result().num_rows == 0
+@pytest.mark.parametrize("name", [name for name in JOBS if not has_sql_definition(name)])
+def test_job_without_a_definition_gives_no_rows_for_empty_tables(spark, folders, name):
+    assert JOBS[name](spark, folders["empty"]).isEmpty()

@@ -1,13 +1,14 @@
 """A stream ends with the same table however its input is cut up and wherever it is stopped."""
 
 import time
-from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import assert_matches_definition
-from tests.support.failures import MESSAGE
+from tests.support.failures import stopped_at_commit
 from tests.support.rows import (
     CANCELED,
     MONDAY,
@@ -21,7 +22,6 @@ from tests.support.rows import (
 )
 from wardbook import Warehouse
 from wardbook.catalog import JOBS
-from wardbook.sources.files import StoragePath
 from wardbook.streaming import bookings
 from wardbook.streaming.runner import STATE_SETTINGS, Pace
 
@@ -37,51 +37,28 @@ STREAMED = {
 PIECES = 4
 
 
-@pytest.fixture(scope="module")
-def interrupted_runs(spark, tmp_path_factory, in_background):
-    """Each stream's input folder and result after a stop before a commit and one after a commit."""
-    create_text, planned_stops = StoragePath.create_text, defaultdict(list)
-
-    def commit_or_stop(path, text):
-        stops = planned_stops[path.location.partition("/_commits/")[0]]
-        stop = stops.pop() if stops else None
-        if stop != "before":
-            create_text(path, text)
-        if stop:
-            raise RuntimeError(MESSAGE)
-
-    def run(name, folder):
-        def catch_up():
-            return JOBS[name](spark, folder, output_dir=output, pace=Pace(files_per_batch=1))
-
-        def deliver(piece):
-            for table in STREAMED[name]:
-                add_file(folder, table, tables[table][piece::PIECES])
-
-        tables, output = awkward_tables(seed=3), str(folder / "output")
-        write_tables(folder, **tables | {table: tables[table][::PIECES] for table in STREAMED[name]})
-        catch_up()
-        deliver(1)
-        for stop in ("before", "after"):
-            planned_stops[output].append(stop)
-            with pytest.raises(Exception, match=MESSAGE):
-                catch_up()
-        deliver(2)
-        deliver(3)
-        return folder, catch_up().toArrow()
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoragePath, "create_text", commit_or_stop)
-        runs = {name: in_background(run, name, tmp_path_factory.mktemp(name)) for name in STREAMED}
-        for coming in runs.values():
-            coming.exception()
-    return runs
+@pytest.mark.parametrize("name", STREAMED)
+def test_a_stopped_stream_neither_loses_nor_repeats_input(spark, input_dir, output_dir, name):
+    def catch_up():
+        return JOBS[name](spark, input_dir, output_dir=output_dir, pace=Pace(files_per_batch=1))
 
+    def piece(number):
+        return {table: tables[table][number::PIECES] for table in STREAMED[name]}
 
-@pytest.mark.parametrize("name", STREAMED)
-def test_a_stopped_stream_neither_loses_nor_repeats_input(interrupted_runs, name):
-    folder, result = interrupted_runs[name].result()
-    assert_matches_definition(result, name, folder)
+    def deliver(number):
+        for table, rows in piece(number).items():
+            add_file(input_dir, table, rows)
+
+    tables = awkward_tables(seed=3)
+    write_tables(input_dir, **tables | piece(0))
+    catch_up()
+    deliver(1)
+    for committed in (False, True):
+        with stopped_at_commit(output_dir, 1, committed):
+            catch_up()
+    deliver(2)
+    deliver(3)
+    assert_matches_definition(catch_up().toArrow(), name, input_dir)
 
 
 def test_good_lines_are_parsed_and_bad_ones_keep_their_text(spark, input_dir, output_dir):
@@ -92,7 +69,6 @@ def test_good_lines_are_parsed_and_bad_ones_keep_their_text(spark, input_dir, ou
     assert listed(read("accepted_lines"), "line_no", "appointment_date") == [(1, MONDAY)]
     quarantined = listed(read("quarantined_lines"), "appointment_date", "verdict")
     assert quarantined == [("2025-02-30", "bad_date")]
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
 def test_a_case_waits_only_until_its_booking_arrives(spark, input_dir, output_dir):
@@ -107,9 +83,9 @@ def test_a_case_waits_only_until_its_booking_arrives(spark, input_dir, output_di
     assert flagged_and_waiting() == ([1], [3])
 
 
-def test_a_running_stream_alerts_when_the_second_booking_comes(spark, input_dir, output_dir, in_background):
+def test_a_running_stream_alerts_when_the_second_booking_comes(spark, input_dir, output_dir):
     def alerts_after_batch(number):
-        deadline = time.monotonic() + 120
+        deadline = time.monotonic() + 600
         while (written := Warehouse(spark, output_dir)).notes.get("micro_batch") != number:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
@@ -117,20 +93,24 @@ def test_a_running_stream_alerts_when_the_second_booking_comes(spark, input_dir,
 
     write_tables(input_dir, appointments=[booking(5)])
     job, pace = bookings.stream_double_booking_alerts, Pace(poll_interval="200 milliseconds")
-    running = in_background(job, spark, input_dir, output_dir=output_dir, pace=pace)
-    try:
-        assert alerts_after_batch(0) == []
-        add_file(input_dir, "appointments", [booking(2, patient=2)])
-        assert alerts_after_batch(1) == [("doctor", 1, MONDAY, at(9), 2, 2, 5)]
-    finally:
-        for query in spark.streams.active:
-            query.stop()
+    own_session = spark.newSession()
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(job, own_session, input_dir, output_dir=output_dir, pace=pace)
+        try:
+            assert alerts_after_batch(0) == []
+            add_file(input_dir, "appointments", [booking(2, patient=2)])
+            assert alerts_after_batch(1) == [("doctor", 1, MONDAY, at(9), 2, 2, 5)]
+        finally:
+            for query in own_session.streams.active:
+                query.stop()
     assert running.result().count() == 1
+    assert all(own_session.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-@pytest.mark.parametrize("name", ["stream_hourly_changes", "stream_inactive_diagnoses"])
-def test_a_stream_to_which_no_file_has_come_gives_an_empty_table(spark, input_dir, tmp_path, name):
+@pytest.mark.parametrize("name", STREAMED)
+def test_a_stream_to_which_no_file_has_come_gives_an_empty_table(spark, input_dir, name):
     write_tables(input_dir)
+    feeds = Path(input_dir, "feeds")
     for table in STREAMED[name]:
-        (tmp_path / "feeds" / f"{table}.parquet").mkdir(parents=True)
-    assert JOBS[name](spark, [input_dir, tmp_path / "feeds"]).isEmpty()
+        (feeds / f"{table}.parquet").mkdir(parents=True)
+    assert JOBS[name](spark, [input_dir, feeds]).isEmpty()

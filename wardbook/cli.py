@@ -3,12 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import Any, get_args
 
 from wardbook.catalog import JOBS
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
-from wardbook.session import build_session
+from wardbook.session import build_session, size_shuffles
 from wardbook.sources.scratch import scratch_scope
 from wardbook.streaming.runner import Pace
 
@@ -17,6 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show its result or save it."""
     options = _parser().parse_args(arguments)
     job, spark = JOBS[options.job], build_session(options.master)
+    size_shuffles(spark, options.data_dir)
     with scratch_scope():
         result = job(spark, options.data_dir, **_job_arguments(job, options))
         if options.save:
@@ -32,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", nargs="+", help="input folders; later ones take precedence")
+        command.add_argument("data_dir", nargs="+", help="input folders; the last one wins")
         command.add_argument("--master", help="Spark master; leave it out under spark-submit")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         command.add_argument("--save", metavar="PATH", help="new Parquet folder for the result")
@@ -57,7 +59,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--end", **day, help="default: 31 December of today's year")
     elif kind is Pace:
         command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
-        command.add_argument("--poll-interval", help="such as '1 minute'; default: catch up and stop")
+        command.add_argument("--poll-interval", help="keep running, such as every '1 minute'")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **default)
     elif kind is date:
@@ -71,7 +73,7 @@ def _job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, Any]
     for parameter in _keyword_parameters(job):
         if parameter.annotation is ReportingPeriod:
             year = ReportingPeriod.year_of(options.today)
-            value = ReportingPeriod(year.today, options.start or year.start, options.end or year.end)
+            value = replace(year, start=options.start or year.start, end=options.end or year.end)
         elif parameter.annotation is Pace:
             value = Pace(options.files_per_batch, options.poll_interval)
         else:

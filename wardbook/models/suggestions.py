@@ -72,5 +72,5 @@ def suggest_diagnoses(tables: ClinicTables, cutoff: date) -> DataFrame:
 
 
 def _best(score: Column) -> Column:
-    """The code with the highest score, the lowest code among equals, as a struct that sorts first."""
+    """The best-scoring code, the lowest among equals, as a struct in which better sorts first."""
     return F.min(F.struct((-score).alias("shortfall"), "diagnosis_code"))

@@ -3,7 +3,7 @@
 A table of replacements has a `row_id` for each row that goes, and the `kept_row_id` for it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import comparable
@@ -52,16 +52,12 @@ def merge_patients(patients: DataFrame, replacements: DataFrame) -> DataFrame:
     people register again when their name or their email has changed.
     """
     key, *fields = PATIENTS.columns
-    registrations = patients.withColumn("registration", F.col(key))
-    latest_values = [
-        F.max_by(name, F.when(F.trim(F.col(name).cast("string")) != "", F.col("registration")))
-        for name in fields
-    ]
-    return (
-        redirect(registrations, key, replacements)
-        .groupBy(key)
-        .agg(
-            *[F.coalesce(value, F.max(name)).alias(name) for name, value in zip(fields, latest_values)],
-            F.count("*").alias("registrations"),
-        )
+    registrations = redirect(patients.withColumn("registration", F.col(key)), key, replacements)
+    return registrations.groupBy(key).agg(
+        *[_latest_value(name).alias(name) for name in fields], F.count("*").alias("registrations")
     )
+
+
+def _latest_value(column: str) -> Column:
+    is_filled = F.trim(F.col(column).cast("string")) != ""
+    return F.coalesce(F.max_by(column, F.when(is_filled, F.col("registration"))), F.max(column))

@@ -29,7 +29,7 @@ def catalogued(rows: DataFrame, diagnosis_types: DataFrame) -> DataFrame:
 
 
 def period_diagnoses(tables: ClinicTables, period: ReportingPeriod) -> DataFrame:
-    """One row per coded case on an active booking of the period, whether its code is known or not."""
+    """One row per case with a code, known or not, on an active booking of the period."""
     bookings = active_bookings(tables, period.start, period.end)
     return (
         coded_cases(tables.cases)
@@ -63,21 +63,26 @@ def patient_conditions(diagnoses: DataFrame, tables: ClinicTables) -> DataFrame:
 
 
 def multi_condition_patients(diagnoses: DataFrame, tables: ClinicTables) -> DataFrame:
-    """The patients with several distinct catalogued codes, and a readable list of those."""
-    patient = ["patient_id", "first_name", "last_name"]
+    """The patients with several distinct catalogued codes, and a readable list of those.
+
+    Rows go to their final partitions before the descriptions are attached, so that the long texts
+    are never shuffled as long as the catalogue is small enough to be broadcast.
+    """
+    patient = ["patient_id", "first_name", "last_name", "diagnosis_count"]
+    order = [F.desc("diagnosis_count"), "last_name", "first_name", "patient_id"]
     description = F.coalesce("diagnosis_description", F.lit(""))
+    listing = F.expr("listagg(entry, '; ') WITHIN GROUP (ORDER BY diagnosis_code)")
     return (
         patient_conditions(diagnoses, tables)
-        .where(F.size("codes") > 1)
+        .withColumn("diagnosis_count", F.size("codes").cast("long"))
+        .where(F.col("diagnosis_count") > 1)
+        .repartitionByRange(*order)
         .select(*patient, F.explode("codes").alias("diagnosis_code"))
         .join(tables.diagnosis_types, "diagnosis_code")
         .withColumn("entry", F.concat_ws(" - ", "diagnosis_code", description))
         .groupBy(*patient)
-        .agg(
-            F.count("*").alias("diagnosis_count"),
-            F.expr("listagg(entry, '; ') WITHIN GROUP (ORDER BY diagnosis_code) AS diagnoses_list"),
-        )
-        .orderBy(F.desc("diagnosis_count"), "last_name", "first_name", "patient_id")
+        .agg(listing.alias("diagnoses_list"))
+        .orderBy(*order)
     )
 
 
@@ -127,6 +132,7 @@ def _shares(
         diagnoses.groupBy(*within, "diagnosis_code")
         .agg(F.count("*").alias("diagnosis_count"))
         .join(diagnosis_types, "diagnosis_code")
-        .select(*within, "diagnosis_code", "diagnosis_description", count, share.alias(share_column))
+        .select(*within, "diagnosis_code", "diagnosis_description", count)
+        .withColumn(share_column, share)
         .orderBy(*within, count.desc(), "diagnosis_code")
     )

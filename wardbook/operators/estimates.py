@@ -39,7 +39,7 @@ def monthly_unique_patients(tables: ClinicTables, period: ReportingPeriod) -> Da
 
 
 def monthly_patient_sketches(tables: ClinicTables, period: ReportingPeriod) -> DataFrame:
-    """Per clinic and month, the count of active bookings and a mergeable sketch of their patients."""
+    """Per clinic and month, the active bookings and a mergeable sketch of their patients."""
     return (
         _bookings_to_date(tables, period)
         .groupBy("clinic_name", "month_start")
@@ -52,11 +52,14 @@ def monthly_patient_sketches(tables: ClinicTables, period: ReportingPeriod) -> D
 
 def roll_up_patient_sketches(sketches: DataFrame) -> DataFrame:
     """Merge monthly sketches per clinic and year, per clinic, per year and over everything."""
-    return sketches.withColumn("visit_year", F.year("month_start")).cube(
-        "clinic_name", "visit_year"
-    ).agg(
-        F.sum("total_appointments").alias("total_appointments"),
-        F.hll_sketch_estimate(F.hll_union_agg("patient_sketch")).alias("approx_unique_patients"),
+    patients = F.hll_sketch_estimate(F.hll_union_agg("patient_sketch"))
+    return (
+        sketches.withColumn("visit_year", F.year("month_start"))
+        .cube("clinic_name", "visit_year")
+        .agg(
+            F.sum("total_appointments").alias("total_appointments"),
+            patients.alias("approx_unique_patients"),
+        )
     )
 
 

@@ -168,7 +168,8 @@ def _certain_winners(bids: DataFrame) -> DataFrame:
     sizes = bids.groupBy("batch_id").agg(F.count("*").alias("wanted"))
     return (
         join_summary(bids, sizes, ["batch_id"], "inner")
-        .orderBy("batch_id", "_email")
+        .repartitionByRange("batch_id", "_email")
+        .sortWithinPartitions("batch_id")
         .mapInArrow(count_free_emails, "batch_id long, wanted long, free long")
         .groupBy("batch_id", "wanted")
         .agg(F.sum("free").alias("free"))

@@ -40,7 +40,11 @@ COLLEAGUES_TO_TRY = 2
 
 _BOOKING = ["appointment_id", "patient_id", *DOCTOR_SLOT, "priority"]
 _TEAM = ["clinic_id", "specialization"]
-_STORED = {"doctor_id": "old_doctor_id", "appointment_date": "old_date", "appointment_time": "old_time"}
+_STORED = {
+    "doctor_id": "old_doctor_id",
+    "appointment_date": "old_date",
+    "appointment_time": "old_time",
+}
 
 # Takes the waiting bookings and the schedule so far; returns them with the doctor and day to try.
 _Remedy = Callable[[DataFrame, DataFrame], DataFrame]
@@ -233,8 +237,8 @@ def _place(candidates: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def _calendars(schedule: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """The `taken` quarter hours per person and day, for the people or days that are wanted."""
-    relevant = claims(schedule).join(wanted, keys, "semi")
-    return relevant.groupBy(*PERSON_DAY).agg(taken_quarters(F.col("appointment_time")).alias("taken"))
+    taken = taken_quarters(F.col("appointment_time")).alias("taken")
+    return claims(schedule).join(wanted, keys, "semi").groupBy(*PERSON_DAY).agg(taken)
 
 
 def _with_busier_person(bookings: DataFrame, facts: DataFrame, also_by: list[str]) -> DataFrame:
@@ -259,6 +263,6 @@ def _beside_stored(schedule: DataFrame, appointments: DataFrame) -> DataFrame:
         .join(schedule.select("appointment_id", *_STORED, "remedy"), "appointment_id", "left")
         .withColumns({new: F.coalesce(new, old) for new, old in _STORED.items()})
     )
-    unchanged = F.struct(*_STORED) == F.struct(*_STORED.values())
-    remedy = F.when(F.isnull("remedy"), "unplaced").when(unchanged, "kept").otherwise(F.col("remedy"))
+    applied, unchanged = F.col("remedy"), F.struct(*_STORED) == F.struct(*_STORED.values())
+    remedy = F.when(applied.isNull(), "unplaced").when(unchanged, "kept").otherwise(applied)
     return rebuilt.select(*APPOINTMENTS.columns, *_STORED.values(), remedy.alias("remedy"))

@@ -144,7 +144,7 @@ def _attempt(
 
 
 def _write_and_verify(repair: Repair, tables: ClinicTables, draft: Transaction) -> list[int]:
-    """Write the repaired table, then count in the written files the affected rows and violations."""
+    """Write the repaired table, and count its affected rows and its violations as written."""
     marked = repair.mark(tables)
     if repair.table == "appointments":
         marked = with_month_start(marked)

@@ -42,8 +42,8 @@ def audited_repair(
     Requested times are refused if they add double bookings, and the weekend shift if any target
     slot is taken. A refused step changes nothing, and the later steps still run.
     """
-    audited = _repair(spark, "audited_repair", data_dir, output_dir, STANDARD_REPAIRS, cautious=True)
-    return audited.read("repair_audit")
+    output = _repair(spark, "audited_repair", data_dir, output_dir, STANDARD_REPAIRS, cautious=True)
+    return output.read("repair_audit")
 
 
 def delete_inactive_diagnoses(

@@ -83,7 +83,8 @@ def standard_reports(tables: ClinicTables, period: ReportingPeriod) -> dict[str,
 def _write_reports(tables: ClinicTables, period: ReportingPeriod, draft: Transaction) -> None:
     reports = standard_reports(tables, period)
     written = run_together(draft.spark, [partial(draft.replace, *item) for item in reports.items()])
-    draft.replace("report_index", count_rows(dict(zip(reports, written)), "report_name", "row_count"))
+    index = count_rows(dict(zip(reports, written)), "report_name", "row_count")
+    draft.replace("report_index", index)
 
 
 def _write_check_counts(

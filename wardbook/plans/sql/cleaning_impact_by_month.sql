@@ -1,6 +1,9 @@
 -- uses: clinic_bookings, repaired_bookings
 WITH months AS (
-    SELECT clinic_name, month_start AS stored_month, date_trunc('month', final_date)::DATE AS final_month
+    SELECT
+        clinic_name,
+        month_start AS stored_month,
+        date_trunc('month', final_date)::DATE AS final_month
     FROM clinic_bookings
     JOIN repaired_bookings USING (appointment_id)
     WHERE is_active

@@ -32,7 +32,10 @@ WITH clinic_faults AS (
     END AS fault
     FROM patients
 ), parent_outcomes AS (
-    SELECT table_name, id, coalesce(fault, if(id = min(id) OVER rivals, 'loaded', 'duplicate')) AS outcome
+    SELECT
+        table_name,
+        id,
+        coalesce(fault, if(id = min(id) OVER rivals, 'loaded', 'duplicate')) AS outcome
     FROM (
         SELECT 'staff' AS table_name, * FROM staff_faults
         UNION ALL

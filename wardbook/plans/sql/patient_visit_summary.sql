@@ -15,7 +15,8 @@ WITH visits AS (
 SELECT
     patients.patient_id,
     count(recency) AS visit_count,
-    count(*) FILTER (booked.status_name = 'No-Show' AND booked.appointment_date <= DATE '2025-10-12')
+    count(*)
+        FILTER (booked.status_name = 'No-Show' AND booked.appointment_date <= DATE '2025-10-12')
         AS no_show_count,
     count(DISTINCT clinic_id) AS clinic_count,
     max(visits.appointment_date) AS last_visit_date,

@@ -15,4 +15,5 @@ UNION ALL SELECT 'gender_distribution', count(*) FROM gender_distribution
 UNION ALL SELECT 'diagnosis_share', count(*) FROM diagnosis_share
 UNION ALL SELECT 'diagnosis_share_by_clinic', count(*) FROM diagnosis_share_by_clinic
 UNION ALL SELECT 'multi_condition_patients', count(*) FROM multi_condition_patients
-UNION ALL SELECT 'multi_condition_patients_with_age', count(*) FROM multi_condition_patients_with_age
+UNION ALL SELECT 'multi_condition_patients_with_age', count(*)
+FROM multi_condition_patients_with_age

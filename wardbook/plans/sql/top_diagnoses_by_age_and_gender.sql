@@ -3,8 +3,8 @@ WITH aged AS (
     SELECT
         code,
         lower(rtrim(gender, ' ')) AS folded,
-        (strftime(appointment_date, '%Y%m%d')::INT - strftime(date_of_birth, '%Y%m%d')::INT) // 10000
-            AS age
+        (strftime(appointment_date, '%Y%m%d')::INT - strftime(date_of_birth, '%Y%m%d')::INT)
+            // 10000 AS age
     FROM year_diagnoses
     JOIN patients USING (patient_id)
     WHERE is_known AND date_of_birth <= appointment_date

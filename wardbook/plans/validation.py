@@ -92,7 +92,7 @@ def weekend_appointments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def overlapping_appointments(
     spark: SparkSession, data_dir: DataDir, *, duration: int = QUARTER_HOUR
 ) -> DataFrame:
-    """List the bookings that start within `duration` seconds of another of their doctor or patient."""
+    """List the bookings that overlap another of their doctor or patient, at `duration` each."""
     return checks.overlapping_appointments(read_table(spark, data_dir, "appointments"), duration)
 
 

@@ -1,9 +1,15 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
+from wardbook.sources.files import StoragePath
+
+# Parquet expands several times over in a shuffle, so this much of it makes a comfortable partition.
+STORED_BYTES_PER_PARTITION = 64 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 RECOMMENDED_SETTINGS = {
     # Joins on a hot doctor, patient or booking are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
@@ -11,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A hash join saves both sorts. Spark takes it only if every measured partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A job of many steps has more distinct plans than the default hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of each expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -28,3 +36,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session has chosen one.
+
+    Spark's default of 200 is too many for a laptop and far too few for terabytes. Adaptive
+    execution merges partitions that turn out small, so the estimate may err on the high side.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        stored = sum(StoragePath(spark, folder).size() for folder in folders)
+        needed = max(stored // STORED_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", min(needed, MAX_SHUFFLE_PARTITIONS))

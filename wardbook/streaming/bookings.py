@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.labels import INACTIVE
 from wardbook.operators import intake, volume
-from wardbook.operators.bookings import with_label
+from wardbook.operators.bookings import dated, with_label
 from wardbook.operators.relational import within_range_of
 from wardbook.operators.slots import CLAIM, SLOT, claims, clashes
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
+from wardbook.plans.running_counts import add_counts
 from wardbook.sources.schema import CASES
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import DataDir, open_tables, read_table, stream_table
@@ -55,11 +56,22 @@ def stream_daily_volume_by_clinic(
     pace: Pace = CATCH_UP,
     period: ReportingPeriod = DEFAULT_PERIOD,
 ) -> DataFrame:
-    """Keep `daily_volume`, the active bookings per clinic and day, current as bookings arrive."""
+    """Keep `daily_volume`, the active bookings per clinic and day, current as bookings arrive.
+
+    Each micro-batch is counted by itself and added to the written counts. A streaming aggregation
+    would turn adaptive execution off, and with it the splitting of a very busy doctor's join.
+    """
+
+    def count(bookings: DataFrame, draft: Transaction) -> None:
+        tables = open_tables(spark, data_dir).replace(appointments=bookings)
+        counts = volume.daily_counts(tables, period.start, period.end)
+        add_counts(draft, "daily_volume", counts, ["clinic_name", "appointment_date"])
+
+    warehouse = open_output(spark, output_dir, "stream_daily_volume_by_clinic")
     arriving = stream_table(spark, data_dir, "appointments", pace.files_per_batch)
-    tables = open_tables(spark, data_dir).replace(appointments=arriving)
-    counts = volume.daily_counts(tables, period.start, period.end)
-    return _keep_current(counts, "daily_volume", ["clinic_name", "appointment_date"], output_dir, pace)
+    needed = arriving.select("doctor_id", "appointment_date", "status_id")
+    run_stream(needed.where(dated(period.start, period.end)), warehouse, count, pace)
+    return warehouse.read("daily_volume")
 
 
 def stream_double_booking_alerts(
@@ -69,9 +81,14 @@ def stream_double_booking_alerts(
 
     Further bookings in that slot update its row in `double_booking_alerts`.
     """
+
+    def alert(slots: DataFrame, draft: Transaction) -> None:
+        draft.upsert("double_booking_alerts", slots, CLAIM)
+
+    warehouse = open_output(spark, output_dir, "stream_double_booking_alerts")
     arriving = stream_table(spark, data_dir, "appointments", pace.files_per_batch)
-    alerts = clashes(claims(arriving, "appointment_id"), CLAIM)
-    return _keep_current(alerts, "double_booking_alerts", CLAIM, output_dir, pace)
+    run_stream(clashes(claims(arriving, "appointment_id"), CLAIM), warehouse, alert, pace)
+    return warehouse.read("double_booking_alerts")
 
 
 def stream_inactive_diagnoses(
@@ -93,7 +110,8 @@ def stream_inactive_diagnoses(
     statuses = read_table(spark, data_dir, "statuses")
     cases = stream_table(spark, data_dir, "cases", pace.files_per_batch)
     bookings = stream_table(spark, data_dir, "appointments", pace.files_per_batch)
-    both = cases.unionByName(bookings.select("appointment_id", "status_id"), allowMissingColumns=True)
+    booking_statuses = bookings.select("appointment_id", "status_id")
+    both = cases.unionByName(booking_statuses, allowMissingColumns=True)
     warehouse = open_output(spark, output_dir, "stream_inactive_diagnoses")
     run_stream(both, warehouse, match, pace)
     return warehouse.read("flagged_cases")
@@ -109,15 +127,9 @@ def _match_cases(new_cases: DataFrame, new_bookings: DataFrame, draft: Transacti
         waiting = draft.read("waiting_cases")
         matched = matched.unionByName(waiting.join(new_bookings, "appointment_id"))
         open_cases = open_cases.unionByName(waiting)
-    matched = materialize(matched.select("case_id", "appointment_id", "status_name", "diagnosis_code"))
-    draft.append("flagged_cases", matched.where(F.col("status_name").isin(*INACTIVE)))
+    matched = materialize(matched)
+    flagged = matched.where(F.col("status_name").isin(*INACTIVE)).select(
+        "case_id", "appointment_id", "status_name", "diagnosis_code"
+    )
+    draft.append("flagged_cases", flagged)
     draft.replace("waiting_cases", open_cases.join(matched, "case_id", "anti"))
-
-
-def _keep_current(
-    groups: DataFrame, name: str, keys: list[str], output_dir: str | None, pace: Pace
-) -> DataFrame:
-    """Upsert into a table the groups of a streaming aggregation that each micro-batch alters."""
-    warehouse = open_output(groups.sparkSession, output_dir, name)
-    run_stream(groups, warehouse, lambda rows, draft: draft.upsert(name, rows, keys), pace)
-    return warehouse.read(name)

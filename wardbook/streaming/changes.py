@@ -35,9 +35,9 @@ def stream_current_appointments(
 
     warehouse = open_output(spark, output_dir, "stream_current_appointments")
     if "appointments" not in warehouse.tables:
-        stored = read_table(spark, data_dir, "appointments")
+        stored, no_change = read_table(spark, data_dir, "appointments"), F.lit(None).cast("long")
         with warehouse.transaction() as draft:
-            draft.replace("appointments", stored.withColumn("last_change_id", F.lit(None).cast("long")))
+            draft.replace("appointments", stored.withColumn("last_change_id", no_change))
     feed = stream_table(spark, data_dir, "appointment_changes", pace.files_per_batch)
     run_stream(latest_changes(feed), warehouse, upsert, pace)
     return warehouse.read("appointments")
@@ -82,7 +82,8 @@ def stream_hourly_changes(
     keys = ["hour_start", "change_type"]
     happened = F.col("changed_at")
     # Truncating would go through the session's time zone, which skips an hour in spring.
-    hour_start = F.to_date(happened).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(happened))
+    midnight = F.to_date(happened).cast("timestamp_ntz")
+    hour_start = midnight + F.make_dt_interval(hours=F.hour(happened))
     is_late = F.col("received_at") > happened + F.make_dt_interval(secs=F.lit(late_after_seconds))
 
     def count(changes: DataFrame, draft: Transaction) -> None:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams start one at a time, because each borrows the session's settings while it does.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -69,7 +73,7 @@ def run_stream(
         writer = writer.trigger(processingTime=pace.poll_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _state_on_disk(rows.sparkSession):
+    with _STARTING, _state_on_disk(rows.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
