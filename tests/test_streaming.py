@@ -1,5 +1,6 @@
 """A stream ends with the same table however its input is cut up and wherever it is stopped."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -8,7 +9,7 @@ import pytest
 
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import assert_matches_definition
-from tests.support.failures import stopped_at_commit
+from tests.support.failures import data_files, stopped_at_commit
 from tests.support.rows import (
     CANCELED,
     MONDAY,
@@ -83,6 +84,15 @@ def test_a_case_waits_only_until_its_booking_arrives(spark, input_dir, output_di
     assert flagged_and_waiting() == ([1], [3])
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, input_dir, output_dir):
+    write_tables(input_dir, appointments=[booking(1)])
+    bookings.stream_daily_volume_by_clinic(spark, input_dir, output_dir=output_dir)
+    add_file(input_dir, "appointments", [booking(2)])
+    os.utime(max(data_files(Path(input_dir, "appointments.parquet"))), (86_400, 86_400))
+    volume = bookings.stream_daily_volume_by_clinic(spark, input_dir, output_dir=output_dir)
+    assert listed(volume) == [("North", MONDAY, 2)]
+
+
 def test_a_running_stream_alerts_when_the_second_booking_comes(spark, input_dir, output_dir):
     def alerts_after_batch(number):
         deadline = time.monotonic() + 600

@@ -37,6 +37,8 @@ from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
 
 COLLEAGUES_TO_TRY = 2
+# Each try at a later day skips this many times as many working days as the one before.
+SKIP_GROWTH = 8
 
 _BOOKING = ["appointment_id", "patient_id", *DOCTOR_SLOT, "priority"]
 _TEAM = ["clinic_id", "specialization"]
@@ -119,7 +121,7 @@ def _remedies(staff: DataFrame, allow_other_doctor: bool) -> Iterator[tuple[str,
         for attempt in range(COLLEAGUES_TO_TRY):
             yield "colleague", partial(_with_colleague, teams, attempt)
     for attempt in count():
-        yield "later_day", partial(_on_later_day, 2**attempt)
+        yield "later_day", partial(_on_later_day, SKIP_GROWTH**attempt)
 
 
 def _teams(staff: DataFrame) -> DataFrame:
@@ -150,8 +152,8 @@ def _with_colleague(teams: DataFrame, attempt: int, waiting: DataFrame, _: DataF
 def _on_later_day(skip: int, waiting: DataFrame, schedule: DataFrame) -> DataFrame:
     """Queue the bookings for working days with room, at least `skip` working days ahead.
 
-    A booking queues for whichever of its doctor and its patient has more bookings. Callers double
-    `skip` each time, to leave behind quickly a stretch in which the other one is never free.
+    A booking queues for whichever of its doctor and its patient has more bookings. A growing `skip`
+    soon leaves behind any stretch of days in which the other one is never free.
     """
     backlogs = claims(waiting).groupBy(*PERSON).count()
     calendars = materialize(_calendars(schedule, backlogs, PERSON))
@@ -238,7 +240,7 @@ def _place(candidates: DataFrame, schedule: DataFrame) -> DataFrame:
 def _calendars(schedule: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """The `taken` quarter hours per person and day, for the people or days that are wanted."""
     taken = taken_quarters(F.col("appointment_time")).alias("taken")
-    return claims(schedule).join(wanted, keys, "semi").groupBy(*PERSON_DAY).agg(taken)
+    return claims(schedule).groupBy(*PERSON_DAY).agg(taken).join(wanted, keys, "semi")
 
 
 def _with_busier_person(bookings: DataFrame, facts: DataFrame, also_by: list[str]) -> DataFrame:

@@ -13,6 +13,11 @@ from wardbook.sources.files import StoragePath
 _written_in_scope: ContextVar[list[StoragePath]] = ContextVar("written_in_scope")
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir, or else the context's checkpoint folder.
 
@@ -23,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not runs_on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardbook-"))
     return context.getCheckpointDir()

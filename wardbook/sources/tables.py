@@ -80,7 +80,8 @@ def stream_table(
     if StoragePath(spark, source).is_file():
         # The file source refuses the path of a single file but takes a pattern that matches it.
         source = f"{source[:-1]}[{source[-1]}]"
-    reader = spark.readStream.schema(SPECS[name].schema)
+    # By default a file that is moved in with a timestamp over a week old would be ignored.
+    reader = spark.readStream.schema(SPECS[name].schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)

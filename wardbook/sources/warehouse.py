@@ -95,7 +95,8 @@ class Transaction(Snapshot):
     ) -> None:
         """Insert or overwrite one row per non-null key, without rewriting the rest of the table.
 
-        Rows for which the boolean column `deleted` is true remove their key instead.
+        Rows for which the boolean column `deleted` is true remove their key instead. A transaction
+        may upsert into each table once.
         """
         if deleted:
             marked = rows.withColumnRenamed(deleted, _DELETED)

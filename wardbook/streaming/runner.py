@@ -7,7 +7,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.sources.scratch import scratch_scope
+from wardbook.sources.scratch import runs_on_one_machine, scratch_scope
 from wardbook.sources.tables import empty_table
 from wardbook.sources.warehouse import Transaction, Warehouse
 
@@ -73,7 +73,7 @@ def run_stream(
         writer = writer.trigger(processingTime=pace.poll_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _STARTING, _state_on_disk(rows.sparkSession):
+    with _STARTING, _stream_settings(rows.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -86,11 +86,15 @@ def run_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the `STATE_SETTINGS` that it leaves open. A starting stream copies them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those settings that it leaves open. A starting stream copies them."""
+    settings = dict(STATE_SETTINGS)
+    if runs_on_one_machine(spark):
+        # Each partition opens a state store, and nothing merges the default 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
