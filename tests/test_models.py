@@ -26,7 +26,7 @@ from wardbook import DEFAULT_PERIOD, open_tables
 from wardbook.models.forecast import forecast_daily_volume
 from wardbook.models.no_shows import predict_no_shows
 from wardbook.models.segments import patient_segments
-from wardbook.models.suggestions import suggest_diagnoses
+from wardbook.models.suggestions import PRIOR_CASES, suggest_diagnoses
 from wardbook.plans import predictions
 
 CUTOFF, FIRST_DAY = date(2025, 7, 1), date(2025, 9, 1)
@@ -128,7 +128,7 @@ def test_suggestions_beat_always_naming_the_commonest_code(spark, folders, table
 
 
 def test_suggestions_follow_the_patient_then_the_specialization_then_everyone(spark):
-    codes = {1: "A" * 30 + "D" * 20, 2: "BBC", 3: "C" * 90}
+    codes = {1: "A" * PRIOR_CASES + "D", 2: "BBC", 3: "C" * 3 * PRIOR_CASES}
     pairs = [(key, name) for key, names in codes.items() for name in names]
     tables = tables_of(
         spark,

@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -93,6 +94,13 @@ def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, input_dir
     assert listed(volume) == [("North", MONDAY, 2)]
 
 
+def test_a_stream_refuses_to_go_on_under_another_rule(spark, folders, output_dir):
+    job = partial(JOBS["stream_hourly_changes"], spark, folders["small"], output_dir=output_dir)
+    job()
+    with pytest.raises(ValueError, match="use a new output folder"):
+        job(late_after_seconds=60)
+
+
 def test_a_running_stream_alerts_when_the_second_booking_comes(spark, input_dir, output_dir):
     def alerts_after_batch(number):
         deadline = time.monotonic() + 600

@@ -8,7 +8,7 @@ from datetime import date
 from typing import Any, get_args
 
 from wardbook.catalog import JOBS
-from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
+from wardbook.period import ReportingPeriod
 from wardbook.session import build_session, size_shuffles
 from wardbook.sources.scratch import scratch_scope
 from wardbook.streaming.runner import Pace
@@ -52,13 +52,14 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = f"--{parameter.name.replace('_', '-')}"
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    default = {"default": parameter.default, "help": "default: %(default)s"}
+    default = _defaulting_to(parameter.default)
     if kind is ReportingPeriod:
-        command.add_argument("--today", **day, **{**default, "default": DEFAULT_PERIOD.today})
+        command.add_argument("--today", **day, **_defaulting_to(parameter.default.today))
         command.add_argument("--start", **day, help="default: 1 January of today's year")
         command.add_argument("--end", **day, help="default: 31 December of today's year")
     elif kind is Pace:
-        command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
+        batch_size = _defaulting_to(parameter.default.files_per_batch)
+        command.add_argument("--files-per-batch", type=int, **batch_size)
         command.add_argument("--poll-interval", help="keep running, such as every '1 minute'")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **default)
@@ -68,6 +69,10 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=kind, **default)
 
 
+def _defaulting_to(value: object) -> dict[str, Any]:
+    return {"default": value, "help": "default: %(default)s"}
+
+
 def _job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, Any]:
     arguments = {}
     for parameter in _keyword_parameters(job):

@@ -13,7 +13,8 @@ from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
 
 # A specialization's usual mix of codes weighs as much as this many of the patient's own cases.
-PRIOR_CASES = 12
+# A short history is mostly chance, so only a long one may overrule the specialization.
+PRIOR_CASES = 100
 
 
 def suggest_diagnoses(tables: ClinicTables, cutoff: date) -> DataFrame:

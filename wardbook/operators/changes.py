@@ -45,13 +45,12 @@ def merge_changes(appointments: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_latest_changes(appointments, latest_changes(changes))
 
 
-def unapplied_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each booking's latest change, unless `applied` holds that change or a later one."""
+def unapplied_changes(latest: DataFrame, applied: DataFrame) -> DataFrame:
+    """Of two results of `latest_changes`, the changes in the first that are newer."""
     position = F.struct(*CHANGE_ORDER)
     reached = applied.select("appointment_id", position.alias("reached"))
     return (
-        latest_changes(changes)
-        .join(reached, "appointment_id", "left")
+        latest.join(reached, "appointment_id", "left")
         .where(F.isnull("reached") | (position > F.col("reached")))
         .drop("reached")
     )

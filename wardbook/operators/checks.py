@@ -163,7 +163,9 @@ def questionable_prescriptions(tables: ClinicTables) -> DataFrame:
     The problems are `inactive_booking`, `issued_before_visit`, and `no_diagnosis` for an active
     booking without a case. A prescription without a known booking breaks a constraint instead.
     """
-    bookings = with_has_case(with_label(tables.appointments, tables.statuses, "left"), tables.cases)
+    prescribing = tables.prescriptions.select("appointment_id").distinct()
+    bookings = with_label(tables.appointments, tables.statuses, "left")
+    bookings = with_has_case(bookings.join(prescribing, "appointment_id"), tables.cases)
     inactive = F.col("status_name").isin(*INACTIVE)
     problems = {
         "inactive_booking": inactive,

@@ -14,7 +14,7 @@ from wardbook.period import ReportingPeriod
 from wardbook.sources.tables import ClinicTables
 
 # Relative standard error of a monthly distinct count.
-MONTHLY_ERROR = 0.02
+MONTHLY_ERROR = 0.015
 # Stored sketches have 2^14 registers: 16 kB at most, for a relative standard error of 0.8%.
 SKETCH_PRECISION = 14
 # Percentiles are off by at most 1/1000 in rank.

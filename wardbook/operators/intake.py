@@ -15,7 +15,7 @@ from wardbook.functions.logic import any_null, first_that_holds
 from wardbook.functions.text import comparable
 from wardbook.functions.times import is_after_hours, parse_time
 from wardbook.operators.constraints import is_outside_domain, is_too_long, standardize, with_known
-from wardbook.operators.relational import join_summary, union_all
+from wardbook.operators.relational import join_summary, shared_keys, union_all
 from wardbook.sources.schema import APPOINTMENT_BATCHES, APPOINTMENTS, PATIENT_BATCHES, PATIENTS
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
@@ -97,11 +97,10 @@ def split_batches(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _with_own_faults(lines: DataFrame, patients: DataFrame) -> DataFrame:
     """Find the faults that do not depend on what becomes of other batches."""
-    registered = patients.select(comparable("email").alias("_email")).distinct()
+    stored = patients.select(comparable("email").alias("_email"))
+    registered = shared_keys(lines, stored, ["_email"]).withColumn("_registered", F.lit(True))
     uses = lines.groupBy("batch_id", "_email").agg(F.count("*").alias("_uses"))
-    emails = join_summary(
-        uses, registered.withColumn("_registered", F.lit(True)), ["_email"], "left"
-    )
+    emails = join_summary(uses, registered, ["_email"], "left")
     faults = {
         "missing_value": any_null(PATIENT_BATCHES.columns),
         "bad_date": parse_date(F.col("date_of_birth")).isNull(),
@@ -110,7 +109,7 @@ def _with_own_faults(lines: DataFrame, patients: DataFrame) -> DataFrame:
         "email_registered": F.col("_registered"),
         "email_repeated_in_batch": F.col("_uses") > 1,
     }
-    return lines.join(emails, ["batch_id", "_email"], "left").select(
+    return join_summary(lines, emails, ["batch_id", "_email"], "left").select(
         *lines.columns, first_that_holds(faults).alias("fault")
     )
 

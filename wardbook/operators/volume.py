@@ -140,7 +140,7 @@ def monthly_unique_patients(tables: ClinicTables, period: ReportingPeriod) -> Da
 
 
 def daily_counts(tables: ClinicTables, start: date | None, end: date) -> DataFrame:
-    """Active bookings per clinic and day that has any. The bookings may be a stream."""
+    """Active bookings per clinic and day that has any."""
     return (
         with_clinic(active_bookings(tables, start, end), tables)
         .groupBy("clinic_name", "appointment_date")

@@ -58,12 +58,11 @@ class RunningCounts:
 
     def apply(self, tables: ClinicTables, feed: DataFrame, draft: Transaction) -> None:
         """Rewrite the rows whose counts the feed alters. Changes already applied do nothing."""
-        applied = _applied_changes(draft)
-        news = materialize(changes.unapplied_changes(feed, applied), draft.spark)
-        in_reach = within_range_of(news, "appointment_id")
-        before = changes.apply_latest_changes(
-            tables.appointments.where(in_reach), applied.where(in_reach)
-        )
+        latest = materialize(changes.latest_changes(feed), draft.spark)
+        in_reach = within_range_of(latest, "appointment_id")
+        applied = _applied_changes(draft).where(in_reach)
+        news = changes.unapplied_changes(latest, applied)
+        before = changes.apply_latest_changes(tables.appointments.where(in_reach), applied)
         difference = self.count(changes.weighted_difference(before, news), tables)
         add_counts(draft, self.name, difference, self.keys)
         draft.upsert(APPLIED, news, ["appointment_id"])

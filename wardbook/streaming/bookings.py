@@ -70,7 +70,8 @@ def stream_daily_volume_by_clinic(
     warehouse = open_output(spark, output_dir, "stream_daily_volume_by_clinic")
     arriving = stream_table(spark, data_dir, "appointments", pace.files_per_batch)
     needed = arriving.select("doctor_id", "appointment_date", "status_id")
-    run_stream(needed.where(dated(period.start, period.end)), warehouse, count, pace)
+    in_period = needed.where(dated(period.start, period.end))
+    run_stream(in_period, warehouse, count, pace, start=period.start, end=period.end)
     return warehouse.read("daily_volume")
 
 

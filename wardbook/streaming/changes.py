@@ -96,5 +96,5 @@ def stream_hourly_changes(
     feed = stream_table(spark, data_dir, "appointment_changes", pace.files_per_batch).select(
         "change_id", hour_start.alias("hour_start"), "change_type", is_late.alias("is_late")
     )
-    run_stream(first_deliveries(feed), warehouse, count, pace)
+    run_stream(first_deliveries(feed), warehouse, count, pace, late_after=late_after_seconds)
     return warehouse.read("hourly_changes")

@@ -30,11 +30,12 @@ _STARTING = Lock()
 class Pace:
     """How a stream takes its input.
 
-    By default it reads all files that are waiting in one micro-batch and stops, which suits a
-    scheduler. With `poll_interval`, such as "1 minute", it runs until it is stopped.
+    By default it works off the files that are waiting and stops, which suits a scheduler. With
+    `poll_interval`, such as "1 minute", it runs until it is stopped. `files_per_batch` bounds the
+    work that a failure can undo.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     poll_interval: str | None = None
 
 
@@ -46,6 +47,7 @@ def run_stream(
     warehouse: Warehouse,
     write: Callable[[DataFrame, Transaction], object],
     pace: Pace,
+    **fixed: object,
 ) -> None:
     """Pass each micro-batch of `rows` to `write`, and commit what that wrote with the batch's id.
 
@@ -53,7 +55,12 @@ def run_stream(
 
     Spark repeats a batch if it stopped before noting it as done. The id tells whether the first
     attempt was committed, and so whether the repeat has anything left to do.
+
+    Input is read only once, so the `fixed` parameters may not change between runs.
     """
+    parameters = {name: str(value) for name, value in fixed.items()}
+    if (earlier := warehouse.notes.get("stream_parameters", parameters)) != parameters:
+        raise ValueError(f"{warehouse.root} was written with {earlier}; use a new output folder")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= warehouse.notes.get("micro_batch", -1):
@@ -62,7 +69,7 @@ def run_stream(
             return
         with scratch_scope(), warehouse.transaction() as draft:
             write(batch, draft)
-            draft.notes["micro_batch"] = batch_id
+            draft.notes.update(micro_batch=batch_id, stream_parameters=parameters)
 
     writer = (
         rows.writeStream.outputMode("update")
