@@ -54,6 +54,16 @@ def test_options_reach_the_job_as_typed_arguments(spark, monkeypatch, name, opti
     job.assert_called_once_with(spark, ["raw", "cleaned"], **expected)
 
 
+@pytest.mark.parametrize(
+    ("options", "message"),
+    [([], "No table appointments"), (["--start", "2026-01-01"], "after its end")],
+)
+def test_a_mistake_is_explained_without_a_traceback(spark, input_dir, capsys, options, message):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["busiest_doctors", input_dir, *options])
+    assert message in capsys.readouterr().err
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

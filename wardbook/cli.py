@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -16,11 +17,22 @@ from wardbook.streaming.runner import Pace
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show its result or save it."""
-    options = _parser().parse_args(arguments)
-    job, spark = JOBS[options.job], build_session(options.master)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wardbook").setLevel(logging.INFO)
+    try:
+        _run(JOBS[options.job], options)
+    except (FileNotFoundError, ValueError) as mistake:
+        parser.exit(1, f"{parser.prog}: {mistake}\n")
+
+
+def _run(job: Callable, options: argparse.Namespace) -> None:
+    arguments = _job_arguments(job, options)
+    spark = build_session(options.master)
     size_shuffles(spark, options.data_dir)
     with scratch_scope():
-        result = job(spark, options.data_dir, **_job_arguments(job, options))
+        result = job(spark, options.data_dir, **arguments)
         if options.save:
             result.write.parquet(options.save)
         else:
@@ -61,6 +73,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         batch_size = _defaulting_to(parameter.default.files_per_batch)
         command.add_argument("--files-per-batch", type=int, **batch_size)
         command.add_argument("--poll-interval", help="keep running, such as every '1 minute'")
+    elif parameter.name == "output_dir":
+        command.add_argument(flag, help="default: a new folder under spark.checkpoint.dir")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **default)
     elif kind is date:

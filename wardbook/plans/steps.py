@@ -1,5 +1,6 @@
 """Run a job as steps that each take effect once, however often the job is started."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook.sources.tables import DataDir, describe_inputs
 from wardbook.sources.warehouse import Transaction, Warehouse, open_output
 
+_log = logging.getLogger(__name__)
+
 
 class Run:
     """A job's progress, kept in its output folder and committed together with each step's tables.
@@ -46,7 +49,9 @@ class Run:
         """
         progress = self.warehouse.notes.get("run", {})
         finished = progress["finished"] if progress.get("identity") == self.identity else {}
-        if step not in finished:
+        if step in finished:
+            _log.info("Skipping %r, which is finished in %s", step, self.warehouse.root)
+        else:
             with self.warehouse.transaction() as draft:
                 finished = {**finished, step: work(draft)}
                 draft.notes["run"] = {"identity": self.identity, "finished": finished}

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A hash join saves both sorts. Spark takes it only if every measured partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A job of many steps has more distinct plans than the default hundred.
@@ -45,6 +47,7 @@ def size_shuffles(spark: SparkSession, folders: Iterable[str]) -> None:
     execution merges partitions that turn out small, so the estimate may err on the high side.
     """
     if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        stored = sum(StoragePath(spark, folder).size() for folder in folders)
+        paths = [StoragePath(spark, folder) for folder in folders]
+        stored = sum(path.size() for path in paths if path.exists())
         needed = max(stored // STORED_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
         spark.conf.set("spark.sql.shuffle.partitions", min(needed, MAX_SHUFFLE_PARTITIONS))

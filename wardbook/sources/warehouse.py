@@ -9,6 +9,7 @@ that nothing refers to. Nothing is ever deleted. One job at a time may write to
 """
 
 import json
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -26,6 +27,8 @@ from wardbook.sources.scratch import new_folder
 # A table that grows by many small writes has them merged once it has more folders than this.
 MAX_FOLDERS = 32
 
+_log = logging.getLogger(__name__)
+
 _DELETED = "_deleted"
 _VERSION = "_version"
 
@@ -178,6 +181,8 @@ class Warehouse(Snapshot):
         tables = {name: asdict(table) for name, table in draft.tables.items()}
         commit = json.dumps({"tables": tables, "notes": draft.notes})
         self._commit_file(draft.version).create_text(commit)
+        changed = [name for name, table in draft.tables.items() if table != self.tables.get(name)]
+        _log.info("Committed version %d of %s: %s", draft.version, self.root, ", ".join(changed))
         self.version, self.tables, self.notes = draft.version, draft.tables, draft.notes
 
     def _commit_file(self, version: int) -> StoragePath:
