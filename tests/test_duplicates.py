@@ -63,8 +63,17 @@ def test_slips_and_changes_match_but_relatives_do_not(spark):
     pairs = duplicates.match_similar_patients(frame(spark, "patients", people))
     scores = {(a, b): score for a, b, score in listed(pairs.drop("matched_on"))}
     assert set(scores) == {(1, 2), (3, 4), (5, 6), (7, 8), (9, 10)}
-    assert 1 == scores[1, 2] > scores[3, 4] > scores[5, 6]
-    assert min(scores.values()) > 0.5
+    assert 1 == scores[1, 2] > scores[9, 10] > scores[5, 6] > scores[3, 4]
+    assert min(scores.values()) > 0.9
+
+
+def test_a_namesake_of_another_age_on_the_family_email_scores_low(spark):
+    family = [
+        person(1, "Piet", "Dorn", date(1950, 1, 1), email="dorn@home.example"),
+        person(2, "Piet", "Lund", email="dorn@home.example"),
+    ]
+    [score] = listed(duplicates.match_similar_patients(frame(spark, "patients", family)), "score")
+    assert score < 0.5
 
 
 def test_many_copies_give_one_pair_each(spark):

@@ -22,6 +22,7 @@ from tests.support.rows import (
     patient,
     stored_rows,
     tables_of,
+    write_tables,
 )
 from wardbook import Warehouse
 from wardbook.operators import scheduling
@@ -80,10 +81,13 @@ def assert_conflict_free(schedule, births):
             assert day.weekday() < 5 and day >= (births.get(row["patient_id"]) or day)
 
 
-def test_one_doctors_day_can_be_looked_up(spark):
+def test_one_doctors_day_can_be_looked_up(spark, input_dir):
     stored = [booking(1), booking(2, time=None), booking(3, TUESDAY), booking(4, doctor=2)]
-    day = scheduling.doctor_day_schedule(frame(spark, "appointments", stored), 1, MONDAY)
+    write_tables(input_dir, appointments=stored)
+    day = jobs.doctor_day_schedule(spark, input_dir, doctor_id=1, day=MONDAY)
     assert listed(day, "appointment_id") == [1, 2]
+    with pytest.raises(ValueError, match="both a doctor and a day"):
+        jobs.doctor_day_schedule(spark, input_dir, doctor_id=1)
 
 
 @pytest.mark.parametrize("tables", FOLDERS)
@@ -133,6 +137,15 @@ def test_weekend_bookings_are_placed_like_one_try_at_a_time(spark, folders, tabl
     assert by_id(dicts(Warehouse(spark, output_dir).read("appointments"))) == stored | moved
 
 
+def test_an_eligible_weekend_booking_blocks_later_ones_even_if_it_is_not_placed(spark):
+    people = {1: (1, 1), 2: (1, 2), 3: (3, 2), 4: (4, 4), 5: (5, 4)}
+    weekend = [booking(key, SATURDAY, doctor=d, patient=p) for key, (d, p) in people.items()]
+    stored = frame(spark, "appointments", [*weekend, booking(6, doctor=4, patient=None)])
+    moves = scheduling.plan_weekend_moves(stored, days_to_try=1)
+    placed = {1: MONDAY, 2: None, 3: None, 4: None, 5: MONDAY}
+    assert dict(listed(moves, "appointment_id", "new_date")) == placed
+
+
 @pytest.mark.parametrize("tables", FOLDERS)
 def test_rebuilding_clears_all_faults_and_spares_the_rest(spark, folders, tables, output_dir):
     folder = folders[tables]

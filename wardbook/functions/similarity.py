@@ -45,11 +45,15 @@ def equality(one: Column, other: Column) -> Column:
 
 
 def name_similarity(one: Column, other: Column) -> Column:
-    """1 for equal names, falling to 0 as the edits between them reach the longer one's length."""
-    return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other))
+    """1 for equal names, falling with their edit distance.
+
+    It falls with the square, because unrelated names have a few letters in common by chance.
+    """
+    return F.pow(1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other)), 2)
 
 
 def date_similarity(one: Column, other: Column) -> Column:
-    """1 for equal dates, 0.5 for dates that two wrong digits would explain, and otherwise 0."""
+    """1 for equal dates, 0.5 for dates within a month or two wrong digits, and otherwise 0."""
     wrong_digits = F.levenshtein(one.cast("string"), other.cast("string"))
-    return F.when(wrong_digits == 0, 1.0).when(wrong_digits <= 2, 0.5).otherwise(0.0)
+    is_slip = (F.abs(F.date_diff(one, other)) <= 31) | (wrong_digits <= 2)
+    return F.when(one == other, 1.0).when(is_slip, 0.5).otherwise(0.0)

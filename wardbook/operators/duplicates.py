@@ -40,15 +40,18 @@ MATCH_RULES = {
     "phone_names_and_birth_year": (("phone", "birth_year", "first_name"), "last_name"),
 }
 
-# How much each field counts towards a pair's score, and how it is compared.
+# For each field: how it is compared, and what agreement and disagreement add to the log odds that
+# two registrations are one person. The weights are set by hand. A shared email says much and a new
+# one little, since people change theirs, whereas with gender it is the other way about.
 SCORED_FIELDS = {
-    "born": (6, date_similarity),
-    "first_name": (5, name_similarity),
-    "last_name": (3, name_similarity),
-    "email": (3, equality),
-    "phone": (2, equality),
-    "gender": (1, equality),
+    "email": (equality, 12, -1),
+    "born": (date_similarity, 9, -4),
+    "phone": (equality, 8, -1),
+    "last_name": (name_similarity, 6, -2),
+    "first_name": (name_similarity, 5, -4),
+    "gender": (equality, 0.5, -3),
 }
+PRIOR_LOG_ODDS = -14
 
 
 def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def match_similar_patients(patients: DataFrame) -> DataFrame:
     Names are compared without case, accents and punctuation, and phones by their digits. Each
     registration that satisfies one of the `MATCH_RULES` with earlier ones is paired, as
     `patient_id_b`, with the first of them, `patient_id_a`. `matched_on` names the rules. `score`,
-    from 0 to 1, is the weighted similarity of the fields that both registrations have.
+    from 0 to 1, weighs up all the `SCORED_FIELDS` that both registrations have.
     """
     profiles = materialize(_profiles(patients))
     blocks = [_block(*fields).alias(rule) for rule, fields in MATCH_RULES.items()]
@@ -108,7 +111,8 @@ def match_similar_patients(patients: DataFrame) -> DataFrame:
         )
         pairs = pairs.join(own_fields, f"patient_id_{side}")
     swapped = {"first_name": "last_name", "last_name": "first_name"}
-    score = F.round(F.greatest(_similarity({}), _similarity(swapped)), 4)
+    log_odds = F.greatest(_log_odds({}), _log_odds(swapped))
+    score = F.round(1 / (1 + F.exp(-log_odds)), 4)
     return pairs.select("patient_id_a", "patient_id_b", score.alias("score"), "matched_on")
 
 
@@ -154,12 +158,11 @@ def _block(equal: tuple[str, ...], nearly_equal: str | None) -> Column:
     return F.struct(key.alias("key"), text.alias("text"))
 
 
-def _similarity(counterparts: Mapping[str, str]) -> Column:
+def _log_odds(counterparts: Mapping[str, str]) -> Column:
     """Compare each field of the struct `a` with the same field of `b`, or with its counterpart."""
-    earned, possible = F.lit(0), F.lit(0)
-    for name, (weight, measure) in SCORED_FIELDS.items():
+    total = F.lit(PRIOR_LOG_ODDS)
+    for name, (similarity, agreeing, differing) in SCORED_FIELDS.items():
         one, other = F.col(f"a.{name}"), F.col(f"b.{counterparts.get(name, name)}")
-        known = one.isNotNull() & other.isNotNull()
-        earned += F.when(known, weight * measure(one, other)).otherwise(0)
-        possible += F.when(known, weight).otherwise(0)
-    return earned / possible
+        evidence = differing + (agreeing - differing) * similarity(one, other)
+        total += F.when(one.isNotNull() & other.isNotNull(), evidence).otherwise(0)
+    return total

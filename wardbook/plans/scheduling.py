@@ -1,6 +1,7 @@
 """Jobs that help to clear clashes by hand, or clear them by moving bookings to free slots."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,19 @@ from wardbook.sources.tables import DataDir, open_tables, read_table
 from wardbook.sources.warehouse import open_output
 
 
-def doctor_day_schedule(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Show the whole day of each double-booked doctor, so that a person can pick a free time."""
-    return scheduling.double_booked_day_schedules(read_table(spark, data_dir, "appointments"))
+def doctor_day_schedule(
+    spark: SparkSession, data_dir: DataDir, *, doctor_id: int | None = None, day: date | None = None
+) -> DataFrame:
+    """Show the whole day of each double-booked doctor, so that a person can pick a free time.
+
+    Given a `doctor_id` and a `day`, it shows that one day instead, double-booked or not.
+    """
+    if (doctor_id is None) != (day is None):
+        raise ValueError("Name both a doctor and a day, or neither")
+    appointments = read_table(spark, data_dir, "appointments")
+    if day is None:
+        return scheduling.double_booked_day_schedules(appointments)
+    return scheduling.doctor_day_schedule(appointments, doctor_id, day)
 
 
 def doctor_free_slots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
