@@ -35,11 +35,20 @@ def taken_quarters(time: Column) -> Column:
     However many bookings a day has, its summary is eight bytes and combines on the map side.
     """
     bookable = ~is_after_hours(time) & ((time - OPENS) % QUARTER_HOUR == 0)
-    quarter = ((time - OPENS) / QUARTER_HOUR).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), quarter)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _quarter(time))
     return F.bit_or(F.when(bookable, bit).otherwise(0))
 
 
+def free_count(taken: Column) -> Column:
+    """How many quarter hours `taken_quarters` leaves free."""
+    return QUARTERS_PER_DAY - F.bit_count(taken)
+
+
+def is_free(time: Column, taken: Column) -> Column:
+    """Whether `taken_quarters` leaves a bookable time free."""
+    return F.getbit(taken, _quarter(time)) == 0
+
+
 def free_times(taken: Column) -> Column:
     """The ascending array of bookable times that `taken_quarters` leaves free."""
     bookable = F.sequence(F.lit(OPENS), F.lit(CLOSES), F.lit(QUARTER_HOUR))
@@ -50,3 +59,7 @@ def nearest_position(times: Column, wanted: Column) -> Column:
     """The position, from 1, of the time closest to `wanted`. The earlier of two equals wins."""
     distances = F.transform(times, lambda time: F.abs(time.cast("long") - wanted))
     return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _quarter(time: Column) -> Column:
+    return ((time - OPENS) / QUARTER_HOUR).cast("int")

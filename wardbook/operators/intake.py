@@ -147,9 +147,11 @@ def _certain_winners(bids: DataFrame) -> DataFrame:
 
     Each task walks a range of batches in order, so it settles a chain of any length within that
     range at once. A batch too large for one range wins if every task finds its share free.
+    The walk is a nested function so that it travels with the task, and executors need no install.
     """
 
     def count_free_emails(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # An email is in doubt if a batch before this range, or an undecided one in it, wants it.
         taken, in_doubt, seen, counts = set(), set(), set(), []
         rows = (row for chunk in chunks for row in chunk.to_pylist())
         for (batch, wanted), own in groupby(rows, lambda row: (row["batch_id"], row["wanted"])):

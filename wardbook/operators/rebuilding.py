@@ -1,37 +1,19 @@
 """Rebuild the schedule so that no booking breaks a calendar rule or clashes with another."""
 
 from collections.abc import Callable, Iterator
-from datetime import date
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import working_day, working_day_number
 from wardbook.functions.labels import COMPLETED, INACTIVE
-from wardbook.functions.times import (
-    QUARTERS_PER_DAY,
-    free_times,
-    nearest_open_time,
-    nearest_position,
-    taken_quarters,
-)
+from wardbook.functions.times import nearest_open_time
+from wardbook.operators import remedies
 from wardbook.operators.bookings import is_before_birth, with_birth_date, with_label
-from wardbook.operators.numbering import number_rows
 from wardbook.operators.relational import join_summary
-from wardbook.operators.slots import (
-    CLAIM,
-    DOCTOR_SLOT,
-    PEOPLE,
-    PERSON,
-    PERSON_DAY,
-    claims,
-    clashes,
-    first_in_line,
-    front_of_queue,
-    seat,
-)
+from wardbook.operators.slots import CLAIM, claims, clashes, first_in_line
 from wardbook.sources.schema import APPOINTMENTS
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
@@ -40,8 +22,6 @@ COLLEAGUES_TO_TRY = 2
 # Each try at a later day skips this many times as many working days as the one before.
 SKIP_GROWTH = 8
 
-_BOOKING = ["appointment_id", "patient_id", *DOCTOR_SLOT, "priority"]
-_TEAM = ["clinic_id", "specialization"]
 _STORED = {
     "doctor_id": "old_doctor_id",
     "appointment_date": "old_date",
@@ -72,11 +52,11 @@ def rebuild_schedule(tables: ClinicTables, allow_other_doctor: bool = True) -> D
     waiting = materialize(_outranked(wishes))
     schedule = materialize(wishes.join(waiting, "appointment_id", "anti"))
     schedule = schedule.withColumn("remedy", F.lit("nearest_valid"))
-    for name, remedy in _remedies(tables.staff, allow_other_doctor):
+    for name, remedy in _mildest_first(tables.staff, allow_other_doctor):
         if waiting.isEmpty():
             break
-        candidates = materialize(remedy(waiting, schedule))
-        placed = materialize(_place(candidates, schedule))
+        candidates = remedy(waiting, schedule)
+        placed = materialize(remedies.place(candidates, schedule))
         schedule = schedule.unionByName(placed.withColumn("remedy", F.lit(name)))
         # A booking that fails on a later day goes on from there, so that it cannot fail for ever.
         tried = candidates if name == "later_day" else waiting
@@ -102,7 +82,7 @@ def _nearest_valid_slots(tables: ClinicTables) -> DataFrame:
                 "appointment_time": valid_time,
             }
         )
-        .select(*_BOOKING)
+        .select(*remedies.WISH)
     )
 
 
@@ -114,149 +94,14 @@ def _outranked(wishes: DataFrame) -> DataFrame:
     return rivals.join(first_in_line(rivals, ["priority"]), "appointment_id", "anti")
 
 
-def _remedies(staff: DataFrame, allow_other_doctor: bool) -> Iterator[tuple[str, _Remedy]]:
+def _mildest_first(staff: DataFrame, allow_other_doctor: bool) -> Iterator[tuple[str, _Remedy]]:
     yield "same_day", lambda waiting, _: waiting
     if allow_other_doctor:
-        teams = _teams(staff)
+        teams = remedies.teams_of(staff)
         for attempt in range(COLLEAGUES_TO_TRY):
-            yield "colleague", partial(_with_colleague, teams, attempt)
+            yield "colleague", partial(remedies.with_colleague, teams, attempt)
     for attempt in count():
-        yield "later_day", partial(_on_later_day, SKIP_GROWTH**attempt)
-
-
-def _teams(staff: DataFrame) -> DataFrame:
-    """The doctors who have colleagues, with their `member` number from 0 and the `team_size`."""
-    doctors = staff.select(F.col("staff_id").alias("doctor_id"), *_TEAM).dropna()
-    sizes = doctors.groupBy(*_TEAM).agg(F.count("*").alias("team_size"))
-    numbered = number_rows(doctors, "member", ["doctor_id"], _TEAM)
-    return materialize(
-        join_summary(numbered, sizes.where(F.col("team_size") > 1), _TEAM, "inner").withColumn(
-            "member", F.col("member") - 1
-        )
-    )
-
-
-def _with_colleague(teams: DataFrame, attempt: int, waiting: DataFrame, _: DataFrame) -> DataFrame:
-    """Spread the bookings evenly over their doctor's colleagues, a different one each attempt."""
-    size = F.col("team_size")
-    stride = 1 + F.pmod(F.hash("appointment_id").cast("long") + attempt, size - 1)
-    return (
-        waiting.join(teams, "doctor_id")
-        .withColumn("member", (F.col("member") + stride) % size)
-        .drop("doctor_id", "team_size")
-        .join(teams, [*_TEAM, "member"])
-        .select(*_BOOKING)
-    )
-
-
-def _on_later_day(skip: int, waiting: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Queue the bookings for working days with room, at least `skip` working days ahead.
-
-    A booking queues for whichever of its doctor and its patient has more bookings. A growing `skip`
-    soon leaves behind any stretch of days in which the other one is never free.
-    """
-    backlogs = claims(waiting).groupBy(*PERSON).count()
-    calendars = materialize(_calendars(schedule, backlogs, PERSON))
-    loads = (
-        calendars.select(*PERSON, F.bit_count("taken").alias("count"))
-        .unionByName(backlogs)
-        .groupBy(*PERSON)
-        .agg(F.sum("count").alias("count"))
-    )
-    queued = (
-        _with_busier_person(waiting, loads, [])
-        .withColumn("day", working_day_number("appointment_date") + skip)
-        .where(F.col("day") <= working_day_number(F.lit(date.max)))
-        .select(*_BOOKING, *PERSON, "day")
-    )
-    queued = number_rows(queued, "ticket", ["day", "priority", "appointment_id"], PERSON)
-    return (
-        queued.drop("appointment_date")
-        .join(_ticket_days(queued, calendars), [*PERSON, "ticket"])
-        .select(*_BOOKING)
-    )
-
-
-def _ticket_days(queued: DataFrame, calendars: DataFrame) -> DataFrame:
-    """The day on which each `ticket` of each person's queue is served.
-
-    By any day a queue has served as many as there was room for, less the room that went unused
-    while nobody was waiting. Both are running totals over one row per day, not one per booking.
-    """
-    arrivals = queued.groupBy(*PERSON, "day").agg(F.count("*").alias("arrivals"))
-    booked = calendars.select(*PERSON, working_day_number("appointment_date").alias("day"), "taken")
-    known_days = arrivals.join(booked, [*PERSON, "day"], "full")
-    emptied_by = F.max("day") + F.ceil(F.sum("arrivals") / QUARTERS_PER_DAY).cast("int")
-    last_day = F.least(emptied_by, working_day_number(F.lit(date.max)))
-    first_day = F.min(F.when(F.isnotnull("arrivals"), F.col("day")))
-    days = (
-        known_days.groupBy(*PERSON)
-        .agg(F.sequence(first_day, last_day).alias("days"))
-        .select(*PERSON, F.explode("days").alias("day"))
-        .join(known_days, [*PERSON, "day"], "left")
-        .fillna(0, ["arrivals", "taken"])
-    )
-    so_far = Window.partitionBy(*PERSON).orderBy("day")
-    return (
-        days.withColumn("room", F.sum(QUARTERS_PER_DAY - F.bit_count("taken")).over(so_far))
-        .withColumn("spare", F.col("room") - F.sum("arrivals").over(so_far))
-        .withColumn("served", F.col("room") - F.greatest(F.max("spare").over(so_far), F.lit(0)))
-        .withColumn("next_ticket", F.lag("served", 1, 0).over(so_far) + 1)
-        .where(F.col("next_ticket") <= F.col("served"))
-        .select(
-            *PERSON,
-            working_day(F.col("day")).alias("appointment_date"),
-            F.explode(F.sequence("next_ticket", "served")).alias("ticket"),
-        )
-    )
-
-
-def _place(candidates: DataFrame, schedule: DataFrame) -> DataFrame:
-    """The candidates that get a time on their day at which doctor and patient are both free.
-
-    Times are shared out on the day of whichever of the two has more candidates. A booking is left
-    for the next remedy if that time does not suit the other.
-    """
-    demand = claims(candidates).groupBy(*PERSON_DAY).count()
-    days = materialize(demand.join(_calendars(schedule, demand, PERSON_DAY), PERSON_DAY, "left"))
-    doctor_taken, patient_taken = (F.zeroifnull(f"{kind}.taken") for kind in PEOPLE)
-    both_free = free_times(doctor_taken.bitwiseOR(patient_taken))
-    nearest = F.element_at(both_free, nearest_position(both_free, F.col("appointment_time")))
-    hopeful = (
-        _with_busier_person(candidates, days, ["appointment_date"])
-        .where(F.size(both_free) > 0)
-        .withColumn("appointment_time", nearest)
-    )
-    own_taken = F.when(F.col("kind") == "doctor", doctor_taken).otherwise(patient_taken)
-    front = front_of_queue(hopeful, PERSON_DAY).withColumn("free_times", free_times(own_taken))
-    proposals = (
-        seat(front, PERSON_DAY)
-        .where(F.array_contains(both_free, F.col("new_time")))
-        .withColumn("appointment_time", F.col("new_time"))
-    )
-    return first_in_line(proposals.select(*_BOOKING), ["priority"])
-
-
-def _calendars(schedule: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    """The `taken` quarter hours per person and day, for the people or days that are wanted."""
-    taken = taken_quarters(F.col("appointment_time")).alias("taken")
-    return claims(schedule).groupBy(*PERSON_DAY).agg(taken).join(wanted, keys, "semi")
-
-
-def _with_busier_person(bookings: DataFrame, facts: DataFrame, also_by: list[str]) -> DataFrame:
-    """Add the `doctor`'s and the `patient`'s row of `facts`, and who has the higher `count`."""
-    for kind, person in PEOPLE.items():
-        own_facts = facts.where(F.col("kind") == kind).select(
-            F.col("person_id").alias(person), *also_by, F.struct("*").alias(kind)
-        )
-        bookings = join_summary(bookings, own_facts, [person, *also_by], "left")
-    doctor_busier = F.zeroifnull("doctor.count") >= F.zeroifnull("patient.count")
-    return bookings.withColumns(
-        {
-            "kind": F.when(doctor_busier, "doctor").otherwise("patient"),
-            "person_id": F.when(doctor_busier, F.col("doctor_id")).otherwise(F.col("patient_id")),
-        }
-    )
+        yield "later_day", partial(remedies.on_later_day, SKIP_GROWTH**attempt)
 
 
 def _beside_stored(schedule: DataFrame, appointments: DataFrame) -> DataFrame:

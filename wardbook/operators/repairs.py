@@ -15,6 +15,7 @@ from wardbook.operators.bookings import is_before_birth, labelled, with_birth_da
 from wardbook.operators.numbering import number_rows
 from wardbook.operators.relational import join_summary
 from wardbook.operators.slots import SLOT, blocked
+from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
 
 AFFECTED = "affected"
@@ -83,7 +84,8 @@ def plan_prebirth_dates(
 
 def mark_planned_dates(appointments: DataFrame, plan: DataFrame) -> DataFrame:
     """All bookings, of which those in a `plan_prebirth_dates` result are moved and affected."""
-    new_dates = plan.select("appointment_id", "new_appointment_date")
+    # Written down, a small plan is known to be small, which spares the bookings a shuffle.
+    new_dates = materialize(plan.select("appointment_id", "new_appointment_date"))
     planned = appointments.join(new_dates, "appointment_id", "left")
     return _assign(planned, appointments.columns, "appointment_date", F.col("new_appointment_date"))
 

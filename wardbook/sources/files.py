@@ -30,10 +30,6 @@ class StoragePath:
         """When this file or folder last changed, in milliseconds since 1970."""
         return self._system.getFileStatus(self._path).getModificationTime()
 
-    def remove(self) -> None:
-        """Delete this folder and everything in it."""
-        self._system.delete(self._path, True)
-
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path)

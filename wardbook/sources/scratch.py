@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.sources.files import StoragePath
 
-_written_in_scope: ContextVar[list[StoragePath]] = ContextVar("written_in_scope")
+
+class _ScratchFolder(StoragePath):
+    """A folder under a name of its own making, and the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, new_folder(spark, "scratch"))
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+
+_written_in_scope: ContextVar[list[_ScratchFolder]] = ContextVar("written_in_scope")
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -47,11 +58,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     read back in `spark` if it is given: a stream's own session has adaptive execution turned off.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(folder)
+    folder = _ScratchFolder(spark)
+    rows.write.mode("errorifexists").parquet(folder.location)
     if (written := _written_in_scope.get(None)) is not None:
-        written.append(StoragePath(spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+        written.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.location)
 
 
 @contextmanager
@@ -60,7 +71,7 @@ def scratch_scope() -> Iterator[None]:
 
     A DataFrame made in the block may depend on them, so write or collect it before leaving.
     """
-    written: list[StoragePath] = []
+    written: list[_ScratchFolder] = []
     outer = _written_in_scope.set(written)
     try:
         yield
