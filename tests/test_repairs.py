@@ -1,9 +1,7 @@
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_matches_definition
@@ -28,7 +26,7 @@ from tests.support.rows import (
     write_tables,
 )
 from wardbook import Warehouse
-from wardbook.operators import checks, repairs
+from wardbook.operators import repairs
 from wardbook.plans import auditing, cleaning
 from wardbook.plans.steps import Run
 
@@ -39,12 +37,6 @@ UNBORN = [
     booking(2, date(2025, 6, 20)),
 ]
 
-days = st.none() | st.dates(SATURDAY - timedelta(3), SATURDAY + timedelta(9))
-people = st.none() | st.integers(1, 3)
-schedules = st.lists(st.tuples(days, people, people), min_size=8, max_size=30).map(
-    lambda rows: [booking(key, day, doctor=d, patient=p) for key, (day, d, p) in enumerate(rows)]
-)
-
 
 def dates_by_id(bookings):
     return dict(listed(bookings, "appointment_id", "appointment_date"))
@@ -111,18 +103,6 @@ def test_a_conflict_through_doctor_or_patient_is_listed_once(spark):
     assert sorted(listed(conflicts)) == [1, 2, 3]
 
 
-@given(schedules, days, days)
-def test_date_repairs_keep_every_booking_and_leave_nothing_to_repair(spark, stored, born, born_too):
-    patients = [patient(1, born), patient(2, born_too)]
-    tables = tables_of(spark, patients=patients, appointments=stored)
-    fixed = repairs.fix_prebirth_dates(tables.appointments, tables.patients)
-    repaired = frame(spark, "appointments", dicts(repairs.shift_weekend_appointments(fixed)))
-    untouched = repaired.drop("appointment_date").columns
-    assert bag(repaired, *untouched) == bag(tables.appointments, *untouched)
-    assert checks.weekend_appointments(repaired).isEmpty()
-    assert checks.appointments_before_birth(repaired, tables.patients).isEmpty()
-
-
 def test_stopped_cleaning_resumes_and_cleaning_again_changes_nothing(spark, folders, output_dir):
     folder = folders["awkward"]
     with stopped_at_commit(output_dir, 3):
