@@ -16,6 +16,8 @@ from wardbook.sources.tables import ClinicTables
 # A short history is mostly chance, so only a long one may overrule the specialization.
 PRIOR_CASES = 100
 
+_SETTING = ["patient_id", "specialization"]
+
 
 def suggest_diagnoses(tables: ClinicTables, cutoff: date) -> DataFrame:
     """A `suggested_code`, for a person to review, for each completed visit that has no case.
@@ -35,41 +37,46 @@ def suggest_diagnoses(tables: ClinicTables, cutoff: date) -> DataFrame:
         .groupBy("patient_id", "specialization", "diagnosis_code")
         .count()
     )
-    cases = F.sum("count")
-    prior = PRIOR_CASES * cases / F.sum(cases).over(Window.partitionBy("specialization"))
-    priors = materialize(
-        learnt.groupBy("specialization", "diagnosis_code").agg(
-            cases.alias("count"), prior.alias("prior")
-        )
-    )
-    commonest = (
-        priors.groupBy("diagnosis_code")
-        .agg(cases.alias("count"))
-        .agg(_best(F.col("count"))["diagnosis_code"])
-        .scalar()
-    )
-    usual = priors.groupBy("specialization").agg(_best(F.col("prior")).alias("usual"))
-
-    wanted = (
+    wanted = materialize(
         with_has_case(visits, tables.cases)
         .withColumn("is_missing", ~F.col("has_case"))
         .where(F.col("is_missing") | dated(cutoff))
+        .select("appointment_id", "is_missing", *_SETTING)
     )
-    setting = ["patient_id", "specialization"]
-    wanted = materialize(wanted.select("appointment_id", "is_missing", *setting))
-    own_codes = learnt.groupBy("patient_id", "diagnosis_code").agg(cases.alias("count"))
-    personal = (
-        wanted.select(*setting)
+    priors = materialize(_priors(learnt))
+    usual = priors.groupBy("specialization").agg(_best(F.col("prior")).alias("usual"))
+    scored = join_summary(wanted, _best_own_codes(wanted, learnt, priors), _SETTING, "left")
+    scored = join_summary(scored, usual, ["specialization"], "left")
+    code = F.coalesce(F.least("personal", "usual")["diagnosis_code"], _commonest_code(priors))
+    return scored.select("appointment_id", "is_missing", code.alias("suggested_code"))
+
+
+def _priors(learnt: DataFrame) -> DataFrame:
+    """Per specialization and code, the `count` of cases and the `prior` score."""
+    cases = F.sum("count")
+    share = cases / F.sum(cases).over(Window.partitionBy("specialization"))
+    return learnt.groupBy("specialization", "diagnosis_code").agg(
+        cases.alias("count"), (PRIOR_CASES * share).alias("prior")
+    )
+
+
+def _best_own_codes(wanted: DataFrame, learnt: DataFrame, priors: DataFrame) -> DataFrame:
+    """Per patient and specialization that is wanted, the best of the patient's earlier codes."""
+    own_codes = learnt.groupBy("patient_id", "diagnosis_code").agg(F.sum("count").alias("count"))
+    return (
+        wanted.select(*_SETTING)
         .distinct()
         .join(own_codes, "patient_id")
         .join(priors.drop("count"), ["specialization", "diagnosis_code"], "left")
-        .groupBy(*setting)
+        .groupBy(*_SETTING)
         .agg(_best(F.col("count") + F.zeroifnull("prior")).alias("personal"))
     )
-    scored = join_summary(wanted, personal, setting, "left")
-    scored = join_summary(scored, usual, ["specialization"], "left")
-    code = F.coalesce(F.least("personal", "usual")["diagnosis_code"], commonest)
-    return scored.select("appointment_id", "is_missing", code.alias("suggested_code"))
+
+
+def _commonest_code(priors: DataFrame) -> Column:
+    """What is suggested when nothing is known of either the patient or the specialization."""
+    totals = priors.groupBy("diagnosis_code").agg(F.sum("count").alias("count"))
+    return totals.agg(_best(F.col("count"))["diagnosis_code"]).scalar()
 
 
 def _best(score: Column) -> Column:
