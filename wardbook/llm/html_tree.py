@@ -1,0 +1,168 @@
+"""Turn the token stream of a page, however broken, into a tree of blocks and their texts."""
+
+import re
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from html.parser import HTMLParser
+
+TEXT = "#text"
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+
+# Groups of HTML elements, by what they do to text.
+_INLINE = frozenset(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt "
+    "ruby s samp small span strike strong sub sup time tt u var".split()
+)
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_UNREAD = frozenset(
+    "audio button canvas datalist iframe noscript object script select style svg template "
+    "textarea title video".split()
+)
+_FRAME = frozenset({"html", "head", "body"})
+# An open element with an optional end tag, and the start tags that end it.
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
+
+# Elements, roles and words in a class or id by which a page declares its furniture.
+_FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "header", "menu", "nav"})
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo related replies reply search "
+    "share sidebar social sponsor sponsored subscribe toolbar widget".split()
+)
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Deeper blocks become siblings, as in a browser. Their text is kept.
+_MAX_DEPTH = 48
+
+
+@dataclass(eq=False, slots=True)
+class Block:
+    """A block element, labelled by its tag and first class, or a run of text between such tags."""
+
+    tag: str
+    label: str
+    parent: "Block | None" = None
+    furniture: bool = False
+    text: str = ""
+    link_chars: int = 0
+    children: list["Block"] = field(default_factory=list)
+
+    def descendants(self) -> Iterator["Block"]:
+        """This block and all below it, in page order."""
+        pending = [self]
+        while pending:
+            block = pending.pop()
+            yield block
+            pending += reversed(block.children)
+
+    def ancestors(self) -> Iterator["Block"]:
+        """This block and all around it, from the inside out."""
+        block = self
+        while block:
+            yield block
+            block = block.parent
+
+
+def parse_page(html: str) -> Block:
+    """The root block. References are decoded, and white space within a text is one space."""
+    builder = _TreeBuilder()
+    # Browsers read a marked section as a comment, whereas the tokenizer may refuse it.
+    builder.feed(html.replace("<![", "<!"))
+    builder.close()
+    builder.end_text()
+    return builder.root
+
+
+class _TreeBuilder(HTMLParser):
+    def __init__(self) -> None:
+        super().__init__()
+        self.root = Block("body", "body")
+        self._open, self._open_tags = [self.root], Counter()
+        self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._skipped_tag, self._skipped_depth = "", 0
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self._skipped_depth:
+            self._skipped_depth += tag == self._skipped_tag
+        elif tag in _VOID:
+            if tag in ("br", "hr"):
+                self._pieces.append(" ")
+        elif tag in _UNREAD or (tag in _INLINE and _is_furniture(tag, dict(attrs))):
+            self._skipped_tag, self._skipped_depth = tag, 1
+        elif tag in _INLINE:
+            self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
+        elif tag not in _FRAME:
+            self._start_block(tag, dict(attrs))
+
+    def handle_endtag(self, tag: str) -> None:
+        if self._skipped_depth and not (self._skipped_tag in _INLINE and self._open_tags[tag]):
+            self._skipped_depth -= tag == self._skipped_tag
+        elif tag == "a":
+            self._in_link = False
+        elif self._open_tags[tag]:
+            self.end_text()
+            self._skipped_depth, self._in_link = 0, False
+            while self._end_block().tag != tag:
+                pass
+        elif tag == "p":
+            self.end_text()
+
+    def handle_data(self, data: str) -> None:
+        if not self._skipped_depth:
+            self._pieces.append(data)
+            if self._in_link:
+                self._link_chars += len(data.strip())
+
+    def end_text(self) -> None:
+        """Close the run of text that has been read since the last block tag."""
+        if text := " ".join("".join(self._pieces).split()):
+            parent, links = self._parent(), min(self._link_chars, len(text))
+            parent.children.append(Block(TEXT, TEXT, parent, self._open[-1].furniture, text, links))
+        self._pieces, self._link_chars = [], 0
+
+    def _start_block(self, tag: str, attributes: dict) -> None:
+        self.end_text()
+        while self._open[-1].tag == "p" or tag in _ENDED_BY.get(self._open[-1].tag, ()):
+            self._end_block()
+        furniture = self._open[-1].furniture or _is_furniture(tag, attributes)
+        if tag in HEADINGS and self._open[-1].tag == "header" and self._open_tags["article"]:
+            furniture = self._open[-2].furniture
+        name = (attributes.get("class") or attributes.get("id") or "").split()[:1]
+        label = ".".join([tag, *_NAME_WORD.findall(name[0])]) if name else tag
+        block = Block(tag, label, self._parent(), furniture)
+        block.parent.children.append(block)
+        self._open.append(block)
+        self._open_tags[tag] += 1
+
+    def _end_block(self) -> Block:
+        self._open_tags[self._open[-1].tag] -= 1
+        return self._open.pop()
+
+    def _parent(self) -> Block:
+        return self._open[min(len(self._open), _MAX_DEPTH) - 1]
+
+
+def _is_furniture(tag: str, attributes: dict) -> bool:
+    if tag in _FURNITURE_TAGS or "hidden" in attributes:
+        return True
+    if not attributes:
+        return False
+    if (style := attributes.get("style")) and _HIDING_STYLE.search(style):
+        return True
+    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
+    # A class such as "has-sidebar" describes what stands beside the element.
+    return any(
+        word.lower() in _FURNITURE_WORDS
+        for name in names
+        if not name.startswith(("has-", "no-", "with-"))
+        for word in _NAME_WORD.findall(name)
+    )
