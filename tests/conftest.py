@@ -57,17 +57,24 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+class Folders(dict):
+    """Input folders by name. The samples are looked up only by the tests that read them."""
+
+    SAMPLES = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / self.SAMPLES[name])
+
+
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory) -> dict[str, str]:
+def folders(tmp_path_factory) -> Folders:
     """Input folders that tests may read but not change."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(samples / "sf0.001"),
-        "medium": str(samples / "sf0.01"),
-        "large": str(samples / "sf0.1"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SPECS}),
-    }
+    return Folders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SPECS}),
+    )
 
 
 @pytest.fixture
