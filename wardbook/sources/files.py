@@ -30,6 +30,13 @@ class StoragePath:
         """When this file or folder last changed, in milliseconds since 1970."""
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def move_to(self, location: str) -> None:
+        """Give this file or folder another path on the same storage, which must be unused."""
+        target = StoragePath(self._spark, location)
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(location)
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path)
@@ -40,11 +47,10 @@ class StoragePath:
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if it already exists."""
-        draft = StoragePath(self._spark, f"{self.location}.{uuid4().hex}.draft")._path
-        stream = self._system.create(draft, False)
+        draft = StoragePath(self._spark, f"{self.location}.{uuid4().hex}.draft")
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(self.location)
+        draft.move_to(self.location)

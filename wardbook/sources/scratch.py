@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -66,15 +66,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Sequence[StoragePath]]:
     """Remove, on leaving the block, the folders that `materialize` created inside it.
 
     A DataFrame made in the block may depend on them, so write or collect it before leaving.
+    The block is given those folders. As a decorator, it suits a job that returns what it wrote.
     """
     written: list[_ScratchFolder] = []
     outer = _written_in_scope.set(written)
     try:
-        yield
+        yield written
     finally:
         _written_in_scope.reset(outer)
         for folder in written:

@@ -5,6 +5,7 @@ from functools import cache, partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.sources.files import StoragePath
@@ -102,11 +103,21 @@ def describe_inputs(
         if isinstance(source, Warehouse):
             described[name] = f"{source.root}, version {source.version}"
         else:
-            path = StoragePath(spark, source)
-            described[name] = f"{source}, {path.size()} bytes, modified {path.modified_at()}"
+            described[name] = f"{source}, {_describe_files(spark, source)}"
     return described
 
 
+def _describe_files(spark: SparkSession, location: str) -> str:
+    """A text that changes with the path, length or time of any file there."""
+    path = StoragePath(spark, location)
+    if path.is_file():
+        return f"{path.size()} bytes, modified {path.modified_at()}"
+    # Spark lists a large folder in parallel, and opens no file unless its content is selected.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{} files, digest {}".format(*files.agg(F.count("*"), digest).first())
+
+
 def _find(spark: SparkSession, data_dir: DataDir, name: str) -> str | Warehouse:
     folders = [data_dir] if isinstance(data_dir, (str, PathLike)) else data_dir
     for folder in reversed(folders):
