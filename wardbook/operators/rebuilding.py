@@ -1,8 +1,6 @@
 """Rebuild the schedule so that no booking breaks a calendar rule or clashes with another."""
 
-from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,24 +16,19 @@ from wardbook.sources.schema import APPOINTMENTS
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
 
-COLLEAGUES_TO_TRY = 2
-# Each try at a later day skips this many times as many working days as the one before.
-SKIP_GROWTH = 8
-
 _STORED = {
     "doctor_id": "old_doctor_id",
     "appointment_date": "old_date",
     "appointment_time": "old_time",
 }
 
-# Takes the waiting bookings and the schedule so far; returns them with the doctor and day to try.
-_Remedy = Callable[[DataFrame, DataFrame], DataFrame]
-
 
-def rebuild_schedule(tables: ClinicTables, allow_other_doctor: bool = True) -> DataFrame:
+def rebuild_schedule(
+    tables: ClinicTables, allow_other_doctor: bool = True, task_rows: int = remedies.TASK_ROWS
+) -> DataFrame:
     """Every booking on a working day, in opening hours, not before birth and free of clashes.
 
-    Each booking gets the mildest `remedy` that works, and is never moved again once placed:
+    Each booking gets the mildest `remedy` for which the final schedule has room:
 
     - `kept`: nothing changes. In a clash, a completed visit stays before a pending one, that
       before a canceled one, and otherwise the lowest id.
@@ -46,24 +39,43 @@ def rebuild_schedule(tables: ClinicTables, allow_other_doctor: bool = True) -> D
     - `later_day`: the first later working day with room.
     - `unplaced`: no room before the end of the year 9999; the booking stays as stored.
 
-    The stored values are returned as `old_doctor_id`, `old_date` and `old_time`.
+    The stored values are returned as `old_doctor_id`, `old_date` and `old_time`. A task seats
+    about `task_rows` bookings at most.
     """
     wishes = materialize(_nearest_valid_slots(tables))
     waiting = materialize(_outranked(wishes))
     schedule = materialize(wishes.join(waiting, "appointment_id", "anti"))
     schedule = schedule.withColumn("remedy", F.lit("nearest_valid"))
-    for name, remedy in _mildest_first(tables.staff, allow_other_doctor):
-        if waiting.isEmpty():
-            break
-        candidates = remedy(waiting, schedule)
-        placed = materialize(remedies.place(candidates, schedule))
-        schedule = schedule.unionByName(placed.withColumn("remedy", F.lit(name)))
-        # A booking that fails on a later day goes on from there, so that it cannot fail for ever.
-        tried = candidates if name == "later_day" else waiting
-        waiting = materialize(tried.join(placed, "appointment_id", "anti"))
+    mildest_first = {
+        "same_day": remedies.on_same_day,
+        "colleague": partial(remedies.with_colleague, tables.staff) if allow_other_doctor else None,
+        "later_day": remedies.on_later_day,
+    }
+    for name, remedy in mildest_first.items():
+        if remedy and not waiting.isEmpty():
+            placed = remedy(waiting, schedule, task_rows)
+            schedule = schedule.unionByName(placed.withColumn("remedy", F.lit(name)))
+            waiting = materialize(waiting.join(placed, "appointment_id", "anti"))
     return _beside_stored(schedule, tables.appointments)
 
 
+def disturbance(schedule: DataFrame, statuses: DataFrame) -> DataFrame:
+    """How many bookings of each status got each remedy, and by how many days they moved.
+
+    It shows, for one, how many completed visits a rebuilt schedule credits to another doctor.
+    """
+    days = F.date_diff("appointment_date", "old_date")
+    return (
+        with_label(schedule, statuses, "left")
+        .groupBy("remedy", "status_name")
+        .agg(
+            F.count("*").alias("booking_count"),
+            F.avg(days).alias("mean_days_moved"),
+            F.max(days).alias("most_days_moved"),
+        )
+    )
+
+
 def _nearest_valid_slots(tables: ClinicTables) -> DataFrame:
     """Each booking at the closest slot that the calendar rules allow. Low `priority` goes first."""
     day, time, label = F.col("appointment_date"), F.col("appointment_time"), F.col("status_name")
@@ -94,16 +106,6 @@ def _outranked(wishes: DataFrame) -> DataFrame:
     return rivals.join(first_in_line(rivals, ["priority"]), "appointment_id", "anti")
 
 
-def _mildest_first(staff: DataFrame, allow_other_doctor: bool) -> Iterator[tuple[str, _Remedy]]:
-    yield "same_day", lambda waiting, _: waiting
-    if allow_other_doctor:
-        teams = remedies.teams_of(staff)
-        for attempt in range(COLLEAGUES_TO_TRY):
-            yield "colleague", partial(remedies.with_colleague, teams, attempt)
-    for attempt in count():
-        yield "later_day", partial(remedies.on_later_day, SKIP_GROWTH**attempt)
-
-
 def _beside_stored(schedule: DataFrame, appointments: DataFrame) -> DataFrame:
     rebuilt = (
         appointments.withColumnsRenamed(_STORED)

@@ -1,172 +1,211 @@
 """Find room for bookings that cannot have the slot that they wish for.
 
-`with_colleague` and `on_later_day` choose a doctor and a day for each waiting booking, and `place`
-then finds it a time. All of them take the `schedule` of the bookings that are settled already.
+Each remedy takes the `waiting` bookings and the `schedule` of the settled ones, and returns those
+that it places. It goes on until an exact test shows that it has room for none of the others.
+
+A pass deals the bookings to tasks of about `task_rows`, with the calendars that they need, and a
+long queue is cut into pieces. A task seats its share in turn (`seating`). Where two tasks give
+away one person's slot, the first in line keeps it and the other tries again in the next pass.
 """
 
+from collections.abc import Callable
 from datetime import date
+from itertools import count
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardbook.functions.dates import working_day, working_day_number
-from wardbook.functions.times import (
-    QUARTERS_PER_DAY,
-    free_count,
-    free_times,
-    is_free,
-    nearest_position,
-    taken_quarters,
-)
-from wardbook.operators.numbering import number_rows
+from wardbook.functions.times import taken_quarters
+from wardbook.operators import seating
 from wardbook.operators.relational import join_summary
-from wardbook.operators.slots import (
-    DOCTOR_SLOT,
-    PEOPLE,
-    PERSON,
-    PERSON_DAY,
-    claims,
-    first_in_line,
-    front_of_queue,
-    seat,
-)
+from wardbook.operators.slots import DOCTOR_SLOT, PEOPLE, PERSON, claims, first_in_line
 from wardbook.sources.scratch import materialize
 
 # A booking with the doctor and slot that it would like. A low priority goes first.
 WISH = ["appointment_id", "patient_id", *DOCTOR_SLOT, "priority"]
+TASK_ROWS = 10_000
 
 _TEAM = ["clinic_id", "specialization"]
+_POOL_DAY = ["pool", "day"]
 
 
-def place(candidates: DataFrame, schedule: DataFrame) -> DataFrame:
-    """The candidates that get a time on their day at which doctor and patient are both free.
+def on_same_day(waiting: DataFrame, schedule: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Place bookings at the nearest quarter hour at which their doctor and patient are free."""
+    # Each doctor is a pool of one. A booking without a doctor has a pool to itself.
+    pool = F.xxhash64(F.isnull("doctor_id"), F.coalesce("doctor_id", "appointment_id"))
+    waiting = waiting.withColumn("pool", pool)
+    return _in_pools(waiting, waiting.select("pool", "doctor_id").distinct(), schedule, task_rows)
 
-    Times are shared out on the day of whichever of the two has more candidates. A booking is left
-    for the next remedy if that time does not suit the other.
-    """
-    demand = claims(candidates).groupBy(*PERSON_DAY).count()
-    days = demand.join(_calendars(schedule, demand, PERSON_DAY), PERSON_DAY, "left")
-    doctor_taken, patient_taken = (F.zeroifnull(f"{kind}.taken") for kind in PEOPLE)
-    either_taken = doctor_taken.bitwiseOR(patient_taken)
-    nearest = nearest_position(F.col("both_free"), F.col("appointment_time"))
-    hopeful = (
-        _with_busier_person(candidates, days, ["appointment_date"])
-        .where(free_count(either_taken) > 0)
-        .withColumn("both_free", free_times(either_taken))
-        .withColumn("appointment_time", F.element_at("both_free", nearest))
-    )
-    own_taken = F.when(F.col("kind") == "doctor", doctor_taken).otherwise(patient_taken)
-    front = front_of_queue(hopeful, PERSON_DAY).withColumn("free_times", free_times(own_taken))
-    proposals = (
-        seat(front, PERSON_DAY)
-        .where(is_free(F.col("new_time"), either_taken))
-        .withColumn("appointment_time", F.col("new_time"))
-    )
-    return first_in_line(proposals.select(*WISH), ["priority"])
-
-
-def teams_of(staff: DataFrame) -> DataFrame:
-    """The doctors who share a clinic and specialization, as `member` from 0 of a `team_size`."""
-    doctors = staff.select(F.col("staff_id").alias("doctor_id"), *_TEAM).dropna()
-    sizes = doctors.groupBy(*_TEAM).agg(F.count("*").alias("team_size"))
-    numbered = number_rows(doctors, "member", ["doctor_id"], _TEAM)
-    members = join_summary(numbered, sizes.where(F.col("team_size") > 1), _TEAM, "inner")
-    return materialize(members.withColumn("member", F.col("member") - 1))
-
-
-def with_colleague(teams: DataFrame, attempt: int, waiting: DataFrame, _: DataFrame) -> DataFrame:
-    """Spread the bookings evenly over their doctor's colleagues, a different one each attempt."""
-    size = F.col("team_size")
-    stride = 1 + F.pmod(F.hash("appointment_id").cast("long") + attempt, size - 1)
-    return materialize(
-        waiting.join(teams, "doctor_id")
-        .withColumn("member", (F.col("member") + stride) % size)
-        .drop("doctor_id", "team_size")
-        .join(teams, [*_TEAM, "member"])
-        .select(*WISH)
+
+def with_colleague(
+    staff: DataFrame, waiting: DataFrame, schedule: DataFrame, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Place bookings on their day with any free doctor of the same clinic and specialization."""
+    teams = staff.dropna(subset=_TEAM).select(
+        F.xxhash64(*_TEAM).alias("pool"), F.col("staff_id").alias("doctor_id")
     )
+    return _in_pools(waiting.join(teams, "doctor_id"), teams, schedule, task_rows)
 
 
-def on_later_day(skip: int, waiting: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Queue the bookings for working days with room, at least `skip` working days ahead.
+def on_later_day(waiting: DataFrame, schedule: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Place bookings on the first later working day on which their doctor and patient are free.
 
-    A booking queues for whichever of its doctor and its patient has more bookings. A growing `skip`
-    soon leaves behind any stretch of days in which the other one is never free.
+    A booking that loses its seat leaves a gap, which others may have passed by then. So placed
+    bookings move up in further passes, until none lies beyond a day with room for it.
     """
-    backlogs = claims(waiting).groupBy(*PERSON).count()
-    calendars = materialize(_calendars(schedule, backlogs, PERSON))
-    loads = (
-        calendars.select(*PERSON, F.bit_count("taken").alias("count"))
-        .unionByName(backlogs)
-        .groupBy(*PERSON)
-        .agg(F.sum("count").alias("count"))
-    )
-    queued = (
-        _with_busier_person(waiting, loads, [])
-        .withColumn("day", working_day_number("appointment_date") + skip)
-        .where(F.col("day") <= working_day_number(F.lit(date.max)))
-        .select(*WISH, *PERSON, "day")
-    )
-    queued = number_rows(queued, "ticket", ["day", "priority", "appointment_id"], PERSON)
-    return materialize(
-        queued.drop("appointment_date")
-        .join(_ticket_days(queued, calendars), [*PERSON, "ticket"])
-        .select(*WISH)
-    )
+    end_of_time = working_day_number(F.lit(date.max)) + 1
+    wishes = waiting.withColumns({"day": _day(), "limit": end_of_time})
+    settled = materialize(_calendars(schedule, claims(waiting).select(*PERSON)))
+    placed, restless, calendars = waiting.limit(0), wishes, settled
+    total = left = wishes.count()
+    for attempt in count():
+        dealt = deal_queues(restless, calendars, ceil(left / task_rows), task_rows, attempt)
+        moved = _winners(_with_calendars(seating.seat_on_later_days, dealt, calendars))
+        placed = materialize(placed.join(moved, "appointment_id", "anti").unionByName(moved))
+        if total <= task_rows:
+            # One task has seen every booking, so no seat was lost.
+            return placed
+        calendars = _entered(settled, placed)
+        limits = placed.select("appointment_id", _day().alias("placed_on"))
+        standing = wishes.join(limits, "appointment_id", "left").withColumns(
+            {"limit": F.coalesce("placed_on", "limit"), "task": _lane(ceil(total / task_rows))}
+        )
+        standing = materialize(standing.drop("placed_on"))
+        test = seating.with_room_before_limit
+        beyond_room = _with_calendars(test, standing, calendars, "appointment_id long")
+        restless = materialize(standing.join(beyond_room, "appointment_id", "semi"))
+        if not (left := restless.count()):
+            return placed
 
 
-def _ticket_days(queued: DataFrame, calendars: DataFrame) -> DataFrame:
-    """The day on which each `ticket` of each person's queue is served.
+def deal_queues(
+    bookings: DataFrame, calendars: DataFrame, tasks: int, task_rows: int, seed: int
+) -> DataFrame:
+    """Give each booking a `task`, and its `piece` among the `pieces` of its queue.
 
-    By any day a queue has served as many as there was room for, less the room that went unused
-    while nobody was waiting. Both are running totals over one row per day, not one per booking.
+    A booking queues for whichever of its doctor and its patient is the busier.
     """
-    arrivals = queued.groupBy(*PERSON, "day").agg(F.count("*").alias("arrivals"))
-    booked = calendars.select(*PERSON, working_day_number("appointment_date").alias("day"), "taken")
-    known_days = arrivals.join(booked, [*PERSON, "day"], "full")
-    emptied_by = F.max("day") + F.ceil(F.sum("arrivals") / QUARTERS_PER_DAY).cast("int")
-    last_day = F.least(emptied_by, working_day_number(F.lit(date.max)))
-    first_day = F.min(F.when(F.isnotnull("arrivals"), F.col("day")))
-    days = (
-        known_days.groupBy(*PERSON)
-        .agg(F.sequence(first_day, last_day).alias("days"))
-        .select(*PERSON, F.explode("days").alias("day"))
-        .join(known_days, [*PERSON, "day"], "left")
-        .fillna(0, ["arrivals", "taken"])
+    loads = (
+        claims(bookings)
+        .select(*PERSON, F.lit(1).alias("load"), F.lit(1).alias("waiting"))
+        .unionByName(calendars.select(*PERSON, F.bit_count("taken").alias("load")), True)
+        .groupBy(*PERSON)
+        .agg(F.sum("load").alias("load"), F.ceil(F.sum("waiting") / task_rows).alias("pieces"))
     )
-    so_far = Window.partitionBy(*PERSON).orderBy("day")
-    return (
-        days.withColumn("room", F.sum(free_count(F.col("taken"))).over(so_far))
-        .withColumn("spare", F.col("room") - F.sum("arrivals").over(so_far))
-        .withColumn("served", F.col("room") - F.greatest(F.max("spare").over(so_far), F.lit(0)))
-        .withColumn("next_ticket", F.lag("served", 1, 0).over(so_far) + 1)
-        .where(F.col("next_ticket") <= F.col("served"))
-        .select(
-            *PERSON,
-            working_day(F.col("day")).alias("appointment_date"),
-            F.explode(F.sequence("next_ticket", "served")).alias("ticket"),
+    loads = materialize(loads.dropna(subset="pieces"))
+    for kind, person in PEOPLE.items():
+        queues = loads.where(F.col("kind") == kind).select(
+            F.col("person_id").alias(person), F.struct("load", *PERSON, "pieces").alias(kind)
         )
-    )
+        bookings = bookings.join(queues, person, "left")
+    queue = F.greatest(*PEOPLE)
+    piece = _lane(queue["pieces"], seed=seed)
+    task = F.pmod(F.hash(queue) + piece, F.lit(max(tasks, 1)))
+    dealt = bookings.withColumns({"pieces": queue["pieces"], "piece": piece, "task": task})
+    return materialize(dealt.drop(*PEOPLE))
+
+
+def _in_pools(
+    waiting: DataFrame, pools: DataFrame, schedule: DataFrame, task_rows: int
+) -> DataFrame:
+    """Hand out, day by day, the free quarter hours of the doctors in each booking's `pool`."""
+    placed, waiting = waiting.select(*WISH).limit(0), waiting.withColumn("day", _day())
+    on_duty = waiting.select(*_POOL_DAY).distinct().join(pools, "pool")
+    wanted = _days_of("doctor", on_duty).unionByName(_days_of("patient", waiting))
+    calendars = materialize(_calendars(schedule, wanted))
+    for attempt in count():
+        openings = materialize(_with_taken(on_duty, "doctor", calendars, "taken"))
+        waiting = _with_taken(waiting.drop("patient_taken"), "patient", calendars, "patient_taken")
+        waiting = materialize(_suiting_any(waiting, "patient_taken", openings, "taken"))
+        openings = _suiting_any(openings, "taken", waiting, "patient_taken")
+        rows = waiting.select(*_POOL_DAY).unionByName(openings.select(*_POOL_DAY))
+        loads = materialize(rows.groupBy(*_POOL_DAY).agg(F.count("*").alias("load")))
+        day_loads = loads.groupBy("day").agg(F.sum("load").alias("load"))
+        if not (heaviest := day_loads.agg(F.max("load")).first()[0]):
+            return placed
+
+        def dealt(rows: DataFrame, key: str) -> DataFrame:
+            piece = _lane(F.ceil(F.col("load") / task_rows), key, attempt)
+            lane = F.pmod(F.hash("pool") + piece, F.lit(ceil(heaviest / task_rows)))
+            return rows.join(loads, _POOL_DAY).withColumn("task", F.xxhash64("day", lane))
+
+        bookings, doctors = dealt(waiting, "appointment_id"), dealt(openings, "doctor_id")
+        seated = _winners(_per_task(seating.seat_in_pools, bookings, doctors))
+        placed = placed.unionByName(seated)
+        if heaviest <= task_rows:
+            # Each day was in one task, which leaves nothing for another pass.
+            return placed
+        waiting = waiting.join(seated, "appointment_id", "anti")
+        on_duty, calendars = openings.drop("taken"), _entered(calendars, seated)
+
+
+def _suiting_any(rows: DataFrame, taken: str, others: DataFrame, others_taken: str) -> DataFrame:
+    """The rows that share a free quarter hour with one of the others of their pool and day."""
+    always = others.groupBy(*_POOL_DAY).agg(F.bit_and(others_taken).alias("always"))
+    joined = join_summary(rows, always, _POOL_DAY, "inner")
+    return joined.where(F.col(taken).bitwiseOR(F.col("always")) != seating.FULL_DAY).drop("always")
+
+
+def _with_calendars(
+    work: Callable, bookings: DataFrame, calendars: DataFrame, schema: str | None = None
+) -> DataFrame:
+    """Apply `work` to each task's bookings and the later days of their people's calendars."""
+    needs = claims(bookings, "task", "day").groupBy("task", *PERSON).agg(F.min("day").alias("from"))
+    days = join_summary(calendars, needs, PERSON, "inner").where(F.col("day") > F.col("from"))
+    return _per_task(work, bookings, days, schema)
+
+
+def _per_task(
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    bookings: DataFrame,
+    facts: DataFrame,
+    schema: StructType | str | None = None,
+) -> DataFrame:
+    # Fresh names keep the two sides apart when one is derived from the other.
+    facts = facts.select(*(F.col(name).alias(name) for name in facts.columns))
+    together = bookings.groupBy("task").cogroup(facts.groupBy("task"))
+    return together.applyInArrow(work, schema or from_arrow_schema(seating.SEATS))
+
+
+def _winners(seats: DataFrame) -> DataFrame:
+    proposals = seats.withColumn("appointment_date", working_day(F.col("day"))).select(*WISH)
+    return materialize(first_in_line(proposals, ["priority"]))
+
+
+def _calendars(schedule: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The `taken` quarter hours per person and `day`, of the people or days that are wanted."""
+    claimed = claims(schedule).withColumn("day", _day())
+    if wanted is not None:
+        claimed = join_summary(claimed, wanted.distinct(), wanted.columns, "semi")
+    taken = taken_quarters(F.col("appointment_time")).alias("taken")
+    return claimed.groupBy(*PERSON, "day").agg(taken)
 
 
-def _calendars(schedule: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    """The `taken` quarter hours per person and day, for the people or days that are wanted."""
-    taken = taken_quarters(F.col("appointment_time")).alias("taken")
-    return claims(schedule).groupBy(*PERSON_DAY).agg(taken).join(wanted, keys, "semi")
+def _entered(calendars: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The calendars with these bookings in them."""
+    both = calendars.unionByName(_calendars(bookings)).groupBy(*PERSON, "day")
+    return materialize(both.agg(F.bit_or("taken").alias("taken")))
 
 
-def _with_busier_person(bookings: DataFrame, facts: DataFrame, also_by: list[str]) -> DataFrame:
-    """Add the `doctor`'s and the `patient`'s row of `facts`, and who has the higher `count`."""
-    facts = materialize(facts)
-    for kind, person in PEOPLE.items():
-        own_facts = facts.where(F.col("kind") == kind).select(
-            F.col("person_id").alias(person), *also_by, F.struct("*").alias(kind)
-        )
-        bookings = bookings.join(own_facts, [person, *also_by], "left")
-    doctor_busier = F.zeroifnull("doctor.count") >= F.zeroifnull("patient.count")
-    return bookings.withColumns(
-        {
-            "kind": F.when(doctor_busier, "doctor").otherwise("patient"),
-            "person_id": F.when(doctor_busier, F.col("doctor_id")).otherwise(F.col("patient_id")),
-        }
+def _days_of(kind: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(kind).alias("kind"), F.col(PEOPLE[kind]).alias("person_id"), "day")
+
+
+def _with_taken(rows: DataFrame, kind: str, calendars: DataFrame, column: str) -> DataFrame:
+    own = calendars.where(F.col("kind") == kind).select(
+        F.col("person_id").alias(PEOPLE[kind]), "day", F.col("taken").alias(column)
     )
+    return rows.join(own, [PEOPLE[kind], "day"], "left").fillna(0, column)
+
+
+def _day() -> Column:
+    return working_day_number("appointment_date")
+
+
+def _lane(lanes: Column | int, key: str = "appointment_id", seed: int = 0) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(lanes))

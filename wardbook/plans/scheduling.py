@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.operators import checks, scheduling
-from wardbook.operators.rebuilding import rebuild_schedule
+from wardbook.operators.rebuilding import disturbance, rebuild_schedule
 from wardbook.operators.relational import count_rows
 from wardbook.operators.slots import CLAIM, claims, clashes
 from wardbook.sources.schema import APPOINTMENTS
+from wardbook.sources.scratch import scratch_scope
 from wardbook.sources.tables import DataDir, open_tables, read_table
 from wardbook.sources.warehouse import open_output
 
@@ -34,6 +35,7 @@ def doctor_free_slots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return scheduling.double_booked_day_free_slots(read_table(spark, data_dir, "appointments"))
 
 
+@scratch_scope()
 def resolve_double_bookings(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,6 +44,7 @@ def resolve_double_bookings(
     return _move(read_table(spark, data_dir, "appointments"), plan, check, output_dir)
 
 
+@scratch_scope()
 def move_after_hours_appointments(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -50,6 +53,7 @@ def move_after_hours_appointments(
     return _move(read_table(spark, data_dir, "appointments"), plan, check, output_dir)
 
 
+@scratch_scope()
 def place_weekend_appointments(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,6 +62,7 @@ def place_weekend_appointments(
     return _move(read_table(spark, data_dir, "appointments"), plan, check, output_dir)
 
 
+@scratch_scope()
 def rebuild_conflict_free_schedule(
     spark: SparkSession,
     data_dir: DataDir,
@@ -67,13 +72,15 @@ def rebuild_conflict_free_schedule(
 ) -> DataFrame:
     """Move bookings until none is on a weekend, after hours, before birth or double-booked.
 
-    Writes the new `appointments`, a fresh count of the `remaining_findings`, and the returned
-    `schedule`: every booking with its stored doctor, date and time and the remedy that it needed.
+    Writes the new `appointments`, a fresh count of the `remaining_findings`, the `disturbance` by
+    remedy and status, and the returned `schedule`: every booking with its stored doctor, date and
+    time and the remedy that it needed.
     """
     tables = open_tables(spark, data_dir)
     with open_output(spark, output_dir, "rebuilt_schedule").transaction() as draft:
         schedule = draft.replace("schedule", rebuild_schedule(tables, allow_other_doctor))
         rebuilt = draft.replace("appointments", schedule.select(*APPOINTMENTS.columns))
+        draft.replace("disturbance", disturbance(schedule, tables.statuses))
         remaining = {
             "weekend_appointments": checks.weekend_appointments(rebuilt),
             "after_hours_appointments": checks.after_hours_appointments(rebuilt),
