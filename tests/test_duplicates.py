@@ -1,6 +1,10 @@
 """All names, phone numbers and emails here are made up, and some are misspelt on purpose."""
 
-from datetime import date
+from datetime import date, timedelta
+from random import Random
+from string import ascii_lowercase
+
+import pytest
 
 from tests.support import brute_force
 from tests.support.comparison import defined_rows
@@ -70,9 +74,10 @@ def test_slips_and_changes_match_but_relatives_do_not(spark):
 def test_a_namesake_of_another_age_on_the_family_email_scores_low(spark):
     family = [
         person(1, "Piet", "Dorn", date(1950, 1, 1), email="dorn@home.example"),
-        person(2, "Piet", "Lund", email="dorn@home.example"),
+        person(2, "Piet", "Dorn", email="dorn@home.example"),
     ]
-    [score] = listed(duplicates.match_similar_patients(frame(spark, "patients", family)), "score")
+    pairs = duplicates.match_similar_patients(frame(spark, "patients", family), min_score=0)
+    [score] = listed(pairs, "score")
     assert score < 0.5
 
 
@@ -123,3 +128,71 @@ def test_the_cases_of_a_repeated_booking_pass_to_the_first(spark, input_dir, out
     read = Warehouse(spark, output_dir).read
     assert sorted(listed(read("appointments"), "appointment_id")) == [1, 3, 4]
     assert sorted(listed(read("cases"))) == [(1, "A", 1), (3, "B", 1)]
+
+
+def test_a_son_is_paired_with_himself_and_not_with_his_father(spark):
+    births = [date(1950, 1, 1), BORN, date(1984, 3, 21)]
+    home = {"phone": "5550100003", "email": "dorn@home.example"}
+    family = [person(key, "Piet", "Dorn", born, **home) for key, born in enumerate(births)]
+    pairs = duplicates.match_similar_patients(frame(spark, "patients", family))
+    assert listed(pairs, "patient_id_a", "patient_id_b", "score") == [(1, 2, 1)]
+
+
+def test_planted_slips_are_found_among_relatives_with_lower_ids(spark):
+    dice, people, planted = Random(2), [], set()
+
+    def name():
+        return "".join(dice.sample(ascii_lowercase, 7))
+
+    for key in range(0, 2400, 4):
+        first, last = name(), name()
+        born = date(dice.randrange(1975, 2005), dice.randrange(1, 13), dice.randrange(1, 13))
+        home = {"phone": f"555{key:07d}", "email": f"{last}@home.example"}
+        slip = [
+            {"first_name": first[1] + first[0] + first[2:]},
+            {"last_name": last[:-1], "email": None},
+            {"last_name": name(), "contact_number": None},
+            {"date_of_birth": born + timedelta(9)},
+            {"date_of_birth": born.replace(year=born.year + 1), "email": None},
+            {"date_of_birth": date(born.year, born.day, born.month)},
+        ][key // 4 % 6]
+        people += [
+            person(key, first, last, born - timedelta(10_000), **home),
+            person(key + 1, name(), last, born - timedelta(dice.randrange(400, 3000)), **home),
+            person(key + 2, first, last, born, **home),
+            person(key + 3, first, last, born, **home) | slip,
+        ]
+        planted.add((key + 2, key + 3))
+    pairs = duplicates.match_similar_patients(frame(spark, "patients", people))
+    found = set(listed(pairs, "patient_id_a", "patient_id_b"))
+    assert len(found & planted) >= 0.99 * max(len(found), len(planted))
+
+
+def test_a_merge_keeps_real_values_and_sets_families_aside(spark, input_dir, output_dir):
+    ilka = person(1, "Ilka", "Verne", email="ilka@home.example") | {"gender": "Female"}
+    unknown = {"patient_id": 2, "date_of_birth": date(1900, 1, 1), "gender": "unknown"}
+    relatives = [
+        person(3, "Maren", "Ek", date(1980, 5, 5), email="ek@home.example"),
+        person(4, "Bo", "Ek", date(2020, 5, 5), email="ek@home.example"),
+        person(5, "Piet", "Dorn", date(1950, 1, 1), email="dorn@home.example"),
+        person(6, "Piet", "Dorn", email="dorn@home.example"),
+    ]
+    patients, bookings = [ilka, ilka | unknown, *relatives], [booking(1, patient=4)]
+    write_tables(input_dir, patients=patients, appointments=bookings)
+    deduplication.merge_duplicate_patients(spark, input_dir, output_dir=output_dir)
+    read = Warehouse(spark, output_dir).read
+    assert dicts(read("patients").orderBy("patient_id")) == [ilka, *relatives]
+    assert bag(read("groups_for_review"), "master_patient_id") == {3: 2, 5: 2}
+    assert dicts(read("appointments")) == bookings
+
+
+@pytest.mark.parametrize(("stand_in_ids", "spared"), [(None, 1), ([2], 2)])
+def test_two_walk_ins_in_one_slot_both_stay(spark, input_dir, output_dir, stand_in_ids, spared):
+    bookings = [booking(10 * who + n, patient=who) for who in (1, 2) for n in (0, 1)]
+    write_tables(input_dir, patients=[person(1, "Any", "Walk-In")], appointments=bookings)
+    removed = deduplication.remove_repeated_entries(
+        spark, input_dir, output_dir=output_dir, stand_in_ids=stand_in_ids
+    )
+    assert listed(removed, "row_id") == [10 * (3 - spared) + 1]
+    to_review = Warehouse(spark, output_dir).read("repeats_for_review")
+    assert listed(to_review) == [(10 * spared + 1, 10 * spared)]

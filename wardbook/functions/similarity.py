@@ -53,7 +53,12 @@ def name_similarity(one: Column, other: Column) -> Column:
 
 
 def date_similarity(one: Column, other: Column) -> Column:
-    """1 for equal dates, 0.5 for dates within a month or two wrong digits, and otherwise 0."""
+    """1 for equal dates, 0.5 for dates that a slip could confuse, and otherwise 0.
+
+    A slip is a month at most, up to two wrong digits, or the day and month swapped.
+    """
     wrong_digits = F.levenshtein(one.cast("string"), other.cast("string"))
-    is_slip = (F.abs(F.date_diff(one, other)) <= 31) | (wrong_digits <= 2)
+    parts = F.array(F.year(one), F.month(one), F.day(one))
+    swapped = parts == F.array(F.year(other), F.day(other), F.month(other))
+    is_slip = (F.abs(F.date_diff(one, other)) <= 31) | (wrong_digits <= 2) | swapped
     return F.when(one == other, 1.0).when(is_slip, 0.5).otherwise(0.0)

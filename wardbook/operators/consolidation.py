@@ -3,10 +3,15 @@
 A table of replacements has a `row_id` for each row that goes, and the `kept_row_id` for it.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.text import comparable
+from wardbook.functions.labels import GENDERS
+from wardbook.functions.similarity import phone_digits
+from wardbook.functions.text import comparable, standard_spelling
+from wardbook.operators.duplicates import known_birth_date
 from wardbook.operators.relational import join_summary
 from wardbook.sources.schema import PATIENTS, TableSpec
 
@@ -45,19 +50,27 @@ def redirect(children: DataFrame, column: str, replacements: DataFrame) -> DataF
     )
 
 
-def merge_patients(patients: DataFrame, replacements: DataFrame) -> DataFrame:
+def merge_patients(patients: DataFrame, replacements: DataFrame, today: date) -> DataFrame:
     """One row per person under the id that stays, with their number of `registrations`.
 
-    Each field comes from the latest registration in which it is neither null nor blank, because
-    people register again when their name or their email has changed.
+    Each field comes from the latest registration in which it is known, because people register
+    again when their name or their email has changed. Unknown are nulls, blanks, the stand-in and
+    future birth dates, other genders than the allowed ones, too short phones and emails without @.
+    Where no value is known, the greatest stays.
     """
-    key, *fields = PATIENTS.columns
+    known = {
+        "first_name": F.trim("first_name") != "",
+        "last_name": F.trim("last_name") != "",
+        "date_of_birth": known_birth_date(today).isNotNull(),
+        "gender": standard_spelling("gender", GENDERS).isNotNull(),
+        "contact_number": phone_digits("contact_number").isNotNull(),
+        "email": F.col("email").contains("@"),
+    }
+    key = PATIENTS.key
     registrations = redirect(patients.withColumn("registration", F.col(key)), key, replacements)
-    return registrations.groupBy(key).agg(
-        *[_latest_value(name).alias(name) for name in fields], F.count("*").alias("registrations")
-    )
+    fields = [_latest_value(name, is_known).alias(name) for name, is_known in known.items()]
+    return registrations.groupBy(key).agg(*fields, F.count("*").alias("registrations"))
 
 
-def _latest_value(column: str) -> Column:
-    is_filled = F.trim(F.col(column).cast("string")) != ""
-    return F.coalesce(F.max_by(column, F.when(is_filled, F.col("registration"))), F.max(column))
+def _latest_value(column: str, is_known: Column) -> Column:
+    return F.coalesce(F.max_by(column, F.when(is_known, F.col("registration"))), F.max(column))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.labels import GENDERS
-from wardbook.functions.logic import any_null
+from wardbook.functions.logic import any_null, any_of
 from wardbook.functions.similarity import (
     date_similarity,
     equality,
@@ -30,14 +30,19 @@ STAND_IN_BIRTH_DATE = date(1900, 1, 1)
 
 # Each rule is evidence enough for a match: the fields that must be equal, and the one that may
 # differ by a typing slip. Sharing a surname and a phone, as a household does, satisfies none.
+# A slip in a birth date leaves its year or its birthday intact. The rules on those let the two
+# registrations meet directly, even if an older relative of the same name has their email too.
 MATCH_RULES = {
     "email_and_first_name": (("email",), "first_name"),
+    "email_birth_year_and_first_name": (("email", "birth_year"), "first_name"),
+    "email_birthday_and_first_name": (("email", "birthday"), "first_name"),
     "email_birth_and_last_name": (("email", "born"), "last_name"),
     "birth_and_names": (("born", "last_name"), "first_name"),
     "names_and_birth": (("born", "first_name"), "last_name"),
     "birth_and_swapped_names": (("born", "lesser_name", "greater_name"), None),
     "phone_birth_and_first_name": (("phone", "born"), "first_name"),
     "phone_names_and_birth_year": (("phone", "birth_year", "first_name"), "last_name"),
+    "phone_names_and_birthday": (("phone", "birthday", "first_name"), "last_name"),
 }
 
 # For each field: how it is compared, and what agreement and disagreement add to the log odds that
@@ -52,6 +57,8 @@ SCORED_FIELDS = {
     "gender": (equality, 0.5, -3),
 }
 PRIOR_LOG_ODDS = -14
+# A household shares these, so they speak for no pair whose birth dates are plainly different.
+HOUSEHOLD_FIELDS = ("email", "phone")
 
 
 def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
@@ -81,27 +88,38 @@ def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
     )
 
 
-def match_similar_patients(patients: DataFrame) -> DataFrame:
+def match_similar_patients(patients: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Score the pairs of registrations that are probably one person.
 
     Names are compared without case, accents and punctuation, and phones by their digits. Each
     registration that satisfies one of the `MATCH_RULES` with earlier ones is paired, as
-    `patient_id_b`, with the first of them, `patient_id_a`. `matched_on` names the rules. `score`,
-    from 0 to 1, weighs up all the `SCORED_FIELDS` that both registrations have.
+    `patient_id_b`, with the first of them under each rule, `patient_id_a`. One that equals an
+    earlier registration in every field is paired only with the first such, which stands for it.
+
+    `matched_on` names the rules. `score`, from `min_score` to 1, weighs up all the `SCORED_FIELDS`
+    that both registrations have.
     """
     profiles = materialize(_profiles(patients))
     blocks = [_block(*fields).alias(rule) for rule, fields in MATCH_RULES.items()]
-    members = profiles.unpivot("patient_id", blocks, "rule", "entry").select(
-        "patient_id", "rule", "entry.*"
+    matchable = profiles.where(any_of(block["key"].isNotNull() for block in blocks))
+    whole = F.sha2(F.to_json(F.struct(*SCORED_FIELDS)), 256).alias("all_fields")
+    copies = materialize(_link_to_first(matchable.unpivot("patient_id", [whole], "rule", "key")))
+    members = (
+        matchable.join(copies, "patient_id", "anti")
+        .unpivot("patient_id", blocks, "rule", "entry")
+        .select("patient_id", "rule", "entry.*")
     )
     # Most registrations are alone in their block, and need not have their variants spelt out.
+    # The marked variant brings equal texts together, whatever similar text comes before them.
+    variants = F.array_append(slip_variants(F.col("text")), F.concat(F.lit("="), "text"))
     keyed = (
         materialize(_sharing_a_key(members).select(*members.columns))
-        .withColumn("variant", F.explode(slip_variants(F.col("text"))))
+        .withColumn("variant", F.explode(variants))
         .select("patient_id", "rule", F.xxhash64("key", "variant").alias("key"))
     )
     pairs = (
         _link_to_first(keyed)
+        .unionByName(copies.drop("key"), allowMissingColumns=True)
         .groupBy(F.col("first_id").alias("patient_id_a"), F.col("patient_id").alias("patient_id_b"))
         .agg(F.array_join(F.sort_array(F.collect_set("rule")), ", ").alias("matched_on"))
     )
@@ -113,7 +131,27 @@ def match_similar_patients(patients: DataFrame) -> DataFrame:
     swapped = {"first_name": "last_name", "last_name": "first_name"}
     log_odds = F.greatest(_log_odds({}), _log_odds(swapped))
     score = F.round(1 / (1 + F.exp(-log_odds)), 4)
-    return pairs.select("patient_id_a", "patient_id_b", score.alias("score"), "matched_on")
+    scored = pairs.select("patient_id_a", "patient_id_b", score.alias("score"), "matched_on")
+    return scored.where(F.col("score") >= min_score)
+
+
+def conflicting_groups(members: DataFrame, today: date) -> DataFrame:
+    """The `master_patient_id` of each group of registrations that seems to hold several people.
+
+    Its known birth dates differ, and either by more than a slip or together with its first names.
+    """
+    born, first_name = known_birth_date(today), F.nullif(comparable("first_name"), F.lit(""))
+    earliest, latest = F.min(born), F.max(born)
+    renamed = F.min(first_name) != F.max(first_name)
+    conflict = (earliest != latest) & (renamed | (date_similarity(earliest, latest) == 0))
+    groups = members.groupBy("master_patient_id").agg(conflict.alias("conflict"))
+    return groups.where("conflict").drop("conflict")
+
+
+def known_birth_date(today: date) -> Column:
+    """A patient's birth date, or null if it is the stand-in or lies in the future."""
+    born = F.col("date_of_birth")
+    return F.when((born != STAND_IN_BIRTH_DATE) & (born <= today), born)
 
 
 def _sharing_a_key(keyed: DataFrame) -> DataFrame:
@@ -145,6 +183,7 @@ def _profiles(patients: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "birth_year": F.year("born"),
+            "birthday": F.month("born") * 100 + F.day("born"),
             "lesser_name": F.when(named, F.least("first_name", "last_name")),
             "greater_name": F.when(named, F.greatest("first_name", "last_name")),
         }
@@ -160,9 +199,12 @@ def _block(equal: tuple[str, ...], nearly_equal: str | None) -> Column:
 
 def _log_odds(counterparts: Mapping[str, str]) -> Column:
     """Compare each field of the struct `a` with the same field of `b`, or with its counterpart."""
-    total = F.lit(PRIOR_LOG_ODDS)
+    total, births = F.lit(PRIOR_LOG_ODDS), (F.col("a.born"), F.col("b.born"))
+    other_birth = (births[0] != births[1]) & (date_similarity(*births) == 0)
     for name, (similarity, agreeing, differing) in SCORED_FIELDS.items():
         one, other = F.col(f"a.{name}"), F.col(f"b.{counterparts.get(name, name)}")
         evidence = differing + (agreeing - differing) * similarity(one, other)
+        if name in HOUSEHOLD_FIELDS:
+            evidence = F.when(other_birth, F.least(evidence, F.lit(0))).otherwise(evidence)
         total += F.when(one.isNotNull() & other.isNotNull(), evidence).otherwise(0)
     return total

@@ -1,64 +1,102 @@
 """Jobs that find what was entered more than once, and fold it together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.text import comparable
 from wardbook.operators import consolidation, duplicates
-from wardbook.operators.relational import union_all
+from wardbook.operators.relational import join_summary, union_all
+from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
 from wardbook.sources.schema import APPOINTMENTS, CASES, PATIENTS, PRESCRIPTIONS, TableSpec
+from wardbook.sources.scratch import materialize, scratch_scope
 from wardbook.sources.tables import DataDir, open_tables, read_table
 from wardbook.sources.warehouse import Transaction, open_output
 
+# The desk books people who are not registered under a patient of this name.
+STAND_IN_LAST_NAME = "walk-in"
+
 
 def duplicate_patient_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group registrations along chains of equal emails, or of equal names and birth dates."""
     return duplicates.duplicate_patient_groups(read_table(spark, data_dir, "patients"))
 
 
-def match_similar_patients(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def match_similar_patients(
+    spark: SparkSession, data_dir: DataDir, *, min_score: float = 0.5
+) -> DataFrame:
     """Score pairs of registrations that are probably one person despite slips and changes."""
-    return duplicates.match_similar_patients(read_table(spark, data_dir, "patients"))
+    return duplicates.match_similar_patients(read_table(spark, data_dir, "patients"), min_score)
 
 
+@scratch_scope()
 def merge_duplicate_patients(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    output_dir: str | None = None,
+    period: ReportingPeriod = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Give each group of registrations one record, so that reports count a person once.
 
     Writes the merged `patients`, the `appointments` under the merged ids, and `replaced_patients`,
-    which leads from each id that is gone to the one that stays. Returns the merged patients with
-    their number of `registrations`.
+    which leads from each id that is gone to the one that stays. A group that seems to hold several
+    people, such as a family on one email, is not merged but listed in `groups_for_review`. Returns
+    the merged patients with their number of `registrations`.
     """
-    tables = open_tables(spark, data_dir)
-    groups = duplicates.duplicate_patient_groups(tables.patients)
-    later = groups.where(F.col("patient_id") != F.col("master_patient_id")).drop("group_size")
+    tables, master = open_tables(spark, data_dir), "master_patient_id"
+    groups = duplicates.duplicate_patient_groups(tables.patients).where(F.col("group_size") > 1)
+    members = materialize(tables.patients.join(groups, "patient_id"))
+    doubtful = duplicates.conflicting_groups(members, period.today)
+    later = members.where(F.col("patient_id") != F.col(master))
+    later = join_summary(later, doubtful, [master], "anti").select("patient_id", master)
     with open_output(spark, output_dir, "merge_duplicate_patients").transaction() as draft:
+        draft.replace("groups_for_review", join_summary(members, doubtful, [master], "semi"))
         replaced = draft.replace("replaced_patients", later.toDF("row_id", "kept_row_id"))
         bookings = consolidation.redirect(tables.appointments, "patient_id", replaced)
         draft.replace("appointments", bookings)
-        merged = consolidation.merge_patients(tables.patients, replaced)
+        merged = consolidation.merge_patients(tables.patients, replaced, period.today)
         return draft.replace("patients", merged, shown=list(PATIENTS.columns))
 
 
+@scratch_scope()
 def remove_repeated_entries(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    output_dir: str | None = None,
+    stand_in_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Remove the bookings, cases and prescriptions that were entered again under a new id.
 
     The cases and prescriptions of a removed booking pass to the one that stays before they are
     compared, so none is orphaned. Writes the three tables and a `replaced_<table>` for each, and
     returns every removed row with the row that it repeated.
+
+    Equal bookings of a stand-in patient may be those of different people. They stay, and are listed
+    in `repeats_for_review`. `stand_in_ids` default to the patients with the last name Walk-In.
     """
     tables = open_tables(spark, data_dir)
+    if stand_in_ids is None:
+        stand_ins = tables.patients.where(comparable("last_name") == STAND_IN_LAST_NAME)
+    else:
+        stand_ins = spark.createDataFrame([(key,) for key in stand_in_ids], "patient_id long")
+    own = tables.appointments.join(stand_ins, "patient_id", "anti")
+    shared = tables.appointments.join(stand_ins, "patient_id", "semi")
     with open_output(spark, output_dir, "remove_repeated_entries").transaction() as draft:
-        replaced = [_remove_repeats(tables.appointments, APPOINTMENTS, draft)]
+        draft.replace("repeats_for_review", consolidation.repeated_entries(shared, APPOINTMENTS))
+        replaced = [_remove_repeats(tables.appointments, own, APPOINTMENTS, draft)]
         for spec in (CASES, PRESCRIPTIONS):
             rows = consolidation.redirect(tables[spec.name], APPOINTMENTS.key, replaced[0])
-            replaced.append(_remove_repeats(rows, spec, draft))
+            replaced.append(_remove_repeats(rows, rows, spec, draft))
     return union_all(replaced)
 
 
-def _remove_repeats(rows: DataFrame, spec: TableSpec, draft: Transaction) -> DataFrame:
-    replaced = draft.replace(f"replaced_{spec.name}", consolidation.repeated_entries(rows, spec))
+def _remove_repeats(
+    rows: DataFrame, compared: DataFrame, spec: TableSpec, draft: Transaction
+) -> DataFrame:
+    repeats = consolidation.repeated_entries(compared, spec)
+    replaced = draft.replace(f"replaced_{spec.name}", repeats)
     draft.replace(spec.name, consolidation.without_replaced(rows, spec.key, replaced))
     return replaced.select(F.lit(spec.name).alias("table_name"), "*")
