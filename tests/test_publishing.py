@@ -10,6 +10,7 @@ from tests.support.rows import listed
 from tests.support.sessions import MANY_PARTITIONS, configured
 from wardbook import ReportingPeriod, Warehouse
 from wardbook.plans.publishing import publish_reports, run_end_to_end
+from wardbook.sources import publication
 
 REPAIRED = ("inactive_diagnoses", "appointments_before_birth", "weekend_appointments")
 
@@ -25,17 +26,34 @@ def test_reports_are_written_in_order_and_replaced_together(spark, folders, outp
         assert report.num_rows == count
         assert_matches_definition(report, name, folder)
 
+    def plain_counts():
+        return {name: spark.read.parquet(f"{output_dir}/{name}").count() for name in counts}
+
+    assert plain_counts() == counts
     long_ago = ReportingPeriod.year_of(date(1960, 6, 1))
     with stopped_at_commit(output_dir, 1):
         publish_reports(spark, folder, output_dir=output_dir, period=long_ago)
-    assert Warehouse(spark, output_dir).tables == published.tables
+    assert Warehouse(spark, output_dir).tables == published.tables and plain_counts() == counts
     counts = dict(listed(publish_reports(spark, folder, output_dir=output_dir, period=long_ago)))
-    replaced = Warehouse(spark, output_dir).read("diagnosis_share")
-    assert counts["diagnosis_share"] == replaced.count() == 0
+    assert plain_counts() == counts and counts["diagnosis_share"] == 0
+    assert pq.read_table(Path(output_dir, "patient_ages")).num_rows == counts["patient_ages"]
+
+
+def test_a_release_that_was_cut_short_can_be_completed(spark, output_dir):
+    warehouse = Warehouse(spark, output_dir)
+    for size in (1, 2):
+        with warehouse.transaction() as draft:
+            publication.stage(draft, dict.fromkeys("ab", spark.range(size)))
+        if size == 2:
+            Path(output_dir, "a").rename(Path(output_dir, "_moved aside"))
+        publication.release(warehouse)
+        publication.release(Warehouse(spark, output_dir))
+        assert [pq.read_table(Path(output_dir, name)).num_rows for name in "ab"] == [size, size]
 
 
 def test_a_stopped_run_resumes_at_its_first_unfinished_step(spark, folders, output_dir):
     folder = folders["awkward"]
+
     def stage(name):
         return Warehouse(spark, f"{output_dir}/{name}")
 

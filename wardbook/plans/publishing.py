@@ -4,18 +4,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.concurrency import run_together
 from wardbook.operators import checks, diagnoses, patients, volume
 from wardbook.operators.relational import count_rows
+from wardbook.operators.reporting_table import reporting_table
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
 from wardbook.plans.auditing import STANDARD_REPAIRS, apply_repairs
 from wardbook.plans.loading import CORE_NAMES, load_tables
-from wardbook.plans.steps import Run
-from wardbook.sources.scratch import materialize
+from wardbook.plans.steps import Run, write_table
+from wardbook.sources import publication
+from wardbook.sources.scratch import materialize, scratch_scope
 from wardbook.sources.tables import ClinicTables, DataDir, open_tables
 from wardbook.sources.warehouse import Transaction, open_output
 
 
+@scratch_scope()
 def publish_reports(
     spark: SparkSession,
     data_dir: DataDir,
@@ -25,14 +27,18 @@ def publish_reports(
 ) -> DataFrame:
     """Write the fourteen standard reports, each to its own folder, and return their row counts.
 
-    A report's files, taken by name, hold its rows in order. One commit replaces all fourteen, so
-    readers never see a half-written report or a mix of two runs.
+    `<output_dir>/<report>` is plain Parquet, and its files, taken by name, hold the rows in order.
+    All fourteen are written aside and moved into place only once all are complete, so no reader
+    sees a half-written report. Those that they replace are kept under `_superseded`.
     """
-    with open_output(spark, output_dir, "publish_reports").transaction() as draft:
-        _write_reports(open_tables(spark, data_dir), period, draft)
-        return draft.read("report_index")
+    warehouse = open_output(spark, output_dir, "publish_reports")
+    with warehouse.transaction() as draft:
+        _stage_reports(open_tables(spark, data_dir), period, draft)
+    publication.release(warehouse)
+    return warehouse.read("report_index")
 
 
+@scratch_scope()
 def run_end_to_end(
     spark: SparkSession,
     data_dir: DataDir,
@@ -53,10 +59,19 @@ def run_end_to_end(
     checking.once("before", partial(_write_check_counts, "before_cleaning", loaded, period))
     cleaned = apply_repairs(loaded, run.stage("cleaned"), STANDARD_REPAIRS)
     checking.once("after", partial(_write_check_counts, "after_cleaning", cleaned, period))
-    reporting.once("publish", partial(_write_reports, cleaned, period))
+    reporting.once("publish", partial(_stage_reports, cleaned, period))
+    publication.release(reporting.warehouse)
     return reporting.warehouse.read("diagnosis_share_by_clinic")
 
 
+@scratch_scope()
+def build_reporting_table(
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+) -> DataFrame:
+    """Write one wide table of the bookings with all that is known of them, for dashboards."""
+    return write_table(reporting_table(open_tables(spark, data_dir)), "reporting_table", output_dir)
+
+
 def standard_reports(tables: ClinicTables, period: ReportingPeriod) -> dict[str, DataFrame]:
     """The fourteen reports by name. The four on diagnoses share one join of cases to bookings."""
     made = materialize(diagnoses.period_diagnoses(tables, period).drop("appointment_date"))
@@ -80,11 +95,9 @@ def standard_reports(tables: ClinicTables, period: ReportingPeriod) -> dict[str,
     }
 
 
-def _write_reports(tables: ClinicTables, period: ReportingPeriod, draft: Transaction) -> None:
-    reports = standard_reports(tables, period)
-    written = run_together(draft.spark, [partial(draft.replace, *item) for item in reports.items()])
-    index = count_rows(dict(zip(reports, written)), "report_name", "row_count")
-    draft.replace("report_index", index)
+def _stage_reports(tables: ClinicTables, period: ReportingPeriod, draft: Transaction) -> None:
+    written = publication.stage(draft, standard_reports(tables, period))
+    draft.replace("report_index", count_rows(written, "report_name", "row_count"))
 
 
 def _write_check_counts(
