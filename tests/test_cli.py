@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support.rows import listed
+from tests.support.rows import MONDAY, TUESDAY, booking, listed, patient, write_tables
 from wardbook import ReportingPeriod, cli
 from wardbook.catalog import JOBS
 from wardbook.streaming.runner import Pace
@@ -17,6 +17,14 @@ def test_a_report_is_saved_for_the_period_asked_for(spark, folders, output_dir):
     assert months == {None, date(2024, 11, 1), date(2024, 12, 1)}
 
 
+def test_only_the_bookings_named_are_repaired(spark, input_dir, output_dir):
+    write_tables(input_dir, patients=[patient(1, TUESDAY)], appointments=[booking(1), booking(2)])
+    options = ["--ids", "2", "--first-after-days", "0", "--save", output_dir]
+    cli.main(["repair_signed_off_bookings", input_dir, *options])
+    shown = dict(listed(spark.read.parquet(output_dir), "appointment_id", "new_date"))
+    assert shown == {1: MONDAY, 2: TUESDAY}
+
+
 def test_a_result_is_printed_by_default(spark, folders, capsys):
     cli.main(["preview_table", folders["small"], "--table", "statuses", "--rows", "1"])
     printed = capsys.readouterr().out
@@ -40,6 +48,12 @@ def test_a_result_is_printed_by_default(spark, folders, capsys):
             "--no-allow-other-doctor",
             {"output_dir": None, "allow_other_doctor": False},
         ),
+        ("fix_prebirth_dates", "--patient-id 7", {"output_dir": None, "patient_id": 7}),
+        (
+            "remove_repeated_entries",
+            "--stand-in-ids 1 2",
+            {"output_dir": None, "stand_in_ids": [1, 2]},
+        ),
         (
             "forecast_daily_volume",
             "--first-day 2025-01-06",

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,3 +173,49 @@ def test_new_input_is_repaired_afresh_in_the_same_output_folder(spark, input_dir
     assert dates_by_id(shifted) == {1: MONDAY, 2: TUESDAY, 3: MONDAY}
     audit = Warehouse(spark, output_dir).read("repair_audit")
     assert listed(audit) == [(1, "shift_weekend_appointments", 2, 2, 0, 1, True)]
+
+
+def test_a_repair_that_touches_more_rows_than_its_check_finds_is_an_error(spark, output_dir):
+    def shift_everything(tables):
+        return repairs.mark_weekend_shift(tables.appointments).withColumn("affected", F.lit(True))
+
+    greedy = replace(auditing.SHIFT_WEEKEND_APPOINTMENTS, mark=shift_everything)
+    tables = tables_of(spark, appointments=[booking(1, SATURDAY), booking(2, TUESDAY)])
+    with pytest.raises(RuntimeError, match="changed 2 rows for 1 violations"):
+        auditing.apply_repairs(tables, Run(Warehouse(spark, output_dir), {}), [greedy])
+    assert not Warehouse(spark, output_dir).tables
+
+
+def test_only_signed_off_bookings_are_previewed_moved_and_shown(spark, input_dir, output_dir):
+    bookings = [*UNBORN, booking(4, BORN), booking(5, patient=2)]
+    write_tables(input_dir, patients=[patient(1, BORN), patient(2, BORN)], appointments=bookings)
+    options = {"ids": [2, 3, 3, 4], "first_after_days": 1, "spacing_days": 7}
+    repair = partial(cleaning.repair_signed_off_bookings, spark, output_dir=output_dir, **options)
+    expected = [
+        (1, date(2025, 4, 17), "not_signed_off"),
+        (2, date(2025, 7, 15), "repaired"),
+        (3, date(2025, 7, 8), "repaired"),
+        (4, BORN, "not_needed"),
+        (5, MONDAY, "not_signed_off"),
+    ]
+    for preview in (True, False, False):
+        review = repair(input_dir, preview=preview)
+        assert sorted(listed(review, "appointment_id", "new_date", "outcome")) == expected
+        assert bool(Warehouse(spark, output_dir).tables) != preview
+    written = Warehouse(spark, output_dir)
+    assert dates_by_id(written.read("appointments")) == {key: day for key, day, _ in expected}
+    assert listed(written.read("repair_audit"), "rows_affected", "violations_after") == [(2, 0)]
+
+    again = repair([input_dir, output_dir], output_dir=f"{output_dir}-again")
+    assert bag(again, "outcome") == {"not_needed": 3, "not_signed_off": 2}
+
+
+def test_a_repair_can_be_kept_to_one_patient_or_a_stored_list(spark, input_dir, output_dir):
+    bookings = [booking(1), booking(2, patient=2)]
+    write_tables(input_dir, patients=[patient(1, BORN), patient(2, BORN)], appointments=bookings)
+    for key in (1, 2):
+        fixed = cleaning.fix_prebirth_dates(spark, input_dir, output_dir=output_dir, patient_id=key)
+        assert dates_by_id(fixed) == {3 - key: MONDAY, key: date(2025, 8, 6)}
+    frame(spark, "appointments", bookings[1:] * 2).write.parquet(signed := f"{input_dir}/signed")
+    review = cleaning.repair_signed_off_bookings(spark, input_dir, sign_off_list=signed)
+    assert dict(listed(review, "appointment_id", "outcome")) == {1: "not_signed_off", 2: "repaired"}

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
-from typing import Any, get_args
+from typing import Any, get_args, get_origin
 
 from wardbook.catalog import JOBS
 from wardbook.period import ReportingPeriod
@@ -77,6 +77,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, help="default: a new folder under spark.checkpoint.dir")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **default)
+    elif get_origin(kind) is Sequence:
+        command.add_argument(flag, type=get_args(kind)[0], nargs="*", **default)
     elif kind is date:
         command.add_argument(flag, **day, **default)
     else:

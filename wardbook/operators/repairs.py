@@ -5,12 +5,13 @@ rows that they assign or mean to delete. The audit trail counts that column as i
 """
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import is_weekend
-from wardbook.functions.labels import INACTIVE
+from wardbook.functions.labels import COMPLETED, INACTIVE
 from wardbook.operators.bookings import is_before_birth, labelled, with_birth_date
 from wardbook.operators.numbering import number_rows
 from wardbook.operators.relational import join_summary
@@ -103,16 +104,54 @@ def fix_prebirth_dates(
 
 
 def chosen_bookings(
-    appointments: DataFrame, patient_id: int | None = None, ids: Collection[int] | None = None
+    appointments: DataFrame,
+    patient_id: int | None = None,
+    ids: Collection[int] | DataFrame | None = None,
 ) -> DataFrame:
-    """The bookings that a person picked for review or repair, by patient, by id or by both."""
+    """The bookings that a person picked for review or repair, by patient, by id or by both.
+
+    A long list of ids is given as a table with the column `appointment_id`.
+    """
     if patient_id is not None:
         appointments = appointments.where(F.col("patient_id") == patient_id)
+    if isinstance(ids, DataFrame):
+        return appointments.join(ids.select("appointment_id").distinct(), "appointment_id", "semi")
     if ids is not None:
-        appointments = appointments.where(F.col("appointment_id").isin(list(ids)))
+        return appointments.where(F.col("appointment_id").isin(list(ids)))
     return appointments
 
 
+def routine_sign_offs(tables: ClinicTables, today: date) -> DataFrame:
+    """The ids of all completed visits of patients who are born and have a booking before birth."""
+    born = tables.patients.where(F.col("date_of_birth") <= today)
+    affected = with_birth_date(tables.appointments, born).where(is_before_birth())
+    completed = labelled(tables.appointments, tables.statuses, COMPLETED)
+    patients = affected.select("patient_id").distinct()
+    return join_summary(completed, patients, ["patient_id"], "semi").select("appointment_id")
+
+
+def review_sign_offs(stored: DataFrame, chosen_now: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each booking that was chosen for repair or lay before birth, as it was and as it is now.
+
+    Its `outcome` is `repaired` if both hold, `not_needed` if it was only chosen, and otherwise
+    `not_signed_off`.
+    """
+    now = chosen_now.select("appointment_id", F.struct("appointment_date").alias("now"))
+    chosen, unborn = F.isnotnull("now"), F.coalesce(is_before_birth(), F.lit(False))
+    outcome = F.when(~chosen, "not_signed_off").when(unborn, "repaired").otherwise("not_needed")
+    return (
+        with_birth_date(stored, patients, "left")
+        .join(now, "appointment_id", "left")
+        .where(chosen | unborn)
+        .select(
+            *("appointment_id", "patient_id", "date_of_birth", "appointment_time"),
+            F.col("appointment_date").alias("old_date"),
+            F.coalesce("now.appointment_date", "appointment_date").alias("new_date"),
+            outcome.alias("outcome"),
+        )
+    )
+
+
 def review_bookings(
     appointments: DataFrame, patients: DataFrame, only_before_birth: bool = False
 ) -> DataFrame:

@@ -44,6 +44,25 @@ class Repair:
         return (self.table, f"deleted_{self.table}") if self.deletes else (self.table,)
 
 
+def prebirth_repair(
+    choose: Callable[[DataFrame], DataFrame] = lambda appointments: appointments,
+    first_after_days: int = repairs.FIRST_VISIT_AFTER_DAYS,
+    spacing_days: int = repairs.VISIT_SPACING_DAYS,
+) -> Repair:
+    """The repair of the dates before birth among the bookings that `choose` picks."""
+
+    def mark(tables: ClinicTables) -> DataFrame:
+        chosen = choose(tables.appointments)
+        plan = repairs.plan_prebirth_dates(chosen, tables.patients, first_after_days, spacing_days)
+        return repairs.mark_planned_dates(tables.appointments, plan)
+
+    def count(tables: ClinicTables) -> int:
+        chosen = choose(tables.appointments)
+        return checks.appointments_before_birth(chosen, tables.patients).count()
+
+    return Repair("fix_prebirth_dates", "appointments", ("appointments", "patients"), mark, count)
+
+
 DELETE_INACTIVE_DIAGNOSES = Repair(
     "delete_inactive_diagnoses",
     table="cases",
@@ -60,15 +79,7 @@ RESCHEDULE_TIME = Repair(
     count_violations=lambda t: checks.count_doctor_double_bookings(t.appointments),
     exhaustive=False,
 )
-FIX_PREBIRTH_DATES = Repair(
-    "fix_prebirth_dates",
-    table="appointments",
-    reads=("appointments", "patients"),
-    mark=lambda t: repairs.mark_planned_dates(
-        t.appointments, repairs.plan_prebirth_dates(t.appointments, t.patients)
-    ),
-    count_violations=lambda t: checks.appointments_before_birth(t.appointments, t.patients).count(),
-)
+FIX_PREBIRTH_DATES = prebirth_repair()
 SHIFT_WEEKEND_APPOINTMENTS = Repair(
     "shift_weekend_appointments",
     table="appointments",
@@ -97,7 +108,7 @@ def apply_repairs(
 
     A `cautious` run refuses a step that has conflicts, or that leaves more violations than it may,
     and goes on with the next. Otherwise double bookings are accepted as the price of a repair,
-    and it is an error if an exhaustive repair leaves a violation.
+    and it is an error if an exhaustive repair leaves a violation or touches any other row.
     """
     audit: list[dict[str, Any]] = []
     for repair in steps:
@@ -115,18 +126,21 @@ def _attempt(
     cautious: bool,
     draft: Transaction,
 ) -> dict[str, Any]:
-    (affected, after), conflicts, counted_before = run_together(
+    (affected, after), conflicts, before = run_together(
         draft.spark,
         [
             lambda: _write_and_verify(repair, tables, draft),
             lambda: repair.count_conflicts(tables),
-            lambda: None if repair.exhaustive else repair.count_violations(tables),
+            lambda: repair.count_violations(tables),
         ],
     )
-    before, tolerated = (affected, 0) if repair.exhaustive else (counted_before, counted_before)
-    if repair.exhaustive and after and not cautious:
-        raise RuntimeError(f"{repair.name} left {after} violations and was not committed")
-    accepted = not cautious or (after <= tolerated and not conflicts)
+    verified = (after, affected) == (0, before) if repair.exhaustive else after <= before
+    if repair.exhaustive and not verified and not cautious:
+        raise RuntimeError(
+            f"{repair.name} changed {affected} rows for {before} violations, "
+            f"left {after} violations and was not committed"
+        )
+    accepted = not cautious or (verified and not conflicts)
     if not accepted:
         for name in repair.writes:
             draft.copy(name, run.warehouse, name)

@@ -5,19 +5,23 @@ Every repairing job verifies the table it wrote before making it current, and re
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators import repair_effects, repairs
+from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
 from wardbook.plans import auditing
 from wardbook.plans.auditing import STANDARD_REPAIRS, Repair, apply_repairs
 from wardbook.plans.steps import Run, write_table
 from wardbook.sources.schema import SPECS
+from wardbook.sources.scratch import materialize, scratch_scope
 from wardbook.sources.tables import DataDir, open_tables, read_table
-from wardbook.sources.warehouse import Warehouse
+from wardbook.sources.warehouse import Transaction
 
 
+@scratch_scope()
 def clean_clinic_data(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -26,7 +30,7 @@ def clean_clinic_data(
     Returns each cleaned booking with its `month_start` and its remaining `case_count`. Started
     again with the same `output_dir`, the job resumes after the last finished repair.
     """
-    cleaned = _repair(spark, "clean_clinic_data", data_dir, output_dir, STANDARD_REPAIRS)
+    cleaned = _repair(spark, "clean_clinic_data", data_dir, output_dir, STANDARD_REPAIRS).warehouse
     case_counts = (
         cleaned.read("cases").groupBy("appointment_id").agg(F.count("*").alias("case_count"))
     )
@@ -34,6 +38,7 @@ def clean_clinic_data(
     return counted.fillna(0, "case_count")
 
 
+@scratch_scope()
 def audited_repair(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,10 +47,11 @@ def audited_repair(
     Requested times are refused if they add double bookings, and the weekend shift if any target
     slot is taken. A refused step changes nothing, and the later steps still run.
     """
-    output = _repair(spark, "audited_repair", data_dir, output_dir, STANDARD_REPAIRS, cautious=True)
-    return output.read("repair_audit")
+    run = _repair(spark, "audited_repair", data_dir, output_dir, STANDARD_REPAIRS, cautious=True)
+    return run.warehouse.read("repair_audit")
 
 
+@scratch_scope()
 def delete_inactive_diagnoses(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -53,6 +59,7 @@ def delete_inactive_diagnoses(
     return _repair_one(spark, data_dir, output_dir, auditing.DELETE_INACTIVE_DIAGNOSES)
 
 
+@scratch_scope()
 def reschedule_time(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -60,13 +67,60 @@ def reschedule_time(
     return _repair_one(spark, data_dir, output_dir, auditing.RESCHEDULE_TIME)
 
 
+@scratch_scope()
 def fix_prebirth_dates(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    output_dir: str | None = None,
+    patient_id: int | None = None,
+) -> DataFrame:
+    """Write the bookings with those from before birth moved to fortnightly dates after it.
+
+    With a `patient_id`, only that patient's bookings move.
+    """
+    repair = auditing.prebirth_repair(partial(repairs.chosen_bookings, patient_id=patient_id))
+    return _repair_one(spark, data_dir, output_dir, repair, patient_id=patient_id)
+
+
+def repair_signed_off_bookings(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    output_dir: str | None = None,
+    ids: Sequence[int] | None = None,
+    sign_off_list: str | None = None,
+    patient_id: int | None = None,
+    first_after_days: int = repairs.FIRST_VISIT_AFTER_DAYS,
+    spacing_days: int = repairs.VISIT_SPACING_DAYS,
+    preview: bool = False,
+    period: ReportingPeriod = DEFAULT_PERIOD,
 ) -> DataFrame:
-    """Write the bookings with those from before birth moved to fortnightly dates after it."""
-    return _repair_one(spark, data_dir, output_dir, auditing.FIX_PREBIRTH_DATES)
+    """Repair only the bookings before birth that a person signed off, and show them afterwards.
 
+    Bookings are signed off by `ids`, by a Parquet `sign_off_list` with the column `appointment_id`,
+    or by `patient_id`; a booking must meet all that are given. Without any, the completed visits of
+    each affected patient who is born by today are taken. The job verifies from the written table
+    that none of them lies before birth, and counts the moved rows in `repair_audit`.
 
+    Returns the signed-off bookings with their old and new dates, beside those that still wait. A
+    `preview` returns the same and writes nothing.
+    """
+    tables, listed = open_tables(spark, data_dir), None
+    if sign_off_list:
+        listed = spark.read.parquet(sign_off_list)
+    elif ids is None and patient_id is None:
+        listed = repairs.routine_sign_offs(tables, period.today)
+    chosen = repairs.chosen_bookings(tables.appointments, patient_id, ids)
+    chosen = repairs.chosen_bookings(chosen, ids=listed)
+    if preview:
+        plan = repairs.plan_prebirth_dates(chosen, tables.patients, first_after_days, spacing_days)
+        planned = repairs.fix_prebirth_dates(chosen, tables.patients, plan)
+        return repairs.review_sign_offs(tables.appointments, planned, tables.patients)
+    return _repair_chosen(spark, data_dir, output_dir, chosen, first_after_days, spacing_days)
+
+
+@scratch_scope()
 def shift_weekend_appointments(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -97,6 +151,7 @@ def weekend_shift_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame
     return repairs.weekend_shift_conflicts(read_table(spark, data_dir, "appointments"))
 
 
+@scratch_scope()
 def repair_changelog(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -122,20 +177,39 @@ def _repair(
     output_dir: str | None,
     steps: Sequence[Repair],
     cautious: bool = False,
-) -> Warehouse:
+    **parameters: object,
+) -> Run:
     reads = {name for step in steps for name in step.reads}
-    run = Run.start(spark, job, data_dir, reads, output_dir)
+    run = Run.start(spark, job, data_dir, reads, output_dir, **parameters)
     apply_repairs(open_tables(spark, data_dir), run, steps, cautious)
-    return run.warehouse
+    return run
 
 
 def _repair_one(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None, repair: Repair
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None, repair: Repair, **scope: object
 ) -> DataFrame:
-    repaired = _repair(spark, repair.name, data_dir, output_dir, [repair])
+    repaired = _repair(spark, repair.name, data_dir, output_dir, [repair], **scope).warehouse
     return repaired.read(repair.table).select(*SPECS[repair.table].columns)
 
 
+@scratch_scope()
+def _repair_chosen(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None, chosen: DataFrame, *days: int
+) -> DataFrame:
+    tables, ids = open_tables(spark, data_dir), materialize(chosen.select("appointment_id"))
+    choose = partial(repairs.chosen_bookings, ids=ids)
+    scope = {"days": days, "ids": ids.agg(F.bit_xor(F.xxhash64("appointment_id"))).first()[0]}
+    steps = [auditing.prebirth_repair(choose, *days)]
+    run = _repair(spark, "repair_signed_off_bookings", data_dir, output_dir, steps, **scope)
+
+    def review(draft: Transaction) -> None:
+        now = choose(draft.read("appointments"))
+        draft.replace("review", repairs.review_sign_offs(tables.appointments, now, tables.patients))
+
+    run.once("review", review)
+    return run.warehouse.read("review")
+
+
 def _prebirth_plan(spark: SparkSession, data_dir: DataDir, patient_id: int | None) -> DataFrame:
     tables = open_tables(spark, data_dir)
     chosen = repairs.chosen_bookings(tables.appointments, patient_id)
