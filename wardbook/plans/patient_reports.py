@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators import patients
+from wardbook.operators import follow_up, patients
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
+from wardbook.sources.scratch import scratch_scope
 from wardbook.sources.tables import DataDir, open_tables, read_table
+from wardbook.sources.warehouse import open_output
 
 
 def patient_ages(
@@ -31,3 +33,29 @@ def patient_visit_summary(
 ) -> DataFrame:
     """Summarise each patient's visits, no-shows, clinics, longest gap and next booking."""
     return patients.patient_visit_summary(open_tables(spark, data_dir), period.today)
+
+
+@scratch_scope()
+def missed_visit_follow_up(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    output_dir: str | None = None,
+    period: ReportingPeriod = DEFAULT_PERIOD,
+) -> DataFrame:
+    """Follow each canceled or missed booking to the patient's next visit or booking.
+
+    Writes the returned `follow_ups`, and a `call_back_list` of the patients who have neither.
+    """
+    tables = open_tables(spark, data_dir)
+    with open_output(spark, output_dir, "missed_visit_follow_up").transaction() as draft:
+        missed = draft.replace("follow_ups", follow_up.missed_visit_follow_up(tables, period.today))
+        draft.replace("call_back_list", follow_up.call_back_list(missed, tables.patients))
+    return missed
+
+
+def patient_retention_cohorts(
+    spark: SparkSession, data_dir: DataDir, *, period: ReportingPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """Show what share of each month's new patients comes back to a clinic in each later month."""
+    return follow_up.patient_retention_cohorts(open_tables(spark, data_dir), period.yesterday)
