@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.logic import any_of
 from wardbook.operators import changes
-from wardbook.operators.relational import within_range_of
+from wardbook.operators.id_ranges import in_id_order, within_ranges_of
 from wardbook.sources.schema import APPOINTMENT_CHANGES
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables, DataDir, describe_inputs, empty_table, open_tables
@@ -58,14 +58,15 @@ class RunningCounts:
 
     def apply(self, tables: ClinicTables, feed: DataFrame, draft: Transaction) -> None:
         """Rewrite the rows whose counts the feed alters. Changes already applied do nothing."""
-        latest = materialize(changes.latest_changes(feed), draft.spark)
-        in_reach = within_range_of(latest, "appointment_id")
-        applied = _applied_changes(draft).where(in_reach)
-        news = changes.unapplied_changes(latest, applied)
-        before = changes.apply_latest_changes(tables.appointments.where(in_reach), applied)
+        key, latest = "appointment_id", materialize(changes.latest_changes(feed), draft.spark)
+        in_reach = within_ranges_of(latest, key)
+        applied = materialize(_applied_changes(draft).where(in_reach).join(latest, key, "semi"))
+        news = materialize(in_id_order(changes.unapplied_changes(latest, applied), key))
+        stored = tables.appointments.where(in_reach).join(news, key, "semi")
+        before = changes.apply_latest_changes(stored, applied)
         difference = self.count(changes.weighted_difference(before, news), tables)
         add_counts(draft, self.name, difference, self.keys)
-        draft.upsert(APPLIED, news, ["appointment_id"])
+        draft.upsert(APPLIED, news, [key])
 
     def _count_all(self, bookings: DataFrame, tables: ClinicTables) -> DataFrame:
         return self.count(bookings.withColumn("weight", F.lit(1)), tables)

@@ -59,13 +59,15 @@ class Snapshot:
         rows = self._scan(table, table.folders)
         if not table.updates:
             return rows
+        # The keys stay outside the struct, so that a filter on them reaches the files.
+        values = F.struct(*(name for name in rows.columns if name not in table.keys), _DELETED)
         newest = (
             self._scan(table, table.updates, versioned=True)
             .groupBy(table.keys)
-            .agg(F.max_by(F.struct(*rows.columns, _DELETED), _VERSION).alias("row"))
+            .agg(F.max_by(values, _VERSION).alias("row"))
         )
-        updated = newest.select("row.*").where(~F.col(_DELETED)).drop(_DELETED)
-        return updated.unionByName(rows.join(newest, table.keys, "anti"))
+        updated = newest.select(*table.keys, "row.*").where(~F.col(_DELETED))
+        return updated.select(*rows.columns).unionByName(rows.join(newest, table.keys, "anti"))
 
     def _scan(self, table: StoredTable, folders: list[str], versioned: bool = False) -> DataFrame:
         schema = StructType.fromJson(table.schema)
@@ -109,7 +111,7 @@ class Transaction(Snapshot):
             self.replace(name, marked.where(~F.col(_DELETED)).drop(_DELETED))
             return
         if self._updates_outweigh_rows(self.tables[name]):
-            self.replace(name, self.read(name))
+            self.replace(name, self.read(name).orderBy(*keys))
         table = self.tables[name]
         folder = self._write(name, marked.withColumn(_VERSION, F.lit(self.version).cast("long")))
         table.keys = list(keys)

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from wardbook.functions.labels import INACTIVE
 from wardbook.operators import intake, volume
 from wardbook.operators.bookings import dated, with_label
-from wardbook.operators.relational import within_range_of
+from wardbook.operators.id_ranges import in_id_order, within_ranges_of
 from wardbook.operators.slots import CLAIM, SLOT, claims, clashes
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
 from wardbook.plans.running_counts import add_counts
 from wardbook.sources.schema import CASES
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import materialize, scratch_scope
 from wardbook.sources.tables import DataDir, open_tables, read_table, stream_table
 from wardbook.sources.warehouse import Transaction, open_output
 from wardbook.streaming.deduplication import first_deliveries
 from wardbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 
+@scratch_scope()
 def stream_validate_booking_lines(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -48,6 +49,7 @@ def stream_validate_booking_lines(
     return accepted.unionByName(quarantined).select(*intake.LINE, *SLOT, "verdict")
 
 
+@scratch_scope()
 def stream_daily_volume_by_clinic(
     spark: SparkSession,
     data_dir: DataDir,
@@ -75,6 +77,7 @@ def stream_daily_volume_by_clinic(
     return warehouse.read("daily_volume")
 
 
+@scratch_scope()
 def stream_double_booking_alerts(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -92,6 +95,7 @@ def stream_double_booking_alerts(
     return warehouse.read("double_booking_alerts")
 
 
+@scratch_scope()
 def stream_inactive_diagnoses(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -99,7 +103,8 @@ def stream_inactive_diagnoses(
 
     A join of the two streams would keep every case in its state for ever, and could not split a
     booking with very many cases. So the job keeps the label of each booking in `seen_bookings`,
-    and a case in `waiting_cases` only until its booking has come.
+    and a case in `waiting_cases` only until its booking has come. Both are stored in id order. A
+    micro-batch reads the ranges of ids that it touches, and writes only the rows that change.
     """
 
     def match(arrivals: DataFrame, draft: Transaction) -> None:
@@ -120,17 +125,16 @@ def stream_inactive_diagnoses(
 
 def _match_cases(new_cases: DataFrame, new_bookings: DataFrame, draft: Transaction) -> None:
     """Look for the new cases' bookings among all seen, and for the waiting cases' among the new."""
-    new_bookings = draft.append("seen_bookings", new_bookings)
-    in_reach = within_range_of(new_cases, "appointment_id")
-    matched = new_cases.join(draft.read("seen_bookings").where(in_reach), "appointment_id")
-    open_cases = new_cases
+    key = "appointment_id"
+    new_bookings = draft.append("seen_bookings", in_id_order(new_bookings, key))
+    seen = draft.read("seen_bookings").where(within_ranges_of(new_cases, key))
+    looked_up = materialize(new_cases.join(seen.withColumn("found", F.lit(True)), key, "left"))
+    waiting = looked_up.where(F.isnull("found"))
     if "waiting_cases" in draft.tables:
-        waiting = draft.read("waiting_cases")
-        matched = matched.unionByName(waiting.join(new_bookings, "appointment_id"))
-        open_cases = open_cases.unionByName(waiting)
-    matched = materialize(matched)
-    flagged = matched.where(F.col("status_name").isin(*INACTIVE)).select(
-        "case_id", "appointment_id", "status_name", "diagnosis_code"
-    )
-    draft.append("flagged_cases", flagged)
-    draft.replace("waiting_cases", open_cases.join(matched, "case_id", "anti"))
+        earlier = draft.read("waiting_cases").where(within_ranges_of(new_bookings, key))
+        released = materialize(earlier.join(new_bookings, key).withColumn("found", F.lit(True)))
+        looked_up, waiting = looked_up.unionByName(released), waiting.unionByName(released)
+    flagged = looked_up.where(F.col("status_name").isin(*INACTIVE))
+    draft.append("flagged_cases", flagged.select("case_id", key, "status_name", "diagnosis_code"))
+    changes = waiting.select(*CASES.columns, F.isnotnull("found").alias("found"))
+    draft.upsert("waiting_cases", in_id_order(changes, key), [key, "case_id"], deleted="found")

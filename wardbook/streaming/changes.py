@@ -12,12 +12,14 @@ from wardbook.operators.changes import BOOKING, is_deletion, latest_changes
 from wardbook.operators.volume import count_outcomes
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
 from wardbook.plans.running_counts import RunningCounts, add_counts
+from wardbook.sources.scratch import scratch_scope
 from wardbook.sources.tables import ClinicTables, DataDir, read_table, stream_table
 from wardbook.sources.warehouse import Transaction, open_output
 from wardbook.streaming.deduplication import first_deliveries
 from wardbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 
+@scratch_scope()
 def stream_current_appointments(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def stream_current_appointments(
     return warehouse.read("appointments")
 
 
+@scratch_scope()
 def stream_outcomes_by_clinic(
     spark: SparkSession,
     data_dir: DataDir,
@@ -67,6 +70,7 @@ def stream_outcomes_by_clinic(
     return warehouse.read(outcomes.name)
 
 
+@scratch_scope()
 def stream_hourly_changes(
     spark: SparkSession,
     data_dir: DataDir,
