@@ -1,3 +1,4 @@
+from collections import Counter
 from operator import itemgetter
 from random import Random
 
@@ -17,6 +18,7 @@ from tests.support.rows import (
     clinic,
     dicts,
     doctor,
+    frame,
     listed,
     patient,
     patient_line,
@@ -25,6 +27,7 @@ from tests.support.rows import (
 )
 from tests.support.sessions import MANY_PARTITIONS, configured
 from wardbook import Warehouse
+from wardbook.operators import intake
 from wardbook.plans import integrity, loading
 
 
@@ -176,3 +179,25 @@ def test_refused_patient_batches_say_why_and_block_nobody(spark, input_dir, outp
     assert sorted(listed(written.read("patients"), "patient_id")) == [1, 2, 3, 4, 5]
     late = written.read("patients_refused_lines").where("batch_id = 0")
     assert listed(late, "reason") == ["email_registered"]
+
+
+@pytest.mark.parametrize(("chains", "bids_per_task"), [(1, intake.BIDS_PER_TASK), (10, 150)])
+def test_more_partitions_need_no_more_passes(spark, monkeypatch, chains, bids_per_task):
+    lines = [
+        patient_line(batch, number, f"link{batch + number * chains}@home.example")
+        for batch in range(300)
+        for number in (0, 1)
+    ]
+    passes, find_winners = Counter(), intake._certain_winners
+
+    def counting(bids, tasks):
+        passes[bids.sparkSession] += 1
+        return find_winners(bids, tasks)
+
+    monkeypatch.setattr(intake, "_certain_winners", counting)
+    for partitions in ("2", "24"):
+        session = configured(spark, MANY_PARTITIONS | {"spark.sql.shuffle.partitions": partitions})
+        tables = frame(session, "patient_batches", lines), frame(session, "patients", [])
+        accepted, _ = intake.split_batches(intake.judge_patient_lines(*tables, bids_per_task))
+        assert set(listed(accepted, "batch_id")) == {n for n in range(300) if n // chains % 2 == 0}
+        assert 1 <= passes[session] <= min(chains, 2)

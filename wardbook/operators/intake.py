@@ -5,6 +5,7 @@ A line is identified by `batch_id` and `line_no`. The functions here expect each
 
 from collections.abc import Iterator
 from itertools import groupby
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from wardbook.functions.dates import is_weekend, parse_date
 from wardbook.functions.logic import any_null, first_that_holds
 from wardbook.functions.text import comparable
 from wardbook.functions.times import is_after_hours, parse_time
+from wardbook.operators.components import connected_components
 from wardbook.operators.constraints import is_outside_domain, is_too_long, standardize, with_known
 from wardbook.operators.relational import join_summary, shared_keys, union_all
 from wardbook.sources.schema import APPOINTMENT_BATCHES, APPOINTMENTS, PATIENT_BATCHES, PATIENTS
@@ -21,6 +23,7 @@ from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
 
 LINE = ["batch_id", "line_no"]
+BIDS_PER_TASK = 250_000
 
 
 def parse_booking_lines(lines: DataFrame) -> DataFrame:
@@ -67,7 +70,9 @@ def judge_booking_lines(
     )
 
 
-def judge_patient_lines(lines: DataFrame, patients: DataFrame) -> DataFrame:
+def judge_patient_lines(
+    lines: DataFrame, patients: DataFrame, bids_per_task: int = BIDS_PER_TASK
+) -> DataFrame:
     """Add each line's first `fault`, or null if it has none. The text stays as it came.
 
     Batches are taken in the order of their ids. An email is a fault if a patient has it, if it
@@ -76,7 +81,8 @@ def judge_patient_lines(lines: DataFrame, patients: DataFrame) -> DataFrame:
     keyed = lines.withColumn("_email", comparable("email"))
     judged = materialize(_with_own_faults(keyed, patients))
     sound_lines, _ = split_batches(judged)
-    outbid = _emails_lost_to_earlier_batches(sound_lines.select("batch_id", "_email"))
+    bids = sound_lines.select("batch_id", "_email")
+    outbid = _emails_lost_to_earlier_batches(bids, bids_per_task)
     fault = F.coalesce("fault", F.when(F.col("_lost"), "email_in_earlier_batch"))
     return judged.join(
         outbid.withColumn("_lost", F.lit(True)), ["batch_id", "_email"], "left"
@@ -114,15 +120,15 @@ def _with_own_faults(lines: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
-def _emails_lost_to_earlier_batches(bids: DataFrame) -> DataFrame:
+def _emails_lost_to_earlier_batches(bids: DataFrame, bids_per_task: int) -> DataFrame:
     """The (`batch_id`, `_email`) bids whose email goes to an earlier batch.
 
     A batch wins its emails unless an earlier winner holds one of them, so verdicts form chains.
     Each pass finds winners, refuses their rivals and goes on with the batches that are left.
     """
     lost = [bids.limit(0)]
-    while not (bids := materialize(_contested(bids))).isEmpty():
-        winners = materialize(_certain_winners(bids))
+    while open_bids := (bids := materialize(_contested(bids))).count():
+        winners = materialize(_certain_winners(bids, ceil(open_bids / bids_per_task)))
         bids = bids.select("batch_id", "_email")
         taken = bids.join(winners, "batch_id", "semi").toDF("holder", "_email")
         bids = bids.join(winners, "batch_id", "anti")
@@ -142,20 +148,21 @@ def _contested(bids: DataFrame) -> DataFrame:
     return join_summary(bids, rivalries.drop("bidders"), ["_email"], "inner")
 
 
-def _certain_winners(bids: DataFrame) -> DataFrame:
+def _certain_winners(bids: DataFrame, tasks: int) -> DataFrame:
     """The batches that win whatever becomes of the others. The earliest batch is always one.
 
-    Each task walks a range of batches in order, so it settles a chain of any length within that
-    range at once. A batch too large for one range wins if every task finds its share free.
+    Batches are ordered by their group of rivals and then by id, and each task walks one range of
+    that order. It settles every chain that begins in its range, so only a group with more bids than
+    a task takes needs further passes. A batch cut in two wins if each task finds its share free.
     The walk is a nested function so that it travels with the task, and executors need no install.
     """
 
     def count_free_emails(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # An email is in doubt if a batch before this range, or an undecided one in it, wants it.
         taken, in_doubt, seen, counts = set(), set(), set(), []
-        rows = (row for chunk in chunks for row in chunk.to_pylist())
-        for (batch, wanted), own in groupby(rows, lambda row: (row["batch_id"], row["wanted"])):
-            first_bidders = {row["_email"]: row["first_bidder"] for row in own}
+        rows = (row for chunk in chunks for row in zip(*chunk.to_pydict().values()))
+        for (batch, wanted), own in groupby(rows, lambda row: row[:2]):
+            first_bidders = dict(row[2:] for row in own)
             emails = set(first_bidders)
             in_doubt |= {email for email in emails - seen if first_bidders[email] < batch}
             seen |= emails
@@ -167,10 +174,15 @@ def _certain_winners(bids: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(counts)
 
     sizes = bids.groupBy("batch_id").agg(F.count("*").alias("wanted"))
+    if tasks > 1:
+        rivals = bids.select("batch_id", "first_bidder").distinct().toDF("node", "neighbour")
+        sizes = sizes.join(connected_components(rivals).toDF("batch_id", "group"), "batch_id")
+    order = [name for name in ("group", "batch_id") if name in sizes.columns]
     return (
-        join_summary(bids, sizes, ["batch_id"], "inner")
-        .repartitionByRange("batch_id", "_email")
-        .sortWithinPartitions("batch_id")
+        bids.join(materialize(sizes), "batch_id")
+        .repartitionByRange(tasks, *order, "_email")
+        .sortWithinPartitions(*order)
+        .select("batch_id", "wanted", "_email", "first_bidder")
         .mapInArrow(count_free_emails, "batch_id long, wanted long, free long")
         .groupBy("batch_id", "wanted")
         .agg(F.sum("free").alias("free"))

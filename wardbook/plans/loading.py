@@ -21,13 +21,14 @@ from wardbook.sources.schema import (
     SPECS,
     TableSpec,
 )
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import materialize, scratch_scope
 from wardbook.sources.tables import ClinicTables, DataDir, open_tables, read_table
 from wardbook.sources.warehouse import Transaction, Warehouse, open_output
 
 CORE_NAMES = tuple(spec.name for spec in CORE_TABLES)
 
 
+@scratch_scope()
 def load_clinic_database(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -41,6 +42,7 @@ def load_clinic_database(
     return run.warehouse.read("load_summary")
 
 
+@scratch_scope()
 def load_appointment_batches(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -60,6 +62,7 @@ def load_appointment_batches(
     )
 
 
+@scratch_scope()
 def load_patient_batches(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -87,6 +90,7 @@ def assign_identity(
     return numbering.assign_identity(lines, APPOINTMENTS.key, LINE, first, step)
 
 
+@scratch_scope()
 def recode_values(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -95,6 +99,7 @@ def recode_values(
     return write_table(statuses, "statuses", output_dir)
 
 
+@scratch_scope()
 def with_month_start(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
