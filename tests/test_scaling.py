@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 
 from tests.support.brute_force import QUARTER_HOURS
 from tests.support.failures import data_files
-from tests.support.rows import MONDAY, STATUSES, at, frame, listed
+from tests.support.rows import (
+    MONDAY,
+    SATURDAY,
+    STATUSES,
+    at,
+    booking,
+    case,
+    frame,
+    listed,
+    write_tables,
+)
 from tests.support.sessions import CLUSTER_SCALE, configured
-from wardbook import ClinicTables, Warehouse, session
+from wardbook import ClinicTables, Warehouse, open_tables, session
 from wardbook.catalog import JOBS
-from wardbook.operators import checks, repairs, scheduling
+from wardbook.operators import changes, checks, repairs, scheduling
+from wardbook.operators.id_ranges import within_ranges_of
 from wardbook.operators.numbering import number_rows
 from wardbook.operators.relational import join_summary
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import materialize, scratch_scope
 from wardbook.sources.tables import stream_table
 from wardbook.streaming.runner import CATCH_UP, run_stream
 
@@ -114,7 +125,7 @@ def test_joins_on_a_hot_key_are_split(spark, operator):
 def test_a_hot_group_is_numbered_in_many_pieces(spark):
     numbered = number_rows(lopsided(spark).appointments, "n", ["appointment_id"], ["patient_id"])
     pieces = [pq.read_metadata(file).num_rows for file in numbered.inputFiles()]
-    assert sum(pieces) == ROWS and max(pieces) < ROWS / 10
+    assert ROWS <= sum(pieces) <= ROWS + 2 * 24 and max(pieces) < ROWS / 10
 
 
 def test_a_crowded_days_queue_is_cut_before_the_shuffle_but_fully_reported(spark):
@@ -144,3 +155,55 @@ def test_shuffles_are_sized_by_the_input_unless_the_user_has_chosen(spark, folde
     spark.conf.unset(setting)
     session.size_shuffles(spark, [folders["awkward"]])
     assert int(spark.conf.get(setting)) == stored // 100
+
+
+def rows_scanned(rows):
+    """How many rows the Parquet scans of a plan without exchanges deliver."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def test_a_batch_with_an_old_and_a_new_id_reads_only_those_ranges(spark, input_dir, output_dir):
+    spark = configured(spark, {"spark.sql.adaptive.enabled": "false"})
+    write_tables(input_dir)
+    ids = spark.range(800_000).withColumnRenamed("id", "appointment_id")
+    bookings = ids.withColumn("status_id", F.lit(5).cast("long"))
+    bookings.repartition(4).write.mode("append").parquet(f"{input_dir}/appointments.parquet")
+    JOBS["stream_inactive_diagnoses"](spark, input_dir, output_dir=output_dir)
+    with Warehouse(spark, output_dir).transaction() as draft:
+        draft.upsert("seen_bookings", draft.read("seen_bookings"), ["appointment_id"])
+
+    batch = frame(spark, "cases", [case(1, 3), case(2, 799_000), case(3, 2**62), case(4, None)])
+    in_reach = draft.read("seen_bookings").where(within_ranges_of(batch, "appointment_id"))
+    assert rows_scanned(in_reach) < 800_000 / 5
+    assert sorted(listed(in_reach, "appointment_id")) == [3, 799_000]
+
+
+def test_ranges_cover_any_scatter_of_ids(spark):
+    ids = spark.range(30_000).select(F.xxhash64("id").alias("id"))
+    assert ids.where(within_ranges_of(ids, "id")).count() == 30_000
+    assert ids.where(within_ranges_of(ids.limit(0), "id")).isEmpty()
+
+
+def test_no_routine_check_sorts_or_reads_the_bookings_by_itself(spark, folders):
+    with scratch_scope() as written:
+        findings = checks.all_findings(open_tables(spark, folders["small"]), MONDAY)
+        plans = "".join(map(plan_of, findings.values()))
+        read = {file for rows in findings.values() for file in rows.inputFiles()}
+    assert len(written) == 2 and "rangepartitioning" not in plans
+    assert not any("appointments" in file for file in read)
+
+
+def test_a_history_needs_few_exchanges(spark, folders):
+    spark = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = open_tables(spark, folders["small"])
+    history = changes.appointment_history(tables.appointments, tables.appointment_changes)
+    assert plan_of(history).count("Exchange hashpartitioning") <= 6
+
+
+def test_weekend_rounds_end_when_nobody_waits(spark):
+    with scratch_scope() as written:
+        stored = frame(spark, "appointments", [booking(1, SATURDAY), booking(2, SATURDAY)])
+        assert sorted(listed(scheduling.plan_weekend_moves(stored), "round_no")) == [1, 2]
+    assert len(written) == 4

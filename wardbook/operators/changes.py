@@ -16,8 +16,6 @@ from wardbook.sources.tables import ClinicTables
 BOOKING = list(APPOINTMENTS.columns)
 CHANGE_ORDER = ["changed_at", "change_id"]
 
-_VERSION = ["appointment_id", "version_no"]
-
 
 def is_deletion() -> Column:
     """Whether a change removes its booking. Any other type of change inserts or replaces it."""
@@ -73,11 +71,17 @@ def appointment_history(appointments: DataFrame, changes: DataFrame) -> DataFram
 
     A stored booking is version 0. A deletion takes a number and ends a version but is none itself.
     """
-    stored, changed = _versions(appointments, changes)
-    versions = stored.unionByName(changed.where(~is_deletion()), allowMissingColumns=True)
-    endings = _under_previous_version(changed, F.col("changed_at").alias("valid_to"))
-    return versions.join(endings, _VERSION, "left").select(
-        *_VERSION, *BOOKING[1:], F.col("changed_at").alias("valid_from"), "valid_to"
+    changed = _numbered_changes(changes, "changed_at")
+    first_changes = changed.where(F.col("version_no") == 1).select(
+        "appointment_id", F.col("changed_at").alias("next_changed_at")
+    )
+    stored = appointments.join(first_changes, "appointment_id", "left")
+    return stored.unionByName(changed.where(~is_deletion()), allowMissingColumns=True).select(
+        "appointment_id",
+        F.zeroifnull("version_no").cast("int").alias("version_no"),
+        *BOOKING[1:],
+        F.col("changed_at").alias("valid_from"),
+        F.col("next_changed_at").alias("valid_to"),
     )
 
 
@@ -87,38 +91,40 @@ def status_transitions(tables: ClinicTables) -> DataFrame:
     `(new)`, `(deleted)` and `(unknown)` stand for a booking that is not there yet, is gone, or has
     no known status. A change that leaves the label as it was is not counted.
     """
-    stored, changed = (
-        with_label(rows, tables.statuses, "left").fillna("(unknown)", "status_name")
-        for rows in _versions(tables.appointments, tables.appointment_changes)
+    state = ["change_type", "status_id"]
+    changed = _numbered_changes(tables.appointment_changes, *state)
+    as_stored = F.struct(F.lit("stored").alias("change_type"), "status_id")
+    stored = tables.appointments.select("appointment_id", as_stored.alias("stored"))
+    own, following = F.struct(*state), F.struct(*(F.col(f"next_{n}").alias(n) for n in state))
+    # Each change leads to the next one, and the first also comes from the stored booking.
+    steps = F.array(
+        F.when(F.col("version_no") == 1, F.struct(F.col("stored").alias("from"), own.alias("to"))),
+        F.when(F.isnotnull("next_change_type"), F.struct(own.alias("from"), following.alias("to"))),
+    )
+    counted = (
+        changed.join(stored, "appointment_id", "left")
+        .select(F.inline(F.array_compact(steps)))
+        .groupBy("from", "to")
+        .count()
     )
-    label = F.when(is_deletion(), "(deleted)").otherwise(F.col("status_name"))
-    before = stored.unionByName(changed, allowMissingColumns=True)
+    for side in ("from", "to"):
+        label = F.when(F.isnull(side), "(new)").when(is_deletion(), "(deleted)")
+        counted = (
+            with_label(counted.select("*", f"{side}.*"), tables.statuses, "left")
+            .withColumn(f"{side}_status", F.coalesce(label, "status_name", F.lit("(unknown)")))
+            .drop(*state, "status_name")
+        )
     count = F.col("change_count")
     share = percentage(count, F.sum(count).over(Window.partitionBy("from_status")))
     return (
-        _under_previous_version(changed, label.alias("to_status"))
-        .join(before.select(*_VERSION, label.alias("from_status")), _VERSION, "left")
-        .fillna("(new)", "from_status")
-        .where(F.col("from_status") != F.col("to_status"))
+        counted.where(F.col("from_status") != F.col("to_status"))
         .groupBy("from_status", "to_status")
-        .agg(F.count("*").alias("change_count"))
+        .agg(F.sum("count").alias("change_count"))
         .withColumn("pct_of_from_status", share)
     )
 
 
-def _versions(appointments: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored bookings with `version_no` 0, and each booking's distinct changes from 1."""
+def _numbered_changes(changes: DataFrame, *peek: str) -> DataFrame:
+    """Each booking's distinct changes, with `version_no` from 1 and these columns of the next."""
     distinct = changes.select(*BOOKING, "change_type", *CHANGE_ORDER).distinct()
-    numbered = number_rows(distinct, "version_no", CHANGE_ORDER, ["appointment_id"])
-    return (
-        appointments.withColumn("version_no", F.lit(0)),
-        numbered.withColumn("version_no", F.col("version_no").cast("int")),
-    )
-
-
-def _under_previous_version(changed: DataFrame, value: Column) -> DataFrame:
-    """File a value of each change under the version that the change ends.
-
-    Joining on that key does the work of a window, without any task seeing a whole history.
-    """
-    return changed.select("appointment_id", (F.col("version_no") - 1).alias("version_no"), value)
+    return number_rows(distinct, "version_no", CHANGE_ORDER, ["appointment_id"], peek)

@@ -28,6 +28,7 @@ from wardbook.operators.slots import (
     claims,
     clashes,
 )
+from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
 
 
@@ -113,18 +114,51 @@ def weekend_appointments(appointments: DataFrame) -> DataFrame:
 
 
 def all_findings(tables: ClinicTables, today: date) -> dict[str, DataFrame]:
-    """What each of the nine routine checks finds, by the name of the check."""
-    appointments = tables.appointments
-    return {
-        "null_appointment_dates": null_appointment_dates(appointments),
+    """What each of the nine routine checks finds, by the name of the check and in no order.
+
+    The bookings are read twice, to count their slots and to flag them. Each check then picks its
+    findings from the few that have a flag.
+    """
+    people = [F.col(column).alias(kind) for kind, column in PEOPLE.items()]
+    crowded = materialize(
+        tables.appointments.unpivot(SLOT, people, "kind", "person_id")
+        .groupBy(*CLAIM)
+        .agg(F.count("*").alias("duplicate_count"))
+        .where(F.col("duplicate_count") > 1)
+    )
+    doctor_slots, patient_slots = (
+        crowded.where(F.col("kind") == kind).drop("kind").withColumnRenamed("person_id", person)
+        for kind, person in PEOPLE.items()
+    )
+    label, booking = F.col("status_name"), tables.appointments.columns
+    rules = {
+        "null_appointment_dates": (F.isnull("appointment_date"), booking),
+        "inactive_diagnoses": (
+            label.isin(*INACTIVE) & F.col("has_case"),
+            ["appointment_id", "status_name"],
+        ),
+        "doctor_double_bookings": (F.isnotnull("duplicate_count"), booking),
+        "completed_without_diagnosis": (
+            (label == COMPLETED) & ~F.col("has_case"),
+            ["appointment_id", "patient_id", *DOCTOR_SLOT],
+        ),
+        "appointments_before_birth": (
+            is_before_birth(),
+            ["appointment_id", "patient_id", "date_of_birth", "appointment_date"],
+        ),
+        "after_hours_appointments": (is_after_hours(F.col("appointment_time")), booking),
+        "weekend_appointments": (is_weekend("appointment_date"), booking),
+    }
+    bookings = tables.appointments.join(doctor_slots, DOCTOR_SLOT, "left")
+    bookings = with_has_case(with_birth_date(bookings, tables.patients, "left"), tables.cases)
+    is_flagged = any_of(rule for rule, _ in rules.values())
+    flagged = materialize(with_label(bookings, tables.statuses, "left").where(is_flagged))
+    found = {name: flagged.where(rule).select(*shown) for name, (rule, shown) in rules.items()}
+    codes = tables.cases.select("appointment_id", "diagnosis_code").dropna()
+    return found | {
+        "inactive_diagnoses": found["inactive_diagnoses"].join(codes, "appointment_id"),
+        "patient_double_bookings": patient_slots,
         "invalid_birth_dates": invalid_birth_dates(tables.patients, today),
-        "inactive_diagnoses": inactive_diagnoses(tables),
-        "doctor_double_bookings": doctor_double_bookings(appointments),
-        "patient_double_bookings": patient_double_bookings(appointments),
-        "completed_without_diagnosis": completed_without_diagnosis(tables),
-        "appointments_before_birth": appointments_before_birth(appointments, tables.patients),
-        "after_hours_appointments": after_hours_appointments(appointments),
-        "weekend_appointments": weekend_appointments(appointments),
     }
 
 
@@ -160,13 +194,14 @@ def overlapping_appointments(appointments: DataFrame, duration: int = QUARTER_HO
 def questionable_prescriptions(tables: ClinicTables) -> DataFrame:
     """One row per prescription and `problem` that its booking shows up.
 
-    The problems are `inactive_booking`, `issued_before_visit`, and `no_diagnosis` for an active
-    booking without a case. A prescription without a known booking breaks a constraint instead.
+    The problems are `inactive_booking`, `issued_before_visit`, and `no_diagnosis` for any other
+    booking without a case, whether or not its status is known. A prescription without a known
+    booking breaks a constraint instead.
     """
     prescribing = tables.prescriptions.select("appointment_id").distinct()
     bookings = with_label(tables.appointments, tables.statuses, "left")
     bookings = with_has_case(bookings.join(prescribing, "appointment_id"), tables.cases)
-    inactive = F.col("status_name").isin(*INACTIVE)
+    inactive = F.coalesce(F.col("status_name").isin(*INACTIVE), F.lit(False))
     problems = {
         "inactive_booking": inactive,
         "issued_before_visit": F.col("issue_date") < F.col("appointment_date"),

@@ -57,23 +57,27 @@ def frequent_diagnosis_sets(
 ) -> DataFrame:
     """Every set of two or more codes held by `min_patients` and by `min_share` of all patients.
 
-    Sets grow by one code per pass, and only from sets that proved frequent. A pass is a scan with
-    a count that combines on the map side, so unlike a frequent-pattern tree it needs no task to
-    hold all the patients who share a code.
+    Rare codes are dropped first. Sets then grow by one code per pass, and only from sets that
+    proved frequent. A pass scans what the last one left, with a count that combines on the map
+    side, so unlike a frequent-pattern tree it needs no task to hold all who share a code.
     """
     profiles, patient_total = _profiles(conditions)
     needed = max(min_patients, ceil(patient_total * min_share))
-    growing = profiles.withColumn("chosen", F.array().cast("array<string>"))
+    growing = _frequent_codes_only(profiles, needed).select(
+        F.array().cast("array<string>").alias("chosen"), "codes", "patients"
+    )
     found = []
-    while not found or not found[-1].isEmpty():
+    while not found or not growing.isEmpty():
         grown = growing.select("*", F.posexplode("codes").alias("index", "code")).withColumn(
             "chosen", F.array_append("chosen", F.col("code"))
         )
         counts = grown.groupBy("chosen").agg(F.sum("patients").alias("patient_count"))
         found.append(materialize(counts.where(F.col("patient_count") >= needed)))
         later_codes = F.slice("codes", F.col("index") + 2, F.size("codes"))
-        growing = grown.join(found[-1], "chosen", "semi").select(
-            "chosen", later_codes.alias("codes"), "patients"
+        growing = materialize(
+            grown.where(F.col("index") + 1 < F.size("codes"))
+            .join(found[-1], "chosen", "semi")
+            .select("chosen", later_codes.alias("codes"), "patients")
         )
     return (
         union_all(found)
@@ -86,6 +90,22 @@ def frequent_diagnosis_sets(
     )
 
 
+def _frequent_codes_only(profiles: DataFrame, needed: int) -> DataFrame:
+    """The profiles without the codes that too few patients have, folded again where now equal."""
+    held = profiles.select("*", F.explode("codes").alias("code"))
+    counts = held.groupBy("code").agg(F.sum("patients").alias("holders"))
+    frequent = materialize(counts.where(F.col("holders") >= needed))
+    return materialize(
+        held.where(F.size("codes") > 1)
+        .join(frequent, "code", "semi")
+        .groupBy("codes", "patients")
+        .agg(F.sort_array(F.collect_list("code")).alias("kept"))
+        .where(F.size("kept") > 1)
+        .groupBy(F.col("kept").alias("codes"))
+        .agg(F.sum("patients").alias("patients"))
+    )
+
+
 def _profiles(conditions: DataFrame) -> tuple[DataFrame, int]:
     """The distinct `codes` arrays with their number of `patients`, and the sum of those."""
     profiles = materialize(conditions.groupBy("codes").agg(F.count("*").alias("patients")))

@@ -9,14 +9,21 @@ from wardbook.sources.scratch import materialize
 
 
 def number_rows(
-    rows: DataFrame, column: str, order_by: Sequence[str], group_by: Sequence[str] = ()
+    rows: DataFrame,
+    column: str,
+    order_by: Sequence[str],
+    group_by: Sequence[str] = (),
+    peek: Sequence[str] = (),
 ) -> DataFrame:
     """Add a long `column` that counts from 1 within each group, in the order of `order_by`.
 
-    The rows are cut into sorted ranges of similar size, so a large group spans many pieces. Only
-    one count per piece and group enters the window that works out where each piece starts. The
-    pieces are written down first, because their bounds are sampled and would differ if they were
-    computed again. `order_by` must be unique within a group, and `group_by` never null.
+    For each column in `peek`, also add its value in the group's next row as `next_<name>`.
+
+    The rows are cut into sorted pieces of similar size, so a large group spans many, and each piece
+    is numbered by itself. Only a piece's first and last group can go on in another, so just those
+    are summed up across pieces. The pieces are written down first, because their bounds are sampled
+    and would differ if they were computed again. `order_by` must be unique within a group, and
+    `group_by` never null.
     """
     order = [*group_by, *order_by]
     pieces = materialize(
@@ -24,15 +31,25 @@ def number_rows(
         .sortWithinPartitions(*order)
         .withColumns({"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    size = F.col("_size")
-    rows_before = F.sum(size).over(Window.partitionBy(*group_by).orderBy("_piece")) - size
-    shifts = (
-        pieces.groupBy(*group_by, "_piece")
-        .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
-        .select(*group_by, "_piece", (rows_before + 1 - F.col("_first")).alias("_shift"))
+    run, peeked = [*group_by, "_piece"], F.struct("_place", *peek)
+    ends = F.array(F.min(F.struct(*run)), F.max(F.struct(*run)))
+    rims = pieces.groupBy("_piece").agg(ends.alias("ends")).select(F.inline("ends"))
+    across = Window.partitionBy(*group_by).orderBy("_piece")
+    seams = materialize(
+        (pieces.join(materialize(rims), run, "semi") if group_by else pieces)
+        .groupBy(*run)
+        .agg(F.count("*").alias("_size"), F.min(peeked).alias("_first"))
+        .withColumn("_before", F.sum("_size").over(across) - F.col("_size"))
+        .withColumn("_beyond", F.lead("_first").over(across))
     )
-    return pieces.join(shifts, [*group_by, "_piece"]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(column)
+    within = Window.partitionBy(*run).orderBy("_place")
+    in_piece = F.col("_place") - F.col("_first._place") + 1
+    place = F.row_number().over(within) if group_by else in_piece
+    following = F.coalesce(F.lead(peeked).over(within), "_beyond")
+    return pieces.join(seams, run, "left").select(
+        *rows.columns,
+        (place + F.zeroifnull("_before")).alias(column),
+        *(following[name].alias(f"next_{name}") for name in peek),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.dates import is_weekend, working_day, working_day_number
 from wardbook.functions.times import free_times, taken_quarters
 from wardbook.operators.checks import after_hours_appointments, weekend_appointments
-from wardbook.operators.relational import join_summary
+from wardbook.operators.relational import join_summary, union_all
 from wardbook.operators.repairs import WEEKEND_SHIFT_DAYS, on_shift_target_days
 from wardbook.operators.slots import (
     DOCTOR_DAY,
@@ -75,7 +75,7 @@ def plan_weekend_moves(
 
     Most bookings are placed by their first try, so only the rest have their other tries spelt out.
     Those are held against the weekday bookings all at once, and from then on only against each
-    other.
+    other. The rounds end as soon as no booking with an open try is waiting.
     """
     weekend = weekend_appointments(appointments)
     first_tries = materialize(_open_tries(weekend, on_shift_target_days(appointments), [1]))
@@ -86,12 +86,17 @@ def plan_weekend_moves(
     weekdays = appointments.where(~is_weekend("appointment_date"))
     obstacles = weekdays.unionByName(placed_first, allowMissingColumns=True)
     later_tries = materialize(_open_tries(unplaced, obstacles, later_numbers))
-    placed_later = placed_first.limit(0)
-    for number in later_numbers:
-        eligible = _still_open(later_tries.where(F.col("round_no") == number), placed_later)
-        placed_later = materialize(placed_later.unionByName(first_in_line(eligible)))
-
-    placed = placed_first.unionByName(placed_later).select(
+    placed_later = [placed_first.limit(0)]
+    rounds, hopeful = later_tries.agg(
+        F.sort_array(F.collect_set("round_no")), F.count_distinct("appointment_id")
+    ).first()
+    for number in rounds:
+        tries = later_tries.where(F.col("round_no") == number)
+        placed_later.append(materialize(first_in_line(_still_open(tries, union_all(placed_later)))))
+        if not (hopeful := hopeful - placed_later[-1].count()):
+            break
+
+    placed = union_all([placed_first, *placed_later]).select(
         "appointment_id", F.col("appointment_date").alias("new_date"), "round_no"
     )
     stored = weekend.select("appointment_id", F.col("appointment_date").alias("old_date"))

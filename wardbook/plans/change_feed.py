@@ -7,12 +7,14 @@ from wardbook.operators import changes
 from wardbook.operators.bookings import active, dated, with_clinic, with_month_start
 from wardbook.plans.running_counts import RunningCounts
 from wardbook.plans.steps import write_table
+from wardbook.sources.scratch import scratch_scope
 from wardbook.sources.tables import ClinicTables, DataDir, open_tables
 from wardbook.sources.warehouse import open_output
 
 _CLINIC_MONTH = ["clinic_name", "month_start"]
 
 
+@scratch_scope()
 def merge_appointment_changes(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -22,6 +24,7 @@ def merge_appointment_changes(
     return write_table(with_month_start(merged), "appointments", output_dir)
 
 
+@scratch_scope()
 def appointment_history(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -36,6 +39,7 @@ def status_transitions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return changes.status_transitions(open_tables(spark, data_dir))
 
 
+@scratch_scope()
 def refresh_monthly_volume(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:

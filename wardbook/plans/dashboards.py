@@ -6,6 +6,7 @@ from wardbook.operators import estimates
 from wardbook.operators.diagnoses import period_diagnoses
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
 from wardbook.plans.steps import write_table
+from wardbook.sources.scratch import scratch_scope
 from wardbook.sources.tables import DataDir, open_tables
 
 
@@ -16,6 +17,7 @@ def approx_monthly_unique_patients(
     return estimates.monthly_unique_patients(open_tables(spark, data_dir), period)
 
 
+@scratch_scope()
 def approx_unique_patients_rollup(
     spark: SparkSession,
     data_dir: DataDir,

@@ -5,7 +5,7 @@ FROM (
         *,
         NOT is_active AS inactive_booking,
         issue_date < appointment_date AS issued_before_visit,
-        is_active AND has_case IS NULL AS no_diagnosis
+        is_active IS NOT FALSE AND has_case IS NULL AS no_diagnosis
     FROM prescriptions
     JOIN labelled_bookings USING (appointment_id)
     LEFT JOIN (SELECT DISTINCT appointment_id, true AS has_case FROM cases) USING (appointment_id)

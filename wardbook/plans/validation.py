@@ -10,10 +10,12 @@ from wardbook.functions.times import CLOSES, OPENS, QUARTER_HOUR
 from wardbook.operators import checks
 from wardbook.operators.relational import count_rows
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
+from wardbook.sources.scratch import scratch_scope
 from wardbook.sources.tables import DataDir, open_tables, read_table
 from wardbook.sources.warehouse import open_output
 
 
+@scratch_scope()
 def validate_clinic_data(
     spark: SparkSession,
     data_dir: DataDir,
