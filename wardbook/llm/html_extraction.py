@@ -1,6 +1,7 @@
 """Extract the main text of web pages with wrappers inferred from pages of the same host."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,13 @@ COHORT_BYTES = 2**19
 
 # What a page weighs besides its bytes. It bounds the number of pages in a cohort.
 _PAGE_WEIGHT = 512
-# A text is part of the template once this many different pages have it in the same place.
+# A text is part of the template once this many different articles have it in the same place.
 _TEMPLATE_EVIDENCE = 3
+# A slot is a list of links if they make up this share of its text.
+_LINK_SHARE = 0.8
 # Elements that hold parts of a text, so that what they say counts for the element around them.
 _PARTS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure li ol p pre tbody td th thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure li ol p pre tbody th thead tr ul".split()
 )
 _DECLARED = ("article", "main")
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -86,33 +89,64 @@ class _Slots:
     """What a wrapper reveals about the blocks of the pages that it was inferred from."""
 
     def __init__(self, wrapper: Term) -> None:
-        terms = list(wrapper.descendants())
-        self._term_of = {block: term for term in terms for block in term.blocks}
-        self._prose, self._literals, self._link_lists = Counter(), set(), set()
-        for term in (term for term in terms if term.label == TEXT):
-            blocks = [block for block in term.blocks if not block.furniture]
-            # A text that many pages repeat counts once, so the template weighs next to nothing.
-            distinct = {block.text: block for block in blocks}.values()
-            for block in distinct:
+        self._term_of = {block: term for term in wrapper.descendants() for block in term.blocks}
+        found = defaultdict(list)
+        for page in wrapper.blocks:
+            for block in _texts(page):
+                found[self._term_of[block]].append((page, block))
+        # A text that many pages repeat counts once, so the template weighs next to nothing.
+        values = {term: {b.text: b for _, b in own}.values() for term, own in found.items()}
+
+        self._prose, self._link_lists = Counter(), set()
+        for term, blocks in values.items():
+            for block in blocks:
                 container = self._term_of[_container(block)]
                 prose = len(block.text) - block.link_chars
                 self._prose[container] += prose / len(container.blocks)
-            if len(distinct) == 1 and len(blocks) >= _TEMPLATE_EVIDENCE:
-                self._literals.add(term)
-            if sum(b.link_chars for b in distinct) > 0.8 * sum(len(b.text) for b in distinct):
+            if sum(b.link_chars for b in blocks) > _LINK_SHARE * sum(len(b.text) for b in blocks):
                 self._link_lists.add(term)
-        # Copies of one page agree everywhere, which says nothing about the template.
-        if len({_longest_text(page) for page in wrapper.blocks}) < _TEMPLATE_EVIDENCE:
-            self._literals.clear()
+
+        self._bodies = {page: self._body_of(page) for page in wrapper.blocks}
+        # Copies of one article agree everywhere, which says nothing about the template.
+        said = {page: hash(tuple(b.text for b in _texts(at))) for page, at in self._bodies.items()}
+        self._literals = {
+            term
+            for term, own in found.items()
+            if len(values[term]) == 1 and len({said[page] for page, _ in own}) >= _TEMPLATE_EVIDENCE
+        }
 
     def main_text(self, page: Block) -> str:
         """The text of the article on one of the pages."""
-        blocks = [block for block in page.descendants() if not block.furniture]
-        containers = [block for block in blocks if block.tag != TEXT and block.tag not in _PARTS]
+        body = self._bodies[page]
+        texts = [text for part in self._article_around(body, page) for text in _texts(part)]
+        return " ".join(block.text for block in texts if self._belongs(block, body))
+
+    def _body_of(self, page: Block) -> Block:
+        """The element with the most prose in the wrapper, within a declared article if any."""
+        containers = [b for b in page.descendants() if not b.furniture and _is_container(b)]
         declared = [b for b in containers if any(a.tag in _DECLARED for a in b.ancestors())]
-        body = max(declared or containers, key=lambda block: self._prose[self._term_of[block]])
-        article = _article_around(body, blocks)
-        return " ".join(b.text for b in _texts(article) if self._belongs(b, body))
+        return max(declared or containers, key=lambda block: self._prose[self._term_of[block]])
+
+    def _article_around(self, body: Block, page: Block) -> list[Block]:
+        """The declared article around the body, or else the elements from its headline on."""
+        around = list(body.ancestors())
+        if declared := [block for block in around if block.tag == "article"]:
+            return declared[:1]
+        start = body
+        if not any(block.tag == "h1" for block in body.descendants()):
+            earlier = takewhile(lambda block: block is not body, page.descendants())
+            start = [body, *(b for b in earlier if b.tag == "h1" and not b.furniture)][-1]
+        first = next((block for block in start.ancestors() if block.parent in around), None)
+        if first is None:
+            return [body]
+        siblings, holder = first.parent.children, around[around.index(first.parent) - 1]
+        last = [block for block in siblings if self._same_kind(block, holder)][-1]
+        return siblings[siblings.index(first) : siblings.index(last) + 1]
+
+    def _same_kind(self, block: Block, other: Block) -> bool:
+        """Whether two siblings are sections of one text, by their name or as a repeated group."""
+        named = block.tag == "section" or block.label != block.tag
+        return block.label == other.label if named else self._term_of[block] is self._term_of[other]
 
     def _belongs(self, text: Block, body: Block) -> bool:
         """Whether a text within the article is more than a fixed notice or a list of links."""
@@ -127,30 +161,12 @@ def _texts(block: Block) -> list[Block]:
     return [inner for inner in block.descendants() if inner.text and not inner.furniture]
 
 
-def _longest_text(page: Block) -> str:
-    return max((block.text for block in _texts(page)), key=len, default="")
+def _is_container(block: Block) -> bool:
+    """Whether an element holds a text rather than being part of one. A cell may do either."""
+    if block.tag == "td":
+        return any(child.tag != TEXT for child in block.children)
+    return block.tag != TEXT and block.tag not in _PARTS
 
 
 def _container(text: Block) -> Block:
-    return next(block for block in text.parent.ancestors() if block.tag not in _PARTS)
-
-
-def _article_around(body: Block, blocks: list[Block]) -> Block:
-    """The declared article around the body of a text, or else the stretch from its headline on."""
-    around = list(body.ancestors())
-    for block in around:
-        if block.tag == "article":
-            return block
-    headline = next((b for b in reversed(blocks[: blocks.index(body)]) if b.tag == "h1"), None)
-    if headline is None or any(block.tag == "h1" for block in body.descendants()):
-        headline = body
-    first = next((b for b in headline.ancestors() if b.parent in around), None)
-    if first is None:
-        return body
-    siblings = first.parent.children
-    holder = around[around.index(first.parent) - 1]
-    # Further sections of the same kind continue the text. Whatever follows them does not.
-    continues = holder.label != "div"
-    last = [b for b in siblings if b is holder or (continues and b.label == holder.label)][-1]
-    stretch = siblings[siblings.index(first) : siblings.index(last) + 1]
-    return Block("article", "article", children=stretch)
+    return next(filter(_is_container, text.ancestors()))
