@@ -5,7 +5,7 @@ entropy to "every document once" are `exp(multiplier * size)`, cut off at the mo
 Each source's multiplier minimises a convex dual, whose gradient is the words taken less the target.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,7 @@ from wardbook.sources.scratch import materialize
 MAX_COPIES = 3
 _TOLERANCE = 1e-4
 _MAX_STEPS = 200
+_FILLER_CHOICES = 64
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -121,7 +122,7 @@ class _Tilt:
     def copies(self) -> Column:
         """A document's rate, rounded up if its source's plan says so and otherwise down."""
         ticket = self._ticket()
-        rounded_up = (ticket <= F.col("last_ticket")) | (ticket == F.col("filler"))
+        rounded_up = (ticket <= F.col("last_ticket")) | F.array_contains("fillers", ticket)
         return (F.floor(self.rate()) + F.when(rounded_up, 1).otherwise(0)).cast("int")
 
     def solve(self, histogram: DataFrame, targets: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ class _Tilt:
         """Add to each source the tickets of the documents whose rates are rounded up.
 
         Documents are rounded up in the order of their tickets, up to `last_ticket`, for as long as
-        the target has room. One more, the `filler`, is that which best fits the remaining gap.
+        the target has room. A few of the next ones, the `fillers`, then close the remaining gap.
         """
         rated = sizes.join(sources, "source")
         whole = F.sum(F.floor(self.rate()) * F.col("size"))
@@ -195,12 +196,15 @@ class _Tilt:
                 (F.first("room") - F.sum(F.when(fits, F.col("words")).otherwise(0))).alias("gap"),
             )
         )
-        misfit = F.abs(F.col("words") - F.col("gap"))
+        next_in_line = F.row_number().over(Window.partitionBy("source").orderBy("ticket"))
         fillers = (
             tickets.join(cuts, "source")
-            .where((F.col("ticket") > F.col("last_ticket")) & (misfit < F.col("gap")))
-            .groupBy("source")
-            .agg(F.min_by("ticket", F.struct(misfit, "ticket")).alias("filler"))
+            .where((F.col("ticket") > F.col("last_ticket")) & (F.col("words") < 2 * F.col("gap")))
+            .withColumn("turn", next_in_line)
+            .where(F.col("turn") <= _FILLER_CHOICES)
+            .groupBy("source", "gap")
+            .agg(F.sort_array(F.collect_list(F.struct("ticket", "words"))).alias("choices"))
+            .select("source", _fill(F.col("gap"), F.col("choices")).alias("fillers"))
         )
         return sources.join(cuts, "source", "left").join(fillers, "source", "left")
 
@@ -213,6 +217,25 @@ class _Tilt:
         return F.log(draw) - F.log1p(-draw) - F.log(fraction) + F.log1p(-fraction)
 
 
+def _fill(gap: Column, choices: Column) -> Column:
+    """The tickets of the choices that fit into the gap in turn, and of one that nearly fits."""
+
+    def take_up_to(gaps: int) -> Callable[[Column, Column], Column]:
+        def consider(state: Column, choice: Column) -> Column:
+            is_new = ~F.array_contains(state["taken"], choice["ticket"])
+            taken = F.array_append(state["taken"], choice["ticket"]).alias("taken")
+            filled = F.struct((state["gap"] - choice["words"]).alias("gap"), taken)
+            fits = choice["words"] <= gaps * state["gap"]
+            return F.when(is_new & fits, filled).otherwise(state)
+
+        return consider
+
+    state = F.struct(gap.alias("gap"), F.array().cast("array<double>").alias("taken"))
+    for gaps in (1, 2):
+        state = F.aggregate(choices, state, take_up_to(gaps))
+    return state["taken"]
+
+
 def _exact_sum(value: Column) -> Column:
     """A sum that does not depend on the order of the rows, so that reruns agree to the last bit."""
     return F.sum(value.cast("decimal(38, 9)")).cast("double")
