@@ -72,7 +72,9 @@ def decontaminate(
             "clean_text": F.coalesce(hits["rest"], "given.text"),
         }
     )
-    return marked.drop(*(F.col(f"earlier.{name}") for name in ("content", "spans", "items")))
+    if others:
+        return marked.drop(*(F.col(f"earlier.{name}") for name in earlier.columns))
+    return marked
 
 
 def drop_contaminated(
