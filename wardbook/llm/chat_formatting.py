@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from wardbook.llm.arrays import CHUNK_BYTES
 from wardbook.llm.chat_template import ChatTemplate
+from wardbook.llm.frames import use_small_batches
 from wardbook.llm.spans import SPANS_TYPE
 
 KINDS = ("message", "delta", "edit", "regenerate")
@@ -184,4 +185,5 @@ def _map_rows(rows: DataFrame, transform, schema: str) -> DataFrame:
                 waiting, size = [], 0
         yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
 
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import chunk_slices, nest, unnest
 from wardbook.llm.fm_index import FmIndex
-from wardbook.llm.frames import fingerprint, share, with_total_before
+from wardbook.llm.frames import fingerprint, share, use_small_batches, with_total_before
 from wardbook.llm.spans import SPANS_TYPE, cut_spans, merge_spans
 from wardbook.llm.words import NOT_ALPHANUMERIC, Words
 from wardbook.operators.relational import union_all
@@ -56,6 +56,7 @@ def decontaminate(
     def hits_of(block: DataFrame, earlier_spans: Column) -> Column:
         return _search(block, window_words, shard_bytes, F.col("given.text"), earlier_spans)
 
+    use_small_batches(documents.sparkSession)
     rows = documents.alias("given")
     spans, item_ids = F.array().cast(SPANS_TYPE), F.array().cast("array<string>")
     last, *others = _blocks(benchmark, block_bytes)

@@ -6,11 +6,13 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardbook.llm.arrays import CHUNK_BYTES
 from wardbook.llm.words import WORD_PATTERN
 from wardbook.operators.relational import join_summary
 from wardbook.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Record = TypeVar("Record")
 
@@ -35,6 +37,15 @@ def nullable_key(*columns: str) -> Column:
     return F.struct(*columns)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few chunks at a time, unless the session has chosen.
+
+    Its default batches of 64 MB cost an executor several times that outside its heap, per core.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 3 * CHUNK_BYTES)
+
+
 def share(spark: SparkSession, record: Record) -> Callable[[], Record]:
     """Broadcast a dataclass of bounded size. Tasks call the result to get it.
 

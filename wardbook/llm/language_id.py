@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm import gru
 from wardbook.llm.arrays import chunk_slices, unnest, utf8
-from wardbook.llm.frames import uniform
+from wardbook.llm.frames import uniform, use_small_batches
 from wardbook.operators.relational import join_summary
 
 UNDETERMINED = "und"
@@ -47,6 +47,7 @@ class LanguageModel:
             names = np.where(scores > 0, likeliest, UNDETERMINED)
             return pa.StructArray.from_arrays([names, scores.round(5)], ["language", "score"])
 
+        use_small_batches(documents.sparkSession)
         readable = F.when(F.col("text").rlike(_HAS_LETTER), F.col("text"))
         found = F.arrow_udf(predict, "language string, score double")(readable)
         return documents.withColumns({"lang_pred": found["language"], "score": found["score"]})

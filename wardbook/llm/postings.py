@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import document_chunks, run_starts, scramble
-from wardbook.llm.frames import share
+from wardbook.llm.frames import share, use_small_batches
 
 BUCKET_POSTINGS = 1_000_000
 HOT_KEYS = 2**18
@@ -89,6 +89,7 @@ def take_census(
             yield pa.record_batch({"key": keys.view(np.int64), "n": counts[hot], "holder": holders})
         yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "n": [total], "holder": [0]})
 
+    use_small_batches(texts.sparkSession)
     # The total has a null key and the highest count, and so comes first.
     commonest = (
         texts.mapInArrow(tally, "key long, n long, holder long")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import chunk_slices, nest
+from wardbook.llm.frames import use_small_batches
 from wardbook.llm.text_features import FEATURES, measure
 from wardbook.operators.relational import join_summary, union_all
 from wardbook.sources.scratch import materialize
@@ -80,6 +81,7 @@ def train_quality_model(
     """
     if reject_quantile is not None and not 0 <= reject_quantile <= 1:
         raise ValueError("A quantile lies between 0 and 1")
+    use_small_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     verdicts = materialize(
         labels.where(F.col("quality").isin(0, 1))
