@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import CHUNK_BYTES
 from wardbook.llm.words import WORD_PATTERN
-from wardbook.operators.relational import join_summary
 from wardbook.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -94,13 +93,13 @@ def with_total_before(
     )
     piece = [*group_by, "_piece"]
     across = Window.partitionBy(*group_by).orderBy("_piece")
-    carried = (
+    carried = materialize(
         pieces.groupBy(*piece)
         .agg(F.sum(amount).alias("_subtotal"))
         .select(*piece, (F.sum("_subtotal").over(across) - F.col("_subtotal")).alias("_carried"))
     )
     so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     summed = pieces.withColumn(column, F.sum(amount).over(so_far) - amount)
-    return join_summary(summed, carried, piece, "inner").select(
+    return summed.join(carried, piece).select(
         *rows.columns, (F.col(column) + F.col("_carried")).alias(column)
     )

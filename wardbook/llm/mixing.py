@@ -5,7 +5,7 @@ entropy to "every document once" are `exp(multiplier * size)`, cut off at the mo
 Each source's multiplier minimises a convex dual, whose gradient is the words taken less the target.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from wardbook.sources.scratch import materialize
 MAX_COPIES = 3
 _TOLERANCE = 1e-4
 _MAX_STEPS = 200
-_FILLER_CHOICES = 64
+_CHOICES_PER_SIDE = 64
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -122,7 +122,7 @@ class _Tilt:
     def copies(self) -> Column:
         """A document's rate, rounded up if its source's plan says so and otherwise down."""
         ticket = self._ticket()
-        rounded_up = (ticket <= F.col("last_ticket")) | F.array_contains("fillers", ticket)
+        rounded_up = (ticket <= F.col("last_ticket")) != F.array_contains("exceptions", ticket)
         return (F.floor(self.rate()) + F.when(rounded_up, 1).otherwise(0)).cast("int")
 
     def solve(self, histogram: DataFrame, targets: DataFrame) -> DataFrame:
@@ -176,11 +176,11 @@ class _Tilt:
         """Add to each source the tickets of the documents whose rates are rounded up.
 
         Documents are rounded up in the order of their tickets, up to `last_ticket`, for as long as
-        the target has room. A few of the next ones, the `fillers`, then close the remaining gap.
+        the target has room. A few `exceptions` near that cut then close the remaining gap.
         """
         rated = sizes.join(sources, "source")
         whole = F.sum(F.floor(self.rate()) * F.col("size"))
-        room = rated.groupBy("source").agg((F.first("target") - whole).alias("room"))
+        room = materialize(rated.groupBy("source").agg((F.first("target") - whole).alias("room")))
         tickets = (
             rated.groupBy("source", self._ticket().alias("ticket"))
             .agg(F.sum("size").alias("words"))
@@ -189,24 +189,26 @@ class _Tilt:
         queue = with_total_before(tickets, "before", F.col("words"), ["ticket"], ["source"])
         fits = F.col("before") + F.col("words") <= F.col("room")
         cuts = materialize(
-            queue.join(room.hint("rebalance"), "source")
+            queue.join(room, "source")
             .groupBy("source")
             .agg(
                 F.max(F.when(fits, F.col("ticket")).otherwise(float("-inf"))).alias("last_ticket"),
                 (F.first("room") - F.sum(F.when(fits, F.col("words")).otherwise(0))).alias("gap"),
             )
         )
-        next_in_line = F.row_number().over(Window.partitionBy("source").orderBy("ticket"))
-        fillers = (
+        is_up = F.col("ticket") <= F.col("last_ticket")
+        side = F.when(is_up, -1).otherwise(1)
+        from_cut = Window.partitionBy("source", is_up).orderBy(side * F.col("ticket"))
+        choice = F.struct(is_up, "turn", "ticket", (side * F.col("words")).alias("change"))
+        exceptions = (
             tickets.join(cuts, "source")
-            .where((F.col("ticket") > F.col("last_ticket")) & (F.col("words") < 2 * F.col("gap")))
-            .withColumn("turn", next_in_line)
-            .where(F.col("turn") <= _FILLER_CHOICES)
+            .withColumn("turn", F.row_number().over(from_cut))
+            .where(F.col("turn") <= _CHOICES_PER_SIDE)
             .groupBy("source", "gap")
-            .agg(F.sort_array(F.collect_list(F.struct("ticket", "words"))).alias("choices"))
-            .select("source", _fill(F.col("gap"), F.col("choices")).alias("fillers"))
+            .agg(F.sort_array(F.collect_list(choice)).alias("choices"))
+            .select("source", _close(F.col("gap"), F.col("choices")).alias("exceptions"))
         )
-        return sources.join(cuts, "source", "left").join(fillers, "source", "left")
+        return sources.join(cuts, "source", "left").join(exceptions, "source", "left")
 
     def _ticket(self) -> Column:
         """The key of Pareto sampling, which is low for a large fraction and null for none.
@@ -217,23 +219,28 @@ class _Tilt:
         return F.log(draw) - F.log1p(-draw) - F.log(fraction) + F.log1p(-fraction)
 
 
-def _fill(gap: Column, choices: Column) -> Column:
-    """The tickets of the choices that fit into the gap in turn, and of one that nearly fits."""
+def _close(gap: Column, choices: Column) -> Column:
+    """The tickets of choices whose changes add up to about the gap, picked greedily.
 
-    def take_up_to(gaps: int) -> Callable[[Column, Column], Column]:
+    It tries to fill the gap from below, and also to step over it with the first choice and return.
+    """
+
+    def taking(state: Column, choice: Column) -> Column:
+        taken = F.array_append(state["taken"], choice["ticket"])
+        return F.struct((state["gap"] - choice["change"]).alias("gap"), taken.alias("taken"))
+
+    def sweep(state: Column, reach: int) -> Column:
         def consider(state: Column, choice: Column) -> Column:
+            fits = F.try_divide(choice["change"], state["gap"]).between(0, reach)
             is_new = ~F.array_contains(state["taken"], choice["ticket"])
-            taken = F.array_append(state["taken"], choice["ticket"]).alias("taken")
-            filled = F.struct((state["gap"] - choice["words"]).alias("gap"), taken)
-            fits = choice["words"] <= gaps * state["gap"]
-            return F.when(is_new & fits, filled).otherwise(state)
+            return F.when(fits & is_new, taking(state, choice)).otherwise(state)
 
-        return consider
+        return F.aggregate(choices, state, consider)
 
-    state = F.struct(gap.alias("gap"), F.array().cast("array<double>").alias("taken"))
-    for gaps in (1, 2):
-        state = F.aggregate(choices, state, take_up_to(gaps))
-    return state["taken"]
+    start = F.struct(gap.alias("gap"), F.array().cast("array<double>").alias("taken"))
+    tries = [sweep(sweep(state, 1), 2) for state in (start, taking(start, choices[0]))]
+    misses = [F.struct(F.abs(end["gap"]), end["taken"].alias("taken")) for end in tries]
+    return F.least(*misses)["taken"]
 
 
 def _exact_sum(value: Column) -> Column:
