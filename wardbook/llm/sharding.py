@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
 
 from wardbook.llm.frames import nullable_key
 from wardbook.operators.numbering import number_rows
 from wardbook.sources.scratch import materialize
 
+_HASHABLE = (BinaryType, NumericType, StringType)
+
 
 def interleave_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add each row's `shard`, from 0, and its gapless `slot` there, by `doc_id` and `source`.
@@ -19,8 +22,8 @@ def interleave_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataF
     Only ids are ranked, over many tasks however large a source is. The other columns move once, to
     meet their place; one named `shard` or `slot` is replaced. A null source is a source of its
     own. Rows that share an id and a source, such as the copies in a mix or rows without an id, are
-    shuffled apart like any others; which of them gets which of their places is left open. An empty
-    table gives an empty table.
+    shuffled apart like any others, and take their places in the order of a hash of their texts and
+    numbers. An empty table gives an empty table.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -42,7 +45,9 @@ def interleave_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataF
     positions = F.sort_array(F.collect_list(F.col("position") - 1))
     places = ordered.groupBy("identity").agg(positions.alias("positions"))
 
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    plain = [field.name for field in documents.schema if isinstance(field.dataType, _HASHABLE)]
+    content = F.xxhash64("identity", *map(F.col("row").getField, plain))
+    copy = F.row_number().over(Window.partitionBy("identity").orderBy(content))
     shard = f"(position * {shards} div {total})"
     slot = F.expr(f"position - ({shard} * {total} + {shards - 1}) div {shards}")
     placed = F.col("row").withField("shard", F.expr(shard).cast("int")).withField("slot", slot)
