@@ -131,6 +131,8 @@ def test_odd_markup_on_pages_without_relatives(spark):
         '<title>t</title><script>"</p><p>x"</script><!-- <p>y --><style>p{}</style><p>z': "z",
         "<article><p>a<span class=ad>buy</span><p hidden>b<p title='>'>1 < 2</article>": "a 1 < 2",
         "<article><h2>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>": "a b c d e",
+        "<form><main><p>a<button><p>b</p></p><p>c<svg><svg></svg>d</svg>e</main></form>": "a ce",
+        "<div><div>longest</div><div>more</div></div><div class=x>aside</div>": "longest more",
         "</div></p><![odd]><p>kept": "kept",
         "<article>" + "<div>w" * 3000: " ".join(["w"] * 3000),
         "<article>" + "<p>many words" * 60_000: " ".join(["many words"] * 60_000),

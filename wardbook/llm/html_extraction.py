@@ -162,8 +162,8 @@ def _texts(block: Block) -> list[Block]:
 
 
 def _is_container(block: Block) -> bool:
-    """Whether an element holds a text rather than being part of one. A cell may do either."""
-    if block.tag == "td":
+    """Whether an element holds a text rather than being part of one, as a paragraph is."""
+    if block.tag == "td" or block.label == "div":
         return any(child.tag != TEXT for child in block.children)
     return block.tag != TEXT and block.tag not in _PARTS
 

@@ -88,36 +88,39 @@ class _TreeBuilder(HTMLParser):
         self.root = Block("body", "body")
         self._open, self._open_tags = [self.root], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
-        self._skipped_tag, self._skipped_depth = "", 0
+        # The element whose content is being passed over, and the tags that are open within it.
+        self._skipped, self._open_in_skipped = None, Counter()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self._skipped_depth:
-            self._skipped_depth += tag == self._skipped_tag
+        if self._skipped:
+            self._open_in_skipped[tag] += 1
         elif tag in _VOID:
             if tag in ("br", "hr"):
                 self._pieces.append(" ")
         elif tag in _UNREAD or (tag in _INLINE and _is_furniture(tag, dict(attrs))):
-            self._skipped_tag, self._skipped_depth = tag, 1
+            self._skipped, self._open_in_skipped = tag, Counter([tag])
         elif tag in _INLINE:
             self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
         elif tag not in _FRAME:
             self._start_block(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipped_depth and not (self._skipped_tag in _INLINE and self._open_tags[tag]):
-            self._skipped_depth -= tag == self._skipped_tag
+        if self._skipped and self._open_in_skipped[tag]:
+            self._open_in_skipped[tag] -= 1
+            if not self._open_in_skipped[self._skipped]:
+                self._skipped = None
         elif tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
             self.end_text()
-            self._skipped_depth, self._in_link = 0, False
+            self._skipped, self._in_link = None, False
             while self._end_block().tag != tag:
                 pass
         elif tag == "p":
             self.end_text()
 
     def handle_data(self, data: str) -> None:
-        if not self._skipped_depth:
+        if not self._skipped:
             self._pieces.append(data)
             if self._in_link:
                 self._link_chars += len(data.strip())
@@ -134,7 +137,9 @@ class _TreeBuilder(HTMLParser):
         while self._open[-1].tag == "p" or tag in _ENDED_BY.get(self._open[-1].tag, ()):
             self._end_block()
         furniture = self._open[-1].furniture or _is_furniture(tag, attributes)
-        if tag in HEADINGS and self._open[-1].tag == "header" and self._open_tags["article"]:
+        if tag == "main":
+            furniture = "hidden" in attributes
+        elif tag in HEADINGS and self._open[-1].tag == "header" and self._open_tags["article"]:
             furniture = self._open[-2].furniture
         name = (attributes.get("class") or attributes.get("id") or "").split()[:1]
         label = ".".join([tag, *_NAME_WORD.findall(name[0])]) if name else tag
@@ -159,10 +164,10 @@ def _is_furniture(tag: str, attributes: dict) -> bool:
     if (style := attributes.get("style")) and _HIDING_STYLE.search(style):
         return True
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
-    # A class such as "has-sidebar" describes what stands beside the element.
+    # A class such as "has-sidebar" or "tag-cookies" does not say what the element is.
     return any(
         word.lower() in _FURNITURE_WORDS
         for name in names
-        if not name.startswith(("has-", "no-", "with-"))
+        if not name.startswith(("category-", "has-", "no-", "tag-", "with-"))
         for word in _NAME_WORD.findall(name)
     )
