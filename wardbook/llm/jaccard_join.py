@@ -22,7 +22,7 @@ from wardbook.llm.postings import (
     take_census,
     unpack,
 )
-from wardbook.llm.regions import MEMBER_COLUMNS, TASK_WEIGHT, join_regions
+from wardbook.llm.regions import TASK_WEIGHT, join_regions
 from wardbook.llm.voronoi import Voronoi
 from wardbook.llm.words import shingle_sets
 from wardbook.operators.relational import join_summary
@@ -62,18 +62,19 @@ def jaccard_join(
     profiles = end_phase(_first_pivots(texts, exact, shingle_words, bucket_postings))
     candidates = end_phase(
         texts.join(_regions_with_company(profiles, threshold), "doc_id")
-        .select(F.col("doc_id").alias("id"), "regions", _shingles(shingle_words).alias("shingles"))
+        .select(F.col("doc_id").alias("id"), "regions", "n_shingles", _shingles(shingle_words))
         .withColumn("content", fingerprint("shingles"))
     )
     groups = copy_groups(candidates)
     # A pair is decided in the first region that it shares, so a member's earlier ones are marks.
-    members = (
+    seats = (
         candidates.join(groups, F.col("id") == F.col("member"))
         .select("*", F.posexplode("regions").alias("earlier", "region"))
         .withColumn("marks", F.slice("regions", 1, F.col("earlier")))
-        .select(*MEMBER_COLUMNS)
     )
-    classes = link_classes(candidates, groups, join_regions(members, Voronoi(exact), task_weight))
+    sets = candidates.select(F.col("id").alias("member"), "shingles")
+    findings = join_regions(seats, sets, Voronoi(exact), task_weight)
+    classes = link_classes(candidates, groups, findings)
     return (
         texts.select("doc_id")
         .join(profiles, "doc_id", "left")
@@ -153,11 +154,11 @@ def _first_pivots(
 
 
 def _regions_with_company(profiles: DataFrame, threshold: float) -> DataFrame:
-    """For each document, the sorted `regions` in which another has a size that allows a link."""
+    """For each document, the `regions` in which another has a size that allows a link."""
     # Linked sets differ in size by at most the threshold, and so by at most one class.
     size_class = F.floor(F.log("n_shingles") / (0.001 - log(threshold)))
     seats = profiles.select(
-        "doc_id", size_class.alias("size_class"), F.explode("pivots").alias("pivot")
+        "doc_id", "n_shingles", size_class.alias("size_class"), F.explode("pivots").alias("pivot")
     )
     nearby = F.explode(F.sequence(F.col("size_class") - 1, F.col("size_class") + 1))
     company = (
@@ -166,9 +167,10 @@ def _regions_with_company(profiles: DataFrame, threshold: float) -> DataFrame:
         .count()
         .where(F.col("count") > 1)
     )
-    regions = F.sort_array(F.collect_list(F.xxhash64(F.lit("pivot"), "pivot")))
+    earliest_first = F.sort_array(F.collect_list("pivot"))
+    regions = F.transform(earliest_first, lambda pivot: F.xxhash64(F.lit("pivot"), pivot))
     accompanied = join_summary(seats, company, ["pivot", "size_class"], "semi")
-    return accompanied.groupBy("doc_id").agg(regions.alias("regions"))
+    return accompanied.groupBy("doc_id", "n_shingles").agg(regions.alias("regions"))
 
 
 def _shingles(width: int) -> Column:
@@ -176,4 +178,4 @@ def _shingles(width: int) -> Column:
         chunks = chunk_slices(texts)
         return pa.concat_arrays([nest(*shingle_sets(texts[rows], width)) for rows in chunks])
 
-    return F.arrow_udf(shingle, "array<long>")("text")
+    return F.arrow_udf(shingle, "array<long>")("text").alias("shingles")

@@ -1,6 +1,7 @@
 """Carry out a Voronoi join with Spark: divide regions level by level until each fits in a task.
 
-A row is one `member` of one `region`, with its number of `copies`, its `marks` and its `shingles`.
+A *seat* is one `member` of one `region`, with its `copies`, its `marks` and its `n_shingles`. All
+planning is done on seats. The sets themselves are fetched only for measuring distances.
 """
 
 from itertools import count
@@ -15,74 +16,86 @@ from wardbook.llm.voronoi import STUCK_SHARE, Voronoi
 from wardbook.operators.relational import union_all
 from wardbook.sources.scratch import materialize
 
-MEMBER_COLUMNS = ("region", "member", "copies", "marks", "shingles")
+SEAT = ("region", "member", "copies", "marks", "n_shingles")
 TASK_WEIGHT = 500_000
 
 # What a member weighs besides its shingles. It bounds the number of members in one task.
-_MEMBER_WEIGHT = 256
+_MEMBER_WEIGHT = 384
 _PLACED = (
-    "region long, member long, copies long, marks array<long>, shingles array<long>, "
+    "region long, member long, copies long, marks array<long>, n_shingles long, "
     "home long, cells array<long>, central boolean"
 )
 
 
-def join_regions(members: DataFrame, voronoi: Voronoi, task_weight: int) -> DataFrame:
-    """The findings of all links within each region. A task gets about `task_weight` shingles."""
+def join_regions(seats: DataFrame, sets: DataFrame, voronoi: Voronoi, limit: int) -> DataFrame:
+    """The findings of all links within each region. `sets` has each `member` with its `shingles`.
+
+    A task holds about `limit` shingles at a time.
+    """
     ready, cliques = [], []
-    fits = (F.col("weight") <= task_weight) | (F.col("size") == 2)
+    fits = (F.col("weight") <= limit) | (F.col("size") == 2)
     for depth in count():
-        sizes = end_phase(_sizes(members, "region").where(F.col("size") > 1))
-        ready.append(members.join(sizes.where(fits), "region", "semi"))
+        seats = materialize(seats.select(*SEAT))
+        sizes = materialize(_sizes(seats, "region").where((F.col("size") > 1) & ~F.col("settled")))
+        ready.append(seats.join(sizes.where(fits), "region", "semi"))
         if sizes.where(~fits).isEmpty():
             break
-        placed = end_phase(_place(members, sizes.where(~fits), voronoi, task_weight))
-        members, stuck = _divide(placed, depth)
-        tiles, clique = _tile(stuck, task_weight)
+        placed = end_phase(_place(seats, sets, sizes.where(~fits), voronoi, limit))
+        seats, stuck = _divide(placed, depth)
+        tiles, clique = _tile(materialize(stuck), limit)
         ready.append(tiles)
         cliques.append(clique)
-    regions = union_all(rows.select(*MEMBER_COLUMNS) for rows in ready).groupBy("region")
+    regions = union_all(rows.select(*SEAT) for rows in ready).join(sets, "member").groupBy("region")
     return union_all([regions.applyInArrow(lambda rows: voronoi.join(rows), FINDINGS), *cliques])
 
 
-def _place(members: DataFrame, sizes: DataFrame, voronoi: Voronoi, task_weight: int) -> DataFrame:
+def _place(
+    seats: DataFrame, sets: DataFrame, sizes: DataFrame, voronoi: Voronoi, limit: int
+) -> DataFrame:
     """Find the cells of the members of large regions. Each slice of one gets all its pivots."""
-    slices = sizes.select("region", F.ceil(F.col("weight") / task_weight).alias("slices"))
-    members = members.join(slices, "region")
-    draw = F.xxhash64("region", "member")
+    slices = sizes.select("region", F.ceil(F.col("weight") / limit).alias("slices"))
+    seats, draw = seats.join(slices, "region"), F.xxhash64("region", "member")
     pivots = (
-        members.groupBy("region", "slices", F.pmod(draw, F.lit(voronoi.pivots)).alias("number"))
-        .agg(F.min_by("shingles", draw).alias("pivot"))
-        .select(
-            F.col("region").alias("pivot_region"),
-            F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("pivot_slice"),
-            "number",
-            "pivot",
-        )
+        seats.groupBy("region", "slices", F.pmod(draw, F.lit(voronoi.pivots)).alias("pivot"))
+        .agg(F.min_by("member", draw).alias("member"))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     )
 
-    def place(rows: pa.Table, drawn: pa.Table) -> pa.Table:
-        return voronoi.place(rows.select(MEMBER_COLUMNS), drawn.sort_by("number")["pivot"])
+    def place(rows: pa.Table) -> pa.Table:
+        drawn = rows.filter(rows["pivot"].is_valid()).sort_by("pivot")
+        members = rows.filter(rows["pivot"].is_null())
+        placed = voronoi.place(members["shingles"], drawn["shingles"])
+        return pa.table({**{name: members[name] for name in SEAT}, **placed})
 
     return (
-        members.select(*MEMBER_COLUMNS, F.pmod(F.xxhash64("member"), "slices").alias("slice"))
+        seats.withColumn("slice", F.pmod(F.xxhash64("member"), "slices"))
+        .unionByName(pivots, allowMissingColumns=True)
+        .join(sets, "member")
         .groupBy("region", "slice")
-        .cogroup(pivots.groupBy("pivot_region", "pivot_slice"))
         .applyInArrow(place, _PLACED)
     )
 
 
 def _divide(placed: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """The members of the cells that go on to the next level, and of the regions that are stuck.
+    """The seats in the cells that go on to the next level, and in the regions that are stuck.
 
     A region whose windows would add more pairs than its cells remove is stuck as a whole.
     """
     seated = placed.withColumn("cell", F.explode("cells"))
-    cells = _sizes(seated, "region", "cell").select("region", "cell", F.col("weight").alias("part"))
-    pairs = cells.groupBy("region").agg(F.sum(F.pow("part", 2)).alias("pairs"))
-    worthwhile = _sizes(placed, "region").join(pairs, "region").where("pairs <= pow(weight, 2)")
-    smaller = F.col("part") <= STUCK_SHARE * F.col("weight")
+    at_home = F.when(F.col("cell") == F.col("home"), _weight()).otherwise(0)
+    cells = seated.groupBy("region", "cell").agg(
+        F.sum(_weight()).alias("part"), F.sum(at_home).alias("own")
+    )
     fates = materialize(
-        cells.join(worthwhile, "region").select("region", "cell", smaller.alias("smaller"))
+        cells.groupBy("region")
+        .agg(
+            F.sum("own").alias("weight"),
+            F.sum(F.pow("part", 2)).alias("pairs"),
+            F.collect_list(F.struct("cell", "part")).alias("cells"),
+        )
+        .where(F.col("pairs") <= F.pow("weight", 2))
+        .select("region", "weight", F.inline("cells"))
+        .select("region", "cell", (F.col("part") <= STUCK_SHARE * F.col("weight")).alias("smaller"))
     )
     marks = _marked(F.col("cell") != F.col("home"), "guest", F.lit(depth))
     divided = seated.join(fates, ["region", "cell"]).withColumns(
@@ -90,10 +103,10 @@ def _divide(placed: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     )
     whole = placed.join(fates.select("region"), "region", "anti")
     stuck = whole.unionByName(divided.where(~F.col("smaller")).select(*placed.columns))
-    return divided.where("smaller").select(*MEMBER_COLUMNS), stuck
+    return divided.where("smaller"), stuck
 
 
-def _tile(stuck: DataFrame, task_weight: int) -> tuple[DataFrame, DataFrame]:
+def _tile(stuck: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """Cut regions that pivots cannot divide into tiles of a task's size.
 
     Such a region is mostly one crowd of near copies. Its largest *clan*, of members that share a
@@ -114,8 +127,8 @@ def _tile(stuck: DataFrame, task_weight: int) -> tuple[DataFrame, DataFrame]:
         (F.col("core.total") - F.col("copies")).alias("n_links"),
     )
 
-    core_blocks = F.ceil(F.col("core.weight") * 2 / task_weight)
-    other_blocks = F.ceil((F.col("weight") - F.col("core.weight")) * 2 / task_weight)
+    core_blocks = F.ceil(F.col("core.weight") * 2 / limit)
+    other_blocks = F.ceil((F.col("weight") - F.col("core.weight")) * 2 / limit)
     draw = F.xxhash64("member")
     block = F.when(in_core, other_blocks + F.pmod(draw, core_blocks))
     block = block.otherwise(F.pmod(draw, other_blocks))
@@ -125,15 +138,22 @@ def _tile(stuck: DataFrame, task_weight: int) -> tuple[DataFrame, DataFrame]:
     return tiles.withColumns({"region": F.xxhash64("region", "tile"), "marks": marks}), clique
 
 
-def _sizes(members: DataFrame, *keys: str) -> DataFrame:
-    return members.groupBy(*keys).agg(
+def _sizes(seats: DataFrame, *keys: str) -> DataFrame:
+    """Totals per group. It is `settled` if all its members have met in one earlier region."""
+    mark = F.get("marks", 0)
+    return seats.groupBy(*keys).agg(
         F.count("*").alias("size"),
-        F.sum(F.size("shingles") + _MEMBER_WEIGHT).alias("weight"),
+        F.sum(_weight()).alias("weight"),
         F.sum("copies").alias("total"),
         F.min("member").alias("first"),
+        ((F.count(mark) == F.count("*")) & (F.min(mark) == F.max(mark))).alias("settled"),
     )
 
 
+def _weight() -> Column:
+    return F.col("n_shingles") + _MEMBER_WEIGHT
+
+
 def _marked(condition: Column, kind: str, value: Column) -> Column:
     mark = F.xxhash64(F.lit(kind), value)
     return F.when(condition, F.array_append("marks", mark)).otherwise(F.col("marks"))

@@ -41,16 +41,14 @@ class Voronoi:
         """The greatest distance of a link."""
         return float(1 - self.threshold)
 
-    def place(self, members: pa.Table, candidates: pa.ChunkedArray) -> pa.Table:
-        """Add each member's `home` among the candidate pivots, all its `cells`, and whether it is
-        `central`: so near its pivot that any two such members are linked.
+    def place(self, sets: pa.ChunkedArray, candidates: pa.ChunkedArray) -> dict:
+        """The columns `home` and `cells` of the sets among the candidate pivots, and `central` for
+        those so near their pivot that any two of them are linked.
         """
-        pivots = self._spread_out(_lists(candidates))
-        home, cells, distance = self._cells(_lists(members["shingles"]), pivots)
+        home, cells, distance = self._cells(_lists(sets), self._spread_out(_lists(candidates)))
         listed = pa.array([np.flatnonzero(row) for row in cells], pa.list_(pa.int64()))
         central = (home > 0) & (distance <= self.radius / 2 - _ROUNDING)
-        given = dict(zip(members.column_names, members.columns))
-        return pa.table({**given, "home": home, "cells": listed, "central": central})
+        return {"home": home, "cells": listed, "central": central}
 
     def join(self, region: pa.Table) -> pa.Table:
         """The findings of all links between members that share no mark."""
