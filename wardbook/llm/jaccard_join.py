@@ -131,7 +131,8 @@ def _first_pivots(
         keys, doc_ids = unpack(bucket["keys"], np.uint32), unpack(bucket["doc_ids"], np.int64)
         pivots = first_holders(keys, doc_ids)
         hot, holders = census().known_holders(keys)
-        pivots[hot] = holders
+        # A known holder need not be the first, so hot shingles are ranked below all usual ids.
+        pivots[hot] = (holders >> 2) - 3 * 2**61
         return pack(census().buckets_of_documents(doc_ids), doc_ids=doc_ids, pivots=pivots)
 
     def take_prefixes(bucket: pa.Table) -> pa.Table:
