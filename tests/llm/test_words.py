@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ascii_lower, words_of
 from wardbook.llm.arrays import chunk_slices
-from wardbook.llm.postings import Census, Postings, first_holders, pack, unpack
+from wardbook.llm.postings import Census, Postings, first_holders, unpack
 from wardbook.llm.spans import merge_spans
 from wardbook.llm.words import BASES, Words, rolling_hashes, shingle_sets
 
@@ -68,14 +68,16 @@ def test_chunks_hold_every_text_once_and_whole():
 
 def test_packed_columns_come_back_by_bucket():
     values = np.array([-(2**63), 5, -1, 2**40, 7])
-    packed = pack(np.array([2, 0, 2, 0, 9]), values=values)
+    census = Census(10, 1, values[:0], values[:0])
+    packed = census.pack(np.array([2, 0, 2, 0, 9]), values, np.arange(5, dtype=np.int32))
     assert packed["bucket"].to_pylist() == [0, 2, 9]
-    assert unpack(packed["values"], np.int64).tolist() == [5, 2**40, -(2**63), -1, 7]
-    assert len(pack(values[:0], values=values[:0])) == 0
+    unpacked = [column.tolist() for column in unpack(packed, np.int64, np.int32)]
+    assert unpacked == [[5, 2**40, -(2**63), -1, 7], [1, 3, 0, 2, 4]]
+    assert len(census.pack(values[:0], values[:0])) == 0
 
 
 def test_a_hot_key_is_spread_over_the_buckets_but_not_before_its_known_holder():
     doc_ids, key = np.arange(10_000), np.full(10_000, 2**63 + 5, np.uint64)
-    buckets = Census(20, key[:1], np.array([7])).buckets_of(Postings(key, key, doc_ids))
+    buckets = Census(20, 1, key[:1], np.array([7])).buckets_of(Postings(key, key, doc_ids))
     assert np.bincount(buckets).max() < 600 and len(set(buckets[:8])) == 1
     assert first_holders(np.array([4, 3, 4, 3]), np.array([9, 2, 1, 8])).tolist() == [1, 2, 1, 2]

@@ -15,9 +15,9 @@ from wardbook.llm.frames import end_phase, fingerprint, one_row_per_id
 from wardbook.llm.linking import copy_groups, link_classes
 from wardbook.llm.postings import (
     BUCKET_POSTINGS,
+    PACKED,
     Postings,
     first_holders,
-    pack,
     per_bucket,
     take_census,
     unpack,
@@ -125,20 +125,20 @@ def _first_pivots(
         for chunk in document_chunks(batches):
             postings = postings_of(*chunk)
             buckets = census().buckets_of(postings)
-            yield from pack(buckets, keys=postings.keys, doc_ids=postings.doc_ids).to_batches()
+            yield from census().pack(buckets, postings.keys, postings.doc_ids).to_batches()
 
     def name_pivots(bucket: pa.Table) -> pa.Table:
-        keys, doc_ids = unpack(bucket["keys"], np.uint32), unpack(bucket["doc_ids"], np.int64)
+        keys, doc_ids = unpack(bucket, np.uint32, np.int64)
         pivots = first_holders(keys, doc_ids)
         hot, holders = census().known_holders(keys)
         # A known holder need not be the first, so hot shingles are ranked below all usual ids.
         pivots[hot] = (holders >> 2) - 3 * 2**61
-        return pack(census().buckets_of_documents(doc_ids), doc_ids=doc_ids, pivots=pivots)
+        return census().pack(census().buckets_of_documents(doc_ids), doc_ids, pivots)
 
     def take_prefixes(bucket: pa.Table) -> pa.Table:
-        doc_ids = unpack(bucket["doc_ids"], np.int64)
+        doc_ids, pivots = unpack(bucket, np.int64, np.int64)
         order = np.argsort(doc_ids, kind="stable")
-        doc_ids, pivots = doc_ids[order], unpack(bucket["pivots"], np.int64)[order]
+        doc_ids, pivots = doc_ids[order], pivots[order]
         bounds = np.append(run_starts(doc_ids), len(doc_ids))
         prefixes = []
         for start, stop in pairwise(bounds.tolist()):
@@ -149,9 +149,9 @@ def _first_pivots(
             {"doc_id": doc_ids[bounds[:-1]], "n_shingles": np.diff(bounds), "pivots": prefixes}
         )
 
-    postings = texts.mapInArrow(deal, "bucket long, keys binary, doc_ids binary")
-    named = per_bucket(postings, name_pivots, "bucket long, doc_ids binary, pivots binary")
-    return per_bucket(named, take_prefixes, "doc_id long, n_shingles long, pivots array<long>")
+    named = per_bucket(texts.mapInArrow(deal, PACKED), census(), name_pivots)
+    schema = "doc_id long, n_shingles long, pivots array<long>"
+    return per_bucket(named, census(), take_prefixes, schema)
 
 
 def _regions_with_company(profiles: DataFrame, threshold: float) -> DataFrame:

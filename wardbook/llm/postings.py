@@ -4,10 +4,14 @@ A Spark row for each hash would shuffle several times the size of the corpus. He
 all that a chunk of documents has for one bucket, as packed arrays. A first pass counts the hashes,
 so that buckets keep one size however large the corpus is, and finds the hot ones, whose postings
 are then spread over all buckets.
+
+With very many buckets, a chunk would have next to nothing for each. Postings then travel in two
+legs, first by bundle of buckets and then by bucket, which keeps the rows full on both.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +22,12 @@ from pyspark.sql import functions as F
 from wardbook.llm.arrays import document_chunks, run_starts, scramble
 from wardbook.llm.frames import share, use_small_batches
 
+PACKED = "bucket long, n long, planes binary"
 BUCKET_POSTINGS = 1_000_000
 HOT_KEYS = 2**18
+
 _HOT_IN_CHUNK = 16
+_LEAST_ROW_POSTINGS = 64
 _SIEVE_BITS = 22
 
 
@@ -34,9 +41,10 @@ class Postings(NamedTuple):
 
 @dataclass(frozen=True)
 class Census:
-    """The number of buckets, the hot keys in order, and an early document that holds each."""
+    """The buckets in all and per bundle, the sorted hot keys, and an early holder of each."""
 
     buckets: int
+    bundle: int
     hot_keys: np.ndarray
     hot_holders: np.ndarray
 
@@ -60,6 +68,19 @@ class Census:
         """The bucket in which all answers for a document meet."""
         return self._bucket(scramble(doc_ids))
 
+    def pack(self, buckets: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """The columns of some postings as `PACKED` rows, one for each bucket or bundle.
+
+        A row holds all first bytes, then all second bytes and so on, which lets shuffle
+        compression remove the high bytes of ids and positions.
+        """
+        if self.bundle > 1:
+            buckets, within = np.divmod(buckets, self.bundle)
+            columns = (*columns, within.astype(np.uint16))
+        order = np.argsort(buckets, kind="stable")
+        by_posting = (own[order].view(np.uint8).reshape(-1, own.itemsize) for own in columns)
+        return _rows(buckets[order], np.stack([plane for own in by_posting for plane in own.T]))
+
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
         buckets = (hashes >> 32) * np.uint64(self.buckets) >> 32
         return buckets.astype(np.min_scalar_type(self.buckets))
@@ -99,11 +120,12 @@ def take_census(
         .limit(1 + HOT_KEYS)
         .toArrow()
     )
-    total = sum(commonest["n"][:1].to_pylist())
+    buckets = sum(commonest["n"][:1].to_pylist()) // bucket_postings + 1
+    bundle = 1 if buckets * _LEAST_ROW_POSTINGS <= bucket_postings else isqrt(buckets)
     keys = commonest["key"][1:].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     holders = commonest["holder"][1:].to_numpy()[order]
-    return share(texts.sparkSession, Census(total // bucket_postings + 1, keys[order], holders))
+    return share(texts.sparkSession, Census(buckets, bundle, keys[order], holders))
 
 
 def first_holders(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -116,34 +138,51 @@ def first_holders(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return holders
 
 
-def pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row per bucket: its number as `bucket`, and its share of each column as a binary value.
-
-    A value holds all first bytes, then all second bytes and so on, which lets shuffle compression
-    remove the high bytes of ids and positions.
-    """
-    order = np.argsort(buckets, kind="stable")
-    starts = run_starts(buckets[order])
-    packed = {"bucket": pa.array(buckets[order[starts]].astype(np.int64))}
-    for name, values in columns.items():
-        planes = values[order].view(np.uint8).reshape(-1, values.itemsize).T.copy()
-        shares = np.split(planes, starts, axis=1)[1:]
-        packed[name] = pa.array([share.copy().tobytes() for share in shares], pa.binary())
-    return pa.table(packed)
+def unpack(bucket: pa.Table, *types: type) -> list[np.ndarray]:
+    """The columns that `Census.pack` was given, for the postings of one bucket."""
+    widths = np.cumsum([np.dtype(kind).itemsize for kind in types])
+    columns = np.split(_planes(bucket), widths[:-1])
+    return [np.stack(list(own), axis=1).view(kind).ravel() for own, kind in zip(columns, types)]
 
 
-def unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The values in one packed column of a bucket's rows."""
-    width = np.dtype(dtype).itemsize
-    shares = [np.frombuffer(share, np.uint8).reshape(width, -1) for share in column.to_pylist()]
-    return np.stack(list(np.concatenate(shares, axis=1)), axis=1).view(dtype).ravel()
+def per_bucket(
+    packed: DataFrame, census: Census, work: Callable[[pa.Table], pa.Table], schema: str = PACKED
+) -> DataFrame:
+    """Shuffle packed rows, through a relay if they are bundles, and apply `work` to each bucket."""
+    bundle = census.bundle
 
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            planes = _planes(batch)
+            buckets = np.repeat(batch["bucket"].to_numpy() * bundle, batch["n"])
+            buckets += np.stack(list(planes[-2:]), axis=1).view(np.uint16).ravel()
+            order = np.argsort(buckets, kind="stable")
+            yield from _rows(buckets[order], planes[:-2].take(order, axis=1)).to_batches()
 
-def per_bucket(packed: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Shuffle packed rows and apply `work` to the rows of each bucket."""
+    if bundle > 1:
+        lanes = packed.withColumn("lane", F.spark_partition_id() % bundle)
+        ordered = lanes.repartition("bucket", "lane").sortWithinPartitions("bucket")
+        packed = ordered.mapInArrow(relay, PACKED)
     return packed.groupBy("bucket").applyInArrow(work, schema)
 
 
+def _rows(buckets: np.ndarray, planes: np.ndarray) -> pa.Table:
+    starts = run_starts(buckets)
+    shares = [share.copy().tobytes() for share in np.split(planes, starts, axis=1)[1:]]
+    return pa.table(
+        {
+            "bucket": buckets[starts].astype(np.int64),
+            "n": np.diff(starts, append=len(buckets)),
+            "planes": pa.array(shares, pa.binary()),
+        }
+    )
+
+
+def _planes(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    shares = zip(rows["planes"].to_pylist(), rows["n"].to_pylist())
+    return np.hstack([np.frombuffer(share, np.uint8).reshape(-1, n) for share, n in shares])
+
+
 def _look_up(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys are in the sorted table, and where. A bitmap spares most of them the search."""
     mask = 2**_SIEVE_BITS - 1

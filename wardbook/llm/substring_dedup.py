@@ -11,9 +11,9 @@ from wardbook.llm.arrays import chunk_slices, document_chunks, unnest
 from wardbook.llm.frames import end_phase, one_row_per_id
 from wardbook.llm.postings import (
     BUCKET_POSTINGS,
+    PACKED,
     Postings,
     first_holders,
-    pack,
     per_bucket,
     take_census,
     unpack,
@@ -76,27 +76,24 @@ def repeated_spans(
         for chunk in document_chunks(batches):
             windows, places = _windows(*chunk, window_words)
             buckets = census().buckets_of(windows)
-            yield from pack(
-                buckets, keys=windows.keys, doc_ids=windows.doc_ids, places=places
-            ).to_batches()
+            yield from census().pack(buckets, windows.keys, windows.doc_ids, places).to_batches()
 
     def find_repeats(bucket: pa.Table) -> pa.Table:
-        keys, doc_ids = unpack(bucket["keys"], np.uint64), unpack(bucket["doc_ids"], np.int64)
+        keys, doc_ids, places = unpack(bucket, np.uint64, np.int64, np.int32)
         repeated = first_holders(keys, doc_ids) < doc_ids
         hot, holders = census().known_holders(keys)
         repeated[hot] |= holders < doc_ids[hot]
-        doc_ids, places = doc_ids[repeated], unpack(bucket["places"], np.int32)[repeated]
-        return pack(census().buckets_of_documents(doc_ids), doc_ids=doc_ids, places=places)
+        doc_ids, places = doc_ids[repeated], places[repeated]
+        return census().pack(census().buckets_of_documents(doc_ids), doc_ids, places)
 
     def merge(bucket: pa.Table) -> pa.Table:
-        doc_ids, rows = np.unique(unpack(bucket["doc_ids"], np.int64), return_inverse=True)
-        places = unpack(bucket["places"], np.int32)
+        doc_ids, places = unpack(bucket, np.int64, np.int32)
+        doc_ids, rows = np.unique(doc_ids, return_inverse=True)
         spans = merge_spans(rows, places, places + window_words, len(doc_ids))
         return pa.table({"doc_id": doc_ids, "spans": spans})
 
-    windows = texts.mapInArrow(deal, "bucket long, keys binary, doc_ids binary, places binary")
-    repeats = per_bucket(windows, find_repeats, "bucket long, doc_ids binary, places binary")
-    return end_phase(per_bucket(repeats, merge, f"doc_id long, spans {SPANS_TYPE}"))
+    repeats = per_bucket(texts.mapInArrow(deal, PACKED), census(), find_repeats)
+    return end_phase(per_bucket(repeats, census(), merge, f"doc_id long, spans {SPANS_TYPE}"))
 
 
 def _windows(doc_ids: np.ndarray, texts: pa.Array, width: int) -> tuple[Postings, np.ndarray]:
