@@ -48,19 +48,28 @@ def copy_groups(contents: DataFrame) -> DataFrame:
 
 
 def link_classes(contents: DataFrame, groups: DataFrame, findings: DataFrame) -> DataFrame:
-    """The `n_links` and `component_id` of each `id`, from the findings among `copy_groups`."""
+    """The `n_links` and `component_id` of each linked `id`, from findings among `copy_groups`."""
     findings = end_phase(findings)
-    links = findings.select(F.col("member").alias("node"), F.col("leader").alias("neighbour"))
-    components = materialize(connected_components(links)).toDF("member", "component")
-    smallest = components.groupBy("component").agg(F.min("member").alias("component_id"))
-    classes = (
-        groups.join(findings.groupBy("member").agg(F.sum("n_links").alias("n")), "member", "left")
-        .join(join_summary(components, smallest, ["component"], "inner"), "member", "left")
+    linked = materialize(
+        findings.groupBy("member").agg(F.min("leader").alias("node"), F.sum("n_links").alias("n"))
+    )
+    # Most classes were found whole by one task. Only leaders that share a member remain to merge.
+    bridges = (
+        findings.join(linked, "member")
+        .where(F.col("leader") != F.col("node"))
+        .select("node", F.col("leader").alias("neighbour"))
+        .distinct()
+    )
+    components = connected_components(bridges)
+    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
+    merged = materialize(join_summary(components, smallest, ["component"], "inner"))
+    classes = materialize(
+        groups.join(linked.join(merged, "node", "left"), "member", "left")
         .select(
             "content",
             (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component_id", "member").alias("component_id"),
+            F.coalesce("smallest", "node", "member").alias("component_id"),
         )
+        .where(F.col("n_links") > 0)
     )
-    members = contents.select("id", "content")
-    return join_summary(members, classes, ["content"], "inner").drop("content")
+    return contents.select("id", "content").join(classes, "content").drop("content")
