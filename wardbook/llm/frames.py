@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -54,18 +55,24 @@ def share(spark: SparkSession, record: Record) -> Callable[[], Record]:
     return lambda: kind(**fields.value)
 
 
-def end_phase(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder, and let Spark free the shuffle files behind them.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each write in the block as soon as it has ended.
 
-    Those would otherwise fill the executors' disks until some later garbage collection.
+    They would otherwise fill the executors' disks until some later garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def end_phase(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder, and free the shuffle files behind them."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
