@@ -8,18 +8,24 @@ stated by the operator that it calls.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook import build_session, scratch_scope
 from wardbook.llm.decontamination import drop_contaminated
-from wardbook.llm.frames import end_phase
+from wardbook.llm.frames import freeing_shuffles
 from wardbook.llm.jaccard_join import drop_near_duplicates
 from wardbook.llm.mixing import mix_sources
 from wardbook.llm.quality import train_quality_model
 from wardbook.llm.queries import SHARDS, WEIGHT_CYCLE, read_corpus_table
 from wardbook.llm.sharding import interleave_shards, write_shards
+from wardbook.plans.steps import Run
 from wardbook.session import size_shuffles
+from wardbook.sources.warehouse import Transaction
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,24 +63,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and reread by the next.
+
+    Results are kept under their stage's name in `work_dir`, by default a new folder in the shared
+    one. Started again with the same input and `work_dir`, a run resumes after its last whole stage.
+    """
+    progress = Run.start(spark, "corpus_pipeline", sf_dir, INPUT_TABLES, work_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = end_phase(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        progress.once(name, partial(_write_stage, name, partial(stage, spark, docs, sf_dir)))
+        docs = progress.warehouse.read(name)
     return docs
 
 
+def _write_stage(name: str, stage: Callable[[], DataFrame], draft: Transaction) -> None:
+    with scratch_scope(), freeing_shuffles(draft.spark):
+        draft.replace(name, stage())
+
+
 def main() -> None:
     """Run the pipeline from the command line and write its shards."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="the folder of the tables")
     parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--work-dir", help="where to keep each stage's result, to resume from")
     folders = parser.parse_args()
     spark = build_session()
     size_shuffles(spark, [folders.input])
-    with scratch_scope():
-        write_shards(run(spark, folders.input), folders.output)
+    write_shards(run(spark, folders.input, folders.work_dir), folders.output)
 
 
 if __name__ == "__main__":
