@@ -2,7 +2,9 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, garbled, prose, table, with_clashing_columns
+from tests.support.failures import stopped_at_commit
 from tests.support.rows import bag, listed
+from wardbook import Warehouse
 
 LABELS, ITEMS = "doc_id long, quality int", "item_id long, text string"
 
@@ -23,12 +25,14 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, inpu
     labels = [(key, int(key in clean)) for key in [*clean, *junk] if key % 2]
     write_corpus(spark, input_dir, table(spark, rows), labels, [(1, " ".join(passage))])
 
-    docs, results = spark.read.parquet(f"{input_dir}/documents.parquet"), {}
-    for name, stage in corpus_pipeline.STAGES:
-        assert docs.columns == ["doc_id", "text", "source", "lang"]
-        stage(spark, docs, input_dir).write.parquet(f"{output_dir}/{name}")
-        docs = results[name] = spark.read.parquet(f"{output_dir}/{name}")
+    with stopped_at_commit(output_dir, 2, committed=True):
+        corpus_pipeline.run(spark, input_dir, output_dir)
+    finished = Warehouse(spark, output_dir).tables
+    docs, work = corpus_pipeline.run(spark, input_dir, output_dir), Warehouse(spark, output_dir)
+    assert len(finished) == 2 and all(work.tables[name] == finished[name] for name in finished)
 
+    results = {name: work.read(name) for name, _ in corpus_pipeline.STAGES[:-1]}
+    assert all(rows.columns == ["doc_id", "text", "source", "lang"] for rows in results.values())
     assert bag(results["quality"], "doc_id") == Counter([*clean, *copies, *leaks])
     assert bag(results["near_duplicates"], "doc_id") == Counter([*clean, *leaks])
     assert bag(results["decontamination"], "doc_id") == Counter(list(clean))
