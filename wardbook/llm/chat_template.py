@@ -2,8 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
@@ -20,6 +19,7 @@ class ChatTemplate:
     role_end: str = "|>"
     turn_end: str = "</s>"
     reserved: tuple[str, ...] = ("<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
+    _needs_backslash: re.Pattern = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
         if any(len(control) < 2 or "\\" in control for control in self.controls):
@@ -27,17 +27,14 @@ class ChatTemplate:
         for marker in (self.role_end, self.turn_end):
             if any(marker.endswith(marker[:length]) for length in range(1, len(marker))):
                 raise ValueError(f"{marker} overlaps itself, so a text could run into it")
+        firsts = (f"{re.escape(word[0])}(?={re.escape(word[1:])})" for word in self.controls)
+        object.__setattr__(self, "_needs_backslash", re.compile("|".join([r"\\", *firsts])))
 
     @property
     def controls(self) -> tuple[str, ...]:
         """The strings that never appear in an escaped text."""
         return self.turn_start, self.role_end, self.turn_end, *self.reserved
 
-    @cached_property
-    def _needs_backslash(self) -> re.Pattern:
-        firsts = (f"{re.escape(word[0])}(?={re.escape(word[1:])})" for word in self.controls)
-        return re.compile("|".join([r"\\", *firsts]))
-
     def escape(self, text: str) -> str:
         """The text with every control string broken up."""
         return self._needs_backslash.sub(r"\g<0>\\", text)
