@@ -73,6 +73,12 @@ def test_the_one_free_doctor_of_ten_takes_all_who_wait(spark, task_rows):
     ]
 
 
+def test_a_booking_stays_if_its_only_rival_had_to_give_way(spark):
+    chain = [booking(n, time=at(9, 7), doctor=n // 2, patient=(n + 1) // 2) for n in range(5)]
+    rebuilt = rebuild_schedule(tables_of(spark, appointments=chain)).orderBy("appointment_id")
+    assert listed(rebuilt, "remedy") == ["kept", "same_day", "kept", "same_day", "kept"]
+
+
 def test_the_last_day_of_the_calendar_is_reached(spark):
     thursday = date.max - timedelta(1)
     tables = tables_of(spark, appointments=[booking(key, thursday) for key in range(2 * 37)])

@@ -10,8 +10,8 @@ from wardbook.functions.labels import COMPLETED, INACTIVE
 from wardbook.functions.times import nearest_open_time
 from wardbook.operators import remedies
 from wardbook.operators.bookings import is_before_birth, with_birth_date, with_label
-from wardbook.operators.relational import join_summary
-from wardbook.operators.slots import CLAIM, claims, clashes, first_in_line
+from wardbook.operators.relational import join_summary, union_all
+from wardbook.operators.slots import CLAIM, PEOPLE, SLOT, claims, clashes, first_in_line
 from wardbook.sources.schema import APPOINTMENTS
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
@@ -43,7 +43,7 @@ def rebuild_schedule(
     about `task_rows` bookings at most.
     """
     wishes = materialize(_nearest_valid_slots(tables))
-    waiting = materialize(_outranked(wishes))
+    waiting = _outranked(wishes)
     schedule = materialize(wishes.join(waiting, "appointment_id", "anti"))
     schedule = schedule.withColumn("remedy", F.lit("nearest_valid"))
     mildest_first = {
@@ -103,7 +103,18 @@ def _outranked(wishes: DataFrame) -> DataFrame:
     wanted = claims(wishes, "appointment_id")
     disputed = join_summary(wanted, clashes(wanted, CLAIM), CLAIM, "semi")
     rivals = materialize(wishes.join(disputed, "appointment_id", "semi"))
-    return rivals.join(first_in_line(rivals, ["priority"]), "appointment_id", "anti")
+    beaten = [rivals.limit(0)]
+    # A booking that was only behind one that lost elsewhere may stay too, and so is ranked again.
+    while not rivals.isEmpty():
+        winners = materialize(first_in_line(rivals, ["priority"]))
+        rivals = rivals.join(winners, "appointment_id", "anti")
+        for kind, person in PEOPLE.items():
+            held = winners.select(person, *SLOT, F.lit(True).alias(kind))
+            rivals = rivals.join(held, [person, *SLOT], "left")
+        judged = materialize(rivals.select(*remedies.WISH, F.coalesce(*PEOPLE).alias("beaten")))
+        beaten.append(judged.where("beaten").drop("beaten"))
+        rivals = judged.where(F.isnull("beaten")).drop("beaten")
+    return union_all(beaten)
 
 
 def _beside_stored(schedule: DataFrame, appointments: DataFrame) -> DataFrame:
