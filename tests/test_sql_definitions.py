@@ -1,20 +1,31 @@
 """Every job gives what its SQL definition gives, on ordinary, awkward and empty tables."""
 
+import inspect
+
 import pytest
 
 from tests.support.comparison import assert_matches_definition
+from wardbook import scratch_scope
 from wardbook.catalog import JOBS
 from wardbook.definitions import has_sql_definition
 
 
+def run_tidily(name, spark, folder):
+    """A job's rows. One that writes its result may leave no intermediate result to its caller."""
+    with scratch_scope() as left_behind:
+        result = JOBS[name](spark, folder).toArrow()
+    assert not left_behind or "output_dir" not in inspect.signature(JOBS[name]).parameters
+    return result
+
+
 @pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if has_sql_definition(name)])
 def test_job_matches_its_definition(spark, folders, name, tables):
-    result = JOBS[name](spark, folders[tables]).toArrow()
+    result = run_tidily(name, spark, folders[tables])
     assert_matches_definition(result, name, folders[tables])
     assert result.num_rows > 0 or tables == "empty"
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not has_sql_definition(name)])
 def test_job_without_a_definition_gives_no_rows_for_empty_tables(spark, folders, name):
-    assert JOBS[name](spark, folders["empty"]).isEmpty()
+    assert run_tidily(name, spark, folders["empty"]).num_rows == 0
