@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from wardbook.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_MAX_BITMAP_WORDS = 2**21
 
 Record = TypeVar("Record")
 
@@ -87,6 +90,23 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return chosen.select("row.*").union(documents.where(F.col("doc_id").isNull()))
 
 
+def might_be_among(ids: DataFrame, column: str) -> Column:
+    """A filter that passes every value of `column` in `ids`, and about one in sixteen others.
+
+    Put before a join, it keeps most texts out of the shuffle. It is a bitmap of at most 16 MB,
+    which passes more of the others once there are over eight million ids.
+    """
+    words = min(ids.count() // 4 + 1, _MAX_BITMAP_WORDS)
+    hashed = F.xxhash64(F.col(column).cast("long"))
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    places, values = ids.groupBy(word).agg(bits).toArrow().columns
+    bitmap = np.zeros(words, np.int64)
+    bitmap[places.to_numpy()] = values.to_numpy()
+    stored = ids.sparkSession.createDataFrame(pa.table({"bitmap": [bitmap]}))
+    return F.getbit(F.get(stored.scalar(), word.cast("int")), bit) == 1
+
+
 def with_total_before(
     rows: DataFrame, column: str, amount: Column, order_by: Sequence[str], group_by: Sequence[str]
 ) -> DataFrame:

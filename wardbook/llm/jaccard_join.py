@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import chunk_slices, document_chunks, nest, run_starts
-from wardbook.llm.frames import end_phase, fingerprint, one_row_per_id
+from wardbook.llm.frames import end_phase, fingerprint, might_be_among, one_row_per_id
 from wardbook.llm.linking import copy_groups, link_classes
 from wardbook.llm.postings import (
     BUCKET_POSTINGS,
@@ -60,8 +60,10 @@ def jaccard_join(
         documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     )
     profiles = end_phase(_first_pivots(texts, exact, shingle_words, bucket_postings))
+    seated = end_phase(_regions_with_company(profiles, threshold))
     candidates = end_phase(
-        texts.join(_regions_with_company(profiles, threshold), "doc_id")
+        texts.where(might_be_among(seated, "doc_id"))
+        .join(seated, "doc_id")
         .select(F.col("doc_id").alias("id"), "regions", "n_shingles", _shingles(shingle_words))
         .withColumn("content", fingerprint("shingles"))
     )
@@ -98,7 +100,8 @@ def drop_near_duplicates(
     documents = one_row_per_id(documents)
     classes = jaccard_join(documents, threshold, shingle_words)
     later = end_phase(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return documents.join(later, documents["doc_id"] == later["doc_id"], "anti")
+    suspect, is_later = might_be_among(later, "doc_id"), documents["doc_id"] == later["doc_id"]
+    return documents.where(~suspect).union(documents.where(suspect).join(later, is_later, "anti"))
 
 
 def _first_pivots(
