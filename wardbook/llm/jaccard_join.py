@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
 from math import log
 
 import numpy as np
@@ -126,31 +125,35 @@ def _first_pivots(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in document_chunks(batches):
-            postings = postings_of(*chunk)
-            buckets = census().buckets_of(postings)
-            yield from census().pack(buckets, postings.keys, postings.doc_ids).to_batches()
+            keys, _, doc_ids = postings = postings_of(*chunk)
+            # The first posting of each set carries the size of the set.
+            firsts, sizes = run_starts(doc_ids), np.zeros(len(keys), np.int32)
+            sizes[firsts] = np.diff(firsts, append=len(keys))
+            packed = census().pack(census().buckets_of(postings), keys, doc_ids, sizes)
+            yield from packed.to_batches()
 
     def name_pivots(bucket: pa.Table) -> pa.Table:
-        keys, doc_ids = unpack(bucket, np.uint32, np.int64)
+        keys, doc_ids, sizes = unpack(bucket, np.uint32, np.int64, np.int32)
         pivots = first_holders(keys, doc_ids)
         hot, holders = census().known_holders(keys)
         # A known holder need not be the first, so hot shingles are ranked below all usual ids.
         pivots[hot] = (holders >> 2) - 3 * 2**61
-        return census().pack(census().buckets_of_documents(doc_ids), doc_ids, pivots)
+        news = (pivots != doc_ids) | (sizes > 0)
+        buckets = census().buckets_of_documents(doc_ids[news])
+        return census().pack(buckets, doc_ids[news], pivots[news], sizes[news])
 
     def take_prefixes(bucket: pa.Table) -> pa.Table:
-        doc_ids, pivots = unpack(bucket, np.int64, np.int64)
+        doc_ids, pivots, sizes = unpack(bucket, np.int64, np.int64, np.int32)
         order = np.argsort(doc_ids, kind="stable")
-        doc_ids, pivots = doc_ids[order], pivots[order]
-        bounds = np.append(run_starts(doc_ids), len(doc_ids))
+        starts = run_starts(doc_ids[order])
+        doc_ids, sizes = doc_ids[order[starts]], np.add.reduceat(sizes[order], starts)
         prefixes = []
-        for start, stop in pairwise(bounds.tolist()):
-            least_overlap = -(-(stop - start) * threshold.numerator // threshold.denominator)
-            latest = np.sort(pivots[start:stop])[least_overlap - 1 :]
+        for own, size, named in zip(doc_ids, sizes.tolist(), np.split(pivots[order], starts[1:])):
+            every = np.append(named, np.full(size - len(named), own))
+            least_overlap = -(-size * threshold.numerator // threshold.denominator)
+            latest = np.sort(every)[least_overlap - 1 :]
             prefixes.append(latest[run_starts(latest)])
-        return pa.table(
-            {"doc_id": doc_ids[bounds[:-1]], "n_shingles": np.diff(bounds), "pivots": prefixes}
-        )
+        return pa.table({"doc_id": doc_ids, "n_shingles": sizes, "pivots": prefixes})
 
     named = per_bucket(texts.mapInArrow(deal, PACKED), census(), name_pivots)
     schema = "doc_id long, n_shingles long, pivots array<long>"
