@@ -78,8 +78,10 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 
 
 def _write_stage(name: str, stage: Callable[[], DataFrame], draft: Transaction) -> None:
-    with scratch_scope(), freeing_shuffles(draft.spark):
-        draft.replace(name, stage())
+    with scratch_scope():
+        rows = stage()
+        with freeing_shuffles(draft.spark):
+            draft.replace(name, rows)
 
 
 def main() -> None:
