@@ -108,7 +108,8 @@ def side_by_side(request, spark, folders, stoppable_commits, tmp_path_factory) -
         }
         needed = inspect.signature(test.obj).parameters.keys()
         if "spark" in needed and needed <= available.keys():
-            arguments = {name: available[name] for name in needed}
+            # A session of its own keeps the settings that a job borrows from the other tests.
+            arguments = {name: available[name] for name in needed} | {"spark": spark.newSession()}
             test.stash[OUTCOME] = pool.submit(test.obj, **arguments)
     yield
     pool.shutdown(cancel_futures=True)
