@@ -62,14 +62,13 @@ def jaccard_join(
     seated = end_phase(_regions_with_company(profiles, threshold))
     candidates = end_phase(
         texts.where(might_be_among(seated, "doc_id"))
-        .join(seated, "doc_id")
-        .select(F.col("doc_id").alias("id"), "regions", "n_shingles", _shingles(shingle_words))
+        .select(F.col("doc_id").alias("id"), _shingles(shingle_words))
         .withColumn("content", fingerprint("shingles"))
     )
     groups = copy_groups(candidates)
     # A pair is decided in the first region that it shares, so a member's earlier ones are marks.
     seats = (
-        candidates.join(groups, F.col("id") == F.col("member"))
+        seated.join(groups, F.col("doc_id") == F.col("member"))
         .select("*", F.posexplode("regions").alias("earlier", "region"))
         .withColumn("marks", F.slice("regions", 1, F.col("earlier")))
     )

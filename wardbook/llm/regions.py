@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.frames import end_phase
+from wardbook.llm.frames import end_phase, might_be_among
 from wardbook.llm.linking import FINDINGS, tiles_of
 from wardbook.llm.voronoi import STUCK_SHARE, Voronoi
 from wardbook.operators.relational import union_all
@@ -45,7 +45,7 @@ def join_regions(seats: DataFrame, sets: DataFrame, voronoi: Voronoi, limit: int
         tiles, clique = _tile(materialize(stuck), limit)
         ready.append(tiles)
         cliques.append(clique)
-    regions = union_all(rows.select(*SEAT) for rows in ready).join(sets, "member").groupBy("region")
+    regions = _with_sets(union_all(rows.select(*SEAT) for rows in ready), sets).groupBy("region")
     return union_all([regions.applyInArrow(lambda rows: voronoi.join(rows), FINDINGS), *cliques])
 
 
@@ -67,13 +67,14 @@ def _place(
         placed = voronoi.place(members["shingles"], drawn["shingles"])
         return pa.table({**{name: members[name] for name in SEAT}, **placed})
 
-    return (
-        seats.withColumn("slice", F.pmod(F.xxhash64("member"), "slices"))
-        .unionByName(pivots, allowMissingColumns=True)
-        .join(sets, "member")
-        .groupBy("region", "slice")
-        .applyInArrow(place, _PLACED)
-    )
+    sliced = seats.withColumn("slice", F.pmod(F.xxhash64("member"), "slices"))
+    together = _with_sets(sliced.unionByName(pivots, allowMissingColumns=True), sets)
+    return together.groupBy("region", "slice").applyInArrow(place, _PLACED)
+
+
+def _with_sets(seats: DataFrame, sets: DataFrame) -> DataFrame:
+    seats = materialize(seats)
+    return seats.join(sets.where(might_be_among(seats, "member")), "member")
 
 
 def _divide(placed: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
