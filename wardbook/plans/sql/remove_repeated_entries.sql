@@ -1,7 +1,7 @@
 WITH bookings AS (
     SELECT appointment_id, min(appointment_id) OVER same_entry AS original
-    FROM appointments
-    WHERE COLUMNS(*) IS NOT NULL
+    FROM (FROM appointments WHERE COLUMNS(*) IS NOT NULL)
+    ANTI JOIN (FROM patients WHERE lower(rtrim(last_name, ' ')) = 'walk-in') USING (patient_id)
     WINDOW same_entry AS (
         PARTITION BY patient_id, doctor_id, appointment_date, appointment_time, status_id
     )
