@@ -6,7 +6,6 @@ Each source's multiplier minimises a convex dual, whose gradient is the words ta
 """
 
 from collections.abc import Mapping, Sequence
-from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from wardbook.sources.scratch import materialize
 MAX_COPIES = 3
 _TOLERANCE = 1e-4
 _MAX_STEPS = 200
+# So many documents on either side of a source's cut may be rounded the other way.
 _CHOICES_PER_SIDE = 64
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -112,17 +112,14 @@ class _Tilt:
 
     def rate(self) -> Column:
         """A document's rate. The multiplier is infinite where a target is the cap or nothing."""
-        exponent = F.col("multiplier") * self._feature
-        return (
-            F.when(F.col("size") == 0, 1.0)
-            .when(exponent >= log(self._max_copies), float(self._max_copies))
-            .otherwise(F.exp(exponent))
-        )
+        tilted = F.least(F.exp(F.col("multiplier") * self._feature), F.lit(self._max_copies))
+        return F.when(F.col("size") == 0, 1.0).otherwise(tilted)
 
     def copies(self) -> Column:
         """A document's rate, rounded up if its source's plan says so and otherwise down."""
         ticket = self._ticket()
-        rounded_up = (ticket <= F.col("last_ticket")) != F.array_contains("exceptions", ticket)
+        is_exception = F.array_contains("exceptions", ticket).eqNullSafe(True)
+        rounded_up = (ticket <= F.col("last_ticket")) != is_exception
         return (F.floor(self.rate()) + F.when(rounded_up, 1).otherwise(0)).cast("int")
 
     def solve(self, histogram: DataFrame, targets: DataFrame) -> DataFrame:
@@ -190,18 +187,22 @@ class _Tilt:
         fits = F.col("before") + F.col("words") <= F.col("room")
         cuts = materialize(
             queue.join(room, "source")
-            .groupBy("source")
+            .groupBy("source", "room")
             .agg(
                 F.max(F.when(fits, F.col("ticket")).otherwise(float("-inf"))).alias("last_ticket"),
-                (F.first("room") - F.sum(F.when(fits, F.col("words")).otherwise(0))).alias("gap"),
+                (F.col("room") - F.sum(F.when(fits, F.col("words")).otherwise(0))).alias("gap"),
+                F.max("words").alias("longest"),
             )
         )
+        # The gap is shorter than the longest document, so choices near the cut suffice.
+        is_near = F.abs(F.col("before") - F.col("room")) <= 3 * F.col("longest")
         is_up = F.col("ticket") <= F.col("last_ticket")
         side = F.when(is_up, -1).otherwise(1)
         from_cut = Window.partitionBy("source", is_up).orderBy(side * F.col("ticket"))
         choice = F.struct(is_up, "turn", "ticket", (side * F.col("words")).alias("change"))
         exceptions = (
-            tickets.join(cuts, "source")
+            queue.join(cuts, "source")
+            .where(is_near)
             .withColumn("turn", F.row_number().over(from_cut))
             .where(F.col("turn") <= _CHOICES_PER_SIDE)
             .groupBy("source", "gap")
