@@ -81,7 +81,9 @@ def test_shuffled_logs_give_what_replaying_them_in_order_gives(spark, sizes):
     generator.shuffle(log)
     formatted = format_conversations(table(spark, log, EVENTS), **sizes)
     assert messages_in(formatted) == expected
-    assert (formatted.count() > len(expected)) == bool(sizes)
+    assert all(listed(formatted, "whole")) != bool(sizes)
+    counted = dict(listed(read_back(formatted), "conv_id", "n_turns"))
+    assert counted == {conv_id: len(messages) for conv_id, messages in expected.items()}
 
 
 def test_a_huge_conversation_is_cut_up_and_read_back_whole(spark):

@@ -10,9 +10,9 @@ conversation, a `kind`, a `role` and a `text`. The kinds are:
 An edit or a regeneration rewinds the conversation: what later turns said before it is abandoned.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -30,12 +30,11 @@ KINDS = ("message", "delta", "edit", "regenerate")
 SECTION_TURNS = 1_000
 
 _MESSAGE, _DELTA, _EDIT, _REGENERATE = range(len(KINDS))
-_REWIND = -1
+_SECTION_START = -1
 _NEVER = -(2**63)
-_FORMATTED = f"conv_id long, section long, part long, text string, loss_spans {SPANS_TYPE}"
+_PARTS = f"section long, part long, whole boolean, text string, loss_spans {SPANS_TYPE}"
 _DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-    "formatted_chars long"
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
 
 
@@ -55,9 +54,9 @@ def format_conversations(
     """Fold each conversation's events into its final messages, and render those as `text`.
 
     `loss_spans` are the code points of that text which hold what the `loss_roles` said. Nearly
-    every conversation gives one row, with `section` and `part` 0. A huge one is spread over tasks
-    in sections of `section_turns` turns, and a section is cut between turns into parts of about
-    `part_chars`. Its rows, ordered by section and part, concatenate to the whole.
+    every conversation gives one row, which is marked `whole`. A huge one is spread over tasks in
+    sections of `section_turns` turns, and a section is cut between turns into parts of about
+    `part_chars`. Its rows, ordered by `section` and `part`, concatenate to its text.
 
     A null role or text is empty, and a null `conv_id` is one conversation. Null turns come last,
     and events without a `seq` first in their turn. Ties go by kind, role and text, and every
@@ -78,16 +77,18 @@ def format_conversations(
 
     def render(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
-            parts = _render(_fold(own), template, loss_roles, part_chars)
+            first, key = next(own), {"conv_id": conv_id, "section": section}
+            parts = _render(_fold(chain([first], own)), template, loss_roles, part_chars)
             for number, part in enumerate(parts):
-                yield {"conv_id": conv_id, "section": section, "part": number, **part}
+                is_cut = first["kind"] == _SECTION_START or len(part["text"]) >= part_chars
+                yield {**key, "part": number, "whole": number == 0 and not is_cut, **part}
 
     ordered = (
-        log.unionByName(_inherited_rewinds(log), allowMissingColumns=True)
+        log.unionByName(_section_starts(log), allowMissingColumns=True)
         .repartition("conv_id", "section")
         .sortWithinPartitions(*log.columns)
     )
-    return _map_rows(ordered, render, _FORMATTED)
+    return _map_rows(ordered, render, f"conv_id long, {_PARTS}")
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -95,39 +96,48 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     Per `conv_id`: `n_turns`; `turns_sha256` over the role and the text of each turn, each followed
     by a line break; `loss_chars` and `loss_sha256` of the unescaped text under the loss mask; and
-    `formatted_chars`. A digest is sequential, so one task streams through a conversation's parts.
+    `formatted_chars`. Whole conversations are digested where they lie. A digest is sequential, so
+    the parts of any other are streamed through one task.
     """
 
-    def digest(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            turns, loss = sha256(), sha256()
-            counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-            for part in parts:
-                counts["formatted_chars"] += len(part["text"])
-                for role, text in template.parse(part["text"]):
-                    counts["n_turns"] += 1
-                    turns.update(f"{role}\n{text}\n".encode())
-                for span in part["loss_spans"]:
-                    text = template.unescape(part["text"][span["start"] : span["stop"]])
-                    counts["loss_chars"] += len(text)
-                    loss.update(text.encode())
-            digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-            yield {"conv_id": conv_id, **counts, **digests}
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return _map_rows(ordered, digest, _DIGESTS)
-
-
-def _inherited_rewinds(log: DataFrame) -> DataFrame:
-    """An event without a turn that tells a section when an earlier section was last rewound."""
+    def digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
+        turns, loss = sha256(), sha256()
+        row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+        for part in parts:
+            row["formatted_chars"] += len(part["text"])
+            for role, text in template.parse(part["text"]):
+                row["n_turns"] += 1
+                turns.update(f"{role}\n{text}\n".encode())
+            for span in part["loss_spans"]:
+                text = template.unescape(part["text"][span["start"] : span["stop"]])
+                row["loss_chars"] += len(text)
+                loss.update(text.encode())
+        return {**row, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+    def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        return (digest(row["conv_id"], [row]) if row["whole"] else row for row in rows)
+
+    def digest_cut(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, digested), own in groupby(rows, itemgetter("conv_id", "n_turns")):
+            yield from own if digested else [digest(conv_id, own)]
+
+    mixed = _map_rows(formatted, digest_whole, f"conv_id long, {_PARTS}, {_DIGESTS}")
+    ordered = mixed.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return _map_rows(ordered, digest_cut, f"conv_id long, {_DIGESTS}")
+
+
+def _section_starts(log: DataFrame) -> DataFrame:
+    """A first event for each section of a cut conversation, at the last rewind of earlier ones."""
     rewound = F.max(F.when(F.col("kind").isin(_EDIT, _REGENERATE), F.col("seq")))
-    earlier = Window.partitionBy("conv_id").orderBy("section")
-    inherited = F.max("seq").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    conversation = Window.partitionBy("conv_id")
+    earlier = conversation.orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = F.coalesce(F.max("seq").over(earlier), F.lit(_NEVER))
     return (
         log.groupBy("conv_id", "section")
         .agg(rewound.alias("seq"))
-        .select("conv_id", "section", inherited.alias("seq"), F.lit(_REWIND).alias("kind"))
-        .dropna(subset="seq")
+        .withColumns({"seq": inherited, "sections": F.count("*").over(conversation)})
+        .where(F.col("sections") > 1)
+        .select("conv_id", "section", "seq", F.lit(_SECTION_START).alias("kind"))
     )
 
 
@@ -138,9 +148,9 @@ def _fold(events: Iterable[dict]) -> Iterator[tuple[str, str]]:
     for event in events:
         if event["seq"] < rewound_at or (event == previous and event["seq"] != _NEVER):
             continue
-        if event["kind"] in (_REWIND, _EDIT, _REGENERATE):
+        if event["kind"] in (_SECTION_START, _EDIT, _REGENERATE):
             rewound_at = event["seq"]
-        if event["kind"] == _REWIND:
+        if event["kind"] == _SECTION_START:
             continue
         if previous and (event["kind"] == _MESSAGE or event["turn"] != previous["turn"]):
             yield role, "".join(pieces)
@@ -171,7 +181,9 @@ def _render(
         yield {"text": "".join(pieces), "loss_spans": spans}
 
 
-def _map_rows(rows: DataFrame, transform, schema: str) -> DataFrame:
+def _map_rows(
+    rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
     """Stream each partition's rows through `transform`, in Arrow batches of bounded size."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -179,7 +191,7 @@ def _map_rows(rows: DataFrame, transform, schema: str) -> DataFrame:
         waiting, size = [], 0
         for row in transform(row for batch in batches for row in batch.to_pylist()):
             waiting.append(row)
-            size += 256 + len(row.get("text", ""))
+            size += 256 + len(row.get("text") or "")
             if size >= CHUNK_BYTES:
                 yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
                 waiting, size = [], 0
