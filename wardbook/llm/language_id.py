@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from wardbook.llm import gru
 from wardbook.llm.arrays import chunk_slices, unnest, utf8
 from wardbook.llm.frames import uniform, use_small_batches
-from wardbook.operators.relational import join_summary
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCUMENTS = 4_000
 
+_MAX_LANGUAGES = 2_000
 _SEGMENT_BYTES = 64
 _SEGMENTS_PER_DOCUMENT = 4
 _SEGMENTS_AT_ONCE = 512
@@ -77,17 +77,17 @@ def train_language_model(
     a language or without a letter are ignored, and copies of a text give the same segments.
     """
     labelled = documents.select("lang", "text").dropna(subset="lang")
-    frequencies = labelled.groupBy("lang").count()
+    frequencies = labelled.groupBy("lang").count().head(_MAX_LANGUAGES + 1)
+    if len(frequencies) > _MAX_LANGUAGES:
+        raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} different values")
+    counts = F.create_map(*(F.lit(value) for row in frequencies for value in row))
+    priority = uniform(seed, "text") * counts.cast("map<string, long>")[F.col("lang")]
     last_start = F.greatest(F.length("text") - _SEGMENT_BYTES, F.lit(0))
     starts = (uniform(seed, "text", F.lit(n)) * last_start for n in range(_SEGMENTS_PER_DOCUMENT))
     segments = [F.substring("text", start.cast("int") + 1, _SEGMENT_BYTES) for start in starts]
-    candidates = labelled.where(F.col("text").rlike(_HAS_LETTER)).select(
-        "lang", uniform(seed, "text").alias("draw"), F.array(*segments).alias("segments")
-    )
     sample = (
-        join_summary(candidates, frequencies, ["lang"], "inner")
-        .select("lang", "segments", (F.col("draw") * F.col("count")).alias("priority"))
-        .where(F.col("priority") <= max_documents)
+        labelled.where((priority <= max_documents) & F.col("text").rlike(_HAS_LETTER))
+        .select("lang", F.array(*segments).alias("segments"), priority.alias("priority"))
         .distinct()
         .orderBy("priority", "lang")
         .limit(max_documents)
