@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import nest
 from wardbook.llm.binary_codes import Bands, Codec
-from wardbook.llm.frames import fingerprint
+from wardbook.llm.frames import end_phase, fingerprint, might_be_among, one_row_per_id
 from wardbook.llm.linking import FINDINGS, copy_groups, findings_of, link_classes, tiles_of
-from wardbook.operators.relational import join_summary
 from wardbook.sources.scratch import materialize
 
 THRESHOLD = 0.98
@@ -48,36 +47,34 @@ def embedding_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     codec = codec or Codec()
-    rows = (
-        vectors.where(F.col("vec_id").isNotNull())
-        .groupBy(F.col("vec_id").cast("long").alias("id"))
-        .agg(F.max(F.struct("label", "embedding")).alias("row"))
-        .select("id", "row.*")
-    )
+    named = vectors.select(F.col("vec_id").cast("long").alias("id"), "label", "embedding")
+    rows = one_row_per_id(named.dropna(subset="id"), "id", ["label", "embedding"])
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = materialize(
         rows.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
         .withColumn("content", fingerprint("label", "embedding"))
-        .withColumn("space", F.xxhash64("label", F.size("embedding")))
-    )
-    groups = copy_groups(usable)
-    members = usable.join(groups, F.col("id") == F.col("member")).select(
-        "member", "copies", "space", "embedding"
+        .select("id", "content", F.xxhash64("label", F.size("embedding")).alias("space"))
     )
-    largest = members.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+    groups = copy_groups(usable, "space")
+    largest = groups.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     bands = Bands.plan(codec, largest / cell_rows, threshold, miss_rate)
 
-    tiles = _deal(materialize(_encode(members, codec, bands)), block_rows)
-    doubts = tiles.groupBy("tile").applyInArrow(
-        lambda tile: _screen(tile, codec, bands, threshold), "tile long, member long, doubts binary"
+    embeddings = rows.select(F.col("id").alias("member"), "embedding")
+    tiles = _deal(end_phase(_encode(embeddings.join(groups, "member"), codec, bands)), block_rows)
+    doubts = end_phase(
+        tiles.groupBy("tile").applyInArrow(
+            lambda tile: _screen(tile, codec, bands, threshold),
+            "tile long, member long, copies long, doubts binary",
+        )
     )
     findings = (
-        doubts.join(members.drop("space"), "member")
+        doubts.join(embeddings.where(might_be_among(doubts, "member")), "member")
         .groupBy("tile")
         .applyInArrow(lambda tile: _verify(tile, threshold), FINDINGS)
     )
+    classes = rows.select("id").join(link_classes(usable, groups, findings), "id", "left")
     component = F.coalesce("component_id", "id")
-    return rows.select("id").join(link_classes(usable, groups, findings), "id", "left").select(
+    return classes.select(
         F.col("id").alias("vec_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -95,32 +92,36 @@ def _encode(members: DataFrame, codec: Codec, bands: Bands) -> DataFrame:
                 signs, factors = codec.encode(vectors / np.linalg.norm(vectors, axis=1)[:, None])
                 yield pa.record_batch(
                     {
-                        "member": alike["member"],
-                        "space": alike["space"],
+                        **{name: alike[name] for name in ("member", "copies", "space")},
                         "codes": _pack_rows(signs.reshape(len(signs), -1)),
                         "factors": _as_lists(factors),
                         "cells": _as_lists(bands.cells(signs)),
                     }
                 )
 
-    schema = "member long, space long, codes binary, factors array<double>, cells array<long>"
-    return members.select("member", "space", "embedding").mapInArrow(encode, schema)
+    return members.drop("content").mapInArrow(
+        encode,
+        "member long, copies long, space long, "
+        "codes binary, factors array<double>, cells array<long>",
+    )
 
 
 def _deal(encoded: DataFrame, block_rows: int) -> DataFrame:
     """A copy of each vector's codes for every tile of every cell in which it has company."""
     seats = encoded.select("*", F.posexplode("cells").alias("band", "cell")).drop("cells")
     cell = ["space", "band", "cell"]
-    crowds = seats.groupBy(*cell).count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / block_rows)
+    size = F.col("count")
+    unusual = materialize(seats.groupBy(*cell).count().where((size == 1) | (size > block_rows)))
+    blocks = F.coalesce(F.ceil(size / block_rows), F.lit(1))
     return (
-        join_summary(seats, crowds, cell, "inner")
+        seats.join(unusual, cell, "left")
+        .where(~size.eqNullSafe(1))
         .withColumn("block", F.pmod(F.xxhash64("member"), blocks))
         .withColumn("pair", F.explode(tiles_of(F.col("block"), blocks)))
         .select(
             F.xxhash64(*cell, "pair").alias("tile"),
             F.when(F.col("pair.low") != F.col("pair.high"), F.col("block")).alias("side"),
-            *("band", "member", "codes", "factors"),
+            *("band", "member", "copies", "codes", "factors"),
         )
     )
 
@@ -142,7 +143,7 @@ def _screen(tile: pa.Table, codec: Codec, bands: Bands, threshold: float) -> pa.
     doubts = np.zeros((len(tile), len(tile)), bool)
     doubts[one, other] = doubts[other, one] = True
     needed = doubts.any(axis=1)
-    remaining = tile.select(["tile", "member"]).filter(needed)
+    remaining = tile.select(["tile", "member", "copies"]).filter(needed)
     return remaining.append_column("doubts", _pack_rows(doubts[np.ix_(needed, needed)]))
 
 

@@ -62,7 +62,8 @@ def share(spark: SparkSession, record: Record) -> Callable[[], Record]:
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free the shuffle files of each write in the block as soon as it has ended.
 
-    They would otherwise fill the executors' disks until some later garbage collection.
+    They would otherwise fill the executors' disks until some later garbage collection. The
+    setting is the session's, so other threads should work in sessions of their own meanwhile.
     """
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
@@ -78,16 +79,18 @@ def end_phase(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Of rows that share a `doc_id`, one with the greatest `text`. Rows without an id all stay.
+def one_row_per_id(
+    rows: DataFrame, key: str = "doc_id", greatest: Sequence[str] = ("text",)
+) -> DataFrame:
+    """Of rows that share a `key`, one with the `greatest` values. Rows without a key all stay.
 
-    Only the ids are read to find out, so a table without repeats is not shuffled.
+    Only the keys are read to find out, so a table without repeats is not shuffled.
     """
-    named = documents.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        return documents
-    chosen = named.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
-    return chosen.select("row.*").union(documents.where(F.col("doc_id").isNull()))
+    named = rows.where(F.col(key).isNotNull())
+    if named.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+        return rows
+    chosen = named.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(*greatest)).alias("row"))
+    return chosen.select("row.*").union(rows.where(F.col(key).isNull()))
 
 
 def might_be_among(ids: DataFrame, column: str) -> Column:

@@ -40,11 +40,10 @@ def findings_of(members: np.ndarray, copies: np.ndarray, linked: np.ndarray) ->
     return pa.table({"member": members[found], "leader": leaders[found], "n_links": n_links[found]})
 
 
-def copy_groups(contents: DataFrame) -> DataFrame:
+def copy_groups(contents: DataFrame, *carried: str) -> DataFrame:
     """For each `content`, its smallest `id` as the `member` that stands for all its `copies`."""
-    return materialize(
-        contents.groupBy("content").agg(F.min("id").alias("member"), F.count("*").alias("copies"))
-    )
+    copies = contents.groupBy("content", *carried)
+    return materialize(copies.agg(F.min("id").alias("member"), F.count("*").alias("copies")))
 
 
 def link_classes(contents: DataFrame, groups: DataFrame, findings: DataFrame) -> DataFrame:
