@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.sources.scratch import materialize
@@ -32,23 +32,15 @@ def number_rows(
         .withColumns({"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     run, peeked = [*group_by, "_piece"], F.struct("_place", *peek)
-    ends = F.array(F.min(F.struct(*run)), F.max(F.struct(*run)))
-    rims = pieces.groupBy("_piece").agg(ends.alias("ends")).select(F.inline("ends"))
-    across = Window.partitionBy(*group_by).orderBy("_piece")
-    seams = materialize(
-        (pieces.join(materialize(rims), run, "semi") if group_by else pieces)
-        .groupBy(*run)
-        .agg(F.count("*").alias("_size"), F.min(peeked).alias("_first"))
-        .withColumn("_before", F.sum("_size").over(across) - F.col("_size"))
-        .withColumn("_beyond", F.lead("_first").over(across))
-    )
     within = Window.partitionBy(*run).orderBy("_place")
-    in_piece = F.col("_place") - F.col("_first._place") + 1
-    place = F.row_number().over(within) if group_by else in_piece
-    following = F.coalesce(F.lead(peeked).over(within), "_beyond")
-    return pieces.join(seams, run, "left").select(
+    place, following = F.row_number().over(within).cast("long"), F.lead(peeked).over(within)
+    if len(pieces.inputFiles()) > 1:
+        pieces = pieces.join(_seams(pieces, group_by, peeked), run, "left")
+        in_piece = place if group_by else F.col("_place") - F.col("_first._place") + 1
+        place, following = in_piece + F.zeroifnull("_before"), F.coalesce(following, "_beyond")
+    return pieces.select(
         *rows.columns,
-        (place + F.zeroifnull("_before")).alias(column),
+        place.alias(column),
         *(following[name].alias(f"next_{name}") for name in peek),
     )
 
@@ -67,3 +59,20 @@ def next_identity(stored: DataFrame, column: str, first: int) -> int:
     """The key that follows the highest stored one, or `first` if the table is empty."""
     highest = stored.agg(F.max(column)).first()[0]
     return first if highest is None else highest + 1
+
+
+def _seams(pieces: DataFrame, group_by: Sequence[str], peeked: Column) -> DataFrame:
+    """For the groups at both ends of each piece: their `_first` row in it, the number of rows
+    `_before` it, and the first row `_beyond` it.
+    """
+    run = [*group_by, "_piece"]
+    ends = F.array(F.min(F.struct(*run)), F.max(F.struct(*run)))
+    rims = pieces.groupBy("_piece").agg(ends.alias("ends")).select(F.inline("ends"))
+    across = Window.partitionBy(*group_by).orderBy("_piece")
+    return materialize(
+        (pieces.join(materialize(rims), run, "semi") if group_by else pieces)
+        .groupBy(*run)
+        .agg(F.count("*").alias("_size"), F.min(peeked).alias("_first"))
+        .withColumn("_before", F.sum("_size").over(across) - F.col("_size"))
+        .withColumn("_beyond", F.lead("_first").over(across))
+    )
