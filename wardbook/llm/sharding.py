@@ -1,6 +1,6 @@
 """Cut a corpus into shuffled shards that each have its mixture, in DataFrame operations only."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType
 
@@ -8,6 +8,9 @@ from wardbook.llm.frames import nullable_key
 from wardbook.operators.numbering import number_rows
 from wardbook.sources.scratch import materialize
 
+# Rows that share an id and a source meet their places in lots of at most this many.
+LOT_ROWS = 256
+
 _HASHABLE = (BinaryType, NumericType, StringType)
 
 
@@ -23,12 +26,13 @@ def interleave_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataF
     meet their place; one named `shard` or `slot` is replaced. A null source is a source of its
     own. Rows that share an id and a source, such as the copies in a mix or rows without an id, are
     shuffled apart like any others, and take their places in the order of a hash of their texts and
-    numbers. An empty table gives an empty table.
+    numbers. Very many of them are spread over tasks first. An empty table gives an empty table.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    identity = nullable_key("doc_id", "source").alias("identity")
-    repeats = materialize(documents.groupBy(identity).agg(F.count("*").alias("repeats")))
+    plain = [field.name for field in documents.schema if isinstance(field.dataType, _HASHABLE)]
+    content = F.xxhash64("identity", *map(F.col("row").getField, plain))
+    rows, repeats = _identify(documents, content)
     stratum = nullable_key("identity.source").alias("stratum")
     strata = materialize(repeats.groupBy(stratum).agg(F.sum("repeats").alias("rows")))
     total = strata.agg(F.sum("rows")).first()[0] or 1
@@ -45,15 +49,12 @@ def interleave_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataF
     positions = F.sort_array(F.collect_list(F.col("position") - 1))
     places = ordered.groupBy("identity").agg(positions.alias("positions"))
 
-    plain = [field.name for field in documents.schema if isinstance(field.dataType, _HASHABLE)]
-    content = F.xxhash64("identity", *map(F.col("row").getField, plain))
     copy = F.row_number().over(Window.partitionBy("identity").orderBy(content))
     shard = f"(position * {shards} div {total})"
     slot = F.expr(f"position - ({shard} * {total} + {shards - 1}) div {shards}")
     placed = F.col("row").withField("shard", F.expr(shard).cast("int")).withField("slot", slot)
     return (
-        documents.select(F.struct("*").alias("row"), identity)
-        .join(places, "identity")
+        rows.join(places, "identity")
         .select("row", F.element_at("positions", copy).alias("position"))
         .select(placed.alias("row"))
         .select("row.*")
@@ -67,3 +68,29 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
+
+
+def _identify(documents: DataFrame, content: Column) -> tuple[DataFrame, DataFrame]:
+    """Each `row` with its `identity`, and the `repeats` of each identity, `LOT_ROWS` at most.
+
+    An identity is an id and a source, and for rows that share those too often also a `lot`.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy("identity").agg(F.count("*").alias("repeats")))
+
+    identity = nullable_key("doc_id", "source").withField("lot", F.lit(None).cast("long"))
+    rows = documents.select(F.struct("*").alias("row"), identity.alias("identity"))
+    repeats, is_crowded = counted(rows), F.col("repeats") > LOT_ROWS
+    if repeats.where(is_crowded).isEmpty():
+        return rows, repeats
+
+    crowded = materialize(repeats.where(is_crowded))
+    # Equal rows are told apart by an arbitrary number, written down so that a retry sees the same.
+    order = {"content": content, "tie": F.monotonically_increasing_id()}
+    told_apart = materialize(rows.join(crowded, "identity", "semi").withColumns(order))
+    in_lot = F.col("identity").withField("lot", F.expr(f"(nth - 1) div {LOT_ROWS}"))
+    numbered = number_rows(told_apart, "nth", list(order), ["identity"])
+    lots = numbered.select("row", in_lot.alias("identity"))
+    others = rows.join(crowded, "identity", "anti")
+    return others.unionByName(lots), repeats.where(~is_crowded).unionByName(counted(lots))
