@@ -1,11 +1,14 @@
 import numpy as np
+import pyarrow.dataset as ds
 import pytest
 
 from tests.llm.support import classes_of, stored, table, with_clashing_columns
 from tests.support.rows import listed
 from wardbook.llm import queries
 from wardbook.llm.binary_codes import Bands, Codec
+from wardbook.llm.cliques import central_cliques
 from wardbook.llm.embedding_dedup import embedding_duplicates
+from wardbook.sources.scratch import scratch_scope
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -68,6 +71,29 @@ def test_crowds_copies_and_chains_match_brute_force(spark, sizes):
     assert_matches_brute_force(embedding_duplicates(table(spark, rows, VECTORS), **sizes), rows)
 
 
+def test_a_tight_crowd_costs_rows_in_proportion_to_its_size(spark):
+    generator = np.random.default_rng(4)
+    spreads = np.repeat([0.02, 0.19, 5.0], [1500, 6, 200])[:, None]
+    vectors = generator.normal(size=64) + spreads * generator.normal(size=(len(spreads), 64))
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate([*vectors, *vectors[:30]])]
+    with scratch_scope() as written:
+        found = embedding_duplicates(table(spark, rows, VECTORS), cell_rows=8, block_rows=32)
+        assert_matches_brute_force(found, rows)
+        # Tiles of all its pairs would hold each member once per block, nearly fifty times.
+        assert max(ds.dataset(folder.location).count_rows() for folder in written) < 8 * len(rows)
+
+
+def test_a_clique_reaches_half_the_angle_of_a_link_at_any_scale(spark):
+    half = np.arccos(0.98) / 2
+    angles, lengths = half * np.array([0.99, -0.99, 1.01, -1.01]), [1e300, 1e-300, 1.0, 7.0]
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]) * np.array(lengths)[:, None]
+    rows = [(n, n + 1, 0, vector.tolist()) for n, vector in enumerate(vectors)]
+    opposed = [(8, 1, 1, [1.0, 0.0]), (9, 1, 1, [-1.0, 0.0])]
+    schema = "member long, copies long, crowd long, embedding array<double>"
+    found = central_cliques(table(spark, rows + opposed, schema), 0.98)
+    assert sorted(listed(found)) == [(0, 0, 2), (1, 0, 1)]
+
+
 def test_unusable_vectors_link_with_nothing_and_extreme_ones_do_link(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import nest
 from wardbook.llm.binary_codes import Bands, Codec
+from wardbook.llm.cliques import central_cliques
 from wardbook.llm.frames import end_phase, fingerprint, might_be_among, one_row_per_id
-from wardbook.llm.linking import FINDINGS, copy_groups, findings_of, link_classes, tiles_of
+from wardbook.llm.linking import FINDINGS, copy_groups, findings_of, link_classes, tiled
 from wardbook.sources.scratch import materialize
 
 THRESHOLD = 0.98
 
+_CELL = ["space", "band", "cell"]
+
 
 def embedding_duplicates(
     vectors: DataFrame,
@@ -34,6 +37,7 @@ def embedding_duplicates(
     2. Bands of code bits deal each label into cells of about `cell_rows` rows. There are enough
        bands to miss only `miss_rate` of the pairs at the threshold, however large a label is.
        A crowded cell is cut into blocks of about `block_rows`, and each two blocks form a tile.
+       The core of a crowd of near copies needs no tiles of its own (`cliques`).
     3. In each tile, codes and factors alone rule out the pairs whose upper confidence bound is
        below the threshold.
     4. Only vectors in a remaining pair are fetched, and those pairs are computed in double
@@ -60,7 +64,12 @@ def embedding_duplicates(
     bands = Bands.plan(codec, largest / cell_rows, threshold, miss_rate)
 
     embeddings = rows.select(F.col("id").alias("member"), "embedding")
-    tiles = _deal(end_phase(_encode(embeddings.join(groups, "member"), codec, bands)), block_rows)
+    encoded = end_phase(_encode(embeddings.join(groups, "member"), codec, bands))
+    sizes = _seats(encoded).groupBy(*_CELL).agg(F.count("*").alias("size"))
+    unusual = materialize(sizes.where(~F.col("size").between(2, block_rows)))
+    crowds = _with_vectors(_crowds(encoded, unusual, bands), embeddings)
+    cliques = central_cliques(crowds, threshold)
+    tiles = _deal(encoded, unusual, cliques, block_rows)
     doubts = end_phase(
         tiles.groupBy("tile").applyInArrow(
             lambda tile: _screen(tile, codec, bands, threshold),
@@ -68,9 +77,10 @@ def embedding_duplicates(
         )
     )
     findings = (
-        doubts.join(embeddings.where(might_be_among(doubts, "member")), "member")
+        _with_vectors(doubts, embeddings)
         .groupBy("tile")
         .applyInArrow(lambda tile: _verify(tile, threshold), FINDINGS)
+        .unionByName(cliques)
     )
     classes = rows.select("id").join(link_classes(usable, groups, findings), "id", "left")
     component = F.coalesce("component_id", "id")
@@ -106,23 +116,47 @@ def _encode(members: DataFrame, codec: Codec, bands: Bands) -> DataFrame:
     )
 
 
-def _deal(encoded: DataFrame, block_rows: int) -> DataFrame:
-    """A copy of each vector's codes for every tile of every cell in which it has company."""
-    seats = encoded.select("*", F.posexplode("cells").alias("band", "cell")).drop("cells")
-    cell = ["space", "band", "cell"]
-    size = F.col("count")
-    unusual = materialize(seats.groupBy(*cell).count().where((size == 1) | (size > block_rows)))
-    blocks = F.coalesce(F.ceil(size / block_rows), F.lit(1))
-    return (
-        seats.join(unusual, cell, "left")
-        .where(~size.eqNullSafe(1))
-        .withColumn("block", F.pmod(F.xxhash64("member"), blocks))
-        .withColumn("pair", F.explode(tiles_of(F.col("block"), blocks)))
-        .select(
-            F.xxhash64(*cell, "pair").alias("tile"),
-            F.when(F.col("pair.low") != F.col("pair.high"), F.col("block")).alias("side"),
-            *("band", "member", "copies", "codes", "factors"),
-        )
+def _seats(encoded: DataFrame) -> DataFrame:
+    return encoded.select("*", F.posexplode("cells").alias("band", "cell")).drop("cells")
+
+
+def _with_vectors(members: DataFrame, embeddings: DataFrame) -> DataFrame:
+    return members.join(embeddings.where(might_be_among(members, "member")), "member")
+
+
+def _crowds(encoded: DataFrame, unusual: DataFrame, bands: Bands) -> DataFrame:
+    """The members whose cell is crowded in most bands. The fullest of those names their `crowd`."""
+    return materialize(
+        _seats(encoded)
+        .join(unusual.where(F.col("size") > 1), _CELL)
+        .groupBy("member", "copies")
+        .agg(F.count("*").alias("bands"), F.max(F.struct("size", *_CELL)).alias("fullest"))
+        .where(2 * F.col("bands") > len(bands.positions))
+        .select("member", "copies", F.xxhash64("fullest").alias("crowd"))
+    )
+
+
+def _deal(encoded: DataFrame, unusual: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """A copy of each vector's codes for every tile of every cell in which it has company.
+
+    `unusual` has the `size` of the cells with one member or with more than a block of them. The
+    largest clique in such a cell is its core.
+    """
+    seats = _seats(encoded.join(cliques.select("member", "leader"), "member", "left"))
+    clique_sizes = seats.dropna(subset="leader").groupBy(*_CELL, "leader").count()
+    cores = clique_sizes.groupBy(*_CELL).agg(F.max(F.struct("count", "leader")).alias("core"))
+    size, core_size = F.col("size"), F.zeroifnull("core.count")
+    planned = seats.join(materialize(unusual.join(cores, _CELL, "left")), _CELL, "left")
+    return tiled(
+        planned.where(~size.eqNullSafe(1)),
+        in_core=F.coalesce(F.col("leader") == F.col("core.leader"), F.lit(False)),
+        core_blocks=F.ceil(core_size / block_rows),
+        other_blocks=F.coalesce(F.ceil((size - core_size) / block_rows), F.lit(1)),
+    ).select(
+        F.xxhash64(*_CELL, "tile").alias("tile"),
+        F.when(F.col("tile.low") != F.col("tile.high"), F.col("block")).alias("side"),
+        F.coalesce("leader", "member").alias("leader"),
+        *("band", "member", "copies", "codes", "factors"),
     )
 
 
@@ -133,8 +167,8 @@ def _screen(tile: pa.Table, codec: Codec, bands: Bands, threshold: float) -> pa.
     factors = _matrix(tile["factors"].chunk(0))
     margins = codec.margin(factors, signs.shape[2], threshold)
     one, other = np.nonzero(np.triu(codec.estimate(signs, factors) + margins >= threshold, 1))
-    # A pair belongs to the first band on which it agrees, and there to the tile of its blocks.
-    separations = list(bands.cells(signs).T[: tile["band"][0].as_py()])
+    # A pair belongs to its clique, or else to the tile of its blocks in its first common cell.
+    separations = [tile["leader"].to_numpy(), *bands.cells(signs).T[: tile["band"][0].as_py()]]
     if not tile["side"].null_count:
         separations.append(tile["side"].to_numpy())
     for cells in separations:

@@ -17,14 +17,23 @@ from wardbook.sources.scratch import materialize
 FINDINGS = "member long, leader long, n_links long"
 
 
-def tiles_of(block: Column, partner_blocks: Column) -> Column:
-    """The tiles (`low`, `high`) in which a block meets each block below `partner_blocks`."""
-    return F.transform(
-        F.when(partner_blocks > 0, F.sequence(F.lit(0).cast("long"), partner_blocks - 1)),
+def tiled(rows: DataFrame, in_core: Column, core_blocks: Column, other_blocks: Column) -> DataFrame:
+    """Deal each `member` into a `block`, and copy it into every `tile` (`low`, `high`) of that.
+
+    Every two blocks form a tile, and so does each with itself, unless both belong to the *core*,
+    whose pairs are settled already.
+    """
+    draw = F.xxhash64("member")
+    block = F.when(in_core, other_blocks + F.pmod(draw, core_blocks))
+    block = block.otherwise(F.pmod(draw, other_blocks))
+    partners = F.when(in_core, other_blocks).otherwise(other_blocks + core_blocks)
+    tiles = F.transform(
+        F.when(partners > 0, F.sequence(F.lit(0).cast("long"), partners - 1)),
         lambda other: F.struct(
-            F.least(block, other).alias("low"), F.greatest(block, other).alias("high")
+            F.least("block", other).alias("low"), F.greatest("block", other).alias("high")
         ),
     )
+    return rows.withColumn("block", block).withColumn("tile", F.explode(tiles))
 
 
 def findings_of(members: np.ndarray, copies: np.ndarray, linked: np.ndarray) -> pa.Table:

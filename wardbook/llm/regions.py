@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.frames import end_phase, might_be_among
-from wardbook.llm.linking import FINDINGS, tiles_of
+from wardbook.llm.linking import FINDINGS, tiled
 from wardbook.llm.voronoi import STUCK_SHARE, Voronoi
 from wardbook.operators.relational import union_all
 from wardbook.sources.scratch import materialize
@@ -130,12 +130,8 @@ def _tile(stuck: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
 
     core_blocks = F.ceil(F.col("core.weight") * 2 / limit)
     other_blocks = F.ceil((F.col("weight") - F.col("core.weight")) * 2 / limit)
-    draw = F.xxhash64("member")
-    block = F.when(in_core, other_blocks + F.pmod(draw, core_blocks))
-    block = block.otherwise(F.pmod(draw, other_blocks))
-    partners = F.when(in_core, other_blocks).otherwise(other_blocks + core_blocks)
-    marks = _marked(F.col("tile.low") != F.col("tile.high"), "block", block)
-    tiles = stuck.withColumn("tile", F.explode(tiles_of(block, partners)))
+    tiles = tiled(stuck, in_core, core_blocks, other_blocks)
+    marks = _marked(F.col("tile.low") != F.col("tile.high"), "block", F.col("block"))
     return tiles.withColumns({"region": F.xxhash64("region", "tile"), "marks": marks}), clique
 
 
