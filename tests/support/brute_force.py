@@ -108,7 +108,8 @@ def components(links: list[tuple[int, int]]) -> set[frozenset]:
     groups: dict[int, set] = {}
     for one, other in links:
         small, large = sorted((groups.setdefault(n, {n}) for n in (one, other)), key=len)
-        large |= small
-        groups.update(dict.fromkeys(small, large))
+        if small is not large:
+            large |= small
+            groups.update(dict.fromkeys(small, large))
     distinct = {id(group): group for group in groups.values()}
     return {frozenset(group) for group in distinct.values() if len(group) > 1}
