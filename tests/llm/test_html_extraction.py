@@ -36,6 +36,10 @@ SITES = {
     "<div class=e>{comments}</div></div><div class=f>{noise}</div><div class=g>{legal}</div>",
     "tables": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><div>{noise}</div></table>"
     "<div>{legal}</div>",
+    "layout": "<div class=header><h1>Site</h1></div><div class=content-sidebar-wrap>"
+    "<article class='post comments-open'><div class=entry-header><h1>{title}</h1></div>{body}"
+    "<div class=comments-header><h3>{noise}</h3></div><article><p>{noise}</article></article>"
+    "<div class=sidebar>{legal}</div></div>",
 }
 
 
@@ -134,6 +138,8 @@ def test_odd_markup_on_pages_without_relatives(spark):
         "<form><main><p>a<button><p>b</p></p><p>c<svg><svg></svg>d</svg>e</main></form>": "a ce",
         "<div><div>longest</div><div>more</div></div><div class=x>aside</div>": "longest more",
         "</div></p><![odd]><p>kept": "kept",
+        "<p>the story itself</p><div class=related><article><h1>teaser": "the story itself",
+        "<aside><article><h1>teaser</h1></article></aside>": "",
         "<article>" + "<div>w" * 3000: " ".join(["w"] * 3000),
         "<article>" + "<p>many words" * 60_000: " ".join(["many words"] * 60_000),
     }

@@ -149,7 +149,12 @@ class _Slots:
         return block.label == other.label if named else self._term_of[block] is self._term_of[other]
 
     def _belongs(self, text: Block, body: Block) -> bool:
-        """Whether a text within the article is more than a fixed notice or a list of links."""
+        """Whether a text within the article is more than a fixed notice or a list of links.
+
+        An article within the article is a reader's comment or a teaser, and does not belong.
+        """
+        if _nearest_article(text) is not _nearest_article(body):
+            return False
         parent, term = text.parent, self._term_of[text]
         plain = parent is body or (parent.label == parent.tag and _container(text) is body)
         if parent.tag == "h1" or (plain and parent.tag != "li"):
@@ -161,6 +166,10 @@ def _texts(block: Block) -> list[Block]:
     return [inner for inner in block.descendants() if inner.text and not inner.furniture]
 
 
+def _nearest_article(block: Block) -> Block | None:
+    return next((around for around in block.ancestors() if around.tag == "article"), None)
+
+
 def _is_container(block: Block) -> bool:
     """Whether an element holds a text rather than being part of one, as a paragraph is."""
     if block.tag == "td" or block.label == "div":

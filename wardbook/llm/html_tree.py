@@ -74,7 +74,26 @@ class Block:
 
 def parse_page(html: str) -> Block:
     """The root block. References are decoded, and white space within a text is one space."""
-    builder = _TreeBuilder()
+    root = _build(html, layout=frozenset())
+    layout = _layout_around_lost_article(root)
+    return _build(html, layout) if layout else root
+
+
+def _layout_around_lost_article(root: Block) -> frozenset[str]:
+    """The labels around an article that was taken for furniture, though it has the page's headline
+    and more text than is left. A name such as "content-sidebar-wrap" only describes the layout.
+    """
+    headlines = [block for block in root.descendants() if block.tag == "h1"]
+    articles = [block for h1 in headlines for block in h1.ancestors() if block.tag == "article"]
+    if not articles or not all(headline.furniture for headline in headlines):
+        return frozenset()
+    lost = sum(len(block.text) - block.link_chars for block in articles[0].descendants())
+    left = sum(len(block.text) for block in root.descendants() if not block.furniture)
+    return frozenset(block.label for block in articles[0].ancestors() if lost > left)
+
+
+def _build(html: str, layout: frozenset[str]) -> Block:
+    builder = _TreeBuilder(layout)
     # Browsers read a marked section as a comment, whereas the tokenizer may refuse it.
     builder.feed(html.replace("<![", "<!"))
     builder.close()
@@ -83,9 +102,9 @@ def parse_page(html: str) -> Block:
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, layout: frozenset[str]) -> None:
         super().__init__()
-        self.root = Block("body", "body")
+        self.root, self._layout = Block("body", "body"), layout
         self._open, self._open_tags = [self.root], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
         # The element whose content is being passed over, and the tags that are open within it.
@@ -136,18 +155,24 @@ class _TreeBuilder(HTMLParser):
         self.end_text()
         while self._open[-1].tag == "p" or tag in _ENDED_BY.get(self._open[-1].tag, ()):
             self._end_block()
+        name = (attributes.get("class") or attributes.get("id") or "").split()[:1]
+        label = ".".join([tag, *_NAME_WORD.findall(name[0])]) if name else tag
+        if label in self._layout:
+            attributes |= {"class": None, "id": None}
         furniture = self._open[-1].furniture or _is_furniture(tag, attributes)
         if tag == "main":
             furniture = "hidden" in attributes
-        elif tag in HEADINGS and self._open[-1].tag == "header" and self._open_tags["article"]:
+        elif tag in HEADINGS and self._in_article_header():
             furniture = self._open[-2].furniture
-        name = (attributes.get("class") or attributes.get("id") or "").split()[:1]
-        label = ".".join([tag, *_NAME_WORD.findall(name[0])]) if name else tag
         block = Block(tag, label, self._parent(), furniture)
         block.parent.children.append(block)
         self._open.append(block)
         self._open_tags[tag] += 1
 
+    def _in_article_header(self) -> bool:
+        words = set(self._open[-1].label.lower().split("."))
+        return self._open_tags["article"] > 0 and words & _FURNITURE_WORDS == {"header"}
+
     def _end_block(self) -> Block:
         self._open_tags[self._open[-1].tag] -= 1
         return self._open.pop()
