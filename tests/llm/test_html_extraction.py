@@ -124,6 +124,52 @@ def test_a_large_host_is_dealt_into_cohorts_with_the_same_result(spark):
     assert listed(extracted, "text") == [article for _, article in pages]
 
 
+def texts_on_one_host(spark, markups, **options):
+    rows = table(spark, [(n, "http://big.example", page) for n, page in enumerate(markups)], PAGES)
+    return listed(extract_main_text(rows, **options).orderBy("page_id"), "text")
+
+
+@pytest.mark.parametrize("padding", ["<script>{}</script>", "<style>{}</style>", "<img src='{}'>"])
+def test_heavy_markup_without_text_changes_no_text(spark, padding):
+    pages = [page_of("opaque", n) for n in range(40)]
+    padded = [padding.format("x" * 300_000) + markup for markup, _ in pages]
+    assert texts_on_one_host(spark, padded) == [article for _, article in pages]
+
+
+def test_every_cohort_has_enough_pages_however_much_they_weigh(spark):
+    rows = [(n, "http://big.example", "x") for n in range(100_000)]
+    rows += [(n, "http://small.example", "x") for n in range(5)]
+    wrappers = infer_wrappers(table(spark, rows, PAGES), cohort_bytes=8_000)
+    small, *others = sorted(listed(wrappers, "n_pages"))
+    assert small == 5 and sum(others) == 100_000 and 16 <= others[0] <= others[-1] < 100
+
+
+def test_cohorts_pool_their_evidence_of_texts_that_are_rare_in_each(spark):
+    markups, articles = map(list, zip(*(page_of("opaque", n) for n in range(400))))
+
+    def add(number, name, text, kept):
+        extra = f"<div class={name}>{text}</div>"
+        markups[number] = markups[number].replace("<div class=d>", extra + "<div class=d>")
+        articles[number] += f" {text}" * kept
+
+    for number in (0, 1, 2):
+        add(number, "h", "A few of our pages have this sentence.", kept=False)
+    for number, rating in enumerate(["Good", "Good", "Good", "Poor"], start=10):
+        add(number, "i", rating, kept=True)
+    add(20, "j", "Only copies of one article have this sentence.", kept=True)
+    markups, articles = markups + [markups[20]] * 3, articles + [articles[20]] * 3
+    assert texts_on_one_host(spark, markups, cohort_bytes=60_000) == articles
+    assert texts_on_one_host(spark, markups, cohort_bytes=10**9) == articles
+
+
+@pytest.mark.parametrize("cohort_bytes", [60_000, 10**9])
+def test_one_odd_page_does_not_keep_a_notice_in_the_others(spark, cohort_bytes):
+    markups, articles = map(list, zip(*(page_of("opaque", n) for n in range(200))))
+    markups[0] = markups[0].replace("All our pages end with this sentence.", "A correction.")
+    articles[0] += " A correction."
+    assert texts_on_one_host(spark, markups, cohort_bytes=cohort_bytes) == articles
+
+
 def test_odd_markup_on_pages_without_relatives(spark):
     cases = {
         None: "",

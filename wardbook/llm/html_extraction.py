@@ -1,24 +1,31 @@
 """Extract the main text of web pages with wrappers inferred from pages of the same host."""
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Set
+from hashlib import blake2b
 from itertools import takewhile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 from wardbook.llm.arrays import utf8
-from wardbook.llm.html_tree import HEADINGS, TEXT, Block, parse_page
+from wardbook.llm.frames import end_phase, use_small_batches
+from wardbook.llm.html_tree import HEADINGS, TEXT, Block, pack_tree, parse_page, unpack_tree
 from wardbook.llm.wrappers import Term, infer_wrapper
-from wardbook.sources.scratch import materialize
 
 COHORT_BYTES = 2**19
+# However large its pages are, a cohort has this many, unless its whole host has fewer.
+MIN_COHORT_PAGES = 16
 
 # What a page weighs besides its bytes. It bounds the number of pages in a cohort.
 _PAGE_WEIGHT = 512
 # A text is part of the template once this many different articles have it in the same place.
 _TEMPLATE_EVIDENCE = 3
+# It must also fill this share of the place. Demanding all would let one odd page outvote its host.
+_TEMPLATE_SHARE = 0.9
 # A slot is a list of links if they make up this share of its text.
 _LINK_SHARE = 0.8
 # Elements that hold parts of a text, so that what they say counts for the element around them.
@@ -27,6 +34,23 @@ _PARTS = HEADINGS | frozenset(
 )
 _DECLARED = ("article", "main")
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
+# Scripts, styles, comments and attributes. The second group is the tag before the attributes.
+_WEIGHTLESS = (
+    r"(?is)<(?:(script|style)(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1[^>]*+>?|\z)"
+    r"|!--.*?(?:-->|\z)|([a-z][^\s>]*+)[^>]*+)"
+)
+_EVIDENCE = pa.schema(
+    {
+        "host": pa.string(),
+        "cohort": pa.int64(),
+        "place": pa.binary(),
+        "wording": pa.binary(),
+        "n_pages": pa.int64(),
+        "n_texts": pa.int64(),
+        "n_equal": pa.int64(),
+        "articles": pa.list_(pa.binary()),
+    }
+)
 
 
 def extract_main_text(pages: DataFrame, cohort_bytes: int = COHORT_BYTES) -> DataFrame:
@@ -34,25 +58,30 @@ def extract_main_text(pages: DataFrame, cohort_bytes: int = COHORT_BYTES) -> Dat
 
     Pages of one host are aligned into a wrapper (`wrappers`), which shows where they vary. The
     article is the part of the wrapper whose slots hold the most distinct prose. Left out are what
-    lies outside it, what the markup declares to be furniture, lists of links, and texts that never
-    vary. Blocks are joined in page order by one space.
+    lies outside it, what the markup declares to be furniture, lists of links, and texts that hardly
+    ever vary. Blocks are joined in page order by one space.
 
-    A host is dealt by page id into cohorts of about `cohort_bytes`, each with a wrapper of its own.
-    So every page takes part in the inference, and no task holds a whole large host.
+    A host is dealt into cohorts, each with a wrapper of its own. So every page takes part in the
+    inference, and no task holds a whole large host. A cohort has about `cohort_bytes` of markup
+    without scripts, styles, comments and attributes, or more to reach `MIN_COHORT_PAGES`. The
+    cohorts pool their evidence, so a fixed text is found even if it is rare in each of them.
 
     A page alone on its host is its own wrapper. Pages without a url count as one host. A null or
     empty page, or one with only furniture, gives an empty text. Every row gives one row, repeated
     or not. No other column is read, and an empty table gives an empty table.
     """
 
-    def extract(cohort: pa.Table) -> pa.Table:
-        cohort, roots = _parse(cohort)
-        slots = _Slots(infer_wrapper(roots))
+    def extract(cohort: pa.Table, fixed: pa.Table) -> pa.Table:
+        cohort, roots = _unpack(cohort)
+        slots = _Slots(infer_wrapper(roots), set(fixed["wording"].to_pylist()))
         texts = pa.array([slots.main_text(root) for root in roots], pa.string())
         return cohort.select(["page_id", "url"]).append_column("text", texts)
 
     schema = StructType([*pages.select("page_id", "url").schema]).add("text", StringType())
-    return _cohorts(pages, cohort_bytes).groupBy("host", "cohort").applyInArrow(extract, schema)
+    # The evidence and the extraction both read this one shuffle.
+    cohorts = _cohorts(pages, cohort_bytes).repartition("host", "cohort")
+    fixed = _fixed_texts(cohorts).groupBy("host", "cohort")
+    return cohorts.groupBy("host", "cohort").cogroup(fixed).applyInArrow(extract, schema)
 
 
 def infer_wrappers(pages: DataFrame, cohort_bytes: int = COHORT_BYTES) -> DataFrame:
@@ -60,7 +89,7 @@ def infer_wrappers(pages: DataFrame, cohort_bytes: int = COHORT_BYTES) -> DataFr
 
     def describe(cohort: pa.Table) -> pa.Table:
         key = {name: cohort[name][:1] for name in ("host", "cohort")}
-        wrapper = str(infer_wrapper(_parse(cohort)[1]))
+        wrapper = str(infer_wrapper(_unpack(cohort)[1]))
         return pa.table({**key, "n_pages": [len(cohort)], "wrapper": [wrapper]})
 
     schema = "host string, cohort long, n_pages long, wrapper string"
@@ -71,24 +100,92 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
 
 
-def _cohorts(pages: DataFrame, cohort_bytes: int) -> DataFrame:
-    pages = pages.select("page_id", "url", "html", _host().alias("host"))
-    weight = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_WEIGHT)
-    hosts = materialize(pages.groupBy("host").agg(F.ceil(weight / cohort_bytes).alias("cohorts")))
-    cohort = F.pmod(F.xxhash64("page_id", "url"), "cohorts")
-    return pages.join(hosts, "host").select(*pages.columns, cohort.alias("cohort"))
+def _trees(pages: DataFrame) -> DataFrame:
+    """The pages, each with its packed `tree` in place of its `html`."""
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            roots = (parse_page(html.decode(errors="replace")) for html in utf8(batch["html"]))
+            trees = pa.array([pack_tree(root) for root in roots], pa.string())
+            yield batch.select(kept).append_column("tree", trees)
+
+    use_small_batches(pages.sparkSession)
+    kept = pages.drop("html").columns
+    return pages.mapInArrow(parse, StructType([*pages.select(kept).schema]).add("tree", "string"))
 
 
-def _parse(cohort: pa.Table) -> tuple[pa.Table, list[Block]]:
+def _cohorts(pages: DataFrame, cohort_bytes: int) -> DataFrame:
+    """The `_trees` of the pages, each with its `host` and `cohort`."""
+    bare = F.regexp_replace(F.coalesce("html", F.lit("")), _WEIGHTLESS, "$2")
+    draw = F.xxhash64("page_id", "url").alias("draw")
+    pages = pages.select("page_id", "url", "html", _host().alias("host"), draw)
+    weight = F.sum(F.octet_length(bare) + _PAGE_WEIGHT).alias("weight")
+    weighed = end_phase(pages.groupBy("host", "draw").agg(weight))
+    # Dealing by hash is uneven. With twice the least number on average, few cohorts fall short.
+    most = F.greatest(F.floor(F.count("*") / (2 * MIN_COHORT_PAGES)), F.lit(1))
+    wanted = F.least(F.ceil(F.sum("weight") / cohort_bytes), most)
+    hosts = end_phase(weighed.groupBy("host").agg(wanted.alias("cohorts")))
+    dealt = weighed.join(hosts, "host").select("host", F.pmod("draw", "cohorts").alias("cohort"))
+    hosts = end_phase(hosts.join(_mergers(dealt), "host", "left"))
+
+    drawn = F.pmod("draw", "cohorts")
+    cohort = F.coalesce(F.try_element_at("mergers", drawn), drawn).alias("cohort")
+    return _trees(pages).join(hosts, "host").select("page_id", "url", "tree", "host", cohort)
+
+
+def _mergers(dealt: DataFrame) -> DataFrame:
+    """For each host, a map from its cohorts with too few pages to a neighbour with enough."""
+    full = F.when(F.col("count") >= MIN_COHORT_PAGES, F.col("cohort"))
+    host = Window.partitionBy("host")
+    neighbour = F.coalesce(
+        F.max(full).over(host.orderBy("cohort")), F.min(full).over(host.orderBy(F.desc("cohort")))
+    )
+    sizes = dealt.groupBy("host", "cohort").count()
+    short = sizes.withColumn("neighbour", neighbour).where(full.isNull())
+    mergers = F.map_from_entries(F.collect_list(F.struct("cohort", "neighbour")))
+    return short.groupBy("host").agg(mergers.alias("mergers"))
+
+
+def _fixed_texts(cohorts: DataFrame) -> DataFrame:
+    """For each cohort, the `wording` of its texts that the whole host shows to be template.
+
+    Where a cohort has other texts in the place of one, all its pages with that place count against.
+    """
+
+    def report(key: tuple, cohort: pa.Table) -> pa.Table:
+        own = {"host": key[0].as_py(), "cohort": key[1].as_py()}
+        slots = _Slots(infer_wrapper(_unpack(cohort)[1]))
+        return pa.Table.from_pylist([own | row for row in slots.evidence()], _EVIDENCE)
+
+    schema, is_place = from_arrow_schema(_EVIDENCE), F.isnull("wording")
+    reports = cohorts.groupBy("host", "cohort").applyInArrow(report, schema)
+    pooled = reports.groupBy("host", "place", "wording").agg(
+        *(F.sum(count).alias(count) for count in ("n_pages", "n_texts", "n_equal")),
+        F.size(F.array_distinct(F.flatten(F.collect_set("articles")))).alias("n_articles"),
+        F.collect_list(F.when(~is_place, F.col("cohort"))).alias("cohorts"),
+    )
+    in_host = F.max(F.when(is_place, F.col("n_pages"))).over(Window.partitionBy("host", "place"))
+    return (
+        pooled.where(is_place | (F.col("n_articles") >= _TEMPLATE_EVIDENCE))
+        .withColumn("n_texts", F.col("n_texts") + in_host - F.col("n_pages"))
+        .where(F.col("n_equal") >= _TEMPLATE_SHARE * F.col("n_texts"))
+        .select("host", F.explode("cohorts").alias("cohort"), "wording")
+    )
+
+
+def _unpack(cohort: pa.Table) -> tuple[pa.Table, list[Block]]:
     """The pages in an order that does not depend on the shuffle, and their trees."""
-    cohort = cohort.sort_by([(name, "ascending") for name in ("page_id", "url", "html")])
-    return cohort, [parse_page(html.decode(errors="replace")) for html in utf8(cohort["html"])]
+    cohort = cohort.sort_by([(name, "ascending") for name in ("page_id", "url", "tree")])
+    return cohort, [unpack_tree(tree) for tree in cohort["tree"].to_pylist()]
 
 
 class _Slots:
-    """What a wrapper reveals about the blocks of the pages that it was inferred from."""
+    """What a wrapper reveals about the blocks of the pages that it was inferred from.
+
+    `fixed` has the `_wording` of the texts that the whole host shows to be its template.
+    """
 
-    def __init__(self, wrapper: Term) -> None:
+    def __init__(self, wrapper: Term, fixed: Set[bytes] = frozenset()) -> None:
         self._term_of = {block: term for term in wrapper.descendants() for block in term.blocks}
         found = defaultdict(list)
         for page in wrapper.blocks:
@@ -107,13 +204,39 @@ class _Slots:
                 self._link_lists.add(term)
 
         self._bodies = {page: self._body_of(page) for page in wrapper.blocks}
+        self._found, self._usual = found, defaultdict(list)
+        for own in found.values():
+            for text, count in Counter(block.text for _, block in own).most_common(2):
+                if 2 * count >= len(own):
+                    equal = [(page, block) for page, block in own if block.text == text]
+                    self._usual[_wording(equal[0][1])].append((equal, len(own)))
+        self._literals = {b for text in fixed for equal, _ in self._usual[text] for _, b in equal}
+
+    def evidence(self) -> Iterator[dict]:
+        """A row for each `place` that holds texts, and one for each text that fills half a slot.
+
+        `n_pages` have the place. Of the `n_texts` in the text's slots, `n_equal` are this text.
+        """
+        holders = defaultdict(set)
+        for own in self._found.values():
+            holders[_place(own[0][1])].update(page for page, _ in own)
+        for place, pages in holders.items():
+            yield {"place": place, "n_pages": len(pages)}
+
         # Copies of one article agree everywhere, which says nothing about the template.
-        said = {page: hash(tuple(b.text for b in _texts(at))) for page, at in self._bodies.items()}
-        self._literals = {
-            term
-            for term, own in found.items()
-            if len(values[term]) == 1 and len({said[page] for page, _ in own}) >= _TEMPLATE_EVIDENCE
-        }
+        said = {page: _digest(b.text for b in _texts(at)) for page, at in self._bodies.items()}
+        for wording, slots in self._usual.items():
+            equal = [found for own, _ in slots for found in own]
+            place = _place(equal[0][1])
+            yield {
+                "place": place,
+                "wording": wording,
+                "n_pages": len(holders[place]),
+                "n_texts": sum(size for _, size in slots),
+                "n_equal": len(equal),
+                # Naming more articles than are needed could not change the outcome.
+                "articles": sorted({said[page] for page, _ in equal})[:_TEMPLATE_EVIDENCE],
+            }
 
     def main_text(self, page: Block) -> str:
         """The text of the article on one of the pages."""
@@ -159,13 +282,28 @@ class _Slots:
         plain = parent is body or (parent.label == parent.tag and _container(text) is body)
         if parent.tag == "h1" or (plain and parent.tag != "li"):
             return True
-        return term not in self._link_lists and (plain or term not in self._literals)
+        return term not in self._link_lists and (plain or text not in self._literals)
 
 
 def _texts(block: Block) -> list[Block]:
     return [inner for inner in block.descendants() if inner.text and not inner.furniture]
 
 
+def _place(text: Block) -> bytes:
+    """A hash of the labels around a text, which name its place alike in every wrapper."""
+    return _digest(around.label for around in text.ancestors())
+
+
+def _wording(text: Block) -> bytes:
+    """A hash of a text in its place."""
+    return _digest([_place(text).hex(), text.text])
+
+
+def _digest(lines: Iterable[str]) -> bytes:
+    """A hash that is the same in every process."""
+    return blake2b("\n".join(lines).encode(), digest_size=16).digest()
+
+
 def _nearest_article(block: Block) -> Block | None:
     return next((around for around in block.ancestors() if around.tag == "article"), None)
 

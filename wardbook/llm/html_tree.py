@@ -1,5 +1,6 @@
 """Turn the token stream of a page, however broken, into a tree of blocks and their texts."""
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -79,6 +80,33 @@ def parse_page(html: str) -> Block:
     return _build(html, layout) if layout else root
 
 
+def pack_tree(root: Block) -> str:
+    """A tree as a text that can travel between tasks. Equal trees give equal texts."""
+
+    def fields(block: Block) -> list:
+        if block.tag == TEXT:
+            return [int(block.furniture), block.link_chars, block.text]
+        name = block.label.removeprefix(block.tag)
+        return [int(block.furniture), block.tag, name, [*map(fields, block.children)]]
+
+    return json.dumps(fields(root), ensure_ascii=False, separators=(",", ":"))
+
+
+def unpack_tree(packed: str) -> Block:
+    """The tree that `pack_tree` was given."""
+
+    def restore(fields: list, parent: Block | None) -> Block:
+        if isinstance(fields[-1], str):
+            furniture, link_chars, text = fields
+            return Block(TEXT, TEXT, parent, bool(furniture), text, link_chars)
+        furniture, tag, name, children = fields
+        block = Block(tag, tag + name, parent, bool(furniture))
+        block.children = [restore(child, block) for child in children]
+        return block
+
+    return restore(json.loads(packed), None)
+
+
 def _layout_around_lost_article(root: Block) -> frozenset[str]:
     """The labels around an article that was taken for furniture, though it has the page's headline
     and more text than is left. A name such as "content-sidebar-wrap" only describes the layout.
