@@ -1,6 +1,7 @@
 """All names, phone numbers and emails here are made up, and some are misspelt on purpose."""
 
 from datetime import date, timedelta
+from itertools import combinations
 from random import Random
 from string import ascii_lowercase
 
@@ -138,6 +139,31 @@ def test_a_son_is_paired_with_himself_and_not_with_his_father(spark):
     assert listed(pairs, "patient_id_a", "patient_id_b", "score") == [(1, 2, 1)]
 
 
+@pytest.mark.parametrize("unknown", [None, duplicates.STAND_IN_BIRTH_DATE])
+@pytest.mark.parametrize("first_name", ["Piet", "Pite"])
+def test_a_son_without_a_birth_date_matches_himself_best(spark, unknown, first_name):
+    family = [
+        person(0, "Piet", "Dorn", date(1950, 1, 1), "5550100003", "dorn@home.example"),
+        person(1, "Piet", "Dorn", BORN, "5550100004", "dorn@home.example"),
+        person(2, first_name, "Dorn", unknown, "5550100004", "dorn@home.example"),
+    ]
+    pairs = duplicates.match_similar_patients(frame(spark, "patients", family))
+    scores = {(a, b): score for a, b, score in listed(pairs.drop("matched_on"))}
+    assert (1, 2) in scores and (0, 1) not in scores
+    assert scores[1, 2] > max(0.99, scores.get((0, 2), 0))
+
+
+def test_all_different_registrations_under_a_crowded_key_are_paired_once(spark):
+    crowd = [
+        person(key, ["Anna", "Ana"][key % 2], "Ek", None, f"555{key:07d}", "ek@home.example")
+        for key in range(300)
+    ]
+    copy = crowd[7] | {"patient_id": 300}
+    pairs = duplicates.match_similar_patients(frame(spark, "patients", [*crowd, copy]))
+    expected = sorted([*combinations(range(300), 2), (7, 300)])
+    assert sorted(listed(pairs, "patient_id_a", "patient_id_b")) == expected
+
+
 def test_planted_slips_are_found_among_relatives_with_lower_ids(spark):
     dice, people, planted = Random(2), [], set()
 

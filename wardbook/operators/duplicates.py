@@ -1,7 +1,8 @@
 """Find the registrations that belong to one person.
 
-Registrations that share a key are each linked to the first of them, never to one another. A key
-held by n registrations thus gives n - 1 links, which connect exactly what all pairs would.
+Where sharing a key settles it, registrations are each linked to the first of them. A key held by n
+registrations thus gives n - 1 links, which connect exactly what all pairs would. Where a score
+decides, the first may be someone else, so all that differ are compared with one another.
 """
 
 from collections.abc import Mapping
@@ -60,6 +61,9 @@ PRIOR_LOG_ODDS = -14
 # A household shares these, so they speak for no pair whose birth dates are plainly different.
 HOUSEHOLD_FIELDS = ("email", "phone")
 
+# The pairs under one key are formed in tiles with about this many registrations a side.
+TILE_SIDE = 128
+
 
 def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
     """Give each patient the lowest id and the size of their group of registrations.
@@ -91,10 +95,10 @@ def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
 def match_similar_patients(patients: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Score the pairs of registrations that are probably one person.
 
-    Names are compared without case, accents and punctuation, and phones by their digits. Each
-    registration that satisfies one of the `MATCH_RULES` with earlier ones is paired, as
-    `patient_id_b`, with the first of them under each rule, `patient_id_a`. One that equals an
-    earlier registration in every field is paired only with the first such, which stands for it.
+    Names are compared without case, accents and punctuation, and phones by their digits. Every two
+    registrations that satisfy one of the `MATCH_RULES` are scored, the earlier as `patient_id_a`
+    and the later as `patient_id_b`. One that equals an earlier registration in every field is
+    paired only with the first such, which stands for it.
 
     `matched_on` names the rules. `score`, from `min_score` to 1, weighs up all the `SCORED_FIELDS`
     that both registrations have.
@@ -110,17 +114,19 @@ def match_similar_patients(patients: DataFrame, min_score: float = 0.5) -> DataF
         .select("patient_id", "rule", "entry.*")
     )
     # Most registrations are alone in their block, and need not have their variants spelt out.
-    # The marked variant brings equal texts together, whatever similar text comes before them.
-    variants = F.array_append(slip_variants(F.col("text")), F.concat(F.lit("="), "text"))
+    # Equal texts have all variants in common, so they meet only under a marked one.
+    marked = F.concat(F.lit("="), "text")
+    variants = F.array_append(F.array_distinct(slip_variants(F.col("text"))), marked)
+    kind = F.when(F.col("variant") == marked, F.col("patient_id")).otherwise(F.xxhash64("text"))
     keyed = (
         materialize(_sharing_a_key(members).select(*members.columns))
         .withColumn("variant", F.explode(variants))
-        .select("patient_id", "rule", F.xxhash64("key", "variant").alias("key"))
+        .select("patient_id", "rule", F.xxhash64("key", "variant").alias("key"), kind.alias("kind"))
     )
     pairs = (
-        _link_to_first(keyed)
-        .unionByName(copies.drop("key"), allowMissingColumns=True)
-        .groupBy(F.col("first_id").alias("patient_id_a"), F.col("patient_id").alias("patient_id_b"))
+        _pairs_sharing_a_key(keyed)
+        .union(copies.select("first_id", "patient_id", "rule"))
+        .groupBy("patient_id_a", "patient_id_b")
         .agg(F.array_join(F.sort_array(F.collect_set("rule")), ", ").alias("matched_on"))
     )
     for side in ("a", "b"):
@@ -169,6 +175,36 @@ def _link_to_first(keyed: DataFrame) -> DataFrame:
     return _sharing_a_key(keyed).where(F.col("patient_id") != F.col("first_id"))
 
 
+def _pairs_sharing_a_key(keyed: DataFrame) -> DataFrame:
+    """Every two patients with one `rule` and `key` but not one `kind`: their ids, and the rule.
+
+    The pairs of a key form a square, which is cut into tiles so that many tasks share a large one.
+    """
+    shared = (
+        keyed.groupBy("rule", "key")
+        .agg(
+            F.ceil(F.count("*") / TILE_SIDE).alias("strips"),
+            (F.min("kind") < F.max("kind")).alias("mixed"),
+        )
+        .where("mixed")
+    )
+    members = materialize(join_summary(keyed, shared, ["rule", "key"], "inner"))
+    earlier, later = (
+        members.select(
+            *("rule", "key"),
+            F.col("patient_id").alias(f"patient_id_{side}"),
+            F.col("kind").alias(f"kind_{side}"),
+            F.pmod(F.xxhash64("patient_id"), "strips").alias(f"strip_{side}"),
+            F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias(f"strip_{other}"),
+        )
+        for side, other in ("ab", "ba")
+    )
+    # A broadcast would leave all tiles of a key to the task that reads its members.
+    tiles = earlier.join(later.hint("merge"), ["rule", "key", "strip_a", "strip_b"])
+    pairs = tiles.where("patient_id_a < patient_id_b and kind_a != kind_b")
+    return pairs.select("patient_id_a", "patient_id_b", "rule")
+
+
 def _profiles(patients: DataFrame) -> DataFrame:
     """The fields that are compared, with null for whatever is blank or a stand-in."""
     named = F.isnotnull("first_name") & F.isnotnull("last_name")
