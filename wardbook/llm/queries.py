@@ -96,14 +96,10 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     more shard, because adding one cuts the whole order anew.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
-    records = read_corpus_table(spark, data_dir, "documents").select(
+    return interleave_shards(read_corpus_table(spark, data_dir, "documents"), SHARDS).select(
         "doc_id",
-        "source",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
-    )
-    return interleave_shards(records, SHARDS).select(
-        *("doc_id", "size", "text_crc32"),
         F.lit("rows").alias("law"),
         *("shard", "slot"),
         F.lit(None).cast("int").alias("grown_shard"),
