@@ -24,7 +24,8 @@ CLASHING_NAMES = (
     "row given found earlier content spans items size rate copies target source_size multiplier "
     "identity position positions shard slot score predicted lang_pred bucket id member count host "
     "cohort section part n_words hit_spans item_ids clean_text removed_spans component_id _piece "
-    "quality with.dot"
+    "quality with.dot code error n_lines n_dropped keep_bitmap hash origin mask sign good block "
+    "_metadata"
 ).split()
 
 
@@ -77,7 +78,7 @@ def stored(folder: str, name: str, *columns: str) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str, *tables: str) -> None:
     database = duckdb.connect()
     for name in tables:
-        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        database.register(name, pq.read_table(f"{folder}/{name}.parquet"))
     wanted, got = database.sql(sql), database.from_arrow(result.toArrow())
     assert (got.columns, got.types) == (wanted.columns, wanted.types)
     assert sorted(got.fetchall()) == sorted(wanted.fetchall())

@@ -1,10 +1,20 @@
 from itertools import accumulate
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import listed
 from tests.support.sessions import MANY_PARTITIONS, configured
-from wardbook.llm.frames import might_be_among, use_small_batches, with_total_before
+from wardbook.llm.frames import (
+    file_of_origin,
+    join_sparse,
+    might_be_among,
+    sift,
+    use_small_batches,
+    with_total_before,
+)
+from wardbook.sources.scratch import materialize
 
 
 def test_a_bitmap_passes_every_id_and_few_others(spark):
@@ -14,6 +24,28 @@ def test_a_bitmap_passes_every_id_and_few_others(spark):
     assert ids.where(might_be_among(ids.limit(0), "id")).isEmpty()
 
 
+@pytest.mark.parametrize("bitmap_ids", [10, 1_000])
+def test_a_sparse_join_is_a_left_join_with_or_without_its_bitmap(spark, bitmap_ids):
+    rows = spark.range(500).select(F.nullif("id", F.lit(0)).alias("id"))
+    sparse = spark.range(0, 600, 7).withColumn("double", 2 * F.col("id"))
+    joined = listed(join_sparse(rows, sparse, "id", bitmap_ids).orderBy("id"))
+    assert joined == [(None, None), *((n, None if n % 7 else 2 * n) for n in range(1, 500))]
+
+
+def test_a_long_list_is_sifted_in_lots_that_open_only_their_own_files(spark, input_dir):
+    spark.range(0, 6_000, 1, 3).write.parquet(input_dir)
+    stored = spark.read.parquet(input_dir)
+    rows = stored.select("id", file_of_origin(stored))
+    origins = listed(rows.where(F.col("id") % 2_000 == 0).orderBy("id"), "origin")
+    wanted = materialize(rows.where((F.col("id") < 4_000) & (F.col("id") % 10 == 0)))
+    size = next(n for n in range(1, 99) if len({at % -(-400 // n) for at in origins}) == 3)
+    # The last file is spoilt on purpose, so that reading it would fail.
+    last = max(Path(input_dir).glob("part-*"))
+    last.write_bytes(bytes(last.stat().st_size))
+    found = listed(sift(rows, wanted, "id", bitmap_ids=size), "id")
+    assert set(found) >= set(range(0, 4_000, 10)) and len(set(found)) == len(found) < 800
+
+
 def test_running_totals_go_on_across_the_pieces_of_a_hot_group(spark):
     rows = configured(spark, MANY_PARTITIONS).range(3_000).withColumn("hot", F.col("id") % 10 > 0)
     summed = with_total_before(rows, "before", F.col("id"), ["id"], ["hot"]).orderBy("id")

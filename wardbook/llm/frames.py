@@ -6,16 +6,20 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import CHUNK_BYTES
 from wardbook.llm.words import WORD_PATTERN
+from wardbook.operators.relational import union_all
 from wardbook.sources.scratch import materialize
 
+# So many ids fit a bitmap of 16 MB that passes about one in sixteen others.
+BITMAP_IDS = 2**23
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_MAX_BITMAP_WORDS = 2**21
 
 Record = TypeVar("Record")
 
@@ -99,7 +103,7 @@ def might_be_among(ids: DataFrame, column: str) -> Column:
     Put before a join, it keeps most texts out of the shuffle. It is a bitmap of at most 16 MB,
     which passes more of the others once there are over eight million ids.
     """
-    words = min(ids.count() // 4 + 1, _MAX_BITMAP_WORDS)
+    words = min(ids.count(), BITMAP_IDS) // 4 + 1
     hashed = F.xxhash64(F.col(column).cast("long"))
     word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(63).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
@@ -110,6 +114,46 @@ def might_be_among(ids: DataFrame, column: str) -> Column:
     return F.getbit(F.get(stored.scalar(), word.cast("int")), bit) == 1
 
 
+def join_sparse(
+    rows: DataFrame, sparse: DataFrame, key: str, bitmap_ids: int = BITMAP_IDS
+) -> DataFrame:
+    """A left join. If `sparse` fits a bitmap, most rows without a partner are not shuffled."""
+    if sparse.count() > bitmap_ids:
+        return rows.join(sparse, key, "left")
+    likely = might_be_among(sparse, key)
+    joined = rows.where(likely).join(sparse, key, "left")
+    return joined.unionByName(rows.where(~likely), allowMissingColumns=True)
+
+
+def file_of_origin(rows: DataFrame) -> Column:
+    """As `origin`, a hash of the file that each row is read from, or 0 if Spark cannot tell."""
+    try:
+        return F.hash(rows.metadataColumn("_metadata")["file_path"]).alias("origin")
+    except AnalysisException:
+        return F.lit(0).alias("origin")
+
+
+def sift(
+    rows: DataFrame, wanted: DataFrame, column: str, bitmap_ids: int = BITMAP_IDS
+) -> DataFrame:
+    """The rows that `wanted` lists by `column` and `file_of_origin`, and a few others.
+
+    The rows are not shuffled. If one bitmap cannot hold the list, the files are dealt into lots
+    that are sifted in turn. Spark opens only a lot's own files, so all are still read just once.
+    """
+    lots = -(-wanted.count() // bitmap_ids)
+    if lots <= 1:
+        return rows.where(might_be_among(wanted, column))
+    lot = F.pmod("origin", F.lit(lots))
+    listed = materialize(wanted.select(lot.alias("lot"), column).repartitionByRange("lot", column))
+
+    def sifted(number: int) -> DataFrame:
+        likely = might_be_among(listed.where(F.col("lot") == number), column)
+        return materialize(rows.where((lot == number) & likely))
+
+    return union_all(sifted(number) for [number] in listed.select("lot").distinct().collect())
+
+
 def with_total_before(
     rows: DataFrame, column: str, amount: Column, order_by: Sequence[str], group_by: Sequence[str]
 ) -> DataFrame:
