@@ -3,6 +3,7 @@
 The folder has a Parquet file or directory `<table>.parquet` for each table that a query needs.
 """
 
+from hashlib import sha256
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,22 +11,28 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.decontamination import decontaminate
 from wardbook.llm.embedding_dedup import embedding_duplicates
+from wardbook.llm.filter_audit import audit_filters, heuristic_filters
+from wardbook.llm.frames import nullable_key, use_small_batches
 from wardbook.llm.html_extraction import extract_main_text
 from wardbook.llm.jaccard_join import jaccard_join
 from wardbook.llm.language_id import train_language_model
+from wardbook.llm.line_dedup import drop_repeated_lines
 from wardbook.llm.mixing import plan_mix
 from wardbook.llm.quality import train_quality_model
 from wardbook.llm.sharding import interleave_shards
 from wardbook.llm.spans import words_in
 from wardbook.llm.substring_dedup import remove_repeated_passages
+from wardbook.llm.vector_codes import train_quantizer
 from wardbook.llm.words import WORD_PATTERN
+from wardbook.sources.scratch import materialize
 
 WEIGHT_CYCLE = (1, 2, 3)
 SHARDS = 8
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder. A session that has chosen no size of Arrow batch gets small ones."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
@@ -120,5 +127,34 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(documents, threshold=0.9, shingle_words=3)
 
 
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's 16-byte code and error, its label's error, and the codebooks' digest."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    quantizer = train_quantizer(vectors)
+    label = nullable_key("label").alias("label")
+    codes = materialize(quantizer.encode(vectors).select("vec_id", label, "code", "error"))
+    by_label = materialize(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = sha256(",".join(map(str, quantizer.codebooks.flat)).encode()).hexdigest()
+    return (
+        codes.dropna(subset="code")
+        .join(by_label, "label")
+        .withColumns({"code": F.lower(F.hex("code")), "codebooks_sha256": F.lit(digest)})
+        .drop("label")
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document has and loses to later ones, and a digest of those it keeps."""
+    cut = drop_repeated_lines(read_corpus_table(spark, data_dir, "documents")["doc_id", "text"])
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return cut.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What four heuristics and the removal of copies cost each source, in each of their orders."""
+    documents, labels = (read_corpus_table(spark, data_dir, n) for n in ("documents", "labels"))
+    return audit_filters(documents, labels, heuristic_filters())
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
