@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from wardbook.llm.arrays import CHUNK_BYTES
 from wardbook.llm.words import WORD_PATTERN
 from wardbook.operators.relational import union_all
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import materialize, scratch_scope
 
 # So many ids fit a bitmap of 16 MB that passes about one in sixteen others.
 BITMAP_IDS = 2**23
@@ -83,6 +84,13 @@ def end_phase(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def outcome_of(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Write down the rows that the steps return, and remove all else that they wrote on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(end_phase, steps())
+
+
 def one_row_per_id(
     rows: DataFrame, key: str = "doc_id", greatest: Sequence[str] = ("text",)
 ) -> DataFrame:
@@ -117,11 +125,15 @@ def might_be_among(ids: DataFrame, column: str) -> Column:
 def join_sparse(
     rows: DataFrame, sparse: DataFrame, key: str, bitmap_ids: int = BITMAP_IDS
 ) -> DataFrame:
-    """A left join. If `sparse` fits a bitmap, most rows without a partner are not shuffled."""
+    """A left join of wide rows to narrow ones, which are hashed so that the wide need no sort.
+
+    If `sparse` fits a bitmap, most rows without a partner are not shuffled either.
+    """
+    hashed = sparse.hint("shuffle_hash")
     if sparse.count() > bitmap_ids:
-        return rows.join(sparse, key, "left")
+        return rows.join(hashed, key, "left")
     likely = might_be_among(sparse, key)
-    joined = rows.where(likely).join(sparse, key, "left")
+    joined = rows.where(likely).join(hashed, key, "left")
     return joined.unionByName(rows.where(~likely), allowMissingColumns=True)
 
 
