@@ -1,7 +1,9 @@
 """All pages here are made up, and some are malformed on purpose."""
 
 import html
+import random
 import re
+from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
@@ -11,8 +13,8 @@ from tests.llm.support import prose, stored, table, with_clashing_columns
 from tests.support.rows import bag, listed
 from wardbook.llm import queries
 from wardbook.llm.html_extraction import extract_main_text, infer_wrappers
-from wardbook.llm.html_tree import parse_page
-from wardbook.llm.wrappers import infer_wrapper
+from wardbook.llm.html_tokens import parse_page
+from wardbook.llm.wrappers import Term, describe, infer_wrapper
 
 PAGES = "page_id long, url string, html string"
 MARKUP = st.recursive(
@@ -62,41 +64,74 @@ def page_of(site, number):
     return markup, " ".join([title, *paragraphs])
 
 
+def sample_of(markup):
+    return [Term(depth, label) for depth, label, _ in parse_page(markup).tokens]
+
+
+def nested(terms):
+    """Each outermost term with the list of those inside it."""
+    levels = [[]]
+    for term in terms:
+        levels[term.depth].append((term, inner := []))
+        levels[term.depth + 1 :] = [inner]
+    return levels[0]
+
+
 def matches(terms, blocks):
-    """Where in the blocks a match of the terms from their start can end."""
+    """Whether nested terms match nested blocks, by following every way to read them."""
+
+    def one_turn(members, ends):
+        for term, inner in members:
+            alike = [at for at in ends if at < len(blocks) and blocks[at][0].label == term.label]
+            reached = {at + 1 for at in alike if matches(inner, blocks[at][1])}
+            ends = reached | ends if term.optional else reached
+        return ends
+
     ends = {0}
-    for term in terms:
-        if term.label == "#group":
-            reached, fresh = set(), ends
-            while fresh:
-                fresh = {at + n for at in fresh for n in matches(term.children, blocks[at:])}
-                fresh, reached = fresh - reached, reached | fresh
-        else:
-            alike = [at for at in ends if at < len(blocks) and blocks[at].label == term.label]
-            inside = [(at, blocks[at].children) for at in alike]
-            reached = {at + 1 for at, own in inside if len(own) in matches(term.children, own)}
-        ends = reached | ends if term.optional else reached
-    return ends
-
-
-def test_mismatches_become_slots_repeats_and_optionals():
+    for group, members in groupby(terms, lambda own: own[0].group):
+        ends = one_turn(members := list(members), ends)
+        while group and (fresh := one_turn(members, ends) - ends):
+            ends |= fresh
+    return len(blocks) in ends
+
+
+def test_mismatches_become_slots_repeats_and_optionals(spark):
     pages = [
         "<h1>Books</h1><p>Ann</p><dl><dt>A<dd>1<dt>B<dd>2</dl>",
         "<h1>Books</h1><div>New!</div><p>Bo</p><dl><dt>C<dd>3<dt>D<dd>4<dt>E<dd>5</dl>",
+        "<h1>Books</h1><p id=cy>Cy</p><dl><dt>F<dd>6</dl>",
     ]
-    assert str(infer_wrapper(map(parse_page, pages))) == (
-        "<body><h1>Books</>(<div>New!</>)?<p>#text</><dl>(<dt>#text</><dd>#text</>)+</></>"
-    )
+    rows = table(spark, [(n, "//a.example", page) for n, page in enumerate(pages)], PAGES)
+    wrapper = "<body><h1>#fixed</>(<div>#text</>)?<p>#text</><dl>(<dt>#text</><dd>#text</>)+</></>"
+    assert listed(infer_wrappers(rows)) == [("a.example", 3, wrapper)]
 
 
-@settings(max_examples=300)
-@given(st.lists(st.lists(MARKUP, max_size=6).map("".join), min_size=1, max_size=5))
-def test_a_wrapper_matches_every_page_and_binds_each_block_once(markups):
-    pages = [parse_page(markup) for markup in markups]
-    wrapper = infer_wrapper(pages)
-    assert all(1 in matches([wrapper], [page]) for page in pages)
-    bound = [id(block) for term in wrapper.descendants() for block in term.blocks]
-    assert sorted(bound) == sorted(id(block) for page in pages for block in page.descendants())
+@pytest.mark.parametrize("length", [1, 6, 80])
+def test_a_record_of_any_length_is_repeated_and_any_stretch_is_passed_over(length):
+    record = "".join(f"<div class=f{n}>x</div>" for n in range(length))
+    fields = [f"<div.f{n}>#text</>" for n in range(length)]
+    repeated, _ = infer_wrapper(sample_of(record * count) for count in (2, 4, 1))
+    assert describe(repeated) == f"<body>({''.join(fields)})+</>"
+    passed_over, _ = infer_wrapper(map(sample_of, ["<p>x</p>", record + "<p>x</p>"]))
+    assert describe(passed_over) == f"<body>({')?('.join(fields)})?<p>#text</></>"
+
+
+def test_freely_mixed_paragraphs_keep_the_wrapper_small():
+    dice, parts = random.Random(0), ["<p>x", "<h2>x</h2>", "<ul><li>x</ul>", "<pre>x</pre>"]
+    bodies = ("".join(dice.choices(parts, k=dice.randrange(40))) for _ in range(500))
+    assert len(infer_wrapper(map(sample_of, bodies))[0]) < 30
+
+
+@settings(max_examples=500)
+@given(st.lists(st.lists(MARKUP, max_size=6).map("".join), min_size=2, max_size=6))
+def test_a_wrapper_of_wrappers_matches_every_page_and_binds_each_token(markups):
+    halves = [[sample_of(markup) for markup in markups[first::2]] for first in (0, 1)]
+    parts = [infer_wrapper(pages) for pages in halves]
+    whole, moves = infer_wrapper(wrapper for wrapper, _ in parts)
+    for pages, (wrapper, places), moved in zip(halves, parts, moves):
+        for page, own in zip(pages, places):
+            assert matches(nested(wrapper), nested(page)) and matches(nested(whole), nested(page))
+            assert [whole[moved[place]][:2] for place in own] == [token[:2] for token in page]
 
 
 def test_the_query_returns_each_sample_pages_article(spark, folders):
@@ -116,11 +151,14 @@ def test_articles_are_found_with_or_without_telling_names(spark, url):
     assert listed(extracted, "text") == [article for *_, article in pages]
 
 
-def test_a_large_host_is_dealt_into_cohorts_with_the_same_result(spark):
+def test_the_cohorts_of_a_host_merge_into_one_wrapper_unless_it_grows_too_large(spark):
     pages = [page_of("opaque", n) for n in range(300)]
     rows = table(spark, [(n, "http://big.example", page[0]) for n, page in enumerate(pages)], PAGES)
-    assert max(listed(infer_wrappers(rows, cohort_bytes=60_000), "n_pages")) < 60
-    extracted = extract_main_text(rows, cohort_bytes=60_000).orderBy("page_id")
+    assert listed(infer_wrappers(rows, cohort_bytes=1), "n_pages") == [300]
+    apart = {"cohort_bytes": 10_000, "max_wrapper_bytes": 100}
+    sizes = listed(infer_wrappers(rows, **apart), "n_pages")
+    assert len(sizes) > 2 and sum(sizes) == 300
+    extracted = extract_main_text(rows, **apart).orderBy("page_id")
     assert listed(extracted, "text") == [article for _, article in pages]
 
 
@@ -136,12 +174,23 @@ def test_heavy_markup_without_text_changes_no_text(spark, padding):
     assert texts_on_one_host(spark, padded) == [article for _, article in pages]
 
 
-def test_every_cohort_has_enough_pages_however_much_they_weigh(spark):
-    rows = [(n, "http://big.example", "x") for n in range(100_000)]
-    rows += [(n, "http://small.example", "x") for n in range(5)]
-    wrappers = infer_wrappers(table(spark, rows, PAGES), cohort_bytes=8_000)
-    small, *others = sorted(listed(wrappers, "n_pages"))
-    assert small == 5 and sum(others) == 100_000 and 16 <= others[0] <= others[-1] < 100
+@pytest.mark.parametrize("cohort_bytes", [1, 20_000, 10**9])
+def test_one_very_long_comment_puts_no_comment_into_any_page(spark, cohort_bytes):
+    markups, articles = map(list, zip(*(page_of("opaque", n) for n in range(600))))
+    rant = " ".join(prose("rant", 200_000))
+    markups[7] = markups[7].replace("<h4>Reader</h4><p>", f"<h4>Reader</h4><p>{rant} ", 1)
+    assert texts_on_one_host(spark, markups, cohort_bytes=cohort_bytes) == articles
+
+
+def test_articles_come_back_whole_at_any_depth(spark):
+    def at(depth, site, number):
+        markup, article = page_of(site, number)
+        return f"http://{site}-{depth}.example", "<div>" * depth + markup, article
+
+    pages = [at(depth, site, n) for depth in (47, 500, 3_000) for site in SITES for n in range(6)]
+    rows = [(n, url, markup) for n, (url, markup, _) in enumerate(pages)]
+    extracted = extract_main_text(table(spark, rows, PAGES)).orderBy("page_id")
+    assert listed(extracted, "text") == [article for *_, article in pages]
 
 
 def test_cohorts_pool_their_evidence_of_texts_that_are_rare_in_each(spark):
@@ -158,11 +207,11 @@ def test_cohorts_pool_their_evidence_of_texts_that_are_rare_in_each(spark):
         add(number, "i", rating, kept=True)
     add(20, "j", "Only copies of one article have this sentence.", kept=True)
     markups, articles = markups + [markups[20]] * 3, articles + [articles[20]] * 3
-    assert texts_on_one_host(spark, markups, cohort_bytes=60_000) == articles
+    assert texts_on_one_host(spark, markups, cohort_bytes=1) == articles
     assert texts_on_one_host(spark, markups, cohort_bytes=10**9) == articles
 
 
-@pytest.mark.parametrize("cohort_bytes", [60_000, 10**9])
+@pytest.mark.parametrize("cohort_bytes", [1, 10**9])
 def test_one_odd_page_does_not_keep_a_notice_in_the_others(spark, cohort_bytes):
     markups, articles = map(list, zip(*(page_of("opaque", n) for n in range(200))))
     markups[0] = markups[0].replace("All our pages end with this sentence.", "A correction.")
@@ -179,7 +228,9 @@ def test_odd_markup_on_pages_without_relatives(spark):
         "<article></article><div>elsewhere</div>": "",
         "<p>a &amp;lt; b&#33;&nbsp;&eacute;<br>c<p>un<b>bro</b>ken\n": "a &lt; b! é c unbroken",
         '<title>t</title><script>"</p><p>x"</script><!-- <p>y --><style>p{}</style><p>z': "z",
-        "<article><p>a<span class=ad>buy</span><p hidden>b<p title='>'>1 < 2</article>": "a 1 < 2",
+        "<article><p>a<span hidden>buy</span><p hidden>b<p title='>'>1 < 2</article>": "a 1 < 2",
+        "<div class=a><p>one</p></div><div class=b><p>two</p></div>": "one",
+        "<P CLASS='x>a &#" + "9" * 5_000 + "; b<!-- never closed <p>c": "a \ufffd b",
         "<article><h2>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>": "a b c d e",
         "<form><main><p>a<button><p>b</p></p><p>c<svg><svg></svg>d</svg>e</main></form>": "a ce",
         "<div><div>longest</div><div>more</div></div><div class=x>aside</div>": "longest more",

@@ -1,319 +1,314 @@
-"""Extract the main text of web pages with wrappers inferred from pages of the same host."""
+"""Extract the main text of web pages with a wrapper inferred from all pages of their host.
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Set
+The inference works on *outlines*, which are a small part of a page: its *layout*, the stream of its
+block tokens, and a checksum and a length for each text.
+"""
+
+import json
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import blake2b
-from itertools import takewhile
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructType
 
 from wardbook.llm.arrays import utf8
-from wardbook.llm.frames import end_phase, use_small_batches
-from wardbook.llm.html_tree import HEADINGS, TEXT, Block, pack_tree, parse_page, unpack_tree
-from wardbook.llm.wrappers import Term, infer_wrapper
+from wardbook.llm.articles import KEEP, TEMPLATE_EVIDENCE, Binding, Slot, judge_texts
+from wardbook.llm.frames import end_phase, outcome_of
+from wardbook.llm.html_tokens import TEXT, Page, Token, parse_page
+from wardbook.llm.wrappers import Term, describe, infer_wrapper
+from wardbook.operators.relational import union_all
+from wardbook.sources.scratch import materialize
 
 COHORT_BYTES = 2**19
-# However large its pages are, a cohort has this many, unless its whole host has fewer.
-MIN_COHORT_PAGES = 16
-
-# What a page weighs besides its bytes. It bounds the number of pages in a cohort.
-_PAGE_WEIGHT = 512
-# A text is part of the template once this many different articles have it in the same place.
-_TEMPLATE_EVIDENCE = 3
-# It must also fill this share of the place. Demanding all would let one odd page outvote its host.
-_TEMPLATE_SHARE = 0.9
-# A slot is a list of links if they make up this share of its text.
-_LINK_SHARE = 0.8
-# Elements that hold parts of a text, so that what they say counts for the element around them.
-_PARTS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure li ol p pre tbody th thead tr ul".split()
-)
-_DECLARED = ("article", "main")
+# About 15,000 terms. Pages that need more share no template, and their wrappers stay apart.
+MAX_WRAPPER_BYTES = 2**19
+
+# A cohort has at least so many samples on average, so that every round leaves fewer.
+_LEAST_FAN_IN = 4
+# A slot has a constant, rather than wordings in rotation, if one is this share of all that recur.
+_CONSTANT_SHARE = 0.9
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
-# Scripts, styles, comments and attributes. The second group is the tag before the attributes.
-_WEIGHTLESS = (
-    r"(?is)<(?:(script|style)(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1[^>]*+>?|\z)"
-    r"|!--.*?(?:-->|\z)|([a-z][^\s>]*+)[^>]*+)"
+_OUTLINE = (
+    "layout binary, page long, tokens string, labels array<string>, "
+    "checksum array<long>, chars array<int>, link_chars array<int>"
 )
-_EVIDENCE = pa.schema(
-    {
-        "host": pa.string(),
-        "cohort": pa.int64(),
-        "place": pa.binary(),
-        "wording": pa.binary(),
-        "n_pages": pa.int64(),
-        "n_texts": pa.int64(),
-        "n_equal": pa.int64(),
-        "articles": pa.list_(pa.binary()),
-    }
+_ALIGNED = (
+    "host string, sample binary, wrapper binary, terms string, n_pages long, is_whole boolean, "
+    "bindings array<struct<term: int, group: int, optional: boolean, repeats: boolean, "
+    "is_slot: boolean>>"
 )
 
 
-def extract_main_text(pages: DataFrame, cohort_bytes: int = COHORT_BYTES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, cohort_bytes: int = COHORT_BYTES, max_wrapper_bytes: int = MAX_WRAPPER_BYTES
+) -> DataFrame:
     """The `page_id`, `url` and main `text` of each page's `html`.
 
-    Pages of one host are aligned into a wrapper (`wrappers`), which shows where they vary. The
-    article is the part of the wrapper whose slots hold the most distinct prose. Left out are what
-    lies outside it, what the markup declares to be furniture, lists of links, and texts that hardly
-    ever vary. Blocks are joined in page order by one space.
+    1. The different layouts of a host are aligned into wrappers (`wrappers`), about `cohort_bytes`
+       of them in a task. Those are aligned in turn until the host has one, or several that have
+       each outgrown `max_wrapper_bytes`.
+    2. Every text is bound to its slot there, and each slot is measured over all different pages.
+       A wording counts once and by the logarithm of its length, so no page outweighs its host.
+    3. That evidence shows which slots of a layout are its article (`articles`). Their texts are
+       joined in page order by one space.
 
-    A host is dealt into cohorts, each with a wrapper of its own. So every page takes part in the
-    inference, and no task holds a whole large host. A cohort has about `cohort_bytes` of markup
-    without scripts, styles, comments and attributes, or more to reach `MIN_COHORT_PAGES`. The
-    cohorts pool their evidence, so a fixed text is found even if it is rare in each of them.
+    Pages are read twice, for their outlines and for their texts, so that they are never stored and
+    the texts are shuffled only once. No depth or length of page is cut off.
 
     A page alone on its host is its own wrapper. Pages without a url count as one host. A null or
-    empty page, or one with only furniture, gives an empty text. Every row gives one row, repeated
-    or not. No other column is read, and an empty table gives an empty table.
+    empty page, or one with only furniture, gives an empty text. Of two equally likely articles the
+    first is taken. Every row gives one row, and copies of a page are evidence only once. No other
+    column is read, and an empty table gives an empty table.
     """
 
-    def extract(cohort: pa.Table, fixed: pa.Table) -> pa.Table:
-        cohort, roots = _unpack(cohort)
-        slots = _Slots(infer_wrapper(roots), set(fixed["wording"].to_pylist()))
-        texts = pa.array([slots.main_text(root) for root in roots], pa.string())
-        return cohort.select(["page_id", "url"]).append_column("text", texts)
+    def read(hosts: pa.Array, markups: pa.Array) -> pa.Array:
+        rows = [(layout, key, page.texts) for layout, key, _, page in _parse(hosts, markups)]
+        return pa.array(rows, to_arrow_type(kind))
+
+    kind = StructType.fromDDL("layout binary, page long, texts array<string>")
+    masks = outcome_of(lambda: _masks(_Inference(pages, cohort_bytes, max_wrapper_bytes)))
+    parsed = pages.select("page_id", "url", F.arrow_udf(read, kind)(_host(), "html").alias("read"))
+    kept = F.filter("texts", lambda _, position: F.get("mask", position))
+    return (
+        parsed.select("page_id", "url", "read.*")
+        .join(masks, ["layout", "page"], "left")
+        .select("page_id", "url", F.array_join(kept, " ").alias("text"))
+    )
+
+
+def infer_wrappers(
+    pages: DataFrame, cohort_bytes: int = COHORT_BYTES, max_wrapper_bytes: int = MAX_WRAPPER_BYTES
+) -> DataFrame:
+    """For inspection: the `host`, different pages (`n_pages`) and expression of each `wrapper`."""
 
-    schema = StructType([*pages.select("page_id", "url").schema]).add("text", StringType())
-    # The evidence and the extraction both read this one shuffle.
-    cohorts = _cohorts(pages, cohort_bytes).repartition("host", "cohort")
-    fixed = _fixed_texts(cohorts).groupBy("host", "cohort")
-    return cohorts.groupBy("host", "cohort").cogroup(fixed).applyInArrow(extract, schema)
+    def show(wrappers: pa.Array, fixed: pa.Array) -> pa.Array:
+        pairs = zip(wrappers.to_pylist(), fixed.to_pylist())
+        return pa.array([describe(_terms(terms), set(slots or ())) for terms, slots in pairs])
 
+    inference = _Inference(pages, cohort_bytes, max_wrapper_bytes)
+    fixed = inference.slots.where(_is_template()).groupBy("wrapper")
+    shown = F.arrow_udf(show, "string")("terms", "fixed").alias("wrapper")
+    listed = fixed.agg(F.collect_list("slot").alias("fixed"))
+    return inference.wrappers.join(listed, "wrapper", "left").select("host", "n_pages", shown)
 
-def infer_wrappers(pages: DataFrame, cohort_bytes: int = COHORT_BYTES) -> DataFrame:
-    """For inspection: the `host`, `cohort`, `n_pages` and `wrapper` that extraction works with."""
 
-    def describe(cohort: pa.Table) -> pa.Table:
-        key = {name: cohort[name][:1] for name in ("host", "cohort")}
-        wrapper = str(infer_wrapper(_unpack(cohort)[1]))
-        return pa.table({**key, "n_pages": [len(cohort)], "wrapper": [wrapper]})
+class _Inference:
+    """The tables that describe the pages of all hosts.
+
+    - `outlines`: one row for each different `page` of a host, with its `layout`.
+    - `wrappers`: the `terms` of each `wrapper`.
+    - `layouts`: the `tokens` of each, with their `bindings` in its `wrapper`.
+    - `wordings`: what fills each `slot`, on how many pages, and one `page` of those.
+    - `slots`: the statistics of each, as in `articles.Slot`.
+    """
 
-    schema = "host string, cohort long, n_pages long, wrapper string"
-    return _cohorts(pages, cohort_bytes).groupBy("host", "cohort").applyInArrow(describe, schema)
+    def __init__(self, pages: DataFrame, cohort_bytes: int, max_wrapper_bytes: int) -> None:
+        self.outlines = end_phase(_outlines(pages).dropDuplicates(["layout", "page"]))
+        layouts = end_phase(_layouts(self.outlines))
+        self.wrappers, bound = _merge_layouts(layouts, cohort_bytes, max_wrapper_bytes)
+        self.layouts = end_phase(layouts.select("layout", "tokens").join(bound, "layout"))
+        self.wordings = end_phase(_wordings(self.outlines, self.layouts))
+        self.slots = end_phase(_slot_statistics(self.wordings))
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
 
 
-def _trees(pages: DataFrame) -> DataFrame:
-    """The pages, each with its packed `tree` in place of its `html`."""
-
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            roots = (parse_page(html.decode(errors="replace")) for html in utf8(batch["html"]))
-            trees = pa.array([pack_tree(root) for root in roots], pa.string())
-            yield batch.select(kept).append_column("tree", trees)
-
-    use_small_batches(pages.sparkSession)
-    kept = pages.drop("html").columns
-    return pages.mapInArrow(parse, StructType([*pages.select(kept).schema]).add("tree", "string"))
-
-
-def _cohorts(pages: DataFrame, cohort_bytes: int) -> DataFrame:
-    """The `_trees` of the pages, each with its `host` and `cohort`."""
-    bare = F.regexp_replace(F.coalesce("html", F.lit("")), _WEIGHTLESS, "$2")
-    draw = F.xxhash64("page_id", "url").alias("draw")
-    pages = pages.select("page_id", "url", "html", _host().alias("host"), draw)
-    weight = F.sum(F.octet_length(bare) + _PAGE_WEIGHT).alias("weight")
-    weighed = end_phase(pages.groupBy("host", "draw").agg(weight))
-    # Dealing by hash is uneven. With twice the least number on average, few cohorts fall short.
-    most = F.greatest(F.floor(F.count("*") / (2 * MIN_COHORT_PAGES)), F.lit(1))
-    wanted = F.least(F.ceil(F.sum("weight") / cohort_bytes), most)
-    hosts = end_phase(weighed.groupBy("host").agg(wanted.alias("cohorts")))
-    dealt = weighed.join(hosts, "host").select("host", F.pmod("draw", "cohorts").alias("cohort"))
-    hosts = end_phase(hosts.join(_mergers(dealt), "host", "left"))
-
-    drawn = F.pmod("draw", "cohorts")
-    cohort = F.coalesce(F.try_element_at("mergers", drawn), drawn).alias("cohort")
-    return _trees(pages).join(hosts, "host").select("page_id", "url", "tree", "host", cohort)
-
-
-def _mergers(dealt: DataFrame) -> DataFrame:
-    """For each host, a map from its cohorts with too few pages to a neighbour with enough."""
-    full = F.when(F.col("count") >= MIN_COHORT_PAGES, F.col("cohort"))
-    host = Window.partitionBy("host")
-    neighbour = F.coalesce(
-        F.max(full).over(host.orderBy("cohort")), F.min(full).over(host.orderBy(F.desc("cohort")))
-    )
-    sizes = dealt.groupBy("host", "cohort").count()
-    short = sizes.withColumn("neighbour", neighbour).where(full.isNull())
-    mergers = F.map_from_entries(F.collect_list(F.struct("cohort", "neighbour")))
-    return short.groupBy("host").agg(mergers.alias("mergers"))
+def _pack(rows: Iterable[Sequence]) -> str:
+    return json.dumps(rows, separators=(",", ":"))
 
 
-def _fixed_texts(cohorts: DataFrame) -> DataFrame:
-    """For each cohort, the `wording` of its texts that the whole host shows to be template.
+def _terms(packed: str) -> list[Term]:
+    return [Term(*fields) for fields in json.loads(packed)]
+
+
+def _digest(content: bytes) -> bytes:
+    return blake2b(content, digest_size=16).digest()
+
+
+def _parse(hosts: pa.Array, markups: pa.Array) -> Iterator[tuple[bytes, int, str, Page]]:
+    """For each page: hashes of its layout and of all its content, its packed tokens, and itself."""
+    for host, markup in zip(utf8(hosts), utf8(markups)):
+        page = parse_page(markup.decode(errors="replace"))
+        tokens = _pack(page.tokens)
+        layout = _digest(tokens.encode() + host)
+        content = _digest(layout + "\n".join(page.texts).encode() + _pack(page.link_chars).encode())
+        yield layout, int.from_bytes(content[:8], "little", signed=True), tokens, page
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    def outline(hosts: pa.Array, markups: pa.Array) -> pa.Array:
+        rows = []
+        for layout, key, tokens, page in _parse(hosts, markups):
+            labels = sorted({token.label for token in page.tokens if "." in token.label} | {"body"})
+            checksums, lengths = [crc32(text.encode()) for text in page.texts], map(len, page.texts)
+            rows.append((layout, key, tokens, labels, checksums, [*lengths], page.link_chars))
+        return pa.array(rows, to_arrow_type(kind))
+
+    kind = StructType.fromDDL(_OUTLINE)
+    outlined = F.arrow_udf(outline, kind)("host", "html").alias("outline")
+    hosted = pages.select(_host().alias("host"), "html")
+    return hosted.select("host", outlined).select("host", "outline.*")
 
-    Where a cohort has other texts in the place of one, all its pages with that place count against.
-    """
 
-    def report(key: tuple, cohort: pa.Table) -> pa.Table:
-        own = {"host": key[0].as_py(), "cohort": key[1].as_py()}
-        slots = _Slots(infer_wrapper(_unpack(cohort)[1]))
-        return pa.Table.from_pylist([own | row for row in slots.evidence()], _EVIDENCE)
-
-    schema, is_place = from_arrow_schema(_EVIDENCE), F.isnull("wording")
-    reports = cohorts.groupBy("host", "cohort").applyInArrow(report, schema)
-    pooled = reports.groupBy("host", "place", "wording").agg(
-        *(F.sum(count).alias(count) for count in ("n_pages", "n_texts", "n_equal")),
-        F.size(F.array_distinct(F.flatten(F.collect_set("articles")))).alias("n_articles"),
-        F.collect_list(F.when(~is_place, F.col("cohort"))).alias("cohorts"),
+def _layouts(outlines: DataFrame) -> DataFrame:
+    """Each different layout, without the classes and ids that only one of several pages has."""
+
+    def without(labels: set[str], tokens: str) -> str:
+        if not labels or "body" in labels:
+            return tokens
+        bare = {label: label.partition(".")[0] for label in labels}
+        return _pack([(at, bare.get(label, label), mark) for at, label, mark in json.loads(tokens)])
+
+    def generalise(lone: pa.Array, tokens: pa.Array) -> pa.Array:
+        pairs = zip(lone.to_pylist(), tokens.to_pylist())
+        return pa.array([without(set(labels or ()), own) for labels, own in pairs], pa.string())
+
+    layouts = end_phase(
+        outlines.groupBy("host", "layout", "tokens", "labels").agg(F.count("*").alias("n_pages"))
+    )
+    lone = (
+        layouts.withColumn("label", F.explode("labels"))
+        .groupBy("host", "label")
+        .agg(F.sum("n_pages").alias("n_pages"), F.min("layout").alias("layout"))
+        .where(F.col("n_pages") == 1)
+        .groupBy("layout")
+        .agg(F.collect_list("label").alias("lone"))
+    )
+    tokens = F.arrow_udf(generalise, "string")("lone", "tokens").alias("tokens")
+    return layouts.join(lone, "layout", "left").select("host", "layout", "n_pages", tokens)
+
+
+def _merge_layouts(
+    layouts: DataFrame, cohort_bytes: int, max_wrapper_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The final wrappers, and each `layout` with its `wrapper` and `bindings`."""
+    samples = layouts.withColumnsRenamed({"layout": "sample", "tokens": "terms"})
+    aligned = _align_cohorts(samples, cohort_bytes, are_layouts=True)
+    bound, finished = aligned.select(F.col("sample").alias("layout"), "wrapper", "bindings"), []
+    is_final = F.col("is_whole") | (F.octet_length("terms") > max_wrapper_bytes)
+    while True:
+        wrappers = aligned.dropna(subset="terms").drop("sample", "bindings")
+        finished.append(wrappers.where(is_final))
+        samples = wrappers.where(~is_final).withColumnRenamed("wrapper", "sample")
+        if samples.isEmpty():
+            return union_all(finished), bound
+        aligned = _align_cohorts(samples, cohort_bytes, are_layouts=False)
+        moves = aligned.select("sample", "wrapper", "bindings").toDF("wrapper", "merged", "moves")
+        moved = F.transform("bindings", lambda old: F.coalesce(F.get("moves", old["term"]), old))
+        bound = bound.join(moves, "wrapper", "left").select(
+            "layout", F.coalesce("merged", "wrapper").alias("wrapper"), moved.alias("bindings")
+        )
+
+
+def _align_cohorts(samples: DataFrame, cohort_bytes: int, are_layouts: bool) -> DataFrame:
+    """Each `sample` with its `bindings` in the `wrapper` of its cohort.
+
+    One row of each cohort also has the wrapper's `terms`, and says if it `is_whole` for its host.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_ALIGNED))
+
+    def read(packed: str) -> list[Term]:
+        return [Term(*token[:2]) for token in json.loads(packed)] if are_layouts else _terms(packed)
+
+    def align(cohort: pa.Table) -> pa.Table:
+        rows = cohort.sort_by([("n_pages", "descending"), ("sample", "ascending")]).to_pylist()
+        terms, places = infer_wrapper(read(row["terms"]) for row in rows)
+        bindings = [Binding(n, *term[2:], term.label == TEXT) for n, term in enumerate(terms)]
+        wrapper = _digest(b"".join(row["sample"] for row in rows))
+        found = [
+            {"sample": row["sample"], "wrapper": wrapper, "bindings": [bindings[n] for n in own]}
+            for row, own in zip(rows, places)
+        ]
+        found[0] |= {"host": rows[0]["host"], "n_pages": sum(row["n_pages"] for row in rows)}
+        found[0] |= {"terms": _pack(terms), "is_whole": rows[0]["cohorts"] == 1}
+        return pa.Table.from_pylist(found, schema)
+
+    wanted = F.ceil(F.sum(F.octet_length("terms")) / cohort_bytes)
+    cohorts = F.greatest(F.least(wanted, F.floor(F.count("*") / _LEAST_FAN_IN)), F.lit(1))
+    return end_phase(
+        samples.join(materialize(samples.groupBy("host").agg(cohorts.alias("cohorts"))), "host")
+        .withColumn("cohort", F.pmod(F.xxhash64("sample"), "cohorts"))
+        .groupBy("host", "cohort")
+        .applyInArrow(align, _ALIGNED)
     )
-    in_host = F.max(F.when(is_place, F.col("n_pages"))).over(Window.partitionBy("host", "place"))
+
+
+def _slots_in_order() -> Column:
+    return F.filter("bindings", lambda binding: binding["is_slot"])["term"]
+
+
+def _wordings(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """A page's wording in a slot is all the texts that it has there, known by their sums."""
+    measures = ["checksum", "chars", "link_chars"]
+    bound = layouts.select("layout", "wrapper", _slots_in_order().alias("slot"))
     return (
-        pooled.where(is_place | (F.col("n_articles") >= _TEMPLATE_EVIDENCE))
-        .withColumn("n_texts", F.col("n_texts") + in_host - F.col("n_pages"))
-        .where(F.col("n_equal") >= _TEMPLATE_SHARE * F.col("n_texts"))
-        .select("host", F.explode("cohorts").alias("cohort"), "wording")
+        outlines.join(bound, "layout")
+        .select("wrapper", "page", F.inline(F.arrays_zip("slot", *measures)))
+        .groupBy("wrapper", "slot", "page")
+        .agg(F.count("*").alias("n_texts"), *(F.sum(name).alias(name) for name in measures))
+        .groupBy("wrapper", "slot", "n_texts", *measures)
+        .agg(F.count("*").alias("n_pages"), F.min("page").alias("page"))
     )
 
 
-def _unpack(cohort: pa.Table) -> tuple[pa.Table, list[Block]]:
-    """The pages in an order that does not depend on the shuffle, and their trees."""
-    cohort = cohort.sort_by([(name, "ascending") for name in ("page_id", "url", "tree")])
-    return cohort, [unpack_tree(tree) for tree in cohort["tree"].to_pylist()]
+def _slot_statistics(wordings: DataFrame) -> DataFrame:
+    def mean(value: Column) -> Column:
+        # A sum of whole thousandths is the same in any order.
+        return F.sum(F.round(value * 1000).cast("long")) / F.count("*") / 1000
 
+    chars, recurring = F.col("chars"), F.sum(F.when(F.col("n_pages") > 1, F.col("n_pages")))
+    return wordings.groupBy("wrapper", "slot").agg(
+        F.sum("n_pages").alias("n_pages"),
+        F.count("*").alias("n_wordings"),
+        F.exp(mean(F.log(chars))).alias("page_chars"),
+        F.exp(mean(F.log(chars / F.col("n_texts")))).alias("text_chars"),
+        mean(F.col("link_chars") / chars).alias("link_share"),
+        (F.max("n_pages") >= _CONSTANT_SHARE * recurring).alias("has_constant"),
+    )
 
-class _Slots:
-    """What a wrapper reveals about the blocks of the pages that it was inferred from.
 
-    `fixed` has the `_wording` of the texts that the whole host shows to be its template.
-    """
+def _is_template() -> Column:
+    return F.col("n_pages") >= TEMPLATE_EVIDENCE * F.col("n_wordings")
+
+
+def _masks(inference: _Inference) -> DataFrame:
+    """For each `layout` and `page` with texts, a `mask` of those that are its article."""
+
+    def judge(*columns: pa.Array) -> pa.Array:
+        verdicts = [
+            judge_texts(
+                [Token(*fields) for fields in json.loads(tokens.as_py())],
+                [Binding(**fields) for fields in bindings.as_py()],
+                {fields.pop("slot"): Slot(**fields) for fields in slots.as_py()},
+            )
+            for tokens, bindings, slots in zip(*columns)
+        ]
+        return pa.array(verdicts, pa.list_(pa.int32()))
 
-    def __init__(self, wrapper: Term, fixed: Set[bytes] = frozenset()) -> None:
-        self._term_of = {block: term for term in wrapper.descendants() for block in term.blocks}
-        found = defaultdict(list)
-        for page in wrapper.blocks:
-            for block in _texts(page):
-                found[self._term_of[block]].append((page, block))
-        # A text that many pages repeat counts once, so the template weighs next to nothing.
-        values = {term: {b.text: b for _, b in own}.values() for term, own in found.items()}
-
-        self._prose, self._link_lists = Counter(), set()
-        for term, blocks in values.items():
-            for block in blocks:
-                container = self._term_of[_container(block)]
-                prose = len(block.text) - block.link_chars
-                self._prose[container] += prose / len(container.blocks)
-            if sum(b.link_chars for b in blocks) > _LINK_SHARE * sum(len(b.text) for b in blocks):
-                self._link_lists.add(term)
-
-        self._bodies = {page: self._body_of(page) for page in wrapper.blocks}
-        self._found, self._usual = found, defaultdict(list)
-        for own in found.values():
-            for text, count in Counter(block.text for _, block in own).most_common(2):
-                if 2 * count >= len(own):
-                    equal = [(page, block) for page, block in own if block.text == text]
-                    self._usual[_wording(equal[0][1])].append((equal, len(own)))
-        self._literals = {b for text in fixed for equal, _ in self._usual[text] for _, b in equal}
-
-    def evidence(self) -> Iterator[dict]:
-        """A row for each `place` that holds texts, and one for each text that fills half a slot.
-
-        `n_pages` have the place. Of the `n_texts` in the text's slots, `n_equal` are this text.
-        """
-        holders = defaultdict(set)
-        for own in self._found.values():
-            holders[_place(own[0][1])].update(page for page, _ in own)
-        for place, pages in holders.items():
-            yield {"place": place, "n_pages": len(pages)}
-
-        # Copies of one article agree everywhere, which says nothing about the template.
-        said = {page: _digest(b.text for b in _texts(at)) for page, at in self._bodies.items()}
-        for wording, slots in self._usual.items():
-            equal = [found for own, _ in slots for found in own]
-            place = _place(equal[0][1])
-            yield {
-                "place": place,
-                "wording": wording,
-                "n_pages": len(holders[place]),
-                "n_texts": sum(size for _, size in slots),
-                "n_equal": len(equal),
-                # Naming more articles than are needed could not change the outcome.
-                "articles": sorted({said[page] for page, _ in equal})[:_TEMPLATE_EVIDENCE],
-            }
-
-    def main_text(self, page: Block) -> str:
-        """The text of the article on one of the pages."""
-        body = self._bodies[page]
-        texts = [text for part in self._article_around(body, page) for text in _texts(part)]
-        return " ".join(block.text for block in texts if self._belongs(block, body))
-
-    def _body_of(self, page: Block) -> Block:
-        """The element with the most prose in the wrapper, within a declared article if any."""
-        containers = [b for b in page.descendants() if not b.furniture and _is_container(b)]
-        declared = [b for b in containers if any(a.tag in _DECLARED for a in b.ancestors())]
-        return max(declared or containers, key=lambda block: self._prose[self._term_of[block]])
-
-    def _article_around(self, body: Block, page: Block) -> list[Block]:
-        """The declared article around the body, or else the elements from its headline on."""
-        around = list(body.ancestors())
-        if declared := [block for block in around if block.tag == "article"]:
-            return declared[:1]
-        start = body
-        if not any(block.tag == "h1" for block in body.descendants()):
-            earlier = takewhile(lambda block: block is not body, page.descendants())
-            start = [body, *(b for b in earlier if b.tag == "h1" and not b.furniture)][-1]
-        first = next((block for block in start.ancestors() if block.parent in around), None)
-        if first is None:
-            return [body]
-        siblings, holder = first.parent.children, around[around.index(first.parent) - 1]
-        last = [block for block in siblings if self._same_kind(block, holder)][-1]
-        return siblings[siblings.index(first) : siblings.index(last) + 1]
-
-    def _same_kind(self, block: Block, other: Block) -> bool:
-        """Whether two siblings are sections of one text, by their name or as a repeated group."""
-        named = block.tag == "section" or block.label != block.tag
-        return block.label == other.label if named else self._term_of[block] is self._term_of[other]
-
-    def _belongs(self, text: Block, body: Block) -> bool:
-        """Whether a text within the article is more than a fixed notice or a list of links.
-
-        An article within the article is a reader's comment or a teaser, and does not belong.
-        """
-        if _nearest_article(text) is not _nearest_article(body):
-            return False
-        parent, term = text.parent, self._term_of[text]
-        plain = parent is body or (parent.label == parent.tag and _container(text) is body)
-        if parent.tag == "h1" or (plain and parent.tag != "li"):
-            return True
-        return term not in self._link_lists and (plain or text not in self._literals)
-
-
-def _texts(block: Block) -> list[Block]:
-    return [inner for inner in block.descendants() if inner.text and not inner.furniture]
-
-
-def _place(text: Block) -> bytes:
-    """A hash of the labels around a text, which name its place alike in every wrapper."""
-    return _digest(around.label for around in text.ancestors())
-
-
-def _wording(text: Block) -> bytes:
-    """A hash of a text in its place."""
-    return _digest([_place(text).hex(), text.text])
-
-
-def _digest(lines: Iterable[str]) -> bytes:
-    """A hash that is the same in every process."""
-    return blake2b("\n".join(lines).encode(), digest_size=16).digest()
-
-
-def _nearest_article(block: Block) -> Block | None:
-    return next((around for around in block.ancestors() if around.tag == "article"), None)
-
-
-def _is_container(block: Block) -> bool:
-    """Whether an element holds a text rather than being part of one, as a paragraph is."""
-    if block.tag == "td" or block.label == "div":
-        return any(child.tag != TEXT for child in block.children)
-    return block.tag != TEXT and block.tag not in _PARTS
-
-
-def _container(text: Block) -> Block:
-    return next(filter(_is_container, text.ancestors()))
+    layouts, slot = inference.layouts, ["wrapper", "slot"]
+    evidence = (
+        layouts.withColumn("slot", F.explode(F.array_distinct(_slots_in_order())))
+        .join(inference.slots, slot)
+        .groupBy("layout")
+        .agg(F.collect_list(F.struct("slot", *Slot._fields)).alias("slots"))
+    )
+    verdicts = F.arrow_udf(judge, "array<int>")("tokens", "bindings", "slots").alias("verdicts")
+    judged = end_phase(layouts.join(evidence, "layout").select("layout", verdicts))
+    departures = (
+        inference.wordings.where(F.col("n_pages") == 1)
+        .join(inference.slots.where(_is_template() & F.col("has_constant")), slot, "semi")
+        .groupBy("page")
+        .agg(F.collect_list("slot").alias("own"))
+    )
+    mask = F.transform("verdicts", lambda said: (said == KEEP) | F.array_contains("own", said))
+    return (
+        inference.outlines.join(departures, "page", "left")
+        .join(judged, "layout")
+        .select("layout", "page", mask.alias("mask"))
+    )

@@ -1,145 +1,284 @@
 """Infer a site's template as a union-free regular expression, after RoadRunner (Crescenzi, 2001).
 
-The first page is the wrapper, and each further page is aligned with it. Where texts differ, the
-literal becomes a slot. Where tags differ, the surplus is taken for another occurrence of what was
-just matched, which makes a repeated group, or else it becomes optional.
+The first sample is the wrapper, and each further one is aligned with it. At a mismatch, a surplus
+that repeats what was just matched makes a repeated group, and any other becomes optional. Texts
+that are aligned share a slot. A sample is a page's token stream or another wrapper, so the wrappers
+of parts of a site merge into that of the whole.
+
+Siblings are aligned level by level from a work list, so neither depth nor length is limited.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections import defaultdict, deque
+from collections.abc import Container, Hashable, Iterable, Sequence
+from dataclasses import dataclass, field
+from itertools import groupby, takewhile
+from math import inf
+from typing import NamedTuple
 
-from wardbook.llm.html_tree import TEXT, Block
+from wardbook.llm.html_tokens import TEXT
 
-_GROUP = "#group"
-_LONGEST_REPEAT = 4
-# A tag with no counterpart this near is optional. The wrapper then matches all the same.
-_LOOK_AHEAD = 32
 
+class Term(NamedTuple):
+    """An element or a text slot. A wrapper lists its terms in page order, from the root.
 
-@dataclass(eq=False, slots=True)
-class Term:
-    """An element, a text or a repeated group, with all `blocks` of pages that it has matched."""
+    Siblings that share a `group` other than 0 are repeated together. A term `repeats` if some page
+    really has it twice in a row of siblings.
+    """
 
+    depth: int
     label: str
-    children: list["Term"]
-    blocks: list[Block]
+    group: int = 0
     optional: bool = False
+    repeats: bool = False
+
+
+def infer_wrapper(samples: Iterable[Sequence[Term]]) -> tuple[list[Term], list[list[int]]]:
+    """A wrapper that matches all that the samples do, and where in it each of their terms went."""
+    trees = [_nodes_of(sample) for sample in samples]
+    wrapper, pending = [], [(0, 0, _Place([tree[0] for tree in trees], set(), False))]
+    while pending:
+        depth, group, place = pending.pop()
+        aligned = None
+        for node in place.nodes:
+            node.went_to, runs = len(wrapper), _runs_of(node.children)
+            aligned = runs if aligned is None else _align(aligned, runs)
+        wrapper.append(Term(depth, place.label, group, place.optional, place.repeats))
+        for number, run in reversed(list(enumerate(aligned, start=1))):
+            pending += ((depth + 1, number * run.repeated, inner) for inner in run.places[::-1])
+    return wrapper, [[node.went_to for node in tree] for tree in trees]
+
+
+def describe(wrapper: Sequence[Term], fixed: Container[int] = ()) -> str:
+    """The wrapper as a regular expression. The slots with the `fixed` numbers are marked."""
+    waiting = defaultdict(list)
+    for number, term in reversed(list(enumerate(wrapper))):
+        inside = ""
+        for group, members in groupby(waiting.pop(term.depth + 1, [])[::-1], lambda own: own[0]):
+            joined = "".join(shown for _, shown in members)
+            inside += f"({joined})+" if group else joined
+        slot = "#fixed" if number in fixed else TEXT
+        shown = slot if term.label == TEXT else f"<{term.label}>{inside}</>"
+        waiting[term.depth].append((term.group, f"({shown})?" if term.optional else shown))
+    return waiting[0][0][1]
 
-    def descendants(self) -> Iterator["Term"]:
-        """This term and all within it."""
-        pending = [self]
-        while pending:
-            term = pending.pop()
-            yield term
-            pending += term.children
-
-    def __str__(self) -> str:
-        inside = "".join(map(str, self.children))
-        if self.label == _GROUP:
-            return f"({inside}){'*' if self.optional else '+'}"
-        if self.label == TEXT:
-            texts = {block.text for block in self.blocks}
-            shown = texts.pop() if len(texts) == 1 else TEXT
-        else:
-            shown = f"<{self.label}>{inside}</>"
-        return f"({shown})?" if self.optional else shown
-
-
-def infer_wrapper(pages: Iterable[Block]) -> Term:
-    """An expression that matches all the pages, of which there must be at least one."""
-    terms = map(_literal, pages)
-    wrapper = next(terms)
-    for page in terms:
-        _merge(wrapper, page)
-    return wrapper
-
-
-def _literal(block: Block) -> Term:
-    return Term(block.label, [_literal(child) for child in block.children], [block])
-
-
-def _merge(term: Term, other: Term) -> Term:
-    """Generalise a term so that it also matches all that a term `_alike` to it does."""
-    term.blocks += other.blocks
-    term.optional |= other.optional
-    if term.children or other.children:
-        term.children = _align(term.children, other.children)
-    return term
-
-
-def _alike(one: Term, other: Term) -> bool:
-    """Whether two terms can be one part of a template: the same tag, around something in common."""
-    if one.label != other.label:
-        return False
-    if one.label == _GROUP:
-        return _same_run(one.children, other.children)
-    if not one.children or not other.children or one.children[0].label == other.children[0].label:
-        return True
-    return not _labels(one.children).isdisjoint(_labels(other.children))
-
-
-def _labels(terms: list[Term]) -> set[str]:
-    return set().union(*(_labels(t.children) if t.label == _GROUP else {t.label} for t in terms))
-
-
-def _same_run(terms: list[Term], others: list[Term]) -> bool:
-    return len(terms) == len(others) and all(map(_alike, terms, others))
-
-
-def _align(wrapper: list[Term], sample: list[Term]) -> list[Term]:
-    """One sequence that matches both. The terms that wait on either side are kept in reverse."""
-    aligned, ours, theirs = [], wrapper[::-1], sample[::-1]
-    while ours or theirs:
-        if ours and theirs and (_meet(ours, theirs) or _meet(theirs, ours)):
-            aligned.append(_merge(ours.pop(), theirs.pop()))
-        elif not (_take_repeat(aligned, theirs) or _take_repeat(aligned, ours)):
-            nearer = not theirs or (ours and _distance(ours, theirs) <= _distance(theirs, ours))
-            aligned.append((ours if nearer else theirs).pop())
-            aligned[-1].optional = True
-    return aligned
 
+@dataclass(eq=False, slots=True)
+class _Node:
+    """A term of one sample. Nodes with one parent share their `family`."""
+
+    term: Term
+    family: int
+    children: list["_Node"] = field(default_factory=list)
+    went_to: int = -1
 
-def _meet(waiting: list[Term], others: list[Term]) -> bool:
-    """Whether the next terms are alike, once one occurrence facing a group is made a group too."""
-    if _alike(waiting[-1], others[-1]):
-        return True
-    if waiting[-1].label == _GROUP and _starts_with(others, waiting[-1].children):
-        others.append(_take_group(others, len(waiting[-1].children)))
-        return True
-    return False
+    def kinds(self) -> set[Hashable]:
+        """The label, paired with each label that the content can begin with."""
+        kinds = set()
+        for child in self.children:
+            kinds.add((self.term.label, child.term.label))
+            if not child.term.optional:
+                return kinds
+        return kinds or {(self.term.label, None)}
 
 
-def _take_repeat(aligned: list[Term], waiting: list[Term]) -> bool:
-    """Resolve a mismatch as one more occurrence of the last aligned terms, if it is one."""
-    if not aligned or not waiting:
-        return False
-    if aligned[-1].label == _GROUP and _meet(aligned, waiting):
-        _merge(aligned[-1], waiting.pop())
-        return True
-    for size in range(1, min(_LONGEST_REPEAT, len(aligned)) + 1):
-        if _starts_with(waiting, aligned[-size:]):
-            group = _take_group(waiting, size)
-            while _same_run(aligned[-size:], group.children):
-                _merge(group, Term(_GROUP, aligned[-size:], []))
-                del aligned[-size:]
-            aligned.append(group)
-            return True
-    return False
+@dataclass(eq=False, slots=True)
+class _Place:
+    """A term in the making, and the nodes that have been aligned with it."""
 
+    nodes: list[_Node]
+    kinds: set[Hashable]
+    optional: bool
 
-def _starts_with(waiting: list[Term], run: list[Term]) -> bool:
-    return _same_run(waiting[: -len(run) - 1 : -1], run)
+    @property
+    def label(self) -> str:
+        return self.nodes[0].term.label
 
+    @property
+    def repeats(self) -> bool:
+        families = {node.family for node in self.nodes}
+        return len(families) < len(self.nodes) or any(node.term.repeats for node in self.nodes)
 
-def _take_group(waiting: list[Term], size: int) -> Term:
-    return Term(_GROUP, [waiting.pop() for _ in range(size)], [])
+    def merge(self, other: "_Place") -> None:
+        self.nodes += other.nodes
+        self.kinds |= other.kinds
+        self.optional |= other.optional
 
 
-def _distance(waiting: list[Term], others: list[Term]) -> int:
-    """How many waiting terms must be passed over to reach one like the other side's next."""
+@dataclass(eq=False, slots=True)
+class _Run:
+    """One place, or a repeated group of places. Runs are *alike* if they have a kind in common."""
+
+    places: list[_Place]
+    repeated: bool
+
+    def kinds(self) -> set[Hashable]:
+        if len(self.places) == 1:
+            return self.places[0].kinds
+        return set().union(*(place.kinds for place in self.places))
+
+    def labels(self) -> set[Hashable]:
+        return {place.label for place in self.places}
+
+    def absorb(self, records: Iterable[_Place]) -> None:
+        """Generalise this group until the places are one or more whole turns of it."""
+        members, cursor, is_first_turn = self.places, 0, not self.places
+        for place in records:
+            at = next((n for n, own in enumerate(members) if own.kinds & place.kinds), None)
+            if at is None:
+                place.optional |= not is_first_turn
+                members.insert(at := cursor, place)
+            else:
+                _loosen(members[cursor:at] if at >= cursor else members[cursor:] + members[:at])
+                members[at].merge(place)
+                is_first_turn = False
+            cursor = at + 1
+        _loosen(members[cursor:])
+
+
+class _Side:
+    """The runs that one side of an alignment has left, indexed by their kinds and labels."""
+
+    def __init__(self, runs: list[_Run]) -> None:
+        self.waiting, self._taken, self._ahead = deque(runs), 0, defaultdict(deque)
+        for position, run in enumerate(runs):
+            for key in run.kinds() | run.labels():
+                self._ahead[key].append(position)
+
+    def take(self) -> _Run:
+        run = self.waiting.popleft()
+        self._taken += 1
+        for key in run.kinds() | run.labels():
+            self._ahead[key].popleft()
+        return run
+
+    def leading(self, kinds: set[Hashable]) -> list[_Run]:
+        return list(takewhile(lambda run: run.kinds() & kinds, self.waiting))
+
+    def take_leading(self, kinds: set[Hashable]) -> list[_Run]:
+        return [self.take() for _ in self.leading(kinds)]
+
+    def count(self, keys: set[Hashable]) -> int:
+        return max(len(self._ahead[key]) for key in keys)
+
+    def distance(self, keys: set[Hashable]) -> float:
+        positions = (self._ahead[key][0] for key in keys if self._ahead[key])
+        return min(positions, default=inf) - self._taken
+
+    def has_surplus(self, other: "_Side") -> bool:
+        """Whether more runs like its next are left on this side than on the other."""
+        kinds = self.waiting and self.waiting[0].kinds()
+        return bool(kinds) and self.count(kinds) > other.count(kinds)
+
+
+def _nodes_of(sample: Sequence[Term]) -> list[_Node]:
+    nodes, path = [], [_Node(sample[0], 0)]
+    for term in sample:
+        del path[term.depth + 1 :]
+        nodes.append(_Node(term, id(path[-1]) if term.depth else id(nodes)))
+        path[-1].children.append(nodes[-1])
+        path.append(nodes[-1])
+    return nodes
+
+
+def _runs_of(siblings: list[_Node]) -> list[_Run]:
+    runs = []
+    for group, nodes in groupby(siblings, lambda node: node.term.group):
+        places = [_Place([node], node.kinds(), node.term.optional) for node in nodes]
+        runs += [_Run(places, True)] if group else (_Run([place], False) for place in places)
+    return runs
+
+
+def _align(wrapper: list[_Run], sample: list[_Run]) -> list[_Run]:
+    """One sequence that matches both."""
+    if len(wrapper) == len(sample) and all(map(_match_plainly, wrapper, sample)):
+        for own, other in zip(wrapper, sample):
+            own.places[0].merge(other.places[0])
+        return wrapper
+    aligned, latest, ours, theirs = [], {}, _Side(wrapper), _Side(sample)
+    while ours.waiting or theirs.waiting:
+        run = (
+            _extend_group(aligned, ours, theirs)
+            or _match(ours, theirs)
+            or _repeat(aligned, latest, theirs, ours)
+            or _repeat(aligned, latest, ours, theirs)
+            or _skip(ours, theirs)
+        )
+        latest |= dict.fromkeys(run.kinds(), len(aligned))
+        aligned.append(run)
+    return aligned
 
-    def first(term: Term) -> Term:
-        return first(term.children[0]) if term.label == _GROUP else term
 
-    ahead, sought = waiting[: -_LOOK_AHEAD - 1 : -1], first(others[-1])
-    return next((n for n, term in enumerate(ahead) if _alike(first(term), sought)), _LOOK_AHEAD)
+def _match_plainly(one: _Run, other: _Run) -> bool:
+    return not (one.repeated or other.repeated or one.kinds().isdisjoint(other.kinds()))
+
+
+def _extend_group(aligned: list[_Run], ours: _Side, theirs: _Side) -> _Run | None:
+    """The group that was aligned last, if either side has further turns of it."""
+    if not aligned or not aligned[-1].repeated:
+        return None
+    turns = [side.take_leading(aligned[-1].kinds()) for side in (ours, theirs)]
+    return _group([aligned.pop()], *turns) if any(turns) else None
+
+
+def _match(ours: _Side, theirs: _Side) -> _Run | None:
+    """The next runs as one, if they are alike, or share a label and have no better counterpart."""
+    if not ours.waiting or not theirs.waiting:
+        return None
+    one, other = ours.waiting[0], theirs.waiting[0]
+    if one.kinds().isdisjoint(other.kinds()):
+        has_counterpart = theirs.count(one.kinds()) or ours.count(other.kinds())
+        if has_counterpart or one.labels().isdisjoint(other.labels()):
+            return None
+    if one.repeated or other.repeated:
+        kinds = one.kinds() | other.kinds()
+        return _group(ours.take_leading(kinds), theirs.take_leading(kinds))
+    ours.take().places[0].merge(theirs.take().places[0])
+    return one
+
+
+def _repeat(aligned: list[_Run], latest: dict, side: _Side, other: _Side) -> _Run | None:
+    """A new group, if a side's surplus repeats all that is not optional since its like was seen."""
+    if not side.has_surplus(other):
+        return None
+    start = max(latest.get(kind, -1) for kind in side.waiting[0].kinds())
+    if start < 0:
+        return None
+    kinds = set().union(*(run.kinds() for run in aligned[start:]))
+    again = set().union(*(run.kinds() for run in side.leading(kinds)))
+    if not all(own.optional or own.kinds & again for run in aligned[start:] for own in run.places):
+        return None
+    while start and aligned[start - 1].kinds() & kinds:
+        start -= 1
+    record, aligned[start:] = aligned[start:], []
+    return _group(record, side.take_leading(kinds))
+
+
+def _skip(ours: _Side, theirs: _Side) -> _Run:
+    """The next run of the side with a surplus, or with less to pass over, made optional."""
+
+    def cost(side: _Side, other: _Side) -> tuple:
+        sought = other.waiting[0]
+        distances = side.distance(sought.kinds()), side.distance(sought.labels())
+        return not side.has_surplus(other), distances
+
+    both_wait = ours.waiting and theirs.waiting
+    skip_ours = cost(ours, theirs) <= cost(theirs, ours) if both_wait else ours.waiting
+    run = (ours if skip_ours else theirs).take()
+    _loosen(run.places)
+    return run
+
+
+def _group(*stretches: list[_Run]) -> _Run:
+    """A repeated group that matches each of the stretches."""
+    group = _Run([], repeated=True)
+    for stretch in stretches:
+        for repeated, runs in groupby(stretch, lambda run: run.repeated):
+            turns = [run.places for run in runs]
+            for records in turns if repeated else [[place for [place] in turns]]:
+                group.absorb(records)
+    return group
+
+
+def _loosen(places: list[_Place]) -> None:
+    for place in places:
+        place.optional = True
