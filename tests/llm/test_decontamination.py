@@ -15,7 +15,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support.rows import bag, listed
-from wardbook.llm import queries
+from wardbook.llm import decontamination, queries
 from wardbook.llm.decontamination import decontaminate, drop_contaminated
 from wardbook.llm.fm_index import FmIndex, WaveletTree, suffix_array
 
@@ -53,7 +53,28 @@ def test_the_query_matches_its_definition_without_a_shuffle(spark, folders):
     assert_matches_sql(result, sql, folders["medium"], "documents", "benchmark")
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 200, "block_bytes": 250}])
+def test_five_blocks_take_one_scan_and_one_index_per_shard(spark, monkeypatch):
+    read, indexed = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(decontamination, "FmIndex", lambda own: indexed.add(1) or FmIndex(own))
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    passages = [(n, " ".join(prose(n, 29))) for n in range(50)]
+    given = table(spark, passages[::7]).coalesce(1)
+    benchmark, block_bytes = table(spark, passages, ITEMS), 2_100
+    assert len(decontamination._blocks(benchmark, block_bytes)) == 5
+    scanned = given.mapInArrow(counted, given.schema)
+    marked = decontaminate(scanned, benchmark, block_bytes=block_bytes)
+    assert listed(marked, "item_ids") == [[str(n)] for n in range(0, 50, 7)]
+    assert (read.value, indexed.value) == (8, 1) and "Exchange" not in plan_of(marked)
+
+
+@pytest.mark.parametrize(
+    "sizes", [{}, {"shard_bytes": 200, "block_bytes": 250}, {"block_bytes": 90, "scan_bytes": 200}]
+)
 def test_any_shards_and_blocks_match_brute_force(spark, sizes):
     first, second = prose("first", 30), prose("second", 12)
     items = [(10, " ".join(first)), (9, " ".join(first[5:])), (2, ", ".join(second))]

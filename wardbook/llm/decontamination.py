@@ -1,5 +1,6 @@
 """Find and remove benchmark passages in training texts, with an FM-index per training shard."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.arrays import chunk_slices, nest, unnest
+from wardbook.llm.arrays import chunk_slices, nest, run_starts, unnest
 from wardbook.llm.fm_index import FmIndex
-from wardbook.llm.frames import fingerprint, share, use_small_batches, with_total_before
+from wardbook.llm.frames import Shared, fingerprint, with_total_before
 from wardbook.llm.spans import SPANS_TYPE, cut_spans, merge_spans
 from wardbook.llm.words import NOT_ALPHANUMERIC, Words
 from wardbook.operators.relational import union_all
@@ -19,10 +20,13 @@ from wardbook.sources.scratch import materialize
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 * 2**20
 BLOCK_BYTES = 4 * 2**20
+# A task holds about three times the benchmark's size in memory, up to this size.
+SCAN_BYTES = 128 * 2**20
 
 # In a shard's index, 0 ends the text, 1 stands between documents, and words start at 2.
 _BETWEEN_DOCUMENTS, _FIRST_WORD = 1, 2
 _HITS_TYPE = f"struct<n_words: long, spans: {SPANS_TYPE}, item_ids: array<string>, rest: string>"
+_NOTHING_QUOTED = pa.schema({"row": pa.int64(), "item_id": pa.string()}).empty_table()
 
 
 def decontaminate(
@@ -31,6 +35,7 @@ def decontaminate(
     window_words: int = WINDOW_WORDS,
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
+    scan_bytes: int = SCAN_BYTES,
 ) -> DataFrame:
     """Mark where the `text` of each document quotes a `text` of the benchmark.
 
@@ -42,35 +47,44 @@ def decontaminate(
     - `item_ids`: the distinct `item_id` of the items quoted, as sorted strings,
     - `clean_text`: the text without those words.
 
-    Each task indexes its documents in shards of about `shard_bytes`, and the corpus is not
-    shuffled. The benchmark is broadcast in blocks of about `block_bytes`. Each block after the
-    first costs another scan, and the hits of those scans are joined to the documents.
+    Each task indexes its documents in shards of about `shard_bytes`, once, and searches each index
+    with all blocks of the benchmark, which have about `block_bytes`. The corpus is scanned once and
+    not shuffled. At most `scan_bytes` of benchmark are broadcast at a time. Each further such part
+    costs a scan of its own, whose hits are joined to the documents.
 
-    Each row is judged by its text alone, so ids may be null or repeat. Null and empty texts have no
-    words, on either side. An item without an id is searched for but not listed. Other columns pass
-    through, unless they have one of the four names. Either table may be empty.
+    Each row is judged by its whole text alone, however long, so ids may be null or repeat. Null and
+    empty texts have no words, on either side. An item without an id is searched for but not listed.
+    Other columns pass through, unless they have one of the four names. Either table may be empty.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
+    rows, text = documents.alias("given"), F.col("given.text")
+    spans, item_ids = F.array().cast(SPANS_TYPE), F.array().cast("array<string>")
 
-    def hits_of(block: DataFrame, earlier_spans: Column) -> Column:
-        return _search(block, window_words, shard_bytes, F.col("given.text"), earlier_spans)
+    def broadcast(blocks: list[DataFrame]) -> list[Shared[_Phrases]]:
+        prepared = (_Phrases.of(block.toArrow(), window_words) for block in blocks)
+        return [Shared(documents.sparkSession, phrases) for phrases in prepared]
 
-    use_small_batches(documents.sparkSession)
-    rows = documents.alias("given")
-    spans, item_ids = F.array().cast(SPANS_TYPE), F.array().cast("array<string>")
-    last, *others = _blocks(benchmark, block_bytes)
+    def scan_apart(blocks: list[DataFrame]) -> DataFrame:
+        shared = broadcast(blocks)
+        found = _contaminated_texts(rows, _search(shared, shard_bytes, text, spans))
+        for phrases in shared:
+            phrases.release()
+        return found
+
+    blocks, per_scan = _blocks(benchmark, block_bytes), max(scan_bytes // block_bytes, 1)
+    last, *others = (blocks[at : at + per_scan] for at in range(0, len(blocks), per_scan))
     if others:
-        earlier = _hits_by_text(rows, [hits_of(block, spans) for block in others]).alias("earlier")
-        rows = rows.join(earlier, fingerprint("given.text") == F.col("earlier.content"), "left")
+        earlier = _hits_by_text(union_all(map(scan_apart, others))).alias("earlier")
+        rows = rows.join(earlier, fingerprint(text) == F.col("earlier.content"), "left")
         spans, item_ids = F.coalesce("earlier.spans", spans), F.coalesce("earlier.items", item_ids)
-    hits = hits_of(last, spans)
+    hits = _search(broadcast(last), shard_bytes, text, spans)
     marked = rows.withColumns(
         {
             "n_words": hits["n_words"],
             "hit_spans": hits["spans"],
             "item_ids": F.sort_array(F.array_union(hits["item_ids"], item_ids)),
-            "clean_text": F.coalesce(hits["rest"], "given.text"),
+            "clean_text": F.coalesce(hits["rest"], text),
         }
     )
     if others:
@@ -89,13 +103,16 @@ def drop_contaminated(
 
 @dataclass(frozen=True)
 class _Phrases:
-    """The distinct phrases of a block of items, as rows of indexes into its `vocabulary`.
+    """A block of items: their ids, and all their `words` as indexes into a `vocabulary`.
 
-    There is one matrix for each length of phrase, and beside it the item ids of each row.
+    For each length of phrase: where in the words each distinct one starts, in order, and the
+    indexes of the items that have it.
     """
 
+    item_ids: pa.Array
     vocabulary: pa.Array
-    by_length: list[tuple[np.ndarray, pa.ListArray]]
+    words: np.ndarray
+    by_length: dict[int, tuple[np.ndarray, pa.ListArray]]
 
     @classmethod
     def of(cls, items: pa.Table, window_words: int) -> "_Phrases":
@@ -103,15 +120,58 @@ class _Phrases:
         encoded = words.to_arrow().dictionary_encode()
         item, place = unnest(np.maximum(words.counts - window_words + 1, words.counts > 0))
         starts, lengths = words.offsets[item] + place, np.minimum(words.counts[item], window_words)
-        by_length = []
-        for length in np.unique(lengths):
-            chosen = lengths == length
-            windows = encoded.indices.to_numpy()[starts[chosen, None] + np.arange(length)]
-            phrases, phrase = np.unique(windows, axis=0, return_inverse=True)
-            phrase, holder = np.unique([phrase, item[chosen]], axis=1)
-            ids = items["item_id"].combine_chunks().take(holder)
-            by_length.append((phrases, nest(ids, np.searchsorted(phrase, range(len(phrases) + 1)))))
-        return cls(encoded.dictionary, by_length)
+        indexes, by_length = encoded.indices.to_numpy(), {}
+        for length in np.unique(lengths).tolist():
+            own = np.flatnonzero(lengths == length)
+            windows = _windows(indexes, starts[own], length).view(f"V{indexes.itemsize * length}")
+            _, first, phrase = np.unique(windows.ravel(), return_index=True, return_inverse=True)
+            at, holder = _distinct_pairs(starts[own[first[phrase]]], item[own])
+            bounds = run_starts(at)
+            holders = nest(holder.astype(np.int32), np.append(bounds, len(at)))
+            by_length[length] = at[bounds].astype(np.int32), holders
+        return cls(items["item_id"].combine_chunks(), encoded.dictionary, indexes, by_length)
+
+
+class _Shard:
+    """Some texts, and the FM-index over their words."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.words = Words(texts, NOT_ALPHANUMERIC, fold_case=True)
+        encoded, offsets = self.words.to_arrow().dictionary_encode(), self.words.offsets
+        symbols = encoded.indices.to_numpy() + _FIRST_WORD
+        self._index = FmIndex(np.insert(symbols, offsets[1:], _BETWEEN_DOCUMENTS))
+        self._vocabulary, self._text_starts = encoded.dictionary, offsets + np.arange(len(offsets))
+
+    def hits(self, phrases: _Phrases) -> Iterator[tuple[list[np.ndarray], pa.Table]]:
+        """For each length: the row, start and stop of every hit, and the items each row quotes."""
+        in_shard = pc.index_in(phrases.vocabulary, self._vocabulary)
+        symbols = pc.add(in_shard, _FIRST_WORD).fill_null(0).to_numpy()[phrases.words]
+        for length, (starts, holders) in phrases.by_length.items():
+            likely = np.flatnonzero(self._anchor_occurs(symbols, starts, length))
+            windows = _windows(symbols, starts[likely], length)
+            known = windows.all(axis=1)
+            which, positions = self._index.find(windows[known])
+            rows = np.searchsorted(self._text_starts, positions, side="right") - 1
+            begins = positions - self._text_starts[rows]
+            row, phrase = _distinct_pairs(rows, likely[known][which])
+            quoted = holders.take(phrase)
+            row, item = _distinct_pairs(row.repeat(quoted.value_lengths()), quoted.flatten())
+            items = pa.table({"row": row, "item_id": phrases.item_ids.take(item)})
+            yield [rows, begins, begins + length], items
+
+    def _anchor_occurs(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        """Whether each phrase's *anchor* occurs: a few words that it shares with its neighbours.
+
+        Searching those first spares most searches for the overlapping phrases themselves.
+        """
+        width = max(2 * length // 5, 1)
+        stride = length - width + 1
+        anchors = -(-starts // stride) * stride
+        firsts = run_starts(anchors)
+        windows, occurs = _windows(symbols, anchors[firsts], width), np.zeros(len(firsts), bool)
+        known = np.flatnonzero(windows.all(axis=1))
+        occurs[known[self._index.search(windows[known])[0]]] = True
+        return occurs.repeat(np.diff(firsts, append=len(starts)))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -126,62 +186,55 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [placed.where(block == number) for number in range(-(-total // block_bytes))]
 
 
-def _hits_by_text(rows: DataFrame, searches: list[Column]) -> DataFrame:
-    """What all the searches find in each contaminated text, under a fingerprint of the text."""
-    found = union_all(
-        materialize(
-            rows.select(fingerprint("text").alias("content"), F.inline(F.array(hits)))
-            .where(F.size("spans") > 0)
-            .select("content", "spans", "item_ids")
-            .dropDuplicates(["content"])
-        )
-        for hits in searches
+def _contaminated_texts(rows: DataFrame, hits: Column) -> DataFrame:
+    """What a search finds in each contaminated text, under a fingerprint of the text."""
+    return materialize(
+        rows.select(fingerprint("text").alias("content"), F.inline(F.array(hits)))
+        .where(F.size("spans") > 0)
+        .select("content", "spans", "item_ids")
+        .dropDuplicates(["content"])
     )
+
+
+def _hits_by_text(found: DataFrame) -> DataFrame:
     spans, items = F.flatten(F.collect_list("spans")), F.flatten(F.collect_list("item_ids"))
     merged = found.groupBy("content").agg(spans.alias("spans"), items.alias("items"))
     return merged.hint("rebalance")
 
 
 def _search(
-    block: DataFrame, window_words: int, shard_bytes: int, text: Column, earlier_spans: Column
+    blocks: list[Shared[_Phrases]], shard_bytes: int, text: Column, earlier_spans: Column
 ) -> Column:
-    phrases = share(block.sparkSession, _Phrases.of(block.toArrow(), window_words))
-
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        shards = chunk_slices(texts, shard_bytes)
+        phrases, shards = [block() for block in blocks], chunk_slices(texts, shard_bytes)
         return pa.concat_arrays(
-            [_search_shard(texts[rows], earlier[rows], phrases()) for rows in shards]
+            [_search_shard(texts[rows], earlier[rows], phrases) for rows in shards]
         )
 
     return F.arrow_udf(search, _HITS_TYPE)(text, earlier_spans)
 
 
-def _search_shard(texts: pa.Array, earlier: pa.ListArray, phrases: _Phrases) -> pa.StructArray:
-    words = Words(texts, NOT_ALPHANUMERIC, fold_case=True)
-    encoded = words.to_arrow().dictionary_encode()
-    symbols = encoded.indices.to_numpy() + _FIRST_WORD
-    index = FmIndex(np.insert(symbols, words.offsets[1:], _BETWEEN_DOCUMENTS))
-    text_starts = words.offsets + np.arange(len(words.offsets))
-    in_shard = pc.index_in(phrases.vocabulary, encoded.dictionary)
-    symbol_of = pc.add(in_shard, _FIRST_WORD).fill_null(0).to_numpy()
-
+def _search_shard(texts: pa.Array, earlier: pa.ListArray, blocks: list[_Phrases]) -> pa.StructArray:
+    shard = _Shard(texts)
     known = [pc.list_parent_indices(earlier), *earlier.flatten().flatten()]
-    intervals = [[column.to_numpy() for column in known]]
-    item_ids = [set() for _ in range(len(texts))]
-    for vocabulary_rows, holders in phrases.by_length:
-        translated = symbol_of[vocabulary_rows]
-        possible = np.flatnonzero(translated.all(axis=1))
-        which, positions = index.find(translated[possible])
-        rows = np.searchsorted(text_starts, positions, side="right") - 1
-        starts = positions - text_starts[rows]
-        intervals.append([rows, starts, starts + translated.shape[1]])
-        for row in np.unique(rows):
-            quoted = holders.take(np.unique(possible[which[rows == row]]))
-            item_ids[row].update(quoted.flatten().drop_null().unique().to_pylist())
-
+    intervals, quoted = [[column.to_numpy() for column in known]], [_NOTHING_QUOTED]
+    for phrases in blocks:
+        for found, items in shard.hits(phrases):
+            intervals.append(found)
+            quoted.append(items)
     spans = merge_spans(*np.concatenate(intervals, axis=1), len(texts))
-    listed = pa.array([sorted(ids) for ids in item_ids], pa.list_(pa.string()))
+    rows, item_ids = pa.concat_tables(quoted).drop_null().sort_by("row").columns
+    listed = nest(item_ids.combine_chunks(), np.searchsorted(rows, np.arange(len(texts) + 1)))
     return pa.StructArray.from_arrays(
-        [words.counts, spans, listed, cut_spans(words, spans)],
+        [shard.words.counts, spans, listed, cut_spans(shard.words, spans)],
         ["n_words", "spans", "item_ids", "rest"],
     )
+
+
+def _windows(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    return words[starts[:, None] + np.arange(length)]
+
+
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray | pa.Array) -> tuple[np.ndarray, ...]:
+    """Pairs of numbers below 2**31, sorted and without repeats."""
+    return np.divmod(np.unique(firsts << 32 | np.asarray(seconds)), 2**32)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from wardbook.llm.arrays import run_starts, unnest
+from wardbook.llm.arrays import offsets_of, run_starts, unnest
 
 SAMPLE_EVERY = 16
 
@@ -75,8 +75,7 @@ class FmIndex:
         text = np.append(symbols, 0).astype(np.int32)
         suffixes = suffix_array(text)
         counts = np.bincount(text)
-        self._length = len(text)
-        self._smaller = np.cumsum(counts) - counts
+        self._smaller = offsets_of(counts)
         self._preceding = WaveletTree(text[suffixes - 1], len(counts))
         sampled = suffixes % SAMPLE_EVERY == 0
         self._sampled, self._samples = RankedBits(sampled), suffixes[sampled]
@@ -86,15 +85,20 @@ class FmIndex:
 
         Each symbol of a phrase must occur somewhere in the sequence.
         """
+        alive, bounds = self.search(phrases)
+        which, nth = unnest(bounds[1] - bounds[0])
+        return alive[which], self._locate(bounds[0][which] + nth)
+
+    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By backward search: the rows of `phrases` that occur, and their ranges of suffixes."""
         alive = np.arange(len(phrases))
-        bounds = np.repeat([[0], [self._length]], len(phrases), axis=1)
-        for column in reversed(range(phrases.shape[1])):
+        bounds = self._smaller[phrases[:, -1] + np.array([[0], [1]])]
+        for column in reversed(range(phrases.shape[1] - 1)):
             symbols = phrases[alive, column]
             bounds = self._smaller[symbols] + self._preceding.rank(symbols, bounds)
             matching = bounds[0] < bounds[1]
             alive, bounds = alive[matching], bounds[:, matching]
-        which, nth = unnest(bounds[1] - bounds[0])
-        return alive[which], self._locate(bounds[0][which] + nth)
+        return alive, bounds
 
     def _locate(self, rows: np.ndarray) -> np.ndarray:
         """Walk each suffix back through the text until it reaches one whose position is kept."""

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +54,21 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, 3 * CHUNK_BYTES)
 
 
-def share(spark: SparkSession, record: Record) -> Callable[[], Record]:
-    """Broadcast a dataclass of bounded size. Tasks call the result to get it.
+class Shared(Generic[Record]):
+    """A broadcast dataclass of bounded size, which tasks get by calling this.
 
     Only its fields are broadcast, since an executor may not be able to import its class.
     """
-    kind, fields = type(record), spark.sparkContext.broadcast(vars(record))
-    return lambda: kind(**fields.value)
+
+    def __init__(self, spark: SparkSession, record: Record) -> None:
+        self._kind, self._fields = type(record), spark.sparkContext.broadcast(vars(record))
+
+    def __call__(self) -> Record:
+        return self._kind(**self._fields.value)
+
+    def release(self) -> None:
+        """Free every copy, once no task will need it again."""
+        self._fields.destroy()
 
 
 @contextmanager

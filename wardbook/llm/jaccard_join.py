@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from math import log
 
 import numpy as np
@@ -49,8 +50,8 @@ def jaccard_join(
     those are divided into Voronoi cells and joined (`regions`, `voronoi`). `bucket_postings` and
     `task_weight` bound the shingles that a task holds in either step, and do not affect results.
 
-    Rows without an id are left out. Of rows that share an id, the greatest text counts. No other
-    column is read, and an empty table gives an empty table.
+    A text of any length is shingled whole. Rows without an id are left out. Of rows that share an
+    id, the greatest text counts. No other column is read, and an empty table gives an empty table.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
@@ -113,13 +114,7 @@ def _first_pivots(
     puts rare ones early. Two sets of similarity t share one among the first n - ceil(t n) + 1
     shingles of each, so they meet if each joins the regions of those. Most join only their own.
     """
-
-    def postings_of(doc_ids: np.ndarray, chunk: pa.Array) -> Postings:
-        shingles, offsets = shingle_sets(chunk, width)
-        # Shingles that collide in 32 bits merely share a pivot, which loses no link.
-        hashes = shingles.view(np.uint64)
-        return Postings(hashes.astype(np.uint32), hashes, np.repeat(doc_ids, np.diff(offsets)))
-
+    postings_of = partial(_shingle_postings, width=width)
     census = take_census(texts, postings_of, bucket_postings)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,6 +154,13 @@ def _first_pivots(
     return per_bucket(named, census(), take_prefixes, schema)
 
 
+def _shingle_postings(doc_ids: np.ndarray, texts: pa.Array, width: int) -> Postings:
+    shingles, offsets = shingle_sets(texts, width)
+    # Shingles that collide in 32 bits merely share a pivot, which loses no link.
+    hashes = shingles.view(np.uint64)
+    return Postings(hashes.astype(np.uint32), hashes, np.repeat(doc_ids, np.diff(offsets)))
+
+
 def _regions_with_company(profiles: DataFrame, threshold: float) -> DataFrame:
     """For each document, the `regions` in which another has a size that allows a link."""
     # Linked sets differ in size by at most the threshold, and so by at most one class.

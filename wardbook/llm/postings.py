@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import document_chunks, run_starts, scramble
-from wardbook.llm.frames import share, use_small_batches
+from wardbook.llm.frames import Shared
 
 PACKED = "bucket long, n long, planes binary"
 BUCKET_POSTINGS = 1_000_000
 HOT_KEYS = 2**18
 
-_HOT_IN_CHUNK = 16
+# A key is reported by each chunk that has it this often, and is hot once seen half as often.
+_COMMON_IN_CHUNK = 16
+# Other keys are counted in a sample of documents. It has about this many postings, and in a large
+# corpus this many for each bucket, so that a key which would fill 2% of a bucket is surely seen.
+_SAMPLED_POSTINGS, _SAMPLED_PER_BUCKET = 1_000_000, 1_024
 _LEAST_ROW_POSTINGS = 64
 _SIEVE_BITS = 22
 
@@ -88,36 +92,35 @@ class Census:
 
 def take_census(
     texts: DataFrame, postings_of: Callable[[np.ndarray, pa.Array], Postings], bucket_postings: int
-) -> Callable[[], Census]:
+) -> Shared[Census]:
     """Count the postings of all (`doc_id`, `text`) rows, and find the `HOT_KEYS` commonest keys.
 
-    The census is broadcast. It only balances the work, and has no effect on any result.
+    A key may be common within a few chunks, or be spread thinly over all. So each chunk reports
+    the exact counts of its common keys and weighted counts of the other keys of sampled documents,
+    and Spark adds those up. The census is broadcast. It only balances the work, and has no effect
+    on any result.
     """
+    per_document = _SAMPLED_POSTINGS / max(texts.count(), 1)
+    least_rate = min(_SAMPLED_PER_BUCKET / bucket_postings, 1)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for chunk in document_chunks(batches):
             postings = postings_of(*chunk)
             total += len(postings.keys)
-            ordered = np.sort(postings.keys)
-            starts = run_starts(ordered)
-            counts = np.diff(starts, append=len(ordered))
-            hot = counts >= _HOT_IN_CHUNK
-            keys = ordered[starts[hot]].astype(np.uint64)
-            found, entries = _look_up(postings.keys, keys)
-            holders = np.full(len(keys), np.iinfo(np.int64).max)
-            np.minimum.at(holders, entries, postings.doc_ids[found])
-            yield pa.record_batch({"key": keys.view(np.int64), "n": counts[hot], "holder": holders})
-        yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "n": [total], "holder": [0]})
-
-    use_small_batches(texts.sparkSession)
-    # The total has a null key and the highest count, and so comes first.
+            yield _report(postings, _sample_weights(postings.doc_ids, per_document, least_rate))
+        everything = {"n": [total], "seen": [_COMMON_IN_CHUNK], "holder": [0]}
+        yield pa.record_batch({"key": pa.nulls(1, pa.int64()), **everything})
+
+    # The total has a null key, and comes first.
     commonest = (
-        texts.mapInArrow(tally, "key long, n long, holder long")
+        texts.mapInArrow(tally, "key long, n long, seen long, holder long")
         .groupBy("key")
-        .agg(F.sum("n").alias("n"), F.min("holder").alias("holder"))
-        .orderBy(F.desc("n"), "key")
+        .agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"), F.min("holder").alias("holder"))
+        .where(2 * F.col("seen") >= _COMMON_IN_CHUNK)
+        .orderBy(F.isnotnull("key"), F.desc("n"), "key")
         .limit(1 + HOT_KEYS)
+        .drop("seen")
         .toArrow()
     )
     buckets = sum(commonest["n"][:1].to_pylist()) // bucket_postings + 1
@@ -125,7 +128,7 @@ def take_census(
     keys = commonest["key"][1:].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     holders = commonest["holder"][1:].to_numpy()[order]
-    return share(texts.sparkSession, Census(buckets, bundle, keys[order], holders))
+    return Shared(texts.sparkSession, Census(buckets, bundle, keys[order], holders))
 
 
 def first_holders(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -166,6 +169,31 @@ def per_bucket(
     return packed.groupBy("bucket").applyInArrow(work, schema)
 
 
+def _sample_weights(doc_ids: np.ndarray, per_document: float, least_rate: float) -> np.ndarray:
+    """How many postings each stands for, which is 0 unless its document is sampled."""
+    firsts = run_starts(doc_ids)
+    lengths = np.diff(firsts, append=len(doc_ids))
+    one_in = (1 / np.clip(per_document / lengths, least_rate, 1)).astype(np.uint32)
+    return np.repeat(one_in * (scramble(~doc_ids[firsts]) % one_in == 0), lengths)
+
+
+def _report(postings: Postings, weights: np.ndarray) -> pa.RecordBatch:
+    """A chunk's common and sampled keys, with how often each occurs and was `seen`."""
+    ordered = np.sort(postings.keys)
+    later = ordered[_COMMON_IN_CHUNK - 1 :]
+    common = later[later == ordered[: len(later)]]
+    keys = np.union1d(common, postings.keys[weights > 0]).astype(np.uint64)
+    found, entries = _look_up(postings.keys, keys)
+    exact, estimated, seen = (
+        np.bincount(entries, amounts).astype(np.int64)
+        for amounts in (None, weights[found], weights[found] > 0)
+    )
+    holders = np.full(len(keys), np.iinfo(np.int64).max)
+    np.minimum.at(holders, entries, postings.doc_ids[found])
+    n, seen = np.where(exact >= _COMMON_IN_CHUNK, exact, [estimated, seen])
+    return pa.record_batch({"key": keys.view(np.int64), "n": n, "seen": seen, "holder": holders})
+
+
 def _rows(buckets: np.ndarray, planes: np.ndarray) -> pa.Table:
     starts = run_starts(buckets)
     shares = [share.copy().tobytes() for share in np.split(planes, starts, axis=1)[1:]]

@@ -29,10 +29,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from each `text` the words in its `repeated_spans`, and add those as `removed_spans`.
 
-    The rest of a text keeps its spacing and line breaks. A null text, a text shorter than a window
-    and a row without a `doc_id` stay as they are, and the last is no source of repeats either. Of
-    rows that share an id, only one with the greatest text is returned. Other columns pass through;
-    one named `removed_spans` is replaced. An empty table gives an empty table.
+    The rest of a text keeps its spacing and line breaks, and a text of any length is read whole. A
+    null text, a text shorter than a window and a row without a `doc_id` stay as they are, and the
+    last is no source of repeats either. Of rows that share an id, only one with the greatest text
+    is returned. Other columns pass through; one named `removed_spans` is replaced. An empty table
+    gives an empty table.
     """
     documents = one_row_per_id(documents)
     found = repeated_spans(documents, window_words, bucket_postings)
@@ -67,7 +68,7 @@ def repeated_spans(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
+    texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     census = take_census(
         texts, lambda ids, chunk: _windows(ids, chunk, window_words)[0], bucket_postings
     )
