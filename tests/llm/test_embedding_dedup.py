@@ -5,7 +5,9 @@ import pytest
 from tests.llm.support import classes_of, stored, table, with_clashing_columns
 from tests.support.rows import listed
 from wardbook.llm import queries
-from wardbook.llm.binary_codes import Bands, Codec
+from wardbook.llm.arrays import unnest
+from wardbook.llm.bands import Bands
+from wardbook.llm.binary_codes import Codec
 from wardbook.llm.cliques import central_cliques
 from wardbook.llm.embedding_dedup import embedding_duplicates
 from wardbook.sources.scratch import scratch_scope
@@ -17,8 +19,21 @@ def units(vectors):
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-def pairs_at(cosine, count, generator):
-    one, noise = units(generator.normal(size=(2, count, 64)))
+def cloud(background, count, generator, directions=1):
+    """Unit vectors, any two of which have about this cosine if they share their direction."""
+    shared = np.eye(64)[np.arange(count) % directions]
+    own = units(generator.normal(size=(count, 64)))
+    return units(np.sqrt(background) * shared + np.sqrt(1 - background) * own)
+
+
+def seats(cells):
+    """The row of each seat in the bands, and a number for its band and cell."""
+    rows, band = unnest(cells.value_lengths().to_numpy())
+    return rows, (band << 32) + cells.flatten().to_numpy()
+
+
+def pairs_at(cosine, count, generator, background=0.0):
+    one, noise = cloud(background, count, generator), generator.normal(size=(count, 64))
     aside = units(noise - one * (one * noise).sum(axis=1, keepdims=True))
     return one, cosine * one + np.sqrt(1 - cosine**2) * aside
 
@@ -31,27 +46,67 @@ def assert_matches_brute_force(result, rows):
     assert sorted(listed(result)) == sorted((k, n, c, k == c) for k, (n, c) in classes.items())
 
 
-@pytest.mark.parametrize("cosine", [0.0, 0.6, 0.98])
-def test_estimates_are_unbiased_and_as_precise_as_their_bounds_say(cosine):
-    one, other = pairs_at(cosine, 1, np.random.default_rng(1))
-    errors = []
+@pytest.mark.parametrize(
+    ("cosine", "background"), [(0.0, 0), (0.6, 0), (0.98, 0), (0.9, 0.85), (0.98, 0.85)]
+)
+def test_estimates_are_unbiased_and_as_precise_as_their_bounds_say(cosine, background):
+    one, other = pairs_at(cosine, 1, np.random.default_rng(1), background)
+    centre, errors = np.sqrt(background) * np.eye(64)[0], []
     for seed in range(400):
         codec = Codec(bits=64, confidence=1, seed=seed)
-        signs, factors = codec.encode(np.concatenate([one, other]))
+        signs, factors = codec.encode(np.concatenate([one, other]) - centre)
         deviation = codec.margin(factors, 64, cosine)[0, 1]
         errors.append((codec.estimate(signs, factors)[0, 1] - cosine) / deviation)
     assert abs(np.mean(errors)) < 0.15 and 0.85 < np.std(errors) < 1.15
 
 
-@pytest.mark.parametrize("cells", [10, 10**4, 10**8])
-def test_recall_at_the_threshold_holds_for_labels_of_any_size(cells):
-    codec, generator = Codec(), np.random.default_rng(2)
-    bands = Bands.plan(codec, cells, 0.98, miss_rate=1e-5)
-    signs, factors = codec.encode(np.concatenate(pairs_at(0.98, 1000, generator)))
+@pytest.mark.parametrize("bits", [1, 6, 11, 15])
+@pytest.mark.parametrize("cosine", [0.999, 0.98, 0.85, 0.5])
+def test_residuals_share_a_cell_as_often_as_is_reckoned(bits, cosine):
+    bands, pairs = Bands.at(0.5, 1e-5), pairs_at(cosine, 2_000, np.random.default_rng(5))
+    one, other = (np.array(bands.cells(side, bits, 10).to_pylist())[:, :10] for side in pairs)
+    assert (one == other).mean() == pytest.approx(bands.chance(bits, np.arccos(cosine)), abs=0.012)
+
+
+@pytest.mark.parametrize("background", [0, 0.7, 0.85])
+@pytest.mark.parametrize("size", [2_560, 10**6, 10**10])
+def test_recall_at_the_threshold_holds_for_labels_of_any_size(size, background):
+    codec, bands, generator = Codec(), Bands.at(0.98, 1e-5), np.random.default_rng(2)
+    plan = bands.plan(cloud(background, 512, generator), size, 256)
+    residuals = np.concatenate(pairs_at(0.98, 1000, generator, background)) - plan.centre
+    signs, factors = codec.encode(residuals)
     in_doubt = codec.estimate(signs, factors) + codec.margin(factors, codec.bits, 0.98) >= 0.98
-    meeting = (bands.cells(signs[:1000]) == bands.cells(signs[1000:])).any(axis=1)
-    assert (meeting & in_doubt.diagonal(1000)).mean() >= 0.995
-    assert not np.triu(in_doubt[:1000, :1000], 1).any()
+    cells = bands.cells(residuals, plan.bits, plan.bands).to_pylist()
+    meeting = [any(a == b for a, b in zip(*pair)) for pair in zip(cells, cells[1000:])]
+    assert (meeting & in_doubt.diagonal(1000)).mean() >= 0.999
+    assert np.triu(in_doubt[:1000, :1000], 1).mean() <= background / 10_000
+
+
+@pytest.mark.parametrize("background", [0.7, 0.85])
+def test_work_stays_near_linear_when_vectors_share_a_direction(background):
+    codec, bands, tile_rows = Codec(), Bands.at(0.98, 1e-5), []
+    for size, most_screened in [(20_000, 0.3), (200_000, 0.05)]:
+        vectors = cloud(background, size, np.random.default_rng(6))
+        plan = bands.plan(vectors[:512], size, 256)
+        rows, cells = seats(bands.cells(vectors - plan.centre, plan.bits, plan.bands))
+        names, counts = np.unique(cells, return_counts=True)
+        tile_rows.append((counts * np.ceil(counts / 512)).sum())
+        assert (counts**2).sum() < most_screened * size**2
+        signs, factors = codec.encode(vectors[rows[cells == names[counts.argmax()]]] - plan.centre)
+        bounds = codec.estimate(signs, factors) + codec.margin(factors, codec.bits, 0.98)
+        assert np.triu(bounds >= 0.98, 1).mean() < 0.005
+    assert tile_rows[1] <= 20 * tile_rows[0]
+
+
+@pytest.mark.parametrize(("background", "directions"), [(0.85, 1), (0.85, 3), (0.96, 1)])
+def test_vectors_around_shared_directions_match_brute_force(spark, background, directions):
+    generator = np.random.default_rng(7)
+    around = cloud(background, 2_500, generator, directions)
+    near = around[:300] + generator.normal(0, 0.025, (300, 64))
+    central = [cloud(tight, 20, generator) for tight in (0.93, 0.96, 0.98, 1)]
+    rows = [(n, own.tolist(), 1) for n, own in enumerate(np.concatenate([around, near, *central]))]
+    found = embedding_duplicates(table(spark, rows, VECTORS), cell_rows=48, block_rows=128)
+    assert_matches_brute_force(found, rows)
 
 
 def test_the_query_matches_brute_force(spark, folders):

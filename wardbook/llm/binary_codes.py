@@ -4,13 +4,19 @@ A code holds the signs of a randomly rotated vector, and stands for the nearest
 Its *factor* is the cosine between corner and vector. Over the choice of rotation, corner / factor
 has the vector as its mean, and an error that is orthogonal to it with length sqrt(1/factor² - 1).
 Each vector gets two codes under independent rotations. The product of one vector's first estimate
-and another's second is then an unbiased estimate of their cosine that needs neither vector.
+and another's second is then an unbiased estimate of their inner product that needs neither vector.
+
+What is encoded is a unit vector's *residual* from a centre, and the residual's length is stored as
+a third factor. The error then shrinks with the spread of the vectors around that centre.
 """
 
 from dataclasses import dataclass, field
 
 import numpy as np
 
+# Estimates are worked out in single precision.
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Codec:
@@ -21,25 +27,32 @@ class Codec:
     seed: int = 0
     _cache: dict = field(default_factory=dict, repr=False, compare=False)
 
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For unit vectors in rows: their signs as (vector, code, bit), and two factors each."""
-        bits = max(self.bits, -(-units.shape[1] // 8) * 8)
+    def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For residuals in rows: their signs as (vector, code, bit), and three factors each."""
+        bits = max(self.bits, -(-residuals.shape[1] // 8) * 8)
         rotations, _ = self._rotations(bits)
-        rotated = (units @ rotations[:, : units.shape[1]]).swapaxes(0, 1)
-        return rotated > 0, np.abs(rotated).sum(axis=2) / np.sqrt(bits)
+        rotated = (residuals @ rotations[:, : residuals.shape[1]]).swapaxes(0, 1)
+        lengths = np.linalg.norm(residuals, axis=1, keepdims=True)
+        along_corners = np.abs(rotated).sum(axis=2) / np.sqrt(bits)
+        cosines = np.divide(along_corners, lengths, np.ones_like(along_corners), where=lengths > 0)
+        return rotated > 0, np.hstack([cosines, lengths]).astype(np.float32)
 
     def estimate(self, signs: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        """Unbiased estimates of the cosine of every two of the encoded vectors."""
-        bits = signs.shape[2]
-        lengths = (np.sqrt(bits) * factors[:, :, None]).astype(np.float32)
-        corners = np.where(signs, 1 / lengths, -1 / lengths)
-        return corners[:, 0] @ self._rotations(bits)[1] @ corners[:, 1].T
+        """Unbiased estimates of the cosine of every two unit vectors encoded around one centre."""
+        bits, lengths = signs.shape[2], factors[:, 2]
+        sides = (lengths[:, None] / factors[:, :2] / bits**0.5)[:, :, None]
+        corners = np.where(signs, sides, -sides)
+        products = corners[:, 0] @ self._rotations(bits)[1] @ corners[:, 1].T
+        return products + _cosines_if_orthogonal(lengths)
 
     def margin(self, factors: np.ndarray, bits: int, cosine: float) -> np.ndarray:
         """How far each estimate may be from the truth, if the true cosine is `cosine` or more."""
-        first, second = np.maximum(factors**-2 - 1, 0).astype(np.float32).T
-        variance = (1 - cosine**2) * np.add.outer(first, second) + np.outer(first, second)
-        return self.confidence * np.sqrt(variance / (bits - 1))
+        first, second = np.maximum(factors[:, :2] ** -2 - 1, 0).T
+        greatest = np.outer(factors[:, 2], factors[:, 2])
+        least = np.clip(cosine - _cosines_if_orthogonal(factors[:, 2]), 0, greatest)
+        variance = (greatest**2 - least**2) * np.add.outer(first, second)
+        variance += greatest**2 * np.outer(first, second)
+        return self.confidence * np.sqrt(variance / (bits - 1)) + _ROUNDING
 
     def _rotations(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
         """Two uniformly random rotations, and the one that leads from the first to the second."""
@@ -51,24 +64,7 @@ class Codec:
         return self._cache[bits]
 
 
-@dataclass(frozen=True)
-class Bands:
-    """Subsets of code bits, one per row of `positions`. Vectors that agree on one are compared."""
-
-    positions: np.ndarray
-
-    @classmethod
-    def plan(cls, codec: Codec, cells: float, cosine: float, miss_rate: float) -> "Bands":
-        """Bands that each make about `cells` cells, and enough of them that a pair of this
-        cosine agrees on none with a probability of about `miss_rate`.
-        """
-        width = int(np.ceil(np.log2(max(cells, 1))))
-        agreeing = (1 - np.arccos(cosine) / np.pi) ** width
-        count = 1 if agreeing == 1 else int(np.ceil(np.log(miss_rate) / np.log1p(-agreeing)))
-        generator = np.random.default_rng(codec.seed)
-        return cls(np.array([generator.permutation(2 * codec.bits)[:width] for _ in range(count)]))
-
-    def cells(self, signs: np.ndarray) -> np.ndarray:
-        """The cell of each encoded vector in each band."""
-        chosen = signs.reshape(len(signs), -1)[:, self.positions]
-        return chosen @ (1 << np.arange(self.positions.shape[1]))
+def _cosines_if_orthogonal(lengths: np.ndarray) -> np.ndarray:
+    """The cosine of two unit vectors exceeds this by the inner product of their residuals."""
+    halves = (1 - lengths**2) / 2
+    return np.add.outer(halves, halves)

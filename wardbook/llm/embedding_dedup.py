@@ -4,14 +4,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import nest
-from wardbook.llm.binary_codes import Bands, Codec
+from wardbook.llm.bands import INNER, Bands
+from wardbook.llm.binary_codes import Codec
 from wardbook.llm.cliques import central_cliques
-from wardbook.llm.frames import end_phase, fingerprint, might_be_among, one_row_per_id
+from wardbook.llm.frames import end_phase, fingerprint, might_be_among, one_row_per_id, uniform
 from wardbook.llm.linking import FINDINGS, copy_groups, findings_of, link_classes, tiled
 from wardbook.sources.scratch import materialize
 
@@ -26,6 +26,7 @@ def embedding_duplicates(
     miss_rate: float = 1e-5,
     cell_rows: int = 256,
     block_rows: int = 512,
+    sample_rows: int = 512,
     codec: Codec | None = None,
 ) -> DataFrame:
     """Link rows with an equal `label` whose `embedding` has a cosine of `threshold` or more.
@@ -33,9 +34,11 @@ def embedding_duplicates(
     Returns one row per `vec_id`, with `n_links` (the vectors that it links with directly),
     `component_id` (the smallest id that its links reach) and `kept` (whether that is its own).
 
-    1. Copies are folded, and each distinct vector is encoded once (`binary_codes`).
-    2. Bands of code bits deal each label into cells of about `cell_rows` rows. There are enough
-       bands to miss only `miss_rate` of the pairs at the threshold, however large a label is.
+    1. Copies are folded, and each distinct vector is encoded once, as its residual from the centre
+       of its label (`binary_codes`).
+    2. Each label is dealt into cells of about `cell_rows` rows, in enough `bands` to miss only
+       `miss_rate` of the pairs at the threshold. Its centre and the fineness of its cells are
+       fitted on about `sample_rows` of its vectors, which affects only the work.
        A crowded cell is cut into blocks of about `block_rows`, and each two blocks form a tile.
        The core of a crowd of near copies needs no tiles of its own (`cliques`).
     3. In each tile, codes and factors alone rule out the pairs whose upper confidence bound is
@@ -60,19 +63,19 @@ def embedding_duplicates(
         .select("id", "content", F.xxhash64("label", F.size("embedding")).alias("space"))
     )
     groups = copy_groups(usable, "space")
-    largest = groups.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    bands = Bands.plan(codec, largest / cell_rows, threshold, miss_rate)
-
     embeddings = rows.select(F.col("id").alias("member"), "embedding")
-    encoded = end_phase(_encode(embeddings.join(groups, "member"), codec, bands))
+    bands = Bands.at(threshold, miss_rate, codec.seed)
+    plans = _plans(groups, embeddings, bands, cell_rows, sample_rows)
+    members = embeddings.join(groups.drop("content"), "member").join(plans, "space", "left")
+    encoded = end_phase(_encode(members, codec, bands))
     sizes = _seats(encoded).groupBy(*_CELL).agg(F.count("*").alias("size"))
     unusual = materialize(sizes.where(~F.col("size").between(2, block_rows)))
-    crowds = _with_vectors(_crowds(encoded, unusual, bands), embeddings)
+    crowds = _with_vectors(_crowds(encoded, unusual), embeddings)
     cliques = central_cliques(crowds, threshold)
     tiles = _deal(encoded, unusual, cliques, block_rows)
     doubts = end_phase(
         tiles.groupBy("tile").applyInArrow(
-            lambda tile: _screen(tile, codec, bands, threshold),
+            lambda tile: _screen(tile, codec, threshold),
             "tile long, member long, copies long, doubts binary",
         )
     )
@@ -92,46 +95,67 @@ def embedding_duplicates(
     )
 
 
+def _plans(
+    groups: DataFrame, embeddings: DataFrame, bands: Bands, cell_rows: int, sample_rows: int
+) -> DataFrame:
+    """The `bands.Plan` of each `space` that is too large to be one cell."""
+
+    def plan(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("member").combine_chunks()
+        found = bands.plan(_units(sample["embedding"].chunk(0)), sample["n"][0].as_py(), cell_rows)
+        return pa.Table.from_pylist([{"space": sample["space"][0].as_py(), **found._asdict()}])
+
+    sizes = groups.groupBy("space").agg(F.count("*").alias("n"))
+    large = groups.join(materialize(sizes.where(F.col("n") > cell_rows)), "space")
+    drawn = materialize(large.where(uniform(bands.seed, "member") * F.col("n") < sample_rows))
+    samples = _with_vectors(drawn.select("member", "space", "n"), embeddings).groupBy("space")
+    schema = "space long, centre array<double>, bits long, bands long"
+    return end_phase(samples.applyInArrow(plan, schema))
+
+
 def _encode(members: DataFrame, codec: Codec, bands: Bands) -> DataFrame:
+    """The `codes`, `factors` and `cells` of each member. One without a plan has only `INNER`."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = pc.list_value_length(batch["embedding"])
-            for length in lengths.unique():
-                alike = batch.filter(pc.equal(lengths, length))
-                vectors = _scaled(alike["embedding"])
-                signs, factors = codec.encode(vectors / np.linalg.norm(vectors, axis=1)[:, None])
+            shapes = np.column_stack([batch["embedding"].value_lengths(), batch["bits"]])
+            for shape in np.unique(shapes, axis=0):
+                alike, bits = batch.filter((shapes == shape).all(axis=1)), int(shape[1])
+                residuals = _units(alike["embedding"]) - (_matrix(alike["centre"]) if bits else 0)
+                signs, factors = codec.encode(residuals)
                 yield pa.record_batch(
                     {
                         **{name: alike[name] for name in ("member", "copies", "space")},
                         "codes": _pack_rows(signs.reshape(len(signs), -1)),
                         "factors": _as_lists(factors),
-                        "cells": _as_lists(bands.cells(signs)),
+                        "cells": bands.cells(residuals, bits, alike["bands"].to_numpy()),
                     }
                 )
 
-    return members.drop("content").mapInArrow(
+    return members.fillna(0, ["bits", "bands"]).mapInArrow(
         encode,
         "member long, copies long, space long, "
-        "codes binary, factors array<double>, cells array<long>",
+        "codes binary, factors array<float>, cells array<int>",
     )
 
 
 def _seats(encoded: DataFrame) -> DataFrame:
-    return encoded.select("*", F.posexplode("cells").alias("band", "cell")).drop("cells")
+    return encoded.select("*", F.posexplode("cells").alias("band", "cell"))
 
 
 def _with_vectors(members: DataFrame, embeddings: DataFrame) -> DataFrame:
     return members.join(embeddings.where(might_be_among(members, "member")), "member")
 
 
-def _crowds(encoded: DataFrame, unusual: DataFrame, bands: Bands) -> DataFrame:
-    """The members whose cell is crowded in most bands. The fullest of those names their `crowd`."""
+def _crowds(encoded: DataFrame, unusual: DataFrame) -> DataFrame:
+    """The members most of whose cells are crowded, or the inner one. The fullest is its `crowd`."""
+    is_crowded = (2 * F.count("*") > F.col("bands")) | (F.min("cell") == INNER)
     return materialize(
-        _seats(encoded)
+        _seats(encoded.withColumn("bands", F.size("cells")))
         .join(unusual.where(F.col("size") > 1), _CELL)
-        .groupBy("member", "copies")
-        .agg(F.count("*").alias("bands"), F.max(F.struct("size", *_CELL)).alias("fullest"))
-        .where(2 * F.col("bands") > len(bands.positions))
+        .groupBy("member", "copies", "bands")
+        .agg(is_crowded.alias("is_crowded"), F.max(F.struct("size", *_CELL)).alias("fullest"))
+        .where("is_crowded")
         .select("member", "copies", F.xxhash64("fullest").alias("crowd"))
     )
 
@@ -146,7 +170,9 @@ def _deal(encoded: DataFrame, unusual: DataFrame, cliques: DataFrame, block_rows
     clique_sizes = seats.dropna(subset="leader").groupBy(*_CELL, "leader").count()
     cores = clique_sizes.groupBy(*_CELL).agg(F.max(F.struct("count", "leader")).alias("core"))
     size, core_size = F.col("size"), F.zeroifnull("core.count")
-    planned = seats.join(materialize(unusual.join(cores, _CELL, "left")), _CELL, "left")
+    planned = seats.withColumn("cells", F.slice("cells", 1, F.col("band"))).join(
+        materialize(unusual.join(cores, _CELL, "left")), _CELL, "left"
+    )
     return tiled(
         planned.where(~size.eqNullSafe(1)),
         in_core=F.coalesce(F.col("leader") == F.col("core.leader"), F.lit(False)),
@@ -156,11 +182,12 @@ def _deal(encoded: DataFrame, unusual: DataFrame, cliques: DataFrame, block_rows
         F.xxhash64(*_CELL, "tile").alias("tile"),
         F.when(F.col("tile.low") != F.col("tile.high"), F.col("block")).alias("side"),
         F.coalesce("leader", "member").alias("leader"),
-        *("band", "member", "copies", "codes", "factors"),
+        F.col("cells").alias("earlier_cells"),
+        *("member", "copies", "codes", "factors"),
     )
 
 
-def _screen(tile: pa.Table, codec: Codec, bands: Bands, threshold: float) -> pa.Table:
+def _screen(tile: pa.Table, codec: Codec, threshold: float) -> pa.Table:
     """The members that may have a link here, in order, with a bit for each of those members."""
     tile = tile.sort_by("member").combine_chunks()
     signs = _unpack_rows(tile["codes"]).reshape(len(tile), 2, -1)
@@ -168,10 +195,10 @@ def _screen(tile: pa.Table, codec: Codec, bands: Bands, threshold: float) -> pa.
     margins = codec.margin(factors, signs.shape[2], threshold)
     one, other = np.nonzero(np.triu(codec.estimate(signs, factors) + margins >= threshold, 1))
     # A pair belongs to its clique, or else to the tile of its blocks in its first common cell.
-    separations = [tile["leader"].to_numpy(), *bands.cells(signs).T[: tile["band"][0].as_py()]]
+    separations = [tile["leader"].to_numpy(), *_matrix(tile["earlier_cells"].chunk(0)).T]
     if not tile["side"].null_count:
         separations.append(tile["side"].to_numpy())
-    for cells in separations:
+    for cells in separations if len(one) else []:
         apart = cells[one] != cells[other]
         one, other = one[apart], other[apart]
     doubts = np.zeros((len(tile), len(tile)), bool)
@@ -184,9 +211,12 @@ def _screen(tile: pa.Table, codec: Codec, bands: Bands, threshold: float) -> pa.
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("member").combine_chunks()
     vectors = _scaled(tile["embedding"].chunk(0))
-    products = vectors @ vectors.T
-    cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
-    linked = np.triu(_unpack_rows(tile["doubts"])[:, : len(tile)] & (cosines >= threshold))
+    squares = (vectors * vectors).sum(axis=1)
+    linked = np.triu(_unpack_rows(tile["doubts"])[:, : len(tile)])
+    for row in np.flatnonzero(linked.any(axis=1)):
+        others = np.flatnonzero(linked[row])
+        products = (vectors[others] * vectors[row]).sum(axis=1)
+        linked[row, others] = products / np.sqrt(squares[others] * squares[row]) >= threshold
     return findings_of(tile["member"].to_numpy(), tile["copies"].to_numpy(), linked | linked.T)
 
 
@@ -196,6 +226,11 @@ def _scaled(embeddings: pa.ListArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
 
 
+def _units(embeddings: pa.ListArray) -> np.ndarray:
+    vectors = _scaled(embeddings)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
