@@ -1,10 +1,39 @@
+from collections import Counter
+from zlib import crc32
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.support import plan_of, stored, table, with_clashing_columns
+from tests.llm.support import plan_of, prose, stored, table, with_clashing_columns
 from tests.support.rows import listed
 from wardbook.llm import gru, queries
-from wardbook.llm.language_id import train_language_model
+from wardbook.llm.language_id import (
+    LanguageModel,
+    train_language_model,
+    training_sample,
+    training_segments,
+)
+
+
+def plain_probabilities(network, text):
+    """The textbook equations, a byte at a time, and the mean over all bytes."""
+
+    def states(side, segment):
+        state = np.zeros(network.recurrent.shape[2])
+        for byte in segment:
+            read = np.split(network.inputs[side, byte], 3)
+            recalled = np.split(network.recurrent[side] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-read[n] - recalled[n])) for n in (0, 1))
+            state = update * state + (1 - update) * np.tanh(read[2] + reset * recalled[2])
+            yield network.outputs[side] @ state
+
+    data, labels = text.encode(), []
+    for segment in (data[at : at + 64] for at in range(0, len(data), 64)):
+        for forward, backward in zip(states(0, segment), [*states(1, segment[::-1])][::-1]):
+            odds = np.exp(forward + backward + network.bias[:, 0])
+            labels.append(odds / odds.sum())
+    return np.mean(labels, axis=0)
 
 
 def test_backpropagation_agrees_with_finite_differences():
@@ -31,6 +60,61 @@ def test_a_position_sees_both_sides_but_not_the_padding():
     assert np.allclose(labels[:3], network.probabilities(sequences[:3]))
 
 
+def test_predictions_equal_a_plain_version_and_ties_go_to_the_first_language(spark):
+    network = gru.Network.random(5, 3, np.random.default_rng(1))
+    network = network._replace(inputs=10 * network.inputs)
+    texts = ["a", "é😀" * 30, *(" ".join(prose(n, 7 * n)) for n in range(1, 9))]
+    rows = table(spark, enumerate(texts))
+    found = listed(LanguageModel(tuple("xyz"), network).identify(rows), "lang_pred", "score")
+    pooled = [plain_probabilities(network, text) for text in texts]
+    assert found == [("xyz"[own.argmax()], pytest.approx(own.max(), abs=2e-5)) for own in pooled]
+    undecided = LanguageModel(tuple("xyz"), network._replace(outputs=0 * network.outputs))
+    assert set(listed(undecided.identify(rows), "lang_pred", "score")) == {("x", 0.33333)}
+
+
+def test_twenty_texts_in_very_many_rows_teach_both_languages(spark):
+    texts = [(["abc", "cba"][n % 2] * (9 + n), ["up", "down"][n % 2]) for n in range(20)]
+    pool = spark.createDataFrame([(n, *own) for n, own in enumerate(texts)], ["n", "text", "lang"])
+    rows = spark.range(400_000).join(pool, F.col("id") % 20 == F.col("n"))
+    identified = train_language_model(rows, steps=80).identify(pool)
+    assert listed(identified, "lang_pred") == [language for _, language in texts]
+
+
+def test_the_sample_is_balanced_and_has_every_language_however_rare(spark):
+    rows = [(n, f"text {n}", None, "common") for n in range(5_000)]
+    rows += [(n, f"text {n % 300}", None, "copied") for n in range(5_000)]
+    rows += [(n, "123", None, "rare") for n in range(5_000)] + [(0, "one", None, "rare")]
+    sample = listed(training_sample(table(spark, rows), 200), "lang", "text")
+    shares = Counter(language for language, _ in set(sample))
+    assert len(sample) == shares.total() == 200 and shares["rare"] == 1
+    assert 80 < shares["copied"] < 120
+    assert sorted(listed(training_sample(table(spark, rows), 1), "lang")) == sorted(shares)
+
+
+def test_training_reads_every_byte_and_makes_up_for_a_language_with_little_text(spark):
+    filler, short = " ".join(prose(0, 100_000)), "é😀" * 40
+    rows = table(spark, [(1, filler, None, "long"), (2, short, None, "short")])
+    languages, segments = training_segments(training_sample(rows, 10))
+    read = [b"".join(listed(segments.where(f"language = {n}"), "segment")) for n in (0, 1)]
+    assert languages == ("long", "short") and read[0] == filler.encode()
+    assert len(read[1]) > len(read[0]) / 3
+    identified = train_language_model(rows, steps=40).identify(rows)
+    assert listed(identified, "lang_pred") == ["long", "short"]
+
+
+def test_held_out_labels_change_no_row(spark, input_dir, output_dir):
+    def result(folder, held_out_label):
+        rows = [(n, ["abc", "cba"][n % 2] * (5 + n), None, "ab"[n % 2]) for n in range(60)]
+        held_out = [crc32(str(n).encode()) % 4 == 2 for n in range(60)]
+        rows = [(*row[:3], held_out_label) if held else row for row, held in zip(rows, held_out)]
+        table(spark, rows).write.parquet(f"{folder}/documents.parquet")
+        found = sorted(listed(queries.document_languages(spark, folder)))
+        assert [row[1] for row in found] == held_out
+        return found
+
+    assert result(input_dir, "a") == result(output_dir, "other")
+
+
 def test_held_out_documents_are_identified(spark, folders):
     result = queries.document_languages(spark, folders["medium"])
     assert "Exchange" not in plan_of(result) and plan_of(result).count("predict(") == 1

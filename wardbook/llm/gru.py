@@ -115,23 +115,19 @@ class _Step(NamedTuple):
     state: np.ndarray
 
 
-def train(
-    sequences: np.ndarray,
-    classes: np.ndarray,
-    hidden: int,
-    steps: int,
-    seed: int,
-    batch: int = 64,
-    learning_rate: float = 0.03,
+def descend(
+    start: Network, sequences: np.ndarray, classes: np.ndarray, rates: np.ndarray, batch: int
 ) -> Network:
-    """Fit a network to sequences of classes 0, 1 and so on, with Adam and a falling rate."""
-    generator = np.random.default_rng(seed)
-    network = Network.random(hidden, classes.max() + 1, generator)
+    """The network after one step of Adam for each of the learning `rates`.
+
+    The steps go round the sequences in order, in batches of `batch` or as many as cover them all.
+    """
+    network = Network(*(weights.copy() for weights in start))
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, steps + 1):
-        drawn = generator.integers(len(classes), size=batch)
+    shape = len(rates), max(batch, -(-len(classes) // len(rates)))
+    for step, drawn in enumerate(np.resize(np.arange(len(classes)), shape), start=1):
         gradients = network.gradients(sequences[:, drawn], classes[drawn])
-        rate = learning_rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        rate = rates[step - 1] * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, gradient, mean, square in zip(network, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)

@@ -1,5 +1,6 @@
 """Identify the language of texts with a bidirectional recurrent network over their bytes."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,15 +10,18 @@ from pyspark.sql import functions as F
 
 from wardbook.llm import gru
 from wardbook.llm.arrays import chunk_slices, unnest, utf8
-from wardbook.llm.frames import uniform, use_small_batches
+from wardbook.llm.frames import end_phase, uniform
+from wardbook.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCUMENTS = 4_000
 
 _MAX_LANGUAGES = 2_000
 _SEGMENT_BYTES = 64
-_SEGMENTS_PER_DOCUMENT = 4
 _SEGMENTS_AT_ONCE = 512
+_ROUNDS, _BATCH, _LEARNING_RATE = 5, 64, 0.03
+# Weights are averaged as whole multiples of this, whose sum is the same in any order.
+_WEIGHT_UNIT = 2.0**-24
 _HAS_LETTER = r"\p{L}"
 
 
@@ -47,7 +51,6 @@ class LanguageModel:
             names = np.where(scores > 0, likeliest, UNDETERMINED)
             return pa.StructArray.from_arrays([names, scores.round(5)], ["language", "score"])
 
-        use_small_batches(documents.sparkSession)
         readable = F.when(F.col("text").rlike(_HAS_LETTER), F.col("text"))
         found = F.arrow_udf(predict, "language string, score double")(readable)
         return documents.withColumns({"lang_pred": found["language"], "score": found["score"]})
@@ -63,6 +66,7 @@ class LanguageModel:
         return sums / np.maximum([[len(text)] for text in encoded], 1)
 
 
+@scratch_scope()
 def train_language_model(
     documents: DataFrame,
     max_documents: int = MAX_TRAINING_DOCUMENTS,
@@ -70,38 +74,93 @@ def train_language_model(
     steps: int = 300,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn the values of `lang` from the `text` of at most `max_documents` documents.
+    """Learn the values of `lang` from every byte of the `training_sample`.
 
-    The sample favours rare languages so that all are about equally present, and takes a few
-    segments from anywhere in each text. It depends on the texts and the seed alone. Rows without
-    a language or without a letter are ignored, and copies of a text give the same segments.
+    Its segments are shuffled into *lanes* of bounded size. Training takes `steps` in a few rounds.
+    In each, a share of the lanes set out from the same weights, a task each, and their results are
+    averaged. Longer texts thus make more lanes, and neither a task nor the caller holds them all.
+
+    The model depends only on the different labelled texts and the seed. Without any, as for an
+    empty table, it knows no language.
     """
-    labelled = documents.select("lang", "text").dropna(subset="lang")
-    frequencies = labelled.groupBy("lang").count().head(_MAX_LANGUAGES + 1)
-    if len(frequencies) > _MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} different values")
-    counts = F.create_map(*(F.lit(value) for row in frequencies for value in row))
-    priority = uniform(seed, "text") * counts.cast("map<string, long>")[F.col("lang")]
-    last_start = F.greatest(F.length("text") - _SEGMENT_BYTES, F.lit(0))
-    starts = (uniform(seed, "text", F.lit(n)) * last_start for n in range(_SEGMENTS_PER_DOCUMENT))
-    segments = [F.substring("text", start.cast("int") + 1, _SEGMENT_BYTES) for start in starts]
-    sample = (
-        labelled.where((priority <= max_documents) & F.col("text").rlike(_HAS_LETTER))
-        .select("lang", F.array(*segments).alias("segments"), priority.alias("priority"))
-        .distinct()
-        .orderBy("priority", "lang")
-        .limit(max_documents)
-        .collect()
-    )
-    if not sample:
+    sample = training_sample(documents, max_documents, seed)
+    languages, segments = training_segments(sample)
+    if not languages:
         return LanguageModel((), None)
-    languages, classes = np.unique([row.lang for row in sample], return_inverse=True)
-    pieces = [piece.encode()[:_SEGMENT_BYTES] for row in sample for piece in row.segments]
-    sequences, owners = _segments(pieces)
-    network = gru.train(
-        sequences.T, classes[owners // _SEGMENTS_PER_DOCUMENT], hidden_units, steps, seed
+    rates = np.linspace(_LEARNING_RATE, 0, steps, endpoint=False)
+    rounds = np.array_split(rates, min(_ROUNDS, steps))
+    needed = -(-segments.count() // (len(rounds[0]) * _BATCH))
+    shares = min(needed, len(rounds))
+    lanes = -(-needed // shares)
+    network = gru.Network.random(hidden_units, len(languages), np.random.default_rng(seed))
+    for number, own_rates in enumerate(rounds):
+        share = segments.where(F.pmod("draw", F.lit(shares)) == number % shares)
+        dealt = share.repartitionById(lanes, F.pmod(F.hash("draw"), F.lit(lanes)))
+        network = _train_lanes(network, dealt, own_rates)
+    return LanguageModel(languages, network)
+
+
+def training_sample(documents: DataFrame, max_documents: int, seed: int = 0) -> DataFrame:
+    """The `lang`, whole `text` and random `draw` of at most `max_documents` different texts.
+
+    Languages get about equal shares, as far as they have texts, and each gets at least one even
+    beyond the bound. Copies of a text count once. Rows without a language or a letter are ignored.
+    """
+    labelled = documents.select("lang", "text", uniform(seed, "lang", "text").alias("draw"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
+    draws = end_phase(usable.select("lang", "draw").distinct())
+    languages = materialize(
+        draws.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("least"))
+    )
+    if (count := languages.count()) > _MAX_LANGUAGES:
+        raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} different values")
+    expected_rank = (F.col("draw") - F.col("least")) * F.col("n")
+    ranked = draws.join(F.broadcast(languages), "lang").orderBy(expected_rank, "draw", "lang")
+    chosen = ranked.limit(max(max_documents, count)).select("lang", "draw")
+    return end_phase(labelled.join(F.broadcast(chosen), ["lang", "draw"]).distinct())
+
+
+def training_segments(sample: DataFrame) -> tuple[tuple[str, ...], DataFrame]:
+    """The languages in order, and every `segment` of the texts with its `language` and a `draw`.
+
+    The segments of a language with less text than the average are repeated to make up for it.
+    """
+    n_segments = F.sum(F.ceil(F.octet_length("text") / _SEGMENT_BYTES))
+    sizes = dict(sorted(sample.groupBy("lang").agg(n_segments).collect()))
+    languages = tuple(sizes)
+    repeats = [max(sum(sizes.values()) // (len(sizes) * size), 1) for size in sizes.values()]
+
+    def cut(texts: pa.Array) -> pa.Array:
+        width = _SEGMENT_BYTES
+        pieces = [[own[at : at + width] for at in range(0, len(own), width)] for own in utf8(texts)]
+        return pa.array(pieces, pa.list_(pa.binary()))
+
+    language = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
+    copies = F.sequence(F.lit(1), F.get(F.lit(repeats).cast("array<long>"), "language"))
+    pieces = F.posexplode(F.arrow_udf(cut, "array<binary>")("text")).alias("nth", "segment")
+    return languages, materialize(
+        sample.select("draw", language.cast("int").alias("language"), pieces)
+        .withColumn("copy", F.explode(copies))
+        .select("language", "segment", F.xxhash64("draw", "nth", "copy").alias("draw"))
     )
-    return LanguageModel(tuple(languages.tolist()), network)
+
+
+def _train_lanes(start: gru.Network, lanes: DataFrame, rates: np.ndarray) -> gru.Network:
+    """The mean of the networks that each partition of segments leads to."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            lane = pa.concat_batches(batches).sort_by("draw")
+            sequences, classes = _segments(utf8(lane["segment"]))[0].T, lane["language"].to_numpy()
+            weights = np.concatenate(gru.descend(start, sequences, classes, rates, _BATCH), None)
+            units = np.rint(weights / _WEIGHT_UNIT).astype(np.int64)
+            yield pa.record_batch({"place": np.arange(len(units)), "units": units})
+
+    trained = lanes.mapInArrow(train, "place long, units long").groupBy("place")
+    means = trained.agg((F.sum("units") / F.count("*") * _WEIGHT_UNIT).cast("float")).toArrow()
+    ends = np.cumsum([weights.size for weights in start])
+    pieces = np.split(means.sort_by("place")[1].to_numpy(), ends[:-1])
+    return gru.Network(*(piece.reshape(old.shape) for piece, old in zip(pieces, start)))
 
 
 def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
