@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from wardbook.llm.arrays import CHUNK_BYTES
 from wardbook.llm.chat_template import ChatTemplate
-from wardbook.llm.frames import use_small_batches
+from wardbook.llm.frames import end_phase, nullable_key, with_total_before
 from wardbook.llm.spans import SPANS_TYPE
 
 KINDS = ("message", "delta", "edit", "regenerate")
@@ -32,6 +32,7 @@ SECTION_TURNS = 1_000
 _MESSAGE, _DELTA, _EDIT, _REGENERATE = range(len(KINDS))
 _SECTION_START = -1
 _NEVER = -(2**63)
+_PIECE, _ORDER = ["conv_id", "section", "piece"], ["turn", "seq", "kind", "role", "text"]
 _PARTS = f"section long, part long, whole boolean, text string, loss_spans {SPANS_TYPE}"
 _DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -55,8 +56,9 @@ def format_conversations(
 
     `loss_spans` are the code points of that text which hold what the `loss_roles` said. Nearly
     every conversation gives one row, which is marked `whole`. A huge one is spread over tasks in
-    sections of `section_turns` turns, and a section is cut between turns into parts of about
-    `part_chars`. Its rows, ordered by `section` and `part`, concatenate to its text.
+    sections of `section_turns` turns, and further if many messages share a turn. It is cut between
+    messages into parts of about `part_chars`, so a message of any length stays whole. Its rows,
+    ordered by `section` and `part`, concatenate to its text.
 
     A null role or text is empty, and a null `conv_id` is one conversation. Null turns come last,
     and events without a `seq` first in their turn. Ties go by kind, role and text, and every
@@ -76,17 +78,18 @@ def format_conversations(
     )
 
     def render(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
+        for (conv_id, section, piece), own in groupby(rows, itemgetter(*_PIECE)):
             first, key = next(own), {"conv_id": conv_id, "section": section}
             parts = _render(_fold(chain([first], own)), template, loss_roles, part_chars)
-            for number, part in enumerate(parts):
+            for number, part in enumerate(parts, start=piece << 32):
                 is_cut = first["kind"] == _SECTION_START or len(part["text"]) >= part_chars
                 yield {**key, "part": number, "whole": number == 0 and not is_cut, **part}
 
+    log = _in_pieces(log, 2 * section_turns)
     ordered = (
         log.unionByName(_section_starts(log), allowMissingColumns=True)
-        .repartition("conv_id", "section")
-        .sortWithinPartitions(*log.columns)
+        .repartition(*_PIECE)
+        .sortWithinPartitions(*_PIECE, *_ORDER)
     )
     return _map_rows(ordered, render, f"conv_id long, {_PARTS}")
 
@@ -118,26 +121,43 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         return (digest(row["conv_id"], [row]) if row["whole"] else row for row in rows)
 
     def digest_cut(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, digested), own in groupby(rows, itemgetter("conv_id", "n_turns")):
-            yield from own if digested else [digest(conv_id, own)]
-
-    mixed = _map_rows(formatted, digest_whole, f"conv_id long, {_PARTS}, {_DIGESTS}")
-    ordered = mixed.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return _map_rows(ordered, digest_cut, f"conv_id long, {_DIGESTS}")
+        return (digest(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
+
+    mixed = end_phase(_map_rows(formatted, digest_whole, f"conv_id long, {_PARTS}, {_DIGESTS}"))
+    parts = mixed.where(F.isnull("n_turns")).repartition("conv_id")
+    ordered = parts.sortWithinPartitions("conv_id", "section", "part")
+    rest = _map_rows(ordered, digest_cut, f"conv_id long, {_DIGESTS}")
+    return mixed.dropna(subset="n_turns").select(rest.columns).union(rest)
+
+
+def _in_pieces(log: DataFrame, messages: int) -> DataFrame:
+    """Add a `piece`, which is 0 except in sections with more than so many `messages`."""
+    begins = (F.col("kind") == _MESSAGE).cast("long")
+    keyed = log.withColumn("key", nullable_key("conv_id", "section"))
+    crowded = end_phase(keyed.groupBy("key").agg(F.sum(begins).alias("n")).where(f"n > {messages}"))
+    if crowded.isEmpty():
+        return log.withColumn("piece", F.lit(0))
+    # An event delivered twice must not fall on both sides of a cut.
+    events, is_numbered = keyed.join(crowded, "key", "semi"), F.col("seq") != _NEVER
+    events = events.where(is_numbered).distinct().union(events.where(~is_numbered))
+    counted = with_total_before(events, "begun", begins, _ORDER, ["key"])
+    pieces = counted.select(*log.columns, F.floor((F.col("begun") + begins) / messages))
+    others = keyed.join(crowded, "key", "anti")
+    return others.select(*log.columns, F.lit(0).alias("piece")).union(pieces)
 
 
 def _section_starts(log: DataFrame) -> DataFrame:
-    """A first event for each section of a cut conversation, at the last rewind of earlier ones."""
+    """A first event for each piece of a cut conversation, at the last rewind of earlier ones."""
     rewound = F.max(F.when(F.col("kind").isin(_EDIT, _REGENERATE), F.col("seq")))
     conversation = Window.partitionBy("conv_id")
-    earlier = conversation.orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = conversation.orderBy("section", "piece").rowsBetween(Window.unboundedPreceding, -1)
     inherited = F.coalesce(F.max("seq").over(earlier), F.lit(_NEVER))
     return (
-        log.groupBy("conv_id", "section")
+        log.groupBy(*_PIECE)
         .agg(rewound.alias("seq"))
-        .withColumns({"seq": inherited, "sections": F.count("*").over(conversation)})
-        .where(F.col("sections") > 1)
-        .select("conv_id", "section", "seq", F.lit(_SECTION_START).alias("kind"))
+        .withColumns({"seq": inherited, "pieces": F.count("*").over(conversation)})
+        .where(F.col("pieces") > 1)
+        .select(*_PIECE, "seq", F.lit(_SECTION_START).alias("kind"))
     )
 
 
@@ -197,5 +217,4 @@ def _map_rows(
                 waiting, size = [], 0
         yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
 
-    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
