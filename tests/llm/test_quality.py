@@ -1,11 +1,18 @@
+import re
+from collections import Counter
+from itertools import pairwise
+from math import exp, log1p, log2, sqrt
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, prose, stored, table, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, plan_of, prose, stored, table, with_clashing_columns
 from tests.support.rows import bag, listed
 from wardbook.llm import queries
-from wardbook.llm.quality import fit_bradley_terry, train_quality_model
+from wardbook.llm.quality import fit_bradley_terry, rank_corpus, train_quality_model
+from wardbook.llm.text_features import measure
 
 LABELS = "doc_id long, quality int"
 
@@ -17,6 +24,69 @@ def corpus(spark):
     return table(spark, enumerate(texts)), table(spark, labels, LABELS)
 
 
+def plain_features(text):
+    data = (text or "").encode()
+    words, lines, size = data.lower().split(), data.split(b"\n"), max(len(data), 1)
+    classes = rb"a-z\x80-\xff A-Z 0-9 \s \n .,;: !? |/\\_=- #$%&*+<>@^~`{}[\]".split()
+    triples, count = list(zip(words, words[1:], words[2:])), max(len(words), 1)
+    return [
+        *(sqrt(len(re.findall(b"[%s]" % kind, data)) / size) for kind in classes),
+        -sum(n / size * log2(n / size) for n in Counter(data).values()) / 8,
+        min(log1p(len(words)) / 5, 1),
+        min(sum(map(len, words)) / count / 20, 1),
+        sum(len(word) <= 3 for word in words) / count,
+        sum(one == other for one, other in pairwise(words)) / count,
+        (len(words) - len(set(words))) / count,
+        (len(triples) - len(set(triples))) / max(len(triples), 1),
+        sum(len(line) * (n - 1) for line, n in Counter(lines).items()) / size,
+    ]
+
+
+def plain_strength(text, weights):
+    hinges = [max(value - knot / 5, 0) for value in plain_features(text) for knot in range(5)]
+    return sum(weight * hinge for weight, hinge in zip(weights, hinges))
+
+
+def test_features_equal_a_plain_version():
+    texts = [*ODD_TEXTS, "A a b c\nd\nA a b c", "c c " * 9, bytes(range(128)).decode(), "x" * 900]
+    expected = np.array([plain_features(text) for text in texts])
+    assert measure(pa.array(texts)) == pytest.approx(expected)
+
+
+def test_scores_and_the_cutoff_equal_a_plain_version_despite_wrong_labels(spark):
+    documents, _ = corpus(spark)
+    labels = {n: int((n % 4 > 0) != (n % 11 == 0)) for n in range(150)}
+    ranked = rank_corpus(documents, table(spark, labels.items(), LABELS))
+    model, texts = ranked.model, listed(documents, "text")
+    strengths = [plain_strength(text, model.weights) for text in texts]
+    scores = [1 / (1 + exp(model.cutoff - strength)) for strength in strengths]
+    expected = [(n, pytest.approx(score), score >= 0.5) for n, score in enumerate(scores)]
+    assert sorted(listed(ranked.scores())) == expected and "Python" not in plan_of(ranked.scores())
+    assert listed(model.classify(documents), "doc_id", "score", "predicted") == expected
+    assert listed(ranked.accepted(), "doc_id") == [n for n, _, accepted in expected if accepted]
+
+    def mistakes(cutoff):
+        return sum((strengths[n] >= cutoff) != label for n, label in labels.items())
+
+    assert mistakes(model.cutoff) == min(map(mistakes, strengths))
+
+
+@pytest.mark.parametrize(("quantile", "rejected"), [(0.25, 20), (0.45, 20), (0.55, 80), (1, 100)])
+def test_texts_that_tie_at_the_quantile_all_go_to_the_nearer_side(spark, quantile, rejected):
+    texts = ["### " * 9] * 20 + ["some words ### ###"] * 60 + ["some words of plain prose"] * 20
+    documents, labels = table(spark, enumerate(texts)), table(spark, [(0, 0), (99, 1)], LABELS)
+    kept = rank_corpus(documents, labels, reject_quantile=quantile).accepted()
+    assert listed(kept, "doc_id") == list(range(rejected, 100))
+
+
+def test_rows_that_share_an_id_are_each_judged_by_their_own_text(spark):
+    documents, labels = corpus(spark)
+    good, bad = listed(documents, "text")[199], listed(documents, "text")[196]
+    extra = [(key, text) for key in (1, 4, None) for text in (good, bad)]
+    kept = rank_corpus(documents.union(table(spark, extra)), labels).accepted()
+    assert (bag(kept, "text")[good], bag(kept, "text")[bad], kept.count()) == (4, 0, 153)
+
+
 def test_the_weights_behind_noisy_preferences_are_recovered():
     generator, weights = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     differences = generator.normal(size=(50_000, 3))

@@ -29,6 +29,7 @@ def plan_mix(
     max_copies: int = MAX_COPIES,
     length_tilt: float = 1.0,
     seed: int = 0,
+    ids_only: bool = False,
 ) -> DataFrame:
     """Decide how often the mix takes each document, by its `doc_id`, `source` and `text`.
 
@@ -43,10 +44,13 @@ def plan_mix(
     The tilt acts on `size ** length_tilt`. At 1, long documents carry most of a change. At 0,
     entropy is measured per word, and all documents of a source get the same rate.
 
-    A null source is a source of its own. A null or empty text has size 0 and is taken once. Rows
-    that agree in id and size, null ids included, are rounded alike. Other columns pass through,
-    unless they have one of the five names. An empty table gives an empty table. Texts are not
-    shuffled while the table of sources is small enough for Spark to broadcast.
+    A null source is a source of its own. A null or empty text has size 0 and is taken once, and a
+    text of any length is counted and taken whole. Rows that agree in id and size, null ids
+    included, are rounded alike. An empty table gives an empty table.
+
+    Other columns pass through, unless they have one of the five names. For that, the words are
+    counted a second time, which spares the texts a shuffle while the table of sources is small
+    enough for Spark to broadcast. With `ids_only`, only `doc_id` stays, and they are counted once.
     """
     if max_copies < 1 or budget_share < 0:
         raise ValueError("At least one copy must be allowed, and the budget cannot be negative")
@@ -58,6 +62,8 @@ def plan_mix(
     plan = materialize(tilt.round(sizes, tilt.solve(histogram, targets)))
 
     rows = documents.select(F.struct("*").alias("row"), *measured)
+    if ids_only:
+        rows = sizes.withColumn("row", F.struct("doc_id"))
     added = {name: F.col(name) for name in ("size", "source_size", "target")}
     row = F.col("row")
     for name, value in {**added, "rate": tilt.rate(), "copies": tilt.copies()}.items():

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import chunk_slices, nest
-from wardbook.llm.frames import use_small_batches
+from wardbook.llm.frames import might_be_among
 from wardbook.llm.text_features import FEATURES, measure
 from wardbook.operators.relational import join_summary, union_all
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import materialize, scratch_scope
 
 MAX_LABELLED = 20_000
 OPPONENTS = 4
@@ -34,7 +34,7 @@ class QualityModel:
     weights: np.ndarray
     cutoff: float = 0.0
 
-    def strength(self, text: str = "text") -> Column:
+    def strength(self, text: Column | str = "text") -> Column:
         """The strength of each whole text."""
 
         def rate(texts: pa.Array) -> pa.Array:
@@ -44,9 +44,9 @@ class QualityModel:
 
         return F.arrow_udf(rate, "double")(text)
 
-    def score(self, text: str = "text") -> Column:
-        """The probability that a text is preferred to one that lies exactly at the cutoff."""
-        return 1 / (1 + F.exp(self.cutoff - self.strength(text)))
+    def score(self, strength: Column) -> Column:
+        """The probability that a text of this strength is preferred to one at the cutoff."""
+        return 1 / (1 + F.exp(self.cutoff - strength))
 
     def classify(self, documents: DataFrame) -> DataFrame:
         """Add, or replace, `score` and `predicted`, which is 1 from a score of 0.5 and else 0.
@@ -54,21 +54,45 @@ class QualityModel:
         Only `text` is read, so equal texts score alike and other columns may hold anything. A null
         text scores as an empty one does.
         """
-        scored = documents.withColumn("score", self.score())
-        return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+        return _with_verdict(documents, self.score(self.strength()))
 
     def keep_accepted(self, documents: DataFrame) -> DataFrame:
         """The rows, unchanged, for which `classify` predicts 1."""
-        return documents.where(self.score() >= 0.5)
+        return documents.where(self.score(self.strength()) >= 0.5)
 
 
-def train_quality_model(
+@dataclass(frozen=True)
+class RankedCorpus:
+    """A `model`, the `documents` that set its cutoff, and the `doc_id` and `strength` of each."""
+
+    model: QualityModel
+    documents: DataFrame
+    strengths: DataFrame
+
+    def scores(self) -> DataFrame:
+        """Each row's `doc_id` and what `classify` adds to it, without reading a text again."""
+        return _with_verdict(self.strengths, self.model.score(F.col("strength"))).drop("strength")
+
+    def accepted(self) -> DataFrame:
+        """As `keep_accepted`, but only texts whose id may be a rejected one are measured again."""
+        in_doubt = might_be_among(self.scores().where(F.col("predicted") == 0), "doc_id")
+        score = self.model.score(self.model.strength(F.when(in_doubt, F.col("text"))))
+        return self.documents.where(~in_doubt | (score >= 0.5))
+
+
+def train_quality_model(documents: DataFrame, labels: DataFrame, **options: float) -> QualityModel:
+    """The model of `rank_corpus` with these options, for scoring other documents."""
+    with scratch_scope():
+        return rank_corpus(documents, labels, **options).model
+
+
+def rank_corpus(
     documents: DataFrame,
     labels: DataFrame,
     reject_quantile: float | None = None,
     max_labelled: int = MAX_LABELLED,
     seed: int = 0,
-) -> QualityModel:
+) -> RankedCorpus:
     """Learn from `labels` (`doc_id`, `quality` 0 or 1) which of the documents' texts are good.
 
     Weights are fitted on at most `max_labelled` labelled documents, half from each class, chosen
@@ -77,11 +101,12 @@ def train_quality_model(
     default that is the quantile which contradicts the fewest labels. Ties stay on one side.
 
     Labels with a null, of unknown documents or that contradict each other are ignored. Without
-    labels of both classes, which includes empty tables, all texts tie and are accepted.
+    labels of both classes, which includes empty tables, all texts tie and are accepted. Of rows
+    that share an id, the one with the greatest features is fitted on, and all are ranked and bear
+    its label. Texts of any length are measured whole.
     """
     if reject_quantile is not None and not 0 <= reject_quantile <= 1:
         raise ValueError("A quantile lies between 0 and 1")
-    use_small_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     verdicts = materialize(
         labels.where(F.col("quality").isin(0, 1))
@@ -93,7 +118,9 @@ def train_quality_model(
     )
     good, bad = _sample_features(texts, verdicts, max_labelled // 2, seed)
     ranker = QualityModel(fit_bradley_terry(_pair_differences(good, bad, seed)))
-    return QualityModel(ranker.weights, _cutoff(texts, verdicts, ranker, reject_quantile))
+    strengths = materialize(texts.select("doc_id", ranker.strength().alias("strength")))
+    cutoff = _cutoff(strengths, verdicts, reject_quantile) if ranker.weights.any() else 0.0
+    return RankedCorpus(QualityModel(ranker.weights, cutoff), documents, strengths)
 
 
 def fit_bradley_terry(differences: np.ndarray) -> np.ndarray:
@@ -111,6 +138,11 @@ def fit_bradley_terry(differences: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _with_verdict(rows: DataFrame, score: Column) -> DataFrame:
+    scored = rows.withColumn("score", score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def _expand(features: np.ndarray) -> np.ndarray:
     return np.maximum(features[:, :, None] - _KNOTS, 0).reshape(-1, len(FEATURES) * len(_KNOTS))
 
@@ -148,13 +180,9 @@ def _pair_differences(good: np.ndarray, bad: np.ndarray, seed: int) -> np.ndarra
     return good[random.permutation(pairs) % len(good)] - bad[random.permutation(pairs) % len(bad)]
 
 
-def _cutoff(
-    texts: DataFrame, verdicts: DataFrame, ranker: QualityModel, quantile: float | None
-) -> float:
+def _cutoff(strengths: DataFrame, verdicts: DataFrame, quantile: float | None) -> float:
     """The strength at a quantile of all documents, from an exact histogram of their strengths."""
-    if not ranker.weights.any():
-        return 0.0
-    ranked = texts.select("doc_id", F.floor(ranker.strength() / _RESOLUTION).alias("step"))
+    ranked = strengths.select("doc_id", F.floor(F.col("strength") / _RESOLUTION).alias("step"))
     histogram = (
         join_summary(ranked, verdicts, ["doc_id"], "left")
         .groupBy("step")

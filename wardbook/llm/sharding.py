@@ -22,11 +22,14 @@ def interleave_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataF
     stretch of the order has the corpus's mixture. The order is cut into `shards` stretches whose
     numbers of rows differ by one at most.
 
-    Only ids are ranked, over many tasks however large a source is. The other columns move once, to
-    meet their place; one named `shard` or `slot` is replaced. A null source is a source of its
-    own. Rows that share an id and a source, such as the copies in a mix or rows without an id, are
-    shuffled apart like any others, and take their places in the order of a hash of their texts and
-    numbers. Very many of them are spread over tasks first. An empty table gives an empty table.
+    Only ids are ranked, over many tasks however large a source is. The other columns move once, by
+    id, to meet their place, and `write_shards` moves them again into order. Texts of any length
+    pass unchanged, and a column named `shard` or `slot` is replaced.
+
+    A null source is a source of its own, and equal fractions go by source, null first. Rows that
+    share an id and a source, such as the copies in a mix or rows without an id, are shuffled apart
+    like any others, and take their places in the order of a hash of their texts and numbers. Very
+    many of them are spread over tasks first. An empty table gives an empty table.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
