@@ -9,6 +9,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.llm.chat_formatting import events_of_turns, format_conversations, read_back
 from wardbook.llm.decontamination import decontaminate
 from wardbook.llm.embedding_dedup import embedding_duplicates
 from wardbook.llm.filter_audit import audit_filters, heuristic_filters
@@ -18,7 +19,7 @@ from wardbook.llm.jaccard_join import jaccard_join
 from wardbook.llm.language_id import train_language_model
 from wardbook.llm.line_dedup import drop_repeated_lines
 from wardbook.llm.mixing import plan_mix
-from wardbook.llm.quality import train_quality_model
+from wardbook.llm.quality import rank_corpus
 from wardbook.llm.sharding import interleave_shards
 from wardbook.llm.spans import words_in
 from wardbook.llm.substring_dedup import remove_repeated_passages
@@ -31,7 +32,7 @@ SHARDS = 8
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder. A session that has chosen no size of Arrow batch gets small ones."""
+    """One table of the folder. A session that has set no size of Arrow batch gets small ones."""
     use_small_batches(spark)
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
@@ -46,6 +47,16 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `digests_of_turns` of all conversations."""
+    return digests_of_turns(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def digests_of_turns(turns: DataFrame) -> DataFrame:
+    """What a trainer reads back from each rendered conversation, and from under its loss mask."""
+    return read_back(format_conversations(events_of_turns(turns)))
+
+
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
@@ -91,7 +102,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a corpus-sized mix takes from each document, and its source's target."""
-    planned = plan_mix(read_corpus_table(spark, data_dir, "documents"), WEIGHT_CYCLE)
+    planned = plan_mix(read_corpus_table(spark, data_dir, "documents"), WEIGHT_CYCLE, ids_only=True)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
 
@@ -117,7 +128,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. The labels of a third are `held_out`, to test it on."""
     documents, labels = (read_corpus_table(spark, data_dir, n) for n in ("documents", "labels"))
     held_out = _in_fold(1, of=3)
-    classified = train_quality_model(documents, labels.where(~held_out)).classify(documents)
+    classified = rank_corpus(documents, labels.where(~held_out)).scores()
     return classified.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
