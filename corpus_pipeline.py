@@ -1,8 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 The input folder holds the tables `documents`, `labels` and `benchmark`. Every stage but the last
-returns the columns that it was given. What each does with nulls, repeated rows and empty tables is
-stated by the operator that it calls.
+returns the columns that it was given, whatever their names. Each reads texts of any length whole,
+and turns an empty table into an empty table.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py INPUT OUTPUT
 """
@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook import build_session, scratch_scope
 from wardbook.llm.decontamination import drop_contaminated
-from wardbook.llm.frames import freeing_shuffles
+from wardbook.llm.frames import freeing_shuffles, use_small_batches
 from wardbook.llm.jaccard_join import drop_near_duplicates
 from wardbook.llm.mixing import mix_sources
-from wardbook.llm.quality import train_quality_model
+from wardbook.llm.quality import rank_corpus
 from wardbook.llm.queries import SHARDS, WEIGHT_CYCLE, read_corpus_table
 from wardbook.llm.sharding import interleave_shards, write_shards
 from wardbook.plans.steps import Run
@@ -29,28 +29,49 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranker trained on `labels` rejects."""
+    """Drop the documents that a ranker trained on `labels` rejects.
+
+    Each row is judged by its text alone, a null text as an empty one, so equal texts fare alike.
+    Labels with a null are ignored, and without labels of both classes every row stays.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels")
-    return train_quality_model(docs, labels).keep_accepted(docs)
+    return rank_corpus(docs, labels).accepted()
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by sharing 80% of their 5-word shingles."""
+    """Keep the first of each group of documents linked by sharing 80% of their 5-word shingles.
+
+    The first has the smallest id. Rows without an id or without words link with nothing and stay.
+    Of rows that share an id, only one with the greatest text can stay.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row, or a whole short item, of `benchmark`."""
+    """Drop the documents that quote ten words in a row, or a whole short item, of `benchmark`.
+
+    Each row is judged by its text alone, so ids may be null or repeat. A null or empty text stays.
+    An item without words matches nothing, and one without an id counts like any other.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources reach their weights."""
+    """Take each document up to three times, so that the sources reach their weights.
+
+    A null source is a source of its own, and a null or empty text is taken once. Rows of one source
+    that agree in id and number of words, null ids included, are taken equally often.
+    """
     return mix_sources(docs, WEIGHT_CYCLE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `shard` and `slot`, so that every shard has the whole mixture."""
+    """Add each row's `shard` and `slot`, so that every shard has the whole mixture.
+
+    Every row gets a place of its own, also if it is repeated or has nulls. Columns that already
+    have one of the two names are replaced.
+    """
     return interleave_shards(docs, SHARDS)
 
 
