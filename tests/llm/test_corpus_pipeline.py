@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, garbled, prose, table, with_clashing_columns
 from tests.support.failures import stopped_at_commit
@@ -53,6 +55,39 @@ def test_odd_rows_and_extra_columns_pass_through(spark, input_dir):
     assert bag(result, "doc_id") == Counter([*range(len(rows)), None])
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_does_its_work_among_odd_rows(spark, input_dir, name, stage):
+    clean = [(n, " ".join(prose(n, 150 + n)), "ab"[n % 2]) for n in range(40)]
+    junk = [(100 + n, "!! ".join(prose(-n, 150 + n)).upper(), "a") for n in range(20)]
+    blank = [(200, None, None), (201, "", "a"), (202, " \n", "a")]
+    passage, book = " ".join(prose("benchmark", 20)), " ".join(prose("book", 200_000, 10**7))
+    leak = (300, f"{' '.join(prose('leak', 150))} {passage}", None)
+    repeats = [clean[1], leak, junk[1], (400, clean[2][1], "b")]
+    nameless = [(None, clean[3][1], "a"), (None, leak[1], None), (None, junk[2][1], "a")]
+    rows = [*clean, *junk, *blank, leak, (301, f"{book} {passage}", "c"), *repeats, *nameless]
+    labels = [(key, int(key < 100)) for key, *_ in [*clean[1::2], *junk[1::2], *blank]]
+    labels += [(301, 1), (1, 1), (2, 0), (2, 1), (4, None), (None, 0), (999, 1)]
+    items = [(None, passage), (None, passage), (1, None), (2, "")]
+    write_corpus(spark, input_dir, table(spark, []), labels, items)
+
+    given = with_clashing_columns(table(spark, rows))
+    result = stage(spark, given, input_dir)
+    kept = bag(result, "doc_id", "text", "source")
+    assert result.columns == given.columns and set(listed(result, "score")) == {"extra"}
+    removed = {
+        "quality": [*junk, junk[1], nameless[2], *blank],
+        "near_duplicates": repeats,
+        "decontamination": [row for row in rows if passage in (row[1] or "")],
+        "sharding": [],
+    }
+    if name == "mixing":
+        # Beside the book, the other sources are so small that they are taken as often as allowed.
+        copies = {row: 1 if row in blank or row[2] == "c" else 3 for row in rows}
+        assert kept == {row: count * copies[row] for row, count in Counter(rows).items()}
+    else:
+        assert kept == Counter(rows) - Counter(removed[name])
+
+
 def test_empty_tables(spark, input_dir):
     write_corpus(spark, input_dir, table(spark, []))
     assert corpus_pipeline.run(spark, input_dir).collect() == []
