@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A hash join saves both sorts. Spark takes it only if every measured partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The default batches of 64 MB to Python cost several times that outside the heap, per core.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     # A job of many steps has more distinct plans than the default hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of each expression makes building a plan several times slower.
