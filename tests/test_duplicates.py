@@ -1,7 +1,6 @@
 """All names, phone numbers and emails here are made up, and some are misspelt on purpose."""
 
 from datetime import date, timedelta
-from itertools import combinations
 from random import Random
 from string import ascii_lowercase
 
@@ -153,15 +152,28 @@ def test_a_son_without_a_birth_date_matches_himself_best(spark, unknown, first_n
     assert scores[1, 2] > max(0.99, scores.get((0, 2), 0))
 
 
-def test_all_different_registrations_under_a_crowded_key_are_paired_once(spark):
+def test_a_thousand_profiles_under_one_key_give_a_pair_each_and_one_group(spark, input_dir):
     crowd = [
         person(key, ["Anna", "Ana"][key % 2], "Ek", None, f"555{key:07d}", "ek@home.example")
-        for key in range(300)
+        for key in range(1_000)
     ]
-    copy = crowd[7] | {"patient_id": 300}
-    pairs = duplicates.match_similar_patients(frame(spark, "patients", [*crowd, copy]))
-    expected = sorted([*combinations(range(300), 2), (7, 300)])
-    assert sorted(listed(pairs, "patient_id_a", "patient_id_b")) == expected
+    write_tables(input_dir, patients=[*crowd, crowd[7] | {"patient_id": 1_000}])
+    pairs = deduplication.match_similar_patients(spark, input_dir)
+    expected = {*((0, key) for key in range(1, 1_000)), (7, 1_000)}
+    found = listed(pairs, "patient_id_a", "patient_id_b")
+    assert expected <= set(found) and len(set(found)) == len(found) <= 1_001
+    assert set(listed(pairs, "master_patient_id", "group_size")) == {(0, 1_001)}
+    assert set(listed(pairs, "matched_on")) == {"email_and_first_name", "all_fields"}
+
+
+def test_three_generations_with_many_phones_each_stay_three_groups(spark, input_dir):
+    births = [date(1921, 7, 28), date(1950, 1, 1), BORN]
+    family = [
+        person(key, "Piet", "Dorn", births[key % 3], f"555{key:07d}", "dorn@home.example")
+        for key in range(900)
+    ]
+    pairs = deduplication.match_similar_patients(spark, write_tables(input_dir, patients=family))
+    assert bag(pairs, "master_patient_id", "group_size") == {(key, 300): 299 for key in range(3)}
 
 
 def test_planted_slips_are_found_among_relatives_with_lower_ids(spark):

@@ -2,7 +2,7 @@
 
 Where sharing a key settles it, registrations are each linked to the first of them. A key held by n
 registrations thus gives n - 1 links, which connect exactly what all pairs would. Where a score
-decides, the first may be someone else, so all that differ are compared with one another.
+decides, the first may be someone else, so further representatives follow until none is needed.
 """
 
 from collections.abc import Mapping
@@ -24,6 +24,7 @@ from wardbook.functions.similarity import (
 from wardbook.functions.text import comparable, standard_spelling
 from wardbook.operators.components import connected_components
 from wardbook.operators.relational import join_summary
+from wardbook.operators.representatives import link_through_representatives
 from wardbook.sources.scratch import materialize
 
 # The birth date that is entered when the real one is not known.
@@ -61,9 +62,6 @@ PRIOR_LOG_ODDS = -14
 # A household shares these, so they speak for no pair whose birth dates are plainly different.
 HOUSEHOLD_FIELDS = ("email", "phone")
 
-# The pairs under one key are formed in tiles with about this many registrations a side.
-TILE_SIDE = 128
-
 
 def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
     """Give each patient the lowest id and the size of their group of registrations.
@@ -79,12 +77,7 @@ def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
     person = F.concat(born, F.lit("/"), F.length(first), F.lit("/"), first, last)
     keys = [email.alias("email"), person.alias("person")]
     keyed = patients.unpivot("patient_id", keys, "rule", "key")
-    links = _link_to_first(keyed).select("patient_id", "first_id").toDF("node", "neighbour")
-    members = materialize(connected_components(links))
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("master_patient_id"), F.count("*").alias("group_size")
-    )
-    grouped = join_summary(members, groups, ["component"], "inner")
+    grouped = _groups(_link_to_first(keyed).select("patient_id", "first_id"))
     return patients.join(grouped, F.col("patient_id") == F.col("node"), "left").select(
         "patient_id",
         F.coalesce("master_patient_id", "patient_id").alias("master_patient_id"),
@@ -95,10 +88,11 @@ def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
 def match_similar_patients(patients: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Score the pairs of registrations that are probably one person.
 
-    Names are compared without case, accents and punctuation, and phones by their digits. Every two
-    registrations that satisfy one of the `MATCH_RULES` are scored, the earlier as `patient_id_a`
-    and the later as `patient_id_b`. One that equals an earlier registration in every field is
-    paired only with the first such, which stands for it.
+    Names are compared without case, accents and punctuation, and phones by their digits. Two
+    registrations match if they satisfy one of the `MATCH_RULES` and reach `min_score`. The pairs
+    returned, the earlier as `patient_id_a` and the later as `patient_id_b`, connect exactly what
+    all matches would. But they go through representatives, so a group of n gives about n of them.
+    One that equals an earlier registration in every field is paired only with the first such.
 
     `matched_on` names the rules. `score`, from `min_score` to 1, weighs up all the `SCORED_FIELDS`
     that both registrations have.
@@ -121,24 +115,34 @@ def match_similar_patients(patients: DataFrame, min_score: float = 0.5) -> DataF
     keyed = (
         materialize(_sharing_a_key(members).select(*members.columns))
         .withColumn("variant", F.explode(variants))
-        .select("patient_id", "rule", F.xxhash64("key", "variant").alias("key"), kind.alias("kind"))
+        .select(F.xxhash64("rule", "key", "variant"), "patient_id", kind)
+        .toDF("block", "id", "kind")
     )
-    pairs = (
-        _pairs_sharing_a_key(keyed)
-        .union(copies.select("first_id", "patient_id", "rule"))
-        .groupBy("patient_id_a", "patient_id_b")
-        .agg(F.array_join(F.sort_array(F.collect_set("rule")), ", ").alias("matched_on"))
+    mixed = keyed.groupBy("block").agg((F.min("kind") < F.max("kind")).alias("mixed"))
+    candidates = join_summary(keyed.drop("kind"), mixed.where("mixed"), ["block"], "semi")
+
+    def matching(pairs: DataFrame) -> DataFrame:
+        swapped = {"first_name": "last_name", "last_name": "first_name"}
+        score = F.round(1 / (1 + F.exp(-F.greatest(_log_odds({}), _log_odds(swapped)))), 4)
+        scored = _with_profiles(pairs, profiles).select(*pairs.columns, score.alias("score"))
+        return scored.where(F.col("score") >= min_score)
+
+    links = link_through_representatives(candidates, matching)
+    of_copies = matching(copies.select("first_id", "patient_id").toDF("a", "b"))
+    rules = (F.when(_satisfies(*MATCH_RULES[rule]), rule) for rule in sorted(MATCH_RULES))
+    return (
+        _with_profiles(links, profiles)
+        .select(*links.columns, F.concat_ws(", ", *rules))
+        .union(of_copies.select("*", F.lit("all_fields")))
+        .toDF("patient_id_a", "patient_id_b", "score", "matched_on")
     )
-    for side in ("a", "b"):
-        own_fields = profiles.select(
-            F.col("patient_id").alias(f"patient_id_{side}"), F.struct(*SCORED_FIELDS).alias(side)
-        )
-        pairs = pairs.join(own_fields, f"patient_id_{side}")
-    swapped = {"first_name": "last_name", "last_name": "first_name"}
-    log_odds = F.greatest(_log_odds({}), _log_odds(swapped))
-    score = F.round(1 / (1 + F.exp(-log_odds)), 4)
-    scored = pairs.select("patient_id_a", "patient_id_b", score.alias("score"), "matched_on")
-    return scored.where(F.col("score") >= min_score)
+
+
+def with_groups(pairs: DataFrame) -> DataFrame:
+    """Add to matched pairs the `master_patient_id` and `group_size` of the group that they form."""
+    pairs = materialize(pairs)
+    groups = _groups(pairs.select("patient_id_a", "patient_id_b"))
+    return pairs.join(groups, F.col("patient_id_b") == F.col("node")).drop("node")
 
 
 def conflicting_groups(members: DataFrame, today: date) -> DataFrame:
@@ -175,34 +179,20 @@ def _link_to_first(keyed: DataFrame) -> DataFrame:
     return _sharing_a_key(keyed).where(F.col("patient_id") != F.col("first_id"))
 
 
-def _pairs_sharing_a_key(keyed: DataFrame) -> DataFrame:
-    """Every two patients with one `rule` and `key` but not one `kind`: their ids, and the rule.
-
-    The pairs of a key form a square, which is cut into tiles so that many tasks share a large one.
-    """
-    shared = (
-        keyed.groupBy("rule", "key")
-        .agg(
-            F.ceil(F.count("*") / TILE_SIDE).alias("strips"),
-            (F.min("kind") < F.max("kind")).alias("mixed"),
-        )
-        .where("mixed")
-    )
-    members = materialize(join_summary(keyed, shared, ["rule", "key"], "inner"))
-    earlier, later = (
-        members.select(
-            *("rule", "key"),
-            F.col("patient_id").alias(f"patient_id_{side}"),
-            F.col("kind").alias(f"kind_{side}"),
-            F.pmod(F.xxhash64("patient_id"), "strips").alias(f"strip_{side}"),
-            F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias(f"strip_{other}"),
-        )
-        for side, other in ("ab", "ba")
+def _groups(links: DataFrame) -> DataFrame:
+    """Each linked `node` with the lowest id and the size of its group."""
+    members = materialize(connected_components(links.toDF("node", "neighbour")))
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("master_patient_id"), F.count("*").alias("group_size")
     )
-    # A broadcast would leave all tiles of a key to the task that reads its members.
-    tiles = earlier.join(later.hint("merge"), ["rule", "key", "strip_a", "strip_b"])
-    pairs = tiles.where("patient_id_a < patient_id_b and kind_a != kind_b")
-    return pairs.select("patient_id_a", "patient_id_b", "rule")
+    return join_summary(members, groups, ["component"], "inner").drop("component")
+
+
+def _with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the profiles of the patients `a` and `b` as the structs `one` and `other`."""
+    for side, name in (("a", "one"), ("b", "other")):
+        pairs = pairs.join(profiles.select("patient_id", F.struct("*")).toDF(side, name), side)
+    return pairs
 
 
 def _profiles(patients: DataFrame) -> DataFrame:
@@ -233,12 +223,21 @@ def _block(equal: tuple[str, ...], nearly_equal: str | None) -> Column:
     return F.struct(key.alias("key"), text.alias("text"))
 
 
+def _satisfies(equal: tuple[str, ...], nearly_equal: str | None) -> Column:
+    """Whether the structs `one` and `other` satisfy a rule."""
+    agree = ~any_of(F.col(f"one.{name}") != F.col(f"other.{name}") for name in equal)
+    if not nearly_equal:
+        return agree
+    one, other = F.col(f"one.{nearly_equal}"), F.col(f"other.{nearly_equal}")
+    return agree & ((one == other) | F.arrays_overlap(slip_variants(one), slip_variants(other)))
+
+
 def _log_odds(counterparts: Mapping[str, str]) -> Column:
-    """Compare each field of the struct `a` with the same field of `b`, or with its counterpart."""
-    total, births = F.lit(PRIOR_LOG_ODDS), (F.col("a.born"), F.col("b.born"))
+    """Compare each field of the struct `one` with that of `other`, or with its counterpart."""
+    total, births = F.lit(PRIOR_LOG_ODDS), (F.col("one.born"), F.col("other.born"))
     other_birth = (births[0] != births[1]) & (date_similarity(*births) == 0)
     for name, (similarity, agreeing, differing) in SCORED_FIELDS.items():
-        one, other = F.col(f"a.{name}"), F.col(f"b.{counterparts.get(name, name)}")
+        one, other = F.col(f"one.{name}"), F.col(f"other.{counterparts.get(name, name)}")
         evidence = differing + (agreeing - differing) * similarity(one, other)
         if name in HOUSEHOLD_FIELDS:
             evidence = F.when(other_birth, F.least(evidence, F.lit(0))).otherwise(evidence)

@@ -26,8 +26,12 @@ def duplicate_patient_groups(spark: SparkSession, data_dir: DataDir) -> DataFram
 def match_similar_patients(
     spark: SparkSession, data_dir: DataDir, *, min_score: float = 0.5
 ) -> DataFrame:
-    """Score pairs of registrations that are probably one person despite slips and changes."""
-    return duplicates.match_similar_patients(read_table(spark, data_dir, "patients"), min_score)
+    """Score pairs of registrations that are probably one person despite slips and changes.
+
+    Registrations are paired with representatives, and each pair names the group that it is in.
+    """
+    patients = read_table(spark, data_dir, "patients")
+    return duplicates.with_groups(duplicates.match_similar_patients(patients, min_score))
 
 
 @scratch_scope()
