@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators import follow_up, patients
+from wardbook.operators import episodes, follow_up, patients
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
 from wardbook.sources.scratch import scratch_scope
 from wardbook.sources.tables import DataDir, open_tables, read_table
@@ -59,3 +59,8 @@ def patient_retention_cohorts(
 ) -> DataFrame:
     """Show what share of each month's new patients comes back to a clinic in each later month."""
     return follow_up.patient_retention_cohorts(open_tables(spark, data_dir), period.yesterday)
+
+
+def medication_episodes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List each patient's unbroken periods on a medication, with renewals, overlaps and breaks."""
+    return episodes.medication_episodes(open_tables(spark, data_dir))
