@@ -1,14 +1,21 @@
-"""Jobs that list where the tables break their declared constraints."""
+"""Jobs that profile the tables, and list where they break their declared constraints."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators import constraints
+from wardbook.operators.profiling import profile_columns
 from wardbook.operators.relational import union_all
 from wardbook.sources.schema import CONSTRAINED_TABLES, PATIENTS
 from wardbook.sources.tables import DataDir, open_tables, read_table
 
 
+def profile_clinic_data(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Give each column's missing, blank and different values, range and commonest value."""
+    tables = open_tables(spark, data_dir)
+    return profile_columns({spec.name: tables[spec.name] for spec in CONSTRAINED_TABLES})
+
+
 def check_not_null(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every missing value by table, column and row. Every column is required."""
     return union_all(
