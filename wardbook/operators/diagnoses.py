@@ -38,6 +38,20 @@ def period_diagnoses(tables: ClinicTables, period: ReportingPeriod) -> DataFrame
     )
 
 
+def with_age_band_and_gender(diagnoses: DataFrame, patients: DataFrame) -> DataFrame:
+    """Add the patient's `age_band` at the booking and standard `gender`, where both are known."""
+    people = patients.select(
+        "patient_id", "date_of_birth", standard_spelling("gender", GENDERS).alias("gender")
+    )
+    return (
+        diagnoses.join(people.dropna(), "patient_id")
+        .where(F.col("date_of_birth") <= F.col("appointment_date"))
+        .withColumn("age", age_in_years("date_of_birth", "appointment_date"))
+        .withColumn("age_band", age_band(F.col("age")))
+        .drop("date_of_birth", "age")
+    )
+
+
 def diagnosis_share(diagnoses: DataFrame, tables: ClinicTables) -> DataFrame:
     """Cases per catalogued code and their percentage of all such cases, commonest first."""
     return _shares(diagnoses, tables.diagnosis_types, [], "pct_of_all_diagnoses")
@@ -106,16 +120,11 @@ def top_diagnoses_by_age_and_gender(
     diagnoses: DataFrame, tables: ClinicTables, places: int = 5
 ) -> DataFrame:
     """The commonest catalogued codes, ties included, by gender and age band at the booking."""
-    people = tables.patients.select(
-        "patient_id", "date_of_birth", standard_spelling("gender", GENDERS).alias("gender")
-    )
     ranking = Window.partitionBy("age_band", "gender").orderBy(F.desc("diagnosis_count"))
     return (
         catalogued(diagnoses, tables.diagnosis_types)
-        .join(people.dropna(), "patient_id")
-        .where(F.col("date_of_birth") <= F.col("appointment_date"))
-        .withColumn("age", age_in_years("date_of_birth", "appointment_date"))
-        .groupBy(age_band(F.col("age")).alias("age_band"), "gender", "diagnosis_code")
+        .transform(with_age_band_and_gender, tables.patients)
+        .groupBy("age_band", "gender", "diagnosis_code")
         .agg(F.count("*").alias("diagnosis_count"))
         .withColumn("diagnosis_rank", F.dense_rank().over(ranking))
         .where(F.col("diagnosis_rank") <= places)

@@ -1,10 +1,10 @@
-"""Jobs that publish the fourteen standard reports, from prepared tables or from raw ones."""
+"""Jobs that publish the fourteen standard reports, a table for dashboards and counts to share."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators import checks, diagnoses, patients, volume
+from wardbook.operators import checks, diagnoses, disclosure, patients, volume
 from wardbook.operators.relational import count_rows
 from wardbook.operators.reporting_table import reporting_table
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
@@ -72,6 +72,34 @@ def build_reporting_table(
     return write_table(reporting_table(open_tables(spark, data_dir)), "reporting_table", output_dir)
 
 
+@scratch_scope()
+def publish_shareable_diagnoses(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    output_dir: str | None = None,
+    period: ReportingPeriod = DEFAULT_PERIOD,
+    min_patients: int = disclosure.MIN_PATIENTS,
+) -> DataFrame:
+    """Write diagnosis counts for outside use, coarsening or withholding groups of few patients.
+
+    The groups are written aside and verified as written. Only then are they moved, whole, to
+    `<output_dir>/shareable_diagnoses`, which is the folder to hand out. The number of withheld
+    cases stays outside it, in the table `withheld_cases`.
+    """
+    tables, name = open_tables(spark, data_dir), "shareable_diagnoses"
+    cases = disclosure.described_cases(diagnoses.period_diagnoses(tables, period), tables)
+    planned = disclosure.coarsen_small_groups(cases, min_patients)
+    warehouse = open_output(spark, output_dir, "publish_shareable_diagnoses")
+    with warehouse.transaction() as draft:
+        written = publication.stage(draft, {name: planned.groups})[name]
+        disclosure.verify_disclosure(planned._replace(groups=written), min_patients)
+        counts = [(planned.total_cases, planned.withheld_cases)]
+        draft.replace("withheld_cases", spark.createDataFrame(counts, "total long, withheld long"))
+    publication.release(warehouse)
+    return warehouse.read(name)
+
+
 def standard_reports(tables: ClinicTables, period: ReportingPeriod) -> dict[str, DataFrame]:
     """The fourteen reports by name. The four on diagnoses share one join of cases to bookings."""
     made = materialize(diagnoses.period_diagnoses(tables, period).drop("appointment_date"))

@@ -1,26 +1,7 @@
--- uses: year_diagnoses
-WITH aged AS (
-    SELECT
-        code,
-        lower(rtrim(gender, ' ')) AS folded,
-        (strftime(appointment_date, '%Y%m%d')::INT - strftime(date_of_birth, '%Y%m%d')::INT)
-            // 10000 AS age
-    FROM year_diagnoses
-    JOIN patients USING (patient_id)
-    WHERE is_known AND date_of_birth <= appointment_date
-), counted AS (
-    SELECT
-        CASE
-            WHEN age < 18 THEN '0-17'
-            WHEN age < 25 THEN '18-24'
-            WHEN age < 85 THEN concat((age - 5) // 10, '5-', (age + 5) // 10, '4')
-            ELSE '85+'
-        END AS age_band,
-        upper(folded[1]) || folded[2:] AS gender,
-        code AS diagnosis_code,
-        count(*) AS diagnosis_count
-    FROM aged
-    WHERE folded IN ('male', 'female', 'other')
+-- uses: aged_diagnoses
+WITH counted AS (
+    SELECT age_band, gender, code AS diagnosis_code, count(*) AS diagnosis_count
+    FROM aged_diagnoses
     GROUP BY ALL
 )
 SELECT
