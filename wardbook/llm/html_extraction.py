@@ -2,6 +2,9 @@
 
 The inference works on *outlines*, which are a small part of a page: its *layout*, the stream of its
 block tokens, and a checksum and a length for each text.
+
+Lists with an entry per token compress a hundredfold, so Spark would take their tables for tiny. The
+joins here therefore forbid it to broadcast them, and the costly steps to merge their partitions.
 """
 
 import json
@@ -75,7 +78,7 @@ def extract_main_text(
     kept = F.filter("texts", lambda _, position: F.get("mask", position))
     return (
         parsed.select("page_id", "url", "read.*")
-        .join(masks, ["layout", "page"], "left")
+        .join(masks.hint("shuffle_hash"), ["layout", "page"], "left")
         .select("page_id", "url", F.array_join(kept, " ").alias("text"))
     )
 
@@ -110,7 +113,7 @@ class _Inference:
         self.outlines = end_phase(_outlines(pages).dropDuplicates(["layout", "page"]))
         layouts = end_phase(_layouts(self.outlines))
         self.wrappers, bound = _merge_layouts(layouts, cohort_bytes, max_wrapper_bytes)
-        self.layouts = end_phase(layouts.select("layout", "tokens").join(bound, "layout"))
+        self.layouts = end_phase(layouts["layout", "tokens"].join(bound.hint("merge"), "layout"))
         self.wordings = end_phase(_wordings(self.outlines, self.layouts))
         self.slots = end_phase(_slot_statistics(self.wordings))
 
@@ -201,7 +204,7 @@ def _merge_layouts(
         aligned = _align_cohorts(samples, cohort_bytes, are_layouts=False)
         moves = aligned.select("sample", "wrapper", "bindings").toDF("wrapper", "merged", "moves")
         moved = F.transform("bindings", lambda old: F.coalesce(F.get("moves", old["term"]), old))
-        bound = bound.join(moves, "wrapper", "left").select(
+        bound = bound.join(moves.hint("merge"), "wrapper", "left").select(
             "layout", F.coalesce("merged", "wrapper").alias("wrapper"), moved.alias("bindings")
         )
 
@@ -231,12 +234,14 @@ def _align_cohorts(samples: DataFrame, cohort_bytes: int, are_layouts: bool) ->
 
     wanted = F.ceil(F.sum(F.octet_length("terms")) / cohort_bytes)
     cohorts = F.greatest(F.least(wanted, F.floor(F.count("*") / _LEAST_FAN_IN)), F.lit(1))
-    return end_phase(
-        samples.join(materialize(samples.groupBy("host").agg(cohorts.alias("cohorts"))), "host")
-        .withColumn("cohort", F.pmod(F.xxhash64("sample"), "cohorts"))
-        .groupBy("host", "cohort")
-        .applyInArrow(align, _ALIGNED)
-    )
+    hosts = materialize(samples.groupBy("host").agg(cohorts.alias("cohorts"))).hint("merge")
+    dealt = samples.join(hosts, "host").withColumn("cohort", F.pmod(F.hash("sample"), "cohorts"))
+    by_cohort = _spread(dealt, "host", "cohort").groupBy("host", "cohort")
+    return end_phase(by_cohort.applyInArrow(align, _ALIGNED))
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _slots_in_order() -> Column:
@@ -248,7 +253,7 @@ def _wordings(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
     measures = ["checksum", "chars", "link_chars"]
     bound = layouts.select("layout", "wrapper", _slots_in_order().alias("slot"))
     return (
-        outlines.join(bound, "layout")
+        outlines.join(bound.hint("merge"), "layout")
         .select("wrapper", "page", F.inline(F.arrays_zip("slot", *measures)))
         .groupBy("wrapper", "slot", "page")
         .agg(F.count("*").alias("n_texts"), *(F.sum(name).alias(name) for name in measures))
@@ -294,12 +299,13 @@ def _masks(inference: _Inference) -> DataFrame:
     layouts, slot = inference.layouts, ["wrapper", "slot"]
     evidence = (
         layouts.withColumn("slot", F.explode(F.array_distinct(_slots_in_order())))
-        .join(inference.slots, slot)
+        .join(inference.slots.hint("merge"), slot)
+        .transform(_spread, "layout")
         .groupBy("layout")
         .agg(F.collect_list(F.struct("slot", *Slot._fields)).alias("slots"))
     )
     verdicts = F.arrow_udf(judge, "array<int>")("tokens", "bindings", "slots").alias("verdicts")
-    judged = end_phase(layouts.join(evidence, "layout").select("layout", verdicts))
+    judged = end_phase(layouts.join(evidence.hint("merge"), "layout").select("layout", verdicts))
     departures = (
         inference.wordings.where(F.col("n_pages") == 1)
         .join(inference.slots.where(_is_template() & F.col("has_constant")), slot, "semi")
@@ -309,6 +315,6 @@ def _masks(inference: _Inference) -> DataFrame:
     mask = F.transform("verdicts", lambda said: (said == KEEP) | F.array_contains("own", said))
     return (
         inference.outlines.join(departures, "page", "left")
-        .join(judged, "layout")
+        .join(judged.hint("merge"), "layout")
         .select("layout", "page", mask.alias("mask"))
     )
