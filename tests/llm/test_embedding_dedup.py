@@ -26,14 +26,14 @@ def cloud(background, count, generator, directions=1):
     return units(np.sqrt(background) * shared + np.sqrt(1 - background) * own)
 
 
-def seats(cells):
-    """The row of each seat in the bands, and a number for its band and cell."""
-    rows, band = unnest(cells.value_lengths().to_numpy())
-    return rows, (band << 32) + cells.flatten().to_numpy()
+def seats(visits, cells):
+    """The visit that each seat in the bands is for, and a number for its centre, band and cell."""
+    visit, band = unnest(cells.value_lengths().to_numpy())
+    return visit, (visits.centres[visit] << 52) + (band << 32) + cells.flatten().to_numpy()
 
 
-def pairs_at(cosine, count, generator, background=0.0):
-    one, noise = cloud(background, count, generator), generator.normal(size=(count, 64))
+def pairs_at(cosine, count, generator, background=0.0, directions=1):
+    one, noise = cloud(background, count, generator, directions), generator.normal(size=(count, 64))
     aside = units(noise - one * (one * noise).sum(axis=1, keepdims=True))
     return one, cosine * one + np.sqrt(1 - cosine**2) * aside
 
@@ -68,31 +68,32 @@ def test_residuals_share_a_cell_as_often_as_is_reckoned(bits, cosine):
     assert (one == other).mean() == pytest.approx(bands.chance(bits, np.arccos(cosine)), abs=0.012)
 
 
-@pytest.mark.parametrize("background", [0, 0.7, 0.85])
+@pytest.mark.parametrize(("background", "directions"), [(0, 1), (0.7, 1), (0.85, 1), (0.3, 4)])
 @pytest.mark.parametrize("size", [2_560, 10**6, 10**10])
-def test_recall_at_the_threshold_holds_for_labels_of_any_size(size, background):
+def test_recall_at_the_threshold_holds_for_labels_of_any_size(size, background, directions):
     codec, bands, generator = Codec(), Bands.at(0.98, 1e-5), np.random.default_rng(2)
-    plan = bands.plan(cloud(background, 512, generator), size, 256)
-    residuals = np.concatenate(pairs_at(0.98, 1000, generator, background)) - plan.centre
-    signs, factors = codec.encode(residuals)
+    plan = bands.plan(cloud(background, 512, generator, directions), size, 256)
+    vectors = np.concatenate(pairs_at(0.98, 1000, generator, background, directions))
+    signs, factors = codec.encode(vectors - vectors.mean(axis=0))
     in_doubt = codec.estimate(signs, factors) + codec.margin(factors, codec.bits, 0.98) >= 0.98
-    cells = bands.cells(residuals, plan.bits, plan.bands).to_pylist()
-    meeting = [any(a == b for a, b in zip(*pair)) for pair in zip(cells, cells[1000:])]
-    assert (meeting & in_doubt.diagonal(1000)).mean() >= 0.999
+    visits, cells = bands.deal(vectors, plan)
+    visit, names = seats(visits, cells)
+    (pairs, _), counts = np.unique([visits.rows[visit] % 1000, names], axis=1, return_counts=True)
+    assert in_doubt.diagonal(1000)[np.unique(pairs[counts == 2])].sum() >= 999
     assert np.triu(in_doubt[:1000, :1000], 1).mean() <= background / 10_000
 
 
-@pytest.mark.parametrize("background", [0.7, 0.85])
-def test_work_stays_near_linear_when_vectors_share_a_direction(background):
+@pytest.mark.parametrize(("background", "directions"), [(0.7, 1), (0.85, 1), (0.85, 2)])
+def test_work_stays_near_linear_when_vectors_share_directions(background, directions):
     codec, bands, tile_rows = Codec(), Bands.at(0.98, 1e-5), []
     for size, most_screened in [(20_000, 0.3), (200_000, 0.05)]:
-        vectors = cloud(background, size, np.random.default_rng(6))
-        plan = bands.plan(vectors[:512], size, 256)
-        rows, cells = seats(bands.cells(vectors - plan.centre, plan.bits, plan.bands))
+        vectors = cloud(background, size, np.random.default_rng(6), directions)
+        visits, cells = bands.deal(vectors, bands.plan(vectors[:512], size, 256))
+        visit, cells = seats(visits, cells)
         names, counts = np.unique(cells, return_counts=True)
         tile_rows.append((counts * np.ceil(counts / 512)).sum())
         assert (counts**2).sum() < most_screened * size**2
-        signs, factors = codec.encode(vectors[rows[cells == names[counts.argmax()]]] - plan.centre)
+        signs, factors = codec.encode(visits.residuals[visit[cells == names[counts.argmax()]]])
         bounds = codec.estimate(signs, factors) + codec.margin(factors, codec.bits, 0.98)
         assert np.triu(bounds >= 0.98, 1).mean() < 0.005
     assert tile_rows[1] <= 20 * tile_rows[0]
@@ -104,7 +105,9 @@ def test_vectors_around_shared_directions_match_brute_force(spark, background, d
     around = cloud(background, 2_500, generator, directions)
     near = around[:300] + generator.normal(0, 0.025, (300, 64))
     central = [cloud(tight, 20, generator) for tight in (0.93, 0.96, 0.98, 1)]
-    rows = [(n, own.tolist(), 1) for n, own in enumerate(np.concatenate([around, near, *central]))]
+    bridge = np.linspace(np.eye(64)[0], np.eye(64)[1], 30)
+    vectors = np.concatenate([around, near, *central, bridge])
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)]
     found = embedding_duplicates(table(spark, rows, VECTORS), cell_rows=48, block_rows=128)
     assert_matches_brute_force(found, rows)
 

@@ -1,11 +1,12 @@
 """Deal vectors into cells, band after band, so that near ones almost surely meet in some band.
 
-What is dealt is the *residual*: a unit vector less the centre of its label. Residuals point all
-ways even if the vectors share a direction. In each band a residual's cell is the nearest of some
-random directions, which is cross-polytope hashing (Andoni and others, 2015).
+A label has a centre for each direction that many of its vectors share. A unit vector is at home
+with the nearest, and is a *guest* of each earlier one with which a near vector could be at home.
+What is dealt there is its *residual* from the centre, and residuals point all ways. In each band a
+residual's cell is the nearest of some random directions: cross-polytope hashing (Andoni, 2015).
 
 The shorter a residual, the wider the angle at which a near one may lie, and the more bands it
-takes. Those that would take more than their label allows meet in one `INNER` cell as well.
+takes. Those that would take more than their centre allows meet in one `INNER` cell as well.
 """
 
 from dataclasses import dataclass
@@ -22,15 +23,30 @@ INNER = -1
 _CHOICE_BITS = 11
 _MAX_BITS = 8 * _CHOICE_BITS
 _ANGLES = np.linspace(0, np.pi, 37)
-_ROWS_AT_ONCE = 1_024
+_PROJECTIONS_AT_ONCE = 2**17
+_MAX_CENTRES, _LEAST_ROWS_PER_CENTRE = 64, 4
 
 
 class Plan(NamedTuple):
-    """For one label: its `centre`, the `bits` that name a cell, and the most `bands` allowed."""
+    """A label's `centres`, each with the `bits` that name a cell and the most `bands` allowed."""
 
-    centre: np.ndarray
-    bits: int
-    bands: int
+    centres: np.ndarray
+    bits: np.ndarray
+    bands: np.ndarray
+
+    @classmethod
+    def one_cell(cls, dimensions: int) -> "Plan":
+        """The plan that puts all vectors, as they are, into `INNER`."""
+        return cls(np.zeros((1, dimensions)), np.zeros(1, int), np.zeros(1, int))
+
+
+class Visits(NamedTuple):
+    """Which vector is dealt around which centre, whether as a guest, and its residual there."""
+
+    rows: np.ndarray
+    centres: np.ndarray
+    are_guests: np.ndarray
+    residuals: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -66,14 +82,19 @@ class Bands:
         chances[1:, -1] = 0
         return cls(threshold, miss_rate, seed, np.log(chances.clip(1e-300, 1)))
 
+    @property
+    def reach(self) -> float:
+        """The distance up to which unit vectors are near."""
+        return (2 - 2 * self.threshold) ** 0.5 + 1e-7
+
     def chance(self, bits: int, angles: np.ndarray) -> np.ndarray:
         """How likely two residuals at each angle are to share their cell in one band."""
         return np.exp(np.interp(angles, _ANGLES, self.log_chances[_choices(bits)].sum(axis=0)))
 
     def needed(self, bits: int, lengths: np.ndarray) -> np.ndarray:
         """How many bands a residual of each length takes to meet any vector that is near it."""
-        reach = np.sqrt(2 - 2 * self.threshold)
-        widest = np.where(lengths > reach, np.arcsin(reach / lengths.clip(reach + 1e-12)), np.pi)
+        sines = self.reach / lengths.clip(self.reach)
+        widest = np.where(sines < 1, np.arcsin(sines), np.pi)
         failing = np.log1p(-self.chance(bits, widest).clip(1e-12, 1 - 1e-12))
         return np.ceil(np.log(self.miss_rate) / failing).astype(np.int64)
 
@@ -83,24 +104,23 @@ class Bands:
         Cells are as fine as it takes for a vector to meet at most `cell_rows` that are not near it,
         going by the pairs in the `sample`. If no bands beat comparing all pairs, it gets none.
         """
-        centre = sample.mean(axis=0)
-        residuals = sample - centre
-        lengths = np.linalg.norm(residuals, axis=1).clip(1e-12)
-        one, other = np.nonzero(np.triu(sample @ sample.T < self.threshold, 1))
-        cosines = (residuals @ residuals.T)[one, other] / (lengths[one] * lengths[other])
-        counts, edges = np.histogram(np.arccos(cosines.clip(-1, 1)), 180, (0, np.pi))
-        per_pair = size / max(len(sample) * (len(sample) - 1) / 2, 1)
-        for bits in range(1, _MAX_BITS + 1):
-            strangers = per_pair * counts @ self.chance(bits, edges[:-1])
-            if strangers <= cell_rows:
-                break
-
-        needed = self.needed(bits, lengths)
-        limits = np.unique([0, *needed, 2 * needed.max()])[::-1]
-        by_pair = np.sort(np.minimum(needed[one], needed[other]))
-        inner = per_pair * (len(by_pair) - np.searchsorted(by_pair, limits, side="right"))
-        costs = np.minimum.outer(limits, needed).mean(axis=1) * cell_rows + inner
-        return Plan(centre, bits, int(limits[costs.argmin()]))
+        options = []
+        for centres in (sample.mean(axis=0, keepdims=True), _centres(sample, 3 * self.reach)):
+            visits = self._visits(sample, centres)
+            around = (visits.residuals[visits.centres == n] for n in range(len(centres)))
+            costs, *tuned = zip(*(self._tune(own, size / len(sample), cell_rows) for own in around))
+            options.append((sum(costs), Plan(centres, *map(np.array, tuned))))
+        return min(options, key=lambda option: option[0])[1]
+
+    def deal(self, units: np.ndarray, plan: Plan) -> tuple[Visits, pa.ListArray]:
+        """The visits of unit vectors, and the `cells` of each."""
+        visits = self._visits(units, plan.centres)
+        by_bits = np.argsort(plan.bits[visits.centres], kind="stable")
+        visits = Visits(*(column[by_bits] for column in visits))
+        bits, bands = plan.bits[visits.centres], plan.bands[visits.centres]
+        alike = ((own, bits == own) for own in np.unique(bits))
+        cells = [self.cells(visits.residuals[rows], own, bands[rows]) for own, rows in alike]
+        return visits, pa.concat_arrays(cells)
 
     def cells(self, residuals: np.ndarray, bits: int, bands: np.ndarray | int) -> pa.ListArray:
         """Each residual's cell in every band that it takes. Beyond `bands` comes only `INNER`."""
@@ -117,6 +137,56 @@ class Bands:
             cells[offsets[rows] + band] = names >> 33
         return nest(cells, offsets)
 
+    def _visits(self, units: np.ndarray, centres: np.ndarray) -> Visits:
+        """A near vector can have another home only if the border with that lies within reach."""
+        squares = _squared_distances(units, centres)
+        homes, gaps = squares.argmin(axis=1), np.sqrt(_squared_distances(centres, centres))
+        in_reach = squares - squares.min(axis=1, keepdims=True) <= 2 * self.reach * gaps[homes]
+        rows, visited = np.nonzero(in_reach & (np.arange(len(centres)) <= homes[:, None]))
+        return Visits(rows, visited, visited < homes[rows], units[rows] - centres[visited])
+
+    def _tune(self, residuals: np.ndarray, weight: float, cell_rows: int) -> tuple[float, int, int]:
+        """The cost, bits and bands for a centre whose sampled residuals stand for `weight` each."""
+        lengths = np.linalg.norm(residuals, axis=1).clip(1e-12)
+        apart = _squared_distances(residuals, residuals) > self.reach**2
+        one, other = np.nonzero(np.triu(apart, 1))
+        cosines = (residuals @ residuals.T)[one, other] / (lengths[one] * lengths[other])
+        counts, edges = np.histogram(np.arccos(cosines.clip(-1, 1)), 180, (0, np.pi))
+        per_pair = 2 * weight / max(len(residuals) - 1, 1)
+        for bits in range(1, _MAX_BITS + 1):
+            strangers = per_pair * counts @ self.chance(bits, edges[:-1])
+            if strangers <= cell_rows:
+                break
+
+        needed = self.needed(bits, lengths)
+        limits = np.unique([0, *needed, 2 * needed.max(initial=0)])[::-1]
+        by_pair = np.sort(np.minimum(needed[one], needed[other]))
+        inner = per_pair * (len(by_pair) - np.searchsorted(by_pair, limits, side="right"))
+        seats = np.minimum.outer(limits, needed).sum(axis=1, dtype=float)
+        costs = seats * cell_rows + inner * len(residuals)
+        return costs.min(), bits, limits[costs.argmin()]
+
+
+def _centres(sample: np.ndarray, least_gap: float) -> np.ndarray:
+    """By k-means from far-flung rows, giving up centres that are small or near a larger one."""
+    centres = sample[:1]
+    while len(centres) < min(_MAX_CENTRES, len(sample) // _LEAST_ROWS_PER_CENTRE):
+        farthest = _squared_distances(sample, centres).min(axis=1).argmax()
+        centres = np.vstack([centres, sample[farthest]])
+    for _ in range(5):
+        homes = _squared_distances(sample, centres).argmin(axis=1)
+        largest, *others = (sample[homes == n] for n in np.argsort(-np.bincount(homes)))
+        centres = largest.mean(axis=0, keepdims=True)
+        for mean in (own.mean(axis=0) for own in others if len(own) >= _LEAST_ROWS_PER_CENTRE):
+            if np.linalg.norm(centres - mean, axis=1).min() > least_gap:
+                centres = np.vstack([centres, mean])
+    return centres
+
+
+def _squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    squares = np.add.outer((rows**2).sum(axis=1), (others**2).sum(axis=1))
+    return (squares - 2 * rows @ others.T).clip(0)
+
 
 def _choices(bits: int) -> list[int]:
     return [min(left, _CHOICE_BITS) for left in range(bits, 0, -_CHOICE_BITS)]
@@ -124,9 +194,9 @@ def _choices(bits: int) -> list[int]:
 
 def _nearest(residuals: np.ndarray, directions: np.ndarray) -> np.ndarray:
     """A number for the direction on which each residual's projection is longest, and its sign."""
-    found = []
-    for start in range(0, len(residuals), _ROWS_AT_ONCE):
-        projections = residuals[start : start + _ROWS_AT_ONCE] @ directions
+    found, step = [], _PROJECTIONS_AT_ONCE // directions.shape[1]
+    for start in range(0, len(residuals), step):
+        projections = residuals[start : start + step] @ directions
         longest = np.abs(projections).argmax(axis=1)
         found.append(2 * longest + (projections[np.arange(len(longest)), longest] > 0))
     return np.concatenate(found).astype(np.uint64) + np.uint64(1)

@@ -1,14 +1,12 @@
 """Find near-duplicate embeddings by binary codes, and read a vector only where they are unsure."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import nest
-from wardbook.llm.bands import INNER, Bands
+from wardbook.llm.bands import INNER, Bands, Plan
 from wardbook.llm.binary_codes import Codec
 from wardbook.llm.cliques import central_cliques
 from wardbook.llm.frames import end_phase, fingerprint, might_be_among, one_row_per_id, uniform
@@ -17,7 +15,9 @@ from wardbook.sources.scratch import materialize
 
 THRESHOLD = 0.98
 
-_CELL = ["space", "band", "cell"]
+_CELL = ["space", "centre", "band", "cell"]
+# About so many vectors are encoded at a time.
+_LOT_ROWS = 4_096
 
 
 def embedding_duplicates(
@@ -34,10 +34,10 @@ def embedding_duplicates(
     Returns one row per `vec_id`, with `n_links` (the vectors that it links with directly),
     `component_id` (the smallest id that its links reach) and `kept` (whether that is its own).
 
-    1. Copies are folded, and each distinct vector is encoded once, as its residual from the centre
-       of its label (`binary_codes`).
+    1. Copies are folded, and each distinct vector is encoded as its residual from a centre of its
+       label (`binary_codes`).
     2. Each label is dealt into cells of about `cell_rows` rows, in enough `bands` to miss only
-       `miss_rate` of the pairs at the threshold. Its centre and the fineness of its cells are
+       `miss_rate` of the pairs at the threshold. Its centres and the fineness of its cells are
        fitted on about `sample_rows` of its vectors, which affects only the work.
        A crowded cell is cut into blocks of about `block_rows`, and each two blocks form a tile.
        The core of a crowd of near copies needs no tiles of its own (`cliques`).
@@ -66,8 +66,7 @@ def embedding_duplicates(
     embeddings = rows.select(F.col("id").alias("member"), "embedding")
     bands = Bands.at(threshold, miss_rate, codec.seed)
     plans = _plans(groups, embeddings, bands, cell_rows, sample_rows)
-    members = embeddings.join(groups.drop("content"), "member").join(plans, "space", "left")
-    encoded = end_phase(_encode(members, codec, bands))
+    encoded = end_phase(_encode(groups, embeddings, plans, codec, bands))
     sizes = _seats(encoded).groupBy(*_CELL).agg(F.count("*").alias("size"))
     unusual = materialize(sizes.where(~F.col("size").between(2, block_rows)))
     crowds = _with_vectors(_crowds(encoded, unusual), embeddings)
@@ -98,44 +97,67 @@ def embedding_duplicates(
 def _plans(
     groups: DataFrame, embeddings: DataFrame, bands: Bands, cell_rows: int, sample_rows: int
 ) -> DataFrame:
-    """The `bands.Plan` of each `space` that is too large to be one cell."""
+    """The `bands.Plan` of each `space` that is too large to be one cell, and its `n` members."""
 
     def plan(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("member").combine_chunks()
         found = bands.plan(_units(sample["embedding"].chunk(0)), sample["n"][0].as_py(), cell_rows)
-        return pa.Table.from_pylist([{"space": sample["space"][0].as_py(), **found._asdict()}])
+        fields = {name: [values.tolist()] for name, values in found._asdict().items()}
+        return pa.table({"space": sample["space"][:1], "n": sample["n"][:1], **fields})
 
     sizes = groups.groupBy("space").agg(F.count("*").alias("n"))
     large = groups.join(materialize(sizes.where(F.col("n") > cell_rows)), "space")
     drawn = materialize(large.where(uniform(bands.seed, "member") * F.col("n") < sample_rows))
     samples = _with_vectors(drawn.select("member", "space", "n"), embeddings).groupBy("space")
-    schema = "space long, centre array<double>, bits long, bands long"
+    schema = "space long, n long, centres array<array<double>>, bits array<long>, bands array<long>"
     return end_phase(samples.applyInArrow(plan, schema))
 
 
-def _encode(members: DataFrame, codec: Codec, bands: Bands) -> DataFrame:
-    """The `codes`, `factors` and `cells` of each member. One without a plan has only `INNER`."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shapes = np.column_stack([batch["embedding"].value_lengths(), batch["bits"]])
-            for shape in np.unique(shapes, axis=0):
-                alike, bits = batch.filter((shapes == shape).all(axis=1)), int(shape[1])
-                residuals = _units(alike["embedding"]) - (_matrix(alike["centre"]) if bits else 0)
-                signs, factors = codec.encode(residuals)
-                yield pa.record_batch(
-                    {
-                        **{name: alike[name] for name in ("member", "copies", "space")},
-                        "codes": _pack_rows(signs.reshape(len(signs), -1)),
-                        "factors": _as_lists(factors),
-                        "cells": bands.cells(residuals, bits, alike["bands"].to_numpy()),
-                    }
-                )
-
-    return members.fillna(0, ["bits", "bands"]).mapInArrow(
-        encode,
-        "member long, copies long, space long, "
-        "codes binary, factors array<float>, cells array<int>",
+def _encode(
+    groups: DataFrame, embeddings: DataFrame, plans: DataFrame, codec: Codec, bands: Bands
+) -> DataFrame:
+    """The `codes`, `factors` and `cells` of each member at each `centre` that it visits.
+
+    A space meets its plan in lots of bounded size. Small spaces, which have none, share their lots.
+    """
+
+    def encode_alike(members: pa.Table, planned: list[dict]) -> pa.Table:
+        units = _units(members["embedding"].combine_chunks())
+        given = (Plan(*(np.array(row[name]) for name in Plan._fields)) for row in planned)
+        visits, cells = bands.deal(units, next(given, Plan.one_cell(units.shape[1])))
+        signs, factors = codec.encode(visits.residuals)
+        return pa.table(
+            {
+                **{name: members[name].take(visits.rows) for name in ("member", "copies", "space")},
+                "centre": visits.centres,
+                "is_guest": visits.are_guests,
+                "codes": _pack_rows(signs.reshape(len(signs), -1)),
+                "factors": _as_lists(factors),
+                "cells": cells,
+            }
+        )
+
+    def encode(lot: pa.Table, plan: pa.Table) -> pa.Table:
+        lengths = lot["embedding"].combine_chunks().value_lengths().to_numpy()
+        alike = (lot.filter(lengths == length) for length in np.unique(lengths))
+        return pa.concat_tables(encode_alike(members, plan.to_pylist()) for members in alike)
+
+    lots, shared_lots = F.ceil(F.col("n") / _LOT_ROWS), groups.count() // _LOT_ROWS + 1
+    members = groups.join(plans.select("space", "n"), "space", "left").select(
+        *("member", "copies", "space"),
+        F.when(F.isnotnull("n"), F.col("space")).alias("planned"),
+        F.pmod(F.xxhash64("member"), F.coalesce(lots, F.lit(shared_lots))).alias("lot"),
+    )
+    handed_out = plans.withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+    return (
+        embeddings.join(members, "member")
+        .groupBy("planned", "lot")
+        .cogroup(handed_out.groupBy("space", "lot"))
+        .applyInArrow(
+            encode,
+            "member long, copies long, space long, centre long, is_guest boolean, "
+            "codes binary, factors array<float>, cells array<int>",
+        )
     )
 
 
@@ -151,7 +173,7 @@ def _crowds(encoded: DataFrame, unusual: DataFrame) -> DataFrame:
     """The members most of whose cells are crowded, or the inner one. The fullest is its `crowd`."""
     is_crowded = (2 * F.count("*") > F.col("bands")) | (F.min("cell") == INNER)
     return materialize(
-        _seats(encoded.withColumn("bands", F.size("cells")))
+        _seats(encoded.where("not is_guest").withColumn("bands", F.size("cells")))
         .join(unusual.where(F.col("size") > 1), _CELL)
         .groupBy("member", "copies", "bands")
         .agg(is_crowded.alias("is_crowded"), F.max(F.struct("size", *_CELL)).alias("fullest"))
@@ -183,7 +205,7 @@ def _deal(encoded: DataFrame, unusual: DataFrame, cliques: DataFrame, block_rows
         F.when(F.col("tile.low") != F.col("tile.high"), F.col("block")).alias("side"),
         F.coalesce("leader", "member").alias("leader"),
         F.col("cells").alias("earlier_cells"),
-        *("member", "copies", "codes", "factors"),
+        *("member", "copies", "is_guest", "codes", "factors"),
     )
 
 
@@ -193,8 +215,11 @@ def _screen(tile: pa.Table, codec: Codec, threshold: float) -> pa.Table:
     signs = _unpack_rows(tile["codes"]).reshape(len(tile), 2, -1)
     factors = _matrix(tile["factors"].chunk(0))
     margins = codec.margin(factors, signs.shape[2], threshold)
-    one, other = np.nonzero(np.triu(codec.estimate(signs, factors) + margins >= threshold, 1))
-    # A pair belongs to its clique, or else to the tile of its blocks in its first common cell.
+    possible = codec.estimate(signs, factors) + margins >= threshold
+    # A pair belongs to its clique, or else to the tile of its blocks in its first common cell at
+    # the centre where one of the two is at home.
+    guests = tile["is_guest"].to_numpy()
+    one, other = np.nonzero(np.triu(possible & ~np.outer(guests, guests), 1))
     separations = [tile["leader"].to_numpy(), *_matrix(tile["earlier_cells"].chunk(0)).T]
     if not tile["side"].null_count:
         separations.append(tile["side"].to_numpy())
