@@ -134,13 +134,24 @@ def test_a_wrapper_of_wrappers_matches_every_page_and_binds_each_token(markups):
             assert [whole[moved[place]][:2] for place in own] == [token[:2] for token in page]
 
 
-def test_the_query_returns_each_sample_pages_article(spark, folders):
-    expected = []
-    for page_id, url, markup in stored(folders["medium"], "pages", "page_id", "url", "html"):
+def sample_pages(folder):
+    """The id, url, markup and article of each."""
+    for page_id, url, markup in stored(folder, "pages", "page_id", "url", "html"):
         article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected.append((page_id, url, text, len(text)))
-    assert sorted(listed(queries.page_texts(spark, folders["medium"]))) == sorted(expected)
+        yield page_id, url, markup, " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
+def test_the_query_returns_each_sample_pages_article(spark, folders):
+    folder = folders["medium"]
+    expected = [(key, url, text, len(text)) for key, url, _, text in sample_pages(folder)]
+    assert sorted(listed(queries.page_texts(spark, folder))) == sorted(expected)
+
+
+def test_the_sample_pages_need_none_of_their_telling_tags_and_classes(spark, folders):
+    pages, telling = list(sample_pages(folders["medium"])), r'(nav|article|footer|div class="ad")>'
+    rows = [(key, url, re.sub(telling, "div>", markup)) for key, url, markup, _ in pages]
+    extracted = listed(extract_main_text(table(spark, rows, PAGES)), "page_id", "text")
+    assert dict(extracted) == {key: text for key, *_, text in pages}
 
 
 @pytest.mark.parametrize("url", ["https://{}.example/", "https://one-host.example/{}"])

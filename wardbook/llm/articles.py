@@ -138,6 +138,7 @@ class _Layout:
         after_title = [text for text in fresh if text.start > title_at] or fresh
         self._weigh_marks(lead=next(iter(after_title), None), is_titled=title_at > 0)
         self.story = self._find_story(after_title)
+        self._story_prose = _prose_of(self.story)
         for block in self.blocks:
             block.in_thread |= block is not self.root and block.parent.in_thread
             for records in _records_in(block):
@@ -230,7 +231,7 @@ class _Layout:
             signs.append(first.binding.optional or (apart and holder.binding.optional))
             if first.tag != "li":
                 signs.append(len(story) > 1 or last.binding.repeats)
-                signs.append(apart and holder.prose <= 2 * _prose_of(story))
+                signs.append(apart and holder.prose <= 2 * self._story_prose)
         headings = [first.first_text.heading]
         if not holder.holds(story[0] if story else None) and "varying" in holder.first_text.traits:
             headings.append(holder.first_text.heading)
