@@ -1,0 +1,4 @@
+import os
+
+# Spark keeps every core busy, so threads for linear algebra would only wait for each other.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
