@@ -23,8 +23,7 @@ from wardbook.llm.articles import KEEP, TEMPLATE_EVIDENCE, Binding, Slot, judge_
 from wardbook.llm.frames import end_phase, outcome_of
 from wardbook.llm.html_tokens import TEXT, Page, Token, parse_page
 from wardbook.llm.wrappers import Term, describe, infer_wrapper
-from wardbook.operators.relational import union_all
-from wardbook.sources.scratch import materialize
+from wardbook.operators.relational import join_summary, union_all
 
 COHORT_BYTES = 2**19
 # About 15,000 terms. Pages that need more share no template, and their wrappers stay apart.
@@ -172,9 +171,8 @@ def _layouts(outlines: DataFrame) -> DataFrame:
         pairs = zip(lone.to_pylist(), tokens.to_pylist())
         return pa.array([without(set(labels or ()), own) for labels, own in pairs], pa.string())
 
-    layouts = end_phase(
-        outlines.groupBy("host", "layout", "tokens", "labels").agg(F.count("*").alias("n_pages"))
-    )
+    alike = outlines.groupBy("host", "layout", "tokens", "labels")
+    layouts = alike.agg(F.count("*").alias("n_pages"))
     lone = (
         layouts.withColumn("label", F.explode("labels"))
         .groupBy("host", "label")
@@ -234,8 +232,9 @@ def _align_cohorts(samples: DataFrame, cohort_bytes: int, are_layouts: bool) ->
 
     wanted = F.ceil(F.sum(F.octet_length("terms")) / cohort_bytes)
     cohorts = F.greatest(F.least(wanted, F.floor(F.count("*") / _LEAST_FAN_IN)), F.lit(1))
-    hosts = materialize(samples.groupBy("host").agg(cohorts.alias("cohorts"))).hint("merge")
-    dealt = samples.join(hosts, "host").withColumn("cohort", F.pmod(F.hash("sample"), "cohorts"))
+    hosts = samples.groupBy("host").agg(cohorts.alias("cohorts")).hint("merge")
+    cohort = F.pmod(F.hash("sample"), "cohorts")
+    dealt = join_summary(samples, hosts, ["host"], "inner").withColumn("cohort", cohort)
     by_cohort = _spread(dealt, "host", "cohort").groupBy("host", "cohort")
     return end_phase(by_cohort.applyInArrow(align, _ALIGNED))
 
@@ -305,7 +304,7 @@ def _masks(inference: _Inference) -> DataFrame:
         .agg(F.collect_list(F.struct("slot", *Slot._fields)).alias("slots"))
     )
     verdicts = F.arrow_udf(judge, "array<int>")("tokens", "bindings", "slots").alias("verdicts")
-    judged = end_phase(layouts.join(evidence.hint("merge"), "layout").select("layout", verdicts))
+    judged = layouts.join(evidence.hint("merge"), "layout").select("layout", verdicts)
     departures = (
         inference.wordings.where(F.col("n_pages") == 1)
         .join(inference.slots.where(_is_template() & F.col("has_constant")), slot, "semi")
@@ -313,8 +312,7 @@ def _masks(inference: _Inference) -> DataFrame:
         .agg(F.collect_list("slot").alias("own"))
     )
     mask = F.transform("verdicts", lambda said: (said == KEEP) | F.array_contains("own", said))
-    return (
-        inference.outlines.join(departures, "page", "left")
-        .join(judged.hint("merge"), "layout")
-        .select("layout", "page", mask.alias("mask"))
+    pages = inference.outlines.join(departures, "page", "left")
+    return join_summary(pages, judged.hint("merge"), ["layout"], "inner").select(
+        "layout", "page", mask.alias("mask")
     )
