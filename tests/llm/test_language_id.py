@@ -17,15 +17,18 @@ from wardbook.llm.language_id import (
 
 
 def plain_probabilities(network, text):
-    """The textbook equations, a byte at a time, and the mean over all bytes."""
+    """The equations of the network, a byte at a time, and the mean over all bytes."""
+
+    def softsign(values):
+        return values / (1 + abs(values))
 
     def states(side, segment):
         state = np.zeros(network.recurrent.shape[2])
         for byte in segment:
             read = np.split(network.inputs[side, byte], 3)
             recalled = np.split(network.recurrent[side] @ state, 3)
-            update, reset = (1 / (1 + np.exp(-read[n] - recalled[n])) for n in (0, 1))
-            state = update * state + (1 - update) * np.tanh(read[2] + reset * recalled[2])
+            update, reset = ((1 + softsign(read[n] + recalled[n])) / 2 for n in (0, 1))
+            state = update * state + (1 - update) * softsign(read[2] + reset * recalled[2])
             yield network.outputs[side] @ state
 
     data, labels = text.encode(), []

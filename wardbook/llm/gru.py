@@ -2,6 +2,9 @@
 
 Input is a matrix of bytes with one row per time step and one column per sequence. Arrays of both
 directions have the axes (direction, unit, sequence), so one step is a few contiguous operations.
+
+Units are squashed by the softsign x / (1 + |x|), and gates by the same moved to between 0 and 1.
+On some processors, tanh and the logistic function would take nearly half of all time.
 """
 
 from collections.abc import Iterator
@@ -27,7 +30,7 @@ class Network(NamedTuple):
         inputs = generator.normal(0, 0.1, (2, PADDING + 1, 3 * hidden))
         inputs[:, :, :hidden] += 1
         # An update gate this far open rounds to exactly 1, and so also gets no gradient.
-        inputs[:, PADDING, :hidden] = 100
+        inputs[:, PADDING, :hidden] = 2**25
         recurrent = generator.normal(0, hidden**-0.5, (2, 3 * hidden, hidden))
         outputs = generator.normal(0, hidden**-0.5, (2, classes, hidden))
         weights = inputs, recurrent, outputs, np.zeros((classes, 1))
@@ -56,9 +59,9 @@ class Network(NamedTuple):
         at_inputs, at_recurrent, carried = [], [], 0
         for step, from_output in zip(reversed(steps), from_outputs[::-1]):
             state = carried + from_output
-            candidate = state * (1 - step.update) * (1 - step.candidate**2)
-            update = state * (step.before - step.candidate) * step.update * (1 - step.update)
-            reset = candidate * step.recalled * step.reset * (1 - step.reset)
+            candidate = state * (1 - step.update) * _slope(step.candidate)
+            update = state * (step.before - step.candidate) * _slope(2 * step.update - 1) / 2
+            reset = candidate * step.recalled * _slope(2 * step.reset - 1) / 2
             at_inputs.append(np.concatenate([update, reset, candidate], axis=1))
             at_recurrent.append(np.concatenate([update, reset, candidate * step.reset], axis=1))
             carried = state * step.update + backward @ at_recurrent[-1]
@@ -86,12 +89,14 @@ class Network(NamedTuple):
             read, recalled = table.take(rows, axis=0).swapaxes(1, 2), self.recurrent @ state
             gates = recalled[:, : 2 * hidden]
             gates += read[:, : 2 * hidden]
-            _sigmoid_in_place(gates)
+            gates = _softsign(gates)
+            gates += 1
+            gates *= 0.5
             update, reset = gates[:, :hidden], gates[:, hidden:]
             recalled = recalled[:, 2 * hidden :]
             candidate = reset * recalled
             candidate += read[:, 2 * hidden :]
-            np.tanh(candidate, out=candidate)
+            candidate = _softsign(candidate)
             before, state = state, state - candidate
             state *= update
             state += candidate
@@ -139,8 +144,12 @@ def _both_directions(by_time: np.ndarray) -> np.ndarray:
     return np.stack([by_time, by_time[::-1]], axis=1)
 
 
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
+def _softsign(values: np.ndarray) -> np.ndarray:
+    squashed = np.abs(values)
+    squashed += 1
+    return np.divide(values, squashed, out=squashed)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of the softsign, from its value."""
+    return (1 - np.abs(squashed)) ** 2

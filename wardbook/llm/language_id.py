@@ -20,7 +20,7 @@ _MAX_LANGUAGES = 2_000
 _SEGMENT_BYTES = 64
 _SEGMENTS_AT_ONCE = 512
 _ROUNDS, _BATCH, _LEARNING_RATE = 5, 64, 0.03
-# Weights are averaged as whole multiples of this, whose sum is the same in any order.
+# Changes of weights are averaged as whole multiples of this, whose sum is the same in any order.
 _WEIGHT_UNIT = 2.0**-24
 _HAS_LETTER = r"\p{L}"
 
@@ -152,15 +152,15 @@ def _train_lanes(start: gru.Network, lanes: DataFrame, rates: np.ndarray) -> gru
         if batches := list(batches):
             lane = pa.concat_batches(batches).sort_by("draw")
             sequences, classes = _segments(utf8(lane["segment"]))[0].T, lane["language"].to_numpy()
-            weights = np.concatenate(gru.descend(start, sequences, classes, rates, _BATCH), None)
-            units = np.rint(weights / _WEIGHT_UNIT).astype(np.int64)
+            reached = np.concatenate(gru.descend(start, sequences, classes, rates, _BATCH), None)
+            units = np.rint((reached - np.concatenate(start, None)) / _WEIGHT_UNIT).astype(np.int64)
             yield pa.record_batch({"place": np.arange(len(units)), "units": units})
 
     trained = lanes.mapInArrow(train, "place long, units long").groupBy("place")
     means = trained.agg((F.sum("units") / F.count("*") * _WEIGHT_UNIT).cast("float")).toArrow()
     ends = np.cumsum([weights.size for weights in start])
     pieces = np.split(means.sort_by("place")[1].to_numpy(), ends[:-1])
-    return gru.Network(*(piece.reshape(old.shape) for piece, old in zip(pieces, start)))
+    return gru.Network(*(old + piece.reshape(old.shape) for piece, old in zip(pieces, start)))
 
 
 def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
