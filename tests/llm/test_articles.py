@@ -32,7 +32,7 @@ TOLD_BY_EVIDENCE = {
     "<h2 class=more>Read on</h2><ul class=on>{links}</ul></article>",
     "signed comments": f"<article>[[{STORY}]]<div class=x1>(*<div class=x2><h4>{{name}}</h4>"
     "<p>{text}</p></div>*)</div></article>",
-    "bare comments": f"<article>[[{STORY}]]<div class=x1>(+<div><p>{{text}}</div>+)</div></article>",
+    "bare comments": f"<article>[[{STORY}]]<div class=x>(+<div><p>{{text}}</div>+)</div></article>",
     "loose comments": f"<article>[[{STORY}]](*<div class=x>{{text}}</div>*)</article>",
     "listed comments": f"<div class=p>[[{STORY}]]<h3>Responses</h3><ol>(*<li><b>{{name}}</b>"
     "<p>{text}</p><a href=#r>Reply</a>*)</ol></div>",
@@ -53,6 +53,10 @@ TOLD_BY_EVIDENCE = {
     "long listing": "<div class=s>[[<h1>{title}</h1><p>{text}</p><div class=l><pre>{text} {text} "
     "{text} {text} {text} {text} {text}</pre></div><p>{text}</p>]]</div><div class=f>{text}</div>",
     "closing listings": f"<div class=s>[[{STORY}(*<div class=l><pre>{{text}}</pre></div>*)]]</div>",
+    "data sheet": f"<div class=s>[[{STORY}<div class=d>(+<div class=r><div class=k>Size</div>"
+    "<div class=v>{name}</div></div>+)</div>]]</div>",
+    "sections of first rank": "<div class=s>[[<h1>{title}</h1>(+<section><h1>{title}</h1><p>{text}"
+    "</section>+)]]</div><div class=f>{title}</div>",
     "flat page": f"<p>We use cookies.</p><div>{{title}}</div>[[{STORY}]]<div>{{title}}</div>",
     "page in a form": f"<form><div class=m>{{links}}</div><div class=s>[[{STORY}]]</div></form>",
     "title in the header": "<header><div>Site</div>[[<h1>{title}</h1>]]</header><div class=s>"

@@ -122,6 +122,13 @@ def test_freely_mixed_paragraphs_keep_the_wrapper_small():
     assert len(infer_wrapper(map(sample_of, bodies))[0]) < 30
 
 
+def test_thousands_of_differently_named_siblings_in_any_order_are_aligned():
+    dice = random.Random(0)
+    pages = ["".join(f"<p class=c{dice.randrange(1_000)}>x" for _ in range(3_000)) for _ in "abcd"]
+    wrapper, places = infer_wrapper(map(sample_of, pages))
+    assert [wrapper[place][:2] for place in places[3]] == [own[:2] for own in sample_of(pages[3])]
+
+
 @settings(max_examples=500)
 @given(st.lists(st.lists(MARKUP, max_size=6).map("".join), min_size=2, max_size=6))
 def test_a_wrapper_of_wrappers_matches_every_page_and_binds_each_token(markups):

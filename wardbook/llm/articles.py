@@ -62,6 +62,7 @@ class Slot(NamedTuple):
     @property
     def prose(self) -> float:
         """The characters outside links that a page typically has here and other pages have not."""
+        # One wording is wholly new if it has one page, and hardly at all as soon as it has two.
         novelty = (self.n_wordings - 0.9) / (self.n_pages - 0.9)
         return self.page_chars * (1 - self.link_share) * novelty
 
@@ -215,11 +216,15 @@ class _Layout:
         return next((texts for texts in candidates if 3 * length(texts) >= most), [])
 
     def _is_thread(self, records: list[_Block]) -> bool:
-        """Whether like siblings show two signs of being comments rather than pieces of the story."""
+        """Whether like siblings show two signs of being comments rather than part of the story.
+
+        The signs are a byline in each and a furniture name. After the story, they are also being
+        optional, following several paragraphs, and being set apart without dwarfing those.
+        """
         first, holder, story = records[0], records[0].parent, self.story
         signed = all({"short", "long"} <= record.traits for record in records)
         is_item = "exhibit" in first.first_text.traits or (first.tag == "li" and not signed)
-        if first.tag not in _POSTS or is_item:
+        if first.tag not in _POSTS or is_item or not (first.mark or "long" in first.traits):
             return False
         signs = [signed, bool(first.mark or holder.mark and "title" not in holder.traits)]
         if story and story[0].start < first.start:
@@ -369,9 +374,11 @@ def _records_in(holder: _Block) -> Iterator[list[_Block]]:
     for child in holder.children:
         stretch += child.label != previous
         previous = child.label
-        if child.tag in _PARTS or not child.first_text or "title" in child.traits:
+        if child.tag in _PARTS or not child.first_text:
             continue
         opening = child.children[0].tag
+        if "title" in child.traits and (child.tag, opening) != ("section", "h1"):
+            continue
         # Sections may each have a name of their own, and bare texts belong together only in a row.
         name = child.tag if opening in HEADINGS or child.tag == "section" else child.label
         alike[name, opening, stretch * (opening == TEXT)].append(child)

@@ -9,7 +9,7 @@ Siblings are aligned level by level from a work list, so neither depth nor lengt
 """
 
 from collections import defaultdict, deque
-from collections.abc import Container, Hashable, Iterable, Sequence
+from collections.abc import Container, Hashable, Iterable, Sequence, Set
 from dataclasses import dataclass, field
 from itertools import groupby, takewhile
 from math import inf
@@ -110,27 +110,37 @@ class _Run:
 
     places: list[_Place]
     repeated: bool
+    by_kind: dict[Hashable, _Place] = field(default_factory=dict)
 
-    def kinds(self) -> set[Hashable]:
-        if len(self.places) == 1:
-            return self.places[0].kinds
-        return set().union(*(place.kinds for place in self.places))
+    def kinds(self) -> Set[Hashable]:
+        return self.by_kind.keys() if self.repeated else self.places[0].kinds
 
     def labels(self) -> set[Hashable]:
         return {place.label for place in self.places}
 
-    def absorb(self, records: Iterable[_Place]) -> None:
-        """Generalise this group until the places are one or more whole turns of it."""
+    def absorb(self, *stretches: list["_Run"]) -> "_Run":
+        """Generalise this group until it matches each of the stretches, and return it."""
+        for stretch in stretches:
+            for repeated, runs in groupby(stretch, lambda run: run.repeated):
+                turns = [run.places for run in runs]
+                for records in turns if repeated else [[place for [place] in turns]]:
+                    self._read(records)
+        return self
+
+    def _read(self, records: list[_Place]) -> None:
+        """Take the places for one or more whole turns. Members that they pass over get optional."""
         members, cursor, is_first_turn = self.places, 0, not self.places
         for place in records:
-            at = next((n for n, own in enumerate(members) if own.kinds & place.kinds), None)
-            if at is None:
-                place.optional |= not is_first_turn
-                members.insert(at := cursor, place)
-            else:
+            alike = [self.by_kind[kind] for kind in place.kinds if kind in self.by_kind]
+            if alike:
+                at = min(map(members.index, alike))
                 _loosen(members[cursor:at] if at >= cursor else members[cursor:] + members[:at])
                 members[at].merge(place)
                 is_first_turn = False
+            else:
+                place.optional |= not is_first_turn
+                members.insert(at := cursor, place)
+            self.by_kind |= dict.fromkeys(place.kinds, members[at])
             cursor = at + 1
         _loosen(members[cursor:])
 
@@ -151,16 +161,16 @@ class _Side:
             self._ahead[key].popleft()
         return run
 
-    def leading(self, kinds: set[Hashable]) -> list[_Run]:
-        return list(takewhile(lambda run: run.kinds() & kinds, self.waiting))
-
-    def take_leading(self, kinds: set[Hashable]) -> list[_Run]:
-        return [self.take() for _ in self.leading(kinds)]
+    def take_leading(self, kinds: Set[Hashable]) -> list[_Run]:
+        taken = []
+        while self.waiting and self.waiting[0].kinds() & kinds:
+            taken.append(self.take())
+        return taken
 
-    def count(self, keys: set[Hashable]) -> int:
+    def count(self, keys: Set[Hashable]) -> int:
         return max(len(self._ahead[key]) for key in keys)
 
-    def distance(self, keys: set[Hashable]) -> float:
+    def distance(self, keys: Set[Hashable]) -> float:
         positions = (self._ahead[key][0] for key in keys if self._ahead[key])
         return min(positions, default=inf) - self._taken
 
@@ -184,7 +194,10 @@ def _runs_of(siblings: list[_Node]) -> list[_Run]:
     runs = []
     for group, nodes in groupby(siblings, lambda node: node.term.group):
         places = [_Place([node], node.kinds(), node.term.optional) for node in nodes]
-        runs += [_Run(places, True)] if group else (_Run([place], False) for place in places)
+        if group:
+            runs.append(_Run(places, True, {kind: own for own in places for kind in own.kinds}))
+        else:
+            runs += (_Run([place], False) for place in places)
     return runs
 
 
@@ -209,7 +222,7 @@ def _align(wrapper: list[_Run], sample: list[_Run]) -> list[_Run]:
 
 
 def _match_plainly(one: _Run, other: _Run) -> bool:
-    return not (one.repeated or other.repeated or one.kinds().isdisjoint(other.kinds()))
+    return not (one.repeated or other.repeated) and bool(one.kinds() & other.kinds())
 
 
 def _extend_group(aligned: list[_Run], ours: _Side, theirs: _Side) -> _Run | None:
@@ -217,7 +230,7 @@ def _extend_group(aligned: list[_Run], ours: _Side, theirs: _Side) -> _Run | Non
     if not aligned or not aligned[-1].repeated:
         return None
     turns = [side.take_leading(aligned[-1].kinds()) for side in (ours, theirs)]
-    return _group([aligned.pop()], *turns) if any(turns) else None
+    return aligned.pop().absorb(*turns) if any(turns) else None
 
 
 def _match(ours: _Side, theirs: _Side) -> _Run | None:
@@ -225,13 +238,13 @@ def _match(ours: _Side, theirs: _Side) -> _Run | None:
     if not ours.waiting or not theirs.waiting:
         return None
     one, other = ours.waiting[0], theirs.waiting[0]
-    if one.kinds().isdisjoint(other.kinds()):
+    if not one.kinds() & other.kinds():
         has_counterpart = theirs.count(one.kinds()) or ours.count(other.kinds())
         if has_counterpart or one.labels().isdisjoint(other.labels()):
             return None
     if one.repeated or other.repeated:
         kinds = one.kinds() | other.kinds()
-        return _group(ours.take_leading(kinds), theirs.take_leading(kinds))
+        return _Run([], True).absorb(ours.take_leading(kinds), theirs.take_leading(kinds))
     ours.take().places[0].merge(theirs.take().places[0])
     return one
 
@@ -240,17 +253,23 @@ def _repeat(aligned: list[_Run], latest: dict, side: _Side, other: _Side) -> _Ru
     """A new group, if a side's surplus repeats all that is not optional since its like was seen."""
     if not side.has_surplus(other):
         return None
-    start = max(latest.get(kind, -1) for kind in side.waiting[0].kinds())
+
+    def last_seen(run: _Run) -> int:
+        return max(latest.get(kind, -1) for kind in run.kinds())
+
+    start = last_seen(side.waiting[0])
     if start < 0:
         return None
-    kinds = set().union(*(run.kinds() for run in aligned[start:]))
-    again = set().union(*(run.kinds() for run in side.leading(kinds)))
-    if not all(own.optional or own.kinds & again for run in aligned[start:] for own in run.places):
+    turns = list(takewhile(lambda run: last_seen(run) >= start, side.waiting))
+    again = set().union(*(run.kinds() for run in turns))
+    since = (place for at in range(start, len(aligned)) for place in aligned[at].places)
+    if not all(place.optional or place.kinds & again for place in since):
         return None
-    while start and aligned[start - 1].kinds() & kinds:
-        start -= 1
-    record, aligned[start:] = aligned[start:], []
-    return _group(record, side.take_leading(kinds))
+    first = start
+    while first and last_seen(aligned[first - 1]) >= start:
+        first -= 1
+    record, aligned[first:] = aligned[first:], []
+    return _Run([], True).absorb(record, [side.take() for _ in turns])
 
 
 def _skip(ours: _Side, theirs: _Side) -> _Run:
@@ -268,17 +287,6 @@ def _skip(ours: _Side, theirs: _Side) -> _Run:
     return run
 
 
-def _group(*stretches: list[_Run]) -> _Run:
-    """A repeated group that matches each of the stretches."""
-    group = _Run([], repeated=True)
-    for stretch in stretches:
-        for repeated, runs in groupby(stretch, lambda run: run.repeated):
-            turns = [run.places for run in runs]
-            for records in turns if repeated else [[place for [place] in turns]]:
-                group.absorb(records)
-    return group
-
-
 def _loosen(places: list[_Place]) -> None:
     for place in places:
         place.optional = True
