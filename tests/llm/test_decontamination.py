@@ -55,13 +55,18 @@ def test_the_query_matches_its_definition_without_a_shuffle(spark, folders):
 
 def test_five_blocks_take_one_scan_and_one_index_per_shard(spark, monkeypatch):
     read, indexed = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
-    monkeypatch.setattr(decontamination, "FmIndex", lambda own: indexed.add(1) or FmIndex(own))
+
+    def counted_index(symbols):
+        # Tests that run meanwhile get this function too, but have no shard of this length.
+        indexed.add(int(len(symbols) == 8 * 30))
+        return FmIndex(symbols)
 
     def counted(batches):
         for batch in batches:
             read.add(len(batch))
             yield batch
 
+    monkeypatch.setattr(decontamination, "FmIndex", counted_index)
     passages = [(n, " ".join(prose(n, 29))) for n in range(50)]
     given = table(spark, passages[::7]).coalesce(1)
     benchmark, block_bytes = table(spark, passages, ITEMS), 2_100

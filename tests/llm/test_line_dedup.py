@@ -39,7 +39,8 @@ def dropped_places(places: dict[object, list[tuple[int, int]]], rule: LineRule)
 
 
 def plain_result(texts: dict[int, str | None], rule: LineRule) -> list[tuple]:
-    lines, places = {key: (text or "").split("\n") for key, text in texts.items()}, defaultdict(list)
+    lines = {doc_id: (text or "").split("\n") for doc_id, text in texts.items()}
+    places = defaultdict(list)
     for doc_id, own in lines.items():
         for position, line in enumerate(own):
             if len(key := ascii_lower(line.strip(" \t\n\v\f\r"))) >= rule.min_chars:

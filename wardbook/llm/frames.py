@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import partial
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardbook.concurrency import run_together
 from wardbook.llm.arrays import CHUNK_BYTES
 from wardbook.llm.words import WORD_PATTERN
 from wardbook.operators.relational import union_all
@@ -159,7 +161,8 @@ def sift(
     """The rows that `wanted` lists by `column` and `file_of_origin`, and a few others.
 
     The rows are not shuffled. If one bitmap cannot hold the list, the files are dealt into lots
-    that are sifted in turn. Spark opens only a lot's own files, so all are still read just once.
+    with a bitmap each. Spark opens only a lot's own files, so all are still read just once.
+    Rows that come from no file are one lot, so that more of the others pass if the list is long.
     """
     lots = -(-wanted.count() // bitmap_ids)
     if lots <= 1:
@@ -171,7 +174,8 @@ def sift(
         likely = might_be_among(listed.where(F.col("lot") == number), column)
         return materialize(rows.where((lot == number) & likely))
 
-    return union_all(sifted(number) for [number] in listed.select("lot").distinct().collect())
+    sifts = [partial(sifted, number) for [number] in listed.select("lot").distinct().collect()]
+    return union_all(run_together(rows.sparkSession, sifts))
 
 
 def with_total_before(

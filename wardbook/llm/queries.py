@@ -139,12 +139,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable vector's 16-byte code and error, its label's error, and the codebooks' digest."""
+    """Each usable vector's 16-byte code and error, its label's error, and the codebooks' digest.
+
+    Null labels count as one. A label's error is null if it does not fit 64 bits.
+    """
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     quantizer = train_quantizer(vectors)
     label = nullable_key("label").alias("label")
     codes = materialize(quantizer.encode(vectors).select("vec_id", label, "code", "error"))
-    by_label = materialize(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    by_label = materialize(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")))
     digest = sha256(",".join(map(str, quantizer.codebooks.flat)).encode()).hexdigest()
     return (
         codes.dropna(subset="code")
