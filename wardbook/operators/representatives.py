@@ -34,7 +34,7 @@ def link_through_representatives(
         links.append(materialize(_enough_of(matching(_pairs_across_classes(chosen)))))
         waiting = chosen.where("not represents and one_in > 0").select("block", "id", "leader")
         if waiting.isEmpty():
-            return union_all(links).select("a", "b", "score")
+            return union_all(links).select("a", "b", "score").distinct()
         merged = connected_components(links[-1].select("node", "neighbour"))
         waiting = waiting.join(merged, F.col("leader") == F.col("node"), "left").select(
             "block", "id", F.coalesce("component", "leader").alias("leader")
