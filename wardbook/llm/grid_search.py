@@ -28,8 +28,11 @@ class GridSearch:
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest entry, the lowest on a tie, and its squared distance from it."""
-        point, entry = np.nonzero(self.shortlists(points))
-        gaps = points[point] - self._entries[entry]
+        listed = np.flatnonzero(self.shortlists(points))
+        point = listed // len(self._entries)
+        entry = listed - point * len(self._entries)
+        gaps = points.take(point, axis=0)
+        gaps -= self._entries.take(entry, axis=0)
         distances = np.einsum("ij,ij->i", gaps, gaps)
         least = np.minimum.reduceat(distances, run_starts(point))
         tied = np.flatnonzero(distances == least[point])
@@ -45,12 +48,12 @@ class GridSearch:
         found = np.empty((len(points), self._shortlists.shape[1]), np.uint8)
         waiting = np.arange(len(points))
         while len(waiting):
-            known = (self._cells[slots[waiting]] == cells[waiting]).all(axis=1)
-            found[waiting[known]] = self._shortlists[slots[waiting[known]]]
-            waiting = waiting[~known]
-            taken, first = np.unique(slots[waiting], return_index=True)
-            self._cells[taken] = cells[waiting[first]]
-            self._shortlists[taken] = np.packbits(self._undominated(cells[waiting[first]]), axis=1)
+            found[waiting] = self._shortlists.take(slots, axis=0)
+            missed = (self._cells.take(slots, axis=0) != cells).any(axis=1)
+            waiting, slots, cells = waiting[missed], slots[missed], cells[missed]
+            taken, first = np.unique(slots, return_index=True)
+            self._cells[taken] = cells[first]
+            self._shortlists[taken] = np.packbits(self._undominated(cells[first]), axis=1)
         return np.unpackbits(found, axis=1, count=len(self._entries)).view(bool)
 
     def _undominated(self, cells: np.ndarray) -> np.ndarray:
