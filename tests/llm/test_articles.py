@@ -57,6 +57,12 @@ TOLD_BY_EVIDENCE = {
     "<div class=v>{name}</div></div>+)</div>]]</div>",
     "sections of first rank": "<div class=s>[[<h1>{title}</h1>(+<section><h1>{title}</h1><p>{text}"
     "</section>+)]]</div><div class=f>{title}</div>",
+    "formulas": "<article>[[<h1>{title}</h1>(+<p>{text} <math><mi>x</mi></math> {text} <tool-tip>"
+    "see</tool-tip></p>+)]]</article>",
+    "signed quotations": f"<article>[[{STORY}(*<blockquote><p>{{text}}</p><footer>{{name}}</footer>"
+    "</blockquote>*)<p>{text}</p>]]</article>",
+    "main by its role": f"<div role=main>[[{STORY}]]</div><div class=z><p>{{text}} {{text}} "
+    "{text} {text}</p></div>",
     "flat page": f"<p>We use cookies.</p><div>{{title}}</div>[[{STORY}]]<div>{{title}}</div>",
     "page in a form": f"<form><div class=m>{{links}}</div><div class=s>[[{STORY}]]</div></form>",
     "title in the header": "<header><div>Site</div>[[<h1>{title}</h1>]]</header><div class=s>"

@@ -263,6 +263,32 @@ def test_odd_markup_on_pages_without_relatives(spark):
     assert listed(extracted, "text") == list(cases.values())
 
 
+@pytest.mark.parametrize(
+    "markup, texts",
+    [
+        ("<p>H<x-sub>2</x-sub>O is <tool-tip class=popup>wet</tool-tip>.", ["H2O is wet."]),
+        ("<p>Let <math><mi>x</mi><annotation>\\chi</annotation></math> be", ["Let x be"]),
+        ("<x-card>a</x-card><x-card>b<x-card>c</x-card>d</x-card>e", ["a", "bcd", "e"]),
+        ("<p>a<x-tip hidden>b</x-tip><SPAN STYLE='DISPLAY: NONE'>c</SPAN>", ["a"]),
+        ("<title>a <!-- b</title><p>c", ["c"]),
+        ("<noscript><style>a</noscript><noframes><p>b</noframes><p>c", ["c"]),
+        ("<div>a <textarea></div>b</textarea>c</div>", ["a c"]),
+        ("<script><!-- write('<script>a</script>'); b --></script><p>c", ["c"]),
+        ("<script><!-- a </script><p>b<script><!--> '<script>' </script><p>c", ["b", "c"]),
+        ("<p>a<script>b<p>c", ["a"]),
+        ("<p>a</br>b", ["a b"]),
+        ("<button>a</button><button>b<div>c</div>", ["c"]),
+        ("<title>a<svg><path d=b><h1>c</h1><button><p>d</p></button>", ["c"]),
+    ],
+)
+def test_markup_neither_splits_nor_swallows_nor_adds_text(markup, texts):
+    assert parse_page(markup).texts == texts
+
+
+def test_very_many_unclosed_elements_are_read_in_one_pass():
+    assert parse_page("<iframe>a<p>b" * 100_000).texts == ["b"] * 100_000
+
+
 def test_copies_of_a_page_are_not_mistaken_for_its_template(spark):
     markup, article = page_of("semantic", 3)
     rows = [(1, "http://a.example", markup)] * 5 + [(None, None, markup)] * 2

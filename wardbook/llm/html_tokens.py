@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import cache
 from html import unescape
 from typing import NamedTuple
 
@@ -17,13 +18,18 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt "
     "ruby s samp small span strike strong sub sup time tt u var".split()
 )
+_BLOCKS = HEADINGS | frozenset(
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form header hgroup legend li main menu nav ol p pre search section "
+    "summary table tbody td tfoot th thead tr ul".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset(
-    "audio button canvas datalist iframe noscript object select svg template textarea title "
-    "video".split()
+_RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
+_UNREAD = _RAW_TEXT | frozenset(
+    "annotation audio button canvas datalist object select svg template video".split()
 )
 _FRAME = frozenset({"html", "head", "body"})
-_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.I) for tag in ("script", "style")}
+_END_TAGS = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in _UNREAD}
 # An open element whose end tag may be missing, and the start tags that end it.
 _ENDED_BY = {
     "li": {"li"},
@@ -59,10 +65,11 @@ _MARKUP = re.compile(
            | [!?/][^>]*>? )""",
     re.S | re.X,
 )
+_SCRIPT_MARKS = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SELF_CLOSING = (" /", '"/', "'/")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -85,8 +92,15 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """References are decoded, and white space within a text is one space.
 
-    Blocks without text leave no token, except that an article is there even if it is empty.
+    Blocks without text leave no token, except that an article is there even if it is empty. An
+    element that HTML does not know as a block is part of the sentence in which it stands, if any.
+    A button, a drawing or the like that is never closed ends at the next block.
     """
+
+    @cache
+    def last_end(tag: str) -> int:
+        return max((end.start() for end in _END_TAGS[tag].finditer(html)), default=-1)
+
     reader, position = _Reader(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -100,34 +114,66 @@ def parse_page(html: str) -> Page:
         elif attributes == "/" or attributes.endswith(_SELF_CLOSING):
             reader.start(tag, attributes)
             reader.end(tag)
-        elif tag in _RAW_TEXT_ENDS:
-            position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        elif tag in ("script", "style"):
+            position = _raw_text_end(html, tag, position)
         else:
-            reader.start(tag, attributes)
+            is_unclosed = tag in _UNREAD and last_end(tag) < position
+            reader.start(tag, attributes, is_unclosed)
+            if tag in _RAW_TEXT and not is_unclosed:
+                position = _raw_text_end(html, tag, position)
     reader.read(html[position:])
     return reader.finish()
 
 
+def _raw_text_end(html: str, tag: str, position: int) -> int:
+    """Where content that is no markup ends. Within <!-- and -->, a script may write out another."""
+    if tag != "script":
+        end = _END_TAGS[tag].search(html, position)
+        return end.start() if end else len(html)
+    in_comment = in_other = False
+    for mark in _SCRIPT_MARKS.finditer(html, position):
+        if mark[0] == "<!":
+            in_comment = True
+        elif mark[0] == "-->":
+            in_comment = in_other = False
+        elif not mark[0].startswith("</"):
+            in_other = in_comment
+        elif in_other:
+            in_other = False
+        else:
+            return mark.start()
+    return len(html)
+
+
 class _Reader:
     def __init__(self) -> None:
         self._page = Page([Token(0, "body")], [], [])
         self._open, self._open_counts = ["body"], Counter()
-        self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._pieces, self._has_words, self._link_chars, self._in_link = [], False, 0, False
         # The element whose content is being passed over, and the tags that are open within it.
-        self._skipped, self._open_in_skipped = None, Counter()
+        self._skipped, self._open_in_skipped, self._skips_to_block = None, Counter(), False
+        # Elements of unknown kind that are open within the current sentence.
+        self._open_in_text = Counter()
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: str, is_unclosed: bool = False) -> None:
+        if self._skips_to_block and tag in _BLOCKS:
+            self._skipped = None
         if self._skipped:
             self._open_in_skipped[tag] += 1
         elif tag in _VOID:
             if tag in ("br", "hr"):
                 self._pieces.append(" ")
-        elif tag in _UNREAD or (tag in _INLINE and _is_hidden(attributes)):
+        elif tag in _FRAME:
+            return
+        elif tag in _BLOCKS or not (tag in _INLINE or tag in _UNREAD or self._in_sentence()):
+            self._start_block(tag, attributes)
+        elif tag in _UNREAD or _is_hidden(attributes):
             self._skipped, self._open_in_skipped = tag, Counter([tag])
+            self._skips_to_block = is_unclosed
         elif tag in _INLINE:
             self._in_link |= tag == "a" and "href" in attributes.lower()
-        elif tag not in _FRAME:
-            self._start_block(tag, attributes)
+        else:
+            self._open_in_text[tag] += 1
 
     def end(self, tag: str) -> None:
         if self._skipped and self._open_in_skipped[tag]:
@@ -136,6 +182,10 @@ class _Reader:
                 self._skipped = None
         elif tag == "a":
             self._in_link = False
+        elif tag == "br":
+            self.read(" ")
+        elif self._open_in_text.get(tag):
+            self._open_in_text[tag] -= 1
         elif self._open_counts[tag]:
             self._end_text()
             self._skipped, self._in_link = None, False
@@ -149,6 +199,7 @@ class _Reader:
             if "&" in text:
                 text = unescape(_ENDLESS_REFERENCE.sub("�", text))
             self._pieces.append(text)
+            self._has_words = self._has_words or bool(text.strip())
             if self._in_link:
                 self._link_chars += len(text.strip())
 
@@ -158,26 +209,30 @@ class _Reader:
             self._end_block()
         return self._page
 
+    def _in_sentence(self) -> bool:
+        return self._has_words or self._open[-1] == "p" or self._open[-1] in HEADINGS
+
     def _end_text(self) -> None:
+        self._open_in_text.clear()
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
             self._page.tokens.append(Token(len(self._open), TEXT))
             self._page.texts.append(text)
             self._page.link_chars.append(min(self._link_chars, len(text)))
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._has_words, self._link_chars = [], False, 0
 
     def _start_block(self, tag: str, attributes: str) -> None:
         self._end_text()
         while self._open[-1] == "p" or tag in _ENDED_BY.get(self._open[-1], ()):
             self._end_block()
-        name, mark = _name_and_mark(attributes) if attributes else ("", UNMARKED)
-        # The header of an article or a section is its own, and not the page's.
+        label, mark = _label_and_mark(tag, attributes) if attributes else (tag, UNMARKED)
+        # The header of an article or a section is its own, and so is the footer of a quotation.
         if tag == "header" and any(map(self._open_counts.get, ("article", "main", "section"))):
             mark = max(mark, HINTED)
-        elif tag in _FURNITURE_TAGS:
+        elif tag in _FURNITURE_TAGS and (self._open[-1], tag) != ("blockquote", "footer"):
             mark = DECLARED
-        self._page.tokens.append(Token(len(self._open), f"{tag}.{name}" if name else tag, mark))
+        self._page.tokens.append(Token(len(self._open), label, mark))
         self._open.append(tag)
         self._open_counts[tag] += 1
 
@@ -194,19 +249,23 @@ def _values(attributes: str) -> dict[str, str]:
 
 
 def _is_hidden(attributes: str) -> bool:
-    if "hidden" not in attributes and "none" not in attributes:
+    lowered = attributes.lower()
+    if "hidden" not in lowered and "none" not in lowered:
         return False
     values = _values(attributes)
     return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
 
 
-def _name_and_mark(attributes: str) -> tuple[str, int]:
-    """The first class or else the id without its number, and what all attributes say."""
+def _label_and_mark(tag: str, attributes: str) -> tuple[str, int]:
+    """A name is the first class or else the id without its number. All names give the mark."""
     values = _values(attributes)
     names = [*values.get("class", "").split(), values.get("id", "").rstrip("0123456789")]
-    if values.get("role") in _FURNITURE_ROLES or _is_hidden(attributes):
-        return names[0], DECLARED
-    return names[0], max(map(_mark_of_name, names))
+    roles = values.get("role", "").lower().split()
+    kind = "main" if tag in ("div", "section") and "main" in roles else tag
+    label = f"{kind}.{names[0]}" if names[0] else kind
+    if not _FURNITURE_ROLES.isdisjoint(roles) or _is_hidden(attributes):
+        return label, DECLARED
+    return label, max(map(_mark_of_name, names))
 
 
 def _mark_of_name(name: str) -> int:
