@@ -36,6 +36,29 @@ TOLD_BY_EVIDENCE = {
     "loose comments": f"<article>[[{STORY}]](*<div class=x>{{text}}</div>*)</article>",
     "listed comments": f"<div class=p>[[{STORY}]]<h3>Responses</h3><ol>(*<li><b>{{name}}</b>"
     "<p>{text}</p><a href=#r>Reply</a>*)</ol></div>",
+    "a lone comment": f"<article>[[{STORY}]](?<div class=x><h3>Responses</h3><div class=y><div>"
+    "{name}</div><p>{text}</p><a href=#r>Reply</a></div></div>?)</article>",
+    "comments on every page": f"<article>[[{STORY}]]<ol>(+<li><b>{{name}}</b><p>{{text}}</p>"
+    "<a href=#r>Reply</a>+)</ol></article>",
+    "comments as sections": f"<article>[[{STORY}]]<div class=z>(*<section class=u><div>{{name}}"
+    "</div><p>{text}</p><a href=#r>Reply</a></section>*)</div></article>",
+    "comments of one line": f"<article>[[{STORY}]]<ul class=z>(*<li><a href=/u>{{name}}</a> "
+    "{text} <button>Reply</button></li>*)</ul></article>",
+    "comments above their form": f"<article>[[{STORY}]]<section class=z><h2>Have your say</h2>"
+    "(*<blockquote><p>{text}</p><cite>{name}</cite></blockquote>*)<form><textarea></textarea>"
+    "<button>Send</button></form></section></article>",
+    "a form below the last section": f"<article>[[{STORY}<section><h2>Method</h2><p>{{text}}</p>"
+    "</section>]]<form><textarea></textarea><button>Send</button></form></article>",
+    "buttons in the story": f"<article><div><button>Share</button></div>[[{STORY}(*<div class=l>"
+    "<pre>{text}</pre>]]<button>Copy</button>[[</div>*)]]<button>Like</button></article>",
+    "offers": f"<article>[[{STORY}(+<div class=o><h3>{{title}}</h3><p>{{text}}</p>]]<button>Buy"
+    "</button>[[</div>+)]]</article>",
+    "questions and answers": f"<article>[[{STORY}<h2>Questions</h2><div class=q>(+<div class=i>"
+    "<p class=a>{title}?</p><p class=b>{text}</p></div>+)</div>]]</article>",
+    "comments that ask": f"<article>[[{STORY}]]<div class=x>(+<div><p>{{text}}?</div>+)</div>"
+    "</article>",
+    "cards under a heading": f"<article>[[{STORY}<h2>{{title}}</h2><div class=g>(+<div class=c>"
+    "<h4>{title}</h4><p>{text}</p></div>+)</div>]]</article>",
     "comments longer than the post": "<div class=a>[[<h1>{title}</h1><p>{text}</p>]]</div><div "
     "class=b>(*<div><div>{name}</div><p>{text} {text}</p></div>*)</div>",
     "no names at all": f"(?<div><p>{{advert}}</div>?)<div><ul>{{links}}</ul></div><div>[[{STORY}]]"

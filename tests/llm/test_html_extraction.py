@@ -289,6 +289,22 @@ def test_very_many_unclosed_elements_are_read_in_one_pass():
     assert parse_page("<iframe>a<p>b" * 100_000).texts == ["b"] * 100_000
 
 
+def test_any_soup_of_tags_gives_some_of_its_words_in_their_order(spark):
+    tags = "article main section div p h1 h2 ul li form button textarea svg x-box nav a".split()
+    dice = random.Random(0)
+
+    def piece():
+        tag, words = dice.choice(tags), " ".join(prose(dice.randrange(50), dice.choice([1, 12])))
+        return dice.choice([f"<{tag} href=/>", f"<{tag}>", f"</{tag}>", f" {words} ", " why? "])
+
+    markups = ["".join(piece() for _ in range(dice.randrange(60))) for _ in range(3_000)]
+    rows = [(n, f"http://host{n % 700}.example", markup) for n, markup in enumerate(markups)]
+    texts = listed(extract_main_text(table(spark, rows, PAGES)).orderBy("page_id"), "text")
+    for markup, text in zip(markups, texts, strict=True):
+        remaining = iter(" ".join(parse_page(markup).texts).split())
+        assert all(word in remaining for word in text.split())
+
+
 def test_copies_of_a_page_are_not_mistaken_for_its_template(spark):
     markup, article = page_of("semantic", 3)
     rows = [(1, "http://a.example", markup)] * 5 + [(None, None, markup)] * 2

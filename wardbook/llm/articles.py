@@ -10,7 +10,17 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from wardbook.llm.html_tokens import DECLARED, HEADINGS, TEXT, UNMARKED, Token
+from wardbook.llm.html_tokens import (
+    BUTTON,
+    CUES,
+    DECLARED,
+    HEADINGS,
+    QUESTION,
+    TEXT,
+    UNMARKED,
+    WRITING_BOX,
+    Token,
+)
 
 # A text's verdict is one of these, or else the number of its slot: it is then part of the template,
 # and stays only on a page that has a wording of its own in place of the slot's constant.
@@ -24,8 +34,8 @@ _LINK_SHARE = 0.8
 _BYLINE_CHARS = 40
 # What lying in <main> or <article> is worth in characters, and what a furniture name leaves of any.
 _DECLARED_WORTH, _HINTED_SHARE = 500, 0.25
-# How many signs of being comments a heading of each rank outweighs.
-_SECTION_SIGNS = {"h1": 3, "h2": 3, "h3": 2}
+# How many signs of being comments a heading of each rank, or an opening question, outweighs.
+_SECTION_SIGNS = {"h1": 3, "h2": 3, "h3": 2, QUESTION: 3}
 
 # Elements that are part of a text, so that what they say counts for the element around them.
 _PARTS = HEADINGS | frozenset(
@@ -95,6 +105,10 @@ class _Block:
     children: list["_Block"] = field(default_factory=list)
     heading: str | None = None
     first_text: "_Block | None" = None
+    last_text: "_Block | None" = None
+    # Of a text: the text before it, and the cues that follow it, each at its first position.
+    previous: "_Block | None" = None
+    cues: dict[str, int] = field(default_factory=dict)
     prose: float = 0.0
     chars: float = 0.0
     link_chars: float = 0.0
@@ -110,6 +124,20 @@ class _Block:
     def is_links(self) -> bool:
         return self.link_chars > _LINK_SHARE * self.chars
 
+    @property
+    def asks(self) -> bool:
+        """Whether it opens with a question and goes on to answer it."""
+        return QUESTION in self.first_text.cues and self.first_text is not self.last_text
+
+    @property
+    def invites_reply(self) -> bool:
+        """Whether it has no headline, and its prose ends in a button or in the template's link."""
+        last = self.last_text
+        has_link = last.is_links and last.traits.isdisjoint({"varying", "long"})
+        has_control = has_link or last.cues.get(BUTTON, self.stop) < self.stop
+        is_prose = {"fresh", "long"} <= self.traits and "exhibit" not in self.traits
+        return has_control and is_prose and not self.first_text.heading
+
     def holds(self, other: "_Block | None") -> bool:
         return other is not None and self.start <= other.start < self.stop
 
@@ -126,6 +154,7 @@ class _Layout:
     A block has the trait `varying` if any text in it differs between articles, `running` if any is
     no heading, and `fresh` if one is both and no link either, or `paragraph` if that is in a <p>.
     It may hold `short` and `long` texts, an `exhibit`, and a `title`, which is an <h1> or <main>.
+    It has a `writing box` if that lies in no smaller block with fresh prose.
     """
 
     def __init__(
@@ -142,14 +171,18 @@ class _Layout:
         self._story_prose = _prose_of(self.story)
         for block in self.blocks:
             block.in_thread |= block is not self.root and block.parent.in_thread
+            block.in_thread |= self._is_discussion(block)
             for records in _records_in(block):
+                if len(records) == 1 and not records[0].binding.repeats:
+                    records[0].in_thread = self._is_lone_comment(records[0])
+                    continue
                 in_thread = self._is_thread(records)
                 for record in records:
                     record.in_thread, record.flows = in_thread, not in_thread
-                # An element that has only headings and the like beside a thread goes with it.
-                if in_thread and self.story and block.start > self.story[0].start:
-                    others = (child for child in block.children if not child.in_thread)
-                    block.in_thread |= not any({"fresh", "long"} <= own.traits for own in others)
+            # An element that has only headings and the like beside a thread goes with it.
+            others = [child for child in block.children if not child.in_thread]
+            if others != block.children and self.story and block.start > self.story[0].start:
+                block.in_thread |= not any({"fresh", "long"} <= own.traits for own in others)
 
     def by_container(self, texts: list[_Block]) -> dict[_Block, list[_Block]]:
         """The texts outside furniture and threads, by the element whose text they are part of."""
@@ -182,17 +215,19 @@ class _Layout:
                 "long": slot.text_chars >= _BYLINE_CHARS,
             }
             for text in texts:
-                text.first_text, text.traits = text, frozenset(filter(traits.get, traits))
+                text.first_text = text.last_text = text
+                text.traits = frozenset(filter(traits.get, traits))
                 text.prose, text.chars = slot.prose / len(texts), slot.page_chars / len(texts)
                 text.link_chars = text.chars * slot.link_share
         for block in reversed(self.blocks[1:]):
             parent = block.parent
-            parent.stop = max(parent.stop, block.stop)
             parent.first_text = block.first_text or parent.first_text
+            parent.last_text = parent.last_text or block.last_text
             parent.prose += block.prose
             parent.chars += block.chars
             parent.link_chars += block.link_chars
-            parent.traits |= block.traits
+            keeps_box = {"fresh", "long", "writing box"} <= block.traits
+            parent.traits |= block.traits - {"writing box"} if keeps_box else block.traits
 
     def _weigh_marks(self, lead: _Block | None, is_titled: bool) -> None:
         """Pass the markup's claims down, except those that the place of the story contradicts."""
@@ -215,18 +250,51 @@ class _Layout:
         most = max(map(length, candidates), default=0)
         return next((texts for texts in candidates if 3 * length(texts) >= most), [])
 
+    def _is_afterword(self, block: _Block) -> bool:
+        """Whether a block follows the story without dwarfing it."""
+        follows = bool(self.story) and block.start > self.story[-1].start
+        return follows and block.prose <= 2 * self._story_prose
+
+    def _is_discussion(self, block: _Block) -> bool:
+        """Whether a block after the story has a heading of the template's, and a form to join."""
+        if not ({"fresh", "writing box"} <= block.traits and self._is_afterword(block)):
+            return False
+        return bool(block.first_text.heading) and "varying" not in block.first_text.traits
+
+    def _is_lone_comment(self, block: _Block) -> bool:
+        """Whether a block that only some pages have is a byline, a text and a way to reply."""
+        signed = {"varying", "short"} <= block.first_text.traits and not block.asks
+        if not (signed and block.invites_reply and self._is_afterword(block)):
+            return False
+        holder = block.parent
+        return block.binding.optional or (holder.binding.optional and self._is_afterword(holder))
+
+    def _own_heading_before(self, block: _Block) -> str | None:
+        """The rank of the heading right before a block, if no two articles word it alike."""
+        text = block.first_text.previous
+        if text is None or text.heading == "h1" or not block.parent.holds(text):
+            return None
+        slot = self.slots[text.binding.term]
+        return text.heading if TEMPLATE_EVIDENCE <= slot.n_pages == slot.n_wordings else None
+
     def _is_thread(self, records: list[_Block]) -> bool:
         """Whether like siblings show two signs of being comments rather than part of the story.
 
         The signs are a byline in each and a furniture name. After the story, they are also being
-        optional, following several paragraphs, and being set apart without dwarfing those.
+        optional, inviting replies, following several paragraphs, and being set apart without
+        dwarfing those. Headings and questions that open them count against these.
         """
         first, holder, story = records[0], records[0].parent, self.story
         signed = all({"short", "long"} <= record.traits for record in records)
+        inviting = all(record.invites_reply for record in records)
         is_item = "exhibit" in first.first_text.traits or (first.tag == "li" and not signed)
-        if first.tag not in _POSTS or is_item or not (first.mark or "long" in first.traits):
+        is_post = first.tag in _POSTS and not is_item and (first.mark or "long" in first.traits)
+        if not (is_post or inviting):
             return False
-        signs = [signed, bool(first.mark or holder.mark and "title" not in holder.traits)]
+        named = bool(first.mark or holder.mark and "title" not in holder.traits)
+        signs, headings = [signed, named], [first.first_text.heading]
+        if not named and all(record.asks for record in records):
+            headings.append(QUESTION)
         if story and story[0].start < first.start:
             last = story[-1].parent
             alternates = last.parent is holder and 0 < last.binding.group == first.binding.group
@@ -234,10 +302,12 @@ class _Layout:
                 return False
             apart = not holder.holds(story[-1])
             signs.append(first.binding.optional or (apart and holder.binding.optional))
+            signs.append(inviting)
+            if apart and not named:
+                headings.append(self._own_heading_before(holder))
             if first.tag != "li":
                 signs.append(len(story) > 1 or last.binding.repeats)
-                signs.append(apart and holder.prose <= 2 * self._story_prose)
-        headings = [first.first_text.heading]
+                signs.append(self._is_afterword(holder))
         if not holder.holds(story[0] if story else None) and "varying" in holder.first_text.traits:
             headings.append(holder.first_text.heading)
         return sum(signs) - max(_SECTION_SIGNS.get(heading, 0) for heading in headings) >= 2
@@ -353,11 +423,29 @@ class _Article:
 
 
 def _tree(tokens: Sequence[Token], bindings: Sequence[Binding]) -> list[_Block]:
-    blocks, path = [], []
+    """The blocks in page order. A cue is noted on the text before it, and is no block itself."""
+    blocks, path, text = [], [], None
+
+    def leave(depth: int, position: int) -> None:
+        while len(path) > depth:
+            left = path.pop()
+            left.stop = position
+            if path and not left.children and left.tag not in (TEXT, "article"):
+                path[-1].traits |= path[-1].children.pop().traits - {"title"}
+                blocks.pop()
+
     for position, ((depth, label, mark), binding) in enumerate(zip(tokens, bindings)):
-        del path[depth:]
+        leave(depth, position)
         tag, parent = label.partition(".")[0], path[-1] if path else None
+        if tag == WRITING_BOX:
+            parent.traits |= {"writing box"}
+        if tag in CUES:
+            if text:
+                text.cues.setdefault(tag, position)
+            continue
         block = _Block(label, tag, mark, binding, parent, position, position + 1)
+        if tag == TEXT:
+            block.previous, text = text, block
         if parent:
             parent.children.append(block)
             block.heading = tag if tag in HEADINGS else parent.heading
@@ -365,11 +453,12 @@ def _tree(tokens: Sequence[Token], bindings: Sequence[Binding]) -> list[_Block]:
             block.traits = frozenset({"title"})
         blocks.append(block)
         path.append(block)
+    leave(0, len(tokens))
     return blocks
 
 
 def _records_in(holder: _Block) -> Iterator[list[_Block]]:
-    """The sets of like children: those that the wrapper repeats, or that the page has twice."""
+    """The sets of like children."""
     alike, previous, stretch = defaultdict(list), None, 0
     for child in holder.children:
         stretch += child.label != previous
@@ -382,7 +471,7 @@ def _records_in(holder: _Block) -> Iterator[list[_Block]]:
         # Sections may each have a name of their own, and bare texts belong together only in a row.
         name = child.tag if opening in HEADINGS or child.tag == "section" else child.label
         alike[name, opening, stretch * (opening == TEXT)].append(child)
-    return (own for own in alike.values() if len(own) > 1 or own[0].binding.repeats)
+    return iter(alike.values())
 
 
 def _prose_of(texts: list[_Block]) -> float:

@@ -7,6 +7,8 @@ from html import unescape
 from typing import NamedTuple
 
 TEXT = "#text"
+# Tokens that hold no text: after a text that asks, for a button, and for a form's writing box.
+QUESTION, BUTTON, WRITING_BOX = CUES = "#question", "#button", "#writing-box"
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 # How much an element's markup says that it is furniture: not at all, by one word of a name such as
@@ -68,13 +70,14 @@ _MARKUP = re.compile(
 _SCRIPT_MARKS = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SELF_CLOSING = (" /", '"/', "'/")
+_QUESTION_MARKS = ("?", "\N{FULLWIDTH QUESTION MARK}", "\N{ARABIC QUESTION MARK}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Token(NamedTuple):
-    """A block element or a run of text. A `label` is a tag, then a dot and a name if it has one."""
+    """A block, a run of text or a cue. A `label` is a tag, then a dot and a name if it has one."""
 
     depth: int
     label: str
@@ -92,9 +95,10 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """References are decoded, and white space within a text is one space.
 
-    Blocks without text leave no token, except that an article is there even if it is empty. An
-    element that HTML does not know as a block is part of the sentence in which it stands, if any.
-    A button, a drawing or the like that is never closed ends at the next block.
+    Blocks without a text or a cue leave no token, except that an article is there even if it is
+    empty. An element that HTML does not know as a block is part of the sentence in which it stands,
+    if any. A button, a drawing or the like that is never closed ends with its paragraph, or outside
+    a paragraph at the next block.
     """
 
     @cache
@@ -154,6 +158,7 @@ class _Reader:
         self._skipped, self._open_in_skipped, self._skips_to_block = None, Counter(), False
         # Elements of unknown kind that are open within the current sentence.
         self._open_in_text = Counter()
+        self._cue = None
 
     def start(self, tag: str, attributes: str, is_unclosed: bool = False) -> None:
         if self._skips_to_block and tag in _BLOCKS:
@@ -169,7 +174,11 @@ class _Reader:
             self._start_block(tag, attributes)
         elif tag in _UNREAD or _is_hidden(attributes):
             self._skipped, self._open_in_skipped = tag, Counter([tag])
-            self._skips_to_block = is_unclosed
+            self._skips_to_block = is_unclosed and self._open[-1] != "p"
+            if tag == "textarea" and self._open_counts["form"]:
+                self._cue = WRITING_BOX
+            elif tag == "button":
+                self._cue = self._cue or BUTTON
         elif tag in _INLINE:
             self._in_link |= tag == "a" and "href" in attributes.lower()
         else:
@@ -214,13 +223,17 @@ class _Reader:
 
     def _end_text(self) -> None:
         self._open_in_text.clear()
-        if not self._pieces:
+        if not (self._pieces or self._cue):
             return
         if text := " ".join("".join(self._pieces).split()):
             self._page.tokens.append(Token(len(self._open), TEXT))
             self._page.texts.append(text)
             self._page.link_chars.append(min(self._link_chars, len(text)))
-        self._pieces, self._has_words, self._link_chars = [], False, 0
+            if text.endswith(_QUESTION_MARKS):
+                self._page.tokens.append(Token(len(self._open), QUESTION))
+        if self._cue:
+            self._page.tokens.append(Token(len(self._open), self._cue))
+        self._pieces, self._has_words, self._link_chars, self._cue = [], False, 0, None
 
     def _start_block(self, tag: str, attributes: str) -> None:
         self._end_text()
