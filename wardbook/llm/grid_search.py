@@ -4,11 +4,15 @@ An entry is *dominated* in a cell if even its least distance to the cell's box e
 entry's greatest. It is then nearest to no point of the box, and cannot tie either.
 """
 
+from math import isqrt
+
 import numpy as np
 
 from wardbook.llm.arrays import run_starts, scramble
 
 MEMO_CELLS = 2**15
+MAX_COORDINATE = 2**61
+MAX_DISTANCE = 2**63 - 1
 
 
 class GridSearch:
@@ -16,30 +20,50 @@ class GridSearch:
 
     Cells are `cell_width` wide, by default half the usual gap between entries. Neither number
     affects a result. Cells recur, and so save work, in up to about eight dimensions.
+
+    The grid reaches as far as its distances fit 64 bits. Points and entries beyond it, up to
+    `MAX_COORDINATE`, rule nothing out and are compared in unbounded integers.
     """
 
     def __init__(
         self, entries: np.ndarray, cell_width: int | None = None, memo_cells: int = MEMO_CELLS
     ) -> None:
-        self._entries, self._width = entries, cell_width or _half_gap(entries)
+        self._entries, self._reach = entries, isqrt(2**59 // entries.shape[1])
+        self._on_grid = self._within_reach(entries)
+        self._width = min(cell_width or _half_gap(entries[self._on_grid]), self._reach)
         # A slot names its cell, so cells that hash alike replace each other and are never confused.
         self._cells = np.full((memo_cells, entries.shape[1]), np.iinfo(np.int32).min, np.int32)
         self._shortlists = np.zeros((memo_cells, -(-len(entries) // 8)), np.uint8)
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's nearest entry, the lowest on a tie, and its squared distance from it."""
-        listed = np.flatnonzero(self.shortlists(points))
+        """Each point's nearest entry, the lowest on a tie, and its squared distance from it.
+
+        A distance beyond `MAX_DISTANCE` is returned as that.
+        """
+        if self._on_grid.all() and np.abs(points).max(initial=0) <= self._reach:
+            return self._nearest_among(points, self.shortlists(points), np.int64)
+        inside = self._within_reach(points)
+        candidates = np.ones((len(points), len(self._entries)), bool)
+        candidates[inside] = self.shortlists(points[inside])
+        chosen, distances = self._nearest_among(points, candidates, object)
+        return chosen, np.minimum(distances, MAX_DISTANCE).astype(np.int64)
+
+    def _nearest_among(
+        self, points: np.ndarray, candidates: np.ndarray, integers: type
+    ) -> tuple[np.ndarray, np.ndarray]:
+        listed = np.flatnonzero(candidates)
         point = listed // len(self._entries)
         entry = listed - point * len(self._entries)
         gaps = points.take(point, axis=0)
         gaps -= self._entries.take(entry, axis=0)
+        gaps = gaps.astype(integers, copy=False)
         distances = np.einsum("ij,ij->i", gaps, gaps)
         least = np.minimum.reduceat(distances, run_starts(point))
         tied = np.flatnonzero(distances == least[point])
         return entry[tied[run_starts(point[tied])]], least
 
     def shortlists(self, points: np.ndarray) -> np.ndarray:
-        """For each point, which entries are not dominated in its cell."""
+        """For each point on the grid, which entries are not dominated in its cell."""
         cells, hashes = points // self._width, np.zeros(len(points), np.uint64)
         for coordinates in cells.T:
             hashes = scramble(hashes + coordinates.view(np.uint64) + np.uint64(1))
@@ -56,20 +80,26 @@ class GridSearch:
             self._shortlists[taken] = np.packbits(self._undominated(cells[first]), axis=1)
         return np.unpackbits(found, axis=1, count=len(self._entries)).view(bool)
 
+    def _within_reach(self, points: np.ndarray) -> np.ndarray:
+        return np.abs(points).max(axis=1) <= self._reach
+
     def _undominated(self, cells: np.ndarray) -> np.ndarray:
-        least, greatest = np.zeros((2, len(cells), len(self._entries)), np.int64)
-        for coordinates, along in zip(cells.T, self._entries.T):
+        entries = self._entries[self._on_grid]
+        least, greatest = np.zeros((2, len(cells), len(entries)), np.int64)
+        for coordinates, along in zip(cells.T, entries.T):
             steps, step = np.unique(coordinates, return_inverse=True)
             below = steps[:, None] * self._width - along
             above = 1 - self._width - below
             least += (np.maximum(np.maximum(below, above), 0) ** 2)[step]
             greatest += (np.minimum(below, above) ** 2)[step]
-        return least <= greatest.min(axis=1, keepdims=True)
+        listed = np.ones((len(cells), len(self._entries)), bool)
+        listed[:, self._on_grid] = least <= greatest.min(1, keepdims=True, initial=MAX_DISTANCE)
+        return listed
 
 
 def _half_gap(entries: np.ndarray) -> int:
     distinct = np.unique(entries, axis=0)
-    if len(distinct) == 1:
-        return 2**30
+    if len(distinct) < 2:
+        return MAX_COORDINATE
     gaps = [np.partition(np.linalg.norm(distinct - entry, axis=1), 1)[1] for entry in distinct]
     return max(int(np.median(gaps) / 2), 1)

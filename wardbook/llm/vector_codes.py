@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import isqrt
 from statistics import mode
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import nest
-from wardbook.llm.grid_search import GridSearch
+from wardbook.llm.grid_search import MAX_COORDINATE, MAX_DISTANCE, GridSearch
 
 PARTS = 16
 ENTRIES = 64
@@ -35,9 +34,10 @@ class Quantizer:
         """Add, or replace, the `code` of each `embedding` and its `error`.
 
         A code has a byte for each part: the index of the nearest entry, the lowest on a tie. The
-        error sums the squared distances to those entries. Both are null for a vector that is null,
-        has another length than the codebooks or holds a null or non-finite component. Each row is
-        encoded by itself and where it lies, and other columns pass through.
+        error sums the squared distances to those entries, and is the largest long if that is more.
+        Both are null for a vector that is null, has another length than the codebooks or holds a
+        null or non-finite component. Each row is encoded by itself and where it lies, and other
+        columns pass through.
         """
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -45,7 +45,7 @@ class Quantizer:
             for embeddings in batches:
                 chosen, distances = _assign(self._parts(embeddings), searches)
                 codes = pa.array(map(bytes, chosen.T.astype(np.uint8)), pa.binary())
-                found = pa.StructArray.from_arrays([codes, distances.sum(0)], ["code", "error"])
+                found = pa.StructArray.from_arrays([codes, _total(distances)], ["code", "error"])
                 yield _in_place_of(embeddings, found)
 
         found = F.lit(None).cast("struct<code: binary, error: long>")
@@ -69,27 +69,33 @@ class Quantizer:
     def refined(self, vectors: DataFrame) -> "Quantizer":
         """Move each entry to the mean, rounded down, of the parts nearest to it, if there are any.
 
-        A task sums up all its vectors, so only one codebook's worth of numbers leaves it.
+        A task sums up all its vectors, so only one codebook's worth of numbers leaves it. It sums
+        the high and the low 32 bits apart, so that huge components do not overflow.
         """
         parts, entries, width = self.codebooks.shape
 
         def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             searches = [GridSearch(codebook) for codebook in self.codebooks]
-            sums, counts = np.zeros_like(self.codebooks), np.zeros((parts, entries), np.int64)
+            high, low = np.zeros((2, parts, entries, width), np.int64)
+            counts = np.zeros((parts, entries), np.int64)
             for batch in batches:
                 points = self._parts(batch["embedding"])
                 chosen = np.arange(parts)[:, None], _assign(points, searches)[0]
-                np.add.at(sums, chosen, points)
+                if np.abs(points).max(initial=0) >= 2**32:
+                    carried, points = np.divmod(points, 2**32)
+                    np.add.at(high, chosen, carried)
+                np.add.at(low, chosen, points)
                 np.add.at(counts, chosen, 1)
             counts = counts.repeat(width)
             used = np.flatnonzero(counts)
-            yield pa.record_batch({"place": used, "total": sums.ravel()[used], "n": counts[used]})
+            sums = {"high": high.ravel()[used], "low": low.ravel()[used]}
+            yield pa.record_batch({"place": used, **sums, "n": counts[used]})
 
-        total, count = F.sum(F.col("total").cast("decimal(28)")), F.sum("n")
+        total, count = F.sum(F.col("high").cast("decimal(20)") * 2**32 + F.col("low")), F.sum("n")
         places, means = (
             vectors.select("embedding")
             .where(_is_usable(self.dimensions))
-            .mapInArrow(sum_up, "place long, total long, n long")
+            .mapInArrow(sum_up, "place long, high long, low long, n long")
             .groupBy("place")
             .agg(F.call_function("div", total - F.pmod(total, count), count))
             .toArrow()
@@ -121,8 +127,8 @@ def train_quantizer(
     ids go by their vectors, and repeated rows all count. No other column is read. Without any
     vector the codebooks are empty, and encode nothing.
 
-    Integers are held within the range in which an error fits 64 bits. At the default scale and 64
-    dimensions, that affects components beyond ±700,000.
+    The codebooks hold 64-bit integers, so at the default scale a component beyond ±2**53 counts as
+    that. All smaller ones are treated exactly.
     """
     if parts < 1 or not 1 <= entries <= 256 or rounds < 0:
         raise ValueError("There must be a part, 1 to 256 entries, and no negative number of rounds")
@@ -155,9 +161,9 @@ def _is_usable(dimensions: int) -> Column:
 
 def _integer_parts(embeddings: pa.ListArray, dimensions: int, parts: int, scale: int) -> np.ndarray:
     """The vectors that are not null, as (part, vector, position)."""
-    limit = isqrt(2**61 // dimensions) - 1
+    limit = MAX_COORDINATE / scale
     values = embeddings.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    integers = np.floor(values.clip(-limit / scale, limit / scale) * scale).astype(np.int64)
+    integers = np.floor(values.clip(-limit, limit) * scale).astype(np.int64)
     return np.ascontiguousarray(integers.reshape(-1, parts, dimensions // parts).swapaxes(0, 1))
 
 
@@ -166,6 +172,14 @@ def _assign(points: np.ndarray, searches: list[GridSearch]) -> np.ndarray:
     return np.stack([search.nearest(own) for search, own in zip(searches, points)], axis=1)
 
 
+def _total(distances: np.ndarray) -> np.ndarray:
+    """The sum over the parts, which stops at `MAX_DISTANCE`."""
+    total = np.zeros(distances.shape[1], np.int64)
+    for own in distances:
+        total += np.minimum(own, MAX_DISTANCE - total)
+    return total
+
+
 def _in_place_of(given: pa.Array, results: pa.Array) -> pa.Array:
     """One result for each of the given values that is not null, and null for the others."""
     valid = given.is_valid().to_numpy(zero_copy_only=False)
