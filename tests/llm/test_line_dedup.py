@@ -79,6 +79,15 @@ def test_no_cut_into_ranges_and_batches_changes_what_goes(lines, rule, dice):
     assert sorted(row[2:] for row in swept if row[0] is None) == dropped_places(places, rule)
 
 
+def test_a_text_that_repeats_one_line_is_judged_in_few_passes():
+    count = 100_000
+    zeros = dict.fromkeys(["high", "low", "doc_id"], [0] * count)
+    lines = pa.record_batch({**zeros, "position": range(count)})
+    batches = (lines[start : start + 100] for start in range(0, count, 100))
+    *decided, undecided = _sweep(LineRule(), False, batches)
+    assert undecided == lines and len(decided) < 30
+
+
 def test_the_query_matches_its_definition(spark, folders):
     result = queries.deduplicated_lines(spark, folders["medium"])
     sql = queries.sql_definition("deduplicated_lines")

@@ -125,7 +125,7 @@ def _sweep(
     """
     held, first_key = None, None
     for batch in batches:
-        lines = batch if held is None else pa.concat_batches([held, batch])
+        lines = batch if held is None else _doubled(held, batch, batches)
         first_key = first_key or _key_at(lines, 0)
         goes, early = _judge(lines, rule)
         unfinished = early & _has_key(lines, _key_at(lines, -1))
@@ -137,6 +137,17 @@ def _sweep(
         yield _without_hashes(held.filter(_judge(held, rule)[0])) if whole_keys else held
 
 
+def _doubled(
+    held: pa.RecordBatch, batch: pa.RecordBatch, later: Iterator[pa.RecordBatch]
+) -> pa.RecordBatch:
+    """The held lines with at least as many new ones, so that judging them again stays linear."""
+    taken, missing = [held, batch], len(held) - len(batch)
+    while missing > 0 and (batch := next(later, None)) is not None:
+        taken.append(batch)
+        missing -= len(batch)
+    return pa.concat_batches(taken)
+
+
 def _judge(lines: pa.RecordBatch, rule: LineRule) -> tuple[np.ndarray, np.ndarray]:
     """Which lines go if their keys are complete, and which are in a key's first documents."""
     high, low, doc_ids = (lines[name].to_numpy() for name in ("high", "low", "doc_id"))
