@@ -18,7 +18,12 @@ from tests.support.rows import listed
 from tests.support.sessions import configured
 from wardbook.llm import queries
 from wardbook.llm.counting_bloom import CountingBloom
-from wardbook.llm.filter_audit import audit_filters, count_failures, heuristic_filters
+from wardbook.llm.filter_audit import (
+    audit_filters,
+    count_failures,
+    failure_masks,
+    heuristic_filters,
+)
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -109,6 +114,21 @@ def test_copies_long_texts_and_odd_rows_match_brute_force(spark):
     assert audit(spark, rows, labels) == plain_audit(rows, labels)
 
 
+def test_every_row_has_the_mask_of_the_filters_that_it_fails(spark):
+    clean = " ".join(prose(0, 80))
+    texts = [clean, clean.upper(), clean + " |", "word " * 60, *ODD_TEXTS] * 3
+    rows = [(n, text, ["web", None][n % 2]) for n, text in enumerate(texts)]
+    rows += [rows[0], rows[12], (12, "another text", "web"), (None, clean, "web")]
+    expected = Counter(
+        (key, source or "", sum(1 << "ABCDE".index(name) for name in failed_by(key, text, rows)))
+        for key, text, source in rows
+    )
+    failures = list(heuristic_filters().values())
+    masks = failure_masks(with_clashing_columns(table(spark, rows)), failures)
+    assert Counter(listed(masks)) == expected
+    assert failure_masks(table(spark, []), failures).collect() == []
+
+
 @pytest.mark.parametrize("counters_per_text", [0.01, 16])
 def test_the_size_of_the_sketch_changes_no_count(spark, counters_per_text):
     rows = table(spark, [(n, f"text {n % 900}", "web", [None, "en"][n % 2]) for n in range(1_000)])

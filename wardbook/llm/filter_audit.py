@@ -88,24 +88,12 @@ def count_failures(
     toxic if any has `toxic` 1. Other columns are read only by the conditions. Either table may be
     empty.
     """
-    text = F.coalesce("text", F.lit(""))
-    identity = ["doc_id", F.xxhash64(text).alias("hash"), file_of_origin(documents)]
-    bits = (F.when(failed, 1 << bit).otherwise(0) for bit, failed in enumerate(failures))
-    part = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    judged = documents.select(*identity, part.alias("part"), sum(bits, F.lit(0)).alias("mask"))
     verdicts = labels.groupBy("doc_id").agg(
         F.bool_or(F.col("quality") == 1).alias("good"),
         F.bool_or(F.col("toxic") == 1).alias("toxic"),
     )
-    profiles = end_phase(join_summary(judged, verdicts, ["doc_id"], "left"))
-
-    suspects = end_phase(CountingBloom.of(profiles, counters_per_text).possible_repeats(profiles))
-    originals = (
-        sift(documents.select(*identity, text.alias("text")), suspects, "hash")
-        .groupBy("hash", "text")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
-    copies = suspects.dropna(subset="doc_id").join(originals, ["hash", "doc_id"], "anti")
+    profiles = end_phase(join_summary(_profiles(documents, failures), verdicts, ["doc_id"], "left"))
+    copies = _copies(documents, profiles, counters_per_text)
 
     # Counts add up, so copies are moved to their new masks without joining them to all documents.
     flagged = copies.withColumn("sign", F.explode(F.lit([-1, 1]))).withColumn(
@@ -123,6 +111,20 @@ def count_failures(
     )
 
 
+def failure_masks(
+    documents: DataFrame, failures: Sequence[Column], counters_per_text: float = COUNTERS_PER_HASH
+) -> DataFrame:
+    """The `doc_id`, `part` and `mask` of every row, to look up or remove what a count stands for.
+
+    Masks, and what becomes of odd rows, are as in `count_failures`. Mask 0 passes every filter.
+    """
+    profiles, row = end_phase(_profiles(documents, failures)), ["doc_id", "hash"]
+    copies = _copies(documents, profiles, counters_per_text).select(*row).distinct()
+    flags = copies.withColumn("flag", F.lit(1 << len(failures)))
+    mask = F.col("mask") + F.zeroifnull("flag")
+    return join_summary(profiles, flags, row, "left").select("doc_id", "part", mask.alias("mask"))
+
+
 def compare_orders(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     """From `count_failures`, a row for each `part`, `filter_order` and `step` of it, from 1.
 
@@ -160,6 +162,32 @@ def compare_orders(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _text() -> Column:
+    return F.coalesce("text", F.lit(""))
+
+
+def _identity(documents: DataFrame) -> list[Column]:
+    return [F.col("doc_id"), F.xxhash64(_text()).alias("hash"), file_of_origin(documents)]
+
+
+def _profiles(documents: DataFrame, failures: Sequence[Column]) -> DataFrame:
+    """Each row without its text, but with its `part` and the `mask` of the failures."""
+    bits = (F.when(failed, 1 << bit).otherwise(0) for bit, failed in enumerate(failures))
+    part = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part")
+    return documents.select(*_identity(documents), part, sum(bits, F.lit(0)).alias("mask"))
+
+
+def _copies(documents: DataFrame, profiles: DataFrame, counters_per_text: float) -> DataFrame:
+    """The profiles of the rows whose text a smaller id has too."""
+    suspects = end_phase(CountingBloom.of(profiles, counters_per_text).possible_repeats(profiles))
+    originals = (
+        sift(documents.select(*_identity(documents), _text().alias("text")), suspects, "hash")
+        .groupBy("hash", "text")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    return suspects.dropna(subset="doc_id").join(originals, ["hash", "doc_id"], "anti")
+
+
 def _check_names(names: Sequence[str]) -> None:
     plain = {name for name in names if len(name) == 1 and name.isalnum()}
     if not 0 < len(plain) == len(names) <= MAX_FILTERS:
