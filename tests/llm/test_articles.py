@@ -86,6 +86,19 @@ TOLD_BY_EVIDENCE = {
     "</blockquote>*)<p>{text}</p>]]</article>",
     "main by its role": f"<div role=main>[[{STORY}]]</div><div class=z><p>{{text}} {{text}} "
     "{text} {text}</p></div>",
+    "folded sections": f"<article>[[{STORY}(+<div class=i><h3><button>{{title}}</button></h3>"
+    "<div hidden=until-found><p>{text}</p></div></div>+)]]</article>",
+    "links to the top": f"<article>[[{STORY}(+<section><p>{{text}}</p><p>{{text}}</p>]]<a href=#t>"
+    "Top</a>[[</section>+)]]</article>",
+    "quotations to share": f"<article>[[{STORY}(*<div class=q><blockquote>{{text}}</blockquote>]]"
+    "<button>Share</button>[[</div>*)]]</article>",
+    "a form in the body": "<article>[[<h1>{title}</h1><p class=l>{text}</p><div class=b><h2>Facts"
+    "</h2><p>{text}</p>]]<form><textarea></textarea></form></div></article>",
+    "closing sub-items": f"<article>[[{STORY}<ul>(*<li>{{title}}<ul><li>{{text}}<li>{{text}}</ul>"
+    "</li>*)</ul>]]</article>",
+    "loose furniture": f"<article>[[{STORY}]]<ins class=k>{{advert}}</ins>[[<p>{{text}}</p>]]"
+    "<span role=navigation>{title}</span></article>",
+    "loose links": f"<article>[[{STORY}]]<a href=/a>{{name}}</a> <a href=/>All posts</a></article>",
     "flat page": f"<p>We use cookies.</p><div>{{title}}</div>[[{STORY}]]<div>{{title}}</div>",
     "page in a form": f"<form><div class=m>{{links}}</div><div class=s>[[{STORY}]]</div></form>",
     "title in the header": "<header><div>Site</div>[[<h1>{title}</h1>]]</header><div class=s>"

@@ -45,6 +45,8 @@ _PARTS = HEADINGS | frozenset(
 # Elements that can be a reader's comment, and those whose text no comment begins with.
 _POSTS = frozenset({"article", "div", "li"})
 _EXHIBITS = frozenset({"caption", "figcaption", "pre", "td", "th"})
+# Elements that a story sets off, and that are no comment if a box holds nothing else.
+_INSETS = frozenset({"blockquote", "figure", "ol", "ul"})
 
 
 class Binding(NamedTuple):
@@ -131,12 +133,19 @@ class _Block:
 
     @property
     def invites_reply(self) -> bool:
-        """Whether it has no headline, and its prose ends in a button or in the template's link."""
-        last = self.last_text
+        """Whether its prose opens with a byline, and ends in a button or the template's link."""
+        first, last = self.first_text, self.last_text
+        has_byline = "varying" in first.traits and ("short" in first.traits or first.link_chars > 0)
         has_link = last.is_links and last.traits.isdisjoint({"varying", "long"})
         has_control = has_link or last.cues.get(BUTTON, self.stop) < self.stop
         is_prose = {"fresh", "long"} <= self.traits and "exhibit" not in self.traits
-        return has_control and is_prose and not self.first_text.heading
+        return has_byline and has_control and is_prose and not first.heading
+
+    @property
+    def is_inset(self) -> bool:
+        """Whether it only frames a quotation, a figure or a list, or is an item with sub-items."""
+        parts = self.children[1:] if self.tag == "li" else self.children
+        return bool(parts) and all(part.tag in _INSETS for part in parts)
 
     def holds(self, other: "_Block | None") -> bool:
         return other is not None and self.start <= other.start < self.stop
@@ -259,7 +268,12 @@ class _Layout:
         """Whether a block after the story has a heading of the template's, and a form to join."""
         if not ({"fresh", "writing box"} <= block.traits and self._is_afterword(block)):
             return False
-        return bool(block.first_text.heading) and "varying" not in block.first_text.traits
+        opening = block.first_text
+        return self._has_paragraphs() and bool(opening.heading) and "varying" not in opening.traits
+
+    def _has_paragraphs(self) -> bool:
+        """Whether the story is more than a lead, on this page or on others."""
+        return len(self.story) > 1 or self.story[-1].parent.binding.repeats
 
     def _is_lone_comment(self, block: _Block) -> bool:
         """Whether a block that only some pages have is a byline, a text and a way to reply."""
@@ -292,6 +306,8 @@ class _Layout:
         if not (is_post or inviting):
             return False
         named = bool(first.mark or holder.mark and "title" not in holder.traits)
+        if not (named or inviting) and all(record.is_inset for record in records):
+            return False
         signs, headings = [signed, named], [first.first_text.heading]
         if not named and all(record.asks for record in records):
             headings.append(QUESTION)
@@ -306,7 +322,7 @@ class _Layout:
             if apart and not named:
                 headings.append(self._own_heading_before(holder))
             if first.tag != "li":
-                signs.append(len(story) > 1 or last.binding.repeats)
+                signs.append(self._has_paragraphs())
                 signs.append(self._is_afterword(holder))
         if not holder.holds(story[0] if story else None) and "varying" in holder.first_text.traits:
             headings.append(holder.first_text.heading)
@@ -325,6 +341,7 @@ class _Article:
         eligible = (b for b in layout.blocks if b.tag not in _PARTS and not b.flows)
         self._body = body = max((block for block in eligible if not block.in_thread), key=weight)
         self._own = set(owned[body])
+        self._is_in_paragraphs = any("paragraph" in text.traits for text in self._own)
         running = [text for text in owned[body] if "fresh" in text.traits] or [body]
         self._first, self._last = running[0], running[-1]
         # A story that began in an element around the body belongs to it.
@@ -387,8 +404,12 @@ class _Article:
         return min(reversed(headings), key=lambda text: text.heading, default=None)
 
     def _is_paragraph(self, block: _Block) -> bool:
-        """Whether a block is plain running text of the body, which stays whatever it says."""
-        return block.label in ("p", TEXT) and block.first_text in self._own
+        """Whether a block is plain running text of the body, which stays whatever it says.
+
+        In a body of <p> elements, a text that lies loose between them is not.
+        """
+        is_plain = block.label == "p" or (block.tag == TEXT and not self._is_in_paragraphs)
+        return is_plain and block.first_text in self._own
 
     def _is_menu(self, block: _Block) -> bool:
         is_text = "running" not in block.traits or self._is_paragraph(block)

@@ -72,7 +72,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _SELF_CLOSING = (" /", '"/', "'/")
 _QUESTION_MARKS = ("?", "\N{FULLWIDTH QUESTION MARK}", "\N{ARABIC QUESTION MARK}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -97,8 +97,8 @@ def parse_page(html: str) -> Page:
 
     Blocks without a text or a cue leave no token, except that an article is there even if it is
     empty. An element that HTML does not know as a block is part of the sentence in which it stands,
-    if any. A button, a drawing or the like that is never closed ends with its paragraph, or outside
-    a paragraph at the next block.
+    if any. A frame, a drawing or the like that is never closed ends at the next block, and such a
+    button in a paragraph ends with that.
     """
 
     @cache
@@ -168,13 +168,14 @@ class _Reader:
         elif tag in _VOID:
             if tag in ("br", "hr"):
                 self._pieces.append(" ")
-        elif tag in _FRAME:
+        # A button in a heading opens its section, and is labelled with the heading's words.
+        elif tag in _FRAME or (tag == "button" and self._is_at_start_of_heading()):
             return
         elif tag in _BLOCKS or not (tag in _INLINE or tag in _UNREAD or self._in_sentence()):
             self._start_block(tag, attributes)
-        elif tag in _UNREAD or _is_hidden(attributes):
+        elif tag in _UNREAD or _declares_furniture(attributes):
             self._skipped, self._open_in_skipped = tag, Counter([tag])
-            self._skips_to_block = is_unclosed and self._open[-1] != "p"
+            self._skips_to_block = is_unclosed and (self._open[-1], tag) != ("p", "button")
             if tag == "textarea" and self._open_counts["form"]:
                 self._cue = WRITING_BOX
             elif tag == "button":
@@ -218,6 +219,9 @@ class _Reader:
             self._end_block()
         return self._page
 
+    def _is_at_start_of_heading(self) -> bool:
+        return self._open[-1] in HEADINGS and not self._has_words
+
     def _in_sentence(self) -> bool:
         return self._has_words or self._open[-1] == "p" or self._open[-1] in HEADINGS
 
@@ -261,12 +265,17 @@ def _values(attributes: str) -> dict[str, str]:
     return {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
 
 
-def _is_hidden(attributes: str) -> bool:
+def _declares_furniture(attributes: str) -> bool:
+    """Whether an element has a role of furniture or is hidden, other than by being folded up."""
     lowered = attributes.lower()
-    if "hidden" not in lowered and "none" not in lowered:
+    if "hidden" not in lowered and "none" not in lowered and "role" not in lowered:
         return False
-    values = _values(attributes)
-    return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    values = _values(lowered)
+    return (
+        values.get("hidden", "until-found") != "until-found"
+        or bool(_HIDING_STYLE.search(values.get("style", "")))
+        or not _FURNITURE_ROLES.isdisjoint(values.get("role", "").split())
+    )
 
 
 def _label_and_mark(tag: str, attributes: str) -> tuple[str, int]:
@@ -276,7 +285,7 @@ def _label_and_mark(tag: str, attributes: str) -> tuple[str, int]:
     roles = values.get("role", "").lower().split()
     kind = "main" if tag in ("div", "section") and "main" in roles else tag
     label = f"{kind}.{names[0]}" if names[0] else kind
-    if not _FURNITURE_ROLES.isdisjoint(roles) or _is_hidden(attributes):
+    if _declares_furniture(attributes):
         return label, DECLARED
     return label, max(map(_mark_of_name, names))
 
