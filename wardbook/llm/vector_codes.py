@@ -6,7 +6,7 @@ from statistics import mode
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import nest
@@ -25,6 +25,20 @@ class Quantizer:
     codebooks: np.ndarray
     scale: int = SCALE
 
+    @classmethod
+    def from_table(cls, stored: DataFrame) -> "Quantizer":
+        """The quantizer whose rows `to_table` gave, in any order."""
+        parts = stored.orderBy("part").collect()
+        codebooks = np.array([part.entries for part in parts], np.int64)
+        if not codebooks.size:
+            codebooks = codebooks.reshape(len(parts), 0, 0)
+        return cls(codebooks, parts[0].scale)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The `entries` and `scale` of each `part`, to store beside the codes that need them."""
+        rows = [(part, own.tolist(), self.scale) for part, own in enumerate(self.codebooks)]
+        return spark.createDataFrame(rows, "part int, entries array<array<long>>, scale long")
+
     @property
     def dimensions(self) -> int:
         """The length of the vectors that can be encoded."""
