@@ -64,7 +64,8 @@ def format_conversations(
     and events without a `seq` first in their turn. Ties go by kind, role and text, and every
     `message` is a message of its own even if its turn has another. An event delivered twice with
     the same `seq` counts once; without a `seq`, each row counts. Events of an unknown kind and
-    other columns are ignored. An empty log gives an empty table.
+    other columns are ignored. Bytes that are not UTF-8 become U+FFFD. An empty log gives an empty
+    table.
     """
     loss_roles = frozenset(loss_roles)
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
@@ -74,7 +75,7 @@ def format_conversations(
         turn.alias("turn"),
         F.coalesce(F.col("seq").cast("long"), F.lit(_NEVER)).alias("seq"),
         (F.array_position(F.lit(list(KINDS)), F.col("kind")) - 1).alias("kind"),
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+        *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
 
     def render(rows: Iterator[dict]) -> Iterator[dict]:
