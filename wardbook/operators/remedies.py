@@ -115,12 +115,12 @@ def _in_pools(
 ) -> DataFrame:
     """Hand out, day by day, the free quarter hours of the doctors in each booking's `pool`."""
     placed, waiting = waiting.select(*WISH).limit(0), waiting.withColumn("day", _day())
-    on_duty = waiting.select(*_POOL_DAY).distinct().join(pools, "pool")
-    wanted = _days_of("doctor", on_duty).unionByName(_days_of("patient", waiting))
-    calendars = materialize(_calendars(schedule, wanted))
+    calendars = _calendars_on_days("patient", waiting, schedule)
+    waiting = materialize(_with_taken(waiting, "patient", calendars, "patient_taken"))
+    on_duty = _on_duty(waiting, pools)
+    calendars = calendars.unionByName(_calendars_on_days("doctor", on_duty, schedule))
     for attempt in count():
         openings = materialize(_with_taken(on_duty, "doctor", calendars, "taken"))
-        waiting = _with_taken(waiting.drop("patient_taken"), "patient", calendars, "patient_taken")
         waiting = materialize(_suiting_any(waiting, "patient_taken", openings, "taken"))
         openings = _suiting_any(openings, "taken", waiting, "patient_taken")
         rows = waiting.select(*_POOL_DAY).unionByName(openings.select(*_POOL_DAY))
@@ -140,8 +140,20 @@ def _in_pools(
         if heaviest <= task_rows:
             # Each day was in one task, which leaves nothing for another pass.
             return placed
-        waiting = waiting.join(seated, "appointment_id", "anti")
         on_duty, calendars = openings.drop("taken"), _entered(calendars, seated)
+        waiting = waiting.join(seated, "appointment_id", "anti").drop("patient_taken")
+        waiting = _with_taken(waiting, "patient", calendars, "patient_taken")
+
+
+def _on_duty(waiting: DataFrame, pools: DataFrame) -> DataFrame:
+    """Each doctor of a pool on each day on which a patient with time to spare waits for it.
+
+    The days are few and the doctors many, so the days are dealt out before they are multiplied.
+    """
+    hopeful = waiting.where(F.col("patient_taken") != seating.FULL_DAY)
+    days = hopeful.select(*_POOL_DAY).distinct()
+    tasks = waiting.sparkSession.sparkContext.defaultParallelism
+    return materialize(days.repartition(tasks, "day").join(pools, "pool"))
 
 
 def _suiting_any(rows: DataFrame, taken: str, others: DataFrame, others_taken: str) -> DataFrame:
@@ -192,8 +204,12 @@ def _entered(calendars: DataFrame, bookings: DataFrame) -> DataFrame:
     return materialize(both.agg(F.bit_or("taken").alias("taken")))
 
 
-def _days_of(kind: str, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(kind).alias("kind"), F.col(PEOPLE[kind]).alias("person_id"), "day")
+def _calendars_on_days(kind: str, rows: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The calendars of the doctors or of the patients in `rows`, each on the `day` of its row."""
+    person_day = [PEOPLE[kind], "day"]
+    wanted = rows.select(*person_day).distinct()
+    held = join_summary(schedule.withColumn("day", _day()), wanted, person_day, "semi")
+    return materialize(_calendars(held).where(F.col("kind") == kind))
 
 
 def _with_taken(rows: DataFrame, kind: str, calendars: DataFrame, column: str) -> DataFrame:

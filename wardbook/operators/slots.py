@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.times import QUARTERS_PER_DAY, nearest_position
 from wardbook.operators.relational import join_summary, shared_keys
+from wardbook.operators.task_sizes import by_key
 
 PEOPLE = {"doctor": "doctor_id", "patient": "patient_id"}
 
@@ -36,16 +37,16 @@ def claims(bookings: DataFrame, *carried: str) -> DataFrame:
 
 def clashes(bookings: DataFrame, person_slot: Sequence[str]) -> DataFrame:
     """The slots that a person holds more than once, with the `first_appointment_id` of each."""
-    return (
-        bookings.dropna(subset=person_slot)
-        .groupBy(*person_slot)
-        .agg(
+
+    def counted(held: DataFrame) -> DataFrame:
+        return held.groupBy(*person_slot).agg(
             F.count("*").alias("booking_count"),
             F.min("appointment_id").alias("first_appointment_id"),
             F.max("appointment_id").alias("last_appointment_id"),
         )
-        .where(F.col("booking_count") > 1)
-    )
+
+    slots = by_key(counted, person_slot, bookings.dropna(subset=person_slot))
+    return slots.where(F.col("booking_count") > 1)
 
 
 def blocked(proposals: DataFrame, bookings: DataFrame, key: Sequence[str]) -> DataFrame:

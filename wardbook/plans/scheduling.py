@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook.operators import checks, scheduling
 from wardbook.operators.rebuilding import disturbance, rebuild_schedule
 from wardbook.operators.relational import count_rows
-from wardbook.operators.slots import CLAIM, claims, clashes
+from wardbook.operators.slots import CLAIM, PEOPLE, claims, clashes
+from wardbook.operators.task_sizes import small_tasks
 from wardbook.sources.schema import APPOINTMENTS
 from wardbook.sources.scratch import scratch_scope
 from wardbook.sources.tables import DataDir, open_tables, read_table
@@ -77,7 +78,10 @@ def rebuild_conflict_free_schedule(
     time and the remedy that it needed.
     """
     tables = open_tables(spark, data_dir)
-    with open_output(spark, output_dir, "rebuilt_schedule").transaction() as draft:
+    with (
+        small_tasks(spark, len(PEOPLE) * tables.appointments.count()),
+        open_output(spark, output_dir, "rebuilt_schedule").transaction() as draft,
+    ):
         schedule = draft.replace("schedule", rebuild_schedule(tables, allow_other_doctor))
         rebuilt = draft.replace("appointments", schedule.select(*APPOINTMENTS.columns))
         draft.replace("disturbance", disturbance(schedule, tables.statuses))
