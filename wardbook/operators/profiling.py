@@ -1,12 +1,16 @@
-"""Profile the columns of tables exactly, with one scan of each."""
+"""Profile the columns of tables exactly."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructField
 
 from wardbook.operators.relational import union_all
+from wardbook.operators.task_sizes import by_key, rows_per_task
+
+_CELL = ["place", "number", "text"]
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -23,13 +27,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(rows: DataFrame) -> DataFrame:
-    """Values are counted on the map side first, so a common one costs no more than a rare one."""
-    fields, n = rows.schema.fields, F.col("n")
-    counts = (
-        rows.select(F.posexplode(F.array(*map(_sortable, fields))).alias("place", "value"))
-        .groupBy("place", "value.number", "value.text")
-        .agg(F.count("*").alias("n"))
-    )
+    fields, n, counts = rows.schema.fields, F.col("n"), _value_counts(rows)
     places = rows.sparkSession.range(len(fields), numPartitions=1)
     zeros = places.select(F.col("id").cast("int").alias("place"), F.lit(0).alias("n"))
     present, value = F.isnotnull("number") | F.isnotnull("text"), F.struct("number", "text")
@@ -62,6 +60,31 @@ def _profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """How often, as `n`, each value occurs in the column at each `place`.
+
+    Columns whose different values fit a task together are counted on the map side first. Those of
+    ids and the like would fill its memory, and are counted after the shuffle.
+    """
+    values = [_sortable(field) for field in rows.schema.fields]
+    variety = rows.agg(*(F.approx_count_distinct(F.xxhash64(value)) for value in values)).first()
+    order = sorted(range(len(values)), key=lambda place: variety[place])
+    most = rows_per_task(rows.sparkSession)
+    few = sum(held <= most for held in accumulate(sorted(variety)))
+
+    def cells(places: list[int]) -> DataFrame:
+        placed = (values[place].withField("place", F.lit(place)) for place in places)
+        return rows.select(F.inline(F.array(*placed)))
+
+    def counted(stacked: DataFrame) -> DataFrame:
+        return stacked.groupBy(*_CELL).agg(F.count("*").alias("n"))
+
+    counts = [counted(cells(order[:few]))] if few else []
+    if order[few:]:
+        counts.append(by_key(counted, _CELL, cells(order[few:])))
+    return union_all(counts)
+
+
 def _sortable(field: StructField) -> Column:
     """A value as either a `number` or a `text`, so that columns of all types can be stacked."""
     value = F.col(f"`{field.name}`")
