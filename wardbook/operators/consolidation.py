@@ -12,8 +12,10 @@ from wardbook.functions.labels import GENDERS
 from wardbook.functions.similarity import phone_digits
 from wardbook.functions.text import comparable, standard_spelling
 from wardbook.operators.duplicates import known_birth_date
-from wardbook.operators.relational import join_summary
+from wardbook.operators.sparse_joins import join_sparse
+from wardbook.operators.task_sizes import by_key
 from wardbook.sources.schema import PATIENTS, TableSpec
+from wardbook.sources.scratch import materialize
 
 
 def repeated_entries(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -24,13 +26,14 @@ def repeated_entries(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
     key, *content = spec.columns
     compared = rows.dropna().withColumns({name: comparable(name) for name in spec.widths})
-    originals = (
-        compared.groupBy(*content)
-        .agg(F.min(key).alias("kept_row_id"), F.count("*").alias("entries"))
-        .where(F.col("entries") > 1)
-    )
+
+    def counted(entries: DataFrame) -> DataFrame:
+        first = F.min(key).alias("kept_row_id")
+        return entries.groupBy(*content).agg(first, F.count("*").alias("entries"))
+
+    originals = materialize(by_key(counted, content, compared).where(F.col("entries") > 1))
     return (
-        join_summary(compared, originals, content, "inner")
+        join_sparse(compared, originals, content, "inner")
         .where(F.col(key) != F.col("kept_row_id"))
         .select(F.col(key).alias("row_id"), "kept_row_id")
     )
@@ -38,13 +41,15 @@ def repeated_entries(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def without_replaced(rows: DataFrame, key: str, replacements: DataFrame) -> DataFrame:
     """The rows that stay."""
-    return rows.join(replacements, F.col(key) == F.col("row_id"), "anti")
+    replaced = replacements.select(F.col("row_id").alias(key))
+    return join_sparse(rows, replaced, [key], "anti").select(*rows.columns)
 
 
 def redirect(children: DataFrame, column: str, replacements: DataFrame) -> DataFrame:
     """All children, with each reference to a replaced row turned to the row that stays."""
+    replaced = replacements.select(F.col("row_id").alias(column), "kept_row_id")
     return (
-        children.join(replacements, F.col(column) == F.col("row_id"), "left")
+        join_sparse(children, replaced, [column], "left")
         .withColumn(column, F.coalesce("kept_row_id", column))
         .select(*children.columns)
     )

@@ -86,6 +86,8 @@ def remove_repeated_entries(
         stand_ins = tables.patients.where(comparable("last_name") == STAND_IN_LAST_NAME)
     else:
         stand_ins = spark.createDataFrame([(key,) for key in stand_in_ids], "patient_id long")
+    # Written down, the few ids are known to be few, which spares the bookings a shuffle and a sort.
+    stand_ins = materialize(stand_ins.select("patient_id"))
     own = tables.appointments.join(stand_ins, "patient_id", "anti")
     shared = tables.appointments.join(stand_ins, "patient_id", "semi")
     with open_output(spark, output_dir, "remove_repeated_entries").transaction() as draft:
