@@ -9,6 +9,7 @@ from wardbook.functions.logic import all_that_hold, any_null, any_of, first_that
 from wardbook.functions.text import comparable, standard_code, standard_spelling
 from wardbook.operators.bookings import standard_statuses
 from wardbook.operators.relational import join_summary, union_all
+from wardbook.operators.task_sizes import by_key
 from wardbook.sources.schema import CASES, DIAGNOSIS_TYPES, STATUSES, TableSpec
 from wardbook.sources.tables import ClinicTables
 
@@ -50,11 +51,16 @@ def overlong_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def repeated_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per `value` that recurs in the key or the unique column, with its `row_count`."""
+
+    def compared(name: str) -> DataFrame:
+        value = comparable(name) if name in spec.widths else F.col(name)
+        return rows.select(value.alias("value")).dropna()
+
+    def counted(values: DataFrame) -> DataFrame:
+        return values.groupBy("value").agg(F.count("*").alias("row_count"))
+
     return union_all(
-        rows.select((comparable(name) if name in spec.widths else F.col(name)).alias("value"))
-        .dropna()
-        .groupBy("value")
-        .agg(F.count("*").alias("row_count"))
+        by_key(counted, ["value"], compared(name))
         .where(F.col("row_count") > 1)
         .select(*_location(spec, name), F.col("value").cast("string"), "row_count")
         for name in filter(None, (spec.key, spec.unique))
