@@ -15,7 +15,9 @@ from wardbook.operators.repairs import (
     reschedule_time,
     shift_weekend_appointments,
 )
-from wardbook.operators.slots import CLAIM, claims
+from wardbook.operators.slots import CLAIM, PEOPLE, SLOT, claims
+from wardbook.operators.task_sizes import by_key
+from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
 
 
@@ -55,20 +57,21 @@ def induced_clashes(tables: ClinicTables) -> DataFrame:
     )
     arrives = _presence("appointment_date", "appointment_time", unmoved, F.lit(True))
     leaves = _presence("stored_date", "stored_time", ~unmoved, F.lit(False))
+    needed = [*PEOPLE.values(), *SLOT, "stored_date", "stored_time"]
     presences = (
-        _with_all_repairs(tables)
+        materialize(_with_all_repairs(tables).select(*needed))
         .select("doctor_id", "patient_id", F.inline(F.array(arrives, leaves)))
         .where(F.col("before") | F.col("after"))
     )
-    return (
-        claims(presences, "before", "after")
-        .groupBy(*CLAIM)
-        .agg(
+
+    def counted(claimed: DataFrame) -> DataFrame:
+        return claimed.groupBy(*CLAIM).agg(
             F.count_if("before").alias("bookings_before"),
             F.count_if("after").alias("bookings_after"),
         )
-        .where(F.col("bookings_after") > F.greatest("bookings_before", F.lit(1)))
-    )
+
+    slots = by_key(counted, CLAIM, claims(presences, "before", "after"))
+    return slots.where(F.col("bookings_after") > F.greatest("bookings_before", F.lit(1)))
 
 
 def impact_by_month(tables: ClinicTables) -> DataFrame:
