@@ -9,7 +9,7 @@ from wardbook.functions.logic import all_that_hold, any_null, any_of, first_that
 from wardbook.functions.text import comparable, standard_code, standard_spelling
 from wardbook.operators.bookings import standard_statuses
 from wardbook.operators.relational import join_summary, union_all
-from wardbook.operators.task_sizes import by_key
+from wardbook.operators.task_sizes import by_key, rows_per_task
 from wardbook.sources.schema import CASES, DIAGNOSIS_TYPES, STATUSES, TableSpec
 from wardbook.sources.tables import ClinicTables
 
@@ -74,11 +74,13 @@ def broken_references(tables: ClinicTables, spec: TableSpec) -> DataFrame:
         children = tables[spec.name].select(_row_key(spec), F.col(name).alias("value"))
         parent_keys = tables[parent.name].select(F.col(parent.key).alias("parent_key"))
         wanted = standard_code("value") if parent is DIAGNOSIS_TYPES else F.col("value")
-        found.append(
-            children.dropna(subset="value")
-            .join(parent_keys, wanted == F.col("parent_key"), "anti")
-            .select(*_location(spec, name), "row_key", F.col("value").cast("string"))
-        )
+        children = children.dropna(subset="value").withColumn("parent_key", wanted)
+        if _fits_a_task(parent_keys):
+            orphans = _orphans(children, parent_keys)
+        else:
+            orphans = by_key(_orphans, ["parent_key"], children, parent_keys)
+        value = F.col("value").cast("string")
+        found.append(orphans.select(*_location(spec, name), "row_key", value))
     return union_all(found)
 
 
@@ -158,10 +160,18 @@ def with_rejection(rows: DataFrame, spec: TableSpec, parents: ClinicTables) -> D
     )
 
 
+def _fits_a_task(rows: DataFrame) -> bool:
+    return rows.count() <= rows_per_task(rows.sparkSession)
+
+
 def _is_outside(column: str, allowed: Iterable[str]) -> Column:
     return F.isnotnull(column) & F.isnull(standard_spelling(column, allowed))
 
 
+def _orphans(children: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    return children.join(parent_keys, "parent_key", "anti")
+
+
 def _row_key(spec: TableSpec) -> Column:
     return F.col(spec.key).cast("string").alias("row_key")
 
