@@ -28,6 +28,8 @@ from wardbook.operators.slots import (
     claims,
     clashes,
 )
+from wardbook.operators.sparse_joins import join_sparse
+from wardbook.operators.task_sizes import by_key
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
 
@@ -173,19 +175,19 @@ def overlapping_appointments(appointments: DataFrame, duration: int = QUARTER_HO
         .orderBy(F.col("appointment_time").cast("long"))
         .rangeBetween(1 - duration, duration - 1)
     )
-    crowded = (
-        claims(appointments)
-        .groupBy(*CLAIM)
-        .count()
-        .select(*CLAIM, (F.sum("count").over(nearby) - 1).alias("others"))
-        .where(F.col("others") > 0)
-    )
+
+    def with_others(claimed: DataFrame) -> DataFrame:
+        starts = claimed.groupBy(*CLAIM).count()
+        return starts.select(*CLAIM, (F.sum("count").over(nearby) - 1).alias("others"))
+
+    starts = by_key(with_others, PERSON_DAY, claims(appointments))
+    crowded = materialize(starts.where(F.col("others") > 0))
     overlaps = [
         F.sum(F.when(F.col("kind") == kind, F.col("others")).otherwise(0)).alias(f"{kind}_overlaps")
         for kind in PEOPLE
     ]
     return (
-        join_summary(claims(appointments, "appointment_id"), crowded, CLAIM, "inner")
+        join_sparse(claims(appointments, "appointment_id"), crowded, CLAIM, "inner")
         .groupBy("appointment_id", *SLOT)
         .agg(*overlaps)
     )
