@@ -71,6 +71,12 @@ def with_birth_date(rows: DataFrame, patients: DataFrame, how: str = "inner") ->
     return rows.join(patients.select("patient_id", "date_of_birth"), "patient_id", how)
 
 
+def born_after_first_booking(patients: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The id and birth date of the only patients whose birth one of the bookings can precede."""
+    earliest = bookings.agg(F.min("appointment_date")).scalar()
+    return patients.select("patient_id", "date_of_birth").where(F.col("date_of_birth") > earliest)
+
+
 def with_has_case(bookings: DataFrame, cases: DataFrame) -> DataFrame:
     """Add `has_case`: whether any case, whatever its code, refers to the booking."""
     diagnosed = cases.groupBy("appointment_id").agg(F.lit(True).alias("has_case"))

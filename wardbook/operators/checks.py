@@ -10,6 +10,7 @@ from wardbook.functions.labels import COMPLETED, INACTIVE
 from wardbook.functions.logic import all_that_hold, any_of
 from wardbook.functions.times import CLOSES, OPENS, QUARTER_HOUR, is_after_hours
 from wardbook.operators.bookings import (
+    born_after_first_booking,
     is_before_birth,
     labelled,
     with_birth_date,
@@ -17,7 +18,7 @@ from wardbook.operators.bookings import (
     with_has_case,
     with_label,
 )
-from wardbook.operators.relational import join_summary
+from wardbook.operators.relational import join_summary, union_all
 from wardbook.operators.slots import (
     CLAIM,
     DOCTOR_SLOT,
@@ -28,7 +29,7 @@ from wardbook.operators.slots import (
     claims,
     clashes,
 )
-from wardbook.operators.sparse_joins import join_sparse
+from wardbook.operators.sparse_joins import join_sparse, with_likely_match
 from wardbook.operators.task_sizes import by_key
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
@@ -48,7 +49,7 @@ def invalid_birth_dates(patients: DataFrame, today: date) -> DataFrame:
 def cases_on_inactive_bookings(tables: ClinicTables) -> DataFrame:
     """Every case, with or without a code, whose booking was canceled or missed."""
     inactive = labelled(tables.appointments, tables.statuses, *INACTIVE)
-    return tables.cases.join(inactive, "appointment_id").select(
+    return join_sparse(tables.cases, inactive, ["appointment_id"], "inner").select(
         "case_id", "appointment_id", "status_name", "diagnosis_code"
     )
 
@@ -93,11 +94,16 @@ def completed_without_diagnosis(tables: ClinicTables) -> DataFrame:
     )
 
 
+def bookings_before_birth(appointments: DataFrame, patients: DataFrame) -> DataFrame:
+    """The whole bookings dated before their patient's `date_of_birth`, with it and in no order."""
+    young = born_after_first_booking(patients, appointments)
+    return join_sparse(appointments, young, ["patient_id"], "inner").where(is_before_birth())
+
+
 def appointments_before_birth(appointments: DataFrame, patients: DataFrame) -> DataFrame:
     """The bookings dated before their patient was born. The day of birth itself is valid."""
     return (
-        with_birth_date(appointments, patients)
-        .where(is_before_birth())
+        bookings_before_birth(appointments, patients)
         .select("appointment_id", "patient_id", "date_of_birth", "appointment_date")
         .orderBy("appointment_date", "appointment_id")
     )
@@ -118,16 +124,12 @@ def weekend_appointments(appointments: DataFrame) -> DataFrame:
 def all_findings(tables: ClinicTables, today: date) -> dict[str, DataFrame]:
     """What each of the nine routine checks finds, by the name of the check and in no order.
 
-    The bookings are read twice, to count their slots and to flag them. Each check then picks its
-    findings from the few that have a flag.
+    Slots and ids are compared by themselves first, so that only the bookings that may break a rule
+    are shuffled whole. Each check then picks its findings from the few that have a flag.
     """
-    people = [F.col(column).alias(kind) for kind, column in PEOPLE.items()]
-    crowded = materialize(
-        tables.appointments.unpivot(SLOT, people, "kind", "person_id")
-        .groupBy(*CLAIM)
-        .agg(F.count("*").alias("duplicate_count"))
-        .where(F.col("duplicate_count") > 1)
-    )
+    slots, ids = _crowded_slots(tables.appointments), _at_odds_with_cases(tables)
+    noted = materialize(slots.unionByName(ids, allowMissingColumns=True))
+    crowded, at_odds = noted.select(*slots.columns), noted.select(*ids.columns).dropna()
     doctor_slots, patient_slots = (
         crowded.where(F.col("kind") == kind).drop("kind").withColumnRenamed("person_id", person)
         for kind, person in PEOPLE.items()
@@ -151,14 +153,13 @@ def all_findings(tables: ClinicTables, today: date) -> dict[str, DataFrame]:
         "after_hours_appointments": (is_after_hours(F.col("appointment_time")), booking),
         "weekend_appointments": (is_weekend("appointment_date"), booking),
     }
-    bookings = tables.appointments.join(doctor_slots, DOCTOR_SLOT, "left")
-    bookings = with_has_case(with_birth_date(bookings, tables.patients, "left"), tables.cases)
     is_flagged = any_of(rule for rule, _ in rules.values())
-    flagged = materialize(with_label(bookings, tables.statuses, "left").where(is_flagged))
+    flagged = materialize(_suspects(tables, doctor_slots, at_odds).where(is_flagged))
     found = {name: flagged.where(rule).select(*shown) for name, (rule, shown) in rules.items()}
     codes = tables.cases.select("appointment_id", "diagnosis_code").dropna()
+    inactive = join_sparse(codes, found["inactive_diagnoses"], ["appointment_id"], "inner")
     return found | {
-        "inactive_diagnoses": found["inactive_diagnoses"].join(codes, "appointment_id"),
+        "inactive_diagnoses": inactive.select("appointment_id", "status_name", "diagnosis_code"),
         "patient_double_bookings": patient_slots,
         "invalid_birth_dates": invalid_birth_dates(tables.patients, today),
     }
@@ -254,3 +255,54 @@ def clinic_quality_scorecard(tables: ClinicTables) -> DataFrame:
     )
     clinics = tables.clinics.select("clinic_id", "clinic_name")
     return clinics.join(per_clinic, "clinic_id", "left").fillna(0, list(counted))
+
+
+def _crowded_slots(appointments: DataFrame) -> DataFrame:
+    """The claims that are made more than once. Here nulls equal each other."""
+
+    def counted(claimed: DataFrame) -> DataFrame:
+        return claimed.groupBy(*claimed.columns).agg(F.count("*").alias("duplicate_count"))
+
+    def crowded(kind: str) -> DataFrame:
+        claimed = appointments.select(F.col(PEOPLE[kind]).alias("person_id"), *SLOT)
+        slots = by_key(counted, claimed.columns, claimed).where(F.col("duplicate_count") > 1)
+        return slots.select(F.lit(kind).alias("kind"), "*")
+
+    return union_all(map(crowded, PEOPLE))
+
+
+def _at_odds_with_cases(tables: ClinicTables) -> DataFrame:
+    """The id and `has_case` of completed visits without a case and inactive bookings with one."""
+    judged = labelled(tables.appointments, tables.statuses, COMPLETED, *INACTIVE)
+    judged = judged.select("appointment_id", (F.col("status_name") == COMPLETED).alias("visited"))
+    return (
+        with_has_case(judged, tables.cases)
+        .where(F.col("visited") != F.col("has_case"))
+        .select("appointment_id", "has_case")
+        .distinct()
+    )
+
+
+def _suspects(tables: ClinicTables, doctor_slots: DataFrame, at_odds: DataFrame) -> DataFrame:
+    """All bookings that break a routine rule and some that do not, with what the rules need."""
+    young = born_after_first_booking(tables.patients, tables.appointments)
+    marked = with_likely_match(tables.appointments, doctor_slots, DOCTOR_SLOT, "_crowded")
+    marked = with_likely_match(marked, at_odds, ["appointment_id"], "_at_odds")
+    is_noted, booking = F.col("_crowded") | F.col("_at_odds"), tables.appointments.columns
+    noted = (
+        marked.where(is_noted)
+        .select(*booking)
+        .join(doctor_slots, DOCTOR_SLOT, "left")
+        .join(at_odds, "appointment_id", "left")
+    )
+    day, time = F.col("appointment_date"), F.col("appointment_time")
+    ill_timed = (
+        with_likely_match(marked.where(~is_noted), young, ["patient_id"], "_young")
+        .where(F.col("_young") | day.isNull() | is_weekend(day) | is_after_hours(time))
+        .select(*booking)
+    )
+    bookings = noted.unionByName(ill_timed, allowMissingColumns=True)
+    bookings = with_birth_date(bookings, tables.patients, "left")
+    as_expected = F.isnotnull("appointment_id") & (F.col("status_name") == COMPLETED)
+    has_case = F.coalesce("has_case", as_expected)
+    return with_label(bookings, tables.statuses, "left").withColumn("has_case", has_case)

@@ -9,8 +9,10 @@ from wardbook.functions.logic import all_that_hold, any_null, any_of, first_that
 from wardbook.functions.text import comparable, standard_code, standard_spelling
 from wardbook.operators.bookings import standard_statuses
 from wardbook.operators.relational import join_summary, union_all
+from wardbook.operators.sparse_joins import join_sparse
 from wardbook.operators.task_sizes import by_key, rows_per_task
 from wardbook.sources.schema import CASES, DIAGNOSIS_TYPES, STATUSES, TableSpec
+from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
 
 # Why a row is not loaded, in the order in which the reasons are tried.
@@ -104,18 +106,29 @@ def is_outside_domain(spec: TableSpec) -> Column:
     return any_of(_is_outside(name, allowed) for name, allowed in spec.domains.items())
 
 
-def with_known(rows: DataFrame, spec: TableSpec, parents: ClinicTables, *carried: str) -> DataFrame:
+def with_known(
+    rows: DataFrame,
+    spec: TableSpec,
+    parents: ClinicTables,
+    *carried: str,
+    mostly_known: bool = False,
+) -> DataFrame:
     """Add `known_<column>` for each reference: true if it has a parent row, and null if not.
 
-    Columns named in `carried` are brought along from whichever parent has them.
+    Columns named in `carried` are brought along from whichever parent has them. If there are none
+    and the references are `mostly_known`, only the keys meet a large parent in a shuffle.
     """
+    given = rows
     for name, parent in spec.references.items():
         parent_rows = parents[parent.name].select(
             F.col(parent.key).alias(name),
             F.lit(True).alias(f"known_{name}"),
             *[column for column in carried if column in parent.columns],
         )
-        rows = rows.join(parent_rows, name, "left")
+        if mostly_known and not carried and not _fits_a_task(parent_rows):
+            rows = _with_known_by_exception(rows, given.select(name), parent_rows)
+        else:
+            rows = rows.join(parent_rows, name, "left")
     return rows
 
 
@@ -143,7 +156,8 @@ def with_rejection(rows: DataFrame, spec: TableSpec, parents: ClinicTables) -> D
         any_null(f"known_{name}" for name in spec.references),
     )
     reason = first_that_holds(dict(zip(own_faults, conditions)))
-    judged = with_known(rows, spec, parents).select(*spec.columns, reason.alias("reason"))
+    judged = with_known(rows, spec, parents, mostly_known=True)
+    judged = judged.select(*spec.columns, reason.alias("reason"))
     if spec.unique is None:
         return judged
 
@@ -164,6 +178,23 @@ def _fits_a_task(rows: DataFrame) -> bool:
     return rows.count() <= rows_per_task(rows.sparkSession)
 
 
+def _with_known_by_exception(rows: DataFrame, wanted: DataFrame, parents: DataFrame) -> DataFrame:
+    """A left join to the parents, made only for the keys that have no parent row or several."""
+    name, known = parents.columns
+
+    def exceptions(keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
+        answers = parent_keys.groupBy(name).agg(F.count("*").alias("_answers"))
+        return keys.distinct().join(answers, name, "left").where(~F.col("_answers").eqNullSafe(1))
+
+    odd = materialize(by_key(exceptions, [name], wanted.dropna(), parents).fillna(0, "_answers"))
+    answers = F.coalesce(F.col("_answers").cast("int"), F.isnotnull(name).cast("int"))
+    return (
+        join_sparse(rows, odd, [name], "left")
+        .withColumn(known, F.explode_outer(F.array_repeat(F.lit(True), answers)))
+        .drop("_answers")
+    )
+
+
 def _is_outside(column: str, allowed: Iterable[str]) -> Column:
     return F.isnotnull(column) & F.isnull(standard_spelling(column, allowed))
 

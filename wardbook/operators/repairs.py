@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from wardbook.functions.dates import is_weekend
 from wardbook.functions.labels import COMPLETED, INACTIVE
 from wardbook.operators.bookings import is_before_birth, labelled, with_birth_date
+from wardbook.operators.checks import bookings_before_birth
 from wardbook.operators.numbering import number_rows
 from wardbook.operators.relational import join_summary
 from wardbook.operators.slots import SLOT, blocked
+from wardbook.operators.sparse_joins import join_sparse
 from wardbook.sources.scratch import materialize
 from wardbook.sources.tables import ClinicTables
 
@@ -49,7 +51,7 @@ def mark_rescheduled(appointments: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy(*pair)
         .agg(F.max_by("new_time", "request_id").alias("_new_time"))
     )
-    requested = join_summary(appointments, latest, pair, "left")
+    requested = join_sparse(appointments, latest, pair, "left")
     return _assign(requested, appointments.columns, "appointment_time", F.col("_new_time"))
 
 
@@ -72,10 +74,8 @@ def plan_prebirth_dates(
     `rn` numbers a patient's such bookings by date, so that they keep their order. To plan for
     some bookings only, pass the result of `chosen_bookings`.
     """
-    unborn = (
-        with_birth_date(appointments, patients)
-        .where(is_before_birth())
-        .select("appointment_id", "patient_id", "date_of_birth", *SLOT)
+    unborn = bookings_before_birth(appointments, patients).select(
+        "appointment_id", "patient_id", "date_of_birth", *SLOT
     )
     numbered = number_rows(unborn, "rn", ["appointment_date", "appointment_id"], ["patient_id"])
     number = F.col("rn").cast("int")
@@ -87,7 +87,7 @@ def mark_planned_dates(appointments: DataFrame, plan: DataFrame) -> DataFrame:
     """All bookings, of which those in a `plan_prebirth_dates` result are moved and affected."""
     # Written down, a small plan is known to be small, which spares the bookings a shuffle.
     new_dates = materialize(plan.select("appointment_id", "new_appointment_date"))
-    planned = appointments.join(new_dates, "appointment_id", "left")
+    planned = join_sparse(appointments, new_dates, ["appointment_id"], "left")
     return _assign(planned, appointments.columns, "appointment_date", F.col("new_appointment_date"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.times import QUARTERS_PER_DAY, nearest_position
 from wardbook.operators.relational import join_summary, shared_keys
+from wardbook.operators.sparse_joins import likely_matches
 from wardbook.operators.task_sizes import by_key
 
 PEOPLE = {"doctor": "doctor_id", "patient": "patient_id"}
@@ -56,7 +57,7 @@ def blocked(proposals: DataFrame, bookings: DataFrame, key: Sequence[str]) -> Da
     and not one for each pair of its bookings.
     """
     wanted = claims(proposals, *key)
-    taken = shared_keys(wanted, claims(bookings), CLAIM)
+    taken = shared_keys(wanted, likely_matches(claims(bookings), wanted, CLAIM), CLAIM)
     return join_summary(wanted, taken, CLAIM, "semi").select(*key).distinct()
 
 

@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Columns of ids take far less room with this than with Spark's default, Snappy.
+COMPRESSION = "zstd"
+
 
 class StoragePath:
     """A file or folder, accessed through the session's Hadoop file system."""

@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from wardbook.concurrency import run_together
-from wardbook.sources.files import StoragePath
+from wardbook.sources.files import COMPRESSION, StoragePath
 from wardbook.sources.warehouse import StoredTable, Transaction, Warehouse
 
 
@@ -26,7 +26,7 @@ def stage(draft: Transaction, tables: Mapping[str, DataFrame]) -> dict[str, Data
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         folder = f"{draft.root}/_staged/{run}/{name}"
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=COMPRESSION)
         draft.tables[name] = StoredTable(rows.schema.jsonValue(), [name])
         return draft.spark.read.schema(rows.schema).parquet(folder)
 

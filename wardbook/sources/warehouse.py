@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardbook.sources.files import StoragePath
+from wardbook.sources.files import COMPRESSION, StoragePath
 from wardbook.sources.scratch import new_folder
 
 # A table that grows by many small writes has them merged once it has more folders than this.
@@ -124,7 +124,8 @@ class Transaction(Snapshot):
         """
         folder = self._new_folder(name)
         sorted_out = rows.withColumn("set_aside", F.isnotnull(reason))
-        sorted_out.write.partitionBy("set_aside").parquet(f"{self.root}/{folder}")
+        writer = sorted_out.write.partitionBy("set_aside")
+        writer.parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         for table, shape, flag in ((name, rows.drop(reason), "false"), (aside, rows, "true")):
             part = f"{folder}/set_aside={flag}"
             parts = [part] if StoragePath(self.spark, f"{self.root}/{part}").exists() else []
@@ -142,7 +143,7 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         return folder
 
     def _size(self, *folders: str) -> int:
