@@ -88,6 +88,15 @@ def stream_table(
     return reader.parquet(source)
 
 
+def files_within(spark: SparkSession, data_dir: DataDir, name: str, size: int) -> int:
+    """How many of a table's files, were all like its largest, make up `size` bytes. At least 1."""
+    source = _find(spark, data_dir, name)
+    if isinstance(source, Warehouse) or StoragePath(spark, source).is_file():
+        return 1
+    largest = _files_in(spark, source).agg(F.max("length")).first()[0]
+    return max(size // (largest or 1), 1)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows. The limit tells the planner so, and it then drops joins to it."""
     return spark.createDataFrame([], schema).limit(0)
@@ -112,12 +121,16 @@ def _describe_files(spark: SparkSession, location: str) -> str:
     path = StoragePath(spark, location)
     if path.is_file():
         return f"{path.size()} bytes, modified {path.modified_at()}"
-    # Spark lists a large folder in parallel, and opens no file unless its content is selected.
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    files = _files_in(spark, location)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return "{} files, digest {}".format(*files.agg(F.count("*"), digest).first())
 
 
+def _files_in(spark: SparkSession, location: str) -> DataFrame:
+    # Spark lists a large folder in parallel, and opens no file unless its content is selected.
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+
+
 def _find(spark: SparkSession, data_dir: DataDir, name: str) -> str | Warehouse:
     folders = [data_dir] if isinstance(data_dir, (str, PathLike)) else data_dir
     for folder in reversed(folders):

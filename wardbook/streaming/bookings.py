@@ -12,11 +12,12 @@ from wardbook.operators import intake, volume
 from wardbook.operators.bookings import dated, with_label
 from wardbook.operators.id_ranges import in_id_order, within_ranges_of
 from wardbook.operators.slots import CLAIM, SLOT, claims, clashes
+from wardbook.operators.task_sizes import bytes_per_task
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
 from wardbook.plans.running_counts import add_counts
 from wardbook.sources.schema import CASES
 from wardbook.sources.scratch import materialize, scratch_scope
-from wardbook.sources.tables import DataDir, open_tables, read_table, stream_table
+from wardbook.sources.tables import DataDir, files_within, open_tables, read_table, stream_table
 from wardbook.sources.warehouse import Transaction, open_output
 from wardbook.streaming.deduplication import first_deliveries
 from wardbook.streaming.runner import CATCH_UP, Pace, run_stream
@@ -83,14 +84,18 @@ def stream_double_booking_alerts(
 ) -> DataFrame:
     """Write an alert as soon as a doctor or a patient gets a second booking in one slot.
 
-    Further bookings in that slot update its row in `double_booking_alerts`.
+    Further bookings in that slot update its row in `double_booking_alerts`. The slots of a
+    micro-batch are counted in memory, so a backlog is worked off in batches that suit the cores.
     """
 
     def alert(slots: DataFrame, draft: Transaction) -> None:
         draft.upsert("double_booking_alerts", slots, CLAIM)
 
     warehouse = open_output(spark, output_dir, "stream_double_booking_alerts")
-    arriving = stream_table(spark, data_dir, "appointments", pace.files_per_batch)
+    batch_bytes = bytes_per_task(spark) * spark.sparkContext.defaultParallelism
+    files = min(pace.files_per_batch, files_within(spark, data_dir, "appointments", batch_bytes))
+    # One file may be larger than a batch should be, so its rows are dealt out before counting.
+    arriving = stream_table(spark, data_dir, "appointments", files).repartition("appointment_id")
     run_stream(clashes(claims(arriving, "appointment_id"), CLAIM), warehouse, alert, pace)
     return warehouse.read("double_booking_alerts")
 
