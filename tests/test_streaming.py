@@ -22,8 +22,10 @@ from tests.support.rows import (
     listed,
     write_tables,
 )
+from tests.support.sessions import configured
 from wardbook import Warehouse
 from wardbook.catalog import JOBS
+from wardbook.operators.task_sizes import TASK_ROWS, TASK_ROWS_SETTING
 from wardbook.streaming import bookings
 from wardbook.streaming.runner import STATE_SETTINGS, Pace
 
@@ -125,6 +127,34 @@ def test_a_running_stream_alerts_when_the_second_booking_comes(spark, input_dir,
     assert all(own_session.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+@pytest.mark.parametrize(("task_rows", "shuffles"), [(TASK_ROWS, 1), (1, 2)])
+def test_only_large_files_are_shuffled_before_their_slots_are_counted(
+    spark, input_dir, output_dir, task_rows, shuffles
+):
+    odd = [booking(None, doctor=None), booking(7, None), booking(8, time=None)]
+    write_tables(input_dir, appointments=[booking(5), booking(5), *odd])
+    spark = configured(spark, {TASK_ROWS_SETTING: str(task_rows)})
+    settings = spark.conf.getAll
+    job, pace = bookings.stream_double_booking_alerts, Pace(poll_interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(job, spark, input_dir, output_dir=output_dir, pace=pace)
+        try:
+            deadline = time.monotonic() + 600
+            while "micro_batch" not in Warehouse(spark, output_dir).notes:
+                assert time.monotonic() < deadline and not running.done()
+                time.sleep(0.2)
+            plan = spark.streams.active[0]._jsq.explainInternal(False)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted(listed(running.result())) == [
+        ("doctor", 1, MONDAY, at(9), 2, 5, 5),
+        ("patient", 1, MONDAY, at(9), 3, 5, 5),
+    ]
+    assert plan.count("Exchange hashpartitioning") == shuffles
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("name", STREAMED)
 def test_a_stream_to_which_no_file_has_come_gives_an_empty_table(spark, input_dir, name):
     write_tables(input_dir)

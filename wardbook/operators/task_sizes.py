Shuffle bookings once in stream_double_booking_alerts

Symptom: stream_double_booking_alerts shuffled 272 MB for 40 MB of bookings.
Evidence: 82 MB of that was a first shuffle by appointment_id, which only spread the rows over tasks before they were counted and shuffled again by slot.
Fix: small files are read in as many tasks as that shuffle had and counted there; only a table with files too large for one task, or one that is a single file, is still dealt out first.
Effect: at 1 GB of input CPU 1934 -> 1925 s, shuffle 2.97 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 13821 -> 12478 s, shuffle 17.85 -> 11.29 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 186 -> 186 MB; with hot keys, at 1 GB of input CPU 1811 -> 1681 s, shuffle 2.88 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -86,6 +86,24 @@ def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def spread_scans(spark: SparkSession) -> Iterator[None]:
+    """Read files in as many tasks as a shuffle has, so that their rows need none to be spread.
+
+    A number that the session has chosen stays. A stream looks it up anew for every micro-batch.
+    """
+    name = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set(name, max(shuffled, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def _bytes(size: str) -> int:
     """The value of a size setting such as 64MB, 8m or -1."""
     size = size.strip().lower().removesuffix("b")

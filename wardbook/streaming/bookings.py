@@ -11,8 +11,8 @@ from wardbook.functions.labels import INACTIVE
 from wardbook.operators import intake, volume
 from wardbook.operators.bookings import dated, with_label
 from wardbook.operators.id_ranges import in_id_order, within_ranges_of
-from wardbook.operators.slots import CLAIM, SLOT, claims, clashes
-from wardbook.operators.task_sizes import bytes_per_task
+from wardbook.operators.slots import CLAIM, PEOPLE, SLOT, claims, clashes
+from wardbook.operators.task_sizes import bytes_per_task, spread_scans
 from wardbook.period import DEFAULT_PERIOD, ReportingPeriod
 from wardbook.plans.running_counts import add_counts
 from wardbook.sources.schema import CASES
@@ -86,17 +86,21 @@ def stream_double_booking_alerts(
 
     Further bookings in that slot update its row in `double_booking_alerts`. The slots of a
     micro-batch are counted in memory, so a backlog is worked off in batches that suit the cores.
+    Small files are counted where they are read, and only their counts are shuffled.
     """
 
     def alert(slots: DataFrame, draft: Transaction) -> None:
         draft.upsert("double_booking_alerts", slots, CLAIM)
 
     warehouse = open_output(spark, output_dir, "stream_double_booking_alerts")
-    batch_bytes = bytes_per_task(spark) * spark.sparkContext.defaultParallelism
-    files = min(pace.files_per_batch, files_within(spark, data_dir, "appointments", batch_bytes))
-    # One file may be larger than a batch should be, so its rows are dealt out before counting.
-    arriving = stream_table(spark, data_dir, "appointments", files).repartition("appointment_id")
-    run_stream(clashes(claims(arriving, "appointment_id"), CLAIM), warehouse, alert, pace)
+    cores = spark.sparkContext.defaultParallelism
+    fitting = files_within(spark, data_dir, "appointments", bytes_per_task(spark) * cores)
+    arriving = stream_table(spark, data_dir, "appointments", min(pace.files_per_batch, fitting))
+    if fitting < len(PEOPLE) * cores:
+        # One file may make more claims than a task should count, so its rows are dealt out first.
+        arriving = arriving.repartition("appointment_id")
+    with spread_scans(spark):
+        run_stream(clashes(claims(arriving, "appointment_id"), CLAIM), warehouse, alert, pace)
     return warehouse.read("double_booking_alerts")
 
 
